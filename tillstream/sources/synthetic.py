@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.cards import passes_luhn
 from tillstream.functions.common import hashed_uuid
-from tillstream.functions.times import DAY, iso_text
+from tillstream.functions.json_values import json_object
+from tillstream.functions.times import DAY, event_time, iso_text
+from tillstream.model import TRANSACTION
 
 _SYLLABLES = ["bal", "dor", "fim", "gru", "hes", "kov", "lun", "mer", "nix", "pol", "ris", "tav", "vor", "zel"]
 _TRADES = ["Bakery", "Books", "Fuel", "Grocers", "Hardware", "Pharmacy", "Travel", "Wines"]
@@ -48,3 +50,12 @@ def synthesize(
         F.concat(name("town", 2), pick("place", _PLACES)).alias("location"),
         iso_text(F.timestamp_micros(draw("time", 30 * DAY) + _START)).alias("timestamp"),
     )
+
+
+def as_submissions(transactions: DataFrame) -> DataFrame:
+    """Synthesized transactions in the form in which clients hand them in."""
+    return transactions.select(
+        F.col("serial").alias("submission_id"),
+        json_object(*TRANSACTION.names).alias("payload"),
+        event_time().alias("received_at"),
+    )
