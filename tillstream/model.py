@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -73,12 +72,12 @@ RAW_SUBJECT = "raw_transactions-value"
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the columns of ``schema`` in its order and types; those that ``rows`` lacks are null."""
-    present = {field.name: field.dataType for field in rows.schema}
+    present = dict(rows.dtypes)
 
-    def column(field: StructField):
-        if present.get(field.name) == field.dataType:
-            return field.name
-        value = F.col(field.name) if field.name in present else F.lit(None)
-        return value.cast(field.dataType).alias(field.name)
+    def column(field: StructField) -> str:
+        name, wanted = f"`{field.name}`", field.dataType.simpleString()
+        if present.get(field.name) == wanted:
+            return name
+        return f"CAST({name if field.name in present else 'NULL'} AS {wanted}) AS {name}"
 
-    return rows.select(*map(column, schema))
+    return rows.selectExpr(*map(column, schema))

@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 from tillstream.functions import json_values as js
 from tillstream.functions.common import once, translate
 from tillstream.model import ALERT, KEY
+from tillstream.operators.joins import spread
 
 # The types that an envelope can declare.
 SPARK_TYPES: dict[str, DataType] = {
@@ -35,7 +36,31 @@ DECLARED_TYPES = {spark_type: name for name, spark_type in SPARK_TYPES.items()}
 # A float is declared as a double, and bytes travel as base64 text.
 _CARRIED_AS = {"float": "double", "binary": "string"}
 
-_NON_FINITE = ("NaN", "Infinity", "-Infinity")
+_ENVELOPE_PARTS = """named_struct(
+    'declared', try_variant_get(document, '$.schema.fields', 'array<struct<field:string,type:string>>'),
+    'entries', try_variant_get(document, '$.schema.fields', 'array<struct<field:variant,optional:variant>>'),
+    'texts', try_variant_get(document, '$.payload', 'map<string,string>'),
+    'values', try_variant_get(document, '$.payload', 'map<string,variant>'))"""
+
+_FAULT = f"""CASE
+    WHEN msg_value IS NULL THEN 'null_value'
+    WHEN NOT is_json THEN 'not_json'
+    WHEN parts.values IS NULL OR parts.entries IS NULL
+        OR exists(parts.entries, entry -> schema_of_variant(entry.field) IS DISTINCT FROM 'STRING')
+        THEN 'not_envelope'
+    WHEN array_contains(transform(parts.declared, (f, place) -> TRUE <=> CASE
+        WHEN parts.texts[f.field] IS NULL
+            THEN f.type IN {tuple(SPARK_TYPES)} AND to_json(parts.entries[place].optional) = 'true'
+        WHEN f.type = 'string' THEN schema_of_variant(parts.values[f.field]) = 'STRING'
+        WHEN f.type = 'boolean' THEN schema_of_variant(parts.values[f.field]) = 'BOOLEAN'
+        WHEN f.type = 'int64' THEN schema_of_variant(parts.values[f.field]) = 'BIGINT'
+        WHEN f.type = 'int32' THEN schema_of_variant(parts.values[f.field]) = 'BIGINT'
+            AND try_cast(parts.texts[f.field] AS int) IS NOT NULL
+        WHEN f.type = 'double' THEN schema_of_variant(parts.values[f.field]) RLIKE '^(DECIMAL|BIGINT|DOUBLE)'
+            OR parts.texts[f.field] IN ('NaN', 'Infinity', '-Infinity')
+        END), FALSE)
+        THEN 'bad_field'
+    END"""
 
 
 def wrap(schema: StructType, name: str = "record", required: Collection[str] = ()) -> Column:
@@ -61,41 +86,21 @@ def trusted_payload(schema: StructType, value: str = "msg_value") -> Column:
 
 
 def unwrap(messages: DataFrame) -> DataFrame:
-    """Read each message by the schema that it carries itself, without a shuffle.
+    """Read each message by the schema that it carries itself, so any number of schemas can be mixed.
 
-    Adds ``fields``, an array of the declared ``name`` and ``type`` with the ``value`` as text,
-    and ``fault``. For an unsound envelope ``fields`` is null and ``fault`` is ``null_value``,
-    ``not_json``, ``not_envelope`` or ``bad_field``.
+    Adds ``fault``, which is ``null_value``, ``not_json``, ``not_envelope`` or ``bad_field``, or null
+    for a sound envelope. A sound one also gets the declared ``field_names`` and ``field_types``,
+    and its ``payload`` as a map of texts, from which :func:`field_value` takes typed values.
     """
-    declared = F.try_variant_get(
-        "_envelope", "$.schema.fields", "array<struct<field:variant,type:string,optional:variant>>"
+    parsed = js.with_document(spread(messages), "msg_value").select(
+        *messages.columns, F.isnotnull("document").alias("is_json"), once(F.expr(_ENVELOPE_PARTS)).alias("parts")
     )
-    payload, fields = F.col("_payload"), F.col("fields")
-
-    def inspect(entry: Column) -> Column:
-        value = F.try_element_at(payload, js.as_text(entry["field"]))
-        return F.struct(
-            js.string_only(entry["field"]).alias("name"),
-            entry["type"].alias("type"),
-            js.as_text(value).alias("value"),
-            js.kind_of(value).alias("kind"),
-            entry["optional"].alias("optional"),
-        )
-
-    fault = (
-        F.when(F.col("msg_value").isNull(), "null_value")
-        .when(F.col("_envelope").isNull(), "not_json")
-        .when(payload.isNull() | fields.isNull() | F.exists(fields, lambda f: f["name"].isNull()), "not_envelope")
-        .when(~F.forall(fields, _holds_its_type), "bad_field")
-    )
-    kept = F.transform(fields, lambda field: field.dropFields("kind", "optional"))
-    return (
-        js.with_document(messages, "msg_value", "_envelope")
-        .withColumn("_payload", once(js.all_members(js.member("_envelope", "payload"))))
-        .withColumn("fields", once(F.transform(declared, inspect)))
-        .withColumn("fault", once(fault))
-        .withColumn("fields", once(F.when(F.col("fault").isNull(), kept)))
-        .drop("_envelope", "_payload")
+    return parsed.withColumn("fault", once(F.expr(_FAULT))).selectExpr(
+        *messages.columns,
+        "fault",
+        "IF(fault IS NULL, parts.declared.field, NULL) AS field_names",
+        "IF(fault IS NULL, parts.declared.type, NULL) AS field_types",
+        "IF(fault IS NULL, parts.texts, NULL) AS payload",
     )
 
 
@@ -105,21 +110,21 @@ def screen(messages: DataFrame, table: StructType, key: str = KEY) -> DataFrame:
     ``column_conflict`` declares a column of ``table`` with another type; ``null_key`` has no key.
     """
     types = {field.name: _declared_type(field) for field in table}
-    conflict = F.exists("fields", lambda field: translate(types, field["name"]) != field["type"])
-    fault = F.coalesce("fault", F.when(conflict, "column_conflict").when(_text_of(key).isNull(), "null_key"))
+    conflicts = F.zip_with("field_names", "field_types", lambda name, declared: translate(types, name) != declared)
+    keyless = field_value(key, table[key].dataType).isNull()
+    fault = F.coalesce("fault", F.when(F.array_contains(conflicts, True), "column_conflict").when(keyless, "null_key"))
     return unwrap(messages).withColumn("fault", once(fault))
 
 
-def declares(name: str, declared_type: str | None = None) -> Column:
-    """Whether an unwrapped message declares the field, if given with that type."""
-    if declared_type is None:
-        return F.array_contains("fields.name", name)
-    return F.get("fields.type", _index_of(name)).eqNullSafe(declared_type)
+def declares(name: str, declared_type: str) -> Column:
+    """Whether an unwrapped message declares the field with that type."""
+    return F.expr(_declares(name, declared_type))
 
 
 def field_value(name: str, data_type: DataType) -> Column:
     """A field of an unwrapped message; null unless it is declared with that type and filled."""
-    return F.when(declares(name, DECLARED_TYPES[data_type]), _text_of(name).try_cast(data_type))
+    typed = f"try_cast(payload[{_literal(name)}] AS {data_type.simpleString()})"
+    return F.expr(f"IF({_declares(name, DECLARED_TYPES[data_type])}, {typed}, NULL)")
 
 
 def field_values(schema: StructType) -> list[Column]:
@@ -133,22 +138,10 @@ def _declared_type(field: StructField) -> str:
     return declared
 
 
-def _index_of(name: str) -> Column:
-    return (F.array_position("fields.name", name) - 1).cast("int")
-
+def _declares(name: str, declared_type: str) -> str:
+    return f"get(field_types, int(array_position(field_names, {_literal(name)})) - 1) <=> {_literal(declared_type)}"
 
-def _text_of(name: str) -> Column:
-    return F.get("fields.value", _index_of(name))
 
-
-def _holds_its_type(field: Column) -> Column:
-    declared, kind, value = field["type"], field["kind"], field["value"]
-    fits = (
-        F.when(value.isNull(), declared.isin(*SPARK_TYPES) & (F.to_json(field["optional"]) == "true"))
-        .when(declared == "string", kind == "STRING")
-        .when(declared == "double", js.is_number(kind) | value.isin(*_NON_FINITE))
-        .when(declared == "boolean", kind == "BOOLEAN")
-        .when(declared == "int32", (kind == "BIGINT") & value.try_cast("int").isNotNull())
-        .when(declared == "int64", kind == "BIGINT")
-    )
-    return F.coalesce(fits, F.lit(False))
+def _literal(text: str) -> str:
+    """Field names come from messages, so they enter SQL as hex and cannot be taken for code."""
+    return f"string(X'{text.encode().hex()}')"

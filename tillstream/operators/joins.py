@@ -27,6 +27,17 @@ def lookup_small(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
     return lookup(rows, table, on, how)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Rows ahead of costly per-row work, dealt out anew if they sit in too few partitions to use the cluster.
+
+    Input of any real size has plenty of partitions, and passes without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores)
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Column, count_as: str | None = None) -> DataFrame:
     """The row with the highest ``order`` for each key; ``count_as`` names a column for the key's row count.
 

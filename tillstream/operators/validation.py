@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tillstream.functions import json_values as js
-from tillstream.functions.common import as_column, comma_list, once
+from tillstream.functions.common import as_column, once
 from tillstream.model import KEY
 
 # The error codes of a field, with the explanation that dead letters give for each.
@@ -46,15 +46,14 @@ def validate_json(rows: DataFrame, value: Column | str, schema: StructType) -> D
 
 def validate_members(rows: DataFrame, members: Column, schema: StructType) -> DataFrame:
     """Like :func:`validate_json`, for a struct with one variant per field; null stands for no object."""
-    kinds = F.struct(*(js.kind_of(F.col("_members")[name]).alias(name) for name in schema.names))
-    values = {field.name: _typed_value(field) for field in schema}
-    errors = comma_list(F.concat(F.lit(f"{field.name}:"), _error_code(field)) for field in schema)
+    kinds = ", ".join(f"schema_of_variant(_members.`{name}`) AS `{name}`" for name in schema.names)
+    errors = ", ".join(f"'{field.name}:' || {_error_code(field)}" for field in schema)
     return (
         rows.withColumn("_members", once(members))
-        .withColumn("_kinds", once(kinds))
-        .withColumns(values)
-        .withColumn("errors", once(errors))
-        .withColumn("is_object", F.col("_members").isNotNull())
+        .withColumn("_kinds", once(F.expr(f"struct({kinds})")))
+        .withColumns({field.name: F.expr(_typed_value(field)) for field in schema})
+        .withColumn("errors", once(F.expr(f"nullif(concat_ws(',', {errors}), '')")))
+        .withColumn("is_object", F.isnotnull("_members"))
         .drop("_members", "_kinds")
     )
 
@@ -75,23 +74,21 @@ def error_list(errors: Column | str = "errors") -> Column:
     return F.transform(F.split(errors, ","), entry)
 
 
-def _typed_value(field: StructField) -> Column:
-    member, kind = F.col("_members")[field.name], F.col("_kinds")[field.name]
+def _typed_value(field: StructField) -> str:
+    member, kind = f"_members.`{field.name}`", f"_kinds.`{field.name}`"
     if field.dataType == StringType():
-        return F.when(kind == "STRING", js.as_text(member))
+        return f"IF({kind} = 'STRING', string({member}), NULL)"
     if field.dataType == DoubleType():
-        numeric = js.is_number(kind) | (kind == "BOOLEAN") | ((kind == "STRING") & js.as_text(member).rlike(_NUMERIC_TEXT))
-        return F.when(numeric, F.try_variant_get(member, "$", "double"))
+        # The cast refuses nulls, arrays and objects by itself, but would take a text like "12d".
+        return f"IF({kind} = 'STRING' AND string({member}) NOT RLIKE r'{_NUMERIC_TEXT}', NULL, try_cast({member} AS double))"
     raise TypeError(f"cannot validate field {field.name} of type {field.dataType}")
 
 
-def _error_code(field: StructField) -> Column:
-    kind = F.col("_kinds")[field.name]
-    if field.dataType == StringType():
-        mistyped = F.lit("string_type")
-    else:
-        mistyped = F.when(kind == "STRING", "float_parsing").otherwise("float_type")
-    return F.when(kind.isNull(), "missing").when(F.col(field.name).isNull(), mistyped)
+def _error_code(field: StructField) -> str:
+    kind = f"_kinds.`{field.name}`"
+    is_text = field.dataType == StringType()
+    mistyped = "'string_type'" if is_text else f"IF({kind} = 'STRING', 'float_parsing', 'float_type')"
+    return f"CASE WHEN {kind} IS NULL THEN 'missing' WHEN `{field.name}` IS NULL THEN {mistyped} END"
 
 
 def _signed_zero(name: str, value: Column) -> Column:

@@ -82,7 +82,7 @@ def transaction_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile(messages: DataFrame, payments: DataFrame) -> DataFrame:
     """Compare each transaction's last usable envelope with the table, in the fields that it declares."""
     usable = envelopes.screen(messages, TRANSACTION).where(F.isnull("fault"))
-    sent = usable.select(*envelopes.field_values(TRANSACTION), *POSITION, F.col("fields.name").alias("declared"))
+    sent = usable.select(*envelopes.field_values(TRANSACTION), *POSITION, F.col("field_names").alias("declared"))
     compared = last_per_key(sent, [KEY], arrival_order()).join(payments.select(KEY, content().alias("stored")), KEY, "left")
     differing = comma_list(
         F.expr(f"IF(array_contains(declared, '{name}') AND NOT `{name}` <=> stored.`{name}`, '{name}', NULL)")
@@ -102,10 +102,10 @@ def reconcile_topic_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_evolution(messages: DataFrame, table: StructType) -> DataFrame:
     """Each declared field name and type, how much it is used, and whether ``table`` has, lacks or contradicts it."""
-    fields = envelopes.unwrap(messages).select("msg_time", F.explode(F.array_distinct("fields")).alias("field"))
-    usage = fields.groupBy(F.col("field.name").alias("field_name"), F.col("field.type").alias("declared_type")).agg(
+    pairs = F.inline(F.array_distinct(F.arrays_zip("field_names", "field_types"))).alias("field_name", "declared_type")
+    usage = envelopes.unwrap(messages).select("msg_time", "payload", pairs).groupBy("field_name", "declared_type").agg(
         F.count("*").alias("messages"),
-        F.count("field.value").alias("filled"),
+        F.count(F.try_element_at("payload", "field_name")).alias("filled"),
         F.min("msg_time").alias("first_seen"),
         F.max("msg_time").alias("last_seen"),
     )

@@ -11,8 +11,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DELIVERY = "delivery"
 
@@ -27,8 +29,6 @@ class Location:
     def __init__(self, spark: SparkSession, path: str | Location):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self.path
@@ -36,6 +36,17 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @cached_property
+    def _path(self):
+        return self._hadoop("fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -84,12 +95,8 @@ class Location:
         Partitions appear one after another. Delivering again after a stop adds those still missing.
         """
         with self._staging() as staging:
-            rows.write.partitionBy(*partition_by).parquet(staging.path)
-            partitions = ["."]
-            for _ in partition_by:
-                partitions = [f"{parent}/{child}" for parent in partitions for child in (staging / parent).children()]
-            for partition in partitions:
-                (staging / partition)._move((self / partition).create() / f"{DELIVERY}={name}")
+            rows.withColumn(DELIVERY, F.lit(name)).write.partitionBy(*partition_by, DELIVERY).parquet(staging.path)
+            staging._merge_into(self, depth=len(partition_by))
 
     def temporary_child(self) -> Location:
         """A new folder inside this one, removed when the application ends."""
@@ -105,6 +112,14 @@ class Location:
         finally:
             self._fs.delete(staging._path, True)
 
+    def _merge_into(self, target: Location, depth: int) -> None:
+        """Move over the children that ``target`` lacks, looking ``depth`` levels into those it has."""
+        for name in self.children():
+            if depth and (target / name).exists():
+                (self / name)._merge_into(target / name, depth - 1)
+            else:
+                (self / name)._move(target / name)
+
     def _move(self, target: Location) -> None:
         if not target.exists() and not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")

@@ -15,8 +15,16 @@ from tillstream.sources.files import DELIVERY, Location, unique_name
 
 _DELETED = "_deleted"
 _SET_AT = "_set_at_"
-_STAMP = "struct<generation:bigint,major:bigint,minor:bigint>"
-_FIRST = -(2**63)
+_LOWEST = f"{-(2**63)}L"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _stamp(generation: int, major: str = _LOWEST, minor: str = _LOWEST) -> str:
+    """When a value was set. Every write without an order of its own starts a new generation."""
+    return f"named_struct('generation', {generation}L, 'major', bigint({major}), 'minor', bigint({minor}))"
 
 
 def widen(schema: StructType, incoming: StructType) -> StructType:
@@ -118,20 +126,21 @@ class KeyedTable:
         """
         names = [name for name in columns or rows.columns if name not in (*self.key, *order)]
         last = self._last()
+        sets = dict(sets or {})
         generation = last.generation if order else last.generation + 1
-        major, minor = [*map(F.col, order), F.lit(_FIRST), F.lit(_FIRST)][:2]
-        stamp = F.struct(F.lit(generation), major, minor).cast(_STAMP)
-
-        values = {name: F.col(name) for name in names}
-        values[_DELETED] = F.when(F.lit(False) if deleted is None else deleted, True)
-        stamps = dict.fromkeys(values, stamp)
-        for name, condition in (sets or {}).items():
-            values[name], stamps[name] = F.when(condition, values[name]), F.when(condition, stamp)
-        changes = rows.select(
-            *self.key,
-            *(value.alias(name) for name, value in values.items()),
-            *(value.alias(_SET_AT + name) for name, value in stamps.items()),
+        flagged = rows.withColumns(
+            {
+                _DELETED: F.when(F.lit(False) if deleted is None else deleted, True),
+                "_stamp": F.expr(_stamp(generation, *map(_quoted, order))),
+                **{_SET_AT + name: condition for name, condition in sets.items()},
+            }
         )
+        values, stamps = [], []
+        for name in [*names, _DELETED]:
+            is_set = _quoted(_SET_AT + name) if name in sets else "TRUE"
+            values.append(f"IF({is_set}, {_quoted(name)}, NULL) AS {_quoted(name)}")
+            stamps.append(f"IF({is_set}, _stamp, NULL) AS {_quoted(_SET_AT + name)}")
+        changes = flagged.selectExpr(*map(_quoted, self.key), *values, *stamps)
         changes = conform(changes, widen(self._stored_schema(), changes.schema))
         self._commit(changes, "changes" if order or last.number else "snapshot", delivery, in_order=bool(order))
         self._compact_if_due()
@@ -204,14 +213,15 @@ class KeyedTable:
 
     def _latest_values(self, rows: DataFrame) -> DataFrame:
         """One row per key. Partial aggregation shrinks a much-updated key before the shuffle."""
-        before_all = F.struct(*[F.lit(_FIRST)] * 3).cast(_STAMP)
-        present = set(rows.columns)
+        present = rows.columns
 
-        def latest(name: str) -> Column:
+        def latest(name: str) -> str:
+            column, set_at = _quoted(name), _quoted(_SET_AT + name)
             if name.startswith(_SET_AT):
-                return F.max(name)
+                return f"max({column}) AS {column}"
             if _SET_AT + name not in present:
-                return F.first(name, ignorenulls=True)
-            return F.max_by(name, F.coalesce(_SET_AT + name, F.when(F.col(name).isNotNull(), before_all)))
+                return f"first({column}, TRUE) AS {column}"
+            # A value without a stamp comes from a snapshot, and gives way to any change.
+            return f"max_by({column}, coalesce({set_at}, IF({column} IS NULL, NULL, {_stamp(0)}))) AS {column}"
 
-        return rows.groupBy(*self.key).agg(*(latest(name).alias(name) for name in rows.columns if name not in self.key))
+        return rows.groupBy(*self.key).agg(*(F.expr(latest(name)) for name in present if name not in self.key))

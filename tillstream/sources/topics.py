@@ -17,8 +17,9 @@ from tillstream.model import MESSAGE, conform
 from tillstream.session import configure
 from tillstream.sources.files import Location, unique_name
 
-# Spark numbers the rows of a task in the lower 33 bits of ``monotonically_increasing_id``.
-_ROW_IN_TASK = (1 << 33) - 1
+# The time of the write plus the row's number within its task. No task writes a thousand rows per
+# microsecond, so a later write always starts above an earlier one, without looking at the topic.
+_NEW_OFFSET = "unix_micros(current_timestamp()) * 1000 + (monotonically_increasing_id() & (shiftleft(1L, 33) - 1))"
 
 
 class Topics(Protocol):
@@ -37,6 +38,7 @@ class FolderTopics:
 
     A message that comes with a partition and an offset keeps them. Stages pass on the position
     of the message they read, which preserves the order of each key without a shuffle.
+    Other messages get rising offsets of their own.
     """
 
     def __init__(self, spark: SparkSession, path: str | Location, max_files: int | None = None):
@@ -59,23 +61,11 @@ class FolderTopics:
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         if "msg_offset" not in messages.columns:
-            row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-            messages = messages.withColumns(
-                {"msg_partition": F.spark_partition_id(), "msg_offset": row + self._end_offset()}
-            )
+            messages = messages.withColumns({"msg_partition": F.spark_partition_id(), "msg_offset": F.expr(_NEW_OFFSET)})
         if "msg_time" not in messages.columns:
             messages = messages.withColumn("msg_time", F.current_timestamp())
         self.root.deliver(delivery or unique_name(), conform(messages, MESSAGE), ["topic"])
 
-    def names(self) -> list[str]:
-        return [child.removeprefix("topic=") for child in self.root.children()]
-
-    def _end_offset(self) -> int:
-        """An offset above all stored ones, so that new messages count as later."""
-        names = self.names()
-        highest = self.read(*names).agg(F.max("msg_offset")).first()[0] if names else None
-        return 0 if highest is None else highest + 1
-
     def _folder(self, topic: str) -> Location:
         if not re.fullmatch(r"[A-Za-z0-9._-]+", topic):
             raise ValueError(f"not a legal topic name: {topic!r}")

@@ -22,6 +22,9 @@ from tillstream.streaming.runner import Schedule, cached, start
 # More different fields than any database takes in one table point to a runaway writer.
 MAX_COLUMNS = 1000
 
+# Names that can serve as they are: lower-case identifiers outside the loader's own prefixes.
+_PLAIN_NAME = re.compile("(?!msg_|field_)[a-z][a-z0-9_]*")
+
 
 def refused_letters(screened: DataFrame, error_topic: str = DATABASE_ERRORS) -> DataFrame:
     """The dead letters for the messages in which :func:`~tillstream.operators.envelopes.screen` found a fault."""
@@ -55,8 +58,8 @@ def load_envelopes(
         ]
         sets = {column: envelopes.declares(*field) for column, field in fields.items() if column != KEY}
         if fields:
-            rows = loadable.select(*values, "fields", F.col("msg_offset").alias("_offset"), F.col("msg_partition").alias("_partition"))
-            table.upsert(rows, delivery, columns=list(fields), order=["_offset", "_partition"], sets=sets)
+            rows = loadable.select(*values, "field_names", "field_types", *POSITION)
+            table.upsert(rows, delivery, columns=list(fields), order=["msg_offset", "msg_partition"], sets=sets)
         topics.publish(refused_letters(screened, error_topic), delivery)
 
 
@@ -115,10 +118,10 @@ def _assign_columns(loadable: DataFrame, existing: StructType) -> dict[str, tupl
     a column of another type, it gets a derived name, so nothing is lost and nothing is retyped.
     """
     declared = (
-        loadable.select(F.posexplode(F.arrays_zip("fields.name", "fields.type")))
-        .groupBy("col.name", "col.type")
+        loadable.select(F.posexplode(F.arrays_zip("field_names", "field_types")))
+        .groupBy("col.field_names", "col.field_types")
         .agg(F.max("pos").alias("place"))
-        .orderBy("place", "name", "type")
+        .orderBy("place", "field_names", "field_types")
         .take(MAX_COLUMNS + 1)
     )
     if len(declared) > MAX_COLUMNS:
@@ -127,7 +130,7 @@ def _assign_columns(loadable: DataFrame, existing: StructType) -> dict[str, tupl
     columns = {}
     for name, declared_type, _ in declared:
         column = name
-        if not re.fullmatch("[a-z][a-z0-9_]*", name) or types.setdefault(name, declared_type) != declared_type:
+        if not _PLAIN_NAME.fullmatch(name) or types.setdefault(name, declared_type) != declared_type:
             checksum = zlib.crc32(f"{name}:{declared_type}".encode())
             column = f"field_{re.sub('[^a-z0-9]+', '_', name.lower())}_{checksum:08x}"
         columns[column] = (name, declared_type)
