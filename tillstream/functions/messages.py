@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.common import as_column
 from tillstream.functions.json_values import utf8_text
-from tillstream.model import HEADERS
+from tillstream.model import HEADERS, POSITION
 
 
 def message(
@@ -27,6 +27,16 @@ def message(
     )
 
 
+def messages_in_place(rows: DataFrame, made: Column) -> DataFrame:
+    """The :func:`message` made of each row, at the position of the message that the row came from."""
+    return rows.select(*POSITION, F.inline(F.array(made)))
+
+
+def log_messages(log: DataFrame, made: Column) -> DataFrame:
+    """The :func:`message` made of each row of an arrival log, with the row's ``id`` as its offset."""
+    return messages_in_place(log.withColumns({"msg_partition": F.lit(0), "msg_offset": F.col("id")}), made)
+
+
 def make_headers(values: Mapping[str, Column]) -> Column:
     """Headers that hold each value as UTF-8 text."""
     return F.array(

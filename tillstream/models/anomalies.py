@@ -30,7 +30,7 @@ def score_anomalies(payments: DataFrame) -> DataFrame:
     user's towns, the time of day among the user's times, and the card's payments in the last hour
     at the card's usual pace (a Poisson fit). A part that cannot be worked out adds nothing.
     """
-    timed = with_event_time(payments).withColumn("paid_us", F.unix_micros("paid_at"))
+    timed = with_event_time(payments)
     part = F.floor(hour_of_day() / _HOURS_PER_PART).cast("int")
     rows = materialize(timed.select(KEY, CARD, "user_id", "amount", "location", "paid_us", part.alias("part")))
 

@@ -38,7 +38,7 @@ def split_oversized(rows: DataFrame, keys: Sequence[str], sized_by: DataFrame |
 
     Rows are counted per hash bucket rather than per key, so the count needs no real shuffle and
     its result has a fixed size. ``sized_by`` can stand in for rows that are costly to compute,
-    if it has the same keys and no fewer rows for each.
+    if its rows are spread over the keys in about the same way.
     """
     spark = rows.sparkSession
     tasks, floor = shuffle_partitions(spark), split_groups_above(spark)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import json_values as js
 from tillstream.functions.common import once, translate
-from tillstream.functions.messages import header, make_headers, message
+from tillstream.functions.messages import header, log_messages, make_headers, message
 from tillstream.model import (
     APPLICATION_ERRORS,
     DATABASE_ERRORS,
@@ -115,10 +115,7 @@ def row_letter(topic: str, columns: list[str], errors: Column) -> Column:
 
 def keyless_row_letters(log: DataFrame, topic: str = VALIDATION_ERRORS) -> DataFrame:
     """The letters for the rows of an arrival log that have no transaction id, at the offset of their ``id``."""
-    letter = row_letter(topic, log.columns, F.lit(f"{KEY}:missing"))
-    return log.where(F.isnull(KEY)).select(
-        F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"), F.inline(F.array(letter))
-    )
+    return log_messages(log.where(F.isnull(KEY)), row_letter(topic, log.columns, F.lit(f"{KEY}:missing")))
 
 
 def open_letters(letters: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +16,20 @@ from tillstream.operators.joins import last_per_key
 
 VALUE_FIELDS = [name for name in TRANSACTION.names if name != KEY]
 
-_SALTS = 64
-
 
 def content() -> Column:
     """The fields besides the id as one value. In comparisons, null equals null and NaN equals NaN."""
     return F.struct(*VALUE_FIELDS)
 
 
+def digest(*columns: Column | str) -> Column:
+    """A SHA-256 digest of the columns: a state key of 32 bytes, however long their texts are."""
+    return F.unhex(F.sha2(json_object(*columns), 256))
+
+
 def fingerprint() -> Column:
-    """A SHA-256 digest that two rows share exactly if all seven fields are equal."""
-    fields = [canonical_amount().alias(name) if name == "amount" else name for name in TRANSACTION.names]
-    return F.unhex(F.sha2(json_object(*fields), 256))
+    """A digest that two rows share exactly if all seven fields are equal."""
+    return digest(*(canonical_amount().alias(name) if name == "amount" else name for name in TRANSACTION.names))
 
 
 def current_versions(log: DataFrame, count_as: str | None = None) -> DataFrame:
@@ -33,17 +37,21 @@ def current_versions(log: DataFrame, count_as: str | None = None) -> DataFrame:
     return last_per_key(log.where(F.col(KEY).isNotNull()), [KEY], F.col("id"), count_as)
 
 
-def drop_repeats(stream: DataFrame, identity: Sequence[str], arrival: str = "id") -> DataFrame:
-    """Keep one row for each ``identity``, however late its copies come.
+def drop_repeats(stream: DataFrame, identity: Column) -> DataFrame:
+    """Keep one row for each value of ``identity``, however late its copies come.
 
-    Deduplication of a stream has no partial step of its own, so all copies of a record that is
-    sent again and again would meet in one task. A first, salted pass thins them out.
+    Deduplication of a stream has no map-side step of its own, so all copies of a record that is
+    sent again and again would meet in one task. Each task thins out its own rows first.
     """
-    salted = stream.withColumn("_salt", F.pmod(F.xxhash64(arrival), F.lit(_SALTS)))
-    return salted.dropDuplicates([*identity, "_salt"]).dropDuplicates(list(identity)).drop("_salt")
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["_identity"]), batch["_identity"]))
+
+    marked = stream.withColumn("_identity", identity)
+    return marked.mapInArrow(thin_out, marked.schema.toNullable()).dropDuplicates(["_identity"]).drop("_identity")
 
 
 def first_deliveries(log: DataFrame) -> DataFrame:
     """One row for each distinct record of an arrival log. A row without a transaction id is always kept."""
-    identity = F.when(F.col(KEY).isNull(), F.col("id").cast("string").cast("binary")).otherwise(fingerprint())
-    return drop_repeats(log.withColumn("_identity", identity), ["_identity"]).drop("_identity")
+    return drop_repeats(log, F.when(F.isnull(KEY), digest("id")).otherwise(fingerprint()))

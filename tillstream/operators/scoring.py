@@ -18,13 +18,13 @@ def score(payments: DataFrame, threshold: float = FLAG_THRESHOLD, clock: Column
 
 
 def with_event_time(payments: DataFrame) -> DataFrame:
-    """Add ``paid_at``, the instant in ``timestamp``; null where that text names none."""
-    return payments.withColumn("paid_at", once(event_time()))
+    """Add ``paid_at``, the instant in ``timestamp``, and the same in microseconds, ``paid_us``; null if it has none."""
+    return payments.withColumn("paid_at", once(event_time())).withColumn("paid_us", F.unix_micros("paid_at"))
 
 
 def dated(payments: DataFrame) -> DataFrame:
-    """The payments that have an event time, with ``paid_at`` and the same in microseconds, ``paid_us``."""
-    return with_event_time(payments).where(F.col("paid_at").isNotNull()).withColumn("paid_us", F.unix_micros("paid_at"))
+    """:func:`with_event_time` for the payments that have one."""
+    return with_event_time(payments).where(F.isnotnull("paid_at"))
 
 
 def with_verdicts(payments: DataFrame, labels: DataFrame) -> DataFrame:

@@ -138,7 +138,7 @@ def find_card_testing(payments: DataFrame, tiny: float = 5.0, at_least: int = 3,
     alerts = used.where(is_finite_alert()).select(KEY, CARD, "user_id", "amount", paid.alias("at"), F.lit(0).alias("phase"))
     events = probes.select(KEY, CARD, F.inline(changes)).unionByName(alerts, allowMissingColumns=True)
     swept = (
-        Ordered.of(events, [CARD], ["at", "phase", KEY], sized_by=used)
+        Ordered.of(events, [CARD], ["at", "phase", KEY])
         .before(probes=total("more"), probe_merchants=total("more_merchants"))
         .after(next_expiry=nearest(F.when(F.col("phase") == 3, F.col("at"))))
     )

@@ -9,8 +9,7 @@ renames folders atomically, as HDFS and hierarchical object stores do.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,8 @@ from pyspark.sql import functions as F
 
 DELIVERY = "delivery"
 
+_STAGING = "_staging"
+
 
 def unique_name() -> str:
     return uuid.uuid4().hex
@@ -38,15 +39,12 @@ class Location:
 
     @cached_property
     def _path(self):
-        return self._hadoop("fs.Path")(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _fs(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _hadoop(self, name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -73,7 +71,7 @@ class Location:
 
     def commit_text(self, name: str, text: str) -> None:
         """Create the small file ``name`` in this folder, unless it is there already."""
-        with self._staging() as staging:
+        with TemporaryFolder(self / _STAGING) as staging:
             staged = staging / "text"
             stream = self._fs.create(staged._path)
             try:
@@ -84,9 +82,9 @@ class Location:
 
     def commit(self, name: str, rows: DataFrame) -> Location:
         """Write ``rows`` as the Parquet folder ``name`` in this folder, unless it is there already."""
-        with self._staging() as staging:
-            rows.write.parquet(staging.path)
-            staging._move(self / name)
+        with TemporaryFolder(self / _STAGING) as staging:
+            rows.write.parquet(f"{staging}/rows")
+            (staging / "rows")._move(self / name)
         return self / name
 
     def deliver(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
@@ -94,23 +92,10 @@ class Location:
 
         Partitions appear one after another. Delivering again after a stop adds those still missing.
         """
-        with self._staging() as staging:
-            rows.withColumn(DELIVERY, F.lit(name)).write.partitionBy(*partition_by, DELIVERY).parquet(staging.path)
-            staging._merge_into(self, depth=len(partition_by))
-
-    def temporary_child(self) -> Location:
-        """A new folder inside this one, removed when the application ends."""
-        child = (self / unique_name()).create()
-        self._fs.deleteOnExit(child._path)
-        return child
-
-    @contextmanager
-    def _staging(self) -> Iterator[Location]:
-        staging = self / f"_staging/{unique_name()}"
-        try:
-            yield staging
-        finally:
-            self._fs.delete(staging._path, True)
+        with TemporaryFolder(self / _STAGING) as staging:
+            named = rows.withColumn(DELIVERY, F.lit(name))
+            named.write.partitionBy(*partition_by, DELIVERY).parquet(f"{staging}/rows")
+            (staging / "rows")._merge_into(self, depth=len(partition_by))
 
     def _merge_into(self, target: Location, depth: int) -> None:
         """Move over the children that ``target`` lacks, looking ``depth`` levels into those it has."""
@@ -123,3 +108,24 @@ class Location:
     def _move(self, target: Location) -> None:
         if not target.exists() and not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
+
+
+class TemporaryFolder(Location):
+    """A folder with a new, random name. It is the only kind that the library ever removes.
+
+    That happens at the end of its ``with`` block, on :meth:`remove`, or when the application ends.
+    """
+
+    def __init__(self, parent: Location):
+        super().__init__(parent.spark, parent / unique_name())
+        self.create()._fs.deleteOnExit(self._path)
+
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

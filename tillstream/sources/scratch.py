@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.sources.files import Location, unique_name
+from tillstream.sources.files import Location, TemporaryFolder, unique_name
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The configured folder. Only a session on a single machine may do without one."""
@@ -28,13 +33,23 @@ def new_workspace(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"{purpose}-{unique_name()}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back.
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to shared storage and read them back, in their own session or in ``session``.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the
-    true size. The files are removed when the application ends.
+    true size. The files last until the enclosing :func:`scratch_scope` or the application ends.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark).temporary_child()}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    spark = session or rows.sparkSession
+    folder = TemporaryFolder(shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what is materialized inside the block when it ends, so that a long-running job piles nothing up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.amounts import raises_alert
-from tillstream.functions.messages import message
+from tillstream.functions.messages import message, messages_in_place
 from tillstream.model import (
     ALERT,
     ALERT_THRESHOLD,
     ALERT_TOPIC,
     APPLICATION_ERRORS,
     KEY,
-    POSITION,
     PROCESSING_ERRORS,
     RAW_SUBJECT,
 )
@@ -81,4 +80,4 @@ def start_frame_alerting(
 
 def _route(rows: DataFrame, valid: Column, threshold: float, alert_topic: str, letter: Column) -> DataFrame:
     routed = F.when(valid, message(alert_topic, KEY, wrap_alert())).otherwise(letter)
-    return rows.where(~valid | raises_alert(threshold)).select(*POSITION, F.inline(F.array(routed)))
+    return messages_in_place(rows.where(~valid | raises_alert(threshold)), routed)

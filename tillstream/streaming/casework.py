@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.amounts import finite_amount, is_finite_alert
 from tillstream.functions.common import floor_div, non_empty
 from tillstream.functions.json_values import json_object
-from tillstream.functions.messages import message
+from tillstream.functions.messages import log_messages, message
 from tillstream.functions.times import HOUR, MINUTE
 from tillstream.model import ALERT, CARD, KEY
 from tillstream.operators.graphs import follow_chains
@@ -125,9 +125,9 @@ def start_alert_throttle(
             decided = assign_notices(rows, quiet).where(F.isnotnull("amount"))
             decided = decisions.append(decided.withColumn("notified", F.col("id") == F.col("notice_id")), delivery)
         notified = decided.where("notified")
-        notices = F.inline(F.array(message(topic, "user_id", json_object("id", *ALERT.names))))
-        topics.publish(notified.select(F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"), notices), delivery)
-        last_notices.upsert(last_per_key(notified.select("user_id", "id", "logged_us"), ["user_id"], F.col("id")), delivery)
+        topics.publish(log_messages(notified, message(topic, "user_id", json_object("id", *ALERT.names))), delivery)
+        latest = last_per_key(notified.select("user_id", "id", "logged_us"), ["user_id"], F.col("id"))
+        last_notices.upsert(latest, delivery)
 
     return start(alerts, write, schedule)
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.common import hashed_uuid
-from tillstream.functions.messages import message
-from tillstream.model import KEY, POSITION, RAW_TOPIC, TRANSACTION, VALIDATION_ERRORS
+from tillstream.functions.messages import message, messages_in_place
+from tillstream.model import KEY, RAW_TOPIC, TRANSACTION, VALIDATION_ERRORS
 from tillstream.operators.avro_schema import schema_text
 from tillstream.operators.frames import encode_frame
 from tillstream.operators.quarantine import validation_letter
@@ -41,7 +41,7 @@ def route_submissions(
     routed = F.when(F.col("errors").isNull(), message(raw_topic, KEY, encode_frame(checked, schema))).otherwise(
         validation_letter(error_topic, key, F.col("payload"))
     )
-    return checked.select(*POSITION, F.inline(F.array(routed)))
+    return messages_in_place(checked, routed)
 
 
 def start_ingest(

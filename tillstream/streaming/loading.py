@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillstream.functions.messages import messages_in_place
 from tillstream.model import DATABASE_ERRORS, KEY, LOADED, MESSAGE, POSITION, PROCESSING_ERRORS, RAW_SUBJECT, conform
 from tillstream.operators import envelopes, quarantine
 from tillstream.operators.frames import decode_frames
@@ -28,8 +29,7 @@ _PLAIN_NAME = re.compile("(?!msg_|field_)[a-z][a-z0-9_]*")
 
 def refused_letters(screened: DataFrame, error_topic: str = DATABASE_ERRORS) -> DataFrame:
     """The dead letters for the messages in which :func:`~tillstream.operators.envelopes.screen` found a fault."""
-    refused = screened.where(F.col("fault").isNotNull())
-    return refused.select(*POSITION, F.inline(F.array(quarantine.sink_letter(error_topic))))
+    return messages_in_place(screened.where(F.isnotnull("fault")), quarantine.sink_letter(error_topic))
 
 
 def load_envelopes(

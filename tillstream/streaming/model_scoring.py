@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.common import floor_div, non_empty
 from tillstream.functions.json_values import json_object
-from tillstream.functions.messages import message
+from tillstream.functions.messages import log_messages, message
 from tillstream.functions.times import HOUR
 from tillstream.model import ALERT, CARD, KEY
 from tillstream.models.fraud import FraudModel
@@ -16,9 +16,10 @@ from tillstream.operators.features import card_velocity
 from tillstream.operators.joins import lookup
 from tillstream.operators.records import first_deliveries
 from tillstream.operators.scoring import with_event_time
+from tillstream.sources.scratch import materialize
 from tillstream.sources.tables import AppendTable
 from tillstream.sources.topics import Topics
-from tillstream.streaming.runner import Schedule, cached, start
+from tillstream.streaming.runner import Schedule, start
 
 MODEL_ALERT_TOPIC = "model_alerts"
 
@@ -27,7 +28,7 @@ _ACTIVITY = [CARD, KEY, "paid_us"]
 
 def card_activity(payments: DataFrame) -> DataFrame:
     """When each card was used: all that the running features need to remember of a payment."""
-    return _timed(payments).where(non_empty(CARD) & F.isnotnull("paid_us")).select(*_ACTIVITY)
+    return with_event_time(payments).where(non_empty(CARD) & F.isnotnull("paid_us")).select(*_ACTIVITY)
 
 
 def start_model_scoring(
@@ -47,29 +48,32 @@ def start_model_scoring(
     payments. Features come from the same code as in training, over the card's payments in the
     hour before that have arrived so far.
     """
-    records = _timed(first_deliveries(log.where(F.isnotnull(KEY)))).select("id", CARD, *ALERT.names, "paid_us")
-    hour = floor_div("paid_us", HOUR)
+    records = first_deliveries(log.where(F.isnotnull(KEY)).select("id", CARD, *ALERT.names))
 
     def write(batch: DataFrame, delivery: str) -> None:
-        with cached(batch):
-            seen = batch.where(non_empty(CARD) & F.isnotnull("paid_us")).select(*_ACTIVITY)
-            rows = batch.withColumn("row", F.col("id").cast("string"))
-            if activity.exists():
-                needed = seen.select(CARD, F.explode(F.array(hour, hour - 1)).alias("hour")).distinct()
-                earlier = lookup(activity.read(seen.schema).withColumn("hour", hour), needed, [CARD, "hour"], "left_semi")
-                earlier = earlier.drop("hour").subtract(seen).withColumn("row", F.concat_ws("@", KEY, "paid_us"))
-                rows = rows.unionByName(earlier, allowMissingColumns=True)
-            featured = card_velocity(rows, "row", with_spend=False).where(F.isnotnull("id"))
-            scored = model.score(featured).select("id", *ALERT.names, "count_1h", "score")
-            scored = scores.append(scored.withColumn("is_alert", F.col("score") > cutoff), delivery)
-            alerts = F.inline(F.array(message(topic, KEY, json_object(*ALERT.names, "score"))))
-            topics.publish(
-                scored.where("is_alert").select(F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"), alerts), delivery
-            )
-            activity.append(seen, delivery)
+        # Spark turns adaptive execution off for a stream with state. The joins need it against hot
+        # keys, so the batch goes on in the job's own session.
+        batch = materialize(with_event_time(batch), log.sparkSession)
+        seen = batch.where(non_empty(CARD) & F.isnotnull("paid_us")).select(*_ACTIVITY)
+        rows = batch.withColumn("row", F.col("id").cast("string"))
+        if activity.exists():
+            earlier = _recent_activity(activity.read(seen.schema), seen)
+            rows = rows.unionByName(earlier.withColumn("row", F.concat_ws("@", KEY, "paid_us")), True)
+        featured = card_velocity(rows, "row", with_spend=False).where(F.isnotnull("id"))
+        scored = model.score(featured).select("id", *ALERT.names, "count_1h", "score")
+        scored = scores.append(scored.withColumn("is_alert", F.col("score") > cutoff), delivery)
+        alert = message(topic, KEY, json_object(*ALERT.names, "score"))
+        topics.publish(log_messages(scored.where("is_alert"), alert), delivery)
+        activity.append(seen, delivery)
 
     return start(records, write, schedule)
 
 
-def _timed(payments: DataFrame) -> DataFrame:
-    return with_event_time(payments).withColumn("paid_us", F.unix_micros("paid_at"))
+def _recent_activity(activity: DataFrame, seen: DataFrame) -> DataFrame:
+    """The remembered activity, other than ``seen`` itself, that may lie within an hour before a row of ``seen``."""
+    first, last = seen.agg(F.min("paid_us"), F.max("paid_us")).first()
+    hour = floor_div("paid_us", HOUR)
+    needed = seen.select(CARD, F.explode(F.array(hour, hour - 1)).alias("hour")).distinct()
+    # The bounds let the scan skip the files of older deliveries.
+    in_span = activity.where(F.col("paid_us").between(F.lit(first).cast("bigint") - HOUR, F.lit(last)))
+    return lookup(in_span.withColumn("hour", hour), needed, [CARD, "hour"], "left_semi").drop("hour").subtract(seen)

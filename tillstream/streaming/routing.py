@@ -40,8 +40,8 @@ def route_by_lateness(log: DataFrame, late_after: int = HOUR) -> DataFrame:
     """Add ``delay_us``, from payment to logging, and a ``route``: undated, future, late or on_time."""
     delay = F.col("delay_us")
     route = F.when(delay.isNull(), "undated").when(delay < 0, "future").when(delay > late_after, "late").otherwise("on_time")
-    delayed = with_event_time(log).withColumn("delay_us", F.unix_micros("logged_at") - F.unix_micros("paid_at"))
-    return delayed.drop("paid_at").withColumn("route", route)
+    delayed = with_event_time(log).withColumn("delay_us", F.unix_micros("logged_at") - F.col("paid_us"))
+    return delayed.drop("paid_at", "paid_us").withColumn("route", route)
 
 
 def start_lateness_routing(log: DataFrame, folder: Location, schedule: Schedule) -> StreamingQuery:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.session import configure
 from tillstream.sources.files import Location
+from tillstream.sources.scratch import scratch_scope
 
 BatchWriter = Callable[[DataFrame, str], None]
 
@@ -35,7 +36,8 @@ def start(stream: DataFrame, write: BatchWriter, schedule: Schedule, mode: str =
     context = configure(stream.sparkSession).sparkContext
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
+        with scratch_scope():
+            write(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     return (

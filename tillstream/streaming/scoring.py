@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillstream.functions.messages import message
-from tillstream.model import CLEAN_TOPIC, FLAG_THRESHOLD, KEY, POSITION, PROCESSING_ERRORS, RAW_SUBJECT, SCORE
+from tillstream.functions.messages import message, messages_in_place
+from tillstream.model import CLEAN_TOPIC, FLAG_THRESHOLD, KEY, PROCESSING_ERRORS, RAW_SUBJECT, SCORE
 from tillstream.operators import envelopes
 from tillstream.operators.avro_schema import spark_schema
 from tillstream.operators.frames import decode_frames
@@ -35,7 +35,7 @@ def route_frames(
     """One message per frame, at the frame's own position: a scored envelope or a dead letter."""
     envelope = envelopes.wrap(StructType([*spark_schema(versions[-1].fields), *SCORE]))
     routed = F.when(F.col("fault").isNull(), message(clean_topic, KEY, envelope)).otherwise(decode_letter(error_topic))
-    return score(decode_frames(messages, versions), threshold, clock).select(*POSITION, F.inline(F.array(routed)))
+    return messages_in_place(score(decode_frames(messages, versions), threshold, clock), routed)
 
 
 def start_scoring(

@@ -23,7 +23,7 @@ from tillstream.functions.amounts import (
 from tillstream.functions.common import empty_if_null, non_empty
 from tillstream.functions.times import HOUR, MINUTE, floor_time
 from tillstream.model import ALERT, CARD, KEY
-from tillstream.operators.records import current_versions, drop_repeats, fingerprint
+from tillstream.operators.records import current_versions, digest, drop_repeats, fingerprint
 from tillstream.operators.scoring import dated
 from tillstream.operators.validation import validate_json
 from tillstream.sources.tables import KeyedTable
@@ -36,13 +36,12 @@ BURST_KEY = (CARD, "window_start")
 def hourly_totals(log: DataFrame) -> DataFrame:
     """Payments, rule hits and spend per hour of event time and town. A redelivery counts once."""
     records = dated(log.where(F.isnotnull(KEY) & is_finite())).select(
-        "id",
         fingerprint().alias("record"),
         floor_time("paid_at", HOUR).alias("hour_start"),
         empty_if_null("location").alias("location"),
         "amount",
     )
-    return drop_repeats(records, ["record"]).groupBy(*HOURLY_KEY).agg(
+    return drop_repeats(records, F.col("record")).groupBy(*HOURLY_KEY).agg(
         F.count("*").alias("payments"),
         F.count_if(is_finite_alert()).alias("alerts"),
         F.count_if(is_flagged()).alias("flagged"),
@@ -59,12 +58,12 @@ def card_bursts(log: DataFrame, at_least: int = 4, slide: int = 5 * MINUTE, slid
     used = dated(log.where(F.isnotnull(KEY) & non_empty(CARD)))
     latest_start = F.unix_micros(floor_time("paid_at", slide))
     starts = F.array(*(F.timestamp_micros(latest_start - step * slide) for step in range(slides_per_window)))
-    windowed = used.select("id", KEY, CARD, F.explode(starts).alias("window_start"), finite_amount().alias("amount"))
-    transactions = drop_repeats(windowed.drop("amount"), [*BURST_KEY, KEY]).select(*BURST_KEY, F.lit(1).alias("new"))
+    windowed = used.select(KEY, CARD, F.explode(starts).alias("window_start"), finite_amount().alias("amount"))
+    transactions = drop_repeats(windowed.select(*BURST_KEY, KEY), digest(*BURST_KEY, KEY))
     return (
         transactions.unionByName(windowed.select(*BURST_KEY, "amount"), allowMissingColumns=True)
         .groupBy(*BURST_KEY)
-        .agg(F.count("new").alias("payments"), F.max("amount").alias("max_amount"))
+        .agg(F.count(KEY).alias("payments"), F.max("amount").alias("max_amount"))
         .where(F.col("payments") >= at_least)
     )
 
