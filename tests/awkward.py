@@ -97,19 +97,25 @@ def envelope(payload: object, types: dict, required: tuple = ()) -> bytes:
     fields = [{"type": kind, "optional": name not in required, "field": name} for name, kind in types.items()]
     if isinstance(payload, dict):
         spelled = {math.inf: "Infinity", -math.inf: "-Infinity"}
-        payload = {k: ("NaN" if v != v else spelled.get(v, v)) if isinstance(v, float) else v for k, v in payload.items()}
+        payload = {
+            k: ("NaN" if v != v else spelled.get(v, v)) if isinstance(v, float) else v for k, v in payload.items()
+        }
     return json.dumps({"schema": {"type": "struct", "name": "record", "fields": fields}, "payload": payload}).encode()
 
 
 def schema_versions() -> list[dict]:
     def row(schema_id: int, subject: str, version: int, schema: object) -> dict:
-        return {"schema_id": schema_id, "subject": subject, "schema_version": version, "schema_text": json.dumps(schema)}
+        return {
+            "schema_id": schema_id, "subject": subject, "schema_version": version, "schema_text": json.dumps(schema)
+        }
 
     def record(schema_id: int) -> dict:
         return {"type": "record", "name": "Transaction", "fields": AVRO_FIELDS[schema_id]}
 
     raw = [row(i, "raw_transactions-value", version, record(i)) for i, version in ((1, 1), (4, 2), (260, 10))]
-    return [*raw, row(3, "raw_transactions-key", 1, "string"), row(4, "other", 9, record(4)), row(1, "other", 11, record(1))]
+    return [
+        *raw, row(3, "raw_transactions-key", 1, "string"), row(4, "other", 9, record(4)), row(1, "other", 11, record(1))
+    ]
 
 
 def build() -> dict[str, list[dict]]:
@@ -154,11 +160,22 @@ def build() -> dict[str, list[dict]]:
     payments = [payment(f"p{number}" if number else "", JANUARY) for number in range(1200)]
     # A chain of users in which each shares a card with the next, and fraud only at one end.
     for link in range(14):
-        payments.append(VALID | {"transaction_id": f"chain{link}", "user_id": f"C-{(link + 1) // 2 * 5 % 8}", "credit_card_num": f"chain {link // 2}"})
-    labels = [{"transaction_id": "unknown", "confirmed_fraud": True}, {"transaction_id": "chain0", "confirmed_fraud": True}]
+        payments.append(
+            VALID
+            | {
+                "transaction_id": f"chain{link}",
+                "user_id": f"C-{(link + 1) // 2 * 5 % 8}",
+                "credit_card_num": f"chain {link // 2}",
+            }
+        )
+    labels = [
+        {"transaction_id": "unknown", "confirmed_fraud": True}, {"transaction_id": "chain0", "confirmed_fraud": True}
+    ]
     for row in payments[:1200:3]:
         fraud = rng.random() < (0.3 if (row["amount"] or 0) > 1000 else 0.03)
         labels.append({"transaction_id": row["transaction_id"], "confirmed_fraud": sometimes([None], fraud)})
+    for number, label in enumerate(labels):
+        label["reviewed_at"] = JANUARY + timedelta(days=number % 75, hours=number % 5) if number % 11 else None
 
     log, repeated = [], payment("hot", MARCH) | {"amount": 2500.0, "user_id": "U-1"}
     for number in range(900):
@@ -171,13 +188,44 @@ def build() -> dict[str, list[dict]]:
         log.append({"id": 3 * number - 10, **record, "logged_at": logged, "modified_at": edited})
 
     valid = json.dumps(VALID)
-    changes = [{"amount": a} for a in (12, True, False, "12.5", " +1e4 ", "12d", "1,250.00", "$1,250.5", "", None, [], {}, -0.0)]
-    changes += [{"transaction_id": i} for i in (None, 7, 9990000000000000006, 1.0, True, ["a", 1], {"b": 1, "a": 2}, "")]
-    changes += [{"user_id": 7}, {"credit_card_num": 9990000000000000006}, {"merchant": None, "location": 1.5}, {"é\n": {"a": 1}}]
+    changes = [
+        {"amount": a}
+        for a in (12, True, False, "12.5", " +1e4 ", "12d", "1,250.00", "$1,250.5", "", None, [], {}, -0.0)
+    ]
+    changes += [
+        {"transaction_id": i} for i in (None, 7, 9990000000000000006, 1.0, True, ["a", 1], {"b": 1, "a": 2}, "")
+    ]
+    changes += [
+        {"user_id": 7}, {"credit_card_num": 9990000000000000006}, {"merchant": None, "location": 1.5}, {"é\n": {"a": 1}}
+    ]
     texts = [json.dumps(VALID | change) for change in changes]
-    texts += [None, "", " ", "{}", "[]", "null", "1,2", '"t1"', f"[{valid}]", f" {valid}\n", valid + "}", valid + "]", valid + valid]
-    texts += [valid[:-1], valid[:30], valid.replace('"', "'"), valid.replace("amount", "Amount"), valid.replace("1000.5", "NaN")]
-    texts += [valid.replace('"amount"', '"\\u0061mount"'), valid.replace('"user_id"', '"user_id": 1, "user_id"'), "\ufeff" + valid]
+    texts += [
+        None,
+        "",
+        " ",
+        "{}",
+        "[]",
+        "null",
+        "1,2",
+        '"t1"',
+        f"[{valid}]",
+        f" {valid}\n",
+        valid + "}",
+        valid + "]",
+        valid + valid,
+    ]
+    texts += [
+        valid[:-1],
+        valid[:30],
+        valid.replace('"', "'"),
+        valid.replace("amount", "Amount"),
+        valid.replace("1000.5", "NaN"),
+    ]
+    texts += [
+        valid.replace('"amount"', '"\\u0061mount"'),
+        valid.replace('"user_id"', '"user_id": 1, "user_id"'),
+        "\ufeff" + valid,
+    ]
     texts += [json.dumps(complete(some_id()), ensure_ascii=rng.random() < 0.5) for _ in range(200)]
     rng.shuffle(texts)
     submissions = [
@@ -187,8 +235,10 @@ def build() -> dict[str, list[dict]]:
     forwarded = topic(
         "json_transactions",
         [None if text is None else text.encode() for text in texts] + [b"\xff\xfe", valid.encode("utf-16")],
-        keys=[sometimes([None, b"other"], (plain.string_member(plain.parse_object(t)) or "").encode()) for t in texts] + [None, b""],
-        times=[s["received_at"] + timedelta(seconds=rng.choice([-121, -120, 0, 600, 601, 9000])) for s in submissions] + [MARCH] * 2,
+        keys=[sometimes([None, b"other"], (plain.string_member(plain.parse_object(t)) or "").encode()) for t in texts]
+        + [None, b""],
+        times=[s["received_at"] + timedelta(seconds=rng.choice([-121, -120, 0, 600, 601, 9000])) for s in submissions]
+        + [MARCH] * 2,
     )
 
     def frame(record: dict) -> bytes:
@@ -197,48 +247,110 @@ def build() -> dict[str, list[dict]]:
         return plain.encode_frame(record | extras, schema_id, AVRO_FIELDS[schema_id])
 
     whole = plain.encode_frame(VALID, 1, FIRST_FIELDS)
-    frames = [whole[:length] for length in range(len(whole))] + [None, whole + b"more", b"\1" + whole[1:], whole[5:], whole[5:] + b"\0"]
-    frames += [b"\0\xff\xff\xff\xff" + whole[5:], b"\0\0\0\0\3" + whole[5:], b"\0\0\0\0\4" + whole[5:] + b"\4", valid.encode()]
-    frames += [whole[:5] + start + whole[8:] for start in (b"\4\xff\xfe", b"\6\xed\xa0\x80", b"\1", b"\xff" * 11, b"\xfe" * 9 + b"\1")]
+    frames = [whole[:length] for length in range(len(whole))] + [
+        None, whole + b"more", b"\1" + whole[1:], whole[5:], whole[5:] + b"\0"
+    ]
+    frames += [
+        b"\0\xff\xff\xff\xff" + whole[5:], b"\0\0\0\0\3" + whole[5:], b"\0\0\0\0\4" + whole[5:] + b"\4", valid.encode()
+    ]
+    frames += [
+        whole[:5] + start + whole[8:]
+        for start in (b"\4\xff\xfe", b"\6\xed\xa0\x80", b"\1", b"\xff" * 11, b"\xfe" * 9 + b"\1")
+    ]
     frames += [frame(complete(some_id())) for _ in range(250)] + [whole] * 3
     rng.shuffle(frames)
 
     def scored_envelope() -> bytes:
         record = payment(some_id(), MARCH) | {"is_fraud": rng.random() < 0.5, "channel": "app", "installments": 2}
         scored = MARCH + timedelta(days=rng.choice([8, 8, 22]), minutes=rng.randrange(200))
-        record["processed_at"] = sometimes([None, "2025-03-32 10:00:00", "soon"], scored.strftime("%Y-%m-%d %H:%M:%S.5"))
+        record["processed_at"] = sometimes(
+            [None, "2025-03-32 10:00:00", "soon"], scored.strftime("%Y-%m-%d %H:%M:%S.5")
+        )
         names = rng.choice([plain.SIX, [*plain.SEVEN, "is_fraud", "processed_at"], list(plain.LOADED_TYPES)])
         sent = {name: value for name, value in record.items() if value is not None or rng.random() < 0.5}
         return envelope(sent, {name: plain.LOADED_TYPES[name] for name in names})
 
     types, sound = plain.TABLE_TYPES, envelope(VALID, plain.TABLE_TYPES)
-    envelopes = [None, b"", b"\xff", b"[]", valid.encode(), sound[:-1], sound + b"x", envelope(None, types), envelope([], types)]
-    envelopes += [b'{"schema": {"fields": %s}, "payload": {}}' % f for f in (b"[]", b"{}", b"[1]", b"[null]", b'[{"field": 1}]', b'[{"field": "a"}]')]
-    envelopes += [envelope(VALID | change, types) for change in changes] + [envelope(VALID | {"merchant": None}, types, ("merchant",))]
+    envelopes = [
+        None, b"", b"\xff", b"[]", valid.encode(), sound[:-1], sound + b"x", envelope(None, types), envelope([], types)
+    ]
+    envelopes += [
+        b'{"schema": {"fields": %s}, "payload": {}}' % f
+        for f in (b"[]", b"{}", b"[1]", b"[null]", b'[{"field": 1}]', b'[{"field": "a"}]')
+    ]
+    envelopes += [envelope(VALID | change, types) for change in changes] + [
+        envelope(VALID | {"merchant": None}, types, ("merchant",))
+    ]
     envelopes += [envelope(VALID | {"x": value}, types | {"x": "int32"}) for value in (1, 2**31, 1.0, "1", True)]
-    envelopes += [envelope(VALID | {"x": "text", "Amount": 1}, types | {"x": "string", "Amount": "int64"}), envelope(VALID, types | {"x": "text"})]
-    envelopes += [envelope(VALID | {"amount": "1"}, types | {"amount": "string"}), envelope(VALID, types | {"is_fraud": "string"})]
-    envelopes += [envelope(VALID, {"amount": "double"}), envelope(payments[5], types), envelope(payments[6] | {"location": "Else"}, types)]
+    envelopes += [
+        envelope(VALID | {"x": "text", "Amount": 1}, types | {"x": "string", "Amount": "int64"}),
+        envelope(VALID, types | {"x": "text"}),
+    ]
+    envelopes += [
+        envelope(VALID | {"amount": "1"}, types | {"amount": "string"}), envelope(VALID, types | {"is_fraud": "string"})
+    ]
+    envelopes += [
+        envelope(VALID, {"amount": "double"}),
+        envelope(payments[5], types),
+        envelope(payments[6] | {"location": "Else"}, types),
+    ]
     envelopes += [scored_envelope() for _ in range(200)]
     rng.shuffle(envelopes)
 
-    unreadable = [None, b"", b"\xff\xfe", b"[1]", b"{}", b"cards 9990-0000-0000-0004, 9990 0000 0000 0004 1, x9990000000000004-, 9990000000000005", b"1" * 20_000]
+    unreadable = [
+        None,
+        b"",
+        b"\xff\xfe",
+        b"[1]",
+        b"{}",
+        b"cards 9990-0000-0000-0004, 9990 0000 0000 0004 1, x9990000000000004-, 9990000000000005",
+        b"1" * 20_000,
+    ]
     records = [plain.parse(text)[0] for text in texts[:150]] + [VALID | change for change in changes]
-    details = [[{"type": "missing"}, {"type": 1}, 2, {"type": "missing"}], [{"type": "float_type"}], [], None, "missing"]
-    reasons = ["1 refused\namount\n [code=float_type, got=None]", "user_id:string_type", "gave up after 12 tries", None, 500, {"a": [1]}]
-    letters = topic("validation_errors", unreadable + [json.dumps({"raw_payload": r, "error_details": rng.choice(details)}).encode() for r in records])
-    letters += topic("dlq_application_errors", unreadable + [json.dumps({"failure_reason": rng.choice(reasons), "original_payload": r}).encode() for r in records])
+    details = [
+        [{"type": "missing"}, {"type": 1}, 2, {"type": "missing"}], [{"type": "float_type"}], [], None, "missing"
+    ]
+    reasons = [
+        "1 refused\namount\n [code=float_type, got=None]",
+        "user_id:string_type",
+        "gave up after 12 tries",
+        None,
+        500,
+        {"a": [1]},
+    ]
+    letters = topic(
+        "validation_errors",
+        unreadable + [json.dumps({"raw_payload": r, "error_details": rng.choice(details)}).encode() for r in records],
+    )
+    letters += topic(
+        "dlq_application_errors",
+        unreadable
+        + [json.dumps({"failure_reason": rng.choice(reasons), "original_payload": r}).encode() for r in records],
+    )
     letters += topic("dlq_processing_errors", [b"{}"] * 5) + topic("dlq_unheard_of", [valid.encode()])
     for letter in topic("dlq_database_errors", envelopes[:150]):
         said = [b"No answer after %d ms" % rng.randrange(999), b"Key column is empty", b"\xff", None]
-        headers = [{"key": "__connect.errors.exception.message", "value": value} for value in rng.sample(said, rng.randrange(3))]
+        headers = [
+            {"key": "__connect.errors.exception.message", "value": value}
+            for value in rng.sample(said, rng.randrange(3))
+        ]
         letters.append(letter | {"headers": sometimes([None], headers)})
 
     def commit(reader: str, name: str, partition: int, offset: int, minute: int) -> dict:
-        return dict(zip([n for n, _ in SCHEMAS["reader_offsets"]], [reader, name, partition, offset, MARCH + timedelta(minutes=minute)]))
-
-    commits = [commit("scoring", "raw_transactions", 0, offset, minute) for offset, minute in ((90_000, 1), (9, 2), (20, 2), (20, 2))]
-    commits += [commit("scoring", "raw_transactions", 2, 4_000_000_000, 1), commit("scoring", "raw_transactions", 9, 5, 1)]
+        return dict(
+            zip(
+                [n for n, _ in SCHEMAS["reader_offsets"]],
+                [reader, name, partition, offset, MARCH + timedelta(minutes=minute)],
+            )
+        )
+
+    commits = [
+        commit("scoring", "raw_transactions", 0, offset, minute)
+        for offset, minute in ((90_000, 1), (9, 2), (20, 2), (20, 2))
+    ]
+    commits += [
+        commit("scoring", "raw_transactions", 2, 4_000_000_000, 1), commit("scoring", "raw_transactions", 9, 5, 1)
+    ]
     commits += [commit("archive", "raw_transactions", 1, 16_400, 5), commit("scoring", "no_such_topic", 1, 99_999, 9)]
 
     return {

@@ -11,8 +11,12 @@ from datetime import datetime, timezone
 SEVEN = ["transaction_id", "credit_card_num", "user_id", "amount", "merchant", "location", "timestamp"]
 SIX = [name for name in SEVEN if name != "credit_card_num"]
 TABLE_TYPES = {name: "double" if name == "amount" else "string" for name in SEVEN}
-LOADED_TYPES = TABLE_TYPES | {"channel": "string", "installments": "int32", "is_fraud": "boolean", "processed_at": "string"}
-CARRIED_IN = {"validation_errors": "raw_payload", "dlq_application_errors": "original_payload", "dlq_database_errors": "payload"}
+LOADED_TYPES = TABLE_TYPES | {
+    "channel": "string", "installments": "int32", "is_fraud": "boolean", "processed_at": "string"
+}
+CARRIED_IN = {
+    "validation_errors": "raw_payload", "dlq_application_errors": "original_payload", "dlq_database_errors": "payload"
+}
 
 
 def pick(row: dict | None, names) -> dict:
@@ -49,7 +53,11 @@ def text_of(value: bytes | None) -> str | None:
 def event_time(text: str | None) -> datetime | None:
     pattern = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))"
     try:
-        return datetime.fromisoformat(text).astimezone(timezone.utc) if re.fullmatch(pattern, text or "", re.ASCII) else None
+        return (
+            datetime.fromisoformat(text).astimezone(timezone.utc)
+            if re.fullmatch(pattern, text or "", re.ASCII)
+            else None
+        )
     except ValueError:
         return None
 
@@ -178,7 +186,9 @@ def decode_body(body: bytes, fields: list[dict]) -> tuple[dict, int] | None:
 
 def raw_schemas(schema_versions: list[dict]) -> dict[int, list[dict]]:
     """The fields of each schema id of the raw topic, from the oldest version to the latest."""
-    rows = sorted((r for r in schema_versions if r["subject"] == "raw_transactions-value"), key=lambda r: r["schema_version"])
+    rows = sorted(
+        (r for r in schema_versions if r["subject"] == "raw_transactions-value"), key=lambda r: r["schema_version"]
+    )
     return {row["schema_id"]: json.loads(row["schema_text"])["fields"] for row in rows}
 
 

@@ -63,10 +63,18 @@ def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
 
     def in_order(rows: Iterable[dict]) -> list[dict]:
         rows = [{name: comparable(row[name]) for name in sorted(row)} for row in rows]
-        return sorted(rows, key=lambda row: (repr([v for v in row.values() if not isinstance(v, float)]), [v for v in row.values() if isinstance(v, float)]))
+        return sorted(
+            rows,
+            key=lambda row: (
+                repr([v for v in row.values() if not isinstance(v, float)]),
+                [v for v in row.values() if isinstance(v, float)],
+            ),
+        )
 
     def close(a, b) -> bool:
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) if isinstance(a, float) and isinstance(b, float) else a == b
+        return (
+            math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) if isinstance(a, float) and isinstance(b, float) else a == b
+        )
 
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):

@@ -9,7 +9,8 @@ from datetime import timedelta
 from tests import plain
 from tests.plain import SEVEN, SIX, TABLE_TYPES, arrival, position
 from tests.support import assert_same_rows, grouped
-from tillstream.plans import delivery, monitors, quality, upkeep
+from tests.test_flow import decoded_frames
+from tillstream.plans import delivery, monitors, patterns, quality, upkeep
 
 
 def seen(messages: list[dict]) -> dict:
@@ -36,7 +37,9 @@ def timeouts(data) -> list[dict]:
 
 def reject_rates(data) -> list[dict]:
     rows = []
-    for hour, messages in grouped(data["json_transactions"], lambda m: m["msg_time"].replace(minute=0, second=0, microsecond=0)).items():
+    for hour, messages in grouped(
+        data["json_transactions"], lambda m: m["msg_time"].replace(minute=0, second=0, microsecond=0)
+    ).items():
         records = [plain.parse_object(message["msg_value"]) for message in messages]
         unreadable, invalid = records.count(None), sum(bool(plain.check(r, SIX)[1]) for r in records if r is not None)
         rate = (unreadable + invalid) / len(records)
@@ -59,13 +62,21 @@ def test_delivery_receipts(data):
     for row in identified(data):
         copies = by_key.get(row["transaction_id"].encode(), [])
         first = plain.pick(min(copies, key=arrival, default=None), ["topic", "msg_partition", "msg_offset"])
-        expected.append(plain.pick(row, ["submission_id", "transaction_id"]) | {"delivered": bool(copies), "copies": len(copies)} | first)
+        expected.append(
+            plain.pick(row, ["submission_id", "transaction_id"])
+            | {"delivered": bool(copies), "copies": len(copies)}
+            | first
+        )
     assert_same_rows(data.run(delivery.delivery_receipts), expected)
 
 
 def test_schema_usage(data):
     schemas = plain.raw_schemas(data["schema_versions"])
-    own = sorted((r["schema_version"], r["schema_id"]) for r in data["schema_versions"] if r["subject"] == "raw_transactions-value")
+    own = sorted(
+        (r["schema_version"], r["schema_id"])
+        for r in data["schema_versions"]
+        if r["subject"] == "raw_transactions-value"
+    )
     versions = {schema_id: version for version, schema_id in own}
     groups = grouped(data["raw_transactions"], lambda m: (m["msg_time"].date(), plain.header_id(m["msg_value"])))
     expected = [
@@ -86,15 +97,23 @@ def test_scoring_latency(data):
     latencies = []
     for message in data["clean_transactions"]:
         fields = plain.open_envelope(message["msg_value"])[0] or {}
-        paid, scored = (value if kind == "string" else None for kind, value in (fields.get(n, (None, None)) for n in ("timestamp", "processed_at")))
-        paid, scored = plain.event_time(paid), plain.event_time((scored or "").replace("T", "?").replace(" ", "T") + "Z")
+        paid, scored = (
+            value if kind == "string" else None
+            for kind, value in (fields.get(n, (None, None)) for n in ("timestamp", "processed_at"))
+        )
+        paid, scored = plain.event_time(paid), plain.event_time(
+            (scored or "").replace("T", "?").replace(" ", "T") + "Z"
+        )
         if paid and scored:
             latencies.append((scored.date(), (scored - paid) // timedelta(microseconds=1)))
     expected = []
     for day, pairs in grouped(latencies, lambda pair: pair[0]).items():
         values = sorted(latency for _, latency in pairs)
         percentiles = {f"p{p}_us": values[math.ceil(p * len(values) / 100) - 1] for p in (50, 95, 99)}
-        expected.append({"day": day, "messages": len(values), "negative": sum(v < 0 for v in values), "max_us": values[-1]} | percentiles)
+        expected.append(
+            {"day": day, "messages": len(values), "negative": sum(v < 0 for v in values), "max_us": values[-1]}
+            | percentiles
+        )
     assert_same_rows(data.run(delivery.scoring_latency), expected)
 
 
@@ -117,11 +136,28 @@ def test_validation_fault_summary(data):
 
 
 def test_json_member_drift(data):
-    names = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
-    objects = [(m, record) for m in data["json_transactions"] if (record := plain.parse_object(m["msg_value"])) is not None]
+    names = {
+        str: "string",
+        int: "number",
+        float: "number",
+        bool: "boolean",
+        type(None): "null",
+        list: "array",
+        dict: "object",
+    }
+    objects = [
+        (m, record) for m in data["json_transactions"] if (record := plain.parse_object(m["msg_value"])) is not None
+    ]
     uses = [m | {"use": (member, names[type(value)])} for m, record in objects for member, value in record.items()]
     expected = [
-        {"member": member, "json_type": kind, "declared": member in SEVEN, "messages": len(own), "share": len(own) / len(objects)} | seen(own)
+        {
+            "member": member,
+            "json_type": kind,
+            "declared": member in SEVEN,
+            "messages": len(own),
+            "share": len(own) / len(objects),
+        }
+        | seen(own)
         for (member, kind), own in grouped(uses, lambda use: use["use"]).items()
     ]
     assert_same_rows(data.run(quality.json_member_drift), expected)
@@ -129,7 +165,9 @@ def test_json_member_drift(data):
 
 def test_merchant_spellings(data):
     counts = Counter(row["merchant"] for row in data["processed_transactions"] if row["merchant"] is not None)
-    groups = grouped(counts, lambda name: re.sub("[ \t\r\n]+", " ", unicodedata.normalize("NFC", name).lower()).strip(" "))
+    groups = grouped(
+        counts, lambda name: re.sub("[ \t\r\n]+", " ", unicodedata.normalize("NFC", name).lower()).strip(" ")
+    )
     expected = [
         {
             "merchant": name,
@@ -146,12 +184,16 @@ def test_merchant_spellings(data):
 
 def test_reconcile_topic_with_table(data):
     stored = {row["transaction_id"]: row for row in data["processed_transactions"]}
-    last = {values["transaction_id"]: (m, values) for m, values in plain.loadable(data["clean_transactions"], TABLE_TYPES)}
+    last = {
+        values["transaction_id"]: (m, values) for m, values in plain.loadable(data["clean_transactions"], TABLE_TYPES)
+    }
     expected = []
     for key, (message, values) in last.items():
         differing = [n for n in SEVEN if key in stored and n in values and not plain.same(values[n], stored[key][n])]
         status = "missing" if key not in stored else "stale" if differing else "same"
-        expected.append({"transaction_id": key, "status": status, "differing": ",".join(differing) or None} | position(message))
+        expected.append(
+            {"transaction_id": key, "status": status, "differing": ",".join(differing) or None} | position(message)
+        )
     assert_same_rows(data.run(upkeep.reconcile_topic_with_table), expected)
 
 
@@ -173,3 +215,47 @@ def test_plan_table_evolution(data):
         for (name, kind), own in grouped(uses, lambda use: use["pair"]).items()
     ]
     assert_same_rows(data.run(upkeep.plan_table_evolution), expected)
+
+
+def test_stale_alerts(data):
+    sound = [(message, record) for message, record, _ in decoded_frames(data) if record]
+    expected = []
+    for transaction_id, sent in grouped(sound, lambda pair: pair[1]["transaction_id"]).items():
+        alerts = [pair for pair in sent if pair[1]["amount"] > 1000]
+        if alerts and alerts[-1] is not sent[-1]:
+            (alert_message, alert), (last_message, last) = alerts[-1], sent[-1]
+            expected.append(
+                {
+                    "transaction_id": transaction_id,
+                    "alerted_amount": alert["amount"],
+                    "alerted_at": alert_message["msg_time"],
+                    "current_amount": last["amount"],
+                    "corrected_at": last_message["msg_time"],
+                }
+            )
+    assert_same_rows(data.run(upkeep.stale_alerts), expected)
+
+
+def test_rule_scorecard(data):
+    amounts = {row["transaction_id"]: row["amount"] for row in data["processed_transactions"]}
+    verdicts = {row["transaction_id"]: row["confirmed_fraud"] for row in data["fraud_labels"]}
+    judged = {key for key in amounts if verdicts.get(key) is not None}
+    frauds = {key for key in judged if verdicts[key]}
+    hits = {
+        rule: {key for key, amount in amounts.items() if plain.finite(amount) and amount > threshold}
+        for rule, threshold in (("alert", 1000), ("flag", 10000))
+    }
+    for statement in ("amount_outliers", "location_hops", "double_charges", "card_testing"):
+        hits[statement.removesuffix("s")] = {row["transaction_id"] for row in data.expected(statement)}
+    expected = [
+        {
+            "rule": rule,
+            "hits": len(own),
+            "frauds": len(own & frauds),
+            "sole_frauds": len((own & frauds).difference(*(other for name, other in hits.items() if name != rule))),
+            "hit_precision": len(own & frauds) / len(own & judged) if own & judged else None,
+            "hit_recall": len(own & frauds) / len(frauds),
+        }
+        for rule, own in hits.items()
+    ]
+    assert_same_rows(data.run(patterns.rule_scorecard), expected)

@@ -22,11 +22,17 @@ from tillstream.streaming.model_scoring import MODEL_ALERT_TOPIC, start_model_sc
 
 
 def dated(data) -> list[dict]:
-    return [row | {"paid": paid} for row in data["processed_transactions"] if (paid := plain.event_time(row["timestamp"]))]
+    return [
+        row | {"paid": paid} for row in data["processed_transactions"] if (paid := plain.event_time(row["timestamp"]))
+    ]
 
 
 def verdicts(data) -> dict[str, bool]:
-    return {row["transaction_id"]: row["confirmed_fraud"] for row in data["fraud_labels"] if row["confirmed_fraud"] is not None}
+    return {
+        row["transaction_id"]: row["confirmed_fraud"]
+        for row in data["fraud_labels"]
+        if row["confirmed_fraud"] is not None
+    }
 
 
 def judged_auc(rows: list[dict], known: dict[str, bool], score: str) -> tuple[float, int]:
@@ -38,7 +44,9 @@ def judged_auc(rows: list[dict], known: dict[str, bool], score: str) -> tuple[fl
 
 def test_approx_distinct_cards(data):
     used = [row for row in dated(data) if row["merchant"] and row["credit_card_num"]]
-    periods = grouped(used, lambda r: (r["merchant"], f"{r['paid']:%Y-%m}")) | grouped(used, lambda r: (r["merchant"], "all"))
+    periods = (
+        grouped(used, lambda r: (r["merchant"], f"{r['paid']:%Y-%m}")) | grouped(used, lambda r: (r["merchant"], "all"))
+    )
     actual = data.run(sketches.approx_distinct_cards)
     assert sorted((row["merchant"], row["period"]) for row in actual) == sorted(periods)
     for row in actual:
@@ -48,7 +56,10 @@ def test_approx_distinct_cards(data):
 
 
 def test_approx_amount_quantiles(data):
-    towns = grouped((r for r in data["processed_transactions"] if r["location"] and plain.finite(r["amount"])), lambda r: r["location"])
+    towns = grouped(
+        (r for r in data["processed_transactions"] if r["location"] and plain.finite(r["amount"])),
+        lambda r: r["location"],
+    )
     actual = grouped(data.run(sketches.approx_amount_quantiles), lambda row: row["location"])
     assert actual.keys() == towns.keys()
     for town, rows in actual.items():
@@ -97,14 +108,19 @@ def test_review_sample(data):
 def test_a_sample_follows_the_seed_and_not_the_row_order(awkward_data):
     payments = awkward_data.frame("processed_transactions")
     draws = [(payments, 42), (payments.repartition(5).sortWithinPartitions("amount"), 42), (payments, 43)]
-    first, reordered, reseeded = ({row.transaction_id for row in reports.draw_sample(*draw).collect()} for draw in draws)
+    first, reordered, reseeded = (
+        {row.transaction_id for row in reports.draw_sample(*draw).collect()} for draw in draws
+    )
     assert first == reordered != reseeded
 
 
 def test_train_fraud_model_scores_every_later_payment(data):
     later = [row for row in dated(data) if row["paid"] >= learning.HOLD_OUT_FROM]
     actual = data.run(learning.train_fraud_model)
-    expected = ({"transaction_id": r["transaction_id"], "is_alert": plain.finite(r["amount"]) and r["amount"] > 1000} for r in later)
+    expected = (
+        {"transaction_id": r["transaction_id"], "is_alert": plain.finite(r["amount"]) and r["amount"] > 1000}
+        for r in later
+    )
     assert_same_rows((plain.pick(row, ["transaction_id", "is_alert"]) for row in actual), expected)
     assert all(0 <= row["score"] <= 1 for row in actual)
     auc, rarer = judged_auc(actual, verdicts(data), "score")
@@ -113,14 +129,18 @@ def test_train_fraud_model_scores_every_later_payment(data):
 
 def test_the_model_beats_the_rules_and_never_sees_held_out_verdicts(spark, sample_data, tmp_path):
     payments, labels = sample_data.frame("processed_transactions"), sample_data.frame("fraud_labels")
-    scores = rows_of(learning.train_and_judge(payments, labels, Location(spark, str(tmp_path / "a")), learning.HOLD_OUT_FROM))
+    scores = rows_of(
+        learning.train_and_judge(payments, labels, Location(spark, str(tmp_path / "a")), learning.HOLD_OUT_FROM)
+    )
     quality = {row["scorer"]: row["roc_auc"] for row in rows_of(spark.read.parquet(str(tmp_path / "a" / "quality")))}
     assert quality["model"] == pytest.approx(judged_auc(scores, verdicts(sample_data), "score")[0])
     assert quality["alert_rule"] == pytest.approx(judged_auc(scores, verdicts(sample_data), "is_alert")[0])
     assert quality["model"] > 0.85 > max(quality["alert_rule"], quality["flag_rule"])
 
     held_out = {row["transaction_id"] for row in scores} & verdicts(sample_data).keys()
-    flipped = labels.withColumn("confirmed_fraud", F.col("confirmed_fraud") != F.col("transaction_id").isin(list(held_out)))
+    flipped = labels.withColumn(
+        "confirmed_fraud", F.col("confirmed_fraud") != F.col("transaction_id").isin(list(held_out))
+    )
     again = learning.train_and_judge(payments, flipped, Location(spark, str(tmp_path / "b")), learning.HOLD_OUT_FROM)
     assert_same_rows(rows_of(again), scores)
 
@@ -131,10 +151,18 @@ def test_a_saved_model_scores_a_restarted_stream_as_it_scores_a_table(spark, sam
     arrivals = sorted(dated(sample_data), key=lambda row: row["paid"])[-900:]
     rig = Rig(spark, {LOG: [row | {"id": number} for number, row in enumerate(arrivals + arrivals[-5:])]}, tmp_path)
     scores, loaded = rig.appended("scores"), FraudModel.load(folder)
-    rig.feed(lambda: start_model_scoring(rig.stream(LOG), loaded, rig.appended("activity"), scores, rig.topics, rig.schedule), LOG, shuffle=False)
+    rig.feed(
+        lambda: start_model_scoring(
+            rig.stream(LOG), loaded, rig.appended("activity"), scores, rig.topics, rig.schedule
+        ),
+        LOG,
+        shuffle=False,
+    )
 
     at_once = model.score(learning.model_inputs(spark.read.parquet(str(tmp_path / f"{LOG}.parquet")).where("id < 900")))
-    assert_same_rows(rows_of(scores.read().select("transaction_id", "score")), rows_of(at_once.select("transaction_id", "score")))
+    assert_same_rows(
+        rows_of(scores.read().select("transaction_id", "score")), rows_of(at_once.select("transaction_id", "score"))
+    )
     alerts = [plain.parse_object(message["msg_value"]) for message in rows_of(rig.topics.read(MODEL_ALERT_TOPIC))]
     assert len(alerts) == scores.read().where("score > 0.5").count() > 0
     assert not any("credit_card_num" in alert for alert in alerts)
@@ -149,7 +177,10 @@ def test_stream_model_scores(data):
 
 def test_anomaly_scores(data):
     actual, known = data.run(learning.anomaly_scores), verdicts(data)
-    expected = ({"transaction_id": r["transaction_id"], "confirmed_fraud": known.get(r["transaction_id"])} for r in data["processed_transactions"])
+    expected = (
+        {"transaction_id": r["transaction_id"], "confirmed_fraud": known.get(r["transaction_id"])}
+        for r in data["processed_transactions"]
+    )
     assert_same_rows((plain.pick(row, ["transaction_id", "confirmed_fraud"]) for row in actual), expected)
     assert all(math.isfinite(row["score"]) for row in actual)
     auc, rarer = judged_auc(actual, known, "score")
@@ -170,7 +201,9 @@ def test_user_segments(data):
     actual = data.run(learning.user_segments)
     assert_same_rows((plain.pick(row, ["user_id", *FEATURES]) for row in actual), expected)
 
-    points, segments = np.array([[row[name] for name in FEATURES] for row in actual]), np.array([row["segment"] for row in actual])
+    points, segments = np.array(
+        [[row[name] for name in FEATURES] for row in actual]
+    ), np.array([row["segment"] for row in actual])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segments) == {0, 1, 2, 3}
     squared = np.stack([((points - points[segments == s].mean(axis=0)) ** 2).sum(axis=1) for s in range(4)], axis=1)

@@ -51,14 +51,18 @@ def test_republish_as_envelopes(data):
     declared = [*plain.TABLE_TYPES.items(), ("is_fraud", "boolean"), ("processed_at", "string")]
     for message in messages:
         fields = plain.open_envelope(message["msg_value"].encode())[0]
-        envelope, values = plain.parse_object(message["msg_value"]), {name: value for name, (_, value) in fields.items()}
+        envelope, values = plain.parse_object(message["msg_value"]), {
+            name: value for name, (_, value) in fields.items()
+        }
         assert envelope["schema"] == {
             "type": "struct",
             "name": "record",
             "optional": False,
             "fields": [{"type": kind, "optional": True, "field": name} for name, kind in declared],
         }
-        assert message["payload_fields"].split(",") == list(envelope["payload"]) == [n for n in values if values[n] is not None]
+        assert message["payload_fields"].split(",") == list(envelope["payload"]) == [
+            n for n in values if values[n] is not None
+        ]
         assert (message["msg_key"], message["is_fraud"]) == (values["transaction_id"], values["is_fraud"])
         unwrapped.append(values)
     expected = (row | {"is_fraud": plain.flagged(row["amount"])} for row in data["processed_transactions"])
@@ -66,10 +70,14 @@ def test_republish_as_envelopes(data):
 
 
 def test_masked_extract(data):
-    cards = {r["transaction_id"]: re.sub("[ -]", "", r["credit_card_num"] or "") for r in data["processed_transactions"]}
+    cards = {
+        r["transaction_id"]: re.sub("[ -]", "", r["credit_card_num"] or "") for r in data["processed_transactions"]
+    }
     extract = data.run(exports.masked_extract)
     last_four = {key: card[-4:] if re.fullmatch("[0-9]{12,}", card) else None for key, card in cards.items()}
-    expected = (pick(row, SIX) | {"card_last4": last_four[row["transaction_id"]]} for row in data["processed_transactions"])
+    expected = (
+        pick(row, SIX) | {"card_last4": last_four[row["transaction_id"]]} for row in data["processed_transactions"]
+    )
     assert_same_rows(without(extract, "card_token"), expected)
     pairs = {(cards[row["transaction_id"]], row["card_token"]) for row in extract}
     assert len(pairs) == len({card for card, _ in pairs}) == len({token for _, token in pairs})
@@ -108,7 +116,9 @@ def test_synthesize_transactions(sample_data):
         assert 5 <= row["amount"] <= 1000 and round(row["amount"], 2) == row["amount"]
         assert row["merchant"] and row["location"]
         assert row["timestamp"].endswith("+00:00") and plain.event_time(row["timestamp"])
-    for tenths in ([(int(r["user_id"][2:]) - 1000) // 900 for r in rows], [min((r["amount"] - 5) // 99.5, 9) for r in rows]):
+    for tenths in (
+        [(int(r["user_id"][2:]) - 1000) // 900 for r in rows], [min((r["amount"] - 5) // 99.5, 9) for r in rows]
+    ):
         assert all(abs(Counter(tenths)[tenth] - count / 10) <= 5 * math.sqrt(count / 10) for tenth in range(10))
 
 
@@ -142,7 +152,9 @@ def test_a_stop_between_write_and_mark_neither_loses_nor_repeats_a_row(spark, tm
 def test_an_edit_is_published_again_and_nothing_else_is(spark, tmp_path):
     topics = FolderTopics(spark, str(tmp_path / "topics"))
     export = IncrementalExport(spark, topics, "rows", str(tmp_path / "marks"), Cursor("id", ["edited", "added"]))
-    table = spark.range(4).withColumns({"added": F.timestamp_seconds(F.lit(10)), "edited": F.lit(None).cast("timestamp")})
+    table = spark.range(4).withColumns(
+        {"added": F.timestamp_seconds(F.lit(10)), "edited": F.lit(None).cast("timestamp")}
+    )
     export.start_at([10_000_000, None])
     export.poll(table)
     export.poll(table)

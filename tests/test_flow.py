@@ -49,7 +49,9 @@ def test_ingest_submissions(data):
 
 def test_score_raw_stream(data):
     expected = [
-        position(message) | scored(record, DECODED) | {"topic": "dlq_processing_errors" if reason else "clean_transactions", "reason": reason}
+        position(message)
+        | scored(record, DECODED)
+        | {"topic": "dlq_processing_errors" if reason else "clean_transactions", "reason": reason}
         for message, record, reason in decoded_frames(data)
     ]
     actual = data.run(flow.score_raw_stream)
@@ -59,7 +61,9 @@ def test_score_raw_stream(data):
 
 def test_resume_from_commits(data):
     own = [c for c in data["reader_offsets"] if (c["reader"], c["topic"]) == ("scoring", "raw_transactions")]
-    starts = {c["msg_partition"]: c["next_offset"] for c in sorted(own, key=lambda c: (c["committed_at"], c["next_offset"]))}
+    starts = {
+        c["msg_partition"]: c["next_offset"] for c in sorted(own, key=lambda c: (c["committed_at"], c["next_offset"]))
+    }
     expected = [
         position(message) | scored(record, ["transaction_id", "amount"])
         for message, record, _ in decoded_frames(data)
@@ -74,7 +78,13 @@ def test_alert_json_stream(data):
         record, problem = plain.parse(message["msg_value"])
         typed, errors = plain.check(record, SIX) if isinstance(record, dict) else ({}, [problem or "not_an_object"])
         sent_id = record.get("transaction_id") if isinstance(record, dict) else None
-        key = sent_id if isinstance(sent_id, str) else "UNKNOWN_KEY" if sent_id is None else json.dumps(sent_id, separators=(",", ":"))
+        key = (
+            sent_id
+            if isinstance(sent_id, str)
+            else "UNKNOWN_KEY"
+            if sent_id is None
+            else json.dumps(sent_id, separators=(",", ":"))
+        )
         if errors or typed["amount"] > 1000:
             topic = "dlq_application_errors" if errors else "fraud_alerts_topic"
             outcome = {"topic": topic, "msg_key": key, "errors": ",".join(errors) or None}
@@ -131,7 +141,9 @@ def test_inspect_dead_letters(data):
             reason = members.get("failure_reason")
             shown = {
                 "dead_key": plain.text_of(letter["msg_key"]) if letter["msg_key"] else "NO_KEY",
-                "reason": reason if reason is None or isinstance(reason, str) else json.dumps(reason, separators=(",", ":")),
+                "reason": reason
+                if reason is None or isinstance(reason, str)
+                else json.dumps(reason, separators=(",", ":")),
                 "original_payload": members.get("original_payload"),
                 "transaction_id": plain.string_member(plain.carried(letter)),
             }
@@ -149,7 +161,10 @@ def test_sink_rejects(data):
         value = message["msg_value"]
         if reason := plain.open_envelope(value, LOADED_TYPES)[1]:
             stage = "convert" if reason in ("not_json", "not_envelope", "bad_field") else "write"
-            expected.append(position(message) | {"reason": reason, "stage": stage, "value_bytes": None if value is None else len(value)})
+            expected.append(
+                position(message)
+                | {"reason": reason, "stage": stage, "value_bytes": None if value is None else len(value)}
+            )
     assert_same_rows(data.run(flow.sink_rejects), expected)
 
 

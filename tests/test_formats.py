@@ -50,7 +50,9 @@ records = st.fixed_dictionaries(
 
 def decode(bodies: list) -> list:
     result = pa.struct([*COLUMNS, ("_unread", pa.int64())])
-    return avro_batches.decode(pa.array([1] * len(bodies), pa.int64()), pa.array(bodies, pa.binary()), {1: FIELDS}, result).to_pylist()
+    return avro_batches.decode(
+        pa.array([1] * len(bodies), pa.int64()), pa.array(bodies, pa.binary()), {1: FIELDS}, result
+    ).to_pylist()
 
 
 @settings(deadline=None, database=None)
@@ -76,7 +78,9 @@ def test_a_frame_has_the_known_bytes_and_the_java_library_reads_them(spark):
     schema = RegisteredSchema(1, 1, schema_text(TRANSACTION))
     row = spark.createDataFrame([("t1", "9000", "U-1000", 1000.5, "Café", "X", "2024")], TRANSACTION)
     frame = row.select(encode_frame(row, schema)).first()[0]
-    assert frame == bytes.fromhex("00 00000001 047431 0839303030 0C552D31303030 0000000000448F40 0A436166C3A9 0258 0832303234")
+    assert frame == bytes.fromhex(
+        "00 00000001 047431 0839303030 0C552D31303030 0000000000448F40 0A436166C3A9 0258 0832303234"
+    )
 
     avro = spark._jvm.org.apache.avro
     reader = avro.generic.GenericDatumReader(avro.Schema.Parser().parse(schema.text))
@@ -94,7 +98,11 @@ def test_the_registry_reuses_known_schemas_and_adds_new_ones(spark, awkward_data
     registry = SchemaRegistry(spark, str(awkward_data.folder / "schema_versions.parquet"), str(tmp_path))
     assert registry.register(SUBJECT, schema_text(TRANSACTION)).schema_id == 1
     wider = json.dumps({"type": "record", "fields": [*awkward.FIRST_FIELDS, {"name": "tip", "type": "double"}]})
-    assert registry.register(SUBJECT, wider) == registry.register(SUBJECT, wider) == registry.latest(SUBJECT) == RegisteredSchema(261, 11, wider)
+    assert registry.register(SUBJECT, wider) == registry.register(
+        SUBJECT, wider
+    ) == registry.latest(SUBJECT) == RegisteredSchema(261, 11, wider)
+    with pytest.raises(ValueError, match="tip"):
+        registry.register(SUBJECT, json.dumps({"type": "record", "fields": [{"name": "tip", "type": "string"}]}))
     with pytest.raises(LookupError):
         registry.latest("nothing-value")
 
@@ -107,7 +115,9 @@ def test_scored_envelopes_declare_the_latest_schema_and_letters_keep_the_bytes(s
         if message["topic"] == "clean_transactions":
             envelope = plain.parse_object(message["msg_value"])
             names = [field["name"] for field in awkward.AVRO_FIELDS[260]] + ["is_fraud", "processed_at"]
-            assert envelope["schema"]["fields"] == [{"type": plain.LOADED_TYPES[n], "optional": True, "field": n} for n in names]
+            assert envelope["schema"]["fields"] == [
+                {"type": plain.LOADED_TYPES[n], "optional": True, "field": n} for n in names
+            ]
             assert None not in envelope["payload"].values()
             assert envelope["payload"]["processed_at"] == "2025-04-01 23:30:00"
             assert message["msg_key"].decode() == envelope["payload"]["transaction_id"]
@@ -132,7 +142,9 @@ def test_alerts_hold_no_card_and_application_letters_keep_the_input(awkward_data
 
 def test_validation_letters_list_every_failure_with_its_input(awkward_data):
     payloads = {row["submission_id"]: row["payload"] for row in awkward_data["submissions"]}
-    routed = ingest.route_submissions(awkward_data.frame("submissions"), RegisteredSchema(1, 1, schema_text(TRANSACTION)))
+    routed = ingest.route_submissions(
+        awkward_data.frame("submissions"), RegisteredSchema(1, 1, schema_text(TRANSACTION))
+    )
     for letter in rows_of(routed.where("topic = 'validation_errors'")):
         sent, payload = plain.parse_object(letter["msg_value"]), payloads[letter["msg_offset"]]
         parsed, problem = plain.parse(payload)

@@ -68,7 +68,9 @@ def test_a_second_replay_sends_nothing_and_the_rest_stay_unchanged(spark, awkwar
         outcomes = rows_of(letters.replay(awkward_data.frame("dead_letters"), topics))
     replayed = [row for row in outcomes if row["outcome"] == "replayed"]
     sent = rows_of(topics.read(letters.REPLAY_TOPIC))
-    assert_same_rows((pick(plain.parse_object(m["msg_value"]), SIX) for m in sent), (pick(row, SIX) for row in replayed))
+    assert_same_rows(
+        (pick(plain.parse_object(m["msg_value"]), SIX) for m in sent), (pick(row, SIX) for row in replayed)
+    )
     assert all(m["msg_key"].decode() == plain.parse_object(m["msg_value"])["transaction_id"] for m in sent)
 
     stay = [place(row) for row in outcomes if row["outcome"] != "replayed"]
@@ -88,7 +90,9 @@ def test_retry_sink_rejects(data):
 
 
 def test_a_retry_only_inserts_and_a_second_one_skips_everything(spark, awkward_data, tmp_path):
-    table, topics = KeyedTable(spark, str(tmp_path / "table"), ["transaction_id"]), FolderTopics(spark, str(tmp_path / "topics"))
+    table, topics = KeyedTable(
+        spark, str(tmp_path / "table"), ["transaction_id"]
+    ), FolderTopics(spark, str(tmp_path / "topics"))
     table.replace(awkward_data.frame("processed_transactions"))
     first, second = (rows_of(letters.retry(awkward_data.frame("dead_letters"), table, topics)) for _ in range(2))
     inserted = [pick(row, SEVEN) for row in first if row["action"] == "inserted"]

@@ -48,7 +48,11 @@ def test_card_sharing_rings(data):
         ring = distances(graph, ("user", user))
         users = [name for kind, name in ring if kind == "user"]
         if len(users) > 1:
-            sizes = {"ring_users": len(users), "ring_cards": len(ring) - len(users), "ring_alerts": sum(alerts[u] for u in users)}
+            sizes = {
+                "ring_users": len(users),
+                "ring_cards": len(ring) - len(users),
+                "ring_alerts": sum(alerts[u] for u in users),
+            }
             expected.append({"user_id": user, "ring_id": min(users, key=str.encode)} | sizes)
     assert_same_rows(data.run(networks.card_sharing_rings), expected)
 
@@ -80,12 +84,16 @@ def test_risk_propagation(data):
 
 
 def test_alert_network_cores(data):
-    rows = [row for row in data["processed_transactions"] if row["credit_card_num"] and row["merchant"] and is_alert(row)]
+    rows = [
+        row for row in data["processed_transactions"] if row["credit_card_num"] and row["merchant"] and is_alert(row)
+    ]
     graph = neighbours((("card", row["credit_card_num"]), ("merchant", row["merchant"])) for row in rows)
     left, core, expected = set(graph), 0, []
     while left:
         peeled = {node for node in left if len(graph[node] & left) <= core}
-        expected += [{"kind": kind, "node": node, "degree": len(graph[kind, node]), "core": core} for kind, node in peeled]
+        expected += [
+            {"kind": kind, "node": node, "degree": len(graph[kind, node]), "core": core} for kind, node in peeled
+        ]
         left, core = left - peeled, core + (not peeled)
     assert_same_rows(data.run(networks.alert_network_cores), expected)
 
@@ -103,7 +111,9 @@ def assert_nearly_all_found(rows: list[dict], expected: dict) -> None:
 
 
 def test_similar_merchants(data):
-    rows = grouped((r for r in data["processed_transactions"] if r["merchant"] and r["user_id"]), lambda r: r["merchant"])
+    rows = grouped(
+        (r for r in data["processed_transactions"] if r["merchant"] and r["user_id"]), lambda r: r["merchant"]
+    )
     customers = {merchant: {row["user_id"] for row in own} for merchant, own in rows.items()}
     expected = qualifying_pairs({merchant: users for merchant, users in customers.items() if len(users) >= 10})
     assert_nearly_all_found(data.run(networks.similar_merchants), expected)
@@ -111,6 +121,11 @@ def test_similar_merchants(data):
 
 def test_members_of_every_set_lose_no_similar_pair(spark):
     everywhere = {f"common{n}" for n in range(4)}
-    sets = {f"set{n}": everywhere | {f"own{n // 2}-{k}" for k in range(4)} | {f"sole{n}-{k}" for k in range(4)} for n in range(300)}
-    members = spark.createDataFrame([(name, member) for name, own in sets.items() for member in own], "name string, member string")
+    sets = {
+        f"set{n}": everywhere | {f"own{n // 2}-{k}" for k in range(4)} | {f"sole{n}-{k}" for k in range(4)}
+        for n in range(300)
+    }
+    members = spark.createDataFrame(
+        [(name, member) for name, own in sets.items() for member in own], "name string, member string"
+    )
     assert_nearly_all_found(rows_of(similar_sets(members, 0.5)), qualifying_pairs(sets))

@@ -54,7 +54,9 @@ class Rig:
             random.Random(len(own)).shuffle(own)
         for part in range(parts):
             for table, own in rows.items():
-                awkward.write(self.folder, table, own[part * len(own) // parts : (part + 1) * len(own) // parts], f"part{part}")
+                awkward.write(
+                    self.folder, table, own[part * len(own) // parts : (part + 1) * len(own) // parts], f"part{part}"
+                )
             start().awaitTermination()
         for commit in (self.folder / "checkpoint" / "commits").glob(f"*{parts - 1}*"):
             commit.unlink()
@@ -68,14 +70,19 @@ def rig(spark, awkward_data, tmp_path) -> Rig:
 
 def test_scoring_publishes_each_message_once(rig):
     registry = read_registry(rig.spark, str(rig.data.folder))
-    rig.feed(lambda: scoring.start_scoring(rig.stream("raw_transactions"), registry, rig.topics, rig.schedule), "raw_transactions")
+    rig.feed(
+        lambda: scoring.start_scoring(rig.stream("raw_transactions"), registry, rig.topics, rig.schedule),
+        "raw_transactions",
+    )
     published = rows_of(rig.topics.read("clean_transactions", "dlq_processing_errors"))
     assert sorted(map(plain.arrival, published)) == sorted(map(plain.arrival, rig.data["raw_transactions"]))
 
 
 def test_scoring_does_not_start_without_a_schema(rig):
     with pytest.raises(LookupError):
-        scoring.start_scoring(rig.topics.stream("raw_transactions"), SchemaRegistry(rig.spark), rig.topics, rig.schedule)
+        scoring.start_scoring(
+            rig.topics.stream("raw_transactions"), SchemaRegistry(rig.spark), rig.topics, rig.schedule
+        )
 
 
 def test_a_failing_output_ends_the_job_and_a_restart_completes_it(rig):
@@ -87,8 +94,12 @@ def test_a_failing_output_ends_the_job_and_a_restart_completes_it(rig):
     awkward.write(rig.folder, "raw_transactions", rig.data["raw_transactions"])
     with pytest.raises(Exception, match="quarantine is down"):
         broken = BrokenTopics(rig.spark, rig.topics.root)
-        loading.start_appending(rig.stream("raw_transactions"), registry, table, broken, rig.schedule).awaitTermination()
-    loading.start_appending(rig.stream("raw_transactions"), registry, table, rig.topics, rig.schedule).awaitTermination()
+        loading.start_appending(
+            rig.stream("raw_transactions"), registry, table, broken, rig.schedule
+        ).awaitTermination()
+    loading.start_appending(
+        rig.stream("raw_transactions"), registry, table, rig.topics, rig.schedule
+    ).awaitTermination()
     outcomes = Counter(reason is None for _, _, reason in decoded_frames(rig.data))
     assert (table.read().count(), rig.topics.read("dlq_processing_errors").count()) == (outcomes[True], outcomes[False])
 
@@ -109,12 +120,18 @@ def test_committed_positions_leave_nothing_for_a_further_restart(rig):
 def test_loading(rig):
     table = rig.keyed("table", "transaction_id")
     table.replace(rig.data.frame("processed_transactions"))
-    rig.feed(lambda: loading.start_loading(rig.stream("clean_transactions"), table, rig.topics, rig.schedule), "clean_transactions")
+    rig.feed(
+        lambda: loading.start_loading(rig.stream("clean_transactions"), table, rig.topics, rig.schedule),
+        "clean_transactions",
+    )
     messages = rig.data["clean_transactions"]
     assert_same_rows(rows_of(conform(table.read(), LOADED)), loaded_table(rig.data["processed_transactions"], messages))
     assert len(table.schema()) == len(LOADED) + 3, "x under two types, and Amount, get columns of their own"
     refused = [m for m in messages if plain.open_envelope(m["msg_value"], plain.LOADED_TYPES)[1]]
-    assert_same_rows(without(rows_of(rig.topics.read("dlq_database_errors")), "topic", "msg_time", "headers"), without(refused, "topic", "msg_time"))
+    assert_same_rows(
+        without(rows_of(rig.topics.read("dlq_database_errors")), "topic", "msg_time", "headers"),
+        without(refused, "topic", "msg_time"),
+    )
 
 
 def assert_first_deliveries(actual: list[dict], log: list[dict]) -> None:
@@ -139,7 +156,10 @@ def test_first_deliveries(rig):
 
 @pytest.mark.parametrize(
     ("aggregate", "key", "statement"),
-    [(totals.hourly_totals, totals.HOURLY_KEY, "stream_hourly_totals"), (totals.card_bursts, totals.BURST_KEY, "stream_card_bursts")],
+    [
+        (totals.hourly_totals, totals.HOURLY_KEY, "stream_hourly_totals"),
+        (totals.card_bursts, totals.BURST_KEY, "stream_card_bursts"),
+    ],
 )
 def test_aggregates_of_the_log(rig, aggregate, key, statement):
     table = rig.keyed("result", *key)
@@ -149,7 +169,11 @@ def test_aggregates_of_the_log(rig, aggregate, key, statement):
 
 def test_reject_rates(rig):
     table = rig.keyed("result", "hour_start")
-    rig.feed(lambda: totals.start_updating(totals.reject_rates(rig.stream("json_transactions")), table, rig.schedule), "json_transactions", parts=2)
+    rig.feed(
+        lambda: totals.start_updating(totals.reject_rates(rig.stream("json_transactions")), table, rig.schedule),
+        "json_transactions",
+        parts=2,
+    )
     assert_same_rows(rows_of(table.read()), reject_rates(rig.data))
 
 
@@ -171,11 +195,20 @@ def test_history_check(rig):
     assert_same_rows(rows_of(output.read()), rig.data.expected("stream_history_check"))
 
 
+def test_block_check(rig):
+    output = rig.appended("output")
+    blocked = casework.block_list(rig.data.frame("processed_transactions"), rig.data.frame("fraud_labels"))
+    rig.feed(lambda: casework.start_block_check(rig.stream(LOG), blocked, output, rig.schedule), LOG, parts=2)
+    assert_same_rows(rows_of(output.read()), rig.data.expected("stream_blocked_cards"))
+
+
 def test_lateness_routing(rig):
     folder = Location(rig.spark, str(rig.folder / "routes"))
     rig.feed(lambda: routing.start_lateness_routing(rig.stream(LOG), folder, rig.schedule), LOG, parts=2)
     routed = rig.spark.read.parquet(folder.path)
-    assert_same_rows(rows_of(routed.select("id", "transaction_id", "delay_us", "route")), rig.data.expected("stream_late_arrivals"))
+    assert_same_rows(
+        rows_of(routed.select("id", "transaction_id", "delay_us", "route")), rig.data.expected("stream_late_arrivals")
+    )
     assert_same_rows(rows_of(routed.select(*rig.data.frame(LOG).columns)), rig.data[LOG])
 
 
@@ -183,7 +216,9 @@ def test_delivery_timeouts(rig):
     table = rig.keyed("timeouts", "submission_id")
 
     def start():
-        return routing.start_delivery_timeouts(rig.stream("submissions"), rig.stream("json_transactions"), rig.appended("seen"), table, rig.schedule)
+        return routing.start_delivery_timeouts(
+            rig.stream("submissions"), rig.stream("json_transactions"), rig.appended("seen"), table, rig.schedule
+        )
 
     rig.feed(start, "submissions", "json_transactions")
     assert_same_rows(rows_of(table.read()), timeouts(rig.data))
@@ -195,7 +230,9 @@ def throttled(log: list[dict]) -> list[dict]:
         if (user := row["user_id"]) and plain.finite(row["amount"]) and row["amount"] > 1000:
             if user not in last or row["logged_at"] - last[user]["logged_at"] >= timedelta(hours=1):
                 last[user] = row
-            decisions.append({"id": row["id"], "user_id": user, "notified": last[user] is row, "notice_id": last[user]["id"]})
+            decisions.append(
+                {"id": row["id"], "user_id": user, "notified": last[user] is row, "notice_id": last[user]["id"]}
+            )
     return decisions
 
 
@@ -205,23 +242,33 @@ def test_stream_alert_throttle(data):
 
 def test_alert_throttle(rig):
     decisions, state = rig.appended("decisions"), rig.keyed("state", "user_id")
-    rig.feed(lambda: casework.start_alert_throttle(rig.stream(LOG), decisions, state, rig.topics, rig.schedule), LOG, shuffle=False)
+    rig.feed(
+        lambda: casework.start_alert_throttle(rig.stream(LOG), decisions, state, rig.topics, rig.schedule),
+        LOG,
+        shuffle=False,
+    )
     expected = throttled(rig.data[LOG])
     assert_same_rows(rows_of(decisions.read().select(*expected[0])), expected)
-    notices = [plain.parse_object(message["msg_value"]) for message in rows_of(rig.topics.read(casework.NOTIFICATION_TOPIC))]
+    notices = [
+        plain.parse_object(message["msg_value"]) for message in rows_of(rig.topics.read(casework.NOTIFICATION_TOPIC))
+    ]
     assert sorted(notice["id"] for notice in notices) == [row["id"] for row in expected if row["notified"]]
     assert not any("credit_card_num" in notice for notice in notices)
 
 
 def test_a_user_who_is_never_quiet_is_notified_once_an_hour(spark, tiny_groups):
     alerts = spark.range(400).select(F.lit("busy").alias("user_id"), "id", (F.col("id") * 7).alias("logged_us"))
-    assert {row.id: row.notice_id for row in casework.assign_notices(alerts, 60).collect()} == {n: n - n % 9 for n in range(400)}
+    assert {
+        row.id: row.notice_id for row in casework.assign_notices(alerts, 60).collect()
+    } == {n: n - n % 9 for n in range(400)}
 
 
 def assert_heavy_merchants(actual: list[dict], log: list[dict]) -> None:
     counts = Counter(row["merchant"] for row in log if row["merchant"])
     total, reported = counts.total(), {row["merchant"]: row for row in actual}
-    assert len(reported) == len(actual) and reported.keys() >= {name for name in counts if counts[name] >= 0.005 * total}
+    assert len(reported) == len(actual) and reported.keys() >= {
+        name for name in counts if counts[name] >= 0.005 * total
+    }
     for name, row in reported.items():
         assert row["total"] == total and counts[name] >= 0.0025 * total >= abs(row["arrivals"] - counts[name])
 

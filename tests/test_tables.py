@@ -21,7 +21,9 @@ from tillstream.streaming.loading import load_envelopes
 @pytest.fixture
 def database(spark):
     """Derby ships with Spark. It runs inside this process and opens no port."""
-    return JdbcDatabase(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2, text_type="VARCHAR(32672)")
+    return JdbcDatabase(
+        spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2, text_type="VARCHAR(32672)"
+    )
 
 
 @pytest.fixture
@@ -47,7 +49,13 @@ def content(table) -> list[tuple]:
 def test_upserts_create_widen_and_overwrite(spark, table):
     table.upsert(rows(spark, "k, a, at", "('x', 'old', 1)", "('x', 'new', 2)", "('y', 'kept', 1)"), order=["at"])
     assert content(table) == [("x", "new"), ("y", "kept")]
-    later = rows(spark, "k, a, b, at, has_a", "('x', NULL, 1.5D, 3, true)", "('y', 'ignored', 2.5D, 3, false)", "('z', 'z', NULL, 3, true)")
+    later = rows(
+        spark,
+        "k, a, b, at, has_a",
+        "('x', NULL, 1.5D, 3, true)",
+        "('y', 'ignored', 2.5D, 3, false)",
+        "('z', 'z', NULL, 3, true)",
+    )
     for _ in range(2):
         table.upsert(later, columns=["k", "a", "b"], order=["at"], sets={"a": F.col("has_a")})
         assert content(table) == [("x", None, 1.5), ("y", "kept", 2.5), ("z", "z", None)]
@@ -75,7 +83,9 @@ def test_deletes_and_repeated_deliveries(spark, parquet_table):
     parquet_table.upsert(rows(spark, "k, n", "('x', 0)", "('y', 2)"), "two", deleted=F.col("n") == 0)
     parquet_table.upsert(rows(spark, "k, n", "('z', 7)"), "two")
     assert content(parquet_table) == [("y", 2), ("z", 1)]
-    assert [tuple(row) for row in parquet_table.read(matching=rows(spark, "k", "('y')", "('y')")).collect()] == [("y", 2)]
+    assert [
+        tuple(row) for row in parquet_table.read(matching=rows(spark, "k", "('y')", "('y')")).collect()
+    ] == [("y", 2)]
 
 
 def test_an_upsert_writes_only_its_rows_until_they_outgrow_the_snapshot(spark, tmp_path):
@@ -108,7 +118,11 @@ def test_appends_keep_duplicates_and_take_new_columns(spark, database, tmp_path)
 
 def test_envelopes_load_into_a_database(spark, database, awkward_data, tmp_path):
     # Derby has no NaN or infinity.
-    messages = [m for m in awkward_data["clean_transactions"] if not any(w in (m["msg_value"] or b"") for w in (b"NaN", b"Infinity"))]
+    messages = [
+        m
+        for m in awkward_data["clean_transactions"]
+        if not any(w in (m["msg_value"] or b"") for w in (b"NaN", b"Infinity"))
+    ]
     table = JdbcTable(database, "payments", ["transaction_id"])
     frame = spark.createDataFrame(messages, awkward_data.frame("clean_transactions").schema)
     load_envelopes(frame, table, FolderTopics(spark, str(tmp_path)))
@@ -139,12 +153,18 @@ def test_backfill_fraud_flag(data):
 
 
 def test_merging_a_log_twice_changes_nothing_the_second_time(spark, awkward_data, tmp_path):
-    table, topics = KeyedTable(spark, str(tmp_path / "table"), ["transaction_id"]), FolderTopics(spark, str(tmp_path / "topics"))
+    table, topics = KeyedTable(
+        spark, str(tmp_path / "table"), ["transaction_id"]
+    ), FolderTopics(spark, str(tmp_path / "topics"))
     table.replace(awkward_data.frame("processed_transactions"))
     log = awkward_data["transaction_log"]
     upkeep.merge_log(awkward_data.frame("transaction_log"), table, topics)
-    merged = {row["transaction_id"]: plain.pick(row, plain.SEVEN) for row in awkward_data["processed_transactions"] + log}
+    merged = {
+        row["transaction_id"]: plain.pick(row, plain.SEVEN) for row in awkward_data["processed_transactions"] + log
+    }
     assert_same_rows(rows_of(table.read()), (row for key, row in merged.items() if key is not None))
     quarantined = [plain.carried(letter)["id"] for letter in rows_of(topics.read("validation_errors"))]
     assert sorted(quarantined) == [row["id"] for row in log if row["transaction_id"] is None]
-    assert {row["action"] for row in rows_of(upkeep.merge_log(awkward_data.frame("transaction_log"), table, topics))} == {"unchanged"}
+    assert {
+        row["action"] for row in rows_of(upkeep.merge_log(awkward_data.frame("transaction_log"), table, topics))
+    } == {"unchanged"}

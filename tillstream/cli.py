@@ -84,7 +84,9 @@ def _alert(context: _Context) -> StreamingQuery:
     source, topics, schedule = context.source(), context.topics(), context.schedule()
     if context.options.format == "json":
         return alerting.start_json_alerting(source, topics, schedule, threshold=context.options.threshold)
-    return alerting.start_frame_alerting(source, context.registry(), topics, schedule, threshold=context.options.threshold)
+    return alerting.start_frame_alerting(
+        source, context.registry(), topics, schedule, threshold=context.options.threshold
+    )
 
 
 def _load(context: _Context) -> StreamingQuery:
@@ -94,7 +96,9 @@ def _load(context: _Context) -> StreamingQuery:
 
 def _append(context: _Context) -> StreamingQuery:
     """Append every sound frame to a table without a key."""
-    return loading.start_appending(context.source(), context.registry(), context.table(), context.topics(), context.schedule())
+    return loading.start_appending(
+        context.source(), context.registry(), context.table(), context.topics(), context.schedule()
+    )
 
 
 def _inspect(context: _Context) -> StreamingQuery:

@@ -38,7 +38,9 @@ def forecast_week(payments: DataFrame, first_day: date, last_day: date) -> DataF
     weights = 0.5 ** (np.arange(days)[::-1] / _HALF_LIFE_DAYS)
     per_unit = _extend(totals) / max(float(weights @ totals), 1e-12)
 
-    levels = past.groupBy("location").agg(F.sum(F.col("count") * F.get(F.lit(weights.tolist()), "index")).alias("level"))
+    levels = past.groupBy("location").agg(
+        F.sum(F.col("count") * F.get(F.lit(weights.tolist()), "index")).alias("level")
+    )
     ahead = levels.select("*", F.posexplode(F.lit(per_unit.tolist())).alias("ahead", "per_unit"))
     for name, shift in (("actual", days), ("last_week", days - WEEK)):
         observed = counts.select("location", (F.col("index") - shift).alias("ahead"), F.col("count").alias(name))
@@ -59,5 +61,6 @@ def _extend(totals: np.ndarray) -> np.ndarray:
     if len(totals) < 2 * WEEK or overall == 0:
         return np.full(WEEK, overall)
     factors = np.array([totals[weekday::WEEK].mean() / overall for weekday in range(WEEK)])
-    slope, intercept = np.linalg.lstsq(np.column_stack([past, np.ones(len(past))]) * factors[past % WEEK, None], totals)[0]
+    terms = np.column_stack([past, np.ones(len(past))]) * factors[past % WEEK, None]
+    slope, intercept = np.linalg.lstsq(terms, totals)[0]
     return np.maximum(intercept + slope * future, 0) * factors[future % WEEK]

@@ -51,7 +51,9 @@ class FraudModel:
         optimizer iterates over the counts, so its cost does not grow with the data.
         """
         banded = cls._banded(examples, habits, learned_from_these=True)
-        counts = materialize(banded.groupBy("indicators", F.col("confirmed_fraud").cast("double").alias("label")).count())
+        counts = materialize(
+            banded.groupBy("indicators", F.col("confirmed_fraud").cast("double").alias("label")).count()
+        )
         if counts.isEmpty():
             raise ValueError("there are no verdicts to learn from")
         # A fixed order of summation makes the fit repeatable to the last digit.

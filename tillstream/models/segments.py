@@ -44,7 +44,8 @@ def segment_users(payments: DataFrame, segments: int = 4, seed: int = 42) -> Seg
         points = users.withColumn("features", array_to_vector(standardized))
         fits = []
         for attempt in range(_ATTEMPTS):
-            fits.append(KMeans(k=segments, seed=seed + attempt, maxIter=60, tol=5e-3, predictionCol="segment").fit(points))
+            learner = KMeans(k=segments, seed=seed + attempt, maxIter=60, tol=5e-3, predictionCol="segment")
+            fits.append(learner.fit(points))
             if fits[-1].summary.trainingCost <= _GOOD_ENOUGH * size * len(varying):
                 break
         users = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")

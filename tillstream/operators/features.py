@@ -78,9 +78,10 @@ class Habits(NamedTuple):
         own = int(learned_from_these)
         rows = lookup(payments.withColumn("town", F.lower("location")), self.users, ["user_id"])
         rows = lookup(rows, self.places, ["user_id", "town"])
-        variance = F.expr(f"(priced * log_variance + {_PRIOR_PAYMENTS * _PRIOR_VARIANCE}) / (priced + {_PRIOR_PAYMENTS})")
+        variance = f"(priced * log_variance + {_PRIOR_PAYMENTS * _PRIOR_VARIANCE}) / (priced + {_PRIOR_PAYMENTS})"
+        town_share = f"(coalesce(visits - {own}, 0) + 0.5D) / (placed - {own} + 1)"
         return rows.select(
             *payments.columns,
-            ((log_amount() - F.col("mean_log_amount")) / F.sqrt(variance)).alias("amount_z"),
-            F.expr(f"IF(town != '', (coalesce(visits - {own}, 0) + 0.5D) / (placed - {own} + 1), NULL)").alias("town_share"),
+            ((log_amount() - F.col("mean_log_amount")) / F.sqrt(F.expr(variance))).alias("amount_z"),
+            F.when(non_empty("town"), F.expr(town_share)).alias("town_share"),
         )

@@ -141,7 +141,9 @@ def two_sided_graph(links: DataFrame, left: str, right: str) -> Iterator[TwoSide
 def personalized_page_rank(graph: TwoSidedGraph, start: DataFrame, iterations: int, restart: float) -> DataFrame:
     """The ``rank`` of each ``id`` that is reached, from ``start`` values with ``id, shards, rank``."""
     restarts = start.select("id", "shards", (F.col("rank") * restart).alias("rank"))
-    received = [F.col("to").alias("id"), F.col("to_shards").alias("shards"), F.expr(f"rank * share * {1 - restart}D AS rank")]
+    received = [
+        F.col("to").alias("id"), F.col("to_shards").alias("shards"), F.expr(f"rank * share * {1 - restart}D AS rank")
+    ]
     ranks = start
     for iteration in range(1, iterations + 1):
         flows = graph.send(ranks).select(*received).unionByName(restarts)

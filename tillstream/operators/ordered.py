@@ -72,6 +72,10 @@ def highest(value: Column | str) -> Fold:
     return Fold(as_column(value), F.max, F.greatest)
 
 
+def lowest(value: Column | str) -> Fold:
+    return Fold(as_column(value), F.min, F.least)
+
+
 def nearest(value: Column | str) -> Fold:
     """The non-null value closest to the current row."""
     return Fold(as_column(value), lambda v: F.last(v, True), lambda far, near: F.coalesce(near, far), positional=True)
@@ -153,7 +157,9 @@ class Ordered:
     def _oversized(self) -> DataFrame:
         return self.sliced.where(F.col(_SLICE) != _UNSLICED)
 
-    def _carry(self, rows: DataFrame, summaries: DataFrame, far: Mapping[str, Column], direction: Callable) -> DataFrame:
+    def _carry(
+        self, rows: DataFrame, summaries: DataFrame, far: Mapping[str, Column], direction: Callable
+    ) -> DataFrame:
         """Hand each slice what its group brings along from other slices.
 
         Only one group can cross the border between two slices, so the broadcast has fewer rows
@@ -167,7 +173,9 @@ class Ordered:
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each distinct value of each group, with the ``first`` and ``last`` of its positions and the group's ``size``."""
     histogram = rows.groupBy(*keys, value).count()
-    counted = Ordered.of(histogram, keys, [value], sized_by=rows).before(below=total("count")).after(above=total("count"))
+    counted = (
+        Ordered.of(histogram, keys, [value], sized_by=rows).before(below=total("count")).after(above=total("count"))
+    )
     last = F.col("below") + F.col("count")
     return counted.rows.select(
         *keys, value, (F.col("below") + 1).alias("first"), last.alias("last"), (last + F.col("above")).alias("size")

@@ -108,7 +108,9 @@ def sink_letter(topic: str) -> Column:
 
 def row_letter(topic: str, columns: list[str], errors: Column) -> Column:
     """The letter for a table row that lacks a required value; ``errors`` is in ``field:code`` form."""
-    details = F.transform(error_list(errors), lambda e: F.struct(e["code"].alias("type"), F.array(e["field"]).alias("loc")))
+    details = F.transform(
+        error_list(errors), lambda e: F.struct(e["code"].alias("type"), F.array(e["field"]).alias("loc"))
+    )
     value = js.splice_member("raw_payload", js.json_object(*columns), js.json_object(details.alias("error_details")))
     return message(topic, KEY, value, make_headers({STAGE_HEADER: F.lit("validation"), REASON_HEADER: errors}))
 

@@ -38,7 +38,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     small, large = buckets.toDF("bucket", "small", "small_size"), buckets.toDF("bucket", "large", "large_size")
     candidates = (
         small.join(large, "bucket")
-        .where(F.struct("small_size", "small") < F.struct(F.col("large_size").alias("small_size"), F.col("large").alias("small")))
+        .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(F.col("small_size") >= threshold * F.col("large_size"))
         .drop("bucket")
         .distinct()

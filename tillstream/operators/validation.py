@@ -80,7 +80,8 @@ def _typed_value(field: StructField) -> str:
         return f"IF({kind} = 'STRING', string({member}), NULL)"
     if field.dataType == DoubleType():
         # The cast refuses nulls, arrays and objects by itself, but would take a text like "12d".
-        return f"IF({kind} = 'STRING' AND string({member}) NOT RLIKE r'{_NUMERIC_TEXT}', NULL, try_cast({member} AS double))"
+        not_numeric = f"{kind} = 'STRING' AND string({member}) NOT RLIKE r'{_NUMERIC_TEXT}'"
+        return f"IF({not_numeric}, NULL, try_cast({member} AS double))"
     raise TypeError(f"cannot validate field {field.name} of type {field.dataType}")
 
 

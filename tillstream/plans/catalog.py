@@ -22,7 +22,9 @@ from tillstream.plans import (
     upkeep,
 )
 
-_MODULES = (flow, exports, upkeep, letters, delivery, quality, reports, patterns, monitors, networks, sketches, learning)
+_MODULES = (
+    flow, exports, upkeep, letters, delivery, quality, reports, patterns, monitors, networks, sketches, learning
+)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

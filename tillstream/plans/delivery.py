@@ -1,4 +1,4 @@
-"""The health of the topics: schemas in use, receipts, lag, gaps, redeliveries and latency."""
+"""The health of the topics: schemas in use, receipts, lag, gaps, balance, redeliveries and lateness."""
 
 from __future__ import annotations
 
@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillstream.functions import json_values as js
+from tillstream.functions.amounts import is_finite_alert
 from tillstream.functions.common import ceil_div, floor_div, once
-from tillstream.functions.times import event_time, parse_utc_text, utc_day
+from tillstream.functions.times import DAY, HOUR, MINUTE, event_time, parse_utc_text, utc_day
 from tillstream.model import KEY, RAW_SUBJECT
 from tillstream.operators import envelopes
 from tillstream.operators.frames import decode_frames, frame_schema_id
 from tillstream.operators.joins import last_per_key, lookup, lookup_small
-from tillstream.operators.ordered import Ordered, nearest, value_ranks
+from tillstream.operators.ordered import Ordered, highest, lowest, nearest, value_ranks
+from tillstream.operators.scoring import dated
 from tillstream.operators.validation import identified_submissions
 from tillstream.sources import dataset
 from tillstream.sources.commits import latest_commits
 from tillstream.sources.registry import RegisteredSchema
 from tillstream.sources.scratch import materialize
 
+WATERMARK_DELAYS = (0, MINUTE, 10 * MINUTE, HOUR, DAY, 7 * DAY)
+
 _PARTITION = ["topic", "msg_partition"]
 _OFFSETS_PER_BLOCK = 1 << 14
 
@@ -48,11 +52,13 @@ def count_schema_usage(messages: DataFrame, versions: Sequence[RegisteredSchema]
         .groupBy(utc_day("msg_time").alias("day"), F.coalesce(frame_schema_id(), F.lit(-1)).alias("schema_id"))
         .agg(F.count("*").alias("messages"), F.count_if(F.isnull("fault")).alias("sound"))
     )
-    highest = {schema.schema_id: schema.version for schema in versions}
-    by_id = F.create_map(*(F.lit(part).cast("bigint") for pair in highest.items() for part in pair))
+    newest = {schema.schema_id: schema.version for schema in versions}
+    by_id = F.create_map(*(F.lit(part).cast("bigint") for pair in newest.items() for part in pair))
     version = F.try_element_at(by_id, "schema_id")
     is_latest = version.eqNullSafe(versions[-1].version)
-    return usage.select("day", "schema_id", version.alias("schema_version"), is_latest.alias("is_latest"), "messages", "sound")
+    return usage.select(
+        "day", "schema_id", version.alias("schema_version"), is_latest.alias("is_latest"), "messages", "sound"
+    )
 
 
 def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +85,9 @@ def receipts(submissions: DataFrame, messages: DataFrame) -> DataFrame:
 
 def delivery_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each submitted transaction a receipt from the JSON topic, or mark it undelivered."""
-    return receipts(dataset.read_table(spark, data_dir, dataset.SUBMISSIONS), dataset.read_table(spark, data_dir, dataset.JSON))
+    return receipts(
+        dataset.read_table(spark, data_dir, dataset.SUBMISSIONS), dataset.read_table(spark, data_dir, dataset.JSON)
+    )
 
 
 def lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
@@ -104,6 +112,64 @@ def reader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag(dataset.read_table(spark, data_dir, dataset.COMMITS), dataset.read_all_messages(spark, data_dir))
 
 
+def measure_waits(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per reader, topic and day of writing, how long messages waited for the first commit beyond their offset.
+
+    Joining each message to all later commits would be quadratic. Instead both are put in one
+    sequence by offset, and each message takes the earliest time of the commits that follow it.
+    """
+    place = ["reader", *_PARTITION]
+    passes = materialize(
+        commits.groupBy(*place, F.col("next_offset").alias("msg_offset")).agg(
+            F.unix_micros(F.min("committed_at")).alias("committed_us")
+        )
+    )
+    written = messages.select(*_PARTITION, "msg_offset", "msg_time")
+    followed = lookup_small(written, passes.select("reader", "topic").distinct(), ["topic"], "inner")
+    events = followed.unionByName(passes, allowMissingColumns=True).withColumn("is_message", F.isnotnull("msg_time"))
+    timeline = Ordered.of(events, place, ["msg_offset", "is_message"]).after(read_us=lowest("committed_us"))
+    wait = F.col("read_us") - F.unix_micros("msg_time")
+    return (
+        timeline.rows.where("is_message")
+        .groupBy("reader", "topic", utc_day("msg_time").alias("day"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(F.isnull("read_us")).alias("never_read"),
+            F.avg(wait).alias("mean_wait_us"),
+            F.max(wait).alias("max_wait_us"),
+        )
+    )
+
+
+def reading_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's messages waited for each reader, to see when a reader fell behind."""
+    commits = dataset.read_table(spark, data_dir, dataset.COMMITS)
+    return measure_waits(commits, dataset.read_all_messages(spark, data_dir))
+
+
+def weigh_partitions(messages: DataFrame) -> DataFrame:
+    """Each partition's size, its ``load`` against the mean of its topic, and its most frequent non-empty key."""
+    keys = messages.groupBy(*_PARTITION, F.nullif("msg_key", F.lit(b"")).alias("key")).agg(
+        F.count("*").alias("messages"), F.sum(F.coalesce(F.length("msg_value"), F.lit(0))).alias("value_bytes")
+    )
+    partitions = keys.groupBy(*_PARTITION).agg(
+        F.sum("messages").alias("messages"),
+        F.sum("value_bytes").alias("value_bytes"),
+        F.min(F.when(F.isnotnull("key"), F.struct((-F.col("messages")).alias("minus_count"), "key"))).alias("top"),
+    )
+    return partitions.select(
+        *partitions.columns[:-1],
+        (F.col("messages") / F.avg("messages").over(Window.partitionBy("topic"))).alias("load"),
+        F.hex("top.key").alias("top_key_hex"),
+        (-F.col("top.minus_count") / F.col("messages")).alias("top_key_share"),
+    )
+
+
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which partitions are overloaded, and whether one key is to blame, which more partitions would not cure."""
+    return weigh_partitions(dataset.read_all_messages(spark, data_dir))
+
+
 def find_gaps(messages: DataFrame) -> DataFrame:
     """The holes between neighbouring offsets of each partition.
 
@@ -112,7 +178,9 @@ def find_gaps(messages: DataFrame) -> DataFrame:
     """
     block = [*_PARTITION, "block"]
     placed = messages.select(
-        *_PARTITION, floor_div("msg_offset", _OFFSETS_PER_BLOCK).alias("block"), F.struct("msg_offset", "msg_time").alias("upper")
+        *_PARTITION,
+        floor_div("msg_offset", _OFFSETS_PER_BLOCK).alias("block"),
+        F.struct("msg_offset", "msg_time").alias("upper"),
     )
     inside = placed.withColumn("lower", F.lag("upper").over(Window.partitionBy(*block).orderBy("upper.msg_offset")))
     ends = materialize(placed.groupBy(*block).agg(F.min("upper").alias("upper"), F.max("upper").alias("last")))
@@ -182,3 +250,30 @@ def daily_latency(messages: DataFrame) -> DataFrame:
 def scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the transactions of the clean topic took from payment to scoring, day by day."""
     return daily_latency(dataset.read_table(spark, data_dir, dataset.CLEAN))
+
+
+def backtest_watermarks(log: DataFrame, delays: Sequence[int] = WATERMARK_DELAYS) -> DataFrame:
+    """For each delay, the dated rows whose event time is more than that behind the latest one logged before them.
+
+    That is the most that a watermark can drop, whatever the batch size. An event time after the
+    row's own arrival is wrong, and moves the watermark no further than to the arrival.
+    """
+    plausible = F.least("paid_us", F.unix_micros("logged_at")).alias("plausible_us")
+    timed = dated(log).select("id", "paid_us", plausible, is_finite_alert().alias("is_alert"))
+    arrivals = Ordered.of(timed, [], ["id"], sized_by=log).before(latest_us=highest("plausible_us")).rows
+
+    def outcome(delay: int) -> Column:
+        dropped = F.col("latest_us") - F.col("paid_us") > delay
+        return F.struct(
+            F.lit(delay).cast("bigint").alias("delay_us"),
+            F.count_if(dropped).alias("dropped"),
+            F.count_if(dropped & F.col("is_alert")).alias("dropped_alerts"),
+            F.try_divide(F.count_if(dropped), F.count("*")).alias("share"),
+        )
+
+    return arrivals.agg(F.array(*map(outcome, delays)).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def watermark_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a watermark of each length would have dropped from the arrival log, to price a bound on stream state."""
+    return backtest_watermarks(dataset.read_table(spark, data_dir, dataset.LOG))

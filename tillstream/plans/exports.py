@@ -35,6 +35,7 @@ from tillstream.sources.files import DELIVERY, Location, unique_name
 from tillstream.sources.registry import RegisteredSchema
 from tillstream.sources.synthetic import synthesize
 
+# What precedes a table's name in the name of its topic, and the tables that stand for the database.
 TOPIC_PREFIX = "test-sqlite-jdbc-"
 DATABASE_TABLES = (dataset.PAYMENTS, dataset.LOG, dataset.LABELS)
 
@@ -147,7 +148,9 @@ def republish_as_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_cards(payments: DataFrame, secret: str) -> DataFrame:
     """Payments with the card number replaced by its last four digits and a keyed token."""
     card = bare_card(CARD)
-    return payments.select(*ALERT.names, last_four(card).alias("card_last4"), card_token(card, secret).alias("card_token"))
+    return payments.select(
+        *ALERT.names, last_four(card).alias("card_last4"), card_token(card, secret).alias("card_token")
+    )
 
 
 def masked_extract(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:

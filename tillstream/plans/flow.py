@@ -64,7 +64,8 @@ def resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     scoring.start_scoring_from_commits(
         work.stream(dataset.RAW), work.registry, work.topics, commits, work.schedule("scoring")
     ).awaitTermination()
-    return _outcomes(work, CLEAN_TOPIC, SCORED, PROCESSING_ERRORS, "reason").select(*POSITION, KEY, "amount", "is_fraud")
+    outcomes = _outcomes(work, CLEAN_TOPIC, SCORED, PROCESSING_ERRORS, "reason")
+    return outcomes.select(*POSITION, KEY, "amount", "is_fraud")
 
 
 def alert_json_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def train_and_judge(payments: DataFrame, labels: DataFrame, folder: Location, ho
     """
     inputs = model_inputs(payments)
     model = train(inputs, labels, folder / "model", before=hold_out_from)
-    scored = model.score(inputs.where(F.col("paid_at") >= hold_out_from), learned_from_these=True).select(KEY, "score", "amount")
+    held_out = inputs.where(F.col("paid_at") >= hold_out_from)
+    scored = model.score(held_out, learned_from_these=True).select(KEY, "score", "amount")
     scored = payments.sparkSession.read.schema(scored.schema).parquet(folder.commit("scores", scored).path)
     is_alert = F.coalesce(is_finite_alert(), F.lit(False))
     scorers = {"model": F.col("score"), "alert_rule": is_alert, "flag_rule": F.coalesce(is_flagged(), F.lit(False))}
@@ -71,7 +72,12 @@ def stream_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     activity, scores = work.append_table("card_activity"), work.append_table("scores")
     activity.append(card_activity(payments))
     start_model_scoring(
-        work.stream(dataset.LOG), FraudModel.load(work.root / "model"), activity, scores, work.topics, work.schedule("scoring")
+        work.stream(dataset.LOG),
+        FraudModel.load(work.root / "model"),
+        activity,
+        scores,
+        work.topics,
+        work.schedule("scoring"),
     ).awaitTermination()
     return scores.read()
 

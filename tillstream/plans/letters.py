@@ -66,7 +66,9 @@ def repair(letters: DataFrame) -> DataFrame:
         .when(F.isnull("errors") | card_excused, "replayed")
         .otherwise("still_invalid")
     )
-    return validate_members(opened, members, TRANSACTION).select(*letters.columns, outcome.alias("outcome"), *TRANSACTION.names)
+    return validate_members(opened, members, TRANSACTION).select(
+        *letters.columns, outcome.alias("outcome"), *TRANSACTION.names
+    )
 
 
 def replay(letters: DataFrame, topics: Topics, replay_topic: str = REPLAY_TOPIC) -> DataFrame:
@@ -75,7 +77,11 @@ def replay(letters: DataFrame, topics: Topics, replay_topic: str = REPLAY_TOPIC)
     Letters that an earlier run has dealt with are not sent again. Returns every letter's outcome.
     """
     assessed = materialize(repair(letters))
-    origin = {quarantine.TOPIC_HEADER: "topic", quarantine.PARTITION_HEADER: "msg_partition", quarantine.OFFSET_HEADER: "msg_offset"}
+    origin = {
+        quarantine.TOPIC_HEADER: "topic",
+        quarantine.PARTITION_HEADER: "msg_partition",
+        quarantine.OFFSET_HEADER: "msg_offset",
+    }
     replayed_before = topics.read(replay_topic).select(
         *(header(name).cast(MESSAGE[column].dataType).alias(column) for name, column in origin.items())
     )
@@ -84,7 +90,9 @@ def replay(letters: DataFrame, topics: Topics, replay_topic: str = REPLAY_TOPIC)
 
     headers = make_headers({name: F.col(column) for name, column in origin.items()})
     records = assessed.where(is_replayed).join(replayed_before, _LETTER, "left_anti")
-    topics.publish(records.select(F.inline(F.array(message(replay_topic, KEY, js.json_object(*TRANSACTION.names), headers)))))
+    topics.publish(
+        records.select(F.inline(F.array(message(replay_topic, KEY, js.json_object(*TRANSACTION.names), headers))))
+    )
     topics.publish(assessed.where(~is_replayed).join(kept_before, _LETTER, "left_anti").select(*letters.columns))
     return assessed.select(*_LETTER, "outcome", *(F.when(is_replayed, F.col(name)).alias(name) for name in ALERT.names))
 
@@ -105,7 +113,9 @@ def retry(letters: DataFrame, table: KeyedTable, topics: Topics) -> DataFrame:
     usable = screened.where(F.isnull("fault")).select(*TRANSACTION.names, *POSITION)
     stored = table.read().select(KEY, F.lit("skipped").alias("action"))
     report = last_per_key(usable, [KEY], arrival_order(), count_as="letters").join(stored, KEY, "left")
-    report = materialize(report.select(*TRANSACTION.names, "letters", F.coalesce("action", F.lit("inserted")).alias("action")))
+    report = materialize(
+        report.select(*TRANSACTION.names, "letters", F.coalesce("action", F.lit("inserted")).alias("action"))
+    )
     table.upsert(report.where(F.col("action") == "inserted").select(*TRANSACTION.names))
     return report
 
@@ -117,13 +127,16 @@ def retry_sink_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unresolved(letters: DataFrame, payments: DataFrame) -> DataFrame:
-    """The transactions that letters carry and ``payments`` lacks."""
+    """The transactions that letters carry and ``payments`` lacks. Only three topics carry any."""
     carried = quarantine.open_letters(letters).select(
-        quarantine.carried_id().alias(KEY), "topic", "msg_time", js.number_only(js.member("carried", "amount")).alias("amount")
+        quarantine.carried_id().alias(KEY),
+        "topic",
+        "msg_time",
+        js.number_only(js.member("carried", "amount")).alias("amount"),
     )
     per_transaction = carried.where(F.isnotnull(KEY)).groupBy(KEY).agg(
         F.count("*").alias("letters"),
-        F.concat_ws(",", *(F.max(F.when(F.col("topic") == t, t)) for t in sorted(quarantine.CARRIED_IN))).alias("topics"),
+        F.array_join(F.sort_array(F.collect_set("topic")), ",").alias("topics"),
         F.min("msg_time").alias("first_rejected"),
         F.max("msg_time").alias("last_rejected"),
         F.max("amount").alias("max_amount"),
@@ -183,7 +196,12 @@ def root_causes(letters: DataFrame, most: int = 12) -> DataFrame:
     grouped = summarize(causes.join(F.broadcast(frequent), "cause", "left"), F.coalesce("named", F.lit("other")))
     share = F.col("letters") / causes.agg(F.sum("letters")).scalar()
     return grouped.select(
-        "cause", "letters", share.alias("share"), "first_seen", "last_seen", redact_cards(F.col("example")).alias("example")
+        "cause",
+        "letters",
+        share.alias("share"),
+        "first_seen",
+        "last_seen",
+        redact_cards(F.col("example")).alias("example"),
     )
 
 

@@ -16,7 +16,9 @@ def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the arrival log exactly once, with corrections let through."""
     work = Workspace(spark, data_dir, "first-deliveries")
     output = work.append_table("records")
-    routing.start_first_deliveries(work.stream(dataset.LOG), output, work.topics, work.schedule("records")).awaitTermination()
+    routing.start_first_deliveries(
+        work.stream(dataset.LOG), output, work.topics, work.schedule("records")
+    ).awaitTermination()
     return output.read().select("id", *TRANSACTION.names)
 
 
@@ -34,14 +36,20 @@ def stream_delivery_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "delivery-timeouts")
     timeouts = work.keyed_table("timeouts", ["submission_id"])
     routing.start_delivery_timeouts(
-        work.stream(dataset.SUBMISSIONS), work.stream(dataset.JSON), work.append_table("sightings"), timeouts, work.schedule("timeouts")
+        work.stream(dataset.SUBMISSIONS),
+        work.stream(dataset.JSON),
+        work.append_table("sightings"),
+        timeouts,
+        work.schedule("timeouts"),
     ).awaitTermination()
     return timeouts.read()
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly payments, alerts, flags and spend for each town, late records included."""
-    return _run_aggregate(Workspace(spark, data_dir, "hourly-totals"), dataset.LOG, totals.hourly_totals, totals.HOURLY_KEY)
+    return _run_aggregate(
+        Workspace(spark, data_dir, "hourly-totals"), dataset.LOG, totals.hourly_totals, totals.HOURLY_KEY
+    )
 
 
 def stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +66,9 @@ def stream_corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant totals in which a correction replaces the earlier version of its transaction."""
     work = Workspace(spark, data_dir, "corrected-totals")
     table = work.keyed_table("totals", ["merchant"])
-    totals.start_corrected_totals(work.stream(dataset.LOG), work.keyed_table("current"), table, work.schedule("totals")).awaitTermination()
+    totals.start_corrected_totals(
+        work.stream(dataset.LOG), work.keyed_table("current"), table, work.schedule("totals")
+    ).awaitTermination()
     return totals.merchant_totals(table)
 
 
@@ -74,7 +84,9 @@ def stream_alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's alerts, bundled into cases wherever they are at most half an hour apart."""
     work = Workspace(spark, data_dir, "alert-cases")
     cases = work.keyed_table("cases", casework.CASE_KEY)
-    casework.start_alert_cases(work.stream(dataset.LOG), work.append_table("alerts"), cases, work.schedule("cases")).awaitTermination()
+    casework.start_alert_cases(
+        work.stream(dataset.LOG), work.append_table("alerts"), cases, work.schedule("cases")
+    ).awaitTermination()
     return cases.read()
 
 
@@ -83,7 +95,11 @@ def stream_alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "alert-throttle")
     decisions = work.append_table("decisions")
     casework.start_alert_throttle(
-        work.stream(dataset.LOG), decisions, work.keyed_table("last_notices", ["user_id"]), work.topics, work.schedule("throttle")
+        work.stream(dataset.LOG),
+        decisions,
+        work.keyed_table("last_notices", ["user_id"]),
+        work.topics,
+        work.schedule("throttle"),
     ).awaitTermination()
     return decisions.read().select("id", "user_id", "notified", "notice_id")
 
@@ -92,11 +108,23 @@ def stream_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving alert with what the keyed table knows about its user."""
     work = Workspace(spark, data_dir, "history-check")
     output = work.append_table("checked_alerts")
-    casework.start_history_check(work.stream(dataset.LOG), work.read(dataset.PAYMENTS), output, work.schedule("history")).awaitTermination()
+    casework.start_history_check(
+        work.stream(dataset.LOG), work.read(dataset.PAYMENTS), output, work.schedule("history")
+    ).awaitTermination()
+    return output.read()
+
+
+def stream_blocked_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving payments on cards that were already known for confirmed fraud, whatever their amount."""
+    work = Workspace(spark, data_dir, "blocked-cards")
+    blocked, output = casework.block_list(*dataset.read_labelled(spark, data_dir)), work.append_table("blocked")
+    casework.start_block_check(work.stream(dataset.LOG), blocked, output, work.schedule("blocks")).awaitTermination()
     return output.read()
 
 
-def _run_aggregate(work: Workspace, source: str, aggregate: Callable[[DataFrame], DataFrame], key: Sequence[str]) -> DataFrame:
+def _run_aggregate(
+    work: Workspace, source: str, aggregate: Callable[[DataFrame], DataFrame], key: Sequence[str]
+) -> DataFrame:
     table = work.keyed_table("result", key)
     totals.start_updating(aggregate(work.stream(source)), table, work.schedule("result")).awaitTermination()
     return table.read()

@@ -26,7 +26,9 @@ def find_rings(payments: DataFrame) -> DataFrame:
     # Tying each user of a card to its lowest user connects them all with one edge per link.
     owners = links.groupBy(CARD).agg(F.min("user_id").alias("owner"))
     owned = materialize(lookup(links, owners, [CARD], "inner").drop(CARD))
-    edges = owned.where(F.col("user_id") != F.col("owner")).select(F.col("user_id").alias("a"), F.col("owner").alias("b"))
+    edges = owned.where(F.col("user_id") != F.col("owner")).select(
+        F.col("user_id").alias("a"), F.col("owner").alias("b")
+    )
     users = owned.groupBy("user_id").agg(
         F.count_if(F.col("user_id") == F.col("owner")).alias("cards"), F.sum("alerts").alias("alerts")
     )
@@ -64,7 +66,9 @@ def hops_from_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 def propagate_risk(payments: DataFrame, labels: DataFrame, iterations: int = 20, restart: float = 0.15) -> DataFrame:
     """Personalized PageRank over users and merchants, restarting at the users with confirmed fraud."""
     used = payments.where(non_empty("user_id") & non_empty("merchant"))
-    sources = confirmed_frauds(used, labels).select(F.lit("user").alias("kind"), F.col("user_id").alias("node")).distinct()
+    sources = (
+        confirmed_frauds(used, labels).select(F.lit("user").alias("kind"), F.col("user_id").alias("node")).distinct()
+    )
     with graphs.two_sided_graph(used.withColumnRenamed("user_id", "user"), "user", "merchant") as graph:
         start = materialize(graph.nodes.join(sources, ["kind", "node"], "left_semi").select("id", "shards"))
         start = start.withColumn("rank", F.lit(1 / max(start.count(), 1)))

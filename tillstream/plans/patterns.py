@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.amounts import finite_above, is_finite_alert
 from tillstream.functions.common import empty_if_null, non_empty, null_if_empty
 from tillstream.functions.times import DAY, HOUR, MINUTE, utc_day
-from tillstream.model import ALERT_THRESHOLD, CARD, KEY
+from tillstream.model import ALERT_THRESHOLD, CARD, FLAG_THRESHOLD, KEY
 from tillstream.operators.features import card_velocity
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import Ordered, nearest, total
-from tillstream.operators.scoring import confirmed_frauds, dated
+from tillstream.operators.scoring import confirmed_frauds, dated, with_verdicts
 from tillstream.plans.workspace import Workspace
 from tillstream.sources import dataset
 from tillstream.sources.scratch import materialize
@@ -97,7 +100,9 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_split_payments(payments: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """A card's payments to one merchant on one day that each stay within ``threshold`` and together exceed it."""
-    used = payments.where(non_empty(CARD) & non_empty("merchant") & (F.col("amount") > 0) & (F.col("amount") <= threshold))
+    used = payments.where(
+        non_empty(CARD) & non_empty("merchant") & (F.col("amount") > 0) & (F.col("amount") <= threshold)
+    )
     return (
         dated(used)
         .groupBy(CARD, "merchant", utc_day("paid_at").alias("day"))
@@ -124,18 +129,24 @@ def find_card_testing(payments: DataFrame, tiny: float = 5.0, at_least: int = 3,
     """
     is_probe = (F.col("amount") > 0) & (F.col("amount") < tiny)
     used = dated(payments.where(non_empty(CARD) & (is_probe | is_finite_alert())))
-    used = materialize(used.select(KEY, CARD, "user_id", "amount", empty_if_null("merchant").alias("merchant"), "paid_us"))
+    used = materialize(
+        used.select(KEY, CARD, "user_id", "amount", empty_if_null("merchant").alias("merchant"), "paid_us")
+    )
     probes = Ordered.of(used.where(is_probe), [CARD, "merchant"], _IN_TIME_ORDER).after(next_us=nearest("paid_us")).rows
 
     def event(at: Column, phase: int, probes: int, merchants: int) -> Column:
         counted = F.when(F.col("merchant") != "", merchants).otherwise(0)
-        return F.struct(at.alias("at"), F.lit(phase).alias("phase"), F.lit(probes).alias("more"), counted.alias("more_merchants"))
+        return F.struct(
+            at.alias("at"), F.lit(phase).alias("phase"), F.lit(probes).alias("more"), counted.alias("more_merchants")
+        )
 
     # A probe stands for its merchant until it expires or the merchant's next probe takes over.
     # At one instant the alerts, in phase 0, come first: they see what expires then, not what arrives.
     paid, expires = F.col("paid_us"), F.col("paid_us") + within
     changes = F.array(event(paid, 1, 1, 1), event(F.least(expires, "next_us"), 2, 0, -1), event(expires, 3, -1, 0))
-    alerts = used.where(is_finite_alert()).select(KEY, CARD, "user_id", "amount", paid.alias("at"), F.lit(0).alias("phase"))
+    alerts = used.where(is_finite_alert()).select(
+        KEY, CARD, "user_id", "amount", paid.alias("at"), F.lit(0).alias("phase")
+    )
     events = probes.select(KEY, CARD, F.inline(changes)).unionByName(alerts, allowMissingColumns=True)
     swept = (
         Ordered.of(events, [CARD], ["at", "phase", KEY])
@@ -196,3 +207,63 @@ def find_merchant_spikes(payments: DataFrame, at_least: int = 10, factor: int =
 def merchant_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a merchant's number of payments jumps far above its previous week."""
     return find_merchant_spikes(dataset.read_table(spark, data_dir, dataset.PAYMENTS))
+
+
+def find_excess_refunds(payments: DataFrame) -> DataFrame:
+    """Negative amounts that leave a card with more refunded by a merchant than it has paid there so far."""
+    account = [CARD, "merchant"]
+    # Balances are exact decimals, so an amount too absurd to be one is left out.
+    used = payments.withColumn("booked", F.col("amount").try_cast("decimal(17,2)"))
+    used = used.where(non_empty(CARD) & non_empty("merchant") & F.isnotnull("booked"))
+    refunded = used.where(F.col("amount") < 0).select(*account).distinct()
+    rows = dated(lookup(used, refunded, account, "left_semi"))
+    rows = materialize(rows.select(KEY, *account, "user_id", "amount", "booked", "paid_us"))
+    balances = Ordered.of(rows, account, _IN_TIME_ORDER).before(balance=total("booked")).rows
+    excess = -F.col("booked") - F.greatest("balance", F.lit(0))
+    return balances.where(excess > 0).select(
+        KEY, "user_id", "merchant", "amount", F.col("balance").cast("double"), excess.cast("double").alias("excess")
+    )
+
+
+def excess_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds that no earlier purchase covers. Neither amount rule looks at money going out."""
+    return find_excess_refunds(dataset.read_table(spark, data_dir, dataset.PAYMENTS))
+
+
+Rule = Callable[[DataFrame], DataFrame]
+
+# Each rule returns at most one row for each payment that it hits.
+RULES: Mapping[str, Rule] = {
+    "alert": lambda payments: payments.where(is_finite_alert()),
+    "flag": lambda payments: payments.where(finite_above(FLAG_THRESHOLD)),
+    "amount_outlier": find_amount_outliers,
+    "location_hop": find_location_hops,
+    "double_charge": find_double_charges,
+    "card_testing": find_card_testing,
+}
+
+
+def compare_rules(payments: DataFrame, labels: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
+    """Each rule's hits, its precision and recall among the judged payments, and the frauds that only it catches."""
+    found = (rule(payments).select(KEY, F.lit(name).alias("rule")) for name, rule in rules.items())
+    hits = reduce(DataFrame.unionByName, found).groupBy(KEY).agg(F.collect_set("rule").alias("rules"))
+    judged = with_verdicts(payments.select(KEY), labels).join(hits, KEY, "left")
+    fraud = F.col("confirmed_fraud")
+
+    def record(name: str) -> Column:
+        hit = F.array_contains("rules", name)
+        return F.struct(
+            F.lit(name).alias("rule"),
+            F.count_if(hit).alias("hits"),
+            F.count_if(hit & fraud).alias("frauds"),
+            F.count_if(hit & fraud & (F.size("rules") == 1)).alias("sole_frauds"),
+            F.try_divide(F.count_if(hit & fraud), F.count_if(hit & fraud.isNotNull())).alias("hit_precision"),
+            F.try_divide(F.count_if(hit & fraud), F.count_if(fraud)).alias("hit_recall"),
+        )
+
+    return judged.agg(F.array(*map(record, rules)).alias("records")).select(F.inline("records"))
+
+
+def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the amount rules and the pattern rules to the verdicts, to see which are worth their false alarms."""
+    return compare_rules(*dataset.read_labelled(spark, data_dir))

@@ -111,7 +111,9 @@ def table_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_cards(payments: DataFrame) -> DataFrame:
     """Payments and different card numbers per merchant and verdict on the number."""
-    cards = payments.groupBy(empty_if_null("merchant").alias("merchant"), null_if_empty(bare_card(CARD)).alias("card")).count()
+    cards = payments.groupBy(
+        empty_if_null("merchant").alias("merchant"), null_if_empty(bare_card(CARD)).alias("card")
+    ).count()
     verdicts = cards.groupBy("merchant", card_verdict(F.col("card")).alias("verdict")).agg(
         F.sum("count").alias("payments"), F.count("card").alias("cards")
     )
@@ -125,7 +127,9 @@ def card_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     """The population stability index of the amounts in each town that has both old and new payments."""
-    sides = [rows.select("location", "amount", F.lit(side).alias("side")) for side, rows in (("old", old), ("new", new))]
+    sides = [
+        rows.select("location", "amount", F.lit(side).alias("side")) for side, rows in (("old", old), ("new", new))
+    ]
     band = F.expr(" + ".join(f"int(amount > {cut})" for cut in DRIFT_CUTS))
     banded = sides[0].unionByName(sides[1]).where(non_empty("location") & is_finite()).withColumn("band", band)
     bands = range(len(DRIFT_CUTS) + 1)
@@ -134,9 +138,13 @@ def measure_drift(old: DataFrame, new: DataFrame) -> DataFrame:
         """One payment is added to every band, so that an empty band has a logarithm."""
         return f"((count_if(side = '{side}' AND band = {index}) + 1) / (count_if(side = '{side}') + {len(bands)}))"
 
-    psi = " + ".join(f"({share('new', i)} - {share('old', i)}) * ln({share('new', i)} / {share('old', i)})" for i in bands)
+    psi = " + ".join(
+        f"({share('new', i)} - {share('old', i)}) * ln({share('new', i)} / {share('old', i)})" for i in bands
+    )
     counts = [F.count_if(F.col("side") == side).alias(f"{side}_payments") for side in ("old", "new")]
-    return banded.groupBy("location").agg(*counts, F.expr(psi).alias("psi")).where("old_payments > 0 AND new_payments > 0")
+    return (
+        banded.groupBy("location").agg(*counts, F.expr(psi).alias("psi")).where("old_payments > 0 AND new_payments > 0")
+    )
 
 
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:

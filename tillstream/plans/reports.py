@@ -9,6 +9,7 @@ from tillstream.functions.amounts import canonical_amount, finite_above, is_fini
 from tillstream.functions.common import ceil_div, empty_if_null, non_empty, null_if_empty
 from tillstream.functions.times import utc_day
 from tillstream.model import ALERT, ALERT_THRESHOLD, CARD, FLAG_THRESHOLD, KEY
+from tillstream.operators.features import hour_of_day
 from tillstream.operators.joins import lookup, top_per_key
 from tillstream.operators.ordered import Ordered, total, value_ranks
 from tillstream.operators.sampling import stratified_sample
@@ -20,6 +21,9 @@ from tillstream.sources.scratch import materialize
 # One payment in so many is drawn from each stratum.
 SAMPLE_ONE_IN = {"flagged": 1, "alert": 10, "other": 100}
 
+# A segment's fraud rate is judged by the lower end of its 95% Wilson interval.
+_Z = 1.96
+
 
 def roll_up(payments: DataFrame) -> DataFrame:
     """Payments, rule hits and spend by day and town, by day, by town, and in total."""
@@ -129,10 +133,66 @@ def top_alerts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_queue(*dataset.read_labelled(spark, data_dir))
 
 
+def count_backlog(payments: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each day with a change, the alerts ``raised`` and ``judged``, and those still ``open`` at its end.
+
+    A verdict without a time, or dated before its payment, counts on the day of the payment.
+    """
+    verdicts = labels.where(F.isnotnull("confirmed_fraud"))
+    alerts = dated(payments.where(is_finite_alert())).select(KEY, "paid_at").join(verdicts, KEY, "left")
+    judged_at = F.when(F.isnotnull("confirmed_fraud"), F.greatest("paid_at", "reviewed_at"))
+    changes = alerts.select(F.posexplode(F.array(utc_day("paid_at"), utc_day(judged_at))).alias("step", "day"))
+    days = materialize(
+        changes.where(F.isnotnull("day"))
+        .groupBy("day")
+        .agg(F.count_if(F.col("step") == 0).alias("raised"), F.count_if(F.col("step") == 1).alias("judged"))
+    )
+    growth = F.col("raised") - F.col("judged")
+    running = Ordered.of(days, [], ["day"]).before(carried=total(growth)).rows
+    return running.select(*days.columns, (F.col("carried") + growth).alias("open"))
+
+
+def verdict_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the pile of alerts without a verdict grows from day to day, to staff the work on it."""
+    return count_backlog(*dataset.read_labelled(spark, data_dir))
+
+
+def find_risky_segments(payments: DataFrame, labels: DataFrame, min_lift: float = 1.5) -> DataFrame:
+    """Mixes of town, size of amount and time of day whose fraud rate is surely ``min_lift`` times the overall one.
+
+    ``amount_from`` is the power of ten that an amount reaches, and ``from_hour`` starts a quarter
+    of the UTC day. A null in one of the three columns stands for any value.
+    """
+    used = dated(payments.where(finite_above(0) & non_empty("location")))
+    judged = used.join(labels.where(F.isnotnull("confirmed_fraud")), KEY)
+    powers = (F.when(F.col("amount") >= 10**power, 10**power) for power in range(5))
+    segment = ["location", "amount_from", "from_hour"]
+    cells = materialize(
+        judged.withColumn("amount_from", F.greatest(F.lit(0), *powers))
+        .withColumn("from_hour", (F.floor(hour_of_day() / 6) * 6).cast("int"))
+        .groupBy(*segment)
+        .agg(F.count("*").alias("judged"), F.count_if("confirmed_fraud").alias("frauds"))
+    )
+    segments = cells.cube(*segment).agg(F.sum("judged").alias("judged"), F.sum("frauds").alias("frauds"))
+    size, frauds = F.col("judged"), F.col("frauds")
+    margin = _Z * F.sqrt(frauds * (1 - frauds / size) + _Z**2 / 4)
+    sure_rate = (frauds + _Z**2 / 2 - margin) / (size + _Z**2)
+    overall = cells.agg(F.sum("frauds") / F.sum("judged")).scalar()
+    rated = segments.withColumns({"fraud_rate": frauds / size, "sure_lift": F.try_divide(sure_rate, overall)})
+    return rated.where(F.col("sure_lift") >= min_lift)
+
+
+def risky_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where, when and at what amounts confirmed fraud piles up: candidates for new fixed rules."""
+    return find_risky_segments(*dataset.read_labelled(spark, data_dir))
+
+
 def backtest(payments: DataFrame, labels: DataFrame) -> DataFrame:
     """Precision and recall of ``amount > threshold`` at every judged amount and at the two thresholds in use."""
     judged = payments.where(is_finite()).join(labels.where(F.isnotnull("confirmed_fraud")), KEY)
-    in_use = payments.sparkSession.range(1).select(F.explode(F.lit([ALERT_THRESHOLD, FLAG_THRESHOLD])).alias("threshold"))
+    in_use = payments.sparkSession.range(1).select(
+        F.explode(F.lit([ALERT_THRESHOLD, FLAG_THRESHOLD])).alias("threshold")
+    )
     verdicts = materialize(
         judged.select(canonical_amount().alias("threshold"), "confirmed_fraud")
         .unionByName(in_use, allowMissingColumns=True)

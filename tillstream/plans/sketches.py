@@ -53,7 +53,9 @@ def amount_quantiles(payments: DataFrame) -> DataFrame:
     towns = (
         payments.where(non_empty("location") & is_finite())
         .groupBy("location")
-        .agg(F.count("*").alias("payments"), F.percentile_approx("amount", QUANTILES, _QUANTILE_ACCURACY).alias("amount"))
+        .agg(
+            F.count("*").alias("payments"), F.percentile_approx("amount", QUANTILES, _QUANTILE_ACCURACY).alias("amount")
+        )
         .withColumn("quantile", F.lit(QUANTILES))
     )
     estimates = towns.select("location", "payments", F.inline(F.arrays_zip("quantile", "amount")))
@@ -74,4 +76,6 @@ def screen_arrivals(log: DataFrame, stored_ids: DataFrame) -> DataFrame:
 def approx_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a Bloom filter of the keyed table's ids, and tell sure inserts from possible updates with it."""
     work = Workspace(spark, data_dir, "seen-before")
-    return screen_arrivals(work.read(dataset.LOG), work.save("stored_ids", bloom.build(work.read(dataset.PAYMENTS), KEY)))
+    return screen_arrivals(
+        work.read(dataset.LOG), work.save("stored_ids", bloom.build(work.read(dataset.PAYMENTS), KEY))
+    )

@@ -8,6 +8,7 @@ WITH event_times AS (
 ),
 payments AS (
     SELECT p.*, paid_us, make_timestamp(paid_us) AS paid_at, confirmed_fraud,
+           make_timestamp(epoch_us(reviewed_at)) AS reviewed_at,
            CASE WHEN isfinite(amount) THEN amount END AS finite
     FROM processed_transactions p
     LEFT JOIN event_times USING ("timestamp")

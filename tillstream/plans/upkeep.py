@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.functions.amounts import raises_alert
 from tillstream.functions.common import comma_list, translate
 from tillstream.functions.messages import arrival_order
-from tillstream.model import FLAG_THRESHOLD, KEY, POSITION, TRANSACTION, VALIDATION_ERRORS
+from tillstream.model import ALERT_THRESHOLD, FLAG_THRESHOLD, KEY, POSITION, RAW_SUBJECT, TRANSACTION, VALIDATION_ERRORS
 from tillstream.operators import envelopes, quarantine
+from tillstream.operators.frames import decode_frames
 from tillstream.operators.joins import last_per_key
 from tillstream.operators.ordered import Ordered, nearest, total
 from tillstream.operators.records import VALUE_FIELDS, content, current_versions
 from tillstream.operators.scoring import score
 from tillstream.plans.workspace import Workspace
 from tillstream.sources import dataset
+from tillstream.sources.registry import RegisteredSchema
 from tillstream.sources.scratch import materialize
 from tillstream.sources.tables import KeyedTable
 from tillstream.sources.topics import Topics
 
+RESTORE_POINT = datetime(2025, 3, 16, tzinfo=timezone.utc)
+
 
 def backfill(table: KeyedTable, threshold: float = FLAG_THRESHOLD) -> None:
     """Score every stored row. Readers see the old table until the new one is complete."""
@@ -42,7 +50,9 @@ def merge_log(log: DataFrame, table: KeyedTable, topics: Topics, error_topic: st
     stored = table.read().select(KEY, content().alias("stored"))
     action = F.when(F.isnull("stored"), "insert").when(F.col("stored") == content(), "unchanged").otherwise("update")
     winners = current_versions(log.select("id", *TRANSACTION.names), count_as="deliveries")
-    report = materialize(winners.join(stored, KEY, "left").select(*TRANSACTION.names, action.alias("action"), "deliveries"))
+    report = materialize(
+        winners.join(stored, KEY, "left").select(*TRANSACTION.names, action.alias("action"), "deliveries")
+    )
     table.upsert(report.where(F.col("action") != "unchanged").select(*TRANSACTION.names))
     return report
 
@@ -79,11 +89,55 @@ def transaction_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_history(dataset.read_table(spark, data_dir, dataset.LOG))
 
 
+def restore(payments: DataFrame, log: DataFrame, moment: datetime) -> DataFrame:
+    """``payments`` with the log rows that were visible at ``moment`` merged in; ``logged_at`` marks those.
+
+    A log row that was edited in place afterwards comes with its edited values, since the log keeps no others.
+    """
+    visible = log.where(F.col("logged_at") <= moment).select("id", *TRANSACTION.names, "logged_at")
+    untouched = payments.join(visible.select(KEY).distinct(), KEY, "left_anti")
+    return untouched.unionByName(current_versions(visible).drop("id"), allowMissingColumns=True)
+
+
+def restore_table(spark: SparkSession, data_dir: str, moment: datetime = RESTORE_POINT) -> DataFrame:
+    """Write the keyed table as it stood at a past moment, to go back to before a bad load."""
+    work = Workspace(spark, data_dir, "restore")
+    return work.save("restored_payments", restore(work.read(dataset.PAYMENTS), work.read(dataset.LOG), moment))
+
+
+def find_stale_alerts(
+    messages: DataFrame, versions: Sequence[RegisteredSchema], threshold: float = ALERT_THRESHOLD
+) -> DataFrame:
+    """Transactions whose last sound frame raises no alert although an earlier one did."""
+    sent = F.struct("msg_offset", "msg_partition", "amount", "msg_time")
+    transactions = (
+        decode_frames(messages, versions)
+        .where(F.isnull("fault"))
+        .groupBy(KEY)
+        .agg(F.max(F.when(raises_alert(threshold), sent)).alias("alerted"), F.max(sent).alias("current"))
+    )
+    return transactions.where(F.col("alerted") < F.col("current")).select(
+        KEY,
+        F.col("alerted.amount").alias("alerted_amount"),
+        F.col("alerted.msg_time").alias("alerted_at"),
+        F.col("current.amount").alias("current_amount"),
+        F.col("current.msg_time").alias("corrected_at"),
+    )
+
+
+def stale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that a later correction has overtaken. Alerting never withdraws them, so somebody has to."""
+    versions = dataset.read_registry(spark, data_dir).versions(RAW_SUBJECT)
+    return find_stale_alerts(dataset.read_table(spark, data_dir, dataset.RAW), versions)
+
+
 def reconcile(messages: DataFrame, payments: DataFrame) -> DataFrame:
     """Compare each transaction's last usable envelope with the table, in the fields that it declares."""
     usable = envelopes.screen(messages, TRANSACTION).where(F.isnull("fault"))
     sent = usable.select(*envelopes.field_values(TRANSACTION), *POSITION, F.col("field_names").alias("declared"))
-    compared = last_per_key(sent, [KEY], arrival_order()).join(payments.select(KEY, content().alias("stored")), KEY, "left")
+    compared = last_per_key(sent, [KEY], arrival_order()).join(
+        payments.select(KEY, content().alias("stored")), KEY, "left"
+    )
     differing = comma_list(
         F.expr(f"IF(array_contains(declared, '{name}') AND NOT `{name}` <=> stored.`{name}`, '{name}', NULL)")
         for name in VALUE_FIELDS
@@ -111,7 +165,9 @@ def plan_evolution(messages: DataFrame, table: StructType) -> DataFrame:
     )
     types = {field.name: envelopes.DECLARED_TYPES.get(field.dataType, "other") for field in table}
     stored_type = translate(types, "field_name")
-    action = F.when(stored_type.isNull(), "add").when(stored_type == F.col("declared_type"), "present").otherwise("conflict")
+    action = (
+        F.when(stored_type.isNull(), "add").when(stored_type == F.col("declared_type"), "present").otherwise("conflict")
+    )
     return usage.select("field_name", "declared_type", action.alias("action"), *usage.columns[2:])
 
 

@@ -39,12 +39,15 @@ class Location:
 
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _fs(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -59,8 +62,11 @@ class Location:
         """The sorted names in this folder, without hidden ones."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # The paths are joined inside the JVM, since a long-running stream leaves thousands of them.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listing = self._java("scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

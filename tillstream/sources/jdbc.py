@@ -71,12 +71,16 @@ class JdbcDatabase:
             return rows
         with self._connection() as connection:
             column = _quoted(ranged[0])
-            bounds = connection.createStatement().executeQuery(f"SELECT MIN({column}), MAX({column}) FROM {_quoted(name)}")
+            bounds = connection.createStatement().executeQuery(
+                f"SELECT MIN({column}), MAX({column}) FROM {_quoted(name)}"
+            )
             bounds.next()
             low, high = bounds.getString(1), bounds.getString(2)
         if low is None:
             return rows
-        return reader.options(partitionColumn=ranged[0], lowerBound=low, upperBound=high, numPartitions=self.connections).load()
+        return reader.options(
+            partitionColumn=ranged[0], lowerBound=low, upperBound=high, numPartitions=self.connections
+        ).load()
 
     def execute(self, statement: str) -> None:
         with self._connection() as connection:

@@ -54,11 +54,17 @@ class SchemaRegistry:
         return self.versions(subject)[-1]
 
     def register(self, subject: str, text: str) -> RegisteredSchema:
-        """The subject's first version with the same fields as ``text``, which is added if there is none."""
-        versions = self._fetch(subject)
+        """The subject's first version with the same fields as ``text``, which is added if there is none.
+
+        Readers match the fields of all versions by name, so a new one must not give a name another type.
+        """
+        versions, fields = self._fetch(subject), parse_fields(text)
         for version in versions:
-            if version.fields == parse_fields(text):
+            if version.fields == fields:
                 return version
+        known_types = {field.name: field.type for version in versions for field in version.fields}
+        if retyped := [field.name for field in fields if known_types.get(field.name, field.type) != field.type]:
+            raise ValueError(f"the schema changes the type of {', '.join(retyped)} in subject {subject}")
         if self.additions is None:
             raise LookupError(f"the schema is new to subject {subject}, and the registry is read-only")
         same_text = F.max(F.when(F.col("schema_text") == text, F.col("schema_id")))

@@ -61,7 +61,9 @@ class FolderTopics:
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         if "msg_offset" not in messages.columns:
-            messages = messages.withColumns({"msg_partition": F.spark_partition_id(), "msg_offset": F.expr(_NEW_OFFSET)})
+            messages = messages.withColumns(
+                {"msg_partition": F.spark_partition_id(), "msg_offset": F.expr(_NEW_OFFSET)}
+            )
         if "msg_time" not in messages.columns:
             messages = messages.withColumn("msg_time", F.current_timestamp())
         self.root.deliver(delivery or unique_name(), conform(messages, MESSAGE), ["topic"])

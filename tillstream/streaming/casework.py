@@ -1,4 +1,4 @@
-"""Preparing alerts for people: bundling them into cases, throttling notices, and adding history."""
+"""Preparing alerts for people: bundling them into cases, throttling notices, adding history, blocking cards."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from tillstream.functions.messages import log_messages, message
 from tillstream.functions.times import HOUR, MINUTE
 from tillstream.model import ALERT, CARD, KEY
 from tillstream.operators.graphs import follow_chains
-from tillstream.operators.joins import last_per_key, lookup
+from tillstream.operators.joins import last_per_key, lookup, lookup_small
 from tillstream.operators.ordered import Ordered, highest, nearest
 from tillstream.operators.scoring import dated
 from tillstream.sources.scratch import materialize
@@ -87,7 +87,9 @@ def assign_notices(alerts: DataFrame, quiet: int) -> DataFrame:
         F.struct((time + quiet).alias("at"), F.lit(False).alias("is_alert")),
         F.struct(time.alias("at"), F.lit(True).alias("is_alert")),
     )
-    timeline = Ordered.of(candidates.select("*", F.inline(events)), ["user_id"], ["at", "is_alert"], sized_by=candidates)
+    timeline = Ordered.of(
+        candidates.select("*", F.inline(events)), ["user_id"], ["at", "is_alert"], sized_by=candidates
+    )
     ends = timeline.after(next=nearest(F.when(F.col("is_alert"), F.struct("id", "certain")))).rows
     steps = ends.where("NOT is_alert AND NOT next.certain").select("id", F.col("next.id").alias("next"))
     notices = follow_chains(candidates.where("certain"), steps).withColumn("own_notice", F.col("id"))
@@ -147,8 +149,14 @@ def check_history(alerts: DataFrame, history: DataFrame) -> DataFrame:
     history = lookup(history, alerts.select("user_id").distinct(), ["user_id"], "left_semi")
     checked = lookup(alerts, history.where(F.isnull("field")).drop("field", "value"), ["user_id"])
     for field, name in _NOVELTIES.items():
-        seen = history.where(F.col("field") == field).select("user_id", F.col("value").alias(field), F.lit(True).alias("seen"))
-        checked = lookup(checked, seen, ["user_id", field]).withColumn(name, F.when(non_empty(field), F.isnull("seen"))).drop("seen")
+        seen = history.where(F.col("field") == field).select(
+            "user_id", F.col("value").alias(field), F.lit(True).alias("seen")
+        )
+        checked = (
+            lookup(checked, seen, ["user_id", field])
+            .withColumn(name, F.when(non_empty(field), F.isnull("seen")))
+            .drop("seen")
+        )
     payments = F.coalesce("history_payments", F.lit(0)).alias("history_payments")
     return checked.select("id", KEY, "user_id", "amount", payments, "history_max", *_NOVELTIES.values())
 
@@ -162,3 +170,20 @@ def start_history_check(log: DataFrame, payments: DataFrame, output: AppendTable
             output.append(check_history(batch, history), delivery)
 
     return start(log.where(is_finite_alert()).select("id", KEY, "user_id", "amount", *_NOVELTIES), write, schedule)
+
+
+def block_list(payments: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each card with confirmed fraud, and ``blocked_at``, the time of the first such verdict."""
+    frauds = payments.where(non_empty(CARD)).join(labels.where("confirmed_fraud AND reviewed_at IS NOT NULL"), KEY)
+    return frauds.groupBy(CARD).agg(F.min("reviewed_at").alias("blocked_at"))
+
+
+def start_block_check(log: DataFrame, blocked: DataFrame, output: AppendTable, schedule: Schedule) -> StreamingQuery:
+    """Append, without its card number, each row that is logged after its card entered a :func:`block_list`."""
+    blocked = materialize(blocked)
+
+    def write(batch: DataFrame, delivery: str) -> None:
+        hits = lookup_small(batch, blocked, [CARD], "inner").where(F.col("logged_at") > F.col("blocked_at"))
+        output.append(hits.select("id", *ALERT.names, "blocked_at"), delivery)
+
+    return start(log, write, schedule)

@@ -39,7 +39,12 @@ def start_first_deliveries(
 def route_by_lateness(log: DataFrame, late_after: int = HOUR) -> DataFrame:
     """Add ``delay_us``, from payment to logging, and a ``route``: undated, future, late or on_time."""
     delay = F.col("delay_us")
-    route = F.when(delay.isNull(), "undated").when(delay < 0, "future").when(delay > late_after, "late").otherwise("on_time")
+    route = (
+        F.when(delay.isNull(), "undated")
+        .when(delay < 0, "future")
+        .when(delay > late_after, "late")
+        .otherwise("on_time")
+    )
     delayed = with_event_time(log).withColumn("delay_us", F.unix_micros("logged_at") - F.col("paid_us"))
     return delayed.drop("paid_at", "paid_us").withColumn("route", route)
 
@@ -57,7 +62,9 @@ def unconfirmed(submissions: DataFrame, sightings: DataFrame, before: int, after
     to the same point in the next, and two lookups settle it however often a key was sent.
     """
     opens = F.unix_micros("received_at") - before
-    periods = sightings.groupBy("msg_key", "period").agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+    periods = sightings.groupBy("msg_key", "period").agg(
+        F.min("earliest").alias("earliest"), F.max("latest").alias("latest")
+    )
     rows = submissions.withColumns({"msg_key": F.col(KEY).cast("binary"), "period": floor_div(opens, before + after)})
     rows = lookup(rows, periods.drop("earliest"), ["msg_key", "period"])
     rows = lookup(rows.withColumn("period", F.col("period") + 1), periods.drop("latest"), ["msg_key", "period"])
@@ -93,9 +100,10 @@ def start_delivery_timeouts(
                 .agg(F.min("sent_us").alias("earliest"), F.max("sent_us").alias("latest"))
             )
             arrived = batch.where(F.isnotnull("submission_id")).select(*submitted).distinct()
-            known = sightings.read(seen.schema).unionByName(seen) if sightings.exists() else seen
+            known = seen
             if sightings.exists():
-                known = lookup(known, arrived.select(F.col(KEY).cast("binary").alias("msg_key")).distinct(), ["msg_key"], "left_semi")
+                keys = arrived.select(F.col(KEY).cast("binary").alias("msg_key")).distinct()
+                known = lookup(sightings.read(seen.schema).unionByName(seen), keys, ["msg_key"], "left_semi")
             changes = unconfirmed(arrived, known, before, after).withColumn("withdrawn", F.lit(False))
             if timeouts.exists():
                 waiting = timeouts.read()

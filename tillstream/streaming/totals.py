@@ -84,7 +84,9 @@ def start_updating(aggregate: DataFrame, table: KeyedTable, schedule: Schedule)
     return start(aggregate, table.upsert, schedule, mode="update")
 
 
-def start_heavy_merchants(log: DataFrame, table: KeyedTable, schedule: Schedule, share: float = 0.005) -> StreamingQuery:
+def start_heavy_merchants(
+    log: DataFrame, table: KeyedTable, schedule: Schedule, share: float = 0.005
+) -> StreamingQuery:
     """Keep a table of the merchants with at least ``share`` of all arrivals.
 
     The state is one frequent-items sketch of fixed size. Its estimates are never too low, so no
@@ -96,7 +98,9 @@ def start_heavy_merchants(log: DataFrame, table: KeyedTable, schedule: Schedule,
     return start(estimates.where(F.col("arrivals") / F.col("total") >= share), table.replace, schedule, mode="complete")
 
 
-def start_corrected_totals(log: DataFrame, current: KeyedTable, totals: KeyedTable, schedule: Schedule) -> StreamingQuery:
+def start_corrected_totals(
+    log: DataFrame, current: KeyedTable, totals: KeyedTable, schedule: Schedule
+) -> StreamingQuery:
     """Keep merchant totals in which each transaction counts by its latest row.
 
     ``current``, keyed by transaction id, remembers what each transaction contributes. A batch
@@ -114,10 +118,13 @@ def start_corrected_totals(log: DataFrame, current: KeyedTable, totals: KeyedTab
         stored = current.read(matching=latest.select(KEY)) if current.exists() else latest.limit(0)
         paired = latest.join(stored.select(KEY, F.struct("id", "merchant", "amount").alias("old")), KEY, "left")
         with cached(paired.where(F.isnull("old") | (F.col("id") > F.col("old.id")))) as newer:
-            changes = contributions(newer, 1).unionByName(contributions(newer.where(F.isnotnull("old")).select("old.*"), -1))
+            replaced = newer.where(F.isnotnull("old")).select("old.*")
+            changes = contributions(newer, 1).unionByName(contributions(replaced, -1))
             if totals.exists():
                 changes = changes.unionByName(totals.read(matching=changes.select("merchant")))
-            summed = changes.groupBy("merchant").agg(*(F.sum(n).cast(types.get(n, "bigint")).alias(n) for n in measures))
+            summed = changes.groupBy("merchant").agg(
+                *(F.sum(n).cast(types.get(n, "bigint")).alias(n) for n in measures)
+            )
             # The totals go first: they are derived from ``current`` as it was before this batch.
             totals.upsert(summed, delivery, deleted=F.col("payments") == 0)
             current.upsert(newer.drop("old"), delivery)
