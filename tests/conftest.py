@@ -39,6 +39,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
+        # Each job runs on several datasets, so its generated code is kept. Checksum files only cost time here.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .config(
+            "spark.sql.streaming.checkpointFileManagerClass",
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager",
+        )
         # Short runs gain nothing from the optimizing compiler, and the embedded database logs to scratch.
         .config(
             "spark.driver.extraJavaOptions",

@@ -41,6 +41,15 @@ DECODED = StructType([*TRANSACTION, *EXTRAS])
 SCORED = StructType([*TRANSACTION, *SCORE])
 LOADED = StructType([*TRANSACTION, *EXTRAS, *SCORE])
 
+# The types that an envelope can declare.
+ENVELOPE_TYPES = {
+    "string": StringType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "int32": IntegerType(),
+    "int64": LongType(),
+}
+
 HEADERS = ArrayType(StructType([StructField("key", StringType()), StructField("value", BinaryType())]))
 MESSAGE = StructType(
     [

@@ -7,31 +7,15 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tillstream.functions import json_values as js
 from tillstream.functions.common import once, translate
-from tillstream.model import ALERT, KEY
+from tillstream.model import ALERT, ENVELOPE_TYPES, KEY
 from tillstream.operators.joins import spread
+from tillstream.operators.layouts import common_layouts, with_known_content
 
-# The types that an envelope can declare.
-SPARK_TYPES: dict[str, DataType] = {
-    "string": StringType(),
-    "double": DoubleType(),
-    "boolean": BooleanType(),
-    "int32": IntegerType(),
-    "int64": LongType(),
-}
-DECLARED_TYPES = {spark_type: name for name, spark_type in SPARK_TYPES.items()}
+DECLARED_TYPES = {spark_type: name for name, spark_type in ENVELOPE_TYPES.items()}
 
 # A float is declared as a double, and bytes travel as base64 text.
 _CARRIED_AS = {"float": "double", "binary": "string"}
@@ -43,6 +27,7 @@ _ENVELOPE_PARTS = """named_struct(
     'values', try_variant_get(document, '$.payload', 'map<string,variant>'))"""
 
 _FAULT = f"""CASE
+    WHEN known IS NOT NULL THEN NULL
     WHEN msg_value IS NULL THEN 'null_value'
     WHEN NOT is_json THEN 'not_json'
     WHEN parts.values IS NULL OR parts.entries IS NULL
@@ -50,7 +35,7 @@ _FAULT = f"""CASE
         THEN 'not_envelope'
     WHEN array_contains(transform(parts.declared, (f, place) -> TRUE <=> CASE
         WHEN parts.texts[f.field] IS NULL
-            THEN f.type IN {tuple(SPARK_TYPES)} AND to_json(parts.entries[place].optional) = 'true'
+            THEN f.type IN {tuple(ENVELOPE_TYPES)} AND to_json(parts.entries[place].optional) = 'true'
         WHEN f.type = 'string' THEN schema_of_variant(parts.values[f.field]) = 'STRING'
         WHEN f.type = 'boolean' THEN schema_of_variant(parts.values[f.field]) = 'BOOLEAN'
         WHEN f.type = 'int64' THEN schema_of_variant(parts.values[f.field]) = 'BIGINT'
@@ -92,15 +77,16 @@ def unwrap(messages: DataFrame) -> DataFrame:
     for a sound envelope. A sound one also gets the declared ``field_names`` and ``field_types``,
     and its ``payload`` as a map of texts, from which :func:`field_value` takes typed values.
     """
-    parsed = js.with_document(spread(messages), "msg_value").select(
-        *messages.columns, F.isnotnull("document").alias("is_json"), once(F.expr(_ENVELOPE_PARTS)).alias("parts")
+    rows = with_known_content(spread(messages), common_layouts(messages), "known")
+    parsed = js.with_document(rows, F.when(F.isnull("known"), F.col("msg_value"))).select(
+        *rows.columns, F.isnotnull("document").alias("is_json"), once(F.expr(_ENVELOPE_PARTS)).alias("parts")
     )
     return parsed.withColumn("fault", once(F.expr(_FAULT))).selectExpr(
         *messages.columns,
         "fault",
-        "IF(fault IS NULL, parts.declared.field, NULL) AS field_names",
-        "IF(fault IS NULL, parts.declared.type, NULL) AS field_types",
-        "IF(fault IS NULL, parts.texts, NULL) AS payload",
+        "IF(fault IS NULL, coalesce(known.names, parts.declared.field), NULL) AS field_names",
+        "IF(fault IS NULL, coalesce(known.types, parts.declared.type), NULL) AS field_types",
+        "IF(fault IS NULL, coalesce(known.texts, parts.texts), NULL) AS payload",
     )
 
 

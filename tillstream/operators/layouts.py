@@ -1,0 +1,88 @@
+"""A shortcut for reading envelopes, which almost all repeat one of a few declarations.
+
+Checking a payload against a declaration that is itself data is slow. So the most common openings,
+meaning the bytes in front of the payload, are checked once and become typed ``from_json`` calls.
+That parser is lenient, but its result is taken only if writing it out again gives the very bytes
+that were sent, which proves the envelope sound. Other messages are left to the general reader.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstream.functions.common import once
+from tillstream.model import ENVELOPE_TYPES
+
+_PAYLOAD_MEMBER = '"payload":'
+_PLAIN_NAME = re.compile("[a-z][a-z0-9_]*")
+
+# Each layout adds a branch to the plan, so only a few short and frequent ones get the shortcut.
+_MOST_LAYOUTS = 8
+_LONGEST_OPENING = 16_384
+_RAREST_SHARE = 0.01
+
+_NOT_KNOWN = "CAST(NULL AS struct<names: array<string>, types: array<string>, texts: map<string, string>>)"
+
+
+class Layout(NamedTuple):
+    opening: bytes
+    types: dict[str, str]
+    required: list[str]
+
+    @classmethod
+    def parse(cls, opening: bytes) -> Layout | None:
+        """The layout of a sound declaration of distinct, plainly named fields; None for anything else."""
+        try:
+            envelope = json.loads(opening.decode() + "{}}", parse_constant=int)
+            fields = envelope["schema"]["fields"]
+            types = {field["field"]: field["type"] for field in fields}
+            is_plain = all(_PLAIN_NAME.fullmatch(name) and kind in ENVELOPE_TYPES for name, kind in types.items())
+        except (ValueError, TypeError, KeyError, RecursionError):
+            return None
+        if not is_plain or not 0 < len(types) == len(fields) or list(envelope) != ["schema", "payload"]:
+            return None
+        return cls(opening, types, [field["field"] for field in fields if field.get("optional") is not True])
+
+    def record(self) -> str:
+        """SQL for the typed payload of a message that has this opening."""
+        columns = ", ".join(f"`{name}` {ENVELOPE_TYPES[kind].simpleString()}" for name, kind in self.types.items())
+        return f"IF(startswith(msg_value, X'{self.opening.hex()}'), from_json({self._rest()}, '{columns}'), NULL)"
+
+    def proven(self, record: str) -> str:
+        """SQL for the content of a message whose :meth:`record` accounts for all of its bytes."""
+        checks = [f"to_json({record}) || '}}' = ltrim({self._rest()})"]
+        checks += [f"{record}.`{name}` IS NOT NULL" for name in self.required]
+        names, types = (f"array({', '.join(map(repr, words))})" for words in (self.types, self.types.values()))
+        texts = ", ".join(f"'{name}', string({record}.`{name}`)" for name in self.types)
+        content = f"named_struct('names', {names}, 'types', {types}, 'texts', map({texts}))"
+        return f"IF({' AND '.join(checks)}, {content}, NULL)"
+
+    def _rest(self) -> str:
+        return f"string(substr(msg_value, {len(self.opening) + 1}))"
+
+
+def common_layouts(messages: DataFrame) -> list[Layout]:
+    """The layouts that are frequent among a batch of messages. A stream cannot be asked, and has none."""
+    if messages.isStreaming:
+        return []
+    head = F.substring_index(F.col("msg_value").cast("string"), _PAYLOAD_MEMBER, 1).cast("binary")
+    heads = messages.select(F.length("msg_value").alias("size"), once(head).alias("head"))
+    openings = heads.where(F.length("head") < F.least("size", F.lit(_LONGEST_OPENING)))
+    counts = openings.groupBy("head").count().orderBy(F.desc("count")).take(_MOST_LAYOUTS)
+    frequent = (bytes(head) for head, count in counts if count >= _RAREST_SHARE * counts[0][1])
+    return [layout for head in frequent if (layout := Layout.parse(head + _PAYLOAD_MEMBER.encode()))]
+
+
+def with_known_content(messages: DataFrame, layouts: list[Layout], name: str) -> DataFrame:
+    """Add the declared ``names`` and ``types`` and the payload's ``texts``; null where no layout proves them."""
+    if not layouts:
+        return messages.withColumn(name, F.expr(_NOT_KNOWN))
+    records = ", ".join(f"{layout.record()} AS layout{number}" for number, layout in enumerate(layouts))
+    contents = ", ".join(layout.proven(f"{name}.layout{number}") for number, layout in enumerate(layouts))
+    parsed = messages.withColumn(name, once(F.expr(f"struct({records})")))
+    return parsed.withColumn(name, once(F.expr(f"coalesce({contents})")))

@@ -11,7 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillstream.functions.messages import messages_in_place
-from tillstream.model import DATABASE_ERRORS, KEY, LOADED, MESSAGE, POSITION, PROCESSING_ERRORS, RAW_SUBJECT, conform
+from tillstream.model import (
+    DATABASE_ERRORS,
+    ENVELOPE_TYPES,
+    KEY,
+    LOADED,
+    MESSAGE,
+    POSITION,
+    PROCESSING_ERRORS,
+    RAW_SUBJECT,
+    conform,
+)
 from tillstream.operators import envelopes, quarantine
 from tillstream.operators.frames import decode_frames
 from tillstream.sources.jdbc import JdbcTable
@@ -53,7 +63,7 @@ def load_envelopes(
         loadable = screened.where(F.col("fault").isNull())
         fields = _assign_columns(loadable, table.schema())
         values = [
-            envelopes.field_value(name, envelopes.SPARK_TYPES[declared]).alias(column)
+            envelopes.field_value(name, ENVELOPE_TYPES[declared]).alias(column)
             for column, (name, declared) in fields.items()
         ]
         sets = {column: envelopes.declares(*field) for column, field in fields.items() if column != KEY}
