@@ -134,6 +134,26 @@ def test_loading(rig):
     )
 
 
+def test_stages_that_run_side_by_side_pass_on_what_arrives(rig):
+    registry, table = read_registry(rig.spark, str(rig.data.folder)), rig.keyed("table", "transaction_id")
+    first, second = (Schedule(str(rig.folder / name), "1 second") for name in ("scoring", "loading"))
+    stages = [
+        scoring.start_scoring(rig.topics.stream("raw_transactions"), registry, rig.topics, first),
+        loading.start_loading(rig.topics.stream("clean_transactions"), table, rig.topics, second),
+    ]
+    try:
+        for arriving in ("msg_partition = 0", "msg_partition > 0"):
+            rig.topics.publish(rig.data.frame("raw_transactions").where(arriving))
+            for stage in stages:
+                stage.processAllAvailable()
+    finally:
+        for stage in stages:
+            stage.stop()
+    latest = {record["transaction_id"]: record for _, record, _ in decoded_frames(rig.data) if record}
+    expected = [plain.pick(record, plain.SEVEN) for record in latest.values()]
+    assert_same_rows(rows_of(table.read().select(*plain.SEVEN)), expected)
+
+
 def assert_first_deliveries(actual: list[dict], log: list[dict]) -> None:
     def record(row: dict) -> str:
         return repr([row[name] + 0.0 if isinstance(row[name], float) else row[name] for name in plain.SEVEN])

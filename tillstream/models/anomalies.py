@@ -41,8 +41,8 @@ def score_anomalies(payments: DataFrame) -> DataFrame:
     in_use = F.greatest(F.max("paid_us") - F.min("paid_us"), F.lit(_SHORTEST_USE))
     paces = rows.where(non_empty(CARD)).groupBy(CARD).agg((F.count("paid_us") * HOUR / in_use).alias("per_hour"))
 
-    compared = lookup(card_velocity(rows, with_spend=False), paces, [CARD])
-    compared = lookup(Habits.learn(rows).compare(compared, learned_from_these=True), times, ["user_id"])
+    compared = lookup(lookup(card_velocity(rows, with_day=False), paces, [CARD]), times, ["user_id"])
+    compared = Habits.learn(rows).compare(compared, learned_from_these=True)
     surprises = [
         "2.5 * log1p(amount_z * amount_z / 4)",
         "-ln(town_share)",

@@ -20,27 +20,27 @@ _PRIOR_VARIANCE = 1.0
 _PRIOR_PAYMENTS = 4
 
 
-def card_velocity(payments: DataFrame, row_id: str = KEY, with_spend: bool = True) -> DataFrame:
-    """Add ``count_1h``, ``count_24h``, ``spend_24h`` and ``since_previous_us`` from strictly earlier payments.
+def card_velocity(payments: DataFrame, row_id: str = KEY, with_day: bool = True) -> DataFrame:
+    """Add ``count_1h``, ``with_day`` also ``count_24h`` and ``spend_24h``, and ``since_previous_us``.
 
-    ``payments`` has ``paid_us``. A row without a card or a time is a group of its own, and so has no past.
+    All come from strictly earlier payments by ``paid_us``. A row without a card or a time is a
+    group of its own, and so has no past.
     """
-    parts = reversible_spend() if with_spend else {}
-    spans = {"count_1h": HOUR, "count_24h": DAY, **dict.fromkeys(parts, DAY)}
+    daily = {"count_24h": F.lit(1), **reversible_spend()} if with_day else {}
     comparable = non_empty(CARD) & F.isnotnull("paid_us")
     rows = payments.withColumns(
         {
             "_alone": F.when(comparable, "").otherwise(F.concat(F.lit("#"), F.col(row_id).cast("string"))),
             "_time": F.coalesce("paid_us", F.lit(0)),
             "count_1h": F.lit(1),
-            "count_24h": F.lit(1),
-            **parts,
+            **daily,
         }
     )
+    spans = {"count_1h": HOUR, **dict.fromkeys(daily, DAY)}
     summed = trailing_sums(rows, [CARD, "_alone"], "_time", row_id, spans, previous="_previous")
-    spent = [restore_spend().alias("spend_24h")] if with_spend else []
+    of_day = ["count_24h", restore_spend().alias("spend_24h")] if with_day else []
     since_previous = (F.col("_time") - F.col("_previous")).alias("since_previous_us")
-    return summed.select(*payments.columns, "count_1h", "count_24h", *spent, since_previous)
+    return summed.select(*payments.columns, "count_1h", *of_day, since_previous)
 
 
 def log_amount() -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.ordered import Ordered, total
+from tillstream.sources.scratch import materialize
 
 _BUCKET_BITS = 10
 
@@ -34,6 +35,7 @@ def stratified_sample(rows: DataFrame, key: str, stratum: str, one_in: Mapping[s
 
     schema = f"{stratum} string, _cut bigint, _from_cut bigint, weight double"
     planned = hashed.join(F.broadcast(rows.sparkSession.createDataFrame(list(cuts.values()), schema)), stratum)
+    planned = materialize(planned.where(F.col("_bucket") <= F.col("_cut")))
     at_cut = Ordered.of(planned.where(F.col("_bucket") == F.col("_cut")), [stratum], ["_draw", key])
     drawn_at_cut = at_cut.before(_lower=total(F.lit(1))).rows.where(F.col("_lower") < F.col("_from_cut"))
     columns = [*rows.columns, "weight"]

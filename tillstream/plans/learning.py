@@ -27,7 +27,7 @@ HOLD_OUT_FROM = datetime(2025, 2, 15, tzinfo=timezone.utc)
 def model_inputs(payments: DataFrame) -> DataFrame:
     """The payments with an event time, with the recent activity of their cards."""
     used = dated(payments).select(KEY, CARD, "user_id", "amount", "location", "paid_at", "paid_us")
-    return materialize(card_velocity(used, with_spend=False).drop(CARD))
+    return materialize(card_velocity(used, with_day=False).drop(CARD))
 
 
 def train(inputs: DataFrame, labels: DataFrame, folder: Location, before: datetime | None = None) -> FraudModel:

@@ -121,7 +121,7 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_queue(payments: DataFrame, labels: DataFrame, length: int = 20) -> DataFrame:
     """Each day's largest alerts without a verdict, and how many are waiting on that day."""
     alerts = dated(payments.where(is_finite_alert())).select(utc_day("paid_at").alias("day"), *ALERT.names)
-    waiting = alerts.join(labels.where(F.isnotnull("confirmed_fraud")), KEY, "left_anti")
+    waiting = materialize(alerts.join(labels.where(F.isnotnull("confirmed_fraud")), KEY, "left_anti"))
     queue = top_per_key(waiting, ["day"], [F.desc("amount"), F.asc(KEY)], length, "place")
     return queue.join(waiting.groupBy("day").agg(F.count("*").alias("waiting")), "day").select(
         "day", "place", *ALERT.names, "waiting"

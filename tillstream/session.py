@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     # Split an oversized join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress well, so its partition looks smaller than the work in it.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Write the few outputs of a routed batch side by side instead of sorting the batch first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A repeated JSON member is legal; the last one counts.

@@ -104,9 +104,10 @@ class Location:
             (staging / "rows")._merge_into(self, depth=len(partition_by))
 
     def _merge_into(self, target: Location, depth: int) -> None:
-        """Move over the children that ``target`` lacks, looking ``depth`` levels into those it has."""
+        """Move over the folders that lie ``depth`` levels down. Those above are shared with other writers."""
+        target.create()
         for name in self.children():
-            if depth and (target / name).exists():
+            if depth:
                 (self / name)._merge_into(target / name, depth - 1)
             else:
                 (self / name)._move(target / name)

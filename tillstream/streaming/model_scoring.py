@@ -59,7 +59,7 @@ def start_model_scoring(
         if activity.exists():
             earlier = _recent_activity(activity.read(seen.schema), seen)
             rows = rows.unionByName(earlier.withColumn("row", F.concat_ws("@", KEY, "paid_us")), True)
-        featured = card_velocity(rows, "row", with_spend=False).where(F.isnotnull("id"))
+        featured = card_velocity(rows, "row", with_day=False).where(F.isnotnull("id"))
         scored = model.score(featured).select("id", *ALERT.names, "count_1h", "score")
         scored = scores.append(scored.withColumn("is_alert", F.col("score") > cutoff), delivery)
         alert = message(topic, KEY, json_object(*ALERT.names, "score"))

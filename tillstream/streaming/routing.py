@@ -102,8 +102,7 @@ def start_delivery_timeouts(
             arrived = batch.where(F.isnotnull("submission_id")).select(*submitted).distinct()
             known = seen
             if sightings.exists():
-                keys = arrived.select(F.col(KEY).cast("binary").alias("msg_key")).distinct()
-                known = lookup(sightings.read(seen.schema).unionByName(seen), keys, ["msg_key"], "left_semi")
+                known = known.unionByName(_relevant_sightings(sightings.read(seen.schema), arrived, before, after))
             changes = unconfirmed(arrived, known, before, after).withColumn("withdrawn", F.lit(False))
             if timeouts.exists():
                 waiting = timeouts.read()
@@ -113,3 +112,12 @@ def start_delivery_timeouts(
             sightings.append(seen, delivery)
 
     return start(events, write, schedule)
+
+
+def _relevant_sightings(sightings: DataFrame, submissions: DataFrame, before: int, after: int) -> DataFrame:
+    """The sightings that could confirm one of ``submissions``. The bounds let the scan skip older deliveries."""
+    received = F.unix_micros("received_at")
+    opens, closes = submissions.agg(F.min(received) - before, F.max(received) + after).first()
+    in_span = sightings.where((F.col("latest") >= F.lit(opens)) & (F.col("earliest") <= F.lit(closes)))
+    keys = submissions.select(F.col(KEY).cast("binary").alias("msg_key")).distinct()
+    return lookup(in_span, keys, ["msg_key"], "left_semi")
