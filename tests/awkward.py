@@ -196,7 +196,10 @@ def build() -> dict[str, list[dict]]:
         {"transaction_id": i} for i in (None, 7, 9990000000000000006, 1.0, True, ["a", 1], {"b": 1, "a": 2}, "")
     ]
     changes += [
-        {"user_id": 7}, {"credit_card_num": 9990000000000000006}, {"merchant": None, "location": 1.5}, {"é\n": {"a": 1}}
+        {"user_id": 7},
+        {"credit_card_num": 9990000000000000006},
+        {"merchant": None, "location": 1.5},
+        {"é\n": {"a": 1}},
     ]
     texts = [json.dumps(VALID | change) for change in changes]
     texts += [

@@ -1,6 +1,8 @@
 WITH texts AS (
     FROM (SELECT * EXCLUDE (amount, finite, paid_at, confirmed_fraud) FROM payments)
-    UNPIVOT INCLUDE NULLS (value FOR field_name IN (transaction_id, credit_card_num, user_id, merchant, location, "timestamp"))
+    UNPIVOT INCLUDE NULLS (
+        value FOR field_name IN (transaction_id, credit_card_num, user_id, merchant, location, "timestamp")
+    )
 )
 SELECT field_name, count(*) AS row_count, count(*) - count(value) AS nulls, count(DISTINCT value) AS distinct_values,
        count(value) FILTER (CASE WHEN field_name = 'timestamp' THEN paid_us IS NULL ELSE value = '' END) AS unusable,
