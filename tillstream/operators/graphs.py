@@ -25,13 +25,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomized contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     neighbour with the lowest hash. The graph shrinks by a constant factor each time, so even a
-    long chain takes a logarithmic number of steps.
+    long chain takes a logarithmic number of steps. Each hash serves for three steps, since a
+    star collapses as soon as its lowest node has become its centre. The first order is that of
+    the nodes themselves, which settles stars around their smallest node at once.
     """
     both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
     edges = materialize(edges.select(both_ways).distinct())
     merges = []
     for step in count():
-        ranked = [F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node")) for end in "ab"]
+        hashes = {end: F.xxhash64(F.lit((step + 1) // 3), end) if step > 1 else F.lit(0) for end in "ab"}
+        ranked = [F.struct(hashes[end].alias("hash"), F.col(end).alias("node")) for end in "ab"]
         merge = edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least(*ranked))["node"].alias("component"))
         merges.append(merge)
         for end in "ab":
