@@ -51,8 +51,8 @@ def fit_language_model(
     text_col: str = "text",
     *,
     width: int = 16,
-    shortlist: int = 2048,
-    classes: int = 48,
+    shortlist: int = 1024,
+    classes: int = 28,
     window: int = 16,
     head_words: int = 400_000,
     warm_up_tokens: int = 500_000,
@@ -96,15 +96,17 @@ def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
     shortlist = len(network.class_of) - 2
 
     def read(texts: pa.Array) -> list:
-        parts = [_look_up(part, head, shortlist) for part in text_slices(texts)]
-        tokens, lengths, head_logs, rare_logs, rare = (list(column) for column in zip(*parts))
-        tokens, lengths = np.concatenate(tokens), np.concatenate(lengths)
+        words, counts = _words(texts)
+        places = _places(words, head["word"])
+        # Place -1, of a word beyond the head, finds the zero at the end.
+        logs = np.append(np.log10(head["count"].to_numpy() + 1.0), 0.0)[places]
+        tokens = _token_numbers(places, counts, shortlist)
         return [
-            lengths,
-            run_sums(tokens == RARE, lengths),
-            np.concatenate(head_logs) + math.log10(ends + 1),
-            network.log_likelihoods(tokens, lengths) / math.log(10) + np.concatenate(rare_logs),
-            pa.concat_arrays(rare),
+            counts + 1,
+            run_sums(tokens == RARE, counts + 1),
+            run_sums(logs, counts) + math.log10(ends + 1),
+            run_sums(logs * (places >= shortlist), counts) + network.log_likelihoods(tokens, counts + 1) / math.log(10),
+            lists_of(words.filter(places < 0), run_sums(places < 0, counts)),
         ]
 
     fields = "n_tokens long, n_rare long, head_log double, model_log double, tail array<string>"
@@ -112,7 +114,6 @@ def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
     scored = docs.select(F.col(id_col).alias("id"), reading.alias("reading")).select("id", "reading.*")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    # Words beyond the head are rare by definition, unless they are too long for it; lookup copes with both.
     tail = lookup(scored.select("row", F.explode("tail").alias("word")), model.counts, ["word"], "inner")
     # Whole numbers add up to the same total in any order.
     scaled_log = F.round(F.log10(F.col("count") + 1) * 2.0**30).cast("long")
@@ -175,20 +176,6 @@ def _places(words: pa.Array, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.index_in(words, value_set=known).fill_null(-1).to_numpy()
 
 
-def _look_up(texts: pa.Array, head: pa.Table, shortlist: int) -> tuple:
-    """Tokens, their number per text, the log counts of head words and of the rare ones among them, and the rest."""
-    words, counts = _words(texts)
-    places = _places(words, head["word"])
-    logs = np.append(np.log10(head["count"].to_numpy() + 1.0), 0.0)[places]
-    return (
-        _token_numbers(places, counts, shortlist),
-        counts + 1,
-        run_sums(logs, counts),
-        run_sums(logs * (places >= shortlist), counts),
-        lists_of(words.filter(places < 0), run_sums(places < 0, counts)),
-    )
-
-
 def _train_and_average(
     texts: DataFrame, start: Network, shortlist: pa.Array, *, streams: int, window: int, rate: float, passes: int
 ) -> Network:
