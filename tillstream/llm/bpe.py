@@ -54,8 +54,8 @@ def encode_documents(
         starts, first, copies = np.unique(chunks["start"].to_numpy(), return_index=True, return_counts=True)
         parts = chunks.take(first).select(["chunk", "marks"]).to_pydict().values()
         data, marks = stitch([(start, chunk, _unpack(bits, len(chunk))) for start, chunk, bits in zip(starts, *parts)])
-        ids = arrays.lists_of(*vocabulary.encode_marked(data, np.array([0, len(data)]), marks))
-        return pa.table({"id": chunks["id"][:1], "ids": ids}).take([0] * copies[0])
+        ids = vocabulary.encode_marked(data, marks)
+        return pa.table({"id": chunks["id"][:1], "ids": arrays.lists_of(ids, [len(ids)])}).take([0] * copies[0])
 
     long = texts.where(~fits).select("id", F.xxhash64("text").alias("version"), "text")
     chunks = long.mapInArrow(cut, long.drop("text").schema.toNullable().add("start", "long").add("chunk", "binary"))

@@ -17,38 +17,63 @@ from tillstream.llm import arrays
 # The split pattern of the public byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The bytes in which a white-space character can end.
-_MAY_END_SPACE = np.isin(np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
+_LETTER, _OTHER, _MAYBE_SPACE = range(3)
 
 
-def mark_pretokens(texts: pa.Array) -> np.ndarray:
-    """For each byte of the texts, end to end, whether a match of :data:`SPLIT_PATTERN` starts there.
+def _endings() -> np.ndarray:
+    """What kind of character ends in each pair of bytes, as far as two bytes can tell."""
+    table = np.full((256, 256), _OTHER, np.uint8)
+    for point in range(0x3001):
+        character, (*first, last) = chr(point), chr(point).encode()[-2:]
+        if character.isspace() or (point < 0x800 and character.isalpha()):
+            table[first or slice(None), last] = _MAYBE_SPACE if character.isspace() else _LETTER
+    return table.ravel()
+
+
+_ENDINGS = _endings()
+
 
-    No match runs from a visible character into white space or looks past that place. So texts
-    fall into independent segments there, and the pattern runs once per distinct segment.
+def segment_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places where texts fall into segments that can be pre-tokenised on their own, and the end of the last.
+
+    No match runs from a letter into an ASCII character that is none, or from a visible character
+    into white space, and no match looks past such a place.
     """
-    data, offsets = arrays.raw_bytes(texts)
     marks = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero((data == 32) | (data - np.uint8(9) < 5))
-    marks[spaces[~_MAY_END_SPACE[data[spaces - 1]]]] = True
+    breaks = np.flatnonzero(((data | 32) - np.uint8(97) >= 26) & (data < 128))
+    ending = _ENDINGS[data.take(breaks - 2, mode="wrap").astype(np.uint16) << 8 | data[breaks - 1]]
+    is_space = ((byte := data[breaks]) == 32) | (byte - np.uint8(9) < 5)
+    marks[breaks] = (ending == _LETTER) | (is_space & (ending == _OTHER))
     marks[offsets] = True
-    starts = np.flatnonzero(marks)
-    numbers, segments = arrays.numbered(arrays.cut_bytes(data, starts))
+    return np.flatnonzero(marks)
 
+
+def inner_cuts(segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where :data:`SPLIT_PATTERN` cuts within each segment, counted from its start, and how many cuts each has."""
     plain = pc.match_substring_regex(segments.view(pa.string()), r"^ ?\pL+$").to_numpy(zero_copy_only=False)
-    find, cuts, counts = regex.compile(SPLIT_PATTERN).findall, [], []
+    find, cuts, found = regex.compile(SPLIT_PATTERN).findall, [], []
     for segment in segments.filter(~plain).to_pylist():
         matches, position = find(segment.decode(errors="surrogateescape")), 0
-        counts.append(len(matches) - 1)
+        found.append(len(matches) - 1)
         for match in matches[:-1]:
             position += len(match.encode(errors="surrogateescape"))
             cuts.append(position)
-    inner = np.zeros(len(segments), np.int64)
-    inner[~plain] = counts
-    divided = np.flatnonzero(~plain[numbers])
-    first, many = arrays.offsets_of(inner)[numbers[divided]], inner[numbers[divided]]
-    marks[np.repeat(starts[divided], many) + np.array(cuts, np.int64)[arrays.run_positions(first, many)]] = True
-    return marks[:-1]
+    counts = np.zeros(len(segments), np.int64)
+    counts[~plain] = found
+    return np.array(cuts, np.int64), counts
+
+
+def mark_pretokens(texts: pa.Array) -> np.ndarray:
+    """For each byte of the texts, end to end, whether a pre-token starts there. Equal segments are scanned once."""
+    data, offsets = arrays.raw_bytes(texts)
+    starts = segment_starts(data, offsets)
+    numbers, segments = arrays.numbered(arrays.cut_bytes(data, starts))
+    cuts, counts = inner_cuts(segments)
+    divided = np.flatnonzero(counts[numbers])
+    first, many = arrays.offsets_of(counts)[numbers[divided]], counts[numbers[divided]]
+    marks = np.zeros(len(data), bool)
+    marks[starts[:-1]] = marks[np.repeat(starts[divided], many) + cuts[arrays.run_positions(first, many)]] = True
+    return marks
 
 
 def overlapping_chunks(text: bytes, size: int, overlap: int) -> Iterator[tuple[int, bytes]]:

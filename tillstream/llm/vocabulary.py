@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillstream.llm import arrays
-from tillstream.llm.pretokens import mark_pretokens
+from tillstream.llm.pretokens import inner_cuts, segment_starts
 
 _NO_MERGE = 1 << 30
 # Pre-tokens up to this many bytes are merged side by side, one merge per round.
@@ -71,17 +71,21 @@ class Vocabulary:
         return cls(_by_id(tokens), merges, whole_pieces=model.get("ignore_merges", False))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts without nulls, end to end, and how many each text has."""
-        return self.encode_marked(*arrays.raw_bytes(texts), mark_pretokens(texts))
-
-    def encode_marked(self, data: np.ndarray, offsets: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """:meth:`encode` for the texts between ``offsets``, whose pre-tokens start at ``marks``."""
-        starts = np.append(np.flatnonzero(marks), len(data))
-        numbers, pieces = arrays.numbered(arrays.cut_bytes(data, starts))
-        ids, counts = self._encode_pieces(pieces)
-        used = counts[numbers]
-        per_text = np.diff(arrays.offsets_of(used)[np.searchsorted(starts, offsets)])
-        return ids[arrays.run_positions(arrays.offsets_of(counts)[numbers], used)], per_text
+        """The ids of texts without nulls, end to end, and how many each text has. Equal segments are encoded once."""
+        data, offsets = arrays.raw_bytes(texts)
+        starts = segment_starts(data, offsets)
+        numbers, segments = arrays.numbered(arrays.cut_bytes(data, starts))
+        (cuts, divisions), (content, edges) = inner_cuts(segments), arrays.raw_bytes(segments)
+        bounds = np.sort(np.concatenate([edges, np.repeat(edges[:-1], divisions) + cuts]))
+        ids, counts = self._encode_pieces(arrays.cut_bytes(content, bounds))
+        counts = arrays.run_sums(counts, divisions + 1)
+        per_text = arrays.run_sums(counts[numbers], np.diff(np.searchsorted(starts, offsets)))
+        return arrays.lists_of(ids, counts).take(numbers).flatten().to_numpy(), per_text
+
+    def encode_marked(self, data: np.ndarray, marks: np.ndarray) -> pa.Array:
+        """The ids of one text whose pre-tokens start at ``marks``."""
+        numbers, pieces = arrays.numbered(arrays.cut_bytes(data, np.append(np.flatnonzero(marks), len(data))))
+        return arrays.lists_of(*self._encode_pieces(pieces)).take(numbers).flatten()
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The raw bytes of each list of ids, concatenated. A null list stays null, and an unknown id is an error."""
