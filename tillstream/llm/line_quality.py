@@ -26,7 +26,7 @@ from tillstream.llm.frames import for_texts, labelled_sample, text_function
 _PRIOR_WEIGHTS = {
     "constant": 1.0,
     "log_words": 0.5,
-    "symbols_per_word": -6.0,
+    "symbols_per_word": -10.0,
     "exclamations_per_word": -4.0,
     "capital_share": -3.0,
     "digit_share": -3.0,
