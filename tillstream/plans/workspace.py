@@ -30,8 +30,8 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         return dataset.read_table(self.spark, self.data_dir, name)
 
-    def stream(self, name: str) -> DataFrame:
-        return dataset.stream_table(self.spark, self.data_dir, name)
+    def stream(self, name: str, whole_backlog: bool = False) -> DataFrame:
+        return dataset.stream_table(self.spark, self.data_dir, name, whole_backlog)
 
     def schedule(self, job: str) -> Schedule:
         return Schedule(self.root / f"checkpoints/{job}")

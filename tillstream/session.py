@@ -24,6 +24,9 @@ DEFAULTS = {
 }
 
 SPLIT_GROUPS_ABOVE = "spark.tillstream.splitGroupsAbove"
+MAX_BATCH_BYTES = "spark.tillstream.maxBatchBytes"
+
+_BATCH_BYTES_PER_CORE = 128 << 20
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -43,3 +46,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def split_groups_above(spark: SparkSession) -> int:
     """The number of rows up to which a group is always left to a single task."""
     return int(spark.conf.get(SPLIT_GROUPS_ABOVE, "50000"))
+
+
+def batch_limit(spark: SparkSession, max_files: int | None = None) -> dict[str, object]:
+    """The option that cuts a file stream's backlog into micro-batches: by bytes, unless ``max_files`` is given."""
+    if max_files:
+        return {"maxFilesPerTrigger": max_files}
+    by_cores = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return {"maxBytesPerTrigger": spark.conf.get(MAX_BATCH_BYTES, str(by_cores))}

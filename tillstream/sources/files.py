@@ -8,9 +8,10 @@ renames folders atomically, as HDFS and hierarchical object stores do.
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 DELIVERY = "delivery"
 
 _STAGING = "_staging"
+# The streams of one application take turns at naming and moving their finished folders.
+_DELIVERING = threading.Lock()
 
 
 def unique_name() -> str:
@@ -86,31 +89,40 @@ class Location:
                 stream.close()
             staged._move(self / name)
 
-    def commit(self, name: str, rows: DataFrame) -> Location:
+    def commit(self, name: str, rows: DataFrame, **options: object) -> Location:
         """Write ``rows`` as the Parquet folder ``name`` in this folder, unless it is there already."""
         with TemporaryFolder(self / _STAGING) as staging:
-            rows.write.parquet(f"{staging}/rows")
+            rows.write.options(**options).parquet(f"{staging}/rows")
             (staging / "rows")._move(self / name)
         return self / name
 
-    def deliver(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    def deliver(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        label: Callable[[Location, Location], str] | None = None,
+    ) -> None:
         """Add ``rows`` to a partitioned folder, as ``<partition>/delivery=<name>``, in one pass.
 
         Partitions appear one after another. Delivering again after a stop adds those still missing.
+        ``label`` gets the written rows and a partition's folder, and may name the delivery there.
         """
         with TemporaryFolder(self / _STAGING) as staging:
             named = rows.withColumn(DELIVERY, F.lit(name))
-            named.write.partitionBy(*partition_by, DELIVERY).parquet(f"{staging}/rows")
-            (staging / "rows")._merge_into(self, depth=len(partition_by))
+            written = staging / "rows"
+            named.write.partitionBy(*partition_by, DELIVERY).parquet(written.path)
+            with _DELIVERING:
+                written._merge_into(self, len(partition_by), label and partial(label, written))
 
-    def _merge_into(self, target: Location, depth: int) -> None:
+    def _merge_into(self, target: Location, depth: int, label: Callable[[Location], str] | None) -> None:
         """Move over the folders that lie ``depth`` levels down. Those above are shared with other writers."""
         target.create()
         for name in self.children():
             if depth:
-                (self / name)._merge_into(target / name, depth - 1)
+                (self / name)._merge_into(target / name, depth - 1, label)
             else:
-                (self / name)._move(target / name)
+                (self / name)._move(target / (label(target) if label else name))
 
     def _move(self, target: Location) -> None:
         if not target.exists() and not self._fs.rename(self._path, target._path):

@@ -8,18 +8,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from typing import Protocol
+from functools import cache
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.model import MESSAGE, conform
-from tillstream.session import configure
-from tillstream.sources.files import Location, unique_name
+from tillstream.functions.messages import make_headers
+from tillstream.model import HEADERS, MESSAGE, conform
+from tillstream.session import batch_limit, configure
+from tillstream.sources.files import DELIVERY, Location, unique_name
 
-# The time of the write plus the row's number within its task. No task writes a thousand rows per
-# microsecond, so a later write always starts above an earlier one, without looking at the topic.
-_NEW_OFFSET = "unix_micros(current_timestamp()) * 1000 + (monotonically_increasing_id() & (shiftleft(1L, 33) - 1))"
+# The header in which a message keeps the offset that its writer gave it, if the topic had to raise that.
+SOURCE_OFFSET_HEADER = "tillstream.source.offset"
+
+_KAFKA_BATCH_MESSAGES = 10_000_000
 
 
 class Topics(Protocol):
@@ -33,12 +36,46 @@ class Topics(Protocol):
         """Append messages. ``delivery`` names this write, so that a repeat can be recognized."""
 
 
+class _Delivery(NamedTuple):
+    """A folder of a topic. Its offsets are those in its files plus ``shift``, and ``highest`` at most."""
+
+    name: str
+    shift: int
+    highest: int
+
+    @classmethod
+    def parse(cls, folder: str) -> _Delivery:
+        name, shift, highest = re.fullmatch(rf"{DELIVERY}=(.*?)(?:~(\d+)~(\d+))?", folder).groups("0")
+        return cls(name, int(shift), int(highest))
+
+    def __str__(self) -> str:
+        return f"{DELIVERY}={self.name}~{self.shift}~{self.highest}"
+
+
+def _place(name: str, writer: str | None, lowest: int, highest: int, earlier: list[_Delivery]) -> _Delivery:
+    """Where a delivery with offsets from ``lowest`` to ``highest`` goes: above all that other writers have sent."""
+    own, others = [], []
+    for delivery in earlier:
+        if delivery.name == name:
+            return delivery
+        (own if delivery.name.rpartition("-")[0] == writer else others).append(delivery)
+    end = max((delivery.highest + 1 for delivery in earlier), default=0)
+    # A stream's first shift leaves room for every offset, so its later batches normally keep it.
+    shift = max((delivery.shift for delivery in own), default=end if writer else 0)
+    if lowest + shift < max((delivery.highest + 1 for delivery in others), default=0):
+        shift = end - lowest
+    return _Delivery(name, shift, highest + shift)
+
+
 class FolderTopics:
     """Topics under ``<path>/topic=<name>/delivery=<write>``. A repeated delivery adds nothing.
 
-    A message that comes with a partition and an offset keeps them. Stages pass on the position
-    of the message they read, which preserves the order of each key without a shuffle.
-    Other messages get rising offsets of their own.
+    Stages pass on the position of the message they read, which preserves the order of each key
+    without a shuffle; other messages are numbered within their task. A delivery's offsets are then
+    raised, all by the same amount, above those of every earlier writer. So whatever is appended
+    later also counts as later, while the batches of one stream, named ``<stream>-<number>``, keep
+    the order of their source however they are cut. The amount is part of the folder's name and is
+    added on reading, so nothing is written twice. Two applications must not write a topic at once.
     """
 
     def __init__(self, spark: SparkSession, path: str | Location, max_files: int | None = None):
@@ -50,23 +87,45 @@ class FolderTopics:
         folders = [folder.path for folder in map(self._folder, topics) if folder.children()]
         if not folders:
             return conform(self.spark.range(0), MESSAGE).limit(0)
-        stored = self.spark.read.schema(MESSAGE).option("basePath", self.root.path).parquet(*folders)
-        return stored.select(*MESSAGE.names)
+        return self._shifted(self.spark.read.schema(MESSAGE).option("basePath", self.root.path).parquet(*folders))
 
     def stream(self, topic: str) -> DataFrame:
-        reader = self.spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
-        if self.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(self._folder(topic).create().path).withColumn("topic", F.lit(topic))
+        options = {"recursiveFileLookup": True, **batch_limit(self.spark, self.max_files)}
+        stored = self.spark.readStream.schema(MESSAGE).options(**options).parquet(self._folder(topic).create().path)
+        return self._shifted(stored).withColumn("topic", F.lit(topic))
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
+        name = delivery or unique_name()
+        if not re.fullmatch(r"[A-Za-z0-9._-]+", name):
+            raise ValueError(f"not a legal delivery name: {name!r}")
+        stream = re.fullmatch(r"(.+)-\d+", name) if "msg_offset" in messages.columns else None
         if "msg_offset" not in messages.columns:
-            messages = messages.withColumns(
-                {"msg_partition": F.spark_partition_id(), "msg_offset": F.expr(_NEW_OFFSET)}
-            )
+            in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+            messages = messages.withColumns({"msg_partition": F.spark_partition_id(), "msg_offset": in_task})
         if "msg_time" not in messages.columns:
             messages = messages.withColumn("msg_time", F.current_timestamp())
-        self.root.deliver(delivery or unique_name(), conform(messages, MESSAGE), ["topic"])
+
+        @cache
+        def bounds(written: Location) -> tuple[int, int]:
+            offsets = self.spark.read.schema("msg_offset bigint").parquet(written.path)
+            return offsets.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+
+        def label(written: Location, topic: Location) -> str:
+            earlier = [_Delivery.parse(folder) for folder in topic.children()]
+            return str(_place(name, stream and stream[1], *bounds(written), earlier))
+
+        self.root.deliver(name, conform(messages, MESSAGE), ["topic"], label)
+
+    @staticmethod
+    def _shifted(stored: DataFrame) -> DataFrame:
+        written = F.regexp_extract("_metadata.file_path", r"~(\d+)~\d+/[^/]*+$", 1)
+        shift = F.coalesce(written.try_cast("bigint"), F.lit(0))
+        origin = make_headers({SOURCE_OFFSET_HEADER: F.col("msg_offset")})
+        noted = F.concat(F.coalesce("headers", F.array().cast(HEADERS)), origin)
+        changed = {
+            "msg_offset": F.col("msg_offset") + shift, "headers": F.when(shift > 0, noted).otherwise(F.col("headers"))
+        }
+        return stored.withColumns(changed).select(*MESSAGE.names)
 
     def _folder(self, topic: str) -> Location:
         if not re.fullmatch(r"[A-Za-z0-9._-]+", topic):
@@ -85,7 +144,7 @@ class KafkaTopics:
         return self._subscribe(self.spark.read, ",".join(topics))
 
     def stream(self, topic: str) -> DataFrame:
-        return self._subscribe(self.spark.readStream, topic)
+        return self._subscribe(self.spark.readStream.option("maxOffsetsPerTrigger", _KAFKA_BATCH_MESSAGES), topic)
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         to_kafka(messages).write.format("kafka").options(**self.options).save()
