@@ -50,6 +50,10 @@ ENVELOPE_TYPES = {
     "int64": LongType(),
 }
 
+# Keys in a column's metadata for what its table refuses: longer text, in code points, and NaN or infinity.
+MAX_LENGTH = "max_length"
+FINITE_ONLY = "finite_only"
+
 HEADERS = ArrayType(StructType([StructField("key", StringType()), StructField("value", BinaryType())]))
 MESSAGE = StructType(
     [
@@ -84,7 +88,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     present = dict(rows.dtypes)
 
     def column(field: StructField) -> str:
-        name, wanted = f"`{field.name}`", field.dataType.simpleString()
+        name, wanted = "`" + field.name.replace("`", "``") + "`", field.dataType.simpleString()
         if present.get(field.name) == wanted:
             return name
         return f"CAST({name if field.name in present else 'NULL'} AS {wanted}) AS {name}"

@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000
+# The most values that are spelled out in a filter for the scan.
+PUSHED_VALUES = 1000
+
+# Parquet tests a longer list only by its smallest and largest value.
+_VALUES_PER_LIST = 10
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,6 +32,30 @@ def lookup_small(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
     return lookup(rows, table, on, how)
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether a condition holds, as a balanced tree, so that a long list does not nest deeply."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[: len(conditions) // 2]) | any_of(conditions[len(conditions) // 2 :])
+
+
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose values in the columns of ``keys`` occur there.
+
+    A join reads all of ``rows``. So while the first column has few values, they also become a
+    filter, and a scan of files that are sorted by it skips nearly all their pages.
+    """
+    first, kind = keys.dtypes[0]
+    if kind in ("string", "binary", "int", "bigint"):
+        values = [value for (value,) in keys.select(first).dropna().distinct().take(PUSHED_VALUES + 1)]
+        if len(values) <= PUSHED_VALUES:
+            starts = range(0, len(values), _VALUES_PER_LIST)
+            rows = rows.where(any_of([F.col(first).isin(values[at : at + _VALUES_PER_LIST]) for at in starts]))
+            if len(keys.columns) == 1:
+                return rows
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Rows ahead of costly per-row work, dealt out anew if they sit in too few partitions to use the cluster.
 

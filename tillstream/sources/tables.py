@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -10,12 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillstream.model import conform
+from tillstream.operators.joins import narrowed
 from tillstream.session import configure
 from tillstream.sources.files import DELIVERY, Location, unique_name
 
 _DELETED = "_deleted"
 _SET_AT = "_set_at_"
 _LOWEST = f"{-(2**63)}L"
+_DEFINITION = "_definition.json"
+_FOLD = "fold"
+# Small pages let a lookup of a few keys skip nearly everything.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
+
+
+class RefusedRows(Exception):
+    """A table has refused a write because of a value in it, and has stored none of it."""
 
 
 def _quoted(name: str) -> str:
@@ -69,17 +79,38 @@ class _Commit(NamedTuple):
         number, generation, kind, delivery = name.split("-", 3)
         return cls(int(number), int(generation), kind, delivery)
 
+    @property
+    def covers_from(self) -> int:
+        """The number of the first commit whose rows this one holds."""
+        if self.kind.startswith(_FOLD):
+            return int(self.kind.removeprefix(_FOLD))
+        return 0 if self.kind == "snapshot" else self.number
+
     def __str__(self) -> str:
         return f"{self.number:010d}-{self.generation}-{self.kind}-{self.delivery}"
 
 
+def _last(commits: list[_Commit]) -> _Commit:
+    return commits[-1] if commits else _Commit(0, 0, "", "")
+
+
+def _current(commits: list[_Commit]) -> list[_Commit]:
+    """The commits that no later one covers, oldest first."""
+    current = []
+    for commit in reversed(commits):
+        if not current or commit.number < current[-1].covers_from:
+            current.append(commit)
+    return current[::-1]
+
+
 class KeyedTable:
     """A table with one row per key, which must not be null. It has one writer at a time.
 
     Parquet cannot be updated in place, and rewriting a large table for each micro-batch is out
     of the question. So the table is a numbered series of folders: a snapshot and the changes
-    written since. An upsert writes only its own rows, reading lets the latest value of each
-    column win, and the changes are folded into a new snapshot once they outgrow the old one.
+    written since, each sorted by key. An upsert writes only its own rows, and reading lets the
+    latest value of each column win. Every ``compact_every`` changes are folded into one folder,
+    along with the older ones that are not much larger, so only a few folders are ever live.
     """
 
     def __init__(self, spark: SparkSession, path: str | Location, key: Sequence[str], compact_every: int = 16):
@@ -94,15 +125,33 @@ class KeyedTable:
 
     def schema(self) -> StructType:
         """The table's columns; none while it does not exist."""
-        return StructType([field for field in self._stored_schema() if not field.name.startswith("_")])
+        return StructType([field for field in self._stored_schema(self._commits()) if not field.name.startswith("_")])
+
+    def create(self, definition: StructType) -> None:
+        """Create the table empty, unless it exists. Loaders hold to the definition's nullability and metadata."""
+        if not self.exists():
+            self.root.commit_text(_DEFINITION, definition.json())
+            self.replace(conform(self.spark.range(0), definition))
+
+    def definition(self) -> StructType:
+        """The table's columns, with the constraints that :meth:`create` gave them."""
+        stored = self.root / _DEFINITION
+        given = StructType.fromJson(json.loads(stored.read_text())) if stored.exists() else StructType()
+        return widen(given, self.schema())
+
+    def has_delivery(self, delivery: str) -> bool:
+        return any(commit.delivery == delivery for commit in self._commits())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those whose key columns occur in it."""
-        return self._merged(matching).where(F.col(_DELETED).isNull()).select(*self.schema().names)
+        """The current rows; with ``matching``, only those whose leading key columns occur in it."""
+        commits = self._commits()
+        rows = self._merged(commits, matching).where(F.col(_DELETED).isNull())
+        return rows.select(*(_quoted(name) for name in self._stored_schema(commits).names if name[0] != "_"))
 
     def replace(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Make ``rows``, which have distinct keys, the whole content. Readers see old or new."""
-        self._commit(rows.withColumn(_DELETED, F.lit(None).cast("boolean")), "snapshot", delivery, in_order=False)
+        marked = rows.withColumn(_DELETED, F.lit(None).cast("boolean"))
+        self._commit(self._commits(), marked, "snapshot", delivery, in_order=False)
 
     def upsert(
         self,
@@ -125,9 +174,8 @@ class KeyedTable:
         :param deleted: the condition under which a row removes its key instead.
         """
         names = [name for name in columns or rows.columns if name not in (*self.key, *order)]
-        last = self._last()
-        sets = dict(sets or {})
-        generation = last.generation if order else last.generation + 1
+        commits, sets = self._commits(), dict(sets or {})
+        generation = _last(commits).generation + (not order)
         flagged = rows.withColumns(
             {
                 _DELETED: F.when(F.lit(False) if deleted is None else deleted, True),
@@ -141,72 +189,73 @@ class KeyedTable:
             values.append(f"IF({is_set}, {_quoted(name)}, NULL) AS {_quoted(name)}")
             stamps.append(f"IF({is_set}, _stamp, NULL) AS {_quoted(_SET_AT + name)}")
         changes = flagged.selectExpr(*map(_quoted, self.key), *values, *stamps)
-        changes = conform(changes, widen(self._stored_schema(), changes.schema))
-        self._commit(changes, "changes" if order or last.number else "snapshot", delivery, in_order=bool(order))
-        self._compact_if_due()
+        # Every folder has all columns so far, and one row per key.
+        schema = widen(self._stored_schema(commits), changes.schema)
+        changes = conform(self._latest_values(changes) if order else changes, schema)
+        self._commit(commits, changes, "changes" if commits else "snapshot", delivery, in_order=bool(order))
+        self._fold_if_due(commits)
 
     def compact(self) -> None:
-        """Fold all changes into a new snapshot."""
-        self._commit(self._merged(), "snapshot", None, in_order=True)
+        """Fold all changes into a new snapshot, whose files hold separate ranges of keys."""
+        commits = self._commits()
+        self._commit(commits, self._merged(commits).repartitionByRange(*self.key), "snapshot", None, in_order=True)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need. Removing them is left to the table's owner."""
-        current = self._current()
-        return [str(self.root / str(commit)) for commit in self._commits() if commit not in current]
+        commits = self._commits()
+        return [str(self.root / str(commit)) for commit in sorted(set(commits) - set(_current(commits)))]
 
     def _commits(self) -> list[_Commit]:
         return [_Commit.parse(name) for name in self.root.children()]
 
-    def _last(self) -> _Commit:
-        return max(self._commits(), default=_Commit(0, 0, "", ""))
-
-    def _current(self) -> list[_Commit]:
-        """The newest snapshot, if there is one, and the changes after it."""
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.kind == "snapshot"), default=0)
-        return commits[start:]
-
-    def _stored_schema(self) -> StructType:
-        """Every folder is written with all columns so far, so the newest knows them all."""
-        last = self._last()
-        if not last.number:
+    def _stored_schema(self, commits: list[_Commit]) -> StructType:
+        if not commits:
             return StructType()
-        if last not in self._schemas:
-            self._schemas = {last: self.spark.read.parquet(f"{self.root}/{last}").schema}
-        return self._schemas[last]
+        if commits[-1] not in self._schemas:
+            self._schemas = {commits[-1]: self.spark.read.parquet(f"{self.root}/{commits[-1]}").schema}
+        return self._schemas[commits[-1]]
 
-    def _commit(self, rows: DataFrame, kind: str, delivery: str | None, in_order: bool) -> None:
-        last = self._last()
+    def _commit(self, commits: list[_Commit], rows: DataFrame, kind: str, delivery: str | None, in_order: bool) -> None:
+        """Write the next folder, and add it to ``commits``."""
+        last = _last(commits)
         commit = _Commit(last.number + 1, last.generation + (not in_order), kind, delivery or unique_name())
-        if any(earlier.delivery == delivery for earlier in self._commits()):
+        if any(earlier.delivery == delivery for earlier in commits):
             # A stateful stream only saves its state when the batch is consumed, so consume it.
             rows.write.format("noop").mode("append").save()
             return
-        self.root.commit(str(commit), rows)
+        self.root.commit(str(commit), rows.sortWithinPartitions(*self.key), **_SMALL_PAGES)
         self._schemas = {commit: rows.schema.toNullable()}
+        commits.append(commit)
 
-    def _compact_if_due(self) -> None:
-        first, *later = self._current()
-        if later and len(later) % self.compact_every == 0:
-            if sum((self.root / str(commit)).size() for commit in later) >= (self.root / str(first)).size():
-                self.compact()
-
-    def _merged(self, matching: DataFrame | None = None) -> DataFrame:
-        current = self._current()
+    def _fold_if_due(self, commits: list[_Commit]) -> None:
+        older = _current(commits)
+        if sum(commit.kind == "changes" for commit in older) < self.compact_every:
+            return
+        run, size = [], 0
+        while older:
+            own = (self.root / str(older[-1])).size()
+            if older[-1].kind != "changes" and own > 2 * size:
+                break
+            run, size = [older.pop(), *run], size + own
+        if older:
+            folded = self._latest_values(self._scan(commits, run)).repartitionByRange(*self.key)
+            self._commit(commits, folded, f"{_FOLD}{run[0].covers_from}", None, in_order=True)
+        else:
+            self.compact()
+
+    def _scan(self, commits: list[_Commit], folders: list[_Commit]) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema(commits)).parquet(*(f"{self.root}/{c}" for c in folders))
+
+    def _merged(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:
+        current = _current(commits)
         if not current:
             raise FileNotFoundError(f"no table at {self.root}")
-
-        def scan(commits: list[_Commit]) -> DataFrame:
-            rows = self.spark.read.schema(self._stored_schema()).parquet(*(f"{self.root}/{c}" for c in commits))
-            return rows if matching is None else rows.join(matching.distinct(), matching.columns, "left_semi")
-
-        if current[0].kind != "snapshot":
-            return self._latest_values(scan(current))
-        snapshot = scan(current[:1])
-        if len(current) == 1:
-            return snapshot
+        if matching is not None or len(current) == 1 or current[0].kind != "snapshot":
+            rows = self._scan(commits, current)
+            rows = rows if matching is None else narrowed(rows, matching)
+            return rows if len(current) == 1 else self._latest_values(rows)
         # Only changed keys are regrouped. While they are few, the snapshot is not even shuffled.
-        changes = scan(current[1:])
+        snapshot, changes = self._scan(commits, current[:1]), self._scan(commits, current[1:])
         changed_keys = changes.select(*self.key).distinct()
         touched = snapshot.join(changed_keys, self.key, "left_semi").unionByName(changes)
         return snapshot.join(changed_keys, self.key, "left_anti").unionByName(self._latest_values(touched))
