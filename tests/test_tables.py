@@ -63,6 +63,32 @@ def test_upserts_create_widen_and_overwrite(spark, table):
     assert content(table)[0] == ("x", "last", 1.5)
 
 
+def test_an_earlier_row_in_a_later_batch_sets_only_what_no_later_row_has(spark, table):
+    order = ["major", "minor"]
+    table.upsert(rows(spark, "k, a, major, minor", "('x', 'new', 5, 1)", "('y', 'old', 5, 1)"), order=order)
+    table.upsert(rows(spark, "k, a, b, major, minor", "('x', 'old', 1, 5, 0)", "('y', 'new', 2, 6, 0)"), order=order)
+    assert content(table) == [("x", "new", 1), ("y", "new", 2)]
+
+
+def test_a_long_run_of_upserts_leaves_few_live_folders(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], compact_every=2)
+    table.replace(spark.range(20_000).selectExpr("id AS k", "md5(string(id)) AS a"))
+    for number in range(8):
+        table.upsert(rows(spark, "k, a", f"({number % 3}L, '{number}')"), deleted=F.col("a") == "7")
+        assert len(table.root.children()) - len(table.superseded()) <= 4
+    assert sorted(
+        map(tuple, table.read(matching=rows(spark, "k", "(0L)", "(1L)", "(2L)")).collect())
+    ) == [(0, "6"), (2, "5")]
+
+
+def test_a_table_with_a_text_key_is_read_in_parts(spark, database):
+    keys = ["", "a", "it's", "z\\", *(f"k{number}" for number in range(20))]
+    table = JdbcTable(database, "texts", ["k"])
+    table.upsert(spark.createDataFrame([(key, 1.5) for key in keys], "k string, a double"))
+    assert table.read().rdd.glom().map(len).collect() == [12, 12]
+    assert content(table) == [(key, 1.5) for key in sorted(keys)]
+
+
 def test_a_column_is_never_retyped(spark, table):
     table.upsert(rows(spark, "k, a", "('x', 'text')"))
     with pytest.raises(TypeError):
@@ -93,10 +119,10 @@ def test_an_upsert_writes_only_its_rows_until_they_outgrow_the_snapshot(spark, t
     table.replace(spark.range(5000).selectExpr("id AS k", "md5(string(id)) AS a"))
     for key in range(2):
         table.upsert(spark.range(key, key + 1).selectExpr("id AS k", "'changed' AS a"))
-    assert not table.superseded()
+    assert len(table.superseded()) == 2 and not any("snapshot" in Path(path).name for path in table.superseded())
     for _ in range(2):
         table.upsert(spark.range(2, 5000).selectExpr("id AS k", "sha1(string(id)) AS a"))
-    assert len(table.superseded()) == 5 and all(Path(path).exists() for path in table.superseded())
+    assert len(table.superseded()) == 6 and all(Path(path).exists() for path in table.superseded())
     assert table.read().count() == 5000 and table.read().where("a = 'changed'").count() == 2
 
 
@@ -125,7 +151,7 @@ def test_envelopes_load_into_a_database(spark, database, awkward_data, tmp_path)
     ]
     table = JdbcTable(database, "payments", ["transaction_id"])
     frame = spark.createDataFrame(messages, awkward_data.frame("clean_transactions").schema)
-    load_envelopes(frame, table, FolderTopics(spark, str(tmp_path)))
+    load_envelopes(frame, table, FolderTopics(spark, str(tmp_path)), keep_clashes=True)
     assert_same_rows(rows_of(conform(table.read(), LOADED)), loaded_table([], messages))
 
 

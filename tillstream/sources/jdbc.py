@@ -1,20 +1,29 @@
 """Tables of a relational database, for any database that knows standard ``MERGE``.
 
-Executors write rows to a staging table in parallel, and one statement then moves them into the
+Executors write rows to a staging table in parallel, and one transaction then moves them into the
 target. A batch therefore arrives whole or not at all.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tillstream.model import FINITE_ONLY, MAX_LENGTH
 from tillstream.sources.files import unique_name
-from tillstream.sources.tables import widen
+from tillstream.sources.tables import RefusedRows, widen
+
+# The classes of SQLSTATE that blame a value: data exceptions and constraint violations.
+_REFUSALS = ("22", "23")
+# Databases whose floating-point columns hold NaN and infinities.
+_NON_FINITE_URLS = ("jdbc:postgresql:", "jdbc:h2:", "jdbc:oracle:")
+_SORTABLE_TEXT = re.compile("(var|bp|n|nvar)?char|text", re.IGNORECASE)
 
 _SQL_TYPES = {
     "double": "DOUBLE PRECISION",
@@ -24,6 +33,7 @@ _SQL_TYPES = {
     "bigint": "BIGINT",
     "date": "DATE",
     "timestamp": "TIMESTAMP",
+    "timestamp_ntz": "TIMESTAMP",
 }
 
 
@@ -49,42 +59,108 @@ class JdbcDatabase:
         self.spark, self.url, self.properties = spark, url, dict(properties or {})
         self.connections, self.text_type = connections, text_type
 
-    def tables(self) -> list[str]:
-        """The tables of the connection's current schema, as of now."""
-        with self._connection() as connection:
-            listing = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
-            names = []
-            while listing.next():
-                if listing.getString("TABLE_TYPE") in ("TABLE", "BASE TABLE"):
-                    names.append(listing.getString("TABLE_NAME"))
-        return sorted(name for name in names if not name.startswith("_"))
+    def tables(self, hidden: bool = False) -> list[str]:
+        """The tables of the connection's current schema, as of now. Names that start with ``_`` are hidden."""
+        listed = self._metadata("getTables", "%", [None], "TABLE_NAME", "TABLE_TYPE")
+        return sorted(name for name, kind in listed if kind in ("TABLE", "BASE TABLE") and (hidden or name[0] != "_"))
+
+    def schema(self, name: str) -> StructType:
+        """A table's columns. No row is read."""
+        return self._reader(name).load().schema
+
+    def definition(self, name: str) -> StructType:
+        """:meth:`schema`, with what the database requires and the lengths it allows."""
+        asked = ("TABLE_NAME", "COLUMN_NAME", "IS_NULLABLE", "COLUMN_DEF", "IS_AUTOINCREMENT", "COLUMN_SIZE")
+        listed = {row[1]: row[2:] for row in self._metadata("getColumns", name, ["%"], *asked) if row[0] == name}
+
+        def constrained(field: StructField) -> StructField:
+            nullable, default, generated, size = listed[field.name]
+            kind, limits = field.dataType.simpleString(), {}
+            if kind == "string" and int(size or 0) > 0:
+                limits[MAX_LENGTH] = int(size)
+            if kind in ("double", "float") and not self.url.startswith(_NON_FINITE_URLS):
+                limits[FINITE_ONLY] = True
+            optional = nullable != "NO" or default is not None or generated == "YES"
+            return StructField(field.name, field.dataType, optional, limits)
+
+        return StructType(list(map(constrained, self.schema(name))))
 
     def read(self, name: str) -> DataFrame:
-        """A table, read in parallel ranges of its first integer or time column if it has one.
+        """A table, read in parallel ranges of its first integer or time column, or else of its text key.
 
         Filters on the result are pushed down to the database.
         """
-        reader = self.spark.read.format("jdbc").options(**{"fetchsize": "10000", **self.properties})
-        rows = reader.options(url=self.url, dbtable=_quoted(name)).load()
+        rows = self._reader(name).load()
         ranged = [column for column, kind in rows.dtypes if kind in ("int", "bigint", "date", "timestamp")]
         if not ranged:
-            return rows
-        with self._connection() as connection:
-            column = _quoted(ranged[0])
-            bounds = connection.createStatement().executeQuery(
-                f"SELECT MIN({column}), MAX({column}) FROM {_quoted(name)}"
-            )
-            bounds.next()
-            low, high = bounds.getString(1), bounds.getString(2)
+            if not (ranges := self._text_ranges(name)):
+                return rows
+            options = {"fetchsize": "10000", **self.properties}
+            return self.spark.read.jdbc(self.url, _quoted(name), predicates=ranges, properties=options)
+        column = _quoted(ranged[0])
+        low, high = self._first_row(f"SELECT MIN({column}), MAX({column}) FROM {_quoted(name)}", 2)
         if low is None:
             return rows
-        return reader.options(
+        return self._reader(name).load(
             partitionColumn=ranged[0], lowerBound=low, upperBound=high, numPartitions=self.connections
-        ).load()
+        )
 
-    def execute(self, statement: str) -> None:
+    def _text_ranges(self, name: str) -> list[str]:
+        """Conditions that cut a table into equal parts along its first key column, or else its first sortable text."""
+        keys = self._metadata("getPrimaryKeys", name, [], "KEY_SEQ", "COLUMN_NAME")
+        columns = self._metadata("getColumns", name, ["%"], "TABLE_NAME", "COLUMN_NAME", "TYPE_NAME")
+        texts = [c for table, c, kind in columns if table == name and _SORTABLE_TEXT.match(kind)]
+        usable = [column for place, column in keys if place == "1" and column in texts] or texts
+        if not usable:
+            return []
+        column, table = _quoted(usable[0]), _quoted(name)
+        count = int(self._first_row(f"SELECT COUNT({column}) FROM {table}", 1)[0])
+        ordered = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
+        places = sorted({count * part // self.connections for part in range(1, self.connections)}) if count else []
+        values = (self._first_row(f"{ordered} OFFSET {place} ROWS FETCH FIRST 1 ROW ONLY", 1)[0] for place in places)
+        # Databases disagree on backslashes in literals, so a value with one is not used as a bound.
+        cuts = ["'" + value.replace("'", "''") + "'" for value in dict.fromkeys(values) if value and "\\" not in value]
+        if not cuts:
+            return []
+        between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+
+    def _reader(self, name: str):
+        options = {"fetchsize": "10000", **self.properties, "url": self.url, "dbtable": _quoted(name)}
+        return self.spark.read.format("jdbc").options(**options)
+
+    def _first_row(self, query: str, width: int) -> list[str | None]:
         with self._connection() as connection:
-            connection.createStatement().executeUpdate(statement)
+            result = connection.createStatement().executeQuery(query)
+            return [result.getString(place + 1) for place in range(width)] if result.next() else [None] * width
+
+    def _metadata(self, method: str, table: str, more: list, *columns: str) -> list[list[str | None]]:
+        with self._connection() as connection:
+            listing, rows = getattr(connection.getMetaData(), method)(None, connection.getSchema(), table, *more), []
+            while listing.next():
+                rows.append([listing.getString(column) for column in columns])
+        return rows
+
+    def refuses_a_value(self, error: Exception) -> bool:
+        """Whether a failed write was due to its data, and not to the connection or the statement."""
+        cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+        while cause is not None:
+            is_sql = is_instance_of(self.spark.sparkContext._gateway, cause, "java.sql.SQLException")
+            if is_sql and (cause.getSQLState() or "").startswith(_REFUSALS):
+                return True
+            cause = cause.getCause()
+        return False
+
+    def execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def sql_type(self, field: StructField) -> str:
         return self.text_type if field.dataType == StringType() else _SQL_TYPES[field.dataType.simpleString()]
@@ -119,17 +195,21 @@ class JdbcTable:
 
     It offers what the loaders need from :class:`~tillstream.sources.tables.KeyedTable` and
     :class:`~tillstream.sources.tables.AppendTable`. It does not remember deliveries: a repeated
-    upsert changes nothing, but a repeated append adds its rows again.
+    upsert changes nothing, but a repeated append adds its rows again. The order in which each
+    value was set is kept in a hidden table beside it, so that this one has no extra columns.
     """
 
     def __init__(self, database: JdbcDatabase, name: str, key: Sequence[str] = ()):
         self.database, self.name, self.key = database, name, list(key)
 
     def exists(self) -> bool:
-        return self.name in self.database.tables()
+        return self.name in self.database.tables(hidden=True)
 
     def schema(self) -> StructType:
-        return self.read().schema if self.exists() else StructType()
+        return self.database.schema(self.name) if self.exists() else StructType()
+
+    def definition(self) -> StructType:
+        return self.database.definition(self.name) if self.exists() else StructType()
 
     def read(self) -> DataFrame:
         return self.database.read(self.name)
@@ -150,34 +230,78 @@ class JdbcTable:
         order: Sequence[str] = (),
         sets: Mapping[str, Column] | None = None,
     ) -> None:
-        """Insert or update by key. ``order`` decides within the batch; a later batch beats an earlier one."""
+        """Insert or update by key. The highest ``order`` wins, also against earlier ordered upserts.
+
+        Raises :class:`~tillstream.sources.tables.RefusedRows` if the database refuses a value.
+        """
         names = [name for name in columns or rows.columns if name not in (*self.key, *order)]
         schema = rows.select(*self.key, *names).schema
         rank = F.struct(*order) if order else F.lit(0)
         conditions = {name: (sets or {}).get(name, F.lit(True)) for name in names}
+        stamps = {f"{name}#{place}": (name, part) for name in names for place, part in enumerate(order)}
         winners = rows.groupBy(*self.key).agg(
             F.count("*").alias("_rows"),
             *(F.max_by(name, F.when(is_set, rank)).alias(name) for name, is_set in conditions.items()),
             *(F.bool_or(is_set).alias(f"_sets_{name}") for name, is_set in conditions.items()),
+            *(
+                F.max(F.when(conditions[name], rank))[part].cast("bigint").alias(s)
+                for s, (name, part) in stamps.items()
+            ),
         )
+        ledger = JdbcTable(self.database, f"_order_{self.name}", self.key)
+        ledger_schema = StructType([*schema[: len(self.key)], *(StructField(stamp, LongType()) for stamp in stamps)])
+        if not self.exists() and ledger.exists():
+            self.database.execute(f"DELETE FROM {_quoted(ledger.name)}")
         self._create_or_widen(schema)
-        with self.database.staged(winners) as staging:
-            self.database.execute(self._merge_statement(staging, schema))
-
-    def _merge_statement(self, staging: str, schema: StructType) -> str:
-        same_key = " AND ".join(f"t.{_quoted(name)} = {self._staged_value(schema[name])}" for name in self.key)
+        self._refuse_overlong(winners, schema)
+        try:
+            with self.database.staged(winners) as staging:
+                statements = self._upsert_statements(staging, schema, {name: name for name in names})
+                if stamps:
+                    ledger._create_or_widen(ledger_schema)
+                    owners = {stamp: name for stamp, (name, _) in stamps.items()}
+                    withdrawals = [ledger._withdraw_statement(staging, schema, name, len(order)) for name in names]
+                    statements = [*withdrawals, *statements, *ledger._upsert_statements(staging, ledger_schema, owners)]
+                self.database.execute(*statements)
+        except Exception as error:
+            if self.database.refuses_a_value(error):
+                raise RefusedRows(f"table {self.name} refuses a value") from error
+            raise
+
+    def _refuse_overlong(self, rows: DataFrame, schema: StructType) -> None:
+        """A cast to a bounded text type would cut a longer text without a word."""
+        limit = re.search(r"\((\d+)\)", self.database.text_type)
+        units = [F.length(F.encode(field.name, "UTF-16BE")) / 2 for field in schema if field.dataType == StringType()]
+        if limit and units and not rows.where(F.array_max(F.array(*units)) > int(limit[1])).isEmpty():
+            raise RefusedRows(f"a text does not fit {self.database.text_type}")
+
+    def _same_key(self, schema: StructType) -> str:
+        return " AND ".join(f"t.{_quoted(name)} = {self._staged_value(schema[name])}" for name in self.key)
+
+    def _withdraw_statement(self, staging: str, schema: StructType, name: str, parts: int) -> str:
+        """On the ledger: staged rows do not set the column ``name`` where a later row has set it before."""
+        later = "1 = 0"
+        for stamp in (_quoted(f"{name}#{place}") for place in reversed(range(parts))):
+            later = f"(t.{stamp} > s.{stamp} OR (t.{stamp} = s.{stamp} AND {later}))"
+        found = f"SELECT 1 FROM {_quoted(self.name)} t WHERE {self._same_key(schema)} AND {later}"
+        return f"UPDATE {staging} s SET {_quoted('_sets_' + name)} = FALSE WHERE EXISTS ({found})"
+
+    def _upsert_statements(self, staging: str, schema: StructType, set_with: Mapping[str, str]) -> list[str]:
+        """``set_with`` names, for each column that is no key, the column whose flag says if a row sets it."""
         updates = ", ".join(
-            f"{_quoted(field.name)} = CASE WHEN s.{_quoted('_sets_' + field.name)} "
-            f"THEN {self._staged_value(field)} ELSE t.{_quoted(field.name)} END"
-            for field in schema
-            if field.name not in self.key
+            f"{_quoted(name)} = CASE WHEN s.{_quoted('_sets_' + flag)} "
+            f"THEN {self._staged_value(schema[name])} ELSE t.{_quoted(name)} END"
+            for name, flag in set_with.items()
         )
-        return (
-            f"MERGE INTO {_quoted(self.name)} t USING {staging} s ON {same_key} "
-            + (f"WHEN MATCHED THEN UPDATE SET {updates} " if updates else "")
-            + f"WHEN NOT MATCHED THEN INSERT ({', '.join(map(_quoted, schema.names))}) "
-            + f"VALUES ({', '.join(map(self._staged_value, schema))})"
+        table, same_key = _quoted(self.name), self._same_key(schema)
+        # New rows go through a plain INSERT, because not every database checks constraints in a MERGE.
+        insert = (
+            f"INSERT INTO {table} ({', '.join(map(_quoted, schema.names))}) "
+            f"SELECT {', '.join(map(self._staged_value, schema))} FROM {staging} s "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})"
         )
+        merge = f"MERGE INTO {table} t USING {staging} s ON {same_key} WHEN MATCHED THEN UPDATE SET {updates}"
+        return [merge, insert] if updates else [insert]
 
     def _staged_value(self, field: StructField) -> str:
         """Spark picks the staging table's types, so each value is cast to the target's."""
