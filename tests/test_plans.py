@@ -59,6 +59,22 @@ def test_a_hot_group_is_worked_on_in_slices(spark, tiny_groups):
     assert all(row.earlier == row.id // 3 for row in ordered.rows.where("key = -1").collect())
 
 
+def test_a_lookup_of_a_few_keys_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(spark.range(0, 500_000, numPartitions=2).selectExpr("md5(string(id)) AS key", "id AS value"))
+    table.compact()
+    found = table.read(matching=spark.range(12).selectExpr("md5(string(id)) AS key"))
+    assert sorted(row.value for row in found.collect()) == list(range(12))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 12 * 2000
+
+
+def test_committed_positions_reach_the_scan(spark, awkward_data):
+    positions = spark.sql("VALUES ('raw_transactions', 0L, 77L) AS t(topic, msg_partition, next_offset)")
+    plan = plan_of(scoring.unread(awkward_data.frame("raw_transactions"), positions), "formatted")
+    assert "Join" not in plan and "GreaterThanOrEqual(msg_offset,77)" in plan
+
+
 def test_a_small_upsert_does_not_shuffle_the_stored_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.replace(spark.range(1000).withColumn("value", F.lit("old")))

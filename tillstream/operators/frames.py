@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -14,7 +14,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from tillstream.functions.common import as_column, once
 from tillstream.operators import avro_batches
 from tillstream.operators.avro_schema import spark_schema
-from tillstream.sources.registry import RegisteredSchema
+from tillstream.sources.registry import RegisteredSchema, SchemaRegistry
 
 # The helpers travel with the UDFs, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(avro_batches)
@@ -33,6 +33,12 @@ def frame_body(value: Column | str = "msg_value") -> Column:
     return F.substr(value, F.lit(HEADER_BYTES + 1))
 
 
+def frame_schemas(registry: SchemaRegistry, subject: str) -> Callable[[DataFrame], list[RegisteredSchema]]:
+    """A function from a batch of messages to the versions that decode them. A subject without any fails at once."""
+    resolve = registry.resolver(subject)
+    return lambda messages: resolve(messages.select(frame_schema_id()))
+
+
 def encode_frame(rows: DataFrame, schema: RegisteredSchema) -> Column:
     """Each row's frame; null if a required field is null. Optional fields that ``rows`` lacks are null."""
     fields = [tuple(field) for field in schema.fields]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from tillstream.operators.avro_schema import AvroField, parse_fields
 from tillstream.sources.files import Location
 from tillstream.sources.tables import AppendTable
 
-# Every task of a decoding job holds all versions of its subject.
-MAX_VERSIONS = 10_000
+# Up to this many versions of a subject are fetched at once; of more, only those that messages name.
+PRELOADED_VERSIONS = 1000
 
 _COLUMNS = "schema_id bigint, subject string, schema_version bigint, schema_text string"
 
@@ -44,38 +45,55 @@ class SchemaRegistry:
         return schemas
 
     def versions(self, subject: str) -> list[RegisteredSchema]:
-        """A subject's schemas from oldest to latest. Jobs cannot start without one, so none is an error."""
-        versions = self._fetch(subject)
-        if not versions:
-            raise LookupError(f"no schema is registered for subject {subject}")
-        return versions
+        """All of a subject's schemas from oldest to latest. Jobs cannot start without one, so none is an error."""
+        return _required(subject, self._of(subject).collect())
+
+    def first(self, subject: str) -> RegisteredSchema:
+        return _required(subject, self._of(subject).orderBy("schema_version").take(1))[0]
 
     def latest(self, subject: str) -> RegisteredSchema:
-        return self.versions(subject)[-1]
+        return _required(subject, self._of(subject).orderBy(F.desc("schema_version")).take(1))[0]
+
+    def resolver(self, subject: str) -> Callable[[DataFrame], list[RegisteredSchema]]:
+        """A function from a column of schema ids to versions that cover them, ending with the one now latest."""
+        known = self._of(subject)
+        newest = _required(subject, known.orderBy(F.desc("schema_version")).take(PRELOADED_VERSIONS + 1))
+        if len(newest) <= PRELOADED_VERSIONS:
+            return lambda ids: newest
+        older = known.where(F.col("schema_version") < newest[-1].version)
+        return lambda ids: [*_schemas(older.join(ids.toDF("schema_id").distinct(), "schema_id").collect()), newest[-1]]
 
     def register(self, subject: str, text: str) -> RegisteredSchema:
         """The subject's first version with the same fields as ``text``, which is added if there is none.
 
         Readers match the fields of all versions by name, so a new one must not give a name another type.
         """
-        versions, fields = self._fetch(subject), parse_fields(text)
-        for version in versions:
+        fields, known_types, last = parse_fields(text), {}, 0
+        for row in self._of(subject).coalesce(1).sortWithinPartitions("schema_version").toLocalIterator():
+            (version,) = _schemas([row])
             if version.fields == fields:
                 return version
-        known_types = {field.name: field.type for version in versions for field in version.fields}
+            known_types, last = known_types | {field.name: field.type for field in version.fields}, version.version
         if retyped := [field.name for field in fields if known_types.get(field.name, field.type) != field.type]:
             raise ValueError(f"the schema changes the type of {', '.join(retyped)} in subject {subject}")
         if self.additions is None:
             raise LookupError(f"the schema is new to subject {subject}, and the registry is read-only")
         same_text = F.max(F.when(F.col("schema_text") == text, F.col("schema_id")))
         schema_id = self.read().agg(F.coalesce(same_text, F.max("schema_id") + 1, F.lit(1))).first()[0]
-        added = RegisteredSchema(schema_id, versions[-1].version + 1 if versions else 1, text)
+        added = RegisteredSchema(schema_id, last + 1, text)
         self.additions.append(self.spark.createDataFrame([(schema_id, subject, added.version, text)], _COLUMNS))
         return added
 
-    def _fetch(self, subject: str) -> list[RegisteredSchema]:
-        rows = self.read().where(F.col("subject") == subject).take(MAX_VERSIONS + 1)
-        if len(rows) > MAX_VERSIONS:
-            raise ValueError(f"subject {subject} has more than {MAX_VERSIONS} versions")
-        versions = {RegisteredSchema(row.schema_id, row.schema_version, row.schema_text) for row in rows}
-        return sorted(versions, key=lambda schema: schema.version)
+    def _of(self, subject: str) -> DataFrame:
+        return self.read().where(F.col("subject") == subject)
+
+
+def _schemas(rows: list) -> list[RegisteredSchema]:
+    versions = {RegisteredSchema(row.schema_id, row.schema_version, row.schema_text) for row in rows}
+    return sorted(versions, key=lambda schema: schema.version)
+
+
+def _required(subject: str, rows: list) -> list[RegisteredSchema]:
+    if not rows:
+        raise LookupError(f"no schema is registered for subject {subject}")
+    return _schemas(rows)

@@ -20,7 +20,7 @@ from tillstream.model import (
     RAW_SUBJECT,
 )
 from tillstream.operators.envelopes import wrap_alert
-from tillstream.operators.frames import decode_frames
+from tillstream.operators.frames import decode_frames, frame_schemas
 from tillstream.operators.quarantine import application_letter, decode_letter
 from tillstream.operators.validation import validate_json
 from tillstream.sources.registry import RegisteredSchema, SchemaRegistry
@@ -74,8 +74,12 @@ def start_frame_alerting(
     alert_topic: str = ALERT_TOPIC,
     error_topic: str = PROCESSING_ERRORS,
 ) -> StreamingQuery:
-    routed = route_frame_alerts(messages, registry.versions(subject), threshold, alert_topic, error_topic)
-    return start(routed, topics.publish, schedule)
+    schemas = frame_schemas(registry, subject)
+
+    def write(batch: DataFrame, delivery: str) -> None:
+        topics.publish(route_frame_alerts(batch, schemas(batch), threshold, alert_topic, error_topic), delivery)
+
+    return start(messages, write, schedule)
 
 
 def _route(rows: DataFrame, valid: Column, threshold: float, alert_topic: str, letter: Column) -> DataFrame:

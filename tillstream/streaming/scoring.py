@@ -13,8 +13,8 @@ from tillstream.functions.messages import message, messages_in_place
 from tillstream.model import CLEAN_TOPIC, FLAG_THRESHOLD, KEY, PROCESSING_ERRORS, RAW_SUBJECT, SCORE
 from tillstream.operators import envelopes
 from tillstream.operators.avro_schema import spark_schema
-from tillstream.operators.frames import decode_frames
-from tillstream.operators.joins import lookup_small
+from tillstream.operators.frames import decode_frames, frame_schemas
+from tillstream.operators.joins import PUSHED_VALUES, any_of, lookup_small
 from tillstream.operators.quarantine import decode_letter
 from tillstream.operators.scoring import score
 from tillstream.sources.commits import CommitLog
@@ -50,8 +50,32 @@ def start_scoring(
     error_topic: str = PROCESSING_ERRORS,
 ) -> StreamingQuery:
     """Score a stream of frames. Schemas are fetched once, and the job fails at once without one."""
-    routed = route_frames(messages, registry.versions(subject), threshold, clean_topic, error_topic)
-    return start(routed, topics.publish, schedule)
+    schemas = frame_schemas(registry, subject)
+
+    def write(batch: DataFrame, delivery: str) -> None:
+        topics.publish(route_frames(batch, schemas(batch), threshold, clean_topic, error_topic), delivery)
+
+    return start(messages, write, schedule)
+
+
+def unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """The messages at or after the ``next_offset`` of their partition, and all of a partition that has none.
+
+    The positions become a filter that reaches the scan, which then skips what has been read. Only
+    beyond :data:`~tillstream.operators.joins.PUSHED_VALUES` partitions does it take a join.
+    """
+    positions = positions.select("topic", "msg_partition", "next_offset")
+    few = positions.take(PUSHED_VALUES + 1)
+    if len(few) > PUSHED_VALUES:
+        placed = lookup_small(messages, positions, ["topic", "msg_partition"])
+        return placed.where("next_offset IS NULL OR msg_offset >= next_offset").drop("next_offset")
+    for topic in sorted({row.topic for row in few}):
+        own = {partition: offset for name, partition, offset in few if name == topic}
+        ahead = [
+            F.expr(f"msg_partition = {partition}L AND msg_offset >= {offset}L") for partition, offset in own.items()
+        ]
+        messages = messages.where((F.col("topic") != topic) | ~F.col("msg_partition").isin(*own) | any_of(ahead))
+    return messages
 
 
 def start_scoring_from_commits(
@@ -70,14 +94,10 @@ def start_scoring_from_commits(
     This takes over from a reader that kept its positions in a commit log, and keeps that log
     current for whoever watches the lag. Positions move only after the output is written.
     """
-    versions = registry.versions(subject)
-    positions = materialize(commits.positions(reader).select("topic", "msg_partition", "next_offset"))
+    schemas = frame_schemas(registry, subject)
 
     def write(batch: DataFrame, delivery: str) -> None:
-        unread = lookup_small(batch, positions, ["topic", "msg_partition"]).where(
-            F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
-        )
-        topics.publish(route_frames(unread, versions, threshold), delivery)
-        commits.advance(reader, unread, delivery)
+        topics.publish(route_frames(batch, schemas(batch), threshold), delivery)
+        commits.advance(reader, batch, delivery)
 
-    return start(messages, write, schedule)
+    return start(unread(messages, materialize(commits.positions(reader))), write, schedule)
