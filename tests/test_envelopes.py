@@ -1,18 +1,14 @@
-"""The shortcut for common envelope layouts never changes what a message means.
+"""Reading envelopes, down to single damaged bytes.
 
 The messages are made up for the test, and most of them are corrupted on purpose.
 """
 
 import json
 
-import pytest
-from pyspark.sql import functions as F
-
 from tests import plain
 from tests.support import rows_of
 from tillstream.model import ENVELOPE_TYPES
 from tillstream.operators import envelopes
-from tillstream.operators.layouts import Layout, common_layouts, with_known_content
 
 TYPES = {"id": "string", "amount": "double", "ok": "boolean", "small": "int32", "large": "int64"}
 FIELDS = [{"type": kind, "optional": name != "id", "field": name} for name, kind in TYPES.items()]
@@ -46,14 +42,19 @@ def messages_of(spark, values):
     return spark.createDataFrame([(value,) for value in values], "msg_value binary")
 
 
-def test_only_payloads_as_spark_writes_them_take_the_shortcut(spark):
-    values = {text: OPENING + b" " + text.encode() + b"}" for text in AS_WRITTEN + NEAR_MISSES}
-    messages = messages_of(spark, values.values())
-    known = with_known_content(messages, common_layouts(messages), "known").where(F.isnotnull("known"))
-    assert {row["msg_value"] for row in rows_of(known)} == {values[text] for text in AS_WRITTEN}
+def test_zero_keeps_its_sign_whatever_else_is_in_the_batch(spark):
+    amounts = {"-0.0": "-0.0", " -0.00 ": "-0.0", "-0e0": "-0.0", "0.0": "0.0", "-0.5": "-0.5"}
+    values = [OPENING + b'{"id":"%s","amount":%s,"small":-0}}' % (text.encode(), text.encode()) for text in amounts]
+    crowd = [b'{"schema":{"fields":[]},"payload":{}}'] * 150
+    typed = [envelopes.field_value(name, ENVELOPE_TYPES[TYPES[name]]) for name in ("id", "amount", "small")]
+    for batch in values, values + crowd:
+        rows = envelopes.unwrap(messages_of(spark, batch)).select(*typed).collect()
+        assert {
+            name: (repr(amount), small) for name, amount, small in rows if name
+        } == {k: (v, 0) for k, v in amounts.items()}
 
 
-def test_every_small_corruption_is_judged_as_without_the_shortcut(spark):
+def test_every_small_corruption_is_judged_like_plain_json(spark):
     whole = OPENING + AS_WRITTEN[0].encode() + b"}"
     values = [OPENING + text.encode() + b"}" for text in AS_WRITTEN + NEAR_MISSES]
     for place in range(len(OPENING), len(whole) + 1):
@@ -65,22 +66,3 @@ def test_every_small_corruption_is_judged_as_without_the_shortcut(spark):
         fields, fault = plain.open_envelope(row["msg_value"])
         assert row["fault"] == fault, row
         assert all(plain.same(row[name], fields[name][1] if fields else None) for name in TYPES), row
-
-
-@pytest.mark.parametrize(
-    "opening",
-    [
-        OPENING.replace(b"int32", b"int16"),
-        OPENING.replace(b'"small"', b'"large"'),
-        OPENING.replace(b'"small"', b'"a`, b"'),
-        OPENING.replace(b'"struct"', b"NaN"),
-        OPENING.replace(b'"payload":', b'"not \\"payload":'),
-        OPENING.replace(b'"payload":', b'"nested": {"payload":'),
-        b'{"schema": {"fields": []}, "payload":',
-        b'{"schema": {"fields": [{"field": "a", "type": ["string"]}]}, "payload":',
-        b'{"schema": 1, "payload":',
-        b"\xff" + OPENING,
-    ],
-)
-def test_a_doubtful_opening_is_no_layout(opening):
-    assert Layout.parse(opening) is None

@@ -3,31 +3,35 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, StructField, StructType, TimestampNTZType, TimestampType
 
 from tillstream.functions import json_values as js
-from tillstream.functions.common import once, translate
-from tillstream.model import ALERT, ENVELOPE_TYPES, KEY
-from tillstream.operators.joins import spread
-from tillstream.operators.layouts import common_layouts, with_known_content
+from tillstream.functions.amounts import is_finite
+from tillstream.functions.common import once
+from tillstream.model import ALERT, ENVELOPE_TYPES, FINITE_ONLY, KEY, MAX_LENGTH
+from tillstream.operators.joins import any_of, spread
 
-DECLARED_TYPES = {spark_type: name for name, spark_type in ENVELOPE_TYPES.items()}
+# Times travel as ISO-8601 strings. The ``name`` in their declaration tells a reader what they were.
+_TIME_TYPES = {f"tillstream.{kind.simpleString()}": kind for kind in (TimestampType(), TimestampNTZType(), DateType())}
+FIELD_TYPES = ENVELOPE_TYPES | _TIME_TYPES
+DECLARED_TYPES = {spark_type: name for name, spark_type in FIELD_TYPES.items()}
 
 # A float is declared as a double, and bytes travel as base64 text.
 _CARRIED_AS = {"float": "double", "binary": "string"}
 
 _ENVELOPE_PARTS = """named_struct(
-    'declared', try_variant_get(document, '$.schema.fields', 'array<struct<field:string,type:string>>'),
+    'declared', try_variant_get(document, '$.schema.fields', 'array<struct<field:string,type:string,name:string>>'),
     'entries', try_variant_get(document, '$.schema.fields', 'array<struct<field:variant,optional:variant>>'),
     'texts', try_variant_get(document, '$.payload', 'map<string,string>'),
     'values', try_variant_get(document, '$.payload', 'map<string,variant>'))"""
 
+_IS_TIME = f"f.type = 'string' AND f.name IN {tuple(_TIME_TYPES)}"
+
 _FAULT = f"""CASE
-    WHEN known IS NOT NULL THEN NULL
     WHEN msg_value IS NULL THEN 'null_value'
     WHEN NOT is_json THEN 'not_json'
     WHEN parts.values IS NULL OR parts.entries IS NULL
@@ -36,6 +40,8 @@ _FAULT = f"""CASE
     WHEN array_contains(transform(parts.declared, (f, place) -> TRUE <=> CASE
         WHEN parts.texts[f.field] IS NULL
             THEN f.type IN {tuple(ENVELOPE_TYPES)} AND to_json(parts.entries[place].optional) = 'true'
+        WHEN {_IS_TIME} THEN schema_of_variant(parts.values[f.field]) = 'STRING'
+            AND try_cast(parts.texts[f.field] AS timestamp) IS NOT NULL
         WHEN f.type = 'string' THEN schema_of_variant(parts.values[f.field]) = 'STRING'
         WHEN f.type = 'boolean' THEN schema_of_variant(parts.values[f.field]) = 'BOOLEAN'
         WHEN f.type = 'int64' THEN schema_of_variant(parts.values[f.field]) = 'BIGINT'
@@ -47,14 +53,26 @@ _FAULT = f"""CASE
         THEN 'bad_field'
     END"""
 
+# A variant holds -0.0 as a decimal, which has no sign at zero. The rare message with one is asked again.
+_PAYLOAD = r"""IF(string(msg_value) RLIKE r':\s*-0(?:\.0+)?\s*[,}]',
+    transform_values(parts.texts, (name, text) -> IF(
+        text IN ('0', '0.0') AND schema_of_variant(parts.values[name]) LIKE 'DECIMAL%'
+            AND from_json(string(msg_value), 'payload map<string,string>').payload[name] LIKE '-%',
+        '-0.0', text)),
+    parts.texts)"""
+
 
 def wrap(schema: StructType, name: str = "record", required: Collection[str] = ()) -> Column:
     """The envelope of each row. It declares the columns of ``schema``; null fields are left out."""
-    fields = [
-        {"type": _declared_type(field), "optional": field.name not in required, "field": field.name}
-        for field in schema
-    ]
-    declaration = {"type": "struct", "name": name, "optional": False, "fields": fields}
+
+    def declare(field: StructField) -> dict:
+        declared = DECLARED_TYPES.get(field.dataType) or _CARRIED_AS.get(field.dataType.simpleString())
+        if declared is None:
+            raise TypeError(f"an envelope cannot declare column {field.name} of type {field.dataType}")
+        entry = {"type": declared, "optional": field.name not in required, "field": field.name}
+        return entry | {"type": "string", "name": declared} if declared in _TIME_TYPES else entry
+
+    declaration = {"type": "struct", "name": name, "optional": False, "fields": list(map(declare, schema))}
     opening = '{"schema":' + json.dumps(declaration, separators=(",", ":")) + ',"payload":'
     return F.concat(F.lit(opening), js.json_object(*schema.names), F.lit("}"))
 
@@ -77,34 +95,63 @@ def unwrap(messages: DataFrame) -> DataFrame:
     for a sound envelope. A sound one also gets the declared ``field_names`` and ``field_types``,
     and its ``payload`` as a map of texts, from which :func:`field_value` takes typed values.
     """
-    rows = with_known_content(spread(messages), common_layouts(messages), "known")
-    parsed = js.with_document(rows, F.when(F.isnull("known"), F.col("msg_value"))).select(
-        *rows.columns, F.isnotnull("document").alias("is_json"), once(F.expr(_ENVELOPE_PARTS)).alias("parts")
+    parsed = js.with_document(spread(messages), "msg_value").select(
+        *messages.columns, F.isnotnull("document").alias("is_json"), once(F.expr(_ENVELOPE_PARTS)).alias("parts")
     )
     return parsed.withColumn("fault", once(F.expr(_FAULT))).selectExpr(
         *messages.columns,
         "fault",
-        "IF(fault IS NULL, coalesce(known.names, parts.declared.field), NULL) AS field_names",
-        "IF(fault IS NULL, coalesce(known.types, parts.declared.type), NULL) AS field_types",
-        "IF(fault IS NULL, coalesce(known.texts, parts.texts), NULL) AS payload",
+        "IF(fault IS NULL, parts.declared.field, NULL) AS field_names",
+        f"IF(fault IS NULL, transform(parts.declared, f -> IF({_IS_TIME}, f.name, f.type)), NULL) AS field_types",
+        f"IF(fault IS NULL, {_PAYLOAD}, NULL) AS payload",
     )
 
 
-def screen(messages: DataFrame, table: StructType, key: str = KEY) -> DataFrame:
+def screen(messages: DataFrame, table: StructType, key: Sequence[str] = (KEY,)) -> DataFrame:
     """:func:`unwrap`, with two more faults for envelopes that a keyed table cannot take.
 
-    ``column_conflict`` declares a column of ``table`` with another type; ``null_key`` has no key.
+    ``column_conflict`` declares a column of ``table`` with another type; ``null_key`` lacks a part of the key.
     """
-    types = {field.name: _declared_type(field) for field in table}
-    conflicts = F.zip_with("field_names", "field_types", lambda name, declared: translate(types, name) != declared)
-    keyless = field_value(key, table[key].dataType).isNull()
-    fault = F.coalesce("fault", F.when(F.array_contains(conflicts, True), "column_conflict").when(keyless, "null_key"))
+    conflict = contradicts({field.name: declared_type(field.dataType) for field in table})
+    keyless = any_of([_lacks(name) for name in key])
+    fault = F.coalesce("fault", F.when(conflict, "column_conflict").when(keyless, "null_key"))
     return unwrap(messages).withColumn("fault", once(fault))
 
 
-def declares(name: str, declared_type: str) -> Column:
+def contradicts(types: Mapping[str, str]) -> Column:
+    """Whether an unwrapped message declares one of these fields with another type."""
+    pairs = ", ".join(f"{_literal(name)}, '{declared}'" for name, declared in types.items())
+    differs = f"zip_with(field_names, field_types, (name, kind) -> map({pairs})[name] != kind)"
+    return F.expr(f"array_contains({differs}, TRUE) <=> TRUE" if types else "FALSE")
+
+
+def violation(table: StructType) -> Column:
+    """The first constraint of a table's definition that an unwrapped message breaks; null if there is none.
+
+    That is ``required_missing``, ``too_long`` or ``not_finite``.
+    """
+
+    def value(field: StructField) -> Column:
+        return field_value(field.name, field.dataType)
+
+    missing = [_lacks(field.name) for field in table if not field.nullable]
+    readable = [field for field in table if field.dataType in DECLARED_TYPES]
+    long = [F.length(value(field)) > field.metadata[MAX_LENGTH] for field in readable if MAX_LENGTH in field.metadata]
+    infinite = [~is_finite(value(field)) for field in readable if FINITE_ONLY in field.metadata]
+    broken = {"required_missing": missing, "too_long": long, "not_finite": infinite}
+    return F.coalesce(*(F.when(any_of(conditions), fault) for fault, conditions in broken.items()))
+
+
+def other_fields(names: Collection[str]) -> Column:
+    """The declared fields of an unwrapped message that are not among ``names``, as a JSON object of texts, or null."""
+    is_named = f"array_contains(array({', '.join(map(_literal, names))}), name)"
+    others = f"map_filter(payload, (name, text) -> array_contains(field_names, name) AND NOT {is_named})"
+    return F.expr(f"nullif(to_json({others}), '{{}}')")
+
+
+def declares(name: str, declared: str) -> Column:
     """Whether an unwrapped message declares the field with that type."""
-    return F.expr(_declares(name, declared_type))
+    return F.expr(_declares(name, declared))
 
 
 def field_value(name: str, data_type: DataType) -> Column:
@@ -117,15 +164,17 @@ def field_values(schema: StructType) -> list[Column]:
     return [field_value(field.name, field.dataType).alias(field.name) for field in schema]
 
 
-def _declared_type(field: StructField) -> str:
-    declared = DECLARED_TYPES.get(field.dataType) or _CARRIED_AS.get(field.dataType.simpleString())
-    if declared is None:
-        raise TypeError(f"an envelope cannot declare column {field.name} of type {field.dataType}")
-    return declared
+def declared_type(data_type: DataType) -> str:
+    """What a message has to declare for a column of this type. For some types no message can."""
+    return DECLARED_TYPES.get(data_type, "other")
+
+
+def _lacks(name: str) -> Column:
+    return F.expr(f"NOT array_contains(field_names, {_literal(name)}) OR payload[{_literal(name)}] IS NULL")
 
 
-def _declares(name: str, declared_type: str) -> str:
-    return f"get(field_types, int(array_position(field_names, {_literal(name)})) - 1) <=> {_literal(declared_type)}"
+def _declares(name: str, declared: str) -> str:
+    return f"get(field_types, int(array_position(field_names, {_literal(name)})) - 1) <=> {_literal(declared)}"
 
 
 def _literal(text: str) -> str:

@@ -139,7 +139,7 @@ def sink_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_unframed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover and flag the transactions that were sent as plain Avro, without a frame's header."""
-    first_version = dataset.read_registry(spark, data_dir).versions(RAW_SUBJECT)[0]
+    first_version = dataset.read_registry(spark, data_dir).first(RAW_SUBJECT)
     # Only values that do not sort below the byte 1, and so start with no zero, reach the decoder.
     headless = dataset.read_table(spark, data_dir, dataset.RAW).where(F.col("msg_value") >= F.lit(b"\x01"))
     return score(decode_bare(headless, first_version)).select(*POSITION, *TRANSACTION.names, "is_fraud")
@@ -151,7 +151,7 @@ def _ingest(work: Workspace) -> None:
         work.registry,
         work.topics,
         work.schedule("ingest"),
-        writer_schema=work.registry.versions(RAW_SUBJECT)[0].text,
+        writer_schema=work.registry.first(RAW_SUBJECT).text,
     ).awaitTermination()
 
 
@@ -160,7 +160,7 @@ def _score(work: Workspace, frames: DataFrame) -> None:
 
 
 def _load(work: Workspace, messages: DataFrame, table, columns: StructType) -> DataFrame:
-    loading.start_loading(messages, table, work.topics, work.schedule("loading")).awaitTermination()
+    loading.start_loading(messages, table, work.topics, work.schedule("loading"), keep_clashes=True).awaitTermination()
     return conform(table.read() if table.exists() else work.spark.range(0), columns)
 
 

@@ -4,37 +4,28 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillstream.functions.messages import messages_in_place
-from tillstream.model import (
-    DATABASE_ERRORS,
-    ENVELOPE_TYPES,
-    KEY,
-    LOADED,
-    MESSAGE,
-    POSITION,
-    PROCESSING_ERRORS,
-    RAW_SUBJECT,
-    conform,
-)
+from tillstream.functions.messages import arrival_order, messages_in_place
+from tillstream.model import DATABASE_ERRORS, LOADED, MESSAGE, POSITION, PROCESSING_ERRORS, RAW_SUBJECT, conform
 from tillstream.operators import envelopes, quarantine
-from tillstream.operators.frames import decode_frames
+from tillstream.operators.frames import decode_frames, frame_schemas
 from tillstream.sources.jdbc import JdbcTable
 from tillstream.sources.registry import SchemaRegistry
-from tillstream.sources.tables import AppendTable, KeyedTable
+from tillstream.sources.tables import AppendTable, KeyedTable, RefusedRows
 from tillstream.sources.topics import Topics
 from tillstream.streaming.runner import Schedule, cached, start
 
-# More different fields than any database takes in one table point to a runaway writer.
-MAX_COLUMNS = 1000
+# The column that holds, as JSON, the fields for which a table has no more room.
+OVERFLOW = "field_overflow"
 
-# Names that can serve as they are: lower-case identifiers outside the loader's own prefixes.
-_PLAIN_NAME = re.compile("(?!msg_|field_)[a-z][a-z0-9_]*")
+# Names that can serve as they are: identifiers outside the loader's own prefixes.
+_PLAIN_NAME = re.compile("(?!msg_|field_)[a-z][a-z0-9_]*", re.IGNORECASE | re.ASCII)
 
 
 def refused_letters(screened: DataFrame, error_topic: str = DATABASE_ERRORS) -> DataFrame:
@@ -50,44 +41,55 @@ def load_envelopes(
     *,
     fixed_types: StructType = LOADED,
     error_topic: str = DATABASE_ERRORS,
+    keep_clashes: bool = False,
+    max_columns: int = 200,
 ) -> None:
-    """Upsert a batch of envelopes by transaction id, and quarantine those that cannot be loaded.
+    """Upsert a batch of envelopes by the table's key, and quarantine each one that cannot be loaded.
 
-    Each column takes its value from the key's last message that declares it. Newly declared
-    fields become columns. A message that gives a field of ``fixed_types`` another type is refused.
+    Each column takes its value from the key's last message that declares it, and newly declared
+    fields become columns. No message stops the load: it is refused if it is unsound, has no key,
+    gives a column another type, breaks a constraint of the table, or holds a value that the
+    database turns down.
+
+    :param fixed_types: the types that fields must have even while the table lacks their columns.
+    :param keep_clashes: put a field outside ``fixed_types`` whose type clashes with its column into a column
+        of its own, instead of refusing the message.
+    :param max_columns: the width at which the table stops growing. Further fields go to :data:`OVERFLOW`.
     """
-    screened = envelopes.screen(conform(messages, MESSAGE), fixed_types)
-    # Only refused messages need their bytes again, so the others are cached without them.
-    screened = screened.withColumn("msg_value", F.when(F.col("fault").isNotNull(), F.col("msg_value")))
-    with cached(screened):
-        loadable = screened.where(F.col("fault").isNull())
-        fields = _assign_columns(loadable, table.schema())
-        values = [
-            envelopes.field_value(name, ENVELOPE_TYPES[declared]).alias(column)
+    target = table.definition()
+    known = StructType([*target, *(field for field in fixed_types if field.name not in target.names)])
+    binding = [field for field in known if not keep_clashes or field.name in (*fixed_types.names, *table.key)]
+    screened = envelopes.screen(conform(messages, MESSAGE), StructType(binding), table.key)
+    with cached(screened.withColumn("fault", F.coalesce("fault", envelopes.violation(target)))) as screened:
+        sound = F.col("fault").isNull()
+        fields, outvoted, overflows = _assign_columns(
+            screened.where(sound), known, table.key, keep_clashes, max_columns
+        )
+        screened = _refuse(screened, envelopes.contradicts(outvoted), "column_conflict")
+        values = {
+            column: envelopes.field_value(name, envelopes.FIELD_TYPES[declared])
             for column, (name, declared) in fields.items()
-        ]
-        sets = {column: envelopes.declares(*field) for column, field in fields.items() if column != KEY}
-        if fields:
-            rows = loadable.select(*values, "field_names", "field_types", *POSITION)
-            table.upsert(rows, delivery, columns=list(fields), order=["msg_offset", "msg_partition"], sets=sets)
+        }
+        sets = {column: envelopes.declares(*field) for column, field in fields.items() if column not in table.key}
+        if overflows:
+            values[OVERFLOW] = envelopes.other_fields({name for name, _ in fields.values()})
+            sets[OVERFLOW] = F.isnotnull(OVERFLOW)
+
+        def upsert(loadable: DataFrame) -> None:
+            typed = (value.alias(column) for column, value in values.items())
+            rows = loadable.select(*typed, "field_names", "field_types", *POSITION)
+            table.upsert(rows, delivery, columns=list(values), order=["msg_offset", "msg_partition"], sets=sets)
+
+        if fields and (refused := _write_or_isolate(upsert, screened.where(sound))):
+            screened = _refuse(screened, F.xxhash64(*POSITION).isin(refused), "refused_by_table")
         topics.publish(refused_letters(screened, error_topic), delivery)
 
 
 def start_loading(
-    messages: DataFrame,
-    table: KeyedTable | JdbcTable,
-    topics: Topics,
-    schedule: Schedule,
-    *,
-    fixed_types: StructType = LOADED,
-    error_topic: str = DATABASE_ERRORS,
+    messages: DataFrame, table: KeyedTable | JdbcTable, topics: Topics, schedule: Schedule, **options
 ) -> StreamingQuery:
-    """Run :func:`load_envelopes` on a stream. The table is created if it is missing."""
-
-    def write(batch: DataFrame, delivery: str) -> None:
-        load_envelopes(batch, table, topics, delivery, fixed_types=fixed_types, error_topic=error_topic)
-
-    return start(messages, write, schedule)
+    """Run :func:`load_envelopes`, with its ``options``, on a stream. The table is created if it is missing."""
+    return start(messages, lambda batch, delivery: load_envelopes(batch, table, topics, delivery, **options), schedule)
 
 
 def start_appending(
@@ -101,19 +103,17 @@ def start_appending(
     error_topic: str = PROCESSING_ERRORS,
 ) -> StreamingQuery:
     """Append every sound frame of a stream to a table without a key, and quarantine the rest."""
-    versions = registry.versions(subject)
-    names = [field.name for field in versions[-1].fields]
-    sound = F.col("fault").isNull()
-    decoded = decode_frames(messages, versions).select(
-        *POSITION, *names, F.when(~sound, quarantine.decode_letter(error_topic)).alias("letter")
-    )
+    schemas, sound = frame_schemas(registry, subject), F.col("fault").isNull()
 
     def write(batch: DataFrame, delivery: str) -> None:
-        with cached(batch):
-            table.append(batch.where(F.col("letter").isNull()).select(*names), delivery)
-            topics.publish(batch.where(F.col("letter").isNotNull()).select(*POSITION, "letter.*"), delivery)
+        versions = schemas(batch)
+        names = [field.name for field in versions[-1].fields]
+        letter = F.when(~sound, quarantine.decode_letter(error_topic)).alias("letter")
+        with cached(decode_frames(batch, versions).select(*POSITION, *names, letter)) as decoded:
+            table.append(decoded.where(F.col("letter").isNull()).select(*names), delivery)
+            topics.publish(decoded.where(F.col("letter").isNotNull()).select(*POSITION, "letter.*"), delivery)
 
-    return start(decoded, write, schedule)
+    return start(messages, write, schedule)
 
 
 def start_inspection(letters: DataFrame, table: AppendTable | JdbcTable, schedule: Schedule) -> StreamingQuery:
@@ -121,27 +121,65 @@ def start_inspection(letters: DataFrame, table: AppendTable | JdbcTable, schedul
     return start(quarantine.inspect(letters), table.append, schedule)
 
 
-def _assign_columns(loadable: DataFrame, existing: StructType) -> dict[str, tuple[str, str]]:
-    """The column that each declared pair of field name and type goes to, in declared order.
+def _refuse(screened: DataFrame, condition: Column, fault: str) -> DataFrame:
+    return screened.withColumn("fault", F.coalesce("fault", F.when(condition, fault)))
+
 
-    A field normally gets its own name. If that is no plain lower-case identifier, or belongs to
-    a column of another type, it gets a derived name, so nothing is lost and nothing is retyped.
+def _assign_columns(
+    loadable: DataFrame, known: StructType, key: Collection[str], keep_clashes: bool, max_columns: int
+) -> tuple[dict[str, tuple[str, str]], dict[str, str], bool]:
+    """The field name and type behind each column of a batch, in declared order.
+
+    A field normally gets its own name, and otherwise a derived one. Of two types for a new field,
+    the one that arrived first holds; the second result has those winners. The third says whether
+    some fields found no room.
     """
+    layouts = loadable.groupBy("field_names", "field_types").agg(F.min(arrival_order()).alias("since"))
+    is_new = ~F.col("name").isin([*known.names, *key])
+    most = 2 * (max_columns + len(known))
     declared = (
-        loadable.select(F.posexplode(F.arrays_zip("field_names", "field_types")))
-        .groupBy("col.field_names", "col.field_types")
-        .agg(F.max("pos").alias("place"))
-        .orderBy("place", "field_names", "field_types")
-        .take(MAX_COLUMNS + 1)
+        layouts.select("since", F.posexplode(F.arrays_zip("field_names", "field_types")))
+        .groupBy(F.col("col.field_names").alias("name"), F.col("col.field_types").alias("kind"))
+        .agg(F.min("since").alias("since"), F.max("pos").alias("place"))
+        .orderBy(is_new, "since", "place", "name", "kind")
+        .take(most + 1)
     )
-    if len(declared) > MAX_COLUMNS:
-        raise ValueError(f"the batch declares more than {MAX_COLUMNS} different fields")
-    types = {field.name: envelopes.DECLARED_TYPES.get(field.dataType) for field in existing}
-    columns = {}
-    for name, declared_type, _ in declared:
+    types = {field.name: envelopes.declared_type(field.dataType) for field in known}
+    columns, outvoted, overflows = {}, {}, len(declared) > most
+    for name, kind, _, place in declared:
+        clashes = types.get(name, kind) != kind
+        if clashes and (not keep_clashes or name in key):
+            outvoted[name] = types[name]
+            continue
+        is_free = _PLAIN_NAME.fullmatch(name) and name.lower() not in map(str.lower, types)
         column = name
-        if not _PLAIN_NAME.fullmatch(name) or types.setdefault(name, declared_type) != declared_type:
-            checksum = zlib.crc32(f"{name}:{declared_type}".encode())
-            column = f"field_{re.sub('[^a-z0-9]+', '_', name.lower())}_{checksum:08x}"
-        columns[column] = (name, declared_type)
-    return columns
+        if clashes or not (name in types or name in key or is_free):
+            checksum = zlib.crc32(f"{name}:{kind}".encode())
+            column = f"field_{re.sub('[^a-z0-9]+', '_', name.lower())[:40]}_{checksum:08x}"
+        if column in types or column in key or len(types) < max_columns:
+            types[column], columns[column] = kind, (place, name, kind)
+        else:
+            overflows = True
+    if len(declared) > most and not keep_clashes:
+        outvoted = {name: kind for column, (_, name, kind) in columns.items() if column == name}
+    return {column: columns[column][1:] for column in sorted(columns, key=columns.get)}, outvoted, overflows
+
+
+def _write_or_isolate(write: Callable[[DataFrame], None], messages: DataFrame) -> list[int]:
+    """Write what the table takes, and return the hashes of the positions that it refuses.
+
+    A database does not say which row it refuses, so a refused set is halved until one message is
+    left. Ordered upserts give the same table in any number of parts.
+    """
+    mark, refused, parts = F.xxhash64(*POSITION), [], [messages]
+    while parts:
+        try:
+            write(part := parts.pop())
+        except RefusedRows:
+            low, high = part.agg(F.min(mark), F.max(mark)).first()
+            if low == high:
+                refused.append(low)
+            else:
+                middle = (low + high) // 2
+                parts += [messages.where(mark.between(*ends)) for ends in ((low, middle), (middle + 1, high))]
+    return refused
