@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillstream import model
 from tillstream.plans.catalog import jobs
@@ -20,7 +21,7 @@ from tillstream.sources.registry import SchemaRegistry
 from tillstream.sources.synthetic import as_submissions, synthesize
 from tillstream.sources.tables import AppendTable, KeyedTable
 from tillstream.sources.topics import FolderTopics, KafkaTopics, Topics
-from tillstream.streaming import alerting, ingest, loading, scoring
+from tillstream.streaming import alerting, ingest, loading, moving, scoring
 from tillstream.streaming.runner import Schedule
 
 _KAFKA = "kafka://"
@@ -54,10 +55,11 @@ class _Context:
         properties = json.loads(Path(path).read_text()) if path else {}
         return JdbcDatabase(self.spark, self.options.jdbc, properties, text_type=self.options.text_type)
 
-    def table(self, key: Sequence[str] = ()) -> JdbcTable | KeyedTable | AppendTable:
+    def table(self, key: Sequence[str] = (), name: str | None = None) -> JdbcTable | KeyedTable | AppendTable:
+        name = name or self.options.table
         if self.options.jdbc:
-            return JdbcTable(self.database(), self.options.table, key)
-        return KeyedTable(self.spark, self.options.table, key) if key else AppendTable(self.spark, self.options.table)
+            return JdbcTable(self.database(), name, key)
+        return KeyedTable(self.spark, name, key) if key else AppendTable(self.spark, name)
 
 
 def _generate(context: _Context) -> None:
@@ -91,7 +93,15 @@ def _alert(context: _Context) -> StreamingQuery:
 
 def _load(context: _Context) -> StreamingQuery:
     """Upsert envelopes into a keyed table, creating and widening it as needed."""
-    return loading.start_loading(context.source(), context.table([model.KEY]), context.topics(), context.schedule())
+    options = context.options
+    return loading.start_loading(
+        context.source(),
+        context.table(options.key),
+        context.topics(),
+        context.schedule(),
+        fixed_types=model.LOADED if options.key == [model.KEY] else StructType(),
+        keep_clashes=options.keep_clashes,
+    )
 
 
 def _append(context: _Context) -> StreamingQuery:
@@ -111,14 +121,31 @@ def _export(context: _Context) -> None:
     options, topics = context.options, context.topics()
     database = context.database() if options.jdbc else FolderDatabase(context.spark, options.dataset)
     if not options.marks:
-        export_database(database, topics, options.prefix)
+        export_database(database, topics, options.prefix, enveloped=options.envelopes)
         return
     for table in database.tables():
         cursor = Cursor(options.id_column, options.changed_column or ())
-        export = IncrementalExport(context.spark, topics, options.prefix + table, f"{options.marks}/{table}", cursor)
+        marks = f"{options.marks}/{table}"
+        export = IncrementalExport(context.spark, topics, options.prefix + table, marks, cursor, options.envelopes)
         export.poll(database.read(table))
 
 
+def _mirror(context: _Context) -> None:
+    """Copy tables into another database through topics of envelopes, each by a key of its own."""
+    options, keys = context.options, dict(copy.split("=") for copy in context.options.copy)
+    copies = {name: context.table(key.split(","), options.into + name) for name, key in keys.items()}
+    source = FolderDatabase(context.spark, options.dataset)
+    moving.mirror(source, copies, context.topics(), options.prefix, options.checkpoint)
+
+
+def _migrate(context: _Context) -> None:
+    """Fill a new keyed table with stored payments, a backlog of frames and new submissions, in that order."""
+    options, spark = context.options, context.spark
+    streams = (stream_parquet(spark, path, options.max_files) for path in (options.backlog, options.submissions))
+    stored, table = spark.read.parquet(options.stored), context.table([model.KEY])
+    moving.migrate(stored, *streams, context.registry(), context.topics(), table, options.checkpoint)
+
+
 def _run(context: _Context) -> None:
     """Run a job over a dataset folder, and write or show its result."""
     options = context.options
@@ -170,7 +197,9 @@ def _parser() -> argparse.ArgumentParser:
     alert = stage(_alert, model.RAW_TOPIC, registry=True)
     alert.add_argument("--format", choices=["frames", "json"], default="frames")
     alert.add_argument("--threshold", type=float, default=model.ALERT_THRESHOLD)
-    stage(_load, model.CLEAN_TOPIC, table=True)
+    load = stage(_load, model.CLEAN_TOPIC, table=True)
+    load.add_argument("--key", nargs="+", default=[model.KEY], help="the fields of the payload that identify a row")
+    load.add_argument("--keep-clashes", action="store_true", help="give a retyped extra field a column of its own")
     stage(_append, model.RAW_TOPIC, registry=True, table=True)
     stage(_inspect, model.APPLICATION_ERRORS, table=True)
 
@@ -178,9 +207,23 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--dataset", help="a folder of Parquet tables, if there is no --jdbc")
     export.add_argument("--prefix", required=True, help="what precedes the table's name in its topic's")
     export.add_argument("--marks", help="the folder that remembers how far each table has been published")
+    export.add_argument("--envelopes", action="store_true", help="send each row with its schema, for 'load'")
     export.add_argument("--id-column", default="id")
     export.add_argument("--changed-column", action="append", help="a time column that also marks edited rows as new")
 
+    mirror = command(_mirror, topics=True, jdbc=True)
+    mirror.add_argument("--dataset", required=True, help="the folder of Parquet tables to copy from")
+    mirror.add_argument("--copy", nargs="+", required=True, metavar="TABLE=KEY[,KEY]")
+    mirror.add_argument("--prefix", required=True, help="what precedes the table's name in its topic's")
+    mirror.add_argument("--into", default="", help="what precedes the table's name in its copy's folder or name")
+    mirror.add_argument("--checkpoint", required=True, help="where the loaders keep their read positions")
+
+    migrate = command(_migrate, topics=True, registry=True, jdbc=True)
+    for source in "stored", "backlog", "submissions":
+        migrate.add_argument(f"--{source}", required=True, help="a Parquet file or folder")
+    migrate.add_argument("--table", required=True, help="the new table's folder, or with --jdbc its name")
+    migrate.add_argument("--checkpoint", required=True, help="where the stages keep their read positions")
+
     run = command(_run)
     run.formatter_class = argparse.RawDescriptionHelpFormatter
     run.epilog = "\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())

@@ -19,11 +19,24 @@ from tillstream.plans import (
     quality,
     reports,
     sketches,
+    transfers,
     upkeep,
 )
 
 _MODULES = (
-    flow, exports, upkeep, letters, delivery, quality, reports, patterns, monitors, networks, sketches, learning
+    flow,
+    exports,
+    transfers,
+    upkeep,
+    letters,
+    delivery,
+    quality,
+    reports,
+    patterns,
+    monitors,
+    networks,
+    sketches,
+    learning,
 )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.json_values import json_object
 from tillstream.functions.messages import make_headers, message
+from tillstream.operators import envelopes
 from tillstream.sources.dataset import FolderDatabase
 from tillstream.sources.files import Location, unique_name
 from tillstream.sources.jdbc import JdbcDatabase
@@ -20,17 +21,27 @@ from tillstream.sources.topics import Topics
 Mark = Sequence[int | None]
 
 
-def row_messages(rows: DataFrame, topic: str, headers: Mapping[str, Column] | None = None) -> DataFrame:
-    """Each row as a JSON object, keyed by its first column."""
-    made = message(topic, rows.columns[0], json_object("*"), make_headers(headers) if headers else None)
+def row_messages(
+    rows: DataFrame, topic: str, headers: Mapping[str, Column] | None = None, enveloped: bool = False
+) -> DataFrame:
+    """Each row as a JSON object, or ``enveloped`` with its schema for the loader, keyed by its first column."""
+    value = envelopes.wrap(rows.schema) if enveloped else json_object("*")
+    made = message(topic, rows.columns[0], value, make_headers(headers) if headers else None)
     return rows.select(F.inline(F.array(made)))
 
 
-def export_database(database: FolderDatabase | JdbcDatabase, topics: Topics, prefix: str) -> list[str]:
-    """Copy each table that the database has now to the topic ``prefix + table``, and name the topics."""
-    tables = database.tables()
+def export_database(
+    database: FolderDatabase | JdbcDatabase,
+    topics: Topics,
+    prefix: str,
+    tables: Sequence[str] | None = None,
+    enveloped: bool = False,
+) -> list[str]:
+    """Copy ``tables``, by default all that the database has now, to the topics ``prefix + table``, and name those."""
+    tables = database.tables() if tables is None else tables
     if tables:
-        topics.publish(reduce(DataFrame.unionByName, (row_messages(database.read(t), prefix + t) for t in tables)))
+        copies = (row_messages(database.read(table), prefix + table, enveloped=enveloped) for table in tables)
+        topics.publish(reduce(DataFrame.unionByName, copies))
     return [prefix + table for table in tables]
 
 
@@ -70,8 +81,16 @@ class IncrementalExport:
     under the same name, so no row is skipped or sent twice even if the table has grown since.
     """
 
-    def __init__(self, spark: SparkSession, topics: Topics, topic: str, marks: str | Location, cursor: Cursor):
-        self.topics, self.topic, self.cursor = topics, topic, cursor
+    def __init__(
+        self,
+        spark: SparkSession,
+        topics: Topics,
+        topic: str,
+        marks: str | Location,
+        cursor: Cursor,
+        enveloped: bool = False,
+    ):
+        self.topics, self.topic, self.cursor, self.enveloped = topics, topic, cursor, enveloped
         self.marks = Location(spark, marks)
 
     def mark(self) -> Mark | None:
@@ -94,7 +113,7 @@ class IncrementalExport:
     def _publish_noted_range(self, table: DataFrame, headers: Mapping[str, Column] | None) -> None:
         state = self._state()
         rows = table.where(self.cursor.after(state["mark"]) & ~self.cursor.after(state["until"]))
-        self.topics.publish(row_messages(rows, self.topic, headers), state["delivery"])
+        self.topics.publish(row_messages(rows, self.topic, headers, self.enveloped), state["delivery"])
         self._store(mark=state["until"])
 
     def _state(self) -> dict:
