@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.common import as_column
@@ -12,8 +13,8 @@ from tillstream.model import ALERT_THRESHOLD, FLAG_THRESHOLD
 
 AMOUNT = "amount"
 
-# Amounts below this fit the decimal part of a reversible sum.
-_EXACT_BELOW = 1e15
+# A magnitude spans this many powers of ten. Magnitude 0 reaches from 0.001 to 100 billion.
+_MAGNITUDE_DIGITS, _DIGITS_BELOW_ONE = 14, 3
 
 
 def is_finite(amount: Column | str = AMOUNT) -> Column:
@@ -52,27 +53,46 @@ def spend(condition: Column | None = None) -> Column:
     return F.coalesce(F.sum(F.when(counted, F.col(AMOUNT))), F.lit(0.0))
 
 
-def reversible_spend() -> dict[str, Column]:
-    """A positive finite amount as columns whose sums stay exact when it is subtracted again.
+def magnitude(amount: Column) -> Column:
+    """Which of 46 ranges of size a finite amount lies in; 0 for ordinary amounts, zero and null.
 
     A double that is added and later subtracted leaves a residue, and an absurd amount wipes out
-    its neighbours. So ordinary amounts are carried as decimals, and absurd ones apart from them
-    with a count that tells when the last is gone. :func:`restore_spend` reads the sums back.
+    its neighbours. Within one magnitude, sums of :func:`in_units` are exact and can be undone.
     """
-    amount = F.col(AMOUNT)
-    oversized = finite_above(0) & (amount >= _EXACT_BELOW)
-    exact = F.when((amount > 0) & (amount < _EXACT_BELOW), amount).otherwise(0.0)
-    return {
-        "exact_spend": exact.cast("decimal(25,10)"),
-        "oversized_spend": F.when(oversized, amount).otherwise(0.0),
-        "oversized": F.when(oversized, 1).otherwise(0),
-    }
-
-
-def restore_spend() -> Column:
-    """The total held by summed :func:`reversible_spend` columns."""
-    oversized = F.when(F.col("oversized") > 0, F.col("oversized_spend")).otherwise(0.0)
-    return F.col("exact_spend").cast("double") + oversized
+    return F.coalesce(F.floor((F.log10(F.abs(amount)) + _DIGITS_BELOW_ONE) / _MAGNITUDE_DIGITS), F.lit(0))
+
+
+def in_units(amount: Column) -> Column:
+    """A finite amount as a decimal, in the unit of its :func:`magnitude`; 0 for null."""
+    return F.coalesce(amount / _unit(magnitude(amount)), F.lit(0.0)).cast("decimal(30,18)")
+
+
+def from_units(total: Column, of_magnitude: Column | int) -> Column:
+    return total.cast("double") * _unit(F.lit(of_magnitude))
+
+
+def _unit(of_magnitude: Column) -> Column:
+    return F.pow(10.0, of_magnitude * _MAGNITUDE_DIGITS)
+
+
+class ExactParts:
+    """A finite or null ``amount`` as one decimal column for each :func:`magnitude` that occurs in ``rows``."""
+
+    def __init__(self, rows: DataFrame, amount: Column):
+        occurring = {0, *(found for (found,) in rows.select(magnitude(amount)).distinct().collect())}
+        self._magnitudes = {f"_part{place}": found for place, found in enumerate(sorted(occurring))}
+        self.columns = {
+            name: in_units(F.when(magnitude(amount) == found, amount)) for name, found in self._magnitudes.items()
+        }
+
+    def restore(self, total: Callable[[str], Column] = F.col) -> Column:
+        """The double that the parts add up to; ``total`` gives the sum for each column's name."""
+        return sum((from_units(total(name), found) for name, found in self._magnitudes.items()), F.lit(0.0))
+
+
+def spent_amount() -> Column:
+    """The amount if it is positive and finite, and otherwise null."""
+    return F.when(finite_above(0), F.col(AMOUNT))
 
 
 def canonical_amount() -> Column:

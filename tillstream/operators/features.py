@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.amounts import finite_above, restore_spend, reversible_spend
+from tillstream.functions.amounts import ExactParts, finite_above, spent_amount
 from tillstream.functions.common import non_empty
 from tillstream.functions.times import DAY, HOUR
 from tillstream.model import CARD, KEY
@@ -26,7 +26,8 @@ def card_velocity(payments: DataFrame, row_id: str = KEY, with_day: bool = True)
     All come from strictly earlier payments by ``paid_us``. A row without a card or a time is a
     group of its own, and so has no past.
     """
-    daily = {"count_24h": F.lit(1), **reversible_spend()} if with_day else {}
+    spend = ExactParts(payments, spent_amount()) if with_day else None
+    daily = {"count_24h": F.lit(1), **spend.columns} if with_day else {}
     comparable = non_empty(CARD) & F.isnotnull("paid_us")
     rows = payments.withColumns(
         {
@@ -38,7 +39,7 @@ def card_velocity(payments: DataFrame, row_id: str = KEY, with_day: bool = True)
     )
     spans = {"count_1h": HOUR, **dict.fromkeys(daily, DAY)}
     summed = trailing_sums(rows, [CARD, "_alone"], "_time", row_id, spans, previous="_previous")
-    of_day = ["count_24h", restore_spend().alias("spend_24h")] if with_day else []
+    of_day = ["count_24h", spend.restore().alias("spend_24h")] if with_day else []
     since_previous = (F.col("_time") - F.col("_previous")).alias("since_previous_us")
     return summed.select(*payments.columns, "count_1h", *of_day, since_previous)
 

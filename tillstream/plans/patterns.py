@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.amounts import finite_above, is_finite_alert
+from tillstream.functions.amounts import ExactParts, finite_above, is_finite, is_finite_alert
 from tillstream.functions.common import empty_if_null, non_empty, null_if_empty
 from tillstream.functions.times import DAY, HOUR, MINUTE, utc_day
 from tillstream.model import ALERT_THRESHOLD, CARD, FLAG_THRESHOLD, KEY
@@ -212,16 +212,16 @@ def merchant_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_excess_refunds(payments: DataFrame) -> DataFrame:
     """Negative amounts that leave a card with more refunded by a merchant than it has paid there so far."""
     account = [CARD, "merchant"]
-    # Balances are exact decimals, so an amount too absurd to be one is left out.
-    used = payments.withColumn("booked", F.col("amount").try_cast("decimal(17,2)"))
-    used = used.where(non_empty(CARD) & non_empty("merchant") & F.isnotnull("booked"))
+    used = payments.where(non_empty(CARD) & non_empty("merchant") & is_finite())
     refunded = used.where(F.col("amount") < 0).select(*account).distinct()
     rows = dated(lookup(used, refunded, account, "left_semi"))
-    rows = materialize(rows.select(KEY, *account, "user_id", "amount", "booked", "paid_us"))
-    balances = Ordered.of(rows, account, _IN_TIME_ORDER).before(balance=total("booked")).rows
-    excess = -F.col("booked") - F.greatest("balance", F.lit(0))
+    rows = materialize(rows.select(KEY, *account, "user_id", "amount", "paid_us"))
+    booked = ExactParts(rows, F.col("amount"))
+    earlier = {name: total(part) for name, part in booked.columns.items()}
+    balances = Ordered.of(rows, account, _IN_TIME_ORDER).before(**earlier).rows
+    excess = F.least(-F.col("amount"), -booked.restore(lambda name: F.col(name) + booked.columns[name]))
     return balances.where(excess > 0).select(
-        KEY, "user_id", "merchant", "amount", F.col("balance").cast("double"), excess.cast("double").alias("excess")
+        KEY, "user_id", "merchant", "amount", booked.restore().alias("balance"), excess.alias("excess")
     )
 
 

@@ -13,12 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.amounts import (
     finite_amount,
+    from_units,
+    in_units,
     is_finite,
     is_finite_alert,
     is_flagged,
-    restore_spend,
-    reversible_spend,
+    magnitude,
     spend,
+    spent_amount,
 )
 from tillstream.functions.common import empty_if_null, non_empty
 from tillstream.functions.times import HOUR, MINUTE, floor_time
@@ -31,6 +33,7 @@ from tillstream.streaming.runner import Schedule, cached, start
 
 HOURLY_KEY = ("hour_start", "location")
 BURST_KEY = (CARD, "window_start")
+TOTALS_KEY = ("merchant", "magnitude")
 
 
 def hourly_totals(log: DataFrame) -> DataFrame:
@@ -105,13 +108,17 @@ def start_corrected_totals(
 
     ``current``, keyed by transaction id, remembers what each transaction contributes. A batch
     takes back the contributions that it replaces and adds its own, so only the merchants it
-    touches are rewritten. Read ``totals`` through :func:`merchant_totals`.
+    touches are rewritten. ``totals``, keyed by :data:`TOTALS_KEY`, keeps amounts of very different
+    size apart, so that taking one back is exact. Read it through :func:`merchant_totals`.
     """
-    measures = {"payments": F.lit(1), "alerts": F.when(is_finite_alert(), 1).otherwise(0), **reversible_spend()}
-    types = {"exact_spend": "decimal(38,10)", "oversized_spend": "double"}
+    measures = {
+        "payments": F.lit(1), "alerts": F.when(is_finite_alert(), 1).otherwise(0), "units": in_units(spent_amount())
+    }
+    types = {"units": "decimal(38,18)"}
 
     def contributions(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select("merchant", *((value * sign).alias(name) for name, value in measures.items()))
+        signed = ((value * sign).alias(name) for name, value in measures.items())
+        return rows.select("merchant", magnitude(spent_amount()).alias("magnitude"), *signed)
 
     def write(batch: DataFrame, delivery: str) -> None:
         latest = current_versions(batch)
@@ -121,8 +128,8 @@ def start_corrected_totals(
             replaced = newer.where(F.isnotnull("old")).select("old.*")
             changes = contributions(newer, 1).unionByName(contributions(replaced, -1))
             if totals.exists():
-                changes = changes.unionByName(totals.read(matching=changes.select("merchant")))
-            summed = changes.groupBy("merchant").agg(
+                changes = changes.unionByName(totals.read(matching=changes.select(*TOTALS_KEY)))
+            summed = changes.groupBy(*TOTALS_KEY).agg(
                 *(F.sum(n).cast(types.get(n, "bigint")).alias(n) for n in measures)
             )
             # The totals go first: they are derived from ``current`` as it was before this batch.
@@ -133,4 +140,7 @@ def start_corrected_totals(
 
 
 def merchant_totals(totals: KeyedTable) -> DataFrame:
-    return totals.read().select("merchant", "payments", "alerts", restore_spend().alias("spend"))
+    spend = F.sum(from_units(F.col("units"), F.col("magnitude"))).alias("spend")
+    return totals.read().groupBy("merchant").agg(
+        F.sum("payments").alias("payments"), F.sum("alerts").alias("alerts"), spend
+    )
