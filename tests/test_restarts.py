@@ -17,14 +17,14 @@ from tests.support import assert_same_rows, grouped, rows_of, without
 from tests.test_audits import reject_rates, timeouts
 from tests.test_flow import decoded_frames, loaded_table
 from tillstream.model import LOADED, conform
-from tillstream.plans import monitors
+from tillstream.plans import flow, monitors
 from tillstream.sources.commits import CommitLog
 from tillstream.sources.dataset import read_registry, stream_table
 from tillstream.sources.files import Location
 from tillstream.sources.registry import SchemaRegistry
 from tillstream.sources.tables import AppendTable, KeyedTable
 from tillstream.sources.topics import FolderTopics
-from tillstream.streaming import casework, loading, routing, scoring, totals
+from tillstream.streaming import alerting, casework, ingest, loading, routing, scoring, totals
 from tillstream.streaming.runner import Schedule
 
 LOG = "transaction_log"
@@ -78,6 +78,38 @@ def test_scoring_publishes_each_message_once(rig):
     assert sorted(map(plain.arrival, published)) == sorted(map(plain.arrival, rig.data["raw_transactions"]))
 
 
+@pytest.mark.parametrize(
+    ("table", "start"),
+    [
+        ("submissions", lambda rows, registry, *rest: ingest.start_ingest(rows, registry, *rest)),
+        ("raw_transactions", lambda rows, registry, *rest: alerting.start_frame_alerting(rows, registry, *rest)),
+        ("json_transactions", lambda rows, _, *rest: alerting.start_json_alerting(rows, *rest)),
+    ],
+    ids=["ingest", "frame_alerts", "json_alerts"],
+)
+def test_a_restarted_stage_publishes_what_one_run_does(rig, table, start):
+    def published(topics: FolderTopics) -> list[dict]:
+        names = [name.removeprefix("topic=") for name in topics.root.children()]
+        return without(rows_of(topics.read(*names)), "msg_time", "msg_value", "headers")
+
+    registry, at_once = read_registry(rig.spark, str(rig.data.folder)), FolderTopics(
+        rig.spark, str(rig.folder / "once")
+    )
+    rig.feed(lambda: start(rig.stream(table), registry, rig.topics, rig.schedule), table, parts=2)
+    start(rig.stream(table), registry, at_once, Schedule(str(rig.folder / "one-run"))).awaitTermination()
+    assert published(at_once)
+    assert_same_rows(published(rig.topics), published(at_once))
+
+
+def test_inspection(rig):
+    def start():
+        letters = rig.stream("dead_letters").where("topic = 'dlq_application_errors'")
+        return loading.start_inspection(letters, rig.appended("inspected"), rig.schedule)
+
+    rig.feed(start, "dead_letters", parts=2)
+    assert_same_rows(rows_of(rig.appended("inspected").read()), rig.data.run(flow.inspect_dead_letters))
+
+
 def test_scoring_does_not_start_without_a_schema(rig):
     with pytest.raises(LookupError):
         scoring.start_scoring(
@@ -121,7 +153,9 @@ def test_loading(rig):
     table = rig.keyed("table", "transaction_id")
     table.replace(rig.data.frame("processed_transactions"))
     rig.feed(
-        lambda: loading.start_loading(rig.stream("clean_transactions"), table, rig.topics, rig.schedule),
+        lambda: loading.start_loading(
+            rig.stream("clean_transactions"), table, rig.topics, rig.schedule, keep_clashes=True
+        ),
         "clean_transactions",
     )
     messages = rig.data["clean_transactions"]
@@ -149,7 +183,8 @@ def test_stages_that_run_side_by_side_pass_on_what_arrives(rig):
     finally:
         for stage in stages:
             stage.stop()
-    latest = {record["transaction_id"]: record for _, record, _ in decoded_frames(rig.data) if record}
+    as_appended = sorted(decoded_frames(rig.data), key=lambda frame: frame[0]["msg_partition"] > 0)
+    latest = {record["transaction_id"]: record for _, record, _ in as_appended if record}
     expected = [plain.pick(record, plain.SEVEN) for record in latest.values()]
     assert_same_rows(rows_of(table.read().select(*plain.SEVEN)), expected)
 
@@ -198,14 +233,14 @@ def test_reject_rates(rig):
 
 
 def test_corrected_totals(rig):
-    current, table = rig.keyed("current", "transaction_id"), rig.keyed("totals", "merchant")
+    current, table = rig.keyed("current", "transaction_id"), rig.keyed("totals", *totals.TOTALS_KEY)
     rig.feed(lambda: totals.start_corrected_totals(rig.stream(LOG), current, table, rig.schedule), LOG)
     assert_same_rows(rows_of(totals.merchant_totals(table)), rig.data.expected("stream_corrected_totals"))
 
 
 def test_alert_cases(rig):
-    cases = rig.keyed("cases", *casework.CASE_KEY)
-    rig.feed(lambda: casework.start_alert_cases(rig.stream(LOG), rig.appended("alerts"), cases, rig.schedule), LOG)
+    alerts, cases = rig.keyed("alerts", *casework.ALERT_KEY), rig.keyed("cases", *casework.CASE_KEY)
+    rig.feed(lambda: casework.start_alert_cases(rig.stream(LOG), alerts, cases, rig.schedule), LOG)
     assert_same_rows(rows_of(cases.read()), rig.data.expected("stream_alert_cases"))
 
 
@@ -233,11 +268,11 @@ def test_lateness_routing(rig):
 
 
 def test_delivery_timeouts(rig):
-    table = rig.keyed("timeouts", "submission_id")
+    seen, table = rig.keyed("seen", *routing.SIGHTING_KEY), rig.keyed("timeouts", *routing.TIMEOUT_KEY)
 
     def start():
         return routing.start_delivery_timeouts(
-            rig.stream("submissions"), rig.stream("json_transactions"), rig.appended("seen"), table, rig.schedule
+            rig.stream("submissions"), rig.stream("json_transactions"), seen, table, rig.schedule
         )
 
     rig.feed(start, "submissions", "json_transactions")
@@ -276,6 +311,19 @@ def test_alert_throttle(rig):
     assert not any("credit_card_num" in notice for notice in notices)
 
 
+def test_the_throttle_refuses_alerts_out_of_order(rig):
+    decisions, state = rig.appended("decisions"), rig.keyed("state", "user_id")
+    rig.data = {LOG: rig.data[LOG][::-1]}
+    with pytest.raises(Exception, match="id order"):
+        rig.feed(
+            lambda: casework.start_alert_throttle(rig.stream(LOG), decisions, state, rig.topics, rig.schedule),
+            LOG,
+            shuffle=False,
+            parts=2,
+        )
+    assert len(decisions.root.children()) == 1
+
+
 def test_a_user_who_is_never_quiet_is_notified_once_an_hour(spark, tiny_groups):
     alerts = spark.range(400).select(F.lit("busy").alias("user_id"), "id", (F.col("id") * 7).alias("logged_us"))
     assert {

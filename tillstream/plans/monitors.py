@@ -34,15 +34,15 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_delivery_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submissions that did not show up on the JSON topic within ten minutes."""
     work = Workspace(spark, data_dir, "delivery-timeouts")
-    timeouts = work.keyed_table("timeouts", ["submission_id"])
+    timeouts = work.keyed_table("timeouts", routing.TIMEOUT_KEY)
     routing.start_delivery_timeouts(
         work.stream(dataset.SUBMISSIONS),
         work.stream(dataset.JSON),
-        work.append_table("sightings"),
+        work.keyed_table("sightings", routing.SIGHTING_KEY),
         timeouts,
         work.schedule("timeouts"),
     ).awaitTermination()
-    return timeouts.read()
+    return timeouts.read().select("submission_id", KEY, "received_at")
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant totals in which a correction replaces the earlier version of its transaction."""
     work = Workspace(spark, data_dir, "corrected-totals")
-    table = work.keyed_table("totals", ["merchant"])
+    table = work.keyed_table("totals", totals.TOTALS_KEY)
     totals.start_corrected_totals(
         work.stream(dataset.LOG), work.keyed_table("current"), table, work.schedule("totals")
     ).awaitTermination()
@@ -85,7 +85,7 @@ def stream_alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "alert-cases")
     cases = work.keyed_table("cases", casework.CASE_KEY)
     casework.start_alert_cases(
-        work.stream(dataset.LOG), work.append_table("alerts"), cases, work.schedule("cases")
+        work.stream(dataset.LOG), work.keyed_table("alerts", casework.ALERT_KEY), cases, work.schedule("cases")
     ).awaitTermination()
     return cases.read()
 
@@ -95,7 +95,8 @@ def stream_alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir, "alert-throttle")
     decisions = work.append_table("decisions")
     casework.start_alert_throttle(
-        work.stream(dataset.LOG),
+        # The files of a stored log need not be in id order, so they are not cut into batches.
+        work.stream(dataset.LOG, whole_backlog=True),
         decisions,
         work.keyed_table("last_notices", ["user_id"]),
         work.topics,

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.amounts import finite_amount, is_finite_alert
+from tillstream.functions.cards import bare_card
 from tillstream.functions.common import floor_div, non_empty
 from tillstream.functions.json_values import json_object
 from tillstream.functions.messages import log_messages, message
 from tillstream.functions.times import HOUR, MINUTE
 from tillstream.model import ALERT, CARD, KEY
 from tillstream.operators.graphs import follow_chains
-from tillstream.operators.joins import last_per_key, lookup, lookup_small
+from tillstream.operators.joins import lookup, lookup_small, narrowed
 from tillstream.operators.ordered import Ordered, highest, nearest
 from tillstream.operators.scoring import dated
 from tillstream.sources.scratch import materialize
@@ -22,6 +23,7 @@ from tillstream.sources.topics import Topics
 from tillstream.streaming.runner import Schedule, cached, start
 
 CASE_KEY = ("user_id", "case_start")
+ALERT_KEY = ("user_id", "paid_us", KEY, "amount")
 NOTIFICATION_TOPIC = "alert_notifications"
 
 _NOVELTIES = {CARD: "new_card", "merchant": "new_merchant", "location": "new_location"}
@@ -48,9 +50,9 @@ def bundle_cases(alerts: DataFrame, gap: int) -> DataFrame:
 
 
 def start_alert_cases(
-    log: DataFrame, alerts: AppendTable, cases: KeyedTable, schedule: Schedule, gap: int = 30 * MINUTE
+    log: DataFrame, alerts: KeyedTable, cases: KeyedTable, schedule: Schedule, gap: int = 30 * MINUTE
 ) -> StreamingQuery:
-    """Keep ``cases``, keyed by :data:`CASE_KEY`, current. ``alerts`` is the job's memory of past alerts.
+    """Keep ``cases``, keyed by :data:`CASE_KEY`, current. ``alerts``, keyed by :data:`ALERT_KEY`, is the job's memory.
 
     The cases of the users in a batch are worked out anew, so an alert that comes weeks late can
     still move the start of a case or join two into one.
@@ -58,14 +60,15 @@ def start_alert_cases(
     arriving = dated(log.where(F.isnotnull(KEY) & non_empty("user_id") & is_finite_alert()))
 
     def write(batch: DataFrame, delivery: str) -> None:
-        new = alerts.append(batch.distinct(), delivery)
-        users = new.select("user_id").distinct()
-        changes = bundle_cases(lookup(alerts.read(batch.schema), users, ["user_id"], "left_semi"), gap)
+        new = materialize(batch.distinct())
+        alerts.upsert(new, delivery)
+        users = new.select("user_id")
+        changes = bundle_cases(alerts.read(matching=users), gap)
         if cases.exists():
             changes = changes.join(cases.read(matching=users).select(*CASE_KEY), list(CASE_KEY), "full")
         cases.upsert(changes, delivery, deleted=F.isnull("alerts"))
 
-    return start(arriving.select("user_id", KEY, "paid_us", "amount"), write, schedule)
+    return start(arriving.select(*ALERT_KEY), write, schedule)
 
 
 def assign_notices(alerts: DataFrame, quiet: int) -> DataFrame:
@@ -110,7 +113,10 @@ def start_alert_throttle(
     quiet: int = HOUR,
     topic: str = NOTIFICATION_TOPIC,
 ) -> StreamingQuery:
-    """Notify each user at most once in ``quiet`` microseconds. The log has to arrive in id order.
+    """Notify each user at most once in ``quiet`` microseconds.
+
+    A notice cannot be taken back, so each user's alerts have to arrive in id order from one
+    micro-batch to the next. A batch that breaks this ends the job before anything is written.
 
     ``decisions`` gets every alert with the notice that covers it. ``last_notices``, keyed by user,
     is the job's state, and is written last so that a replayed batch starts from the same state.
@@ -120,16 +126,24 @@ def start_alert_throttle(
     )
 
     def write(batch: DataFrame, delivery: str) -> None:
+        if last_notices.has_delivery(delivery):
+            return
         with cached(batch):
             rows = batch
             if last_notices.exists():
-                rows = rows.unionByName(last_notices.read(matching=batch.select("user_id")), allowMissingColumns=True)
+                state = materialize(last_notices.read(matching=batch.select("user_id")))
+                seen = lookup(batch, state.select("user_id", "seen_id"), ["user_id"], "inner")
+                if not seen.where(F.col("id") <= F.col("seen_id")).isEmpty():
+                    raise ValueError("an alert has arrived after a later one of its user; read the log in id order")
+                rows = rows.unionByName(state.drop("seen_id"), allowMissingColumns=True)
             decided = assign_notices(rows, quiet).where(F.isnotnull("amount"))
             decided = decisions.append(decided.withColumn("notified", F.col("id") == F.col("notice_id")), delivery)
-        notified = decided.where("notified")
-        topics.publish(log_messages(notified, message(topic, "user_id", json_object("id", *ALERT.names))), delivery)
-        latest = last_per_key(notified.select("user_id", "id", "logged_us"), ["user_id"], F.col("id"))
-        last_notices.upsert(latest, delivery)
+        notices = log_messages(decided.where("notified"), message(topic, "user_id", json_object("id", *ALERT.names)))
+        topics.publish(notices, delivery)
+        # Each notice is later than the one before, in id and in time.
+        newest = {name: F.max(F.when(F.col("notified"), F.col(name))).alias(name) for name in ("id", "logged_us")}
+        latest = decided.groupBy("user_id").agg(*newest.values(), F.max("id").alias("seen_id"))
+        last_notices.upsert(latest, delivery, sets={name: F.isnotnull(name) for name in newest})
 
     return start(alerts, write, schedule)
 
@@ -146,7 +160,7 @@ def summarize_history(payments: DataFrame) -> DataFrame:
 
 def check_history(alerts: DataFrame, history: DataFrame) -> DataFrame:
     """Alerts with their user's totals from :func:`summarize_history`, and what is new about them."""
-    history = lookup(history, alerts.select("user_id").distinct(), ["user_id"], "left_semi")
+    history = narrowed(history, alerts.select("user_id"))
     checked = lookup(alerts, history.where(F.isnull("field")).drop("field", "value"), ["user_id"])
     for field, name in _NOVELTIES.items():
         seen = history.where(F.col("field") == field).select(
@@ -163,7 +177,7 @@ def check_history(alerts: DataFrame, history: DataFrame) -> DataFrame:
 
 def start_history_check(log: DataFrame, payments: DataFrame, output: AppendTable, schedule: Schedule) -> StreamingQuery:
     """Append each alert with what ``payments``, as summarized at the start, knows about its user."""
-    history = materialize(summarize_history(payments))
+    history = materialize(summarize_history(payments).orderBy("user_id", "field", "value"))
 
     def write(batch: DataFrame, delivery: str) -> None:
         with cached(batch):
@@ -173,8 +187,9 @@ def start_history_check(log: DataFrame, payments: DataFrame, output: AppendTable
 
 
 def block_list(payments: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each card with confirmed fraud, and ``blocked_at``, the time of the first such verdict."""
-    frauds = payments.where(non_empty(CARD)).join(labels.where("confirmed_fraud AND reviewed_at IS NOT NULL"), KEY)
+    """Each card with confirmed fraud, without spaces and hyphens, and in ``blocked_at`` its first such verdict."""
+    cards = payments.select(KEY, bare_card(CARD).alias(CARD)).where(non_empty(CARD))
+    frauds = cards.join(labels.where("confirmed_fraud AND reviewed_at IS NOT NULL"), KEY)
     return frauds.groupBy(CARD).agg(F.min("reviewed_at").alias("blocked_at"))
 
 
@@ -186,4 +201,4 @@ def start_block_check(log: DataFrame, blocked: DataFrame, output: AppendTable, s
         hits = lookup_small(batch, blocked, [CARD], "inner").where(F.col("logged_at") > F.col("blocked_at"))
         output.append(hits.select("id", *ALERT.names, "blocked_at"), delivery)
 
-    return start(log, write, schedule)
+    return start(log.withColumn(CARD, bare_card(CARD)), write, schedule)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.common import floor_div
+from tillstream.functions.json_values import utf8_text
 from tillstream.functions.times import HOUR, MINUTE
 from tillstream.model import KEY, VALIDATION_ERRORS
 from tillstream.operators.joins import lookup
@@ -19,6 +20,9 @@ from tillstream.sources.tables import AppendTable, KeyedTable
 from tillstream.sources.topics import Topics
 from tillstream.streaming.runner import Schedule, cached, start
 
+SIGHTING_KEY = ("msg_key", "period", "earliest", "latest")
+TIMEOUT_KEY = (KEY, "submission_id")
+
 
 def start_first_deliveries(
     log: DataFrame, output: AppendTable, topics: Topics, schedule: Schedule, error_topic: str = VALIDATION_ERRORS
@@ -75,18 +79,18 @@ def unconfirmed(submissions: DataFrame, sightings: DataFrame, before: int, after
 def start_delivery_timeouts(
     submissions: DataFrame,
     messages: DataFrame,
-    sightings: AppendTable,
+    sightings: KeyedTable,
     timeouts: KeyedTable,
     schedule: Schedule,
     *,
     before: int = 2 * MINUTE,
     after: int = 10 * MINUTE,
 ) -> StreamingQuery:
-    """Keep ``timeouts``, keyed by submission id, equal to the submissions that no message has confirmed.
+    """Keep ``timeouts``, keyed by :data:`TIMEOUT_KEY`, equal to the submissions that no message has confirmed.
 
     A stream-to-stream outer join would need a watermark and drop late rows. Here a message that
-    is read late, but was sent in time, withdraws the timeout. ``sightings`` is the job's memory
-    of when each key was seen.
+    is read late, but was sent in time, withdraws the timeout. ``sightings``, keyed by
+    :data:`SIGHTING_KEY`, is the job's memory of when each key was seen.
     """
     submitted = ["submission_id", KEY, "received_at"]
     sent = messages.where(F.isnotnull("msg_key")).select("msg_key", F.unix_micros("msg_time").alias("sent_us"))
@@ -102,22 +106,14 @@ def start_delivery_timeouts(
             arrived = batch.where(F.isnotnull("submission_id")).select(*submitted).distinct()
             known = seen
             if sightings.exists():
-                known = known.unionByName(_relevant_sightings(sightings.read(seen.schema), arrived, before, after))
+                keys = arrived.select(F.col(KEY).cast("binary").alias("msg_key"))
+                known = known.unionByName(sightings.read(matching=keys))
             changes = unconfirmed(arrived, known, before, after).withColumn("withdrawn", F.lit(False))
             if timeouts.exists():
-                waiting = timeouts.read()
+                waiting = timeouts.read(matching=seen.select(utf8_text("msg_key").alias(KEY)))
                 withdrawn = waiting.join(unconfirmed(waiting, seen, before, after), "submission_id", "left_anti")
                 changes = changes.unionByName(withdrawn.withColumn("withdrawn", F.lit(True)))
             timeouts.upsert(changes, delivery, columns=submitted, deleted=F.col("withdrawn"))
-            sightings.append(seen, delivery)
+            sightings.upsert(seen, delivery)
 
     return start(events, write, schedule)
-
-
-def _relevant_sightings(sightings: DataFrame, submissions: DataFrame, before: int, after: int) -> DataFrame:
-    """The sightings that could confirm one of ``submissions``. The bounds let the scan skip older deliveries."""
-    received = F.unix_micros("received_at")
-    opens, closes = submissions.agg(F.min(received) - before, F.max(received) + after).first()
-    in_span = sightings.where((F.col("latest") >= F.lit(opens)) & (F.col("earliest") <= F.lit(closes)))
-    keys = submissions.select(F.col(KEY).cast("binary").alias("msg_key")).distinct()
-    return lookup(in_span, keys, ["msg_key"], "left_semi")
