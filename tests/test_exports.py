@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import plain
 from tests.plain import SEVEN, SIX, pick
 from tests.support import assert_same_rows, grouped, rows_of, without
+from tests.test_plans import plan_of
 from tillstream.plans import exports
 from tillstream.sources import dataset
 from tillstream.sources.exports import Cursor, IncrementalExport
@@ -73,7 +74,8 @@ def test_masked_extract(data):
     cards = {
         r["transaction_id"]: re.sub("[ -]", "", r["credit_card_num"] or "") for r in data["processed_transactions"]
     }
-    extract = data.run(exports.masked_extract)
+    # The secret is made up for the test.
+    extract = data.run(lambda spark, folder: exports.masked_extract(spark, folder, "test secret"))
     last_four = {key: card[-4:] if re.fullmatch("[0-9]{12,}", card) else None for key, card in cards.items()}
     expected = (
         pick(row, SIX) | {"card_last4": last_four[row["transaction_id"]]} for row in data["processed_transactions"]
@@ -84,6 +86,14 @@ def test_masked_extract(data):
     assert all(token is None if not card else card not in token for card, token in pairs)
 
 
+def test_the_secret_is_required_and_stays_out_of_the_plan(awkward_data, monkeypatch):
+    monkeypatch.delenv(exports.TOKEN_SECRET_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match="secret"):
+        awkward_data.run(exports.masked_extract)
+    plan = plan_of(exports.mask_cards(awkward_data.frame("processed_transactions"), "made up"), "extended")
+    assert "363636" not in plan and "5C5C5C" not in plan.upper()
+
+
 def test_tokens_follow_the_secret(awkward_data):
     def tokens(secret: str) -> set:
         masked = exports.mask_cards(awkward_data.frame("processed_transactions"), secret)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.common import non_empty
@@ -38,15 +39,17 @@ def last_four(card: Column) -> Column:
     return F.when(card.rlike(r"\A[0-9]{12,}\z"), F.right(card, F.lit(4)))
 
 
-def card_token(card: Column, secret: str) -> Column:
+def card_token(spark: SparkSession, card: Column, secret: str) -> Column:
     """HMAC-SHA256 of a :func:`bare_card`; null for an absent one.
 
     The digest is spelled in letters only, so it cannot contain or be taken for a card number.
+    The key enters as data and not as a literal, so that plans and event logs do not show it.
     """
     if not secret:
         raise ValueError("card tokens need a secret: unkeyed hashes of card numbers can be guessed")
     key = hashlib.sha256(secret.encode()).digest().ljust(64, b"\0")
-    inner_pad, outer_pad = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
+    pads = (pa.table({"pad": [bytes(byte ^ pad for byte in key)]}) for pad in (0x36, 0x5C))
+    inner_pad, outer_pad = (spark.createDataFrame(pad).scalar() for pad in pads)
     inner = F.unhex(F.sha2(F.concat(inner_pad, card.cast("binary")), 256))
     digest = F.sha2(F.concat(outer_pad, inner), 256)
     return F.when(non_empty(card), F.translate(digest, "0123456789", "ghijklmnop"))

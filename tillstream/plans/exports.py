@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,7 @@ TOPIC_PREFIX = "test-sqlite-jdbc-"
 DATABASE_TABLES = (dataset.PAYMENTS, dataset.LOG, dataset.LABELS)
 
 TOKEN_SECRET = "spark.tillstream.tokenSecret"
+TOKEN_SECRET_VARIABLE = "TILLSTREAM_TOKEN_SECRET"
 
 
 def _march(day: int) -> datetime:
@@ -148,22 +149,19 @@ def republish_as_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_cards(payments: DataFrame, secret: str) -> DataFrame:
     """Payments with the card number replaced by its last four digits and a keyed token."""
     card = bare_card(CARD)
-    return payments.select(
-        *ALERT.names, last_four(card).alias("card_last4"), card_token(card, secret).alias("card_token")
-    )
+    token = card_token(payments.sparkSession, card, secret)
+    return payments.select(*ALERT.names, last_four(card).alias("card_last4"), token.alias("card_token"))
 
 
 def masked_extract(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Write a copy of the keyed table without card numbers, for analysts.
 
-    The secret is the argument or else the session's ``spark.tillstream.tokenSecret``. A run with
-    neither is a trial: its tokens have the right form, but anybody could compute them.
+    It needs a secret: the argument, the session's ``spark.tillstream.tokenSecret``, or else the
+    environment variable TILLSTREAM_TOKEN_SECRET.
     """
-    secret = secret or spark.conf.get(TOKEN_SECRET, None)
-    if not secret:
-        logging.getLogger(__name__).warning("%s is not set: do not hand out this trial extract", TOKEN_SECRET)
+    secret = secret or spark.conf.get(TOKEN_SECRET, None) or os.environ.get(TOKEN_SECRET_VARIABLE, "")
     work = Workspace(spark, data_dir, "masked-extract")
-    return work.save("masked_payments", mask_cards(work.read(dataset.PAYMENTS), secret or "trial run"))
+    return work.save("masked_payments", mask_cards(work.read(dataset.PAYMENTS), secret))
 
 
 def archive(messages: DataFrame, folder: Location) -> DataFrame:
