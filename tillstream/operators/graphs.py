@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.common import ceil_div
-from tillstream.operators.joins import lookup
+from tillstream.operators.joins import lookup, narrowed
 from tillstream.session import shuffle_partitions, split_groups_above
-from tillstream.sources.scratch import materialize
+from tillstream.sources.scratch import materialize, new_workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,21 +56,29 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``links`` has distinct ``node, hub`` and ``sources`` distinct ``node``. The result has each
     reachable ``node`` with its ``hops`` and the lowest ``source`` at that distance. The search
-    passes through the hubs, so the nodes of a large hub are never paired with one another.
+    passes through the hubs, so the nodes of a large hub are never paired with one another. The
+    links are sorted once by either end, and a step with a small frontier reads only its own.
     """
     links = materialize(links)
-    levels = [materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))]
-    for hops in count(1):
-        hubs = lookup(links, levels[-1], ["node"], "inner").groupBy("hub").agg(F.min("source").alias("source"))
-        reached = lookup(links, hubs, ["hub"], "inner").select("node", F.lit(hops).alias("hops"), "source")
+    by_node, by_hub = (materialize(links.sortWithinPartitions(end)) for end in ("node", "hub"))
+    folder, levels = new_workspace(links.sparkSession, "search"), []
+
+    def keep(level: DataFrame) -> None:
+        written = folder.commit(f"level={len(levels)}", level)
+        levels.append(links.sparkSession.read.schema(level.schema).parquet(written.path))
+
+    keep(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
+    while not (frontier := levels[-1]).isEmpty():
+        leaving = lookup(narrowed(by_node, frontier.select("node")), frontier, ["node"], "inner")
+        hubs = leaving.groupBy("hub").agg(F.min("source").alias("source"))
+        reached = lookup(narrowed(by_hub, leaving.select("hub")), hubs, ["hub"], "inner")
+        reached = reached.select("node", F.lit(len(levels)).alias("hops"), "source")
         # A neighbour of the last level is new unless it lies in that level or the one before.
         for level in levels[-2:]:
             reached = reached.unionByName(level)
         best = reached.groupBy("node").agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-        levels.append(materialize(best.where(F.col("hops") == hops)))
-        if levels[-1].isEmpty():
-            files = [path for level in levels for path in level.inputFiles()]
-            return links.sparkSession.read.schema(levels[0].schema).parquet(*files)
+        keep(best.where(F.col("hops") == len(levels)))
+    return links.sparkSession.read.schema(frontier.schema).parquet(folder.path).drop("level")
 
 
 def follow_chains(starts: DataFrame, steps: DataFrame) -> DataFrame:
@@ -161,18 +169,20 @@ def core_numbers(graph: TwoSidedGraph, first_kind: str) -> DataFrame:
 
     Starting from degrees, each node takes the h-index of its neighbours' values until nothing
     changes (Montresor, De Pellegrini and Miorandi, 2013). The two kinds take turns. Values are
-    counted before they are ranked, and m edges allow only about 2√m different ones.
+    counted before they are ranked, and m edges allow only about 2√m different ones. A node that
+    has come down to 1 is settled and supports no higher core, so it leaves with all its edges.
     """
     descending = Window.partitionBy("to").orderBy(F.desc("core"))
 
     def h_index(values: DataFrame) -> DataFrame:
         counts = graph.send(values).groupBy("to", "to_shards", "core").count()
         supported = counts.withColumn("core", F.least("core", F.sum("count").over(descending)))
-        return supported.groupBy("to", "to_shards").agg(F.max("core")).toDF("id", "shards", "core")
+        return supported.groupBy("to", "to_shards").agg(F.max("core")).toDF("id", "shards", "core").where("core > 1")
 
-    values = graph.nodes.where(F.col("kind") == first_kind).select("id", "shards", F.col("degree").alias("core"))
-    previous_sum = -1
+    unsettled = graph.nodes.where((F.col("kind") == first_kind) & (F.col("degree") > 1))
+    values, previous_sum = unsettled.select("id", "shards", F.col("degree").alias("core")), -1
     # Values never rise, so an unchanged sum means that none has changed.
-    while (current_sum := values.agg(F.sum("core")).first()[0]) != previous_sum:
+    while (current_sum := values.agg(F.sum("core")).first()[0]) not in (previous_sum, None):
         previous_sum, values = current_sum, materialize(h_index(h_index(values)))
-    return materialize(values.unionByName(h_index(values)).drop("shards"))
+    higher = graph.nodes.select("id").join(values.unionByName(h_index(values)), "id", "left")
+    return materialize(higher.select("id", F.coalesce("core", F.lit(1)).alias("core")))

@@ -14,6 +14,7 @@ from tillstream.sources.scratch import materialize
 _HASHES_PER_BAND = 3
 _MISS_RATE = 0.002
 _CROWDED_ABOVE = 16
+_ROUNDING = 1e-9
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
@@ -35,12 +36,18 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     )
     buckets = materialize(_buckets(sets, members, threshold))
 
-    small, large = buckets.toDF("bucket", "small", "small_size"), buckets.toDF("bucket", "large", "large_size")
+    # The overlap that two sets need, and the most that is left from the member under which they meet.
+    needed = (F.col("small_size") + F.col("large_size")) * (threshold / (1 + threshold)) - _ROUNDING
+    within_reach = F.least(F.col("small_size") - F.col("small_rarer"), F.col("large_size") - F.col("large_rarer"))
+    # The smaller set of a pair needs a larger share of its members, so it is listed under fewer of them.
+    listed = F.col("rarer") <= F.col("size") * (1 - 2 * threshold / (1 + threshold)) + _ROUNDING
+    small = buckets.where(listed).toDF("bucket", "small", "small_size", "small_rarer")
     candidates = (
-        small.join(large, "bucket")
+        small.join(buckets.toDF("bucket", "large", "large_size", "large_rarer"), "bucket")
+        .where(within_reach >= needed)
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(F.col("small_size") >= threshold * F.col("large_size"))
-        .drop("bucket")
+        .drop("bucket", "small_rarer", "large_rarer")
         .distinct()
     )
     shared = (
@@ -58,14 +65,14 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
 
 
 def _buckets(sets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """The ``bucket, name, size`` under which sets meet their candidates.
+    """The ``bucket, name, size`` under which sets meet their candidates, and how many members are ``rarer``.
 
     A member that belongs to very many sets drags them all into one band bucket. Such a crowded
     bucket is not paired up. Its sets meet under their rarest members instead, which loses
     nothing: two similar sets always share one of those (the prefix filter of Chaudhuri, Ganti
-    and Kaushik, 2006), and a very common member is not among them.
+    and Kaushik, 2006, with the shorter index prefix and positional filter of Xiao et al., 2008).
     """
-    banded = sets.select(F.explode("bands").alias("bucket"), "name", "size")
+    banded = sets.select(F.explode("bands").alias("bucket"), "name", "size", F.lit(0).alias("rarer"))
     crowded = banded.groupBy("bucket").count().where(F.col("count") > _CROWDED_ABOVE).select("bucket")
     crowded_sets = materialize(lookup(banded, crowded, ["bucket"], "left_semi").select("name", "size").distinct())
     if crowded_sets.isEmpty():
@@ -73,7 +80,7 @@ def _buckets(sets: DataFrame, members: DataFrame, threshold: float) -> DataFrame
     popularity = members.groupBy("member").count()
     listed = materialize(lookup(lookup(members, crowded_sets, ["name"], "inner"), popularity, ["member"], "inner"))
     ranked = Ordered.of(listed, ["name"], ["count", "member"]).before(rarer=total(F.lit(1))).rows
-    prefixes = ranked.where(F.col("rarer") <= F.col("size") - F.floor(threshold * F.col("size")))
+    prefixes = ranked.where(F.col("rarer") <= F.col("size") * (1 - threshold) + _ROUNDING)
     return lookup(banded, crowded, ["bucket"], "left_anti").unionByName(
-        prefixes.select(F.xxhash64("member").alias("bucket"), "name", "size")
+        prefixes.select(F.xxhash64("member").alias("bucket"), "name", "size", "rarer")
     )
