@@ -85,12 +85,18 @@ def awkward_data(spark, awkward_folder):
     return Dataset(spark, awkward_folder)
 
 
+def dataset_folder(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of datasets")
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture
 def sample_data(spark):
     """A dataset large enough for statistical checks."""
     from tests.support import Dataset
 
-    return Dataset(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Dataset(spark, dataset_folder("sf0.01"))
 
 
 @pytest.fixture
@@ -100,4 +106,4 @@ def data(request, spark):
     if request.param == AWKWARD:
         request.getfixturevalue("tiny_groups")
         return request.getfixturevalue("awkward_data")
-    return Dataset(spark, Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return Dataset(spark, dataset_folder(request.param))

@@ -25,6 +25,9 @@ _BANDS = {
     "since_previous_us": (HOUR, [2 * MINUTE, 15 * MINUTE]),
 }
 
+# Until verdicts of both kinds exist, one payment in ten is taken for fraud.
+_PRIOR_COUNTS = "VALUES (0D, 9L), (1D, 1L) AS prior(label, count)"
+
 
 def _indicators() -> Column:
     """Whether each feature lies above each of its cuts."""
@@ -48,19 +51,25 @@ class FraudModel:
         """Learn from rows with a ``confirmed_fraud`` verdict, which are among those behind ``habits``.
 
         The bands allow a few thousand different examples at most. One pass counts them, and the
-        optimizer iterates over the counts, so its cost does not grow with the data.
+        optimizer iterates over the counts, so its cost does not grow with the data. Without
+        verdicts of both kinds there is nothing to learn, and every payment gets the same prior score.
         """
         banded = cls._banded(examples, habits, learned_from_these=True)
         counts = materialize(
             banded.groupBy("indicators", F.col("confirmed_fraud").cast("double").alias("label")).count()
         )
-        if counts.isEmpty():
-            raise ValueError("there are no verdicts to learn from")
+        if counts.select("label").distinct().count() < 2:
+            nothing = F.array_repeat(F.lit(0.0), sum(len(cuts) for _, cuts in _BANDS.values()))
+            counts = examples.sparkSession.sql(_PRIOR_COUNTS).withColumn("indicators", nothing)
         # A fixed order of summation makes the fit repeatable to the last digit.
         counts = counts.coalesce(1).sortWithinPartitions("indicators", "label")
         learner = LogisticRegression(weightCol="count", regParam=0.005, maxIter=30, tol=1e-4)
         return cls(learner.fit(counts.withColumn("features", array_to_vector("indicators"))), habits)
 
+    @property
+    def is_constant(self) -> bool:
+        return not self.regression.coefficients.numNonzeros()
+
     def score(self, payments: DataFrame, learned_from_these: bool = False) -> DataFrame:
         """Add ``score``, from 0 to 1."""
         banded = self._banded(payments, self.habits, learned_from_these)

@@ -139,7 +139,7 @@ def unify(letters: DataFrame) -> DataFrame:
     reason = (
         F.when((stage == "validation") & (F.array_size(codes) > 0), F.array_join(codes, ","))
         .when(stage == "application", js.string_only(js.member("document", "failure_reason")))
-        .when(stage.isin("sink", "decode"), header(REASON_HEADER))
+        .when(stage == "sink", header(REASON_HEADER))
     )
     return (
         open_letters(letters)

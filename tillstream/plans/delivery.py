@@ -14,7 +14,7 @@ from tillstream.functions.common import ceil_div, floor_div, once
 from tillstream.functions.times import DAY, HOUR, MINUTE, event_time, parse_utc_text, utc_day
 from tillstream.model import KEY, RAW_SUBJECT
 from tillstream.operators import envelopes
-from tillstream.operators.frames import decode_frames, frame_schema_id
+from tillstream.operators.frames import decode_frames, frame_schema_id, frame_schemas
 from tillstream.operators.joins import last_per_key, lookup, lookup_small
 from tillstream.operators.ordered import Ordered, highest, lowest, nearest, value_ranks
 from tillstream.operators.scoring import dated
@@ -63,8 +63,8 @@ def count_schema_usage(messages: DataFrame, versions: Sequence[RegisteredSchema]
 
 def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which schema versions writers use on the raw topic day by day, and how many of their frames decode."""
-    versions = dataset.read_registry(spark, data_dir).versions(RAW_SUBJECT)
-    return count_schema_usage(dataset.read_table(spark, data_dir, dataset.RAW), versions)
+    messages = dataset.read_table(spark, data_dir, dataset.RAW)
+    return count_schema_usage(messages, frame_schemas(dataset.read_registry(spark, data_dir), RAW_SUBJECT)(messages))
 
 
 def receipts(submissions: DataFrame, messages: DataFrame) -> DataFrame:
@@ -253,22 +253,29 @@ def scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_watermarks(log: DataFrame, delays: Sequence[int] = WATERMARK_DELAYS) -> DataFrame:
-    """For each delay, the dated rows whose event time is more than that behind the latest one logged before them.
+    """For each delay, the dated rows that ``withWatermark`` would drop if every row were a batch of its own.
 
-    That is the most that a watermark can drop, whatever the batch size. An event time after the
-    row's own arrival is wrong, and moves the watermark no further than to the arrival.
+    That is the most it can drop at any batch size. One payment dated in the future drags the
+    watermark along, so ``dropped_if_capped`` also shows the loss when event times are first
+    capped at the row's arrival.
     """
-    plausible = F.least("paid_us", F.unix_micros("logged_at")).alias("plausible_us")
-    timed = dated(log).select("id", "paid_us", plausible, is_finite_alert().alias("is_alert"))
-    arrivals = Ordered.of(timed, [], ["id"], sized_by=log).before(latest_us=highest("plausible_us")).rows
+    capped = F.least("paid_us", F.unix_micros("logged_at")).alias("capped_us")
+    timed = dated(log).select("id", "paid_us", capped, is_finite_alert().alias("is_alert"))
+    in_order = Ordered.of(timed, [], ["id"], sized_by=log)
+    arrivals = in_order.before(latest=highest("paid_us"), latest_capped=highest("capped_us")).rows
 
     def outcome(delay: int) -> Column:
-        dropped = F.col("latest_us") - F.col("paid_us") > delay
+        def behind(time: str, latest: str) -> Column:
+            # Spark keeps the watermark in milliseconds, and a row right on it is late.
+            return F.col(time) <= floor_div(latest, 1000) * 1000 - delay
+
+        dropped = behind("paid_us", "latest")
         return F.struct(
             F.lit(delay).cast("bigint").alias("delay_us"),
             F.count_if(dropped).alias("dropped"),
             F.count_if(dropped & F.col("is_alert")).alias("dropped_alerts"),
             F.try_divide(F.count_if(dropped), F.count("*")).alias("share"),
+            F.count_if(behind("capped_us", "latest_capped")).alias("dropped_if_capped"),
         )
 
     return arrivals.agg(F.array(*map(outcome, delays)).alias("outcomes")).select(F.inline("outcomes"))

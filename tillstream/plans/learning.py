@@ -43,6 +43,7 @@ def train_and_judge(payments: DataFrame, labels: DataFrame, folder: Location, ho
     """Train on the payments before a time and score the rest.
 
     ``folder`` gets the ``model``, the ``scores``, and the held-out ``quality`` beside that of both amount rules.
+    A model that had nothing to learn from appears there as ``constant_prior``.
     """
     inputs = model_inputs(payments)
     model = train(inputs, labels, folder / "model", before=hold_out_from)
@@ -50,7 +51,8 @@ def train_and_judge(payments: DataFrame, labels: DataFrame, folder: Location, ho
     scored = model.score(held_out, learned_from_these=True).select(KEY, "score", "amount")
     scored = payments.sparkSession.read.schema(scored.schema).parquet(folder.commit("scores", scored).path)
     is_alert = F.coalesce(is_finite_alert(), F.lit(False))
-    scorers = {"model": F.col("score"), "alert_rule": is_alert, "flag_rule": F.coalesce(is_flagged(), F.lit(False))}
+    name = "constant_prior" if model.is_constant else "model"
+    scorers = {name: F.col("score"), "alert_rule": is_alert, "flag_rule": F.coalesce(is_flagged(), F.lit(False))}
     folder.commit("quality", quality(with_verdicts(scored, labels).where(F.isnotnull("confirmed_fraud")), scorers))
     return scored.select(KEY, "score", is_alert.alias("is_alert"))
 

@@ -28,7 +28,7 @@ from tillstream.plans.workspace import Workspace
 from tillstream.sources import dataset
 from tillstream.sources.scratch import materialize
 from tillstream.sources.tables import KeyedTable
-from tillstream.sources.topics import Topics
+from tillstream.sources.topics import SOURCE_OFFSET_HEADER, Topics
 
 REPLAY_TOPIC = "replay_transactions"
 
@@ -71,6 +71,14 @@ def repair(letters: DataFrame) -> DataFrame:
     )
 
 
+def _not_yet_in(letters: DataFrame, published: DataFrame) -> DataFrame:
+    """The letters that ``published`` lacks, whether it holds them at their own position or has raised that."""
+    offsets = F.explode(F.array("msg_offset", header(SOURCE_OFFSET_HEADER).cast("bigint"))).alias("msg_offset")
+    return letters.join(
+        published.select("topic", "msg_partition", offsets, "msg_time"), [*_LETTER, "msg_time"], "left_anti"
+    )
+
+
 def replay(letters: DataFrame, topics: Topics, replay_topic: str = REPLAY_TOPIC) -> DataFrame:
     """Send repaired records to the replay topic and keep the other letters, unchanged, in quarantine.
 
@@ -85,7 +93,6 @@ def replay(letters: DataFrame, topics: Topics, replay_topic: str = REPLAY_TOPIC)
     replayed_before = topics.read(replay_topic).select(
         *(header(name).cast(MESSAGE[column].dataType).alias(column) for name, column in origin.items())
     )
-    kept_before = topics.read(VALIDATION_ERRORS, APPLICATION_ERRORS).select(*_LETTER)
     is_replayed = F.col("outcome") == "replayed"
 
     headers = make_headers({name: F.col(column) for name, column in origin.items()})
@@ -93,7 +100,8 @@ def replay(letters: DataFrame, topics: Topics, replay_topic: str = REPLAY_TOPIC)
     topics.publish(
         records.select(F.inline(F.array(message(replay_topic, KEY, js.json_object(*TRANSACTION.names), headers))))
     )
-    topics.publish(assessed.where(~is_replayed).join(kept_before, _LETTER, "left_anti").select(*letters.columns))
+    kept = assessed.where(~is_replayed).select(*letters.columns)
+    topics.publish(_not_yet_in(kept, topics.read(VALIDATION_ERRORS, APPLICATION_ERRORS)))
     return assessed.select(*_LETTER, "outcome", *(F.when(is_replayed, F.col(name)).alias(name) for name in ALERT.names))
 
 
@@ -108,7 +116,7 @@ def retry(letters: DataFrame, table: KeyedTable, topics: Topics) -> DataFrame:
     screened = envelopes.screen(letters.where(F.col("topic") == DATABASE_ERRORS), TRANSACTION)
     screened = materialize(screened.select(*letters.columns, "fault", *envelopes.field_values(TRANSACTION)))
     unusable = screened.where(F.isnotnull("fault")).select(*letters.columns)
-    topics.publish(unusable.join(topics.read(DATABASE_ERRORS), _LETTER, "left_anti"))
+    topics.publish(_not_yet_in(unusable, topics.read(DATABASE_ERRORS)))
 
     usable = screened.where(F.isnull("fault")).select(*TRANSACTION.names, *POSITION)
     stored = table.read().select(KEY, F.lit("skipped").alias("action"))
@@ -164,8 +172,8 @@ def redact_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.save("redacted_letters", redact(work.read(dataset.DEAD_LETTERS)))
 
 
-def root_causes(letters: DataFrame, most: int = 12) -> DataFrame:
-    """Count letters by cause. Beyond the ``most`` frequent causes, the rest are counted as ``other``.
+def count_causes(letters: DataFrame) -> DataFrame:
+    """Every cause with its number of letters, its first and last time, and an example without card numbers.
 
     A reason that names an error code belongs to the first code it names, whichever stage wrote
     it. Any other reason belongs to its own wording, less the numbers and quoted values in it.
@@ -180,31 +188,34 @@ def root_causes(letters: DataFrame, most: int = 12) -> DataFrame:
         wording = F.regexp_replace(wording, pattern, stand_in)
     unexplained = F.concat_ws(" ", F.lit("no reason recorded at stage"), F.coalesce("stage", F.lit("unknown")))
 
-    def summarize(rows: DataFrame, cause: Column) -> DataFrame:
-        return rows.groupBy(cause.alias("cause")).agg(
-            F.sum("letters").alias("letters"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.min(F.when(F.isnotnull("example"), F.struct(F.length("example"), "example")))["example"].alias("example"),
-        )
-
-    each = quarantine.unify(letters).withColumns(
+    stated = F.coalesce("reason", F.when(F.col("stage") == "decode", header(quarantine.REASON_HEADER)))
+    each = quarantine.unify(letters).withColumn("reason", stated).withColumns(
         {"letters": F.lit(1), "first_seen": F.col("rejected_at"), "last_seen": F.col("rejected_at"), "example": reason}
     )
-    causes = materialize(summarize(each, F.coalesce(code, null_if_empty(F.trim(wording)), unexplained)))
-    frequent = causes.orderBy(F.desc("letters"), "cause").limit(most).select("cause", F.col("cause").alias("named"))
-    grouped = summarize(causes.join(F.broadcast(frequent), "cause", "left"), F.coalesce("named", F.lit("other")))
-    share = F.col("letters") / causes.agg(F.sum("letters")).scalar()
-    return grouped.select(
-        "cause",
-        "letters",
-        share.alias("share"),
-        "first_seen",
-        "last_seen",
-        redact_cards(F.col("example")).alias("example"),
+    causes = _summarize(each, F.coalesce(code, null_if_empty(F.trim(wording)), unexplained))
+    return causes.withColumn("example", redact_cards(F.col("example")))
+
+
+def _summarize(rows: DataFrame, cause: Column) -> DataFrame:
+    return rows.groupBy(cause.alias("cause")).agg(
+        F.sum("letters").alias("letters"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.min(F.when(F.isnotnull("example"), F.struct(F.length("example"), "example")))["example"].alias("example"),
     )
 
 
-def dead_letter_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the failure reasons of all dead letters into a few root causes, each with an example."""
-    return root_causes(dataset.read_table(spark, data_dir, dataset.DEAD_LETTERS))
+def root_causes(causes: DataFrame, most: int | None = 12) -> DataFrame:
+    """:func:`count_causes` with shares. Beyond the ``most`` frequent causes, the rest are summed up as ``other``."""
+    shown = causes
+    if most is not None:
+        frequent = causes.orderBy(F.desc("letters"), "cause").limit(most).select("cause", F.col("cause").alias("named"))
+        shown = _summarize(causes.join(F.broadcast(frequent), "cause", "left"), F.coalesce("named", F.lit("other")))
+    share = F.col("letters") / causes.agg(F.sum("letters")).scalar()
+    return shown.select("cause", "letters", share.alias("share"), "first_seen", "last_seen", "example")
+
+
+def dead_letter_causes(spark: SparkSession, data_dir: str, most: int | None = 12) -> DataFrame:
+    """Write the table of all causes of dead letters, and return the ``most`` frequent, each with an example."""
+    work = Workspace(spark, data_dir, "letter-causes")
+    return root_causes(work.save("causes", count_causes(work.read(dataset.DEAD_LETTERS))), most)

@@ -1,4 +1,5 @@
-SELECT transaction_id, credit_card_num, user_id, amount, merchant, location, "timestamp", logged_at
+SELECT transaction_id, credit_card_num, user_id, amount, merchant, location, "timestamp", logged_at,
+       coalesce(modified_at > TIMESTAMP '2025-03-16', false) AS edited_later
 FROM (
     FROM processed_transactions
     UNION ALL BY NAME

@@ -14,7 +14,7 @@ from tillstream.functions.common import comma_list, translate
 from tillstream.functions.messages import arrival_order
 from tillstream.model import ALERT_THRESHOLD, FLAG_THRESHOLD, KEY, POSITION, RAW_SUBJECT, TRANSACTION, VALIDATION_ERRORS
 from tillstream.operators import envelopes, quarantine
-from tillstream.operators.frames import decode_frames
+from tillstream.operators.frames import decode_frames, frame_schemas
 from tillstream.operators.joins import last_per_key
 from tillstream.operators.ordered import Ordered, nearest, total
 from tillstream.operators.records import VALUE_FIELDS, content, current_versions
@@ -92,10 +92,12 @@ def transaction_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore(payments: DataFrame, log: DataFrame, moment: datetime) -> DataFrame:
     """``payments`` with the log rows that were visible at ``moment`` merged in; ``logged_at`` marks those.
 
-    A log row that was edited in place afterwards comes with its edited values, since the log keeps no others.
+    A log row that was edited in place afterwards comes with its edited values, since the log keeps
+    no others. ``edited_later`` marks it, so that somebody can check it.
     """
-    visible = log.where(F.col("logged_at") <= moment).select("id", *TRANSACTION.names, "logged_at")
-    untouched = payments.join(visible.select(KEY).distinct(), KEY, "left_anti")
+    edited_later = F.coalesce(F.col("modified_at") > moment, F.lit(False)).alias("edited_later")
+    visible = log.where(F.col("logged_at") <= moment).select("id", *TRANSACTION.names, "logged_at", edited_later)
+    untouched = payments.join(visible.select(KEY).distinct(), KEY, "left_anti").withColumn("edited_later", F.lit(False))
     return untouched.unionByName(current_versions(visible).drop("id"), allowMissingColumns=True)
 
 
@@ -127,8 +129,8 @@ def find_stale_alerts(
 
 def stale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that a later correction has overtaken. Alerting never withdraws them, so somebody has to."""
-    versions = dataset.read_registry(spark, data_dir).versions(RAW_SUBJECT)
-    return find_stale_alerts(dataset.read_table(spark, data_dir, dataset.RAW), versions)
+    messages = dataset.read_table(spark, data_dir, dataset.RAW)
+    return find_stale_alerts(messages, frame_schemas(dataset.read_registry(spark, data_dir), RAW_SUBJECT)(messages))
 
 
 def reconcile(messages: DataFrame, payments: DataFrame) -> DataFrame:
