@@ -23,7 +23,9 @@ def prose(chance: random.Random, language: str, words: int) -> str:
     parts = []
     while words > 0:
         length = min(words, chance.randint(5, 14))
-        sentence = " ".join("".join(chance.choices(_SYLLABLES[language], k=chance.randint(1, 3))) for _ in range(length))
+        sentence = " ".join(
+            "".join(chance.choices(_SYLLABLES[language], k=chance.randint(1, 3))) for _ in range(length)
+        )
         parts.append(sentence.capitalize() + "." + chance.choice("  \n"))
         words -= length
     return "".join(parts).strip()

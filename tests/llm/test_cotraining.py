@@ -33,6 +33,8 @@ def test_unlabelled_documents_and_odd_rows(corpus, labels, odd):
 
 def test_without_both_labels_every_document_gets_the_prior(odd, nothing, labels):
     described = describe(odd)
-    assert {(row["score"], row["kept"]) for row in rows_of(score_quality(described, co_train(described, labels.limit(0))))} == {(0.5, True)}
+    assert {
+        (row["score"], row["kept"]) for row in rows_of(score_quality(described, co_train(described, labels.limit(0))))
+    } == {(0.5, True)}
     empty = describe(nothing)
     assert score_quality(empty, co_train(empty, labels)).count() == 0

@@ -55,7 +55,9 @@ def counted(training: list, rows: list) -> list[dict]:
     for doc_id, text, *_ in rows:
         own = [counts[token] for token in [*plain.lower_words(text), None]]
         score = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in own)
-        expected.append({"doc_id": doc_id, "n_tokens": len(own), "n_known": sum(map(bool, own)), "unigram_score": score})
+        expected.append(
+            {"doc_id": doc_id, "n_tokens": len(own), "n_known": sum(map(bool, own)), "unigram_score": score}
+        )
     return expected
 
 

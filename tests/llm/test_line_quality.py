@@ -41,7 +41,13 @@ def test_training_learns_that_labels_come_in_runs():
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "a ", "é# ", "b\n", "\n", "\t"]), max_size=40).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(
+        st.lists(st.sampled_from(["a ", "a ", "a ", "é# ", "b\n", "\n", "\t"]), max_size=40).map("".join),
+        min_size=1,
+        max_size=4,
+    )
+)
 def test_repeated_windows_and_lines_are_exact(texts):
     lines = line_quality.measure_lines(pa.array(texts))
     for name, values in ("n_repeat_words", lines.repeat_words), ("n_dup_lines", lines.is_duplicate):

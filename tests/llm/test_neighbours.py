@@ -21,7 +21,7 @@ def brute_force(queries: list, rows: list, k: int) -> list[tuple]:
         for found, right in usable(rows):
             if found != query:
                 scores = best.setdefault(query, {})
-                scores[found] = max(scores.get(found, -math.inf), math.sumprod(left, right) if len(left) == len(right) else sum(a * b for a, b in zip(left, right)))
+                scores[found] = max(scores.get(found, -math.inf), sum(a * b for a, b in zip(left, right)))
     ranked = {query: sorted(scores.items(), key=lambda pair: (-pair[1], pair[0]))[:k] for query, scores in best.items()}
     return sorted((query, rank, *pair) for query, pairs in ranked.items() for rank, pair in enumerate(pairs, 1))
 
@@ -41,7 +41,9 @@ def test_the_bounds_hold_and_are_tight_at_any_scale():
     vectors = chance.normal(size=(200, 1500)) * 10.0 ** chance.integers(-30, 30, (200, 1))
     codes = Quantized.of(np.arange(200), vectors)
     lower, upper = product_bounds(codes, codes)
-    assert codes.codes.dtype == np.int8 and (lower <= vectors @ vectors.T).all() and (vectors @ vectors.T <= upper).all()
+    assert codes.codes.dtype == np.int8 and (lower <= vectors @ vectors.T).all() and (
+        vectors @ vectors.T <= upper
+    ).all()
     assert ((upper - lower) / np.outer(codes.length, codes.length)).max() < 0.06
 
 

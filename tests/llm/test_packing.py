@@ -42,8 +42,12 @@ def test_odd_rows_come_back_from_their_pieces(odd, nothing):
         for piece in pieces
         for at, token in enumerate(np.frombuffer(piece["ids"], "<u4").tolist())
     ]
-    documents = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]) for doc_id, text, *_ in odd_rows()]
-    assert sorted(placed) == sorted((repr(n), len(ids), at, token) for n, ids in documents for at, token in enumerate(ids))
+    documents = [
+        (doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]) for doc_id, text, *_ in odd_rows()
+    ]
+    assert sorted(placed) == sorted(
+        (repr(n), len(ids), at, token) for n, ids in documents for at, token in enumerate(ids)
+    )
     for sequence in grouped(pieces, lambda piece: piece["sequence_id"]).values():
         sequence.sort(key=lambda piece: piece["offset"])
         ends = np.cumsum([piece["length"] for piece in sequence]).tolist()

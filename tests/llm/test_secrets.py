@@ -52,16 +52,24 @@ def test_secrets_are_masked_and_look_alikes_stay(spark, scanner):
 
 def test_findings_point_at_the_values_and_the_path_counts(spark, scanner):
     text = " ".join("".join(parts) for parts in SECRETS)
-    rows = [(1, text, "web"), (1, text, "web"), (2, "password=admin2024", ".env"), (3, "password=admin2024", "tests/a.py")]
-    found = rows_of(secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), scanner))
+    rows = [
+        (1, text, "web"), (1, text, "web"), (2, "password=admin2024", ".env"), (3, "password=admin2024", "tests/a.py")
+    ]
+    found = rows_of(
+        secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), scanner)
+    )
     spans = sorted((row["start"], row["length"]) for row in found if row["doc_id"] == 1)
     assert [text[start : start + length] for start, length in spans] == [value for _, value, _ in SECRETS]
     assert {row["doc_id"]: row["is_secret"] for row in found} == {1: True, 2: True, 3: False}
 
 
 def test_held_out_findings(spark, scanner):
-    findings = starter_findings(spark, 30, seed=99).selectExpr("before || candidate || after AS text", "path AS source", "is_secret")
-    judged = rows_of(findings.select("is_secret", secrets.redact(scanner, "text", "source")["n_secrets"].alias("found")))
+    findings = starter_findings(spark, 30, seed=99).selectExpr(
+        "before || candidate || after AS text", "path AS source", "is_secret"
+    )
+    judged = rows_of(
+        findings.select("is_secret", secrets.redact(scanner, "text", "source")["n_secrets"].alias("found"))
+    )
     assert sum(row["is_secret"] == (row["found"] > 0) for row in judged) >= 0.9 * len(judged)
 
 

@@ -27,7 +27,9 @@ def clustered_fingerprints() -> set[int]:
 @pytest.mark.parametrize(("distance", "cell_size"), [(2, 2), (3, 100), (0, 1000)])
 def test_the_index_loses_no_link_and_adds_none(spark, distance, cell_size):
     values = clustered_fingerprints()
-    links = hamming_links(spark.createDataFrame([(value,) for value in values], "fingerprint long"), distance, cell_size)
+    links = hamming_links(
+        spark.createDataFrame([(value,) for value in values], "fingerprint long"), distance, cell_size
+    )
     groups = grouped(rows_of(connected_components(links)), lambda row: row["component"]).values()
     expected = {group for group in plain.components(values, distance) if len(group) > 1}
     assert {frozenset(row["node"] for row in group) for group in groups} == expected

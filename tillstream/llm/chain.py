@@ -47,9 +47,9 @@ def _normalized(pairs: np.ndarray) -> np.ndarray:
 
 
 def fit_chain(features: np.ndarray, labels: np.ndarray, prior: Chain, pull: float = 1.0, steps: int = 150) -> Chain:
-    """Maximize the conditional likelihood of ``labels[sequence, line]``, less ``pull`` / 2 times the squared distance to ``prior``.
+    """Maximize the conditional likelihood of ``labels[sequence, line]`` under a normal prior around ``prior``.
 
-    The steps are those of resilient propagation, which needs no scaling of the features.
+    ``pull`` is the prior's precision. The steps are those of resilient propagation, which needs no scaling.
     """
     observed = np.bincount((2 * labels[:, :-1] + labels[:, 1:]).ravel(), minlength=4)
     centre = np.concatenate([prior.weights, prior.moves.ravel()])

@@ -100,7 +100,9 @@ def describe(
     buckets = F.array(*(F.pmod(F.xxhash64(F.lit(name), name), F.lit(_ORIGIN_BUCKETS)) for name in origin_cols))
     rows = docs.select(F.col(id_col).alias("id"), measured.alias("of"), buckets.cast("array<int>").alias("origins"))
     origin = F.array(*(F.array_contains("origins", bucket).cast("float") for bucket in range(_ORIGIN_BUCKETS)))
-    return materialize(rows.select(F.col("id").alias(id_col), "of.content", F.concat("of.layout", origin).alias("page")))
+    return materialize(
+        rows.select(F.col("id").alias(id_col), "of.content", F.concat("of.layout", origin).alias("page"))
+    )
 
 
 def _measure(texts: pa.Array) -> list[pa.Array]:
@@ -116,7 +118,9 @@ def _measure(texts: pa.Array) -> list[pa.Array]:
 
     own_words = pair_numbers(text_of_word, numbers)
     own_pairs = pair_numbers(own_words, np.roll(own_words, 1) * (np.diff(text_of_word, prepend=-1) == 0))
-    wording = [is_repeat(own_words), is_repeat(own_pairs), np.diff(own_words, prepend=-1) == 0, np.diff(offsets)[numbers] > 5]
+    wording = [
+        is_repeat(own_words), is_repeat(own_pairs), np.diff(own_words, prepend=-1) == 0, np.diff(offsets)[numbers] > 5
+    ]
     content = [
         shares(hashes, _WORD_BUCKETS),
         shares(data[offsets[1:] - 1] % 37, _ENDING_BUCKETS),
@@ -183,7 +187,9 @@ def _most_confident(
     rows: DataFrame, models: dict[str, Linear], id_col: str, quota: list[int], confidence: float
 ) -> pa.Table:
     """Both views of the documents that each ``teacher`` view is surest of, at most ``quota[label]`` per ``label``."""
-    verdicts = [F.struct(F.lit(view).alias("teacher"), model.column(view).alias("odds")) for view, model in models.items()]
+    verdicts = [
+        F.struct(F.lit(view).alias("teacher"), model.column(view).alias("odds")) for view, model in models.items()
+    ]
     judged = rows.select(F.col(id_col).alias("id"), *VIEWS, F.inline(F.array(*verdicts)))
     sure = judged.where(F.abs("odds") >= float(np.log(confidence / (1 - confidence))))
     sure = sure.withColumn("label", (F.col("odds") > 0).cast("int"))
@@ -204,13 +210,17 @@ def _calibrated(model: Linear, features: np.ndarray, labels: np.ndarray) -> Line
     return Linear(model.weights * scaling.weights[0], model.bias * scaling.weights[0] + scaling.bias)
 
 
-def score_quality(described: DataFrame, model: QualityModel, id_col: str = "doc_id", threshold: float = 0.5) -> DataFrame:
+def score_quality(
+    described: DataFrame, model: QualityModel, id_col: str = "doc_id", threshold: float = 0.5
+) -> DataFrame:
     """For every row of :func:`describe`, repeats included: the id, each view's probability, ``score`` and ``kept``."""
 
     def probability(log_odds: Column) -> Column:
         return 1 / (1 + F.exp(-log_odds))
 
-    odds = described.select(F.col(id_col).alias("id"), F.array(*(model.views[view].column(view) for view in VIEWS)).alias("odds"))
+    odds = described.select(
+        F.col(id_col).alias("id"), F.array(*(model.views[view].column(view) for view in VIEWS)).alias("odds")
+    )
     score = probability(model.combination.column("odds"))
     each = [probability(F.col("odds")[place]).alias(f"{view}_score") for place, view in enumerate(VIEWS)]
     return odds.select(F.col("id").alias(id_col), *each, score.alias("score"), (score >= threshold).alias("kept"))

@@ -55,7 +55,7 @@ def hamming_links(fingerprints: DataFrame, distance: int, cell_size: int = 32_76
 
 
 def _cells(fingerprints: DataFrame, shifts: list[int], count: int, cell_size: int) -> DataFrame:
-    """For each rotation, the runs of ``cell_size`` in Gray order, numbered in ``node``. Dense regions get more cells."""
+    """For each rotation, the runs of ``cell_size`` in Gray order, numbered in ``node``; a dense region has many."""
     rotated = F.expr("shiftleft(fingerprint, shift) | IF(shift = 0, 0L, shiftrightunsigned(fingerprint, 64 - shift))")
     rows = fingerprints.select("fingerprint", F.explode(F.lit(shifts)).alias("shift"))
     rows = rows.select("shift", rotated.alias("code"), rotated.alias("rank"))
@@ -137,7 +137,9 @@ def close_pairs(
             waiting += [(level - 1, a[at : at + _PAIRS_AT_ONCE], b[at : at + _PAIRS_AT_ONCE]) for at in portions]
 
 
-def _spanning_forest(left: np.ndarray, right: np.ndarray, shift: int, distance: int, leading: np.uint64) -> pa.RecordBatch:
+def _spanning_forest(
+    left: np.ndarray, right: np.ndarray, shift: int, distance: int, leading: np.uint64
+) -> pa.RecordBatch:
     """An edge to each linked fingerprint from the smallest one that it reaches within these two cells."""
     codes = np.concatenate([left, right])
     unrotated = codes >> np.uint64(shift) | codes << np.uint64(-shift % 64)

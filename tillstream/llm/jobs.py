@@ -87,7 +87,9 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text", "lang")
     profiles = language_id.fit_language_profiles(spread(docs.where(~_held_out(4))))
     found = spread(docs.drop("lang")).select("doc_id", language_id.identify(profiles, "text").alias("found"))
-    return found.select("doc_id", _held_out(4).alias("held_out"), F.col("found.language").alias("lang_pred"), "found.score")
+    return found.select(
+        "doc_id", _held_out(4).alias("held_out"), F.col("found.language").alias("lang_pred"), "found.score"
+    )
 
 
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

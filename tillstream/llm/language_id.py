@@ -118,7 +118,8 @@ def identify(profiles: LanguageProfiles, text: Column | str) -> Column:
 
     def compute(texts: pa.Array) -> list:
         best, scores = np.full(len(texts), -1), np.zeros(len(texts))
-        for part in arrays.slices(arrays.byte_lengths(texts), _CHARS_AT_ONCE, _TEXTS_AT_ONCE) if profiles.languages else ():
+        parts = arrays.slices(arrays.byte_lengths(texts), _CHARS_AT_ONCE, _TEXTS_AT_ONCE)
+        for part in parts if profiles.languages else ():
             rows = np.arange(part.stop - part.start)
             vectors = bundle(texts[part], rows, np.ones(len(rows)), dimensions, profiles.seed)
             lengths = np.linalg.norm(vectors, axis=1)

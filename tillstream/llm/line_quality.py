@@ -155,7 +155,9 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = np.flatnonzero(place % _RUN_LINES == 0)
             owner = batch[part].take(owners(lines.per_text)[starts])
             features = arrays.lists_of(lines.features.ravel(), np.diff(starts, append=len(place)) * len(PRIOR.weights))
-            yield pa.record_batch({"draw": owner["draw"], "place": place[starts], "label": owner["label"], "features": features})
+            yield pa.record_batch(
+                {"draw": owner["draw"], "place": place[starts], "label": owner["label"], "features": features}
+            )
 
 
 def assess(

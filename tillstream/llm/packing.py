@@ -22,7 +22,9 @@ from tillstream.llm import arrays
 from tillstream.llm.frames import bucket_count, for_texts, text_bytes
 from tillstream.llm.vocabulary import Vocabulary
 
-_PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, context long, step_id long, rank long"
+_PIECE = (
+    "start long, length long, doc_tokens long, sequence_id long, offset long, context long, step_id long, rank long"
+)
 _ROW_BYTES = 64
 
 

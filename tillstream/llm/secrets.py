@@ -31,7 +31,10 @@ DICTIONARY = (
 ).split()
 
 # The most frequent letter pairs of Western European languages.
-_COMMON_PAIRS = "al an ar as at be ch co de ea ed ei en er es ge ha he ie in io is it la le me nd ne ng nt on or os ou re se st te th ti to ue un"
+_COMMON_PAIRS = (
+    "al an ar as at be ch co de ea ed ei en er es ge ha he ie in io is it "
+    "la le me nd ne ng nt on or os ou re se st te th ti to ue un"
+)
 
 _SECRET_WORD = "key|token|secret|password|passwd|passphrase|pwd|pass|auth|bearer|credentials?"
 _HARMLESS_WORD = r"sha\d*|md5|hash|digest|checksum|commit|revision|etag|integrity|uuid|\bid|_id|public|fingerprint"
@@ -102,8 +105,8 @@ class SecretScanner:
             name, threshold, low, high = tree
             return f"IF(one.{name} <= {threshold!r}D, {vote(low)}, {vote(high)})"
 
-        share = f"aggregate(array({', '.join(map(vote, self.trees))}), 0D, (votes, vote) -> votes + vote) / {len(self.trees)}"
-        return F.call_function("transform", features, F.expr(f"one -> {share}"))
+        votes = f"aggregate(array({', '.join(map(vote, self.trees))}), 0D, (votes, vote) -> votes + vote)"
+        return F.call_function("transform", features, F.expr(f"one -> {votes} / {len(self.trees)}"))
 
 
 def fit_secret_scanner(
@@ -193,7 +196,9 @@ def redact(scanner: SecretScanner, text: Column | str, path: Column | str) -> Co
 
     def rewritten(scanned: Column) -> Column:
         found = scanned["candidates"]
-        parts = F.transform(found, lambda one: F.concat(one["before"], F.when(is_secret(one), MASK).otherwise(one["candidate"])))
+        parts = F.transform(
+            found, lambda one: F.concat(one["before"], F.when(is_secret(one), MASK).otherwise(one["candidate"]))
+        )
         return F.struct(
             F.concat(F.array_join(parts, ""), scanned["rest"]).alias("text"),
             F.size(found).cast("long").alias("n_candidates"),
@@ -213,9 +218,15 @@ def find_secrets(
     """
     lengths = F.transform(
         scan(scanner, text_col, path_col)["candidates"],
-        lambda one: F.struct(F.length(one["before"]).alias("gap"), F.length(one["candidate"]).alias("length"), one["score"].alias("score")),
+        lambda one: F.struct(
+            F.length(one["before"]).alias("gap"),
+            F.length(one["candidate"]).alias("length"),
+            one["score"].alias("score"),
+        ),
+    )
+    found = docs.select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col, path_col).alias("version"), F.posexplode(lengths)
     )
-    found = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col, path_col).alias("version"), F.posexplode(lengths))
     found = found.select("id", "version", "pos", "col.*").distinct()
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("id", "version").orderBy("pos"))
     return found.select(

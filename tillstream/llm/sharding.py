@@ -40,8 +40,8 @@ def shuffle_into_shards(
     """Every row with its ``shard`` and its ``slot`` there, gapless from 0. Input columns of those names are replaced.
 
     The result depends on the rows and the arguments, not on partitioning or retries. Copies of a
-    text scatter like any other rows. Null ids and texts are fine, repeated rows each get a slot,
-    and with fewer rows than shards the last shards stay empty.
+    text scatter like any other rows. Null ids and texts are fine. Rows that are equal in both id and
+    text share a bucket and each get a slot. With fewer rows than shards, the last shards stay empty.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
@@ -61,7 +61,9 @@ def shuffle_into_shards(
         position = start["before"][0].as_py() + np.arange(len(records))
         shard = np.maximum(position // (size + 1), (position - larger) // max(size, 1))
         slot = position - shard * size - np.minimum(shard, larger)
-        return pa.table({"record": records["record"].take(settled[order]), "shard": shard.astype(np.int32), "slot": slot})
+        return pa.table(
+            {"record": records["record"].take(settled[order]), "shard": shard.astype(np.int32), "slot": slot}
+        )
 
     schema = StructType([StructField("record", docs.schema), *_PLACE])
     shuffled = scattered.groupBy("key").cogroup(starts.groupBy("key")).applyInArrow(shuffle, schema)

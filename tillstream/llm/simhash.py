@@ -41,7 +41,9 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     shingles = np.where(counts > 0, counts - widths + 1, 0)
     first = arrays.run_positions(arrays.offsets_of(counts)[:-1], shingles)
     spans = map(slice, word_starts[first].tolist(), (word_starts[first + np.repeat(widths, shingles)] - 1).tolist())
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(spaced.__getitem__, spans), repeat(_HASH_SEED)), "<u8", len(first))
+    hashes = np.fromiter(
+        map(xxhash.xxh64_intdigest, map(spaced.__getitem__, spans), repeat(_HASH_SEED)), "<u8", len(first)
+    )
 
     # Votes are counted by byte value, which takes 8 passes over the hashes instead of 64.
     result, edges = np.zeros((len(texts), 8), np.uint8), arrays.offsets_of(shingles)

@@ -71,7 +71,9 @@ def starter_findings(spark: SparkSession, rows_per_kind: int = 300, seed: int =
     uuid = f"regexp_replace({draw.hexadecimal(32, 32)}, '(.{{8}})(.{{4}})(.{{4}})(.{{4}})', '$1-$2-$3-$4-')"
     weak = f"{draw.one_of(DICTIONARY)} || {draw.one_of(['', '!', '_'])} || {draw.digits(3, 4)}"
     template = draw.either(f"'$' || upper({draw.words('_', 2)})", f"'<' || {draw.words('-', 2)} || '>'", "'getenv()'")
-    name = draw.either(draw.words("", 4), f"upper({draw.words('_', 3)})", f"{draw.words('/', 3)} || {draw.digits(1, 4)}")
+    name = draw.either(
+        draw.words("", 4), f"upper({draw.words('_', 3)})", f"{draw.words('/', 3)} || {draw.digits(1, 4)}"
+    )
     anywhere, any_path = _ASSIGNED + _PROSE, _LIVE_PATHS + _TEST_PATHS
     # The verdict, the value, and what may stand before it, after it and in the path.
     kinds = [
