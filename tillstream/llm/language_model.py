@@ -60,8 +60,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count and train on all of ``docs``. A null text is empty; no rows give a model that knows no word.
 
-    One task first trains on about ``warm_up_tokens`` tokens. Every task then continues from those
-    weights through all of its own texts, and the results are averaged by their number of tokens.
+    One task first trains on distinct texts of about ``warm_up_tokens`` tokens. Every task then
+    continues from those weights through all of its own texts, and the results are averaged by their
+    number of tokens. The weights therefore depend a little on partitioning; the counts do not.
 
     :param width: the size of the word vectors and of the state.
     :param shortlist: how many words the network tells apart, in at most ``classes`` classes.
@@ -78,7 +79,7 @@ def fit_language_model(
     network = Network(np.concatenate([[ends, tokens - ends - listed.sum()], listed]), width, classes, seed)
     words = head["word"][:shortlist].combine_chunks()
     drawn = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(max(tokens, 1))) < warm_up_tokens
-    warm_up = texts.where(drawn).repartition(1).sortWithinPartitions(F.xxhash64("text"))
+    warm_up = texts.where(drawn).distinct().repartition(1).sortWithinPartitions(F.xxhash64("text"))
     network = _train_and_average(warm_up, network, words, streams=64, window=window, rate=0.01, passes=2)
     network = _train_and_average(texts, network, words, streams=512, window=window, rate=0.003, passes=1)
     return LanguageModel(counts, head, network, tokens, distinct, ends)
