@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
@@ -20,6 +21,9 @@ from tillstream.llm.frames import for_texts, text_bytes, text_function
 from tillstream.llm.pretokens import mark_pretokens, overlapping_chunks, stitch
 from tillstream.llm.vocabulary import Vocabulary
 
+# Encoding and decoding may run in two workers of the same task, so each takes small bites.
+_SLICE_BYTES, _SLICE_IDS = 1 << 20, 1 << 18
+
 
 def encode_documents(
     docs: DataFrame,
@@ -40,7 +44,7 @@ def encode_documents(
     for_texts(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     fits = text_bytes("text") <= chunk_bytes
-    encode = text_function(lambda part: [arrays.lists_of(*vocabulary.encode(part))], "ids array<int>")
+    encode = text_function(lambda part: [arrays.lists_of(*vocabulary.encode(part))], "ids array<int>", _SLICE_BYTES)
     single = texts.where(fits).select("id", encode("text")["ids"].alias("ids"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +63,9 @@ def encode_documents(
 
     long = texts.where(~fits).select("id", F.xxhash64("text").alias("version"), "text")
     chunks = long.mapInArrow(cut, long.drop("text").schema.toNullable().add("start", "long").add("chunk", "binary"))
-    marked = chunks.repartition("id", "version", "start").withColumn("marks", F.arrow_udf(_packed_marks, BinaryType())("chunk"))
+    marked = chunks.repartition("id", "version", "start").withColumn(
+        "marks", F.arrow_udf(_packed_marks, BinaryType())("chunk")
+    )
     schema = StructType([texts.schema.toNullable()["id"]]).add("ids", ArrayType(IntegerType()))
     stitched = marked.groupBy("id", "version").applyInArrow(join, schema)
     return single.unionByName(stitched).toDF(id_col, "ids")
@@ -67,7 +73,7 @@ def encode_documents(
 
 def _packed_marks(chunks: pa.Array) -> pa.Array:
     packed, sizes = [], arrays.byte_lengths(chunks)
-    for part in arrays.slices(sizes):
+    for part in arrays.slices(sizes, _SLICE_BYTES):
         marks = np.split(mark_pretokens(chunks[part]), np.cumsum(sizes[part])[:-1])
         packed += [np.packbits(own).tobytes() for own in marks]
     return pa.array(packed, pa.binary())
@@ -81,6 +87,9 @@ def decode(vocabulary: Vocabulary, ids: Column | str) -> Column:
     """The bytes of an array of ids, null for null. They stay binary, since a token may end inside a character."""
 
     def run(lists: pa.Array) -> pa.Array:
-        return vocabulary.decode(lists)
+        parts = arrays.slices(pc.list_value_length(lists).fill_null(0).to_numpy(), _SLICE_IDS)
+        decoded = pa.concat_arrays([pa.array([], pa.binary()), *(vocabulary.decode(lists[part]) for part in parts)])
+        pa.default_memory_pool().release_unused()
+        return decoded
 
     return F.arrow_udf(run, BinaryType())(ids)
