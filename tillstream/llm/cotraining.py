@@ -34,6 +34,7 @@ _KINDS = arrays.byte_kinds(
 )
 _CALIBRATION_SHARE = 4
 _PSEUDO_WEIGHT = 0.25
+_HEATS = 256
 
 
 @dataclass(frozen=True)
@@ -192,8 +193,10 @@ def _most_confident(
     ]
     judged = rows.select(F.col(id_col).alias("id"), *VIEWS, F.inline(F.array(*verdicts)))
     sure = judged.where(F.abs("odds") >= float(np.log(confidence / (1 - confidence))))
-    sure = sure.withColumn("label", (F.col("odds") > 0).cast("int"))
-    best = top_per_key(sure, ["teacher", "label"], [F.abs("odds").desc(), F.col("id")], max(quota), "place")
+    best = sure.withColumns({"label": (F.col("odds") > 0).cast("int"), "heat": F.spark_partition_id() % _HEATS})
+    # Each task's best go to one of several heats first, so that no task has to read those of all.
+    for key in ["teacher", "label", "heat"], ["teacher", "label"]:
+        best = top_per_key(best, key, [F.abs("odds").desc(), F.col("id")], max(quota), "place")
     chosen = best.where(F.col("place") <= F.get(F.lit(quota), F.col("label"))).toArrow()
     return chosen.sort_by([(name, "ascending") for name in ("teacher", "label", "place")])
 

@@ -87,6 +87,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, most: int,
     ``labels`` has the id and ``label``. Null labels count for nothing; of two that disagree, 0 holds.
     """
     known = labels.where(F.col("label").isNotNull() & F.col(id_col).isNotNull())
-    verdicts = known.groupBy(id_col).agg(F.min((F.col("label").cast("double") > 0).cast("int")).alias("label"))
-    chosen = verdicts.orderBy(F.xxhash64(F.lit(seed), id_col), id_col).limit(most)
+    # Only the lowest draws can be chosen, so about twice as many as needed are all that is shuffled.
+    draw = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(1 << 53)) / float(1 << 53)
+    drawn = known.where(draw < (2 * most + 100) / max(known.count(), 1))
+    verdicts = drawn.groupBy(id_col).agg(F.min((F.col("label").cast("double") > 0).cast("int")).alias("label"))
+    chosen = verdicts.orderBy(draw, id_col).limit(most)
     return docs.drop("label").join(F.broadcast(chosen), id_col)
