@@ -14,9 +14,11 @@ from tests import awkward, plain
 from tests.support import assert_same_rows, rows_of, without
 from tests.test_flow import decoded_frames
 from tillstream.functions.messages import header
-from tillstream.model import CLEAN_TOPIC, DATABASE_ERRORS, KEY
+from tillstream.model import CLEAN_TOPIC, DATABASE_ERRORS, KEY, RAW_SUBJECT, RAW_TOPIC, TRANSACTION
+from tillstream.operators.avro_schema import schema_text
 from tillstream.operators.quarantine import REASON_HEADER
-from tillstream.plans import flow, transfers
+from tillstream.operators.scoring import score
+from tillstream.plans import exports, flow, transfers
 from tillstream.session import MAX_BATCH_BYTES
 from tillstream.sources import registry
 from tillstream.sources.dataset import FolderDatabase, read_registry, stream_table
@@ -24,6 +26,9 @@ from tillstream.sources.jdbc import JdbcDatabase, JdbcTable
 from tillstream.sources.tables import KeyedTable
 from tillstream.sources.topics import SOURCE_OFFSET_HEADER, FolderTopics
 from tillstream.streaming import loading, moving
+from tillstream.streaming.ingest import route_submissions
+from tillstream.streaming.runner import Schedule
+from tillstream.streaming.scoring import start_scoring
 
 
 @pytest.fixture
@@ -65,17 +70,43 @@ def test_later_writers_land_above_earlier_ones_and_a_stream_keeps_its_order(spar
     send("stream-0", 50)
     send("stream-1", 7, 60)
     send("other", 3)
-    send("stream-2", 61)
+    send("stream-2", 90)
+    send("stream-3", 61)
     send("stream-1", 7, 60)
     stored = topics.read("t").orderBy("msg_offset").select(
         "msg_offset", "msg_key", header(SOURCE_OFFSET_HEADER)
     ).collect()
-    expected = ["first:0", "first:1", "stream-1:7", "stream-0:50", "stream-1:60", "other:3", "stream-2:61"]
+    expected = ["first:0", "first:1", "stream-1:7", "stream-0:50", "stream-1:60"]
+    expected += ["other:3", "stream-3:61", "stream-2:90"]
     assert [key.decode() for _, key, _ in stored] == expected
     assert len({offset for offset, _, _ in stored}) == len(stored)
     assert all(key.decode().endswith(f":{origin or offset}") for offset, key, origin in stored)
 
 
+@pytest.mark.parametrize("kind", ["parquet", "jdbc"])
+def test_a_payment_that_is_submitted_after_a_republication_wins(spark, request, tmp_path, kind):
+    topics = FolderTopics(spark, str(tmp_path / "topics"), max_files=1)
+    schemas = registry.SchemaRegistry(spark, additions=str(tmp_path / "schemas"))
+    table = KeyedTable(spark, str(tmp_path / "table"), [KEY])
+    table = JdbcTable(request.getfixturevalue("database"), "payments", [KEY]) if kind == "jdbc" else table
+    payment = dict.fromkeys(plain.SEVEN, "x") | {"amount": 10.0}
+
+    def load() -> list[tuple]:
+        loading.start_loading(
+            topics.stream(CLEAN_TOPIC), table, topics, Schedule(f"{tmp_path}/load")
+        ).awaitTermination()
+        return table.read().select("amount", "is_fraud").collect()
+
+    topics.publish(exports.envelope_messages(score(spark.createDataFrame([payment]))))
+    assert load() == [(10.0, False)]
+    submitted = spark.createDataFrame(
+        [(0, json.dumps(payment | {"amount": 2e4}))], "submission_id long, payload string"
+    )
+    topics.publish(route_submissions(submitted, schemas.register(RAW_SUBJECT, schema_text(TRANSACTION))))
+    start_scoring(topics.stream(RAW_TOPIC), schemas, topics, Schedule(f"{tmp_path}/score")).awaitTermination()
+    assert load() == [(2e4, True)]
+
+
 def test_a_very_wide_envelope_loads_beside_its_neighbours(spark, topics, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), [KEY])
     wide = {KEY: "wide", **{f"f{number}": number for number in range(1001)}, "amount": 2.0}

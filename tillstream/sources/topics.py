@@ -23,6 +23,8 @@ from tillstream.sources.files import DELIVERY, Location, unique_name
 SOURCE_OFFSET_HEADER = "tillstream.source.offset"
 
 _KAFKA_BATCH_MESSAGES = 10_000_000
+# From this offset on, a delivery is raised no further than it must be.
+_ROOMY_BELOW = 1 << 56
 
 
 class Topics(Protocol):
@@ -45,7 +47,7 @@ class _Delivery(NamedTuple):
 
     @classmethod
     def parse(cls, folder: str) -> _Delivery:
-        name, shift, highest = re.fullmatch(rf"{DELIVERY}=(.*?)(?:~(\d+)~(\d+))?", folder).groups("0")
+        name, shift, highest = re.fullmatch(rf"{DELIVERY}=(.*?)(?:~(\d+)~(-?\d+))?", folder).groups("0")
         return cls(name, int(shift), int(highest))
 
     def __str__(self) -> str:
@@ -59,11 +61,14 @@ def _place(name: str, writer: str | None, lowest: int, highest: int, earlier: li
         if delivery.name == name:
             return delivery
         (own if delivery.name.rpartition("-")[0] == writer else others).append(delivery)
-    end = max((delivery.highest + 1 for delivery in earlier), default=0)
-    # A stream's first shift leaves room for every offset, so its later batches normally keep it.
-    shift = max((delivery.shift for delivery in own), default=end if writer else 0)
-    if lowest + shift < max((delivery.highest + 1 for delivery in others), default=0):
-        shift = end - lowest
+    shift = max((delivery.shift for delivery in own), default=0)
+    if others:
+        floor, end = (max(0, *(delivery.highest + 1 for delivery in some)) for some in (others, earlier))
+        # A stream leaves room for any offset of its source, so that its next batches keep the same shift.
+        if writer and shift < floor < _ROOMY_BELOW:
+            shift = end
+        if lowest + shift < floor:
+            shift = end - lowest
     return _Delivery(name, shift, highest + shift)
 
 
@@ -118,7 +123,7 @@ class FolderTopics:
 
     @staticmethod
     def _shifted(stored: DataFrame) -> DataFrame:
-        written = F.regexp_extract("_metadata.file_path", r"~(\d+)~\d+/[^/]*+$", 1)
+        written = F.regexp_extract("_metadata.file_path", r"~(\d+)~-?\d+/[^/]*+$", 1)
         shift = F.coalesce(written.try_cast("bigint"), F.lit(0))
         origin = make_headers({SOURCE_OFFSET_HEADER: F.col("msg_offset")})
         noted = F.concat(F.coalesce("headers", F.array().cast(HEADERS)), origin)
