@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstream.model import RAW_SUBJECT
 from tillstream.operators.joins import last_per_key
 from tillstream.operators.ordered import Ordered, total
-from tillstream.plans import patterns, reports
+from tillstream.plans import patterns, reports, upkeep
 from tillstream.sources.dataset import read_registry
 from tillstream.sources.tables import KeyedTable
 from tillstream.streaming import alerting, ingest, scoring
@@ -59,6 +59,11 @@ def test_a_hot_group_is_worked_on_in_slices(spark, tiny_groups):
     assert all(row.earlier == row.id // 3 for row in ordered.rows.where("key = -1").collect())
 
 
+def test_a_chain_of_scans_over_a_hot_group_reads_the_table_once(awkward_data, tiny_groups):
+    plan = plan_of(upkeep.version_history(awkward_data.frame("transaction_log")))
+    assert (plan.count("FileScan"), plan.count("Union")) == (3, 1)
+
+
 def test_a_lookup_of_a_few_keys_reads_a_small_part_of_a_large_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(spark.range(0, 500_000, numPartitions=2).selectExpr("md5(string(id)) AS key", "id AS value"))

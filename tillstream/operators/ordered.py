@@ -83,12 +83,18 @@ def nearest(value: Column | str) -> Fold:
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows grouped by ``keys`` and ascending by ``order``, which must not tie within a group."""
+    """Rows grouped by ``keys`` and ascending by ``order``, which must not tie within a group.
 
-    sliced: DataFrame
+    The rows of ordinary groups and the slices of oversized ones stay apart until they are asked
+    for, so a chain of scans shuffles the former once. ``is_stored`` says that the latter come
+    straight from storage, as they must before a scan, which reads them twice.
+    """
+
+    ordinary: DataFrame
+    oversized: DataFrame | None
     keys: Sequence[str]
     order: Sequence[str]
-    is_split: bool
+    is_stored: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None):
@@ -96,19 +102,24 @@ class Ordered:
 
     @classmethod
     def from_split(cls, split: Split, keys: Sequence[str], order: Sequence[str]) -> Ordered:
-        sliced = split.ordinary.withColumn(_SLICE, F.lit(_UNSLICED))
-        if split.oversized is not None:
-            ranges = split.oversized.repartitionByRange(split.slices, *keys, *order)
-            # Range bounds are sampled, so they are pinned down before anything depends on them.
-            sliced = sliced.unionByName(materialize(ranges.withColumn(_SLICE, F.spark_partition_id())))
-        return cls(sliced, keys, order, split.oversized is not None)
+        ordinary = split.ordinary.withColumn(_SLICE, F.lit(_UNSLICED))
+        if split.oversized is None:
+            return cls(ordinary, None, keys, order)
+        ranges = split.oversized.repartitionByRange(split.slices, *keys, *order)
+        # Range bounds are sampled, so they are pinned down before anything depends on them.
+        return cls(ordinary, materialize(ranges.withColumn(_SLICE, F.spark_partition_id())), keys, order)
+
+    @property
+    def sliced(self) -> DataFrame:
+        return self.ordinary if self.oversized is None else self.ordinary.unionByName(self.oversized)
 
     @property
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
 
     def with_columns(self, **columns: Column) -> Ordered:
-        return replace(self, sliced=self.sliced.withColumns(columns))
+        oversized = None if self.oversized is None else self.oversized.withColumns(columns)
+        return replace(self, ordinary=self.ordinary.withColumns(columns), oversized=oversized)
 
     def before(self, **folds: Fold) -> Ordered:
         """Add each fold of the group's rows before the current one."""
@@ -121,16 +132,18 @@ class Ordered:
     def preceding(self, name: str, value: str, limit: int) -> Ordered:
         """Add an array of the non-null ``value`` of the up to ``limit`` rows before the current one."""
         window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order).rowsBetween(-limit, -1)
-        rows = self.sliced.withColumn(name, F.collect_list(value).over(window))
-        if self.is_split:
-            ends = top_per_key(self._oversized(), [*self.keys, _SLICE], list(map(F.desc, self.order)), limit, "_place")
+
+        def across(stored: DataFrame, rows: DataFrame) -> DataFrame:
+            ends = top_per_key(stored, [*self.keys, _SLICE], list(map(F.desc, self.order)), limit, "_place")
             tail = F.sort_array(F.collect_list(F.struct("_place", value)), asc=False)[value]
             earlier = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(-limit, -1)
             tails = ends.groupBy(*self.keys, _SLICE).agg(tail.alias("_tail"))
             rows = self._carry(rows, tails, {"_tail": F.flatten(F.collect_list("_tail").over(earlier))}, F.asc)
             joined = F.coalesce(F.concat("_tail", name), name)
-            rows = rows.withColumn(name, F.slice(joined, F.greatest(F.size(joined) - limit + 1, F.lit(1)), limit))
-        return replace(self, sliced=rows.drop("_tail"))
+            last = F.slice(joined, F.greatest(F.size(joined) - limit + 1, F.lit(1)), limit)
+            return rows.withColumn(name, last).drop("_tail")
+
+        return self._extend({name: F.collect_list(value).over(window)}, across)
 
     def _scan(self, folds: Mapping[str, Fold], direction: Callable, at_end: Callable) -> Ordered:
         def window(partition: Sequence[str], order: Sequence[str]):
@@ -142,20 +155,26 @@ class Ordered:
                 return at_end(fold.value, F.when(fold.value.isNotNull(), F.struct(*self.order)))
             return fold.aggregate(fold.value)
 
-        in_slice = window([*self.keys, _SLICE], self.order)
-        rows = self.sliced.withColumns({name: f.aggregate(f.value).over(in_slice) for name, f in folds.items()})
-        if self.is_split:
-            summaries = self._oversized().groupBy(*self.keys, _SLICE)
+        def across(stored: DataFrame, rows: DataFrame) -> DataFrame:
+            summaries = stored.groupBy(*self.keys, _SLICE)
             summaries = summaries.agg(*(summary(fold).alias(f"_far_{name}") for name, fold in folds.items()))
             in_group = window(self.keys, [_SLICE])
             far = {f"_far_{name}": f.aggregate(F.col(f"_far_{name}")).over(in_group) for name, f in folds.items()}
             rows = self._carry(rows, summaries, far, direction)
-            rows = rows.withColumns({n: f.combine(F.col(f"_far_{n}"), F.col(n)) for n, f in folds.items()}).drop(*far)
-        zeros = {name: F.coalesce(name, F.lit(fold.zero)) for name, fold in folds.items() if fold.zero is not None}
-        return replace(self, sliced=rows.withColumns(zeros) if zeros else rows)
+            return rows.withColumns({n: f.combine(F.col(f"_far_{n}"), F.col(n)) for n, f in folds.items()}).drop(*far)
 
-    def _oversized(self) -> DataFrame:
-        return self.sliced.where(F.col(_SLICE) != _UNSLICED)
+        in_slice = window([*self.keys, _SLICE], self.order)
+        scanned = self._extend({name: f.aggregate(f.value).over(in_slice) for name, f in folds.items()}, across)
+        zeros = {name: F.coalesce(name, F.lit(fold.zero)) for name, fold in folds.items() if fold.zero is not None}
+        return scanned.with_columns(**zeros) if zeros else scanned
+
+    def _extend(self, within: Mapping[str, Column], across: Callable[[DataFrame, DataFrame], DataFrame]) -> Ordered:
+        """Add columns that look ``within`` a slice; ``across`` completes them from the stored oversized rows."""
+        extended = replace(self, ordinary=self.ordinary.withColumns(dict(within)))
+        if self.oversized is None:
+            return extended
+        stored = self.oversized if self.is_stored else materialize(self.oversized)
+        return replace(extended, oversized=across(stored, stored.withColumns(dict(within))), is_stored=False)
 
     def _carry(
         self, rows: DataFrame, summaries: DataFrame, far: Mapping[str, Column], direction: Callable
