@@ -175,6 +175,14 @@ def test_stream_model_scores(data):
     assert all(0 <= row["score"] <= 1 and row["is_alert"] == (row["score"] > 0.5) for row in actual)
 
 
+def test_streamed_scores_beat_the_amount_on_verdicts_that_training_never_saw(sample_data):
+    judged = {row["log_id"]: row["confirmed_fraud"] for row in sample_data["log_labels"]}
+    scored = [row for row in sample_data.run(learning.stream_model_scores) if judged.get(row["id"]) is not None]
+    by_model = plain.roc_auc([(row["score"], judged[row["id"]]) for row in scored])
+    by_rule = plain.roc_auc([((row["amount"] or 0) > 1000, judged[row["id"]]) for row in scored])
+    assert by_model > max(0.7, by_rule)
+
+
 def test_anomaly_scores(data):
     actual, known = data.run(learning.anomaly_scores), verdicts(data)
     expected = (
