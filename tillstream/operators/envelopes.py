@@ -142,11 +142,11 @@ def violation(table: StructType) -> Column:
     return F.coalesce(*(F.when(any_of(conditions), fault) for fault, conditions in broken.items()))
 
 
-def other_fields(names: Collection[str]) -> Column:
-    """The declared fields of an unwrapped message that are not among ``names``, as a JSON object of texts, or null."""
-    is_named = f"array_contains(array({', '.join(map(_literal, names))}), name)"
-    others = f"map_filter(payload, (name, text) -> array_contains(field_names, name) AND NOT {is_named})"
-    return F.expr(f"nullif(to_json({others}), '{{}}')")
+def other_fields(fields: Collection[tuple[str, str]]) -> Column:
+    """What an unwrapped message declares besides these pairs of name and type, as a JSON object of texts, or null."""
+    listed = f"array({', '.join(_literal(f'{declared}:{name}') for name, declared in fields)})"
+    own = "get(field_types, int(array_position(field_names, name)) - 1) || ':' || name"
+    return F.expr(f"nullif(to_json(map_filter(payload, (name, text) -> NOT array_contains({listed}, {own}))), '{{}}')")
 
 
 def declares(name: str, declared: str) -> Column:

@@ -24,8 +24,8 @@ from tillstream.streaming.runner import Schedule, cached, start
 # The column that holds, as JSON, the fields for which a table has no more room.
 OVERFLOW = "field_overflow"
 
-# Names that can serve as they are: identifiers outside the loader's own prefixes.
-_PLAIN_NAME = re.compile("(?!msg_|field_)[a-z][a-z0-9_]*", re.IGNORECASE | re.ASCII)
+# Names that can serve as they are: identifiers that any database takes, outside the loader's own prefixes.
+_PLAIN_NAME = re.compile("(?!msg_|field_)[a-z][a-z0-9_]{0,54}", re.IGNORECASE | re.ASCII)
 
 
 def refused_letters(screened: DataFrame, error_topic: str = DATABASE_ERRORS) -> DataFrame:
@@ -72,7 +72,7 @@ def load_envelopes(
         }
         sets = {column: envelopes.declares(*field) for column, field in fields.items() if column not in table.key}
         if overflows:
-            values[OVERFLOW] = envelopes.other_fields({name for name, _ in fields.values()})
+            values[OVERFLOW] = envelopes.other_fields(fields.values())
             sets[OVERFLOW] = F.isnotnull(OVERFLOW)
 
         def upsert(loadable: DataFrame) -> None:
