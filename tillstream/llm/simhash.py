@@ -90,9 +90,10 @@ def drop_near_duplicates(
     """
     identity = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col, F.isnull(text_col)).alias("version"))
     leaders = _leaders(_prints(docs, identity, text_col, shingle_words), distance, cell_size)
-    rows = docs.select(identity.alias("leader"), F.struct("*").alias("row"))
-    kept = rows.join(leaders.select("leader"), "leader", "left_semi")
-    return kept.dropDuplicates(["leader"]).select("row.*")
+    # A plain text key leaves the joined rows partitioned for the last step, so the texts are shuffled only once.
+    rows = docs.select(F.to_json(identity).alias("key"), F.struct("*").alias("row"))
+    kept = rows.join(leaders.select(F.to_json("leader").alias("key")).distinct(), "key")
+    return kept.dropDuplicates(["key"]).select("row.*")
 
 
 def _prints(docs: DataFrame, identity: Column, text_col: str, shingle_words: int) -> DataFrame:
