@@ -47,3 +47,17 @@ def test_the_order_is_mixed_and_depends_on_the_seed_alone(spark):
     first = order(docs, 1)
     assert first == order(docs.repartition(5), 1) != order(docs, 2)
     assert abs(np.corrcoef(first, range(3000))[0, 1]) < 0.06 and abs(np.corrcoef(first[1:], first[:-1])[0, 1]) < 0.06
+
+
+def test_a_much_repeated_row_is_spread_like_any_other(spark):
+    docs = spark.range(3000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "'copy' AS text", "id AS number")
+
+    def order(frame) -> list[int | None]:
+        rows = rows_of(shuffle_into_shards(frame, 6, bucket_bytes=10_000))
+        assert_even_and_gapless(rows, 6)
+        assert_same_rows(without(rows, "shard", "slot"), rows_of(docs))
+        return [row["doc_id"] for row in sorted(rows, key=lambda row: (row["shard"], row["slot"]))]
+
+    first = order(docs)
+    assert all(120 < first[start : start + 500].count(None) < 215 for start in range(0, 3000, 500))
+    assert first == order(docs.repartition(5))

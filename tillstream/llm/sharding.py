@@ -10,10 +10,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tillstream.llm.frames import bucket_count, for_texts, rows_before, text_bytes
+from tillstream.llm.frames import for_texts, rows_before
+from tillstream.llm.scatter import scatter
 
 _PLACE = [StructField("shard", IntegerType()), StructField("slot", LongType())]
 # What a record is taken to need in memory besides its text.
@@ -41,17 +41,16 @@ def shuffle_into_shards(
 
     The result depends on the rows and the arguments, not on partitioning or retries. Copies of a
     text scatter like any other rows. Null ids and texts are fine. Rows that are equal in both id and
-    text share a bucket and each get a slot. With fewer rows than shards, the last shards stay empty.
+    text each get a slot, and may trade places. With fewer rows than shards, the last shards stay empty.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
     for_texts(docs.sparkSession)
-    buckets, total = bucket_count(docs, text_bytes(text_col) + _ROW_BYTES, bucket_bytes)
-    draw = F.xxhash64(F.lit(seed), id_col, text_col)
-    bucket = F.pmod(draw, F.lit(max(buckets, shards))).alias("key")
     docs = docs.drop("shard", "slot")
-    scattered = docs.select(bucket, draw.alias("draw"), F.struct("*").alias("record"))
-    starts = rows_before(docs.groupBy(bucket).count())
+    scattered, counts, total = scatter(
+        docs, id_col, text_col, seed=seed, bucket_bytes=bucket_bytes, row_bytes=_ROW_BYTES, least=shards
+    )
+    starts = rows_before(counts)
     size, larger = divmod(total, shards)
 
     def shuffle(key: tuple, records: pa.Table, start: pa.Table) -> pa.Table:
@@ -65,7 +64,7 @@ def shuffle_into_shards(
             {"record": records["record"].take(settled[order]), "shard": shard.astype(np.int32), "slot": slot}
         )
 
-    schema = StructType([StructField("record", docs.schema), *_PLACE])
+    schema = StructType([scattered.schema["record"], *_PLACE])
     shuffled = scattered.groupBy("key").cogroup(starts.groupBy("key")).applyInArrow(shuffle, schema)
     return shuffled.select("record.*", "shard", "slot")
 
