@@ -55,3 +55,12 @@ def test_odd_rows_come_back_from_their_pieces(odd, nothing):
     again = pack_documents(odd.repartition(3), vocabulary, contexts=(32, 128), group_bytes=30_000)
     assert_same_rows(rows_of(again), pieces)
     assert pack_documents(nothing, vocabulary).count() == 0
+
+
+def test_a_much_repeated_row_is_packed_in_many_groups(spark):
+    docs = spark.range(900).selectExpr("IF(id % 3 = 0, -1, id) AS doc_id", "'one' AS text")
+    vocabulary = Vocabulary.from_json(tokenizer_file("byte_bpe_50k.json"))
+    pieces = rows_of(pack_documents(docs, vocabulary, group_bytes=4000))
+    repeats = [piece for piece in pieces if piece["doc_id"] == -1]
+    assert len(pieces) == 900 and len(repeats) == 300
+    assert max(map(len, grouped(repeats, lambda piece: piece["sequence_id"]).values())) < 50

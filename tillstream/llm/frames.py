@@ -70,12 +70,6 @@ def rows_before(counts: DataFrame) -> DataFrame:
     return paged.join(starts, "page").select("key", (F.col("start") + within).alias("before"))
 
 
-def bucket_count(rows: DataFrame, size: Column, bucket_bytes: int) -> tuple[int, int]:
-    """How many buckets of ``bucket_bytes`` the rows fill, one at least, and how many rows there are."""
-    total, count = rows.agg(F.sum(size), F.count("*")).first()
-    return max(1, -(-(total or 0) // bucket_bytes)), count
-
-
 def text_bytes(text: Column | str) -> Column:
     """The length of a text in UTF-8, and zero for null."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.llm import arrays
-from tillstream.llm.frames import bucket_count, for_texts, text_bytes
+from tillstream.llm.frames import for_texts
+from tillstream.llm.scatter import scatter
 from tillstream.llm.vocabulary import Vocabulary
 
 _PIECE = (
@@ -107,7 +108,7 @@ def pack_documents(
         raise ValueError("contexts and ranks must be positive")
     for_texts(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    groups, _ = bucket_count(texts, text_bytes("text") + _ROW_BYTES, group_bytes)
+    dealt = scatter(texts, "id", "text", seed=seed, bucket_bytes=group_bytes, row_bytes=_ROW_BYTES).rows
     names = StructType.fromDDL(_PIECE).names
 
     def pack(key: tuple, group: pa.Table) -> pa.Table:
@@ -128,7 +129,6 @@ def pack_documents(
         packed = arrays.cut_bytes(tokens.view(np.uint8), 4 * arrays.offsets_of(length))
         return pa.table({"id": group["id"].take(document), **columns, "ids": packed})
 
-    dealt = texts.withColumn("draw", F.xxhash64(F.lit(seed), "id", "text"))
     schema = StructType([texts.schema.toNullable()["id"], *StructType.fromDDL(f"{_PIECE}, ids binary")])
-    pieces = dealt.withColumn("group", F.pmod("draw", F.lit(groups))).groupBy("group").applyInArrow(pack, schema)
+    pieces = dealt.select("key", "draw", "record.*").groupBy("key").applyInArrow(pack, schema)
     return pieces.withColumnRenamed("id", id_col)
