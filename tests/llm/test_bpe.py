@@ -74,3 +74,11 @@ def test_odd_rows_encode_in_chunks_and_decode_to_their_bytes(odd, nothing, vocab
 def test_part_of_a_character_decodes_to_its_bytes(vocabulary, library):
     ids = library.encode_ordinary("🙂")[:1]
     assert vocabulary.decode(pa.array([ids, None, []])).to_pylist() == [library.decode_bytes(ids), None, b""]
+
+
+def test_a_much_repeated_long_row_keeps_every_copy(spark, vocabulary, library):
+    texts = ["many words, " * 9, "other words " * 9]
+    rows = [(7, texts[0])] * 103 + [(None, texts[0])] * 2 + [(7, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = ({"doc_id": doc_id, "ids": library.encode_ordinary(text)} for doc_id, text in rows)
+    assert_same_rows(rows_of(bpe.encode_documents(docs, vocabulary, chunk_bytes=30, overlap_bytes=9)), expected)

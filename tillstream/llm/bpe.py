@@ -55,20 +55,26 @@ def encode_documents(
                 yield owner.append_column("start", pa.array(starts)).append_column("chunk", pa.array(chunks))
 
     def join(chunks: pa.Table) -> pa.Table:
-        starts, first, copies = np.unique(chunks["start"].to_numpy(), return_index=True, return_counts=True)
-        parts = chunks.take(first).select(["chunk", "marks"]).to_pydict().values()
-        data, marks = stitch([(start, chunk, _unpack(bits, len(chunk))) for start, chunk, bits in zip(starts, *parts)])
+        parts = chunks.select(["start", "chunk", "marks"]).sort_by("start").to_pydict().values()
+        data, marks = stitch([(start, chunk, _unpack(bits, len(chunk))) for start, chunk, bits in zip(*parts)])
         ids = vocabulary.encode_marked(data, marks)
-        return pa.table({"id": chunks["id"][:1], "ids": arrays.lists_of(ids, [len(ids)])}).take([0] * copies[0])
+        return chunks.select(["id", "copies"])[:1].append_column("ids", arrays.lists_of(ids, [len(ids)]))
 
     long = texts.where(~fits).select("id", F.xxhash64("text").alias("version"), "text")
     chunks = long.mapInArrow(cut, long.drop("text").schema.toNullable().add("start", "long").add("chunk", "binary"))
-    marked = chunks.repartition("id", "version", "start").withColumn(
-        "marks", F.arrow_udf(_packed_marks, BinaryType())("chunk")
-    )
-    schema = StructType([texts.schema.toNullable()["id"]]).add("ids", ArrayType(IntegerType()))
-    stitched = marked.groupBy("id", "version").applyInArrow(join, schema)
-    return single.unionByName(stitched).toDF(id_col, "ids")
+    counted = chunks.groupBy(*chunks.columns).agg(F.count("*").alias("copies"))
+    marked = _in_lots(counted.withColumn("marks", F.arrow_udf(_packed_marks, BinaryType())("chunk")))
+    schema = StructType([texts.schema.toNullable()["id"]]).add("copies", "long").add("ids", ArrayType(IntegerType()))
+    stitched = marked.groupBy("id", "version", "lot").applyInArrow(join, schema)
+    repeated = stitched.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("id", "ids")
+    return single.unionByName(repeated).toDF(id_col, "ids")
+
+
+def _in_lots(rows: DataFrame) -> DataFrame:
+    """Split each row's n ``copies`` into about √n lots, so that no task has to write all repeats of a text."""
+    size = F.ceil(F.sqrt("copies"))
+    lots = rows.withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, size)))
+    return lots.withColumn("copies", F.least(size, F.col("copies") - F.col("lot")))
 
 
 def _packed_marks(chunks: pa.Array) -> pa.Array:
