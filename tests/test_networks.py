@@ -5,6 +5,7 @@ from itertools import combinations
 
 from tests import plain
 from tests.support import assert_same_rows, grouped, rows_of
+from tillstream.operators import graphs
 from tillstream.operators.similarity import similar_sets
 from tillstream.plans import networks
 
@@ -83,21 +84,43 @@ def test_risk_propagation(data):
     assert_same_rows(data.run(networks.risk_propagation), expected)
 
 
+def peel(graph: dict[tuple, set]) -> dict[tuple, int]:
+    left, core, cores = set(graph), 0, {}
+    while left:
+        peeled = {node for node in left if len(graph[node] & left) <= core}
+        cores |= dict.fromkeys(peeled, core)
+        left, core = left - peeled, core + (not peeled)
+    return cores
+
+
 def test_alert_network_cores(data):
     rows = [
         row for row in data["processed_transactions"] if row["credit_card_num"] and row["merchant"] and is_alert(row)
     ]
     graph = neighbours((("card", row["credit_card_num"]), ("merchant", row["merchant"])) for row in rows)
-    left, core, expected = set(graph), 0, []
-    while left:
-        peeled = {node for node in left if len(graph[node] & left) <= core}
-        expected += [
-            {"kind": kind, "node": node, "degree": len(graph[kind, node]), "core": core} for kind, node in peeled
-        ]
-        left, core = left - peeled, core + (not peeled)
+    expected = [
+        {"kind": kind, "node": node, "degree": len(graph[kind, node]), "core": core}
+        for (kind, node), core in peel(graph).items()
+    ]
     assert_same_rows(data.run(networks.alert_network_cores), expected)
 
 
+def test_long_chains_fall_in_a_few_steps_and_closed_ones_stand(spark, tiny_groups, monkeypatch):
+    def band(name: str, length: int, width: int, closed: bool) -> list[tuple[str, str]]:
+        ends = ((n, (n + k) % length if closed else n + k) for n in range(length) for k in range(width))
+        return [(f"{name}{card}", f"{name}{merchant}") for card, merchant in ends]
+
+    links = band("path", 200, 2, False) + band("strip", 200, 3, False) + band("ring", 50, 2, True)
+    links += band("tube", 50, 3, True) + [("ring0", "path200")] + [(f"tube{n}", "hub") for n in range(40)]
+    rounds, send = [], graphs.TwoSidedGraph.send
+    monkeypatch.setattr(graphs.TwoSidedGraph, "send", lambda *args: rounds.append(1) or send(*args))
+    with graphs.two_sided_graph(spark.createDataFrame(links, "card string, shop string"), "card", "shop") as graph:
+        cores = graph.nodes.join(graphs.core_numbers(graph, "card", patience=2), "id")
+    expected = peel(neighbours((("card", card), ("shop", shop)) for card, shop in links))
+    assert {(row.kind, row.node): row.core for row in cores.collect()} == expected
+    assert len(rounds) < 30
+
+
 def qualifying_pairs(sets: dict[str, set]) -> dict[tuple, tuple]:
     pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2))
     return {(a, b): (shared, shared / either) for a, b, shared, either in pairs if 2 * shared >= either}

@@ -164,13 +164,16 @@ def personalized_page_rank(graph: TwoSidedGraph, start: DataFrame, iterations: i
     return ranks.drop("shards")
 
 
-def core_numbers(graph: TwoSidedGraph, first_kind: str) -> DataFrame:
+def core_numbers(graph: TwoSidedGraph, first_kind: str, patience: int = 8) -> DataFrame:
     """The ``core`` number of each ``id``.
 
     Starting from degrees, each node takes the h-index of its neighbours' values until nothing
     changes (Montresor, De Pellegrini and Miorandi, 2013). The two kinds take turns. Values are
     counted before they are ranked, and m edges allow only about 2√m different ones. A node that
     has come down to 1 is settled and supports no higher core, so it leaves with all its edges.
+
+    A fall travels two edges per step, which is slow along a chain. So after every ``patience``
+    steps, each chain that has begun to fall is lowered as a whole.
     """
     descending = Window.partitionBy("to").orderBy(F.desc("core"))
 
@@ -182,7 +185,30 @@ def core_numbers(graph: TwoSidedGraph, first_kind: str) -> DataFrame:
     unsettled = graph.nodes.where((F.col("kind") == first_kind) & (F.col("degree") > 1))
     values, previous_sum = unsettled.select("id", "shards", F.col("degree").alias("core")), -1
     # Values never rise, so an unchanged sum means that none has changed.
-    while (current_sum := values.agg(F.sum("core")).first()[0]) not in (previous_sum, None):
+    for step in count():
+        if (current_sum := values.agg(F.sum("core")).first()[0]) in (previous_sum, None):
+            break
+        if step and step % patience == 0:
+            falling = _falling_chains(graph, materialize(values.unionByName(h_index(values))))
+            marked = values.join(falling.withColumn("fall", F.lit(1)), "id", "left").fillna(0, "fall")
+            values = marked.select("id", "shards", (F.col("core") - F.col("fall")).alias("core")).where("core > 1")
         previous_sum, values = current_sum, materialize(h_index(h_index(values)))
     higher = graph.nodes.select("id").join(values.unionByName(h_index(values)), "id", "left")
     return materialize(higher.select("id", F.coalesce("core", F.lit(1)).alias("core")))
+
+
+def _falling_chains(graph: TwoSidedGraph, values: DataFrame) -> DataFrame:
+    """The ``id`` of each node that is bound to fall below its upper bound ``core``, in step with its neighbours.
+
+    A node of value k needs k neighbours of value k or more. One that has none to spare falls as
+    soon as one of them does. So where such nodes of one value are connected, a single one that
+    lacks a neighbour takes all of them down, however long the way between them.
+    """
+    offered = graph.send(values).groupBy(F.col("to").alias("id"), F.col("core").alias("offer")).count()
+    support = F.coalesce(F.sum(F.when(F.col("offer") >= F.col("core"), F.col("count"))), F.lit(0))
+    by_node = values.join(offered, "id", "left").groupBy("id", "shards", "core")
+    tight = materialize(by_node.agg((support - F.col("core")).alias("spare")).where("spare <= 0"))
+    ties = lookup(graph.send(tight), tight.select(F.col("id").alias("to"), "core"), ["to", "core"], "left_semi")
+    chains = materialize(connected_components(ties.select("id", "to").toDF("a", "b")).withColumnRenamed("node", "id"))
+    broken = chains.join(tight.where("spare < 0"), "id").select("component").distinct()
+    return lookup(chains, broken, ["component"], "left_semi").select("id")
