@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.model import RAW_SUBJECT
+from tillstream.model import ALERT, RAW_SUBJECT
 from tillstream.operators.joins import last_per_key
 from tillstream.operators.ordered import Ordered, total
 from tillstream.plans import patterns, reports, upkeep
 from tillstream.sources.dataset import read_registry
+from tillstream.sources.scratch import materialize
 from tillstream.sources.tables import KeyedTable
-from tillstream.streaming import alerting, ingest, scoring
+from tillstream.streaming import alerting, casework, ingest, scoring
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -74,6 +75,18 @@ def test_a_lookup_of_a_few_keys_reads_a_small_part_of_a_large_table(spark, tmp_p
     assert scan.metrics().apply("numOutputRows").value() <= 12 * 2000
 
 
+def test_a_few_cards_reach_the_scan_of_the_block_list_without_their_numbers(spark):
+    # The card numbers are made up for the test.
+    cards = spark.range(50_000).withColumn("credit_card_num", F.expr("string(4000000000 + id)"))
+    blocked = casework.sort_block_list(cards.selectExpr("credit_card_num", "timestamp_seconds(0) AS blocked_at"))
+    log = cards.where("id < 3").withColumns({name: F.lit(None).cast("string") for name in ALERT.names})
+    hits = casework.check_blocks(materialize(log.withColumn("logged_at", F.timestamp_seconds("id"))), blocked)
+    assert sorted(row.id for row in hits.collect()) == [1, 2]
+    plan = plan_of(hits, "formatted")
+    assert re.search(r"PushedFilters: .*In\(page", plan), plan
+    assert not re.search(r"\b400000000\d\b", plan)
+
+
 def test_committed_positions_reach_the_scan(spark, awkward_data):
     positions = spark.sql("VALUES ('raw_transactions', 0L, 77L) AS t(topic, msg_partition, next_offset)")
     plan = plan_of(scoring.unread(awkward_data.frame("raw_transactions"), positions), "formatted")

@@ -39,20 +39,28 @@ def any_of(conditions: Sequence[Column]) -> Column:
     return any_of(conditions[: len(conditions) // 2]) | any_of(conditions[len(conditions) // 2 :])
 
 
+def scan_filter(keys: DataFrame) -> Column | None:
+    """A filter for the values in the first column of ``keys``, if they are few and of a type that a scan can test."""
+    first, kind = keys.dtypes[0]
+    if kind not in ("string", "binary", "int", "bigint"):
+        return None
+    values = [value for (value,) in keys.select(first).dropna().distinct().take(PUSHED_VALUES + 1)]
+    if len(values) > PUSHED_VALUES:
+        return None
+    starts = range(0, len(values), _VALUES_PER_LIST)
+    return any_of([F.col(first).isin(values[at : at + _VALUES_PER_LIST]) for at in starts])
+
+
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` whose values in the columns of ``keys`` occur there.
 
     A join reads all of ``rows``. So while the first column has few values, they also become a
     filter, and a scan of files that are sorted by it skips nearly all their pages.
     """
-    first, kind = keys.dtypes[0]
-    if kind in ("string", "binary", "int", "bigint"):
-        values = [value for (value,) in keys.select(first).dropna().distinct().take(PUSHED_VALUES + 1)]
-        if len(values) <= PUSHED_VALUES:
-            starts = range(0, len(values), _VALUES_PER_LIST)
-            rows = rows.where(any_of([F.col(first).isin(values[at : at + _VALUES_PER_LIST]) for at in starts]))
-            if len(keys.columns) == 1:
-                return rows
+    if (wanted := scan_filter(keys)) is not None:
+        rows = rows.where(wanted)
+        if len(keys.columns) == 1:
+            return rows
     return lookup(rows, keys.distinct(), keys.columns, "left_semi")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from tillstream.functions.messages import log_messages, message
 from tillstream.functions.times import HOUR, MINUTE
 from tillstream.model import ALERT, CARD, KEY
 from tillstream.operators.graphs import follow_chains
-from tillstream.operators.joins import lookup, lookup_small, narrowed
+from tillstream.operators.joins import lookup, lookup_small, narrowed, scan_filter
 from tillstream.operators.ordered import Ordered, highest, nearest
 from tillstream.operators.scoring import dated
 from tillstream.sources.scratch import materialize
@@ -193,12 +193,32 @@ def block_list(payments: DataFrame, labels: DataFrame) -> DataFrame:
     return frauds.groupBy(CARD).agg(F.min("reviewed_at").alias("blocked_at"))
 
 
+def sort_block_list(blocked: DataFrame) -> DataFrame:
+    """A :func:`block_list` in shared storage, in the order that lets :func:`check_blocks` skip most of it."""
+    return materialize(blocked.select("*", _card_page()).orderBy("page"))
+
+
+def check_blocks(rows: DataFrame, blocked: DataFrame) -> DataFrame:
+    """The ``rows``, without their bare card number, that were logged after it entered a :func:`sort_block_list`.
+
+    Rows with few cards read only the pages of the list that can hold those.
+    """
+    if (wanted := scan_filter(rows.select(_card_page()))) is not None:
+        blocked = blocked.where(wanted)
+    hits = lookup_small(rows, blocked, [CARD], "inner").where(F.col("logged_at") > F.col("blocked_at"))
+    return hits.select("id", *ALERT.names, "blocked_at")
+
+
+def _card_page() -> Column:
+    """24 bits of a hash. Filters show in plans and logs, so they name this, which countless cards share."""
+    return F.shiftright(F.xxhash64(CARD), 40).alias("page")
+
+
 def start_block_check(log: DataFrame, blocked: DataFrame, output: AppendTable, schedule: Schedule) -> StreamingQuery:
     """Append, without its card number, each row that is logged after its card entered a :func:`block_list`."""
-    blocked = materialize(blocked)
+    blocked = sort_block_list(blocked)
 
     def write(batch: DataFrame, delivery: str) -> None:
-        hits = lookup_small(batch, blocked, [CARD], "inner").where(F.col("logged_at") > F.col("blocked_at"))
-        output.append(hits.select("id", *ALERT.names, "blocked_at"), delivery)
+        output.append(check_blocks(batch, blocked), delivery)
 
     return start(log.withColumn(CARD, bare_card(CARD)), write, schedule)
