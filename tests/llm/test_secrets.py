@@ -50,6 +50,24 @@ def test_secrets_are_masked_and_look_alikes_stay(spark, scanner):
     assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))
 
 
+def test_a_private_key_is_masked_whole_however_it_is_written(spark, scanner):
+    body = "x8Kq2LmZ7vRt4YbN1cWd9HsJ5fGp3AeU6oXi/Tq0+VzB7nMr4KwE2yLd8ScH1jPa\n" * 4 + "Q2x9zA==\n"
+
+    def key(label: str, headers: str = "") -> str:
+        return f"-----BEGIN {label}-----\n{headers}{body}-----END {label}-----"
+
+    cases = [
+        ("see ", key("RSA PRIVATE KEY"), " too"),
+        ("see ", key("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,3F17F5316E2BAC89\n\n"), ""),
+        ("", key("PGP PRIVATE KEY BLOCK", "Version: Tool 2 (Linux)\n\n"), "\nbye"),
+        ("private_key: ", key("PRIVATE KEY"), "\nport: 22"),
+        ('{"private_key": "', key("PRIVATE KEY").replace("\n", "\\n"), '\\n"}'),
+        ("password:\t", "Zq7vK2mXw9Lp", " after a tab"),
+    ]
+    frame = spark.createDataFrame([("".join(parts), "web") for parts in cases], "text string, source string")
+    assert [row["text"] for row in redacted(frame, scanner)] == [before + MASK + after for before, _, after in cases]
+
+
 def test_findings_point_at_the_values_and_the_path_counts(spark, scanner):
     text = " ".join("".join(parts) for parts in SECRETS)
     rows = [

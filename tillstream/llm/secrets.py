@@ -43,12 +43,15 @@ _EXAMPLE_WORD = "example|sample|dummy|placeholder|fake|replace"
 _ISSUER = "A[KS]IA[A-Z0-9]{16}$|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|hf_|npm_|eyJ|-----BEGIN"
 
 # What stands before a value and is no part of it: an assignment, or the user in an address.
-_LEAD = r"""://[^\s:/@]{1,64}+:|[=:] {0,3}+["']?+"""
+_LEAD = r"""://[^\s:/@]{1,64}+:|[=:][ \t]{0,3}+["']?+"""
+# A PEM or OpenPGP private key: its label, and the headers before its body. JSON writes its line ends as escapes.
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADER = r"(?:\s|\\[rn]){1,8}+(?:Proc-Type|DEK-Info|Version|Comment|Charset): [^\n\\]{0,200}+"
 _CANDIDATE = "|".join(
     [
-        rf"""[=:](?<=(?i:{_SECRET_WORD})["']? {{0,3}}[=:]) {{0,3}}+["']?+[^\s"',;]{{6,}}+""",
+        rf"""[=:](?<=(?i:{_SECRET_WORD})["']?[ \t]{{0,3}}[=:])[ \t]{{0,3}}+["']?+(?!-----BEGIN )[^\s"',;]{{6,}}+""",
         r"://[^\s:/@]{1,64}+:[^\s/@]{3,}+(?=@)",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s]{16,}+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+        rf"-----BEGIN {_KEY_LABEL}(?:{_KEY_HEADER}){{0,8}}+[\w+/=\s\\]{{16,}}+(?:-----END {_KEY_LABEL})?",
         r"(?<![\w+/-])(?=[\w+/-]{16})(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|(?=[\w+/-]+?[0-9A-Z])[\w+/-]++={0,2})",
     ]
 )
@@ -73,7 +76,7 @@ def _features(finding: Column) -> dict[str, Column]:
         "capitals": share(value, "[A-Z]"),
         "hexadecimal": value.rlike("^[0-9a-fA-F-]++$"),
         "issuer": value.rlike(f"^(?:{_ISSUER})"),
-        "template": value.rlike(r"^[<{$%\[]|[()]"),
+        "template": value.rlike(r"^[<{$%\[]|^\S*[()]"),
         "kind_changes": share(value, "[a-z]++|[A-Z]++|[0-9]++|[^A-Za-z0-9]++"),
         "common_pairs": share(lower, f"(?={_COMMON_PAIRS.replace(' ', '|')})"),
         "vowel_changes": share(lower, "[aeiouy](?=[b-df-hj-np-tv-xz])"),
