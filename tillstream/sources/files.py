@@ -96,6 +96,16 @@ class Location:
             (staging / "rows")._move(self / name)
         return self / name
 
+    def commit_lines(self, lines: DataFrame, suffix: str, **options: object) -> None:
+        """Create this folder, unless it is there already, with text files whose names end in ``suffix``."""
+        parent = Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+        with TemporaryFolder(parent / _STAGING) as staging:
+            written = staging / "lines"
+            lines.write.options(**options).text(written.path)
+            for name in written.children():
+                (written / name)._move(written / (name.removesuffix(".txt") + suffix))
+            written._move(self)
+
     def deliver(
         self,
         name: str,

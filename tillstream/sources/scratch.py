@@ -33,17 +33,23 @@ def new_workspace(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"{purpose}-{unique_name()}"
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back, in their own session or in ``session``.
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new shared folder that lasts until the enclosing :func:`scratch_scope` or the application ends."""
+    folder = TemporaryFolder(shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder
+
+
+def materialize(rows: DataFrame, session: SparkSession | None = None, **options: object) -> DataFrame:
+    """Write ``rows`` to shared storage with Parquet ``options``, and read them back in their session or in ``session``.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the
     true size. The files last until the enclosing :func:`scratch_scope` or the application ends.
     """
     spark = session or rows.sparkSession
-    folder = TemporaryFolder(shared_folder(spark))
-    if (scope := _scope.get()) is not None:
-        scope.callback(folder.remove)
-    rows.write.parquet(f"{folder}/rows")
+    folder = scratch_folder(spark)
+    rows.write.options(**options).parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
