@@ -1,12 +1,13 @@
-"""The operators applied to the ``documents``, ``labels`` and ``embeddings`` of a dataset."""
+"""The operators applied to the ``documents``, ``labels``, ``embeddings``, ``benchmark`` and ``pages`` of a dataset."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import bpe, cotraining, language_id, language_model, line_quality, packing, secrets, simhash
+from tillstream.llm import bpe, cotraining, language_id, language_model, line_quality, packing, secrets, simhash, warc
 from tillstream.llm.frames import text_bytes
+from tillstream.llm.lexical_search import build_index, search
 from tillstream.llm.neighbours import nearest_neighbours
 from tillstream.llm.sharding import write_shards
 from tillstream.llm.starter_findings import starter_findings
@@ -121,3 +122,23 @@ def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     pieces = training_pieces(read_table(spark, data_dir, DOCUMENTS), tokenizer_dir)
     placed = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     return pieces.select(*placed, "context", "step_id", "rank")
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, which is where a leak of it would be."""
+    index = build_index(spread(read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")))
+    return search(index, read_table(spark, data_dir, "benchmark"), "item_id")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as web archives, and list each page as it is read back from them."""
+    folder = (new_workspace(spark, "crawl") / "archives").path
+    warc.write_archives(spread(read_table(spark, data_dir, "pages").select("page_id", "url", "html")), folder)
+    return warc.list_captures(warc.read_archives(spark, folder)).select(
+        F.col("page").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("original_page").cast("long").alias("refers_to"),
+        "fault",
+    )
