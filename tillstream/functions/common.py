@@ -12,6 +12,15 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def backticked(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def named(name: str) -> Column:
+    """The column with exactly this name, whatever dots, spaces or quotes it holds."""
+    return F.col(backticked(name))
+
+
 def once(value: Column) -> Column:
     """``value``, computed one time per row however many later filters and columns use it.
 

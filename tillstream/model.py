@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tillstream.functions.common import backticked
+
 KEY = "transaction_id"
 CARD = "credit_card_num"
 
@@ -68,6 +70,14 @@ MESSAGE = StructType(
 )
 POSITION = ("msg_partition", "msg_offset")
 
+# What makes a message of a folder topic later than another: its writer's epoch, then its offset at the source.
+ORDER = "msg_order"
+ORDER_TYPE = StructType([StructField("epoch", LongType()), StructField("offset", LongType())])
+ORDERED_MESSAGE = StructType([*MESSAGE, StructField(ORDER, ORDER_TYPE)])
+
+# The header that says whether a message is an insert, an update or a delete. Without it, it is no delete.
+ACTION_HEADER = "tillstream.action"
+
 # Amounts strictly above the first raise an alert; those strictly above the second are flagged.
 ALERT_THRESHOLD = 1000.0
 FLAG_THRESHOLD = 10000.0
@@ -86,9 +96,12 @@ RAW_SUBJECT = "raw_transactions-value"
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the columns of ``schema`` in its order and types; those that ``rows`` lacks are null."""
     present = dict(rows.dtypes)
+    if len({name.lower() for name in present}) < len(present):
+        # Spark would not tell a wanted column from one that differs only in case.
+        rows = rows.toDF(*(name if name in schema.names else f"_{place}" for place, name in enumerate(rows.columns)))
 
     def column(field: StructField) -> str:
-        name, wanted = "`" + field.name.replace("`", "``") + "`", field.dataType.simpleString()
+        name, wanted = backticked(field.name), field.dataType.simpleString()
         if present.get(field.name) == wanted:
             return name
         return f"CAST({name if field.name in present else 'NULL'} AS {wanted}) AS {name}"

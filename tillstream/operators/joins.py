@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.common import named
+
 BROADCAST_ROWS = 100_000
+# The most keys that are broadcast as hashes of eight bytes.
+BROADCAST_HASHES = 1_000_000
 # The most values that are spelled out in a filter for the scan.
 PUSHED_VALUES = 1000
 
@@ -39,29 +43,53 @@ def any_of(conditions: Sequence[Column]) -> Column:
     return any_of(conditions[: len(conditions) // 2]) | any_of(conditions[len(conditions) // 2 :])
 
 
-def scan_filter(keys: DataFrame) -> Column | None:
-    """A filter for the values in the first column of ``keys``, if they are few and of a type that a scan can test."""
-    first, kind = keys.dtypes[0]
-    if kind not in ("string", "binary", "int", "bigint"):
-        return None
-    values = [value for (value,) in keys.select(first).dropna().distinct().take(PUSHED_VALUES + 1)]
-    if len(values) > PUSHED_VALUES:
-        return None
+def is_among(name: str, values: Sequence[object]) -> Column:
+    """Whether a column has one of a few values, in a form that lets Parquet skip pages for each of them."""
     starts = range(0, len(values), _VALUES_PER_LIST)
-    return any_of([F.col(first).isin(values[at : at + _VALUES_PER_LIST]) for at in starts])
+    return any_of([named(name).isin(values[at : at + _VALUES_PER_LIST]) for at in starts])
+
+
+class KeySieve:
+    """A batch of ``keys``, prepared for picking their rows out of a much larger table.
+
+    ``values`` has the values of the first column if they are few enough for a filter. Otherwise
+    ``hashes`` has the hashes of the keys if a count shows them to be few enough for a broadcast.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self.keys, self.values, self.hashes = keys, None, None
+        first, kind = keys.dtypes[0]
+        if kind in ("string", "binary", "int", "bigint"):
+            values = keys.select(named(first).alias("value")).dropna().distinct().take(PUSHED_VALUES + 1)
+            self.values = [value for (value,) in values] if len(values) <= PUSHED_VALUES else None
+        if self.values is None:
+            hashes = keys.select(self._hash().alias("_key_hash")).distinct()
+            self.hashes = hashes if hashes.count() <= BROADCAST_HASHES else None
+
+    def thin(self, rows: DataFrame) -> DataFrame:
+        """Drop nearly all rows of other keys where they are read. With too many keys for that, all rows stay."""
+        if self.values is not None:
+            return rows.where(is_among(self.keys.columns[0], self.values))
+        if self.hashes is not None:
+            return rows.join(F.broadcast(self.hashes), self._hash() == F.col("_key_hash"), "left_semi")
+        return rows
+
+    def exact(self, thinned: DataFrame) -> DataFrame:
+        if self.values is not None and len(self.keys.columns) == 1:
+            return thinned
+        return lookup(thinned, self.keys.distinct(), self.keys.columns, "left_semi").select(*map(named, thinned.columns))
+
+    def _hash(self) -> Column:
+        return F.xxhash64(*(named(field.name).try_cast(field.dataType) for field in self.keys.schema))
 
 
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``rows`` whose values in the columns of ``keys`` occur there.
+    """The ``rows`` whose values in the columns of ``keys`` occur there. Others are dropped before any shuffle.
 
-    A join reads all of ``rows``. So while the first column has few values, they also become a
-    filter, and a scan of files that are sorted by it skips nearly all their pages.
+    While the first column has few values, a scan of files that are sorted by it skips nearly all their pages.
     """
-    if (wanted := scan_filter(keys)) is not None:
-        rows = rows.where(wanted)
-        if len(keys.columns) == 1:
-            return rows
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi")
+    sieve = KeySieve(keys)
+    return sieve.exact(sieve.thin(rows))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -94,14 +94,8 @@ def stream_alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert, whether its user was notified of it, and the notice that covers it."""
     work = Workspace(spark, data_dir, "alert-throttle")
     decisions = work.append_table("decisions")
-    casework.start_alert_throttle(
-        # The files of a stored log need not be in id order, so they are not cut into batches.
-        work.stream(dataset.LOG, whole_backlog=True),
-        decisions,
-        work.keyed_table("last_notices", ["user_id"]),
-        work.topics,
-        work.schedule("throttle"),
-    ).awaitTermination()
+    throttle = casework.Throttle(decisions, work.keyed_table("last_notices", ["user_id"]), work.topics)
+    throttle.work_off(work.stream(dataset.LOG), work.append_table("inbox"), f"{work.root}/checkpoints/throttle")
     return decisions.read().select("id", "user_id", "notified", "notice_id")
 
 

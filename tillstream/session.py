@@ -25,6 +25,7 @@ DEFAULTS = {
 
 SPLIT_GROUPS_ABOVE = "spark.tillstream.splitGroupsAbove"
 MAX_BATCH_BYTES = "spark.tillstream.maxBatchBytes"
+BUCKET_BYTES = "spark.tillstream.bucketBytes"
 
 _BATCH_BYTES_PER_CORE = 128 << 20
 
@@ -48,6 +49,11 @@ def split_groups_above(spark: SparkSession) -> int:
     return int(spark.conf.get(SPLIT_GROUPS_ABOVE, "50000"))
 
 
+def bucket_bytes(spark: SparkSession) -> int:
+    """The size of the buckets in which large state and lookup tables are stored."""
+    return int(spark.conf.get(BUCKET_BYTES, str(128 << 20)))
+
+
 def batch_limit(spark: SparkSession, max_files: int | None = None) -> dict[str, object]:
     """The option that cuts a file stream's backlog into micro-batches: by bytes, unless ``max_files`` is given."""
     if max_files:

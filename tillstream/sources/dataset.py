@@ -34,18 +34,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream that starts with its existing files and follows those added later."""
-    return stream_parquet(spark, table_path(data_dir, name), whole_backlog=whole_backlog)
+    return stream_parquet(spark, table_path(data_dir, name))
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, max_files: int | None = None, whole_backlog: bool = False
-) -> DataFrame:
-    """Stream a Parquet file or folder in micro-batches of bounded size, or with ``whole_backlog`` uncut."""
-    reader = configure(spark).readStream.schema(spark.read.parquet(path).schema)
-    if not whole_backlog:
-        reader = reader.options(**batch_limit(spark, max_files))
+def stream_parquet(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Stream a Parquet file or folder in micro-batches of bounded size."""
+    reader = configure(spark).readStream.schema(spark.read.parquet(path).schema).options(**batch_limit(spark, max_files))
     # A file stream insists on a folder unless its path is a pattern; this one matches only itself.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

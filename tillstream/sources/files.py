@@ -8,10 +8,11 @@ renames folders atomically, as HDFS and hierarchical object stores do.
 
 from __future__ import annotations
 
+import json
 import threading
 import uuid
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,10 @@ class Location:
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -91,39 +96,44 @@ class Location:
 
     def commit(self, name: str, rows: DataFrame, **options: object) -> Location:
         """Write ``rows`` as the Parquet folder ``name`` in this folder, unless it is there already."""
+        return self.commit_folder(name, lambda folder: rows.write.options(**options).parquet(folder.path))
+
+    def commit_folder(self, name: str, write: Callable[[Location], None]) -> Location:
+        """Have ``write`` create a folder, and make it the folder ``name`` in this one unless that is there already."""
         with TemporaryFolder(self / _STAGING) as staging:
-            rows.write.options(**options).parquet(f"{staging}/rows")
+            write(staging / "rows")
             (staging / "rows")._move(self / name)
         return self / name
 
     def commit_lines(self, lines: DataFrame, suffix: str, **options: object) -> None:
         """Create this folder, unless it is there already, with text files whose names end in ``suffix``."""
-        parent = Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
-        with TemporaryFolder(parent / _STAGING) as staging:
-            written = staging / "lines"
-            lines.write.options(**options).text(written.path)
-            for name in written.children():
-                (written / name)._move(written / (name.removesuffix(".txt") + suffix))
-            written._move(self)
+
+        def write(folder: Location) -> None:
+            lines.write.options(**options).text(folder.path)
+            for name in folder.children():
+                (folder / name)._move(folder / (name.removesuffix(".txt") + suffix))
+
+        parent, _, own = self.qualified().rpartition("/")
+        Location(self.spark, parent).commit_folder(own, write)
 
     def deliver(
         self,
         name: str,
         rows: DataFrame,
         partition_by: Sequence[str],
-        label: Callable[[Location, Location], str] | None = None,
+        label: Callable[[Location], str] | None = None,
     ) -> None:
         """Add ``rows`` to a partitioned folder, as ``<partition>/delivery=<name>``, in one pass.
 
         Partitions appear one after another. Delivering again after a stop adds those still missing.
-        ``label`` gets the written rows and a partition's folder, and may name the delivery there.
+        ``label`` gets a partition's folder, and may name the delivery there.
         """
         with TemporaryFolder(self / _STAGING) as staging:
             named = rows.withColumn(DELIVERY, F.lit(name))
             written = staging / "rows"
             named.write.partitionBy(*partition_by, DELIVERY).parquet(written.path)
             with _DELIVERING:
-                written._merge_into(self, len(partition_by), label and partial(label, written))
+                written._merge_into(self, len(partition_by), label)
 
     def _merge_into(self, target: Location, depth: int, label: Callable[[Location], str] | None) -> None:
         """Move over the folders that lie ``depth`` levels down. Those above are shared with other writers."""
@@ -155,6 +165,25 @@ class TemporaryFolder(Location):
     def __exit__(self, *error: object) -> None:
         self.remove()
 
+    def outlive(self) -> None:
+        """Leave the folder when the application ends, so that a later one can finish the work in it."""
+        self._fs.cancelDeleteOnExit(self._path)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+class Notes:
+    """The progress of a job, as numbered JSON files of which the last one counts."""
+
+    def __init__(self, folder: Location):
+        self.folder = folder
+
+    def read(self) -> dict:
+        names = self.folder.children()
+        return json.loads((self.folder / names[-1]).read_text()) if names else {}
+
+    def write(self, **state: object) -> None:
+        number = int(max(self.folder.children(), default="0.json").removesuffix(".json")) + 1
+        self.folder.commit_text(f"{number:012d}.json", json.dumps(state))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +17,12 @@ from tillstream.functions.messages import log_messages, message
 from tillstream.functions.times import HOUR, MINUTE
 from tillstream.model import ALERT, CARD, KEY
 from tillstream.operators.graphs import follow_chains
-from tillstream.operators.joins import lookup, lookup_small, narrowed, scan_filter
+from tillstream.operators.joins import lookup, lookup_small
 from tillstream.operators.ordered import Ordered, highest, nearest
 from tillstream.operators.scoring import dated
-from tillstream.sources.scratch import materialize
+from tillstream.sources.files import Notes, unique_name
+from tillstream.sources.lookups import LookupFolders, store_for_lookups
+from tillstream.sources.scratch import materialize, scratch_scope
 from tillstream.sources.tables import AppendTable, KeyedTable
 from tillstream.sources.topics import Topics
 from tillstream.streaming.runner import Schedule, cached, start
@@ -77,12 +82,13 @@ def assign_notices(alerts: DataFrame, quiet: int) -> DataFrame:
     An alert is let through if it comes ``quiet`` microseconds or more after the last such one.
     That reads like a loop over each user's alerts, but needs none. Only an alert later than all
     before it can be let through. One that follows a quiet spell certainly is, and each leads
-    to the first alert after its own quiet spell, so the rest is following these chains.
+    to the first alert after its own quiet spell, so the rest is following these chains. An alert
+    without a time is never let through.
     """
     time, latest = F.col("logged_us"), F.col("latest_us")
     ordered = Ordered.of(alerts, ["user_id"], ["id"]).before(latest_us=highest("logged_us"))
     candidates = materialize(
-        ordered.rows.where(latest.isNull() | (time > latest)).select(
+        ordered.rows.where(time.isNotNull() & (latest.isNull() | (time > latest))).select(
             "user_id", "id", "logged_us", (latest.isNull() | (time >= latest + quiet)).alias("certain")
         )
     )
@@ -103,6 +109,76 @@ def assign_notices(alerts: DataFrame, quiet: int) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Throttle:
+    """Notifies each user at most once in ``quiet`` microseconds.
+
+    ``decisions`` gets every alert with the notice that covers it. ``last_notices``, keyed by user,
+    is the state, and is written last so that a replayed batch starts from the same state.
+    """
+
+    decisions: AppendTable
+    last_notices: KeyedTable
+    topics: Topics
+    quiet: int = HOUR
+    topic: str = NOTIFICATION_TOPIC
+
+    def decide(self, alerts: DataFrame, delivery: str, in_order: bool = False) -> None:
+        """Decide a batch of alerts, which count as later than all before. ``in_order`` insists that their ids are."""
+        if self.last_notices.has_delivery(delivery):
+            return
+        with cached(alerts):
+            last = F.struct("id", "logged_us", "seen_id").alias("last")
+            if self.last_notices.exists():
+                state = self.last_notices.read(matching=alerts.select("user_id")).select("user_id", last)
+                rows = materialize(lookup(alerts, state, ["user_id"]))
+                if in_order and not rows.where("id <= last.seen_id").isEmpty():
+                    raise ValueError("an alert has arrived after a later one of its user; read the log in id order")
+            else:
+                rows = alerts.withColumn("last", F.lit(None).cast("struct<id: bigint, logged_us: bigint>"))
+            is_quiet = F.col("logged_us") < F.col("last.logged_us") + self.quiet
+            times = {"true_us": F.col("logged_us"), "logged_us": F.when(~is_quiet.eqNullSafe(True), F.col("logged_us"))}
+            notice = F.coalesce("notice_id", "last.id")
+            results = {"logged_us": F.col("true_us"), "notice_id": notice, "notified": F.col("id") == notice}
+            assigned = assign_notices(rows.withColumns(times), self.quiet).withColumns(results)
+            decided = self.decisions.append(assigned.select(*alerts.columns, "notice_id", "notified"), delivery)
+        notice = message(self.topic, "user_id", json_object("id", *ALERT.names))
+        self.topics.publish(log_messages(decided.where("notified"), notice), delivery)
+        # Within a batch, each notice is later than the one before, in id and in time.
+        newest = {name: F.max(F.when(F.col("notified"), F.col(name))).alias(name) for name in ("id", "logged_us")}
+        latest = decided.groupBy("user_id").agg(*newest.values(), F.max("id").alias("seen_id"))
+        self.last_notices.upsert(latest, delivery, sets={name: F.isnotnull(name) for name in newest})
+
+    def work_off(self, log: DataFrame, inbox: AppendTable, checkpoint: str, batch_alerts: int = 10_000_000) -> None:
+        """Decide what a stream of the log holds now, in ranges of about ``batch_alerts`` ids, whatever its order.
+
+        The alerts are first gathered in ``inbox`` in bounded micro-batches. The ranges are noted before
+        any is decided, so after a stop the same ones are finished. An alert that turns up only in a later
+        call counts as later than those already decided, since a notice cannot be taken back.
+        """
+
+        def gather(batch: DataFrame, delivery: str) -> None:
+            numbered = batch.withColumn("batch", F.lit(int(delivery.rpartition("-")[2])))
+            inbox.append(numbered.sortWithinPartitions("id"), delivery)
+
+        start(_throttled_alerts(log), gather, Schedule(checkpoint)).awaitTermination()
+        gathered = max((int(name.rpartition("-")[2]) for name in inbox.root.children()), default=-1)
+        notes = Notes(inbox.root / "_notes")
+        sweep = {"done": -1} | notes.read()
+        while sweep["done"] < gathered:
+            waiting = inbox.read().where(F.col("batch").between(sweep["done"] + 1, sweep.get("until", gathered)))
+            if "until" not in sweep:
+                ranges = -(-waiting.count() // batch_alerts)
+                shares = [number / ranges for number in range(1, ranges)]
+                cuts = waiting.agg(F.approx_percentile("id", shares, 100 * ranges)).first()[0] if shares else []
+                notes.write(**(sweep := sweep | {"until": gathered, "cuts": cuts, "name": unique_name()}))
+            for number, (low, high) in enumerate(pairwise([-(2**63) - 1, *sweep["cuts"], 2**63 - 1])):
+                with scratch_scope():
+                    batch = waiting.where(F.col("id").between(low + 1, high)).drop("batch")
+                    self.decide(batch, f"{sweep['name']}-{number}")
+            notes.write(**(sweep := {"done": sweep["until"]}))
+
+
 def start_alert_throttle(
     log: DataFrame,
     decisions: AppendTable,
@@ -113,39 +189,18 @@ def start_alert_throttle(
     quiet: int = HOUR,
     topic: str = NOTIFICATION_TOPIC,
 ) -> StreamingQuery:
-    """Notify each user at most once in ``quiet`` microseconds.
-
-    A notice cannot be taken back, so each user's alerts have to arrive in id order from one
-    micro-batch to the next. A batch that breaks this ends the job before anything is written.
+    """Run a :class:`Throttle` on a live log, in which each user's alerts arrive in id order.
 
-    ``decisions`` gets every alert with the notice that covers it. ``last_notices``, keyed by user,
-    is the job's state, and is written last so that a replayed batch starts from the same state.
+    A batch that breaks this ends the job before anything is written. For stored files, which need
+    not be in order, use :meth:`Throttle.work_off`.
     """
-    alerts = log.where(non_empty("user_id") & is_finite_alert()).select(
-        "id", *ALERT.names, F.unix_micros("logged_at").alias("logged_us")
-    )
+    throttle = Throttle(decisions, last_notices, topics, quiet, topic)
+    return start(_throttled_alerts(log), lambda batch, name: throttle.decide(batch, name, in_order=True), schedule)
 
-    def write(batch: DataFrame, delivery: str) -> None:
-        if last_notices.has_delivery(delivery):
-            return
-        with cached(batch):
-            rows = batch
-            if last_notices.exists():
-                state = materialize(last_notices.read(matching=batch.select("user_id")))
-                seen = lookup(batch, state.select("user_id", "seen_id"), ["user_id"], "inner")
-                if not seen.where(F.col("id") <= F.col("seen_id")).isEmpty():
-                    raise ValueError("an alert has arrived after a later one of its user; read the log in id order")
-                rows = rows.unionByName(state.drop("seen_id"), allowMissingColumns=True)
-            decided = assign_notices(rows, quiet).where(F.isnotnull("amount"))
-            decided = decisions.append(decided.withColumn("notified", F.col("id") == F.col("notice_id")), delivery)
-        notices = log_messages(decided.where("notified"), message(topic, "user_id", json_object("id", *ALERT.names)))
-        topics.publish(notices, delivery)
-        # Each notice is later than the one before, in id and in time.
-        newest = {name: F.max(F.when(F.col("notified"), F.col(name))).alias(name) for name in ("id", "logged_us")}
-        latest = decided.groupBy("user_id").agg(*newest.values(), F.max("id").alias("seen_id"))
-        last_notices.upsert(latest, delivery, sets={name: F.isnotnull(name) for name in newest})
 
-    return start(alerts, write, schedule)
+def _throttled_alerts(log: DataFrame) -> DataFrame:
+    alerts = log.where(non_empty("user_id") & is_finite_alert())
+    return alerts.select("id", *ALERT.names, F.unix_micros("logged_at").alias("logged_us"))
 
 
 def summarize_history(payments: DataFrame) -> DataFrame:
@@ -160,7 +215,6 @@ def summarize_history(payments: DataFrame) -> DataFrame:
 
 def check_history(alerts: DataFrame, history: DataFrame) -> DataFrame:
     """Alerts with their user's totals from :func:`summarize_history`, and what is new about them."""
-    history = narrowed(history, alerts.select("user_id"))
     checked = lookup(alerts, history.where(F.isnull("field")).drop("field", "value"), ["user_id"])
     for field, name in _NOVELTIES.items():
         seen = history.where(F.col("field") == field).select(
@@ -177,11 +231,11 @@ def check_history(alerts: DataFrame, history: DataFrame) -> DataFrame:
 
 def start_history_check(log: DataFrame, payments: DataFrame, output: AppendTable, schedule: Schedule) -> StreamingQuery:
     """Append each alert with what ``payments``, as summarized at the start, knows about its user."""
-    history = materialize(summarize_history(payments).orderBy("user_id", "field", "value"))
+    history = store_for_lookups(summarize_history(payments), ["user_id", "field", "value"])
 
     def write(batch: DataFrame, delivery: str) -> None:
         with cached(batch):
-            output.append(check_history(batch, history), delivery)
+            output.append(check_history(batch, materialize(history.matching(batch.select("user_id")))), delivery)
 
     return start(log.where(is_finite_alert()).select("id", KEY, "user_id", "amount", *_NOVELTIES), write, schedule)
 
@@ -193,25 +247,24 @@ def block_list(payments: DataFrame, labels: DataFrame) -> DataFrame:
     return frauds.groupBy(CARD).agg(F.min("reviewed_at").alias("blocked_at"))
 
 
-def sort_block_list(blocked: DataFrame) -> DataFrame:
+def sort_block_list(blocked: DataFrame) -> LookupFolders:
     """A :func:`block_list` in shared storage, in the order that lets :func:`check_blocks` skip most of it."""
-    return materialize(blocked.select("*", _card_page()).orderBy("page"))
+    return store_for_lookups(blocked.select("*", _card_page()), ["page"])
 
 
-def check_blocks(rows: DataFrame, blocked: DataFrame) -> DataFrame:
+def check_blocks(rows: DataFrame, blocked: LookupFolders) -> DataFrame:
     """The ``rows``, without their bare card number, that were logged after it entered a :func:`sort_block_list`.
 
-    Rows with few cards read only the pages of the list that can hold those.
+    Only the entries that share a hash with one of their cards are joined with them.
     """
-    if (wanted := scan_filter(rows.select(_card_page()))) is not None:
-        blocked = blocked.where(wanted)
-    hits = lookup_small(rows, blocked, [CARD], "inner").where(F.col("logged_at") > F.col("blocked_at"))
+    near = materialize(blocked.matching(rows.select(_card_page())))
+    hits = lookup_small(rows, near, [CARD], "inner").where(F.col("logged_at") > F.col("blocked_at"))
     return hits.select("id", *ALERT.names, "blocked_at")
 
 
 def _card_page() -> Column:
-    """24 bits of a hash. Filters show in plans and logs, so they name this, which countless cards share."""
-    return F.shiftright(F.xxhash64(CARD), 40).alias("page")
+    """32 bits of a hash. Filters show in plans and logs, so they name this, which millions of numbers share."""
+    return F.shiftright(F.xxhash64(CARD), 32).alias("page")
 
 
 def start_block_check(log: DataFrame, blocked: DataFrame, output: AppendTable, schedule: Schedule) -> StreamingQuery:
