@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tillstream.sources.jdbc import JdbcDatabase
+from tillstream.sources.topics import FolderTopics
+
 pytest.register_assert_rewrite("tests.support")
 
 AWKWARD = "awkward"
@@ -70,6 +74,18 @@ def awkward_folder(tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture
+def topics(spark, tmp_path) -> FolderTopics:
+    return FolderTopics(spark, str(tmp_path / "topics"))
+
+
+@pytest.fixture
+def database(spark) -> JdbcDatabase:
+    """Derby ships with Spark. It runs inside this process and opens no port."""
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return JdbcDatabase(spark, url, connections=2, text_type="VARCHAR(500)")
+
+
 @pytest.fixture
 def tiny_groups(spark) -> Iterator[None]:
     """Treat groups of a few dozen rows as oversized, so that small inputs take the paths for hot keys."""

@@ -9,12 +9,20 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests import awkward
+from tillstream.functions.messages import header
+from tillstream.model import ACTION_HEADER, CLEAN_TOPIC, DATABASE_ERRORS, MESSAGE
+from tillstream.operators.quarantine import REASON_HEADER
 from tillstream.plans import sql
 
+# A record with this member is sent as the deletion of its key.
+DELETE = "<delete>"
+
 
 class Dataset:
     def __init__(self, spark: SparkSession, folder: Path):
@@ -31,17 +39,38 @@ class Dataset:
 
     def expected(self, name: str) -> list[dict]:
         """The result of the job's plain SQL statement."""
+        return self.query(sql.statement(name))
+
+    def query(self, statement: str) -> list[dict]:
         with duckdb.connect() as database:
             for table in awkward.SCHEMAS:
                 path = self.folder / f"{table}.parquet"
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-            return database.sql(sql.statement(name)).to_arrow_table().to_pylist()
+            return database.sql(statement).to_arrow_table().to_pylist()
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def envelope_batch(spark: SparkSession, *records: dict) -> DataFrame:
+    """A batch of envelopes, at rising offsets, that declare the types of their Python values. None is a double."""
+    types = {str: "string", float: "double", type(None): "double", int: "int32", bool: "boolean"}
+
+    def message(offset: int, record: dict) -> tuple:
+        (payload,) = without([record], DELETE)
+        value = awkward.envelope(payload, {name: types[type(value)] for name, value in payload.items()})
+        return CLEAN_TOPIC, 0, offset, None, value, None, [(ACTION_HEADER, b"delete")] if DELETE in record else None
+
+    rows = [dict(zip(MESSAGE.names, message(*sent))) for sent in enumerate(records)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(MESSAGE)))
+
+
+def reasons(topics) -> dict[int, str]:
+    """Why the loader refused the message at each offset."""
+    return dict(topics.read(DATABASE_ERRORS).select("msg_order.offset", header(REASON_HEADER)).collect())
+
+
 def grouped(rows: Iterable, key: Callable) -> dict[object, list]:
     groups = defaultdict(list)
     for row in rows:

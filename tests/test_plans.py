@@ -3,11 +3,13 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.test_lookups import measured
 from tillstream.model import ALERT, RAW_SUBJECT
 from tillstream.operators.joins import last_per_key
 from tillstream.operators.ordered import Ordered, total
@@ -75,7 +77,8 @@ def test_a_lookup_of_a_few_keys_reads_a_small_part_of_a_large_table(spark, tmp_p
     assert scan.metrics().apply("numOutputRows").value() <= 12 * 2000
 
 
-def test_a_few_cards_reach_the_scan_of_the_block_list_without_their_numbers(spark):
+def test_a_few_cards_reach_the_scan_of_the_block_list_without_their_numbers(spark, monkeypatch):
+    monkeypatch.setattr(casework, "materialize", lambda rows: rows)
     # The card numbers are made up for the test.
     cards = spark.range(50_000).withColumn("credit_card_num", F.expr("string(4000000000 + id)"))
     blocked = casework.sort_block_list(cards.selectExpr("credit_card_num", "timestamp_seconds(0) AS blocked_at"))
@@ -93,6 +96,22 @@ def test_committed_positions_reach_the_scan(spark, awkward_data):
     assert "Join" not in plan and "GreaterThanOrEqual(msg_offset,77)" in plan
 
 
+def test_resuming_a_folder_topic_skips_read_deliveries_and_filters_the_rest_at_the_scan(spark, topics):
+    messages = spark.range(0, 50_000, numPartitions=1).selectExpr("'t' AS topic", "0 AS msg_partition", "id AS msg_offset")
+    positions = spark.sql("VALUES ('t', 0L, 99990L) AS t(topic, msg_partition, next_offset)")
+    topics.publish(messages, "read")
+    assert "GreaterThanOrEqual(msg_offset,99990)" in plan_of(scoring.unread(topics.read("t"), positions), "formatted")
+    topics.publish(messages, "begun")
+    topics.publish(messages.where("msg_offset < 5"), "unread")
+    # Opening a file of the first delivery would now be an error.
+    for file in Path(topics.root.path).glob("*/delivery=read~*/*.parquet"):
+        file.write_bytes(b"overwritten for the test")
+    resumed = topics.read("t", after=positions).withColumnRenamed("msg_offset", "n")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,49990\)", plan_of(resumed, "formatted"))
+    result, most = measured(resumed)
+    assert result == (15, sum(range(99_990, 100_005))) and most["scan"] <= 20_000
+
+
 def test_a_small_upsert_does_not_shuffle_the_stored_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.replace(spark.range(1000).withColumn("value", F.lit("old")))

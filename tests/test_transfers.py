@@ -4,25 +4,23 @@ All payments and card numbers are made up for the tests.
 """
 
 import json
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests import awkward, plain
-from tests.support import assert_same_rows, rows_of, without
+from tests.support import assert_same_rows, envelope_batch, reasons, rows_of, without
 from tests.test_flow import decoded_frames
-from tillstream.functions.messages import header
-from tillstream.model import CLEAN_TOPIC, DATABASE_ERRORS, KEY, RAW_SUBJECT, RAW_TOPIC, TRANSACTION
+from tillstream.functions.messages import header, message, messages_in_place
+from tillstream.model import CLEAN_TOPIC, KEY, RAW_SUBJECT, RAW_TOPIC, TRANSACTION
 from tillstream.operators.avro_schema import schema_text
-from tillstream.operators.quarantine import REASON_HEADER
 from tillstream.operators.scoring import score
 from tillstream.plans import exports, flow, transfers
 from tillstream.session import MAX_BATCH_BYTES
 from tillstream.sources import registry
 from tillstream.sources.dataset import FolderDatabase, read_registry, stream_table
-from tillstream.sources.jdbc import JdbcDatabase, JdbcTable
+from tillstream.sources.jdbc import JdbcTable
 from tillstream.sources.tables import KeyedTable
 from tillstream.sources.topics import SOURCE_OFFSET_HEADER, FolderTopics
 from tillstream.streaming import loading, moving
@@ -31,56 +29,42 @@ from tillstream.streaming.runner import Schedule
 from tillstream.streaming.scoring import start_scoring
 
 
-@pytest.fixture
-def topics(spark, tmp_path):
-    return FolderTopics(spark, str(tmp_path / "topics"))
-
-
-@pytest.fixture
-def database(spark):
-    """Derby runs inside this process and opens no port."""
-    return JdbcDatabase(
-        spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2, text_type="VARCHAR(500)"
-    )
-
-
-def envelopes(spark, *records: dict):
-    """A batch of envelopes, at rising offsets, that declare the types of their Python values."""
-    types = {str: "string", float: "double", int: "int32", bool: "boolean"}
-
-    def envelope(record: dict) -> bytes:
-        fields = [{"field": name, "type": types[type(value)], "optional": True} for name, value in record.items()]
-        return json.dumps({"schema": {"type": "struct", "fields": fields}, "payload": record}).encode()
-
-    rows = [(CLEAN_TOPIC, 0, offset, envelope(record)) for offset, record in enumerate(records)]
-    return spark.createDataFrame(rows, "topic string, msg_partition long, msg_offset long, msg_value binary")
-
-
-def reasons(topics) -> dict[int, str]:
-    return dict(topics.read(DATABASE_ERRORS).select("msg_offset", header(REASON_HEADER)).collect())
-
-
-def test_later_writers_land_above_earlier_ones_and_a_stream_keeps_its_order(spark, topics):
+@pytest.mark.parametrize("base", [0, 2**60, 2**62])
+def test_later_writers_land_above_earlier_ones_and_a_stream_keeps_its_order(spark, topics, base):
     def send(delivery: str, *offsets: int) -> None:
-        rows = spark.range(1).select(F.explode(F.lit(list(offsets))).alias("msg_offset"))
-        key = F.format_string(f"{delivery}:%d", "msg_offset")
-        topics.publish(rows.withColumns({"topic": F.lit("t"), "msg_partition": F.lit(0), "msg_key": key}), delivery)
+        rows = spark.range(1).select(F.explode(F.lit(list(offsets))).alias("sent"))
+        key, offset = F.format_string(f"{delivery}:%d", "sent"), F.col("sent") + base
+        placed = {"topic": F.lit("t"), "msg_partition": F.lit(0), "msg_offset": offset, "msg_key": key}
+        topics.publish(rows.withColumns(placed), delivery)
 
     topics.publish(spark.range(0, 2, numPartitions=1).selectExpr("'t' AS topic", "'first:' || id AS msg_key"))
+    send("early", 99)
     send("stream-0", 50)
     send("stream-1", 7, 60)
     send("other", 3)
     send("stream-2", 90)
     send("stream-3", 61)
     send("stream-1", 7, 60)
-    stored = topics.read("t").orderBy("msg_offset").select(
-        "msg_offset", "msg_key", header(SOURCE_OFFSET_HEADER)
-    ).collect()
-    expected = ["first:0", "first:1", "stream-1:7", "stream-0:50", "stream-1:60"]
+    stored = topics.read("t").orderBy("msg_order").select("msg_offset", "msg_key", header(SOURCE_OFFSET_HEADER)).collect()
+    expected = ["first:0", "first:1", "early:99", "stream-1:7", "stream-0:50", "stream-1:60"]
     expected += ["other:3", "stream-3:61", "stream-2:90"]
     assert [key.decode() for _, key, _ in stored] == expected
     assert len({offset for offset, _, _ in stored}) == len(stored)
-    assert all(key.decode().endswith(f":{origin or offset}") for offset, key, origin in stored)
+    assert [key[:5] for _, key, _ in sorted(stored)] == [key[:5] for _, key, _ in stored]
+    assert all(key.decode().endswith(f":{int(origin or offset) - base}") for offset, key, origin in stored[2:])
+
+
+def test_the_order_of_a_topic_reaches_the_table_through_a_stage_that_reads_it_backwards(spark, topics, tmp_path):
+    payments = [{KEY: key, "amount": amount} for key, amount in (("a", 1.0), ("b", 1.0), ("a", 2.0), ("b", 2.0))]
+    sent = envelope_batch(spark, *payments, {KEY: "a", "amount": 3.0}).withColumn("topic", F.lit("inbox"))
+    for delivery, batch, offset in ("old", "< 2", 2**61), ("stream-0", "= 4", 2**60), ("stream-1", "IN (2, 3)", 2**60):
+        topics.publish(sent.where(f"msg_offset {batch}").withColumn("msg_offset", F.col("msg_offset") + offset), delivery)
+    for number, epoch in enumerate([1, 0]):
+        read = topics.read("inbox").where(F.col("msg_order.epoch") == epoch)
+        topics.publish(messages_in_place(read, message(CLEAN_TOPIC, None, "msg_value")), f"stage-{number}")
+    table = KeyedTable(spark, str(tmp_path / "table"), [KEY])
+    loading.load_envelopes(topics.read(CLEAN_TOPIC), table, topics)
+    assert sorted(table.read().collect()) == [("a", 3.0), ("b", 2.0)]
 
 
 @pytest.mark.parametrize("kind", ["parquet", "jdbc"])
@@ -110,18 +94,17 @@ def test_a_payment_that_is_submitted_after_a_republication_wins(spark, request,
 def test_a_very_wide_envelope_loads_beside_its_neighbours(spark, topics, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), [KEY])
     wide = {KEY: "wide", **{f"f{number}": number for number in range(1001)}, "amount": 2.0}
-    loading.load_envelopes(envelopes(spark, wide, {KEY: "narrow", "amount": 1.0}), table, topics, max_columns=20)
+    loading.load_envelopes(envelope_batch(spark, wide, {KEY: "narrow", "amount": 1.0}), table, topics, max_columns=20)
     narrow, stored = sorted(rows_of(table.read()), key=lambda row: row[KEY])
-    overflow = json.loads(stored.pop(loading.OVERFLOW))
-    assert stored | {name: int(text) for name, text in overflow.items()} == wide
-    assert (narrow["amount"], narrow[loading.OVERFLOW], reasons(topics)) == (1.0, None, {})
+    assert stored == wide and reasons(topics) == {}
+    assert narrow == dict.fromkeys(wide) | {KEY: "narrow", "amount": 1.0}
 
 
 def test_a_clash_with_a_stored_or_an_earlier_column_is_quarantined(spark, topics, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), ["shop", "till"])
     table.replace(spark.sql("VALUES ('a', 1, 10) AS t(shop, till, points)"))
     records = [{"points": "many"}, {"points": 11, "Note": "x"}, {"Note": 5}]
-    batch = envelopes(spark, *({"shop": "a", "till": 1} | record for record in records), {"shop": "b"})
+    batch = envelope_batch(spark, *({"shop": "a", "till": 1} | record for record in records), {"shop": "b"})
     loading.load_envelopes(batch, table, topics, fixed_types=StructType())
     assert rows_of(table.read()) == [{"shop": "a", "till": 1, "points": 11, "Note": "x"}]
     assert reasons(topics) == {0: "column_conflict", 2: "column_conflict", 3: "null_key"}
@@ -135,7 +118,7 @@ def test_each_value_that_the_database_refuses_gives_one_letter(spark, topics, da
     records = [{}, {"user_id": "too long"}, {"amount": -1.0}, {"amount": 2.0}]
     sent = [{KEY: f"t{number}", "user_id": "U", "amount": 1.0} | record for number, record in enumerate(records)]
     table = JdbcTable(database, "payments", [KEY])
-    loading.load_envelopes(envelopes(spark, *sent, {KEY: "t4", "amount": 1.0}), table, topics)
+    loading.load_envelopes(envelope_batch(spark, *sent, {KEY: "t4", "amount": 1.0}), table, topics)
     assert_same_rows(rows_of(table.read()), [sent[0], sent[3]])
     assert reasons(topics) == {1: "too_long", 2: "refused_by_table", 4: "required_missing"}
 

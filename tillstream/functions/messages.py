@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.common import as_column
 from tillstream.functions.json_values import utf8_text
-from tillstream.model import HEADERS, POSITION
+from tillstream.model import HEADERS, ORDER, POSITION
 
 
 def message(
@@ -29,7 +29,12 @@ def message(
 
 def messages_in_place(rows: DataFrame, made: Column) -> DataFrame:
     """The :func:`message` made of each row, at the position of the message that the row came from."""
-    return rows.select(*POSITION, F.inline(F.array(made)))
+    return rows.select(*place_columns(rows), F.inline(F.array(made)))
+
+
+def place_columns(messages: DataFrame) -> list[str]:
+    """What a stage passes on from the message that it read: its position, and its order if the topic gave it one."""
+    return [*POSITION, ORDER] if ORDER in messages.columns else [*POSITION]
 
 
 def log_messages(log: DataFrame, made: Column) -> DataFrame:
@@ -53,6 +58,9 @@ def header(key: str) -> Column:
     return utf8_text(F.try_element_at(named, F.lit(-1))["value"])
 
 
-def arrival_order() -> Column:
-    """What makes one message later than another: its offset, then its partition."""
-    return F.struct("msg_offset", "msg_partition")
+def arrival_order(messages: DataFrame) -> Column:
+    """What makes one message later than another: its writer's ``epoch``, its source's ``offset``, its ``partition``."""
+    epoch, offset = F.lit(0).cast("long"), F.col("msg_offset")
+    if ORDER in messages.columns:
+        epoch, offset = F.coalesce(f"{ORDER}.epoch", epoch), F.coalesce(f"{ORDER}.offset", offset)
+    return F.struct(epoch.alias("epoch"), offset.alias("offset"), F.col("msg_partition").alias("partition"))

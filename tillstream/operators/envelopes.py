@@ -7,29 +7,24 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, StructField, StructType
 
+from tillstream.functions import field_types
 from tillstream.functions import json_values as js
 from tillstream.functions.amounts import is_finite
-from tillstream.functions.common import once
+from tillstream.functions.common import named, once
+from tillstream.functions.field_types import kind_of
 from tillstream.model import ALERT, ENVELOPE_TYPES, FINITE_ONLY, KEY, MAX_LENGTH
 from tillstream.operators.joins import any_of, spread
 
-# Times travel as ISO-8601 strings. The ``name`` in their declaration tells a reader what they were.
-_TIME_TYPES = {f"tillstream.{kind.simpleString()}": kind for kind in (TimestampType(), TimestampNTZType(), DateType())}
-FIELD_TYPES = ENVELOPE_TYPES | _TIME_TYPES
-DECLARED_TYPES = {spark_type: name for name, spark_type in FIELD_TYPES.items()}
-
-# A float is declared as a double, and bytes travel as base64 text.
-_CARRIED_AS = {"float": "double", "binary": "string"}
-
 _ENVELOPE_PARTS = """named_struct(
     'declared', try_variant_get(document, '$.schema.fields', 'array<struct<field:string,type:string,name:string>>'),
     'entries', try_variant_get(document, '$.schema.fields', 'array<struct<field:variant,optional:variant>>'),
     'texts', try_variant_get(document, '$.payload', 'map<string,string>'),
     'values', try_variant_get(document, '$.payload', 'map<string,variant>'))"""
 
-_IS_TIME = f"f.type = 'string' AND f.name IN {tuple(_TIME_TYPES)}"
+_KINDS = f"""IF(size(array_compact(parts.declared.name)) = 0, parts.declared.type,
+    transform(parts.declared, f -> {field_types.kind_sql("f")}))"""
 
 _FAULT = f"""CASE
     WHEN msg_value IS NULL THEN 'null_value'
@@ -40,8 +35,7 @@ _FAULT = f"""CASE
     WHEN array_contains(transform(parts.declared, (f, place) -> TRUE <=> CASE
         WHEN parts.texts[f.field] IS NULL
             THEN f.type IN {tuple(ENVELOPE_TYPES)} AND to_json(parts.entries[place].optional) = 'true'
-        WHEN {_IS_TIME} THEN schema_of_variant(parts.values[f.field]) = 'STRING'
-            AND try_cast(parts.texts[f.field] AS timestamp) IS NOT NULL
+        WHEN f.name IS NOT NULL AND NOT {field_types.fits_sql("kinds[place]", "parts.texts[f.field]")} THEN FALSE
         WHEN f.type = 'string' THEN schema_of_variant(parts.values[f.field]) = 'STRING'
         WHEN f.type = 'boolean' THEN schema_of_variant(parts.values[f.field]) = 'BOOLEAN'
         WHEN f.type = 'int64' THEN schema_of_variant(parts.values[f.field]) = 'BIGINT'
@@ -64,17 +58,23 @@ _PAYLOAD = r"""IF(string(msg_value) RLIKE r':\s*-0(?:\.0+)?\s*[,}]',
 
 def wrap(schema: StructType, name: str = "record", required: Collection[str] = ()) -> Column:
     """The envelope of each row. It declares the columns of ``schema``; null fields are left out."""
+    return around(declaration(schema, name, required), payload(schema))
+
+
+def declaration(schema: StructType, name: str = "record", required: Collection[str] = ()) -> str:
+    """The ``schema`` member of the envelopes for these columns."""
+    fields = [field_types.declaration(field.name, field.dataType, field.name not in required) for field in schema]
+    return json.dumps({"type": "struct", "name": name, "optional": False, "fields": fields}, separators=(",", ":"))
 
-    def declare(field: StructField) -> dict:
-        declared = DECLARED_TYPES.get(field.dataType) or _CARRIED_AS.get(field.dataType.simpleString())
-        if declared is None:
-            raise TypeError(f"an envelope cannot declare column {field.name} of type {field.dataType}")
-        entry = {"type": declared, "optional": field.name not in required, "field": field.name}
-        return entry | {"type": "string", "name": declared} if declared in _TIME_TYPES else entry
 
-    declaration = {"type": "struct", "name": name, "optional": False, "fields": list(map(declare, schema))}
-    opening = '{"schema":' + json.dumps(declaration, separators=(",", ":")) + ',"payload":'
-    return F.concat(F.lit(opening), js.json_object(*schema.names), F.lit("}"))
+def payload(schema: StructType) -> Column:
+    """The ``payload`` member of each row's envelope. Equal values give equal texts."""
+    return js.json_object(*(field_types.carried(named(f.name), f.dataType).alias(f.name) for f in schema))
+
+
+def around(schema_text: Column | str, payload_text: Column) -> Column:
+    """An envelope from the JSON of its two members."""
+    return F.concat(F.lit('{"schema":'), F.lit(schema_text), F.lit(',"payload":'), payload_text, F.lit("}"))
 
 
 def wrap_alert() -> Column:
@@ -92,17 +92,18 @@ def unwrap(messages: DataFrame) -> DataFrame:
     """Read each message by the schema that it carries itself, so any number of schemas can be mixed.
 
     Adds ``fault``, which is ``null_value``, ``not_json``, ``not_envelope`` or ``bad_field``, or null
-    for a sound envelope. A sound one also gets the declared ``field_names`` and ``field_types``,
+    for a sound envelope. A sound one also gets the declared ``field_names``, their kinds in ``field_types``,
     and its ``payload`` as a map of texts, from which :func:`field_value` takes typed values.
     """
     parsed = js.with_document(spread(messages), "msg_value").select(
         *messages.columns, F.isnotnull("document").alias("is_json"), once(F.expr(_ENVELOPE_PARTS)).alias("parts")
     )
-    return parsed.withColumn("fault", once(F.expr(_FAULT))).selectExpr(
+    judged = parsed.withColumn("kinds", once(F.expr(_KINDS))).withColumn("fault", once(F.expr(_FAULT)))
+    return judged.selectExpr(
         *messages.columns,
         "fault",
         "IF(fault IS NULL, parts.declared.field, NULL) AS field_names",
-        f"IF(fault IS NULL, transform(parts.declared, f -> IF({_IS_TIME}, f.name, f.type)), NULL) AS field_types",
+        "IF(fault IS NULL, kinds, NULL) AS field_types",
         f"IF(fault IS NULL, {_PAYLOAD}, NULL) AS payload",
     )
 
@@ -112,7 +113,7 @@ def screen(messages: DataFrame, table: StructType, key: Sequence[str] = (KEY,))
 
     ``column_conflict`` declares a column of ``table`` with another type; ``null_key`` lacks a part of the key.
     """
-    conflict = contradicts({field.name: declared_type(field.dataType) for field in table})
+    conflict = contradicts({field.name: kind_of(field.dataType) for field in table})
     keyless = any_of([_lacks(name) for name in key])
     fault = F.coalesce("fault", F.when(conflict, "column_conflict").when(keyless, "null_key"))
     return unwrap(messages).withColumn("fault", once(fault))
@@ -135,18 +136,19 @@ def violation(table: StructType) -> Column:
         return field_value(field.name, field.dataType)
 
     missing = [_lacks(field.name) for field in table if not field.nullable]
-    readable = [field for field in table if field.dataType in DECLARED_TYPES]
+    readable = [field for field in table if kind_of(field.dataType) != "other"]
     long = [F.length(value(field)) > field.metadata[MAX_LENGTH] for field in readable if MAX_LENGTH in field.metadata]
     infinite = [~is_finite(value(field)) for field in readable if FINITE_ONLY in field.metadata]
     broken = {"required_missing": missing, "too_long": long, "not_finite": infinite}
     return F.coalesce(*(F.when(any_of(conditions), fault) for fault, conditions in broken.items()))
 
 
-def other_fields(fields: Collection[tuple[str, str]]) -> Column:
-    """What an unwrapped message declares besides these pairs of name and type, as a JSON object of texts, or null."""
-    listed = f"array({', '.join(_literal(f'{declared}:{name}') for name, declared in fields)})"
-    own = "get(field_types, int(array_position(field_names, name)) - 1) || ':' || name"
-    return F.expr(f"nullif(to_json(map_filter(payload, (name, text) -> NOT array_contains({listed}, {own}))), '{{}}')")
+def other_fields(kinds: Mapping[str, str]) -> Column:
+    """What an unwrapped message declares besides these fields: an array of ``name``, ``kind``, ``place`` and ``text``."""
+    pairs = ", ".join(f"{_literal(name)}, '{kind}'" for name, kind in kinds.items())
+    entry = "named_struct('name', name, 'kind', field_types[place], 'place', place, 'text', payload[name])"
+    is_other = f"NOT map({pairs})[entry.name] <=> entry.kind"
+    return F.expr(f"filter(transform(field_names, (name, place) -> {entry}), entry -> {is_other})")
 
 
 def declares(name: str, declared: str) -> Column:
@@ -156,19 +158,14 @@ def declares(name: str, declared: str) -> Column:
 
 def field_value(name: str, data_type: DataType) -> Column:
     """A field of an unwrapped message; null unless it is declared with that type and filled."""
-    typed = f"try_cast(payload[{_literal(name)}] AS {data_type.simpleString()})"
-    return F.expr(f"IF({_declares(name, DECLARED_TYPES[data_type])}, {typed}, NULL)")
+    kind = kind_of(data_type)
+    return F.expr(f"IF({_declares(name, kind)}, {field_types.parsed_sql(f'payload[{_literal(name)}]', kind)}, NULL)")
 
 
 def field_values(schema: StructType) -> list[Column]:
     return [field_value(field.name, field.dataType).alias(field.name) for field in schema]
 
 
-def declared_type(data_type: DataType) -> str:
-    """What a message has to declare for a column of this type. For some types no message can."""
-    return DECLARED_TYPES.get(data_type, "other")
-
-
 def _lacks(name: str) -> Column:
     return F.expr(f"NOT array_contains(field_names, {_literal(name)}) OR payload[{_literal(name)}] IS NULL")
 

@@ -161,7 +161,7 @@ def _score(work: Workspace, frames: DataFrame) -> None:
 
 def _load(work: Workspace, messages: DataFrame, table, columns: StructType) -> DataFrame:
     loading.start_loading(messages, table, work.topics, work.schedule("loading"), keep_clashes=True).awaitTermination()
-    return conform(table.read() if table.exists() else work.spark.range(0), columns)
+    return conform(table.read(fields=columns.names) if table.exists() else work.spark.range(0), columns)
 
 
 def _outcomes(work: Workspace, topic: str, payload: StructType, error_topic: str, reason: str) -> DataFrame:

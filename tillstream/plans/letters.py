@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions import json_values as js
 from tillstream.functions.cards import count_cards, redact_cards
 from tillstream.functions.common import null_if_empty
-from tillstream.functions.messages import arrival_order, header, make_headers, message
+from tillstream.functions.messages import arrival_order, header, make_headers, message, place_columns
 from tillstream.model import (
     ALERT,
     ALERT_THRESHOLD,
@@ -118,9 +118,9 @@ def retry(letters: DataFrame, table: KeyedTable, topics: Topics) -> DataFrame:
     unusable = screened.where(F.isnotnull("fault")).select(*letters.columns)
     topics.publish(_not_yet_in(unusable, topics.read(DATABASE_ERRORS)))
 
-    usable = screened.where(F.isnull("fault")).select(*TRANSACTION.names, *POSITION)
+    usable = screened.where(F.isnull("fault")).select(*TRANSACTION.names, *place_columns(letters))
     stored = table.read().select(KEY, F.lit("skipped").alias("action"))
-    report = last_per_key(usable, [KEY], arrival_order(), count_as="letters").join(stored, KEY, "left")
+    report = last_per_key(usable, [KEY], arrival_order(usable), count_as="letters").join(stored, KEY, "left")
     report = materialize(
         report.select(*TRANSACTION.names, "letters", F.coalesce("action", F.lit("inserted")).alias("action"))
     )

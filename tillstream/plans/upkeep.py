@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from tillstream.functions.amounts import raises_alert
 from tillstream.functions.common import comma_list, translate
-from tillstream.functions.messages import arrival_order
+from tillstream.functions.field_types import kind_of
+from tillstream.functions.messages import arrival_order, place_columns
 from tillstream.model import ALERT_THRESHOLD, FLAG_THRESHOLD, KEY, POSITION, RAW_SUBJECT, TRANSACTION, VALIDATION_ERRORS
 from tillstream.operators import envelopes, quarantine
 from tillstream.operators.frames import decode_frames, frame_schemas
@@ -136,8 +137,10 @@ def stale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile(messages: DataFrame, payments: DataFrame) -> DataFrame:
     """Compare each transaction's last usable envelope with the table, in the fields that it declares."""
     usable = envelopes.screen(messages, TRANSACTION).where(F.isnull("fault"))
-    sent = usable.select(*envelopes.field_values(TRANSACTION), *POSITION, F.col("field_names").alias("declared"))
-    compared = last_per_key(sent, [KEY], arrival_order()).join(
+    sent = usable.select(
+        *envelopes.field_values(TRANSACTION), *place_columns(messages), F.col("field_names").alias("declared")
+    )
+    compared = last_per_key(sent, [KEY], arrival_order(sent)).join(
         payments.select(KEY, content().alias("stored")), KEY, "left"
     )
     differing = comma_list(
@@ -165,7 +168,7 @@ def plan_evolution(messages: DataFrame, table: StructType) -> DataFrame:
         F.min("msg_time").alias("first_seen"),
         F.max("msg_time").alias("last_seen"),
     )
-    types = {field.name: envelopes.DECLARED_TYPES.get(field.dataType, "other") for field in table}
+    types = {field.name: kind_of(field.dataType) for field in table}
     stored_type = translate(types, "field_name")
     action = (
         F.when(stored_type.isNull(), "add").when(stored_type == F.col("declared_type"), "present").otherwise("conflict")

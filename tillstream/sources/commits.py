@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.joins import PUSHED_VALUES, any_of, lookup_small
 from tillstream.sources.files import Location
 from tillstream.sources.tables import AppendTable
 
@@ -17,6 +20,34 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     return commits.groupBy("reader", *_PARTITION).agg(latest).select("reader", *_PARTITION, "latest.*")
 
 
+def few_positions(positions: DataFrame) -> dict[str, dict[int, int]] | None:
+    """The ``next_offset`` of each partition of each topic, unless there are too many to spell out in a filter."""
+    rows, topics = positions.select(*_PARTITION, "next_offset").take(PUSHED_VALUES + 1), {}
+    for topic, partition, offset in rows:
+        topics.setdefault(topic, {})[partition] = offset
+    return topics if len(rows) <= PUSHED_VALUES else None
+
+
+def is_ahead(positions: Mapping[int, int], shift: int = 0) -> Column:
+    """Whether a message, whose offset is stored ``shift`` too low, is unread. As a filter it reaches the scan."""
+    ahead = [f"msg_partition = {partition}L AND msg_offset >= {offset - shift}L" for partition, offset in positions.items()]
+    return ~F.col("msg_partition").isin(*positions) | any_of(list(map(F.expr, ahead)))
+
+
+def unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """The messages at or after the ``next_offset`` of their partition, and all of a partition that has none.
+
+    The positions become a filter that reaches the scan, which then skips what has been read. Only
+    beyond :data:`~tillstream.operators.joins.PUSHED_VALUES` partitions does it take a join.
+    """
+    if (topics := few_positions(positions)) is None:
+        placed = lookup_small(messages, positions.select(*_PARTITION, "next_offset"), _PARTITION)
+        return placed.where("next_offset IS NULL OR msg_offset >= next_offset").drop("next_offset")
+    for topic, own in sorted(topics.items()):
+        messages = messages.where((F.col("topic") != topic) | is_ahead(own))
+    return messages
+
+
 class CommitLog:
     """Earlier commits, which are only read, and a folder to which new ones are appended."""
 

@@ -6,188 +6,24 @@ target. A batch therefore arrives whole or not at all.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
+from functools import cached_property, partial, reduce
 
-from py4j.java_gateway import is_instance_of
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
-from tillstream.model import FINITE_ONLY, MAX_LENGTH
-from tillstream.sources.files import unique_name
-from tillstream.sources.tables import RefusedRows, widen
+from tillstream.operators.joins import any_of, lookup, narrowed
+from tillstream.sources.constraints import REFUSED, Constraints, Upserts, refusal
+from tillstream.sources.database import NOTED_TYPES, TYPE_NOTES, JdbcDatabase, literal, quoted
+from tillstream.sources.scratch import materialize
+from tillstream.sources.sparse import SparseFields
+from tillstream.sources.tables import RefusedRows, widen, written_values
 
-# The classes of SQLSTATE that blame a value: data exceptions and constraint violations.
-_REFUSALS = ("22", "23")
-# Databases whose floating-point columns hold NaN and infinities.
-_NON_FINITE_URLS = ("jdbc:postgresql:", "jdbc:h2:", "jdbc:oracle:")
-_SORTABLE_TEXT = re.compile("(var|bp|n|nvar)?char|text", re.IGNORECASE)
+__all__ = ["JdbcDatabase", "JdbcTable"]
 
-_SQL_TYPES = {
-    "double": "DOUBLE PRECISION",
-    "float": "REAL",
-    "boolean": "BOOLEAN",
-    "int": "INTEGER",
-    "bigint": "BIGINT",
-    "date": "DATE",
-    "timestamp": "TIMESTAMP",
-    "timestamp_ntz": "TIMESTAMP",
-}
-
-
-def _quoted(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
-class JdbcDatabase:
-    """A database. ``properties`` holds credentials and other options of Spark's JDBC source.
-
-    :param connections: how many tasks may read or write at the same time.
-    :param text_type: the column type for text, for a database that has no ``TEXT``.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        properties: Mapping[str, str] | None = None,
-        connections: int = 8,
-        text_type: str = "TEXT",
-    ):
-        self.spark, self.url, self.properties = spark, url, dict(properties or {})
-        self.connections, self.text_type = connections, text_type
-
-    def tables(self, hidden: bool = False) -> list[str]:
-        """The tables of the connection's current schema, as of now. Names that start with ``_`` are hidden."""
-        listed = self._metadata("getTables", "%", [None], "TABLE_NAME", "TABLE_TYPE")
-        return sorted(name for name, kind in listed if kind in ("TABLE", "BASE TABLE") and (hidden or name[0] != "_"))
-
-    def schema(self, name: str) -> StructType:
-        """A table's columns. No row is read."""
-        return self._reader(name).load().schema
-
-    def definition(self, name: str) -> StructType:
-        """:meth:`schema`, with what the database requires and the lengths it allows."""
-        asked = ("TABLE_NAME", "COLUMN_NAME", "IS_NULLABLE", "COLUMN_DEF", "IS_AUTOINCREMENT", "COLUMN_SIZE")
-        listed = {row[1]: row[2:] for row in self._metadata("getColumns", name, ["%"], *asked) if row[0] == name}
-
-        def constrained(field: StructField) -> StructField:
-            nullable, default, generated, size = listed[field.name]
-            kind, limits = field.dataType.simpleString(), {}
-            if kind == "string" and int(size or 0) > 0:
-                limits[MAX_LENGTH] = int(size)
-            if kind in ("double", "float") and not self.url.startswith(_NON_FINITE_URLS):
-                limits[FINITE_ONLY] = True
-            optional = nullable != "NO" or default is not None or generated == "YES"
-            return StructField(field.name, field.dataType, optional, limits)
-
-        return StructType(list(map(constrained, self.schema(name))))
-
-    def read(self, name: str) -> DataFrame:
-        """A table, read in parallel ranges of its first integer or time column, or else of its text key.
-
-        Filters on the result are pushed down to the database.
-        """
-        rows = self._reader(name).load()
-        ranged = [column for column, kind in rows.dtypes if kind in ("int", "bigint", "date", "timestamp")]
-        if not ranged:
-            if not (ranges := self._text_ranges(name)):
-                return rows
-            options = {"fetchsize": "10000", **self.properties}
-            return self.spark.read.jdbc(self.url, _quoted(name), predicates=ranges, properties=options)
-        column = _quoted(ranged[0])
-        low, high = self._first_row(f"SELECT MIN({column}), MAX({column}) FROM {_quoted(name)}", 2)
-        if low is None:
-            return rows
-        return self._reader(name).load(
-            partitionColumn=ranged[0], lowerBound=low, upperBound=high, numPartitions=self.connections
-        )
-
-    def _text_ranges(self, name: str) -> list[str]:
-        """Conditions that cut a table into equal parts along its first key column, or else its first sortable text."""
-        keys = self._metadata("getPrimaryKeys", name, [], "KEY_SEQ", "COLUMN_NAME")
-        columns = self._metadata("getColumns", name, ["%"], "TABLE_NAME", "COLUMN_NAME", "TYPE_NAME")
-        texts = [c for table, c, kind in columns if table == name and _SORTABLE_TEXT.match(kind)]
-        usable = [column for place, column in keys if place == "1" and column in texts] or texts
-        if not usable:
-            return []
-        column, table = _quoted(usable[0]), _quoted(name)
-        count = int(self._first_row(f"SELECT COUNT({column}) FROM {table}", 1)[0])
-        ordered = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
-        places = sorted({count * part // self.connections for part in range(1, self.connections)}) if count else []
-        values = (self._first_row(f"{ordered} OFFSET {place} ROWS FETCH FIRST 1 ROW ONLY", 1)[0] for place in places)
-        # Databases disagree on backslashes in literals, so a value with one is not used as a bound.
-        cuts = ["'" + value.replace("'", "''") + "'" for value in dict.fromkeys(values) if value and "\\" not in value]
-        if not cuts:
-            return []
-        between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
-        return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
-
-    def _reader(self, name: str):
-        options = {"fetchsize": "10000", **self.properties, "url": self.url, "dbtable": _quoted(name)}
-        return self.spark.read.format("jdbc").options(**options)
-
-    def _first_row(self, query: str, width: int) -> list[str | None]:
-        with self._connection() as connection:
-            result = connection.createStatement().executeQuery(query)
-            return [result.getString(place + 1) for place in range(width)] if result.next() else [None] * width
-
-    def _metadata(self, method: str, table: str, more: list, *columns: str) -> list[list[str | None]]:
-        with self._connection() as connection:
-            listing, rows = getattr(connection.getMetaData(), method)(None, connection.getSchema(), table, *more), []
-            while listing.next():
-                rows.append([listing.getString(column) for column in columns])
-        return rows
-
-    def refuses_a_value(self, error: Exception) -> bool:
-        """Whether a failed write was due to its data, and not to the connection or the statement."""
-        cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
-        while cause is not None:
-            is_sql = is_instance_of(self.spark.sparkContext._gateway, cause, "java.sql.SQLException")
-            if is_sql and (cause.getSQLState() or "").startswith(_REFUSALS):
-                return True
-            cause = cause.getCause()
-        return False
-
-    def execute(self, *statements: str) -> None:
-        """Run the statements as one transaction."""
-        with self._connection() as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
-                connection.commit()
-            finally:
-                connection.rollback()
-
-    def sql_type(self, field: StructField) -> str:
-        return self.text_type if field.dataType == StringType() else _SQL_TYPES[field.dataType.simpleString()]
-
-    @contextmanager
-    def staged(self, rows: DataFrame) -> Iterator[str]:
-        """Write ``rows`` to a new table, which is dropped afterwards, and yield its quoted name."""
-        name = _quoted(f"_staging_{unique_name()}")
-        options = {"batchsize": "10000", **self.properties, "url": self.url, "dbtable": name}
-        rows.limit(0).write.format("jdbc").options(**options).save()
-        try:
-            rows.write.format("jdbc").options(**options, numPartitions=self.connections).mode("append").save()
-            yield name
-        finally:
-            self.execute(f"DROP TABLE {name}")
-
-    @contextmanager
-    def _connection(self):
-        jvm = self.spark._jvm
-        properties = jvm.java.util.Properties()
-        for key, value in self.properties.items():
-            properties.setProperty(key, value)
-        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            yield connection
-        finally:
-            connection.close()
+_ALL_ROWS = "1 = 1"
 
 
 class JdbcTable:
@@ -202,121 +38,210 @@ class JdbcTable:
     def __init__(self, database: JdbcDatabase, name: str, key: Sequence[str] = ()):
         self.database, self.name, self.key = database, name, list(key)
 
+    @cached_property
+    def sparse(self) -> SparseFields:
+        return SparseFields(self)
+
+    def companion(self, purpose: str, key: Sequence[str]) -> JdbcTable:
+        """A hidden table that belongs to this one."""
+        return JdbcTable(self.database, f"_{purpose}_{self.name}", key)
+
     def exists(self) -> bool:
         return self.name in self.database.tables(hidden=True)
 
     def schema(self) -> StructType:
-        return self.database.schema(self.name) if self.exists() else StructType()
+        return StructType([*self._columns(), *self.sparse.fields()])
 
     def definition(self) -> StructType:
         return self.database.definition(self.name) if self.exists() else StructType()
 
-    def read(self) -> DataFrame:
-        return self.database.read(self.name)
+    def takes_column(self, name: str, others: Collection[str]) -> bool:
+        """Whether a column can have exactly this name beside ``others``. Its order columns add two characters."""
+        fits = len(name.encode()) + 2 <= (self.database.longest_name() or 128)
+        return fits and name.isprintable() and name.strip() == name and name.lower() not in ("", *map(str.lower, others))
+
+    def is_too_long(self, text: Column) -> Column:
+        return self.database.is_too_long(text)
+
+    def read(self, matching: DataFrame | None = None, fields: Collection[str] | None = None) -> DataFrame:
+        rows = self.database.read(self.name)
+        return self.sparse.attach(rows if matching is None else narrowed(rows, matching), fields, matching)
+
+    def cells(self, data_type: DataType, field_col: str = "field", value_col: str = "value") -> DataFrame:
+        return self.sparse.unpivot(self.database.read(self.name), data_type, field_col, value_col)
 
     def append(self, rows: DataFrame, delivery: str | None = None) -> None:
         self._create_or_widen(rows.schema)
         with self.database.staged(rows) as staging:
-            names = ", ".join(map(_quoted, rows.columns))
-            values = ", ".join(map(self._staged_value, rows.schema))
-            self.database.execute(f"INSERT INTO {_quoted(self.name)} ({names}) SELECT {values} FROM {staging} s")
+            names = ", ".join(map(quoted, rows.columns))
+            values = ", ".join(f"CAST({quoted(field.name)} AS {self.database.sql_type(field)})" for field in rows.schema)
+            self.database.execute(f"INSERT INTO {quoted(self.name)} ({names}) SELECT {values} FROM {staging}")
 
     def upsert(
         self,
         rows: DataFrame,
         delivery: str | None = None,
         *,
-        columns: Sequence[str] | None = None,
+        columns: Sequence[str] | Mapping[str, Column] | None = None,
         order: Sequence[str] = (),
         sets: Mapping[str, Column] | None = None,
-    ) -> None:
-        """Insert or update by key. The highest ``order`` wins, also against earlier ordered upserts.
-
-        Raises :class:`~tillstream.sources.tables.RefusedRows` if the database refuses a value.
+        deleted: Column | None = None,
+        skip_refused: bool = False,
+    ) -> DataFrame | None:
+        """Insert, update or delete by key. The highest ``order`` wins, also against earlier ordered upserts.
+
+        If the database refuses a value, this raises :class:`~tillstream.sources.tables.RefusedRows`.
+        With ``skip_refused`` it writes the other rows instead, and returns the ``order`` columns, the
+        ``reason`` and the ``constraint`` of the refused ones, or None if there are none.
         """
-        names = [name for name in columns or rows.columns if name not in (*self.key, *order)]
-        schema = rows.select(*self.key, *names).schema
-        rank = F.struct(*order) if order else F.lit(0)
-        conditions = {name: (sets or {}).get(name, F.lit(True)) for name in names}
-        stamps = {f"{name}#{place}": (name, part) for name in names for place, part in enumerate(order)}
-        winners = rows.groupBy(*self.key).agg(
-            F.count("*").alias("_rows"),
-            *(F.max_by(name, F.when(is_set, rank)).alias(name) for name, is_set in conditions.items()),
-            *(F.bool_or(is_set).alias(f"_sets_{name}") for name, is_set in conditions.items()),
-            *(
-                F.max(F.when(conditions[name], rank))[part].cast("bigint").alias(s)
-                for s, (name, part) in stamps.items()
-            ),
-        )
-        ledger = JdbcTable(self.database, f"_order_{self.name}", self.key)
-        ledger_schema = StructType([*schema[: len(self.key)], *(StructField(stamp, LongType()) for stamp in stamps)])
-        if not self.exists() and ledger.exists():
-            self.database.execute(f"DELETE FROM {_quoted(ledger.name)}")
-        self._create_or_widen(schema)
-        self._refuse_overlong(winners, schema)
+        batch = Upserts.of(rows, written_values(rows, columns, self.key, order), self.key, order, sets or {}, deleted)
+        self._empty_if_dropped(self._ledger())
+        self._create_or_widen(batch.schema)
+        if not skip_refused:
+            texts = [F.col(batch.value(field.name)) for field in batch.schema if field.dataType == StringType()]
+            if not batch.rows.where(any_of(list(map(self.is_too_long, texts)))).isEmpty():
+                raise RefusedRows(f"a text does not fit {self.database.text_type}")
+            return self._write(batch, isolate=False)
+
+        found = Constraints(self.database, self.name, self.key).refusals(batch)
+        rest = reduce(Upserts.without, found, batch)
+        while (failed := self._write(rest, isolate=True)) is not None:
+            # The last row of each failed key goes, with its redeliveries, and the rows before it get their turn.
+            rows = lookup(rest.rows.withColumn("key_hash", F.xxhash64(*rest.keys)), failed, ["key_hash"], "left_semi")
+            content = F.struct(*map(rest.value, rest.schema.names), "deleted")
+            lasts = rows.groupBy("key_hash").agg(F.max_by(content, rest.rank).alias("last"))
+            blamed = lookup(rows, lasts, ["key_hash"]).where(content == F.col("last"))
+            found.append(materialize(blamed.select(*refusal(REFUSED))))
+            rest = replace(rest, rows=materialize(rows.join(found[-1], "row", "left_anti")))
+        if not found:
+            return None
+        reasons = reduce(DataFrame.union, found).groupBy("row").agg(F.min(F.struct("reason", "constraint")).alias("why"))
+        refused = batch.rows.join(reasons, "row").select(*batch.order, "why.*").distinct()
+        return refused.toDF(*order, "reason", "constraint")
+
+    def forget_if_dropped(self) -> None:
+        """Forget the sparse fields that a dropped table has left behind, so that a new one does not inherit them."""
+        self._empty_if_dropped(self.sparse.catalog, self.sparse.cells, self.sparse.cells._ledger())
+
+    def _empty_if_dropped(self, *hidden: JdbcTable) -> None:
+        if self.name not in (tables := self.database.tables(hidden=True)):
+            self.database.execute(*(f"DELETE FROM {quoted(own.name)}" for own in hidden if own.name in tables))
+
+    def _columns(self) -> StructType:
+        return self.database.schema(self.name) if self.exists() else StructType()
+
+    def _ledger(self) -> JdbcTable:
+        return self.companion("order", self.key)
+
+    def _write(self, batch: Upserts, isolate: bool) -> DataFrame | None:
+        """Stage the latest values of each key and apply them. Returns the ``key_hash`` of keys that were left out."""
+        # Whether the row exists is settled like a column without a name, which every change sets.
+        slots = {name: (batch.value(name), batch.flag(name)) for name in batch.schema.names if name not in self.key}
+        slots[""] = "deleted", "sets_row"
+        rank, aggregates, stamps = f"struct({', '.join(batch.order) or 0})", [], {}
+        for name, (value, flag) in slots.items():
+            aggregates += [f"max_by({value}, IF({flag}, {rank}, NULL)) AS {value}", f"bool_or({flag}) AS {flag}"]
+            for place, part in enumerate(batch.order):
+                aggregates.append(f"max(IF({flag}, {rank}, NULL)).{part} AS {flag}_{part}")
+                stamps[f"{name}#{place}"] = f's."{flag}_{part}"', flag
+        winners = batch.rows.withColumn("sets_row", F.lit(True)).groupBy(*batch.keys).agg(*map(F.expr, aggregates))
+        winners = winners.withColumns({"key_hash": F.xxhash64(*batch.keys), "refused": F.lit(False)})
         try:
             with self.database.staged(winners) as staging:
-                statements = self._upsert_statements(staging, schema, {name: name for name in names})
                 if stamps:
-                    ledger._create_or_widen(ledger_schema)
-                    owners = {stamp: name for stamp, (name, _) in stamps.items()}
-                    withdrawals = [ledger._withdraw_statement(staging, schema, name, len(order)) for name in names]
-                    statements = [*withdrawals, *statements, *ledger._upsert_statements(staging, ledger_schema, owners)]
-                self.database.execute(*statements)
+                    self._ledger()._withdraw_overtaken(batch, staging, stamps)
+                statements = partial(self._statements, batch, staging, stamps)
+                if not isolate:
+                    self.database.execute(*statements(_ALL_ROWS))
+                elif self._apply_around_refusals(staging, statements, _ALL_ROWS):
+                    return materialize(self.database.query(f'SELECT "key_hash" FROM {staging} WHERE "refused"'))
         except Exception as error:
             if self.database.refuses_a_value(error):
                 raise RefusedRows(f"table {self.name} refuses a value") from error
             raise
+        return None
+
+    def _apply_around_refusals(self, staging: str, statements: Callable[[str], list[str]], part: str) -> bool:
+        """Apply a ``part`` of the staged rows, and say whether some had to be marked as refused instead.
 
-    def _refuse_overlong(self, rows: DataFrame, schema: StructType) -> None:
-        """A cast to a bounded text type would cut a longer text without a word."""
-        limit = re.search(r"\((\d+)\)", self.database.text_type)
-        units = [F.length(F.encode(field.name, "UTF-16BE")) / 2 for field in schema if field.dataType == StringType()]
-        if limit and units and not rows.where(F.array_max(F.array(*units)) > int(limit[1])).isEmpty():
-            raise RefusedRows(f"a text does not fit {self.database.text_type}")
-
-    def _same_key(self, schema: StructType) -> str:
-        return " AND ".join(f"t.{_quoted(name)} = {self._staged_value(schema[name])}" for name in self.key)
-
-    def _withdraw_statement(self, staging: str, schema: StructType, name: str, parts: int) -> str:
-        """On the ledger: staged rows do not set the column ``name`` where a later row has set it before."""
-        later = "1 = 0"
-        for stamp in (_quoted(f"{name}#{place}") for place in reversed(range(parts))):
-            later = f"(t.{stamp} > s.{stamp} OR (t.{stamp} = s.{stamp} AND {later}))"
-        found = f"SELECT 1 FROM {_quoted(self.name)} t WHERE {self._same_key(schema)} AND {later}"
-        return f"UPDATE {staging} s SET {_quoted('_sets_' + name)} = FALSE WHERE EXISTS ({found})"
-
-    def _upsert_statements(self, staging: str, schema: StructType, set_with: Mapping[str, str]) -> list[str]:
-        """``set_with`` names, for each column that is no key, the column whose flag says if a row sets it."""
-        updates = ", ".join(
-            f"{_quoted(name)} = CASE WHEN s.{_quoted('_sets_' + flag)} "
-            f"THEN {self._staged_value(schema[name])} ELSE t.{_quoted(name)} END"
-            for name, flag in set_with.items()
+        Declared constraints have been asked before, so this is the last resort for what no catalog shows,
+        such as a trigger. The part is halved inside the database, and nothing is staged again.
+        """
+        try:
+            self.database.execute(*statements(part))
+            return False
+        except Exception as error:
+            if not self.database.refuses_a_value(error):
+                raise
+        ends = self.database.first_row(f'SELECT MIN("key_hash"), MAX("key_hash") FROM {staging} s WHERE {part}', 2)
+        low, high = map(int, ends)
+        if low == high:
+            self.database.execute(f'UPDATE {staging} s SET "refused" = TRUE WHERE {part}')
+            return True
+        middle = (low + high) // 2
+        halves = [f's."key_hash" BETWEEN {first} AND {last}' for first, last in ((low, middle), (middle + 1, high))]
+        return any([self._apply_around_refusals(staging, statements, half) for half in halves])
+
+    def _withdraw_overtaken(self, batch: Upserts, staging: str, stamps: Mapping[str, tuple[str, str]]) -> None:
+        """On the ledger: a staged row does not set a column that a later row has set before."""
+        keys = [batch.schema[name] for name in self.key]
+        self._create_or_widen(StructType([*keys, *(StructField(stamp, LongType()) for stamp in stamps)]))
+        later = {}
+        for stamp, (staged, flag) in reversed(stamps.items()):
+            stored = f"t.{quoted(stamp)}"
+            later[flag] = f"({stored} > {staged} OR ({stored} = {staged} AND {later.get(flag, '1 = 0')}))"
+        found = f"SELECT 1 FROM {quoted(self.name)} t WHERE {batch.same_key(self.database)}"
+        self.database.execute(
+            *(f'UPDATE {staging} s SET "{flag}" = FALSE WHERE EXISTS ({found} AND {own})' for flag, own in later.items())
         )
-        table, same_key = _quoted(self.name), self._same_key(schema)
+
+    def _statements(self, batch: Upserts, staging: str, stamps: Mapping[str, tuple[str, str]], part: str) -> list[str]:
+        names = [name for name in batch.schema.names if name not in self.key]
+        values = {name: (batch.staged_value(self.database, name), batch.flag(name)) for name in names}
+        matched = f"MERGE INTO {quoted(self.name)} t USING {staging} s ON {batch.same_key(self.database)} WHEN MATCHED"
+        return [
+            f'{matched} AND {part} AND s."sets_row" AND s."deleted" THEN DELETE',
+            *self._merges(batch, staging, values, part, 's."sets_row" AND NOT s."deleted"'),
+            *(self._ledger()._merges(batch, staging, stamps, part, _ALL_ROWS) if stamps else []),
+        ]
+
+    def _merges(
+        self, batch: Upserts, staging: str, values: Mapping[str, tuple[str, str]], part: str, inserts: str
+    ) -> list[str]:
+        """``values`` has, for each column that is no key, its staged value and the flag that says if a row sets it."""
+        table, same_key, columns = quoted(self.name), batch.same_key(self.database), self.database.columns(self.name)
+        updates, fresh = [], {name: batch.staged_value(self.database, name) for name in self.key}
+        for name, (value, flag) in values.items():
+            unless_unset = f'CASE WHEN s."{flag}" THEN {value} ELSE'
+            updates.append(f"{quoted(name)} = {unless_unset} t.{quoted(name)} END")
+            fresh[name] = f"{unless_unset} {columns[name].default} END" if columns[name].default else value
         # New rows go through a plain INSERT, because not every database checks constraints in a MERGE.
         insert = (
-            f"INSERT INTO {table} ({', '.join(map(_quoted, schema.names))}) "
-            f"SELECT {', '.join(map(self._staged_value, schema))} FROM {staging} s "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})"
+            f"INSERT INTO {table} ({', '.join(map(quoted, fresh))}) SELECT {', '.join(fresh.values())} FROM {staging} s "
+            f"WHERE {part} AND {inserts} AND NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})"
         )
-        merge = f"MERGE INTO {table} t USING {staging} s ON {same_key} WHEN MATCHED THEN UPDATE SET {updates}"
-        return [merge, insert] if updates else [insert]
-
-    def _staged_value(self, field: StructField) -> str:
-        """Spark picks the staging table's types, so each value is cast to the target's."""
-        return f"CAST(s.{_quoted(field.name)} AS {self.database.sql_type(field)})"
+        merge = f"MERGE INTO {table} t USING {staging} s ON {same_key} WHEN MATCHED AND {part} THEN UPDATE SET "
+        return [merge + ", ".join(updates), insert] if updates else [insert]
 
     def _create_or_widen(self, incoming: StructType) -> None:
-        def definition(field: StructField) -> str:
-            return f"{_quoted(field.name)} {self.database.sql_type(field)}" + " NOT NULL" * (field.name in self.key)
-
-        existing = self.schema()
-        if not existing:
-            parts = [definition(field) for field in incoming]
-            if self.key:
-                parts.append(f"PRIMARY KEY ({', '.join(map(_quoted, self.key))})")
-            self.database.execute(f"CREATE TABLE {_quoted(self.name)} ({', '.join(parts)})")
+        existing, table = self._columns(), quoted(self.name)
+        added = widen(existing, incoming).fields[len(existing) :]
+        if not added:
             return
-        for field in widen(existing, incoming).fields[len(existing) :]:
-            self.database.execute(f"ALTER TABLE {_quoted(self.name)} ADD COLUMN {definition(field)}")
+        self.sparse.refuse_columns([field.name for field in added])
+        parts = [f"{quoted(f.name)} {self.database.sql_type(f)}" + " NOT NULL" * (f.name in self.key) for f in added]
+        if existing:
+            statements = [f"ALTER TABLE {table} ADD COLUMN {part}" for part in parts]
+        else:
+            parts += [f"PRIMARY KEY ({', '.join(map(quoted, self.key))})"] if self.key else []
+            statements = [f"CREATE TABLE {table} ({', '.join(parts)})"]
+        self.database.execute(*statements, *self._type_notes(added, is_new=not existing))
+
+    def _type_notes(self, added: Sequence[StructField], is_new: bool) -> list[str]:
+        notes, has_notes = quoted(TYPE_NOTES), TYPE_NOTES in self.database.tables(hidden=True)
+        noted = [(self.name, field.name, kind) for field in added if (kind := field.dataType.simpleString()) in NOTED_TYPES]
+        inserts = [f"INSERT INTO {notes} VALUES ({', '.join(map(literal, note))})" for note in noted]
+        if has_notes:
+            return [f'DELETE FROM {notes} WHERE "table" = {literal(self.name)}'] * is_new + inserts
+        create = f'CREATE TABLE {notes} ("table" VARCHAR(255), "column" VARCHAR(255), "type" VARCHAR(255))'
+        return [create, *inserts] if inserts else []

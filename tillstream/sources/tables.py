@@ -3,38 +3,56 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
+from functools import cached_property, partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
+from tillstream.functions.common import backticked, named
 from tillstream.model import conform
-from tillstream.operators.joins import narrowed
 from tillstream.session import configure
 from tillstream.sources.files import DELIVERY, Location, unique_name
+from tillstream.sources.lookups import PLACEMENT, SMALL_PAGES, LookupFolders, write_for_lookups
+from tillstream.sources.sparse import SparseFields
 
 _DELETED = "_deleted"
 _SET_AT = "_set_at_"
 _LOWEST = f"{-(2**63)}L"
 _DEFINITION = "_definition.json"
 _FOLD = "fold"
-# Small pages let a lookup of a few keys skip nearly everything.
-_SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
 
 
 class RefusedRows(Exception):
     """A table has refused a write because of a value in it, and has stored none of it."""
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _stored_name(name: str) -> str:
+    """A column's name in the files. Percent escapes keep it apart from our own names and from other cases of itself."""
+    return re.sub(r"\A_|[^a-z0-9_]", lambda found: "%" + found[0].encode().hex("%"), name) or "%"
 
 
-def _stamp(generation: int, major: str = _LOWEST, minor: str = _LOWEST) -> str:
+def _declared_name(stored: str) -> str:
+    return "" if stored == "%" else unquote(stored)
+
+
+def _stamp(generation: int, major: str = _LOWEST, minor: str = _LOWEST, tie: str = _LOWEST) -> str:
     """When a value was set. Every write without an order of its own starts a new generation."""
-    return f"named_struct('generation', {generation}L, 'major', bigint({major}), 'minor', bigint({minor}))"
+    parts = f"'major', bigint({major}), 'minor', bigint({minor}), 'tie', bigint({tie})"
+    return f"named_struct('generation', {generation}L, {parts})"
+
+
+def written_values(
+    rows: DataFrame, columns: Sequence[str] | Mapping[str, Column] | None, key: Sequence[str], order: Sequence[str]
+) -> dict[str, Column]:
+    """The expression behind each column that an upsert writes, the key included."""
+    if not isinstance(columns, Mapping):
+        columns = {name: named(name) for name in columns or rows.columns if name not in order}
+    return {name: named(name) for name in key if name not in columns} | dict(columns)
 
 
 def widen(schema: StructType, incoming: StructType) -> StructType:
@@ -111,6 +129,9 @@ class KeyedTable:
     written since, each sorted by key. An upsert writes only its own rows, and reading lets the
     latest value of each column win. Every ``compact_every`` changes are folded into one folder,
     along with the older ones that are not much larger, so only a few folders are ever live.
+    Large folds are laid out in buckets, so that a lookup never shuffles them.
+
+    A column may have any name. Rare fields can be kept as :attr:`sparse` cells, and are read like columns.
     """
 
     def __init__(self, spark: SparkSession, path: str | Location, key: Sequence[str], compact_every: int = 16):
@@ -118,14 +139,32 @@ class KeyedTable:
         self.root = Location(spark, path)
         self.key = list(key)
         self.compact_every = compact_every
+        self._key = list(map(_stored_name, key))
         self._schemas: dict[_Commit, StructType] = {}
 
+    @cached_property
+    def sparse(self) -> SparseFields:
+        return SparseFields(self)
+
+    def companion(self, purpose: str, key: Sequence[str]) -> KeyedTable:
+        """A hidden table that belongs to this one."""
+        return KeyedTable(self.spark, self.root / f"_{purpose}", key, self.compact_every)
+
     def exists(self) -> bool:
         return bool(self.root.children())
 
     def schema(self) -> StructType:
-        """The table's columns; none while it does not exist."""
-        return StructType([field for field in self._stored_schema(self._commits()) if not field.name.startswith("_")])
+        """The table's columns and sparse fields; none while it does not exist."""
+        return StructType([*self._columns(self._commits()), *self.sparse.fields()])
+
+    def takes_column(self, name: str, others: Collection[str]) -> bool:
+        return True
+
+    def is_too_long(self, text: Column) -> Column:
+        return F.lit(False)
+
+    def forget_if_dropped(self) -> None:
+        """Nothing outlives this table, since its hidden tables lie in its folder."""
 
     def create(self, definition: StructType) -> None:
         """Create the table empty, unless it exists. Loaders hold to the definition's nullability and metadata."""
@@ -137,68 +176,84 @@ class KeyedTable:
         """The table's columns, with the constraints that :meth:`create` gave them."""
         stored = self.root / _DEFINITION
         given = StructType.fromJson(json.loads(stored.read_text())) if stored.exists() else StructType()
-        return widen(given, self.schema())
+        return widen(given, self._columns(self._commits()))
 
     def has_delivery(self, delivery: str) -> bool:
         return any(commit.delivery == delivery for commit in self._commits())
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those whose leading key columns occur in it."""
+    def read(self, matching: DataFrame | None = None, fields: Collection[str] | None = None) -> DataFrame:
+        """The current rows, with every field under the name and type that it was declared with.
+
+        :param matching: read only the rows whose leading key columns occur here.
+        :param fields: read only the key and those of these fields that the table has.
+        """
         commits = self._commits()
+        names = self._columns(commits).names
         rows = self._merged(commits, matching).where(F.col(_DELETED).isNull())
-        return rows.select(*(_quoted(name) for name in self._stored_schema(commits).names if name[0] != "_"))
+        return self.sparse.attach(rows.select(*map(_stored_name, names)).toDF(*names), fields, matching)
+
+    def cells(self, data_type: DataType, field_col: str = "field", value_col: str = "value") -> DataFrame:
+        """The key, field name and value of every non-null cell of one type. This takes any number of fields."""
+        rows = self.read(fields=self._columns(self._commits()).names)
+        return self.sparse.unpivot(rows, data_type, field_col, value_col)
 
     def replace(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Make ``rows``, which have distinct keys, the whole content. Readers see old or new."""
-        marked = rows.withColumn(_DELETED, F.lit(None).cast("boolean"))
-        self._commit(self._commits(), marked, "snapshot", delivery, in_order=False)
+        marked = rows.toDF(*map(_stored_name, rows.columns)).withColumn(_DELETED, F.lit(None).cast("boolean"))
+        if self._commit(self._commits(), marked, "snapshot", delivery, in_order=False):
+            for hidden in filter(KeyedTable.exists, (self.sparse.cells, self.sparse.catalog)):
+                hidden.replace(hidden.read().limit(0))
 
     def upsert(
         self,
         rows: DataFrame,
         delivery: str | None = None,
         *,
-        columns: Sequence[str] | None = None,
+        columns: Sequence[str] | Mapping[str, Column] | None = None,
         order: Sequence[str] = (),
         sets: Mapping[str, Column] | None = None,
         deleted: Column | None = None,
+        skip_refused: bool = False,
     ) -> None:
         """Insert or update by key, creating the table and adding columns as needed.
 
         :param delivery: names this write; a second write under the same name is ignored.
-        :param columns: the columns to store, by default all but ``order``. Others keep their value.
-        :param order: one or two integer columns. The highest wins, also against earlier ordered
+        :param columns: the columns to store, by default all but ``order``, or an expression for each name.
+            Others keep their value.
+        :param order: up to three integer columns. The highest wins, also against earlier ordered
             upserts, so batch boundaries and replays make no difference. Without ``order`` the
             keys must be distinct, and the rows beat whatever is stored.
         :param sets: for columns that only some rows set, the condition under which a row does.
         :param deleted: the condition under which a row removes its key instead.
+        :param skip_refused: matters only to a database, since files refuse no row.
         """
-        names = [name for name in columns or rows.columns if name not in (*self.key, *order)]
-        commits, sets = self._commits(), dict(sets or {})
+        values = {_stored_name(name): value for name, value in written_values(rows, columns, self.key, order).items()}
+        flags = {_SET_AT + _stored_name(name): condition for name, condition in (sets or {}).items()}
+        commits = self._commits()
         generation = _last(commits).generation + (not order)
-        flagged = rows.withColumns(
-            {
-                _DELETED: F.when(F.lit(False) if deleted is None else deleted, True),
-                "_stamp": F.expr(_stamp(generation, *map(_quoted, order))),
-                **{_SET_AT + name: condition for name, condition in sets.items()},
-            }
+        values[_DELETED] = F.when(F.lit(False) if deleted is None else deleted, True)
+        flagged = rows.select(
+            F.expr(_stamp(generation, *map(backticked, order))).alias("_stamp"),
+            *(column.alias(name) for name, column in (values | flags).items()),
         )
-        values, stamps = [], []
-        for name in [*names, _DELETED]:
-            is_set = _quoted(_SET_AT + name) if name in sets else "TRUE"
-            values.append(f"IF({is_set}, {_quoted(name)}, NULL) AS {_quoted(name)}")
-            stamps.append(f"IF({is_set}, _stamp, NULL) AS {_quoted(_SET_AT + name)}")
-        changes = flagged.selectExpr(*map(_quoted, self.key), *values, *stamps)
+        kept, stamps = [], []
+        for name in values:
+            is_set = backticked(_SET_AT + name) if _SET_AT + name in flags else "TRUE"
+            kept.append(f"IF({is_set}, {backticked(name)}, NULL) AS {backticked(name)}")
+            stamps += [] if name in self._key else [f"IF({is_set}, _stamp, NULL) AS {backticked(_SET_AT + name)}"]
+        changes, stored = flagged.selectExpr(*kept, *stamps), self._stored_schema(commits)
+        self.sparse.refuse_columns([_declared_name(name) for name in values if name not in (*stored.names, _DELETED)])
         # Every folder has all columns so far, and one row per key.
-        schema = widen(self._stored_schema(commits), changes.schema)
+        schema = widen(stored, changes.schema)
         changes = conform(self._latest_values(changes) if order else changes, schema)
         self._commit(commits, changes, "changes" if commits else "snapshot", delivery, in_order=bool(order))
         self._fold_if_due(commits)
 
     def compact(self) -> None:
-        """Fold all changes into a new snapshot, whose files hold separate ranges of keys."""
+        """Fold all changes into a new snapshot that is laid out for lookups."""
         commits = self._commits()
-        self._commit(commits, self._merged(commits).repartitionByRange(*self.key), "snapshot", None, in_order=True)
+        size = sum((self.root / str(commit)).size() for commit in _current(commits))
+        self._commit(commits, self._merged(commits), "snapshot", None, in_order=True, folded_size=size)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need. Removing them is left to the table's owner."""
@@ -208,24 +263,40 @@ class KeyedTable:
     def _commits(self) -> list[_Commit]:
         return [_Commit.parse(name) for name in self.root.children()]
 
+    def _columns(self, commits: list[_Commit]) -> StructType:
+        visible = (field for field in self._stored_schema(commits) if not field.name.startswith("_"))
+        return StructType([StructField(_declared_name(field.name), field.dataType) for field in visible])
+
     def _stored_schema(self, commits: list[_Commit]) -> StructType:
         if not commits:
             return StructType()
         if commits[-1] not in self._schemas:
-            self._schemas = {commits[-1]: self.spark.read.parquet(f"{self.root}/{commits[-1]}").schema}
+            self._schemas = {commits[-1]: self.spark.read.parquet(f"{self.root}/{commits[-1]}").drop(*PLACEMENT).schema}
         return self._schemas[commits[-1]]
 
-    def _commit(self, commits: list[_Commit], rows: DataFrame, kind: str, delivery: str | None, in_order: bool) -> None:
-        """Write the next folder, and add it to ``commits``."""
+    def _commit(
+        self,
+        commits: list[_Commit],
+        rows: DataFrame,
+        kind: str,
+        delivery: str | None,
+        in_order: bool,
+        folded_size: int | None = None,
+    ) -> bool:
+        """Write the next folder and add it to ``commits``, unless the delivery is a repeat."""
         last = _last(commits)
         commit = _Commit(last.number + 1, last.generation + (not in_order), kind, delivery or unique_name())
         if any(earlier.delivery == delivery for earlier in commits):
             # A stateful stream only saves its state when the batch is consumed, so consume it.
             rows.write.format("noop").mode("append").save()
-            return
-        self.root.commit(str(commit), rows.sortWithinPartitions(*self.key), **_SMALL_PAGES)
+            return False
+        if folded_size is None:
+            self.root.commit(str(commit), rows.sortWithinPartitions(*self._key), **SMALL_PAGES)
+        else:
+            self.root.commit_folder(str(commit), partial(write_for_lookups, rows, self._key, folded_size))
         self._schemas = {commit: rows.schema.toNullable()}
         commits.append(commit)
+        return True
 
     def _fold_if_due(self, commits: list[_Commit]) -> None:
         older = _current(commits)
@@ -238,8 +309,8 @@ class KeyedTable:
                 break
             run, size = [older.pop(), *run], size + own
         if older:
-            folded = self._latest_values(self._scan(commits, run)).repartitionByRange(*self.key)
-            self._commit(commits, folded, f"{_FOLD}{run[0].covers_from}", None, in_order=True)
+            folded = self._latest_values(self._scan(commits, run))
+            self._commit(commits, folded, f"{_FOLD}{run[0].covers_from}", None, in_order=True, folded_size=size)
         else:
             self.compact()
 
@@ -251,21 +322,25 @@ class KeyedTable:
         if not current:
             raise FileNotFoundError(f"no table at {self.root}")
         if matching is not None or len(current) == 1 or current[0].kind != "snapshot":
-            rows = self._scan(commits, current)
-            rows = rows if matching is None else narrowed(rows, matching)
+            if matching is None:
+                rows = self._scan(commits, current)
+            else:
+                folders = LookupFolders([self.root / str(commit) for commit in current], self._stored_schema(commits))
+                keys = matching.toDF(*map(_stored_name, matching.columns))
+                rows = folders.matching(keys.select(*self._key[: len(keys.columns)]))
             return rows if len(current) == 1 else self._latest_values(rows)
         # Only changed keys are regrouped. While they are few, the snapshot is not even shuffled.
         snapshot, changes = self._scan(commits, current[:1]), self._scan(commits, current[1:])
-        changed_keys = changes.select(*self.key).distinct()
-        touched = snapshot.join(changed_keys, self.key, "left_semi").unionByName(changes)
-        return snapshot.join(changed_keys, self.key, "left_anti").unionByName(self._latest_values(touched))
+        changed_keys = changes.select(*self._key).distinct()
+        touched = snapshot.join(changed_keys, self._key, "left_semi").unionByName(changes)
+        return snapshot.join(changed_keys, self._key, "left_anti").unionByName(self._latest_values(touched))
 
     def _latest_values(self, rows: DataFrame) -> DataFrame:
         """One row per key. Partial aggregation shrinks a much-updated key before the shuffle."""
         present = rows.columns
 
         def latest(name: str) -> str:
-            column, set_at = _quoted(name), _quoted(_SET_AT + name)
+            column, set_at = backticked(name), backticked(_SET_AT + name)
             if name.startswith(_SET_AT):
                 return f"max({column}) AS {column}"
             if _SET_AT + name not in present:
@@ -273,4 +348,4 @@ class KeyedTable:
             # A value without a stamp comes from a snapshot, and gives way to any change.
             return f"max_by({column}, coalesce({set_at}, IF({column} IS NULL, NULL, {_stamp(0)}))) AS {column}"
 
-        return rows.groupBy(*self.key).agg(*(F.expr(latest(name)) for name in present if name not in self.key))
+        return rows.groupBy(*self._key).agg(*(F.expr(latest(name)) for name in present if name not in self._key))

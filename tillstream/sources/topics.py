@@ -8,30 +8,34 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from functools import cache
+from functools import reduce
+from itertools import count
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.messages import make_headers
-from tillstream.model import HEADERS, MESSAGE, conform
+from tillstream.functions.messages import arrival_order, make_headers
+from tillstream.model import HEADERS, MESSAGE, ORDER, ORDERED_MESSAGE, conform
 from tillstream.session import batch_limit, configure
+from tillstream.sources.commits import few_positions, is_ahead, unread
 from tillstream.sources.files import DELIVERY, Location, unique_name
 
 # The header in which a message keeps the offset that its writer gave it, if the topic had to raise that.
 SOURCE_OFFSET_HEADER = "tillstream.source.offset"
 
 _KAFKA_BATCH_MESSAGES = 10_000_000
-# From this offset on, a delivery is raised no further than it must be.
-_ROOMY_BELOW = 1 << 56
+# A resumed read scans this many differently raised groups of deliveries apart, each with a filter of its own.
+_SEPARATE_SCANS = 8
 
 
 class Topics(Protocol):
-    def read(self, *topics: str) -> DataFrame:
+    """With ``after``, a table of ``topic, msg_partition, next_offset``, reading starts at those positions."""
+
+    def read(self, *topics: str, after: DataFrame | None = None) -> DataFrame:
         """Every message that the topics hold now."""
 
-    def stream(self, topic: str) -> DataFrame:
+    def stream(self, topic: str, after: DataFrame | None = None) -> DataFrame:
         """A topic as a stream that starts at its earliest message."""
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
@@ -39,48 +43,68 @@ class Topics(Protocol):
 
 
 class _Delivery(NamedTuple):
-    """A folder of a topic. Its offsets are those in its files plus ``shift``, and ``highest`` at most."""
+    """A folder of a topic, as its name describes it.
+
+    Its offsets are those in its files plus ``shift``, from ``lowest`` to ``highest``. Its epochs are
+    those in its files plus ``epoch``, up to ``last_epoch``.
+    """
 
     name: str
-    shift: int
-    highest: int
+    shift: int = 0
+    highest: int = 0
+    lowest: int = 0
+    last_partition: int = 0
+    epoch: int = 0
+    last_epoch: int = 0
 
     @classmethod
     def parse(cls, folder: str) -> _Delivery:
-        name, shift, highest = re.fullmatch(rf"{DELIVERY}=(.*?)(?:~(\d+)~(-?\d+))?", folder).groups("0")
-        return cls(name, int(shift), int(highest))
+        name, *numbers = folder.removeprefix(f"{DELIVERY}=").split("~")
+        return cls(name, *map(int, numbers))
+
+    @classmethod
+    def column(cls, field: str) -> Column:
+        """A number of the delivery that holds a row's ``file``. As a filter, it skips whole folders unopened."""
+        folder = F.substring_index(F.substring_index("file", "/", -2), "/", 1)
+        return F.split_part(folder, F.lit("~"), F.lit(cls._fields.index(field) + 1)).try_cast("bigint")
 
     def __str__(self) -> str:
-        return f"{DELIVERY}={self.name}~{self.shift}~{self.highest}"
+        return f"{DELIVERY}=" + "~".join(map(str, self))
 
 
-def _place(name: str, writer: str | None, lowest: int, highest: int, earlier: list[_Delivery]) -> _Delivery:
-    """Where a delivery with offsets from ``lowest`` to ``highest`` goes: above all that other writers have sent."""
+def _place(sent: _Delivery, writer: str | None, earlier: list[_Delivery]) -> _Delivery:
+    """A delivery as it was ``sent``, raised above all that other writers have delivered.
+
+    A stream keeps its epoch until another writer has had a turn, and its shift while that keeps its offsets apart.
+    """
     own, others = [], []
     for delivery in earlier:
-        if delivery.name == name:
+        if delivery.name == sent.name:
             return delivery
         (own if delivery.name.rpartition("-")[0] == writer else others).append(delivery)
+    epoch = max((delivery.last_epoch + 1 for delivery in others), default=0)
     shift = max((delivery.shift for delivery in own), default=0)
-    if others:
-        floor, end = (max(0, *(delivery.highest + 1 for delivery in some)) for some in (others, earlier))
-        # A stream leaves room for any offset of its source, so that its next batches keep the same shift.
-        if writer and shift < floor < _ROOMY_BELOW:
-            shift = end
-        if lowest + shift < floor:
-            shift = end - lowest
-    return _Delivery(name, shift, highest + shift)
+    apart = others + [delivery for delivery in own if delivery.shift != shift]
+    if any(sent.lowest + shift <= delivery.highest for delivery in apart):
+        shift = max(delivery.highest for delivery in earlier) + 1 - sent.lowest
+    if sent.highest + shift >= 1 << 63:
+        raise OverflowError(f"the topic has no offsets left for delivery {sent.name}")
+    raised = {"lowest": sent.lowest + shift, "highest": sent.highest + shift, "last_epoch": sent.last_epoch + epoch}
+    return sent._replace(shift=shift, epoch=epoch, **raised)
 
 
 class FolderTopics:
     """Topics under ``<path>/topic=<name>/delivery=<write>``. A repeated delivery adds nothing.
 
     Stages pass on the position of the message they read, which preserves the order of each key
-    without a shuffle; other messages are numbered within their task. A delivery's offsets are then
-    raised, all by the same amount, above those of every earlier writer. So whatever is appended
-    later also counts as later, while the batches of one stream, named ``<stream>-<number>``, keep
-    the order of their source however they are cut. The amount is part of the folder's name and is
-    added on reading, so nothing is written twice. Two applications must not write a topic at once.
+    without a shuffle; other messages are numbered within their task. Each turn of a writer is an
+    epoch, and ``msg_order`` is a message's epoch and its offset at the source. So whatever another
+    writer appends later also counts as later, while the batches of one stream, named
+    ``<stream>-<number>``, keep the order of their source however they are cut and however large its
+    offsets are. To keep positions unique, ``msg_offset`` is raised above those of earlier writers.
+
+    Both amounts are part of the folder's name and are added on reading, so nothing is written twice.
+    Two applications must not write a topic at once.
     """
 
     def __init__(self, spark: SparkSession, path: str | Location, max_files: int | None = None):
@@ -88,16 +112,21 @@ class FolderTopics:
         self.root = Location(spark, path)
         self.max_files = max_files
 
-    def read(self, *topics: str) -> DataFrame:
-        folders = [folder.path for folder in map(self._folder, topics) if folder.children()]
-        if not folders:
-            return conform(self.spark.range(0), MESSAGE).limit(0)
-        return self._shifted(self.spark.read.schema(MESSAGE).option("basePath", self.root.path).parquet(*folders))
-
-    def stream(self, topic: str) -> DataFrame:
+    def read(self, *topics: str, after: DataFrame | None = None) -> DataFrame:
+        deliveries = {topic: found for topic in topics if (found := self._deliveries(topic))}
+        if not deliveries:
+            return conform(self.spark.range(0), ORDERED_MESSAGE).limit(0)
+        reader = self.spark.read.schema(ORDERED_MESSAGE).option("recursiveFileLookup", True)
+        parts = []
+        for topic, found in deliveries.items():
+            is_raised = any(delivery.shift or delivery.epoch for delivery in found)
+            parts.append(self._messages(reader.parquet(self._folder(topic).path), topic, after, is_raised))
+        return reduce(DataFrame.union, parts)
+
+    def stream(self, topic: str, after: DataFrame | None = None) -> DataFrame:
         options = {"recursiveFileLookup": True, **batch_limit(self.spark, self.max_files)}
-        stored = self.spark.readStream.schema(MESSAGE).options(**options).parquet(self._folder(topic).create().path)
-        return self._shifted(stored).withColumn("topic", F.lit(topic))
+        reader = self.spark.readStream.schema(ORDERED_MESSAGE).options(**options)
+        return self._messages(reader.parquet(self._folder(topic).create().path), topic, after, is_raised=True)
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         name = delivery or unique_name()
@@ -109,28 +138,57 @@ class FolderTopics:
             messages = messages.withColumns({"msg_partition": F.spark_partition_id(), "msg_offset": in_task})
         if "msg_time" not in messages.columns:
             messages = messages.withColumn("msg_time", F.current_timestamp())
+        messages, seen = conform(messages, ORDERED_MESSAGE), Observation()
+        bounds = {
+            "lowest": F.min("msg_offset"),
+            "highest": F.max("msg_offset"),
+            "last_partition": F.max("msg_partition"),
+            "last_epoch": F.max(f"{ORDER}.epoch"),
+        }
 
-        @cache
-        def bounds(written: Location) -> tuple[int, int]:
-            offsets = self.spark.read.schema("msg_offset bigint").parquet(written.path)
-            return offsets.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-
-        def label(written: Location, topic: Location) -> str:
-            earlier = [_Delivery.parse(folder) for folder in topic.children()]
-            return str(_place(name, stream and stream[1], *bounds(written), earlier))
-
-        self.root.deliver(name, conform(messages, MESSAGE), ["topic"], label)
-
-    @staticmethod
-    def _shifted(stored: DataFrame) -> DataFrame:
-        written = F.regexp_extract("_metadata.file_path", r"~(\d+)~-?\d+/[^/]*+$", 1)
-        shift = F.coalesce(written.try_cast("bigint"), F.lit(0))
-        origin = make_headers({SOURCE_OFFSET_HEADER: F.col("msg_offset")})
-        noted = F.concat(F.coalesce("headers", F.array().cast(HEADERS)), origin)
-        changed = {
-            "msg_offset": F.col("msg_offset") + shift, "headers": F.when(shift > 0, noted).otherwise(F.col("headers"))
+        def label(topic: Location) -> str:
+            sent = _Delivery(name, **{field: value or 0 for field, value in seen.get.items()})
+            return str(_place(sent, stream and stream[1], list(map(_Delivery.parse, topic.children()))))
+
+        observed = messages.observe(seen, *(bound.alias(field) for field, bound in bounds.items()))
+        self.root.deliver(name, observed, ["topic"], label)
+
+    def _messages(self, stored: DataFrame, topic: str, after: DataFrame | None, is_raised: bool) -> DataFrame:
+        stored = stored.withColumns({"topic": F.lit(topic), "file": F.col("_metadata.file_path")})
+        if after is not None and (positions := few_positions(after.where(F.col("topic") == topic))):
+            stored = self._skip_read(stored, topic, positions[topic])
+        order = arrival_order(stored).dropFields("partition")
+        changed = {ORDER: order}
+        if is_raised:
+            shift, epoch = (F.coalesce(_Delivery.column(field), F.lit(0)) for field in ("shift", "epoch"))
+            origin = make_headers({SOURCE_OFFSET_HEADER: F.col("msg_offset")})
+            noted = F.concat(F.coalesce("headers", F.array().cast(HEADERS)), origin)
+            changed = {
+                ORDER: order.withField("epoch", order["epoch"] + epoch),
+                "msg_offset": F.col("msg_offset") + shift,
+                "headers": F.when(shift > 0, noted).otherwise(F.col("headers")),
+            }
+        messages = stored.withColumns(changed).select(*ORDERED_MESSAGE.names)
+        return messages if after is None else unread(messages, after)
+
+    def _skip_read(self, stored: DataFrame, topic: str, positions: Mapping[int, int]) -> DataFrame:
+        """Leave out the folders that lie wholly behind ``positions``, and translate those for the scans of the rest."""
+        uncommitted = next(partition for partition in count() if partition not in positions)
+        slowest = min((positions[partition] for partition in range(uncommitted)), default=0)
+        is_read = (_Delivery.column("highest") < slowest) & (_Delivery.column("last_partition") < uncommitted)
+        begun = {
+            delivery.shift
+            for delivery in self._deliveries(topic)
+            if delivery.lowest < max(positions.values())
+            and (delivery.highest >= slowest or delivery.last_partition >= uncommitted)
         }
-        return stored.withColumns(changed).select(*MESSAGE.names)
+        shifts, shift = sorted(begun)[-_SEPARATE_SCANS:], F.coalesce(_Delivery.column("shift"), F.lit(0))
+        left = stored.where(~is_read.eqNullSafe(True))
+        translated = (left.where((shift == amount) & is_ahead(positions, amount)) for amount in shifts)
+        return reduce(DataFrame.union, translated, left.where(~shift.isin(shifts)))
+
+    def _deliveries(self, topic: str) -> list[_Delivery]:
+        return list(map(_Delivery.parse, self._folder(topic).children()))
 
     def _folder(self, topic: str) -> Location:
         if not re.fullmatch(r"[A-Za-z0-9._-]+", topic):
@@ -145,18 +203,20 @@ class KafkaTopics:
         self.spark = configure(spark)
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def read(self, *topics: str) -> DataFrame:
-        return self._subscribe(self.spark.read, ",".join(topics))
+    def read(self, *topics: str, after: DataFrame | None = None) -> DataFrame:
+        return self._subscribe(self.spark.read, ",".join(topics), after)
 
-    def stream(self, topic: str) -> DataFrame:
-        return self._subscribe(self.spark.readStream.option("maxOffsetsPerTrigger", _KAFKA_BATCH_MESSAGES), topic)
+    def stream(self, topic: str, after: DataFrame | None = None) -> DataFrame:
+        reader = self.spark.readStream.option("maxOffsetsPerTrigger", _KAFKA_BATCH_MESSAGES)
+        return self._subscribe(reader, topic, after)
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         to_kafka(messages).write.format("kafka").options(**self.options).save()
 
-    def _subscribe(self, reader, topics: str) -> DataFrame:
+    def _subscribe(self, reader, topics: str, after: DataFrame | None) -> DataFrame:
         options = {"startingOffsets": "earliest", "includeHeaders": "true", **self.options}
-        return from_kafka(reader.format("kafka").options(**options).option("subscribe", topics).load())
+        messages = from_kafka(reader.format("kafka").options(**options).option("subscribe", topics).load())
+        return messages if after is None else unread(messages, after)
 
 
 _KAFKA_NAMES = {

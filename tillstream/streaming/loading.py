@@ -2,30 +2,55 @@
 
 from __future__ import annotations
 
-import re
-import zlib
-from collections.abc import Callable, Collection
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillstream.functions.messages import arrival_order, messages_in_place
-from tillstream.model import DATABASE_ERRORS, LOADED, MESSAGE, POSITION, PROCESSING_ERRORS, RAW_SUBJECT, conform
+from tillstream.functions.field_types import kind_of, type_of
+from tillstream.functions.messages import arrival_order, header, make_headers, messages_in_place, place_columns
+from tillstream.model import (
+    ACTION_HEADER,
+    DATABASE_ERRORS,
+    HEADERS,
+    LOADED,
+    ORDERED_MESSAGE,
+    PROCESSING_ERRORS,
+    RAW_SUBJECT,
+    conform,
+)
 from tillstream.operators import envelopes, quarantine
 from tillstream.operators.frames import decode_frames, frame_schemas
+from tillstream.operators.joins import lookup_small
 from tillstream.sources.jdbc import JdbcTable
 from tillstream.sources.registry import SchemaRegistry
-from tillstream.sources.tables import AppendTable, KeyedTable, RefusedRows
+from tillstream.sources.scratch import materialize, scratch_scope
+from tillstream.sources.sparse import field_id
+from tillstream.sources.tables import AppendTable, KeyedTable
 from tillstream.sources.topics import Topics
 from tillstream.streaming.runner import Schedule, cached, start
 
-# The column that holds, as JSON, the fields for which a table has no more room.
-OVERFLOW = "field_overflow"
+# The header in which a dead letter names the constraint of the database that it broke.
+CONSTRAINT_HEADER = "tillstream.constraint"
 
-# Names that can serve as they are: identifiers that any database takes, outside the loader's own prefixes.
-_PLAIN_NAME = re.compile("(?!msg_|field_)[a-z][a-z0-9_]{0,54}", re.IGNORECASE | re.ASCII)
+_ARRIVAL = ["epoch", "offset", "partition"]
+# Of more new fields than this in one batch, only those that this share of its messages declare get columns.
+_FEW_FIELDS, _COMMON_SHARE = 16, 0.1
+
+
+class _Layout(NamedTuple):
+    """Where the fields of a batch go.
+
+    ``columns`` has the kind of each declared field that has or gets a column, and ``disputed`` those
+    of them that some message declares otherwise. The flags say whether there is anything else.
+    """
+
+    columns: dict[str, str]
+    disputed: dict[str, str]
+    has_sparse: bool
+    has_deletes: bool
 
 
 def refused_letters(screened: DataFrame, error_topic: str = DATABASE_ERRORS) -> DataFrame:
@@ -46,42 +71,30 @@ def load_envelopes(
 ) -> None:
     """Upsert a batch of envelopes by the table's key, and quarantine each one that cannot be loaded.
 
-    Each column takes its value from the key's last message that declares it, and newly declared
-    fields become columns. No message stops the load: it is refused if it is unsound, has no key,
-    gives a column another type, breaks a constraint of the table, or holds a value that the
-    database turns down.
+    Each field takes its value from the key's last message that declares it, and the table gains every
+    field that appears, under its own name and type. A message whose action header says ``delete``
+    removes its key. No message stops the load: it is refused if it is unsound, has no key, gives a
+    field another type, breaks a constraint of the table, or holds a value that the database turns down.
 
     :param fixed_types: the types that fields must have even while the table lacks their columns.
-    :param keep_clashes: put a field outside ``fixed_types`` whose type clashes with its column into a column
-        of its own, instead of refusing the message.
-    :param max_columns: the width at which the table stops growing. Further fields go to :data:`OVERFLOW`.
+    :param keep_clashes: load a field outside ``fixed_types`` whose type clashes with the table's as
+        ``<name>:<type>``, instead of refusing the message.
+    :param max_columns: the width from which new fields are stored as sparse cells. So are rare fields,
+        and those of a message that is wider than this by itself. They are read like any other.
     """
+    table.forget_if_dropped()
     target = table.definition()
     known = StructType([*target, *(field for field in fixed_types if field.name not in target.names)])
     binding = [field for field in known if not keep_clashes or field.name in (*fixed_types.names, *table.key)]
-    screened = envelopes.screen(conform(messages, MESSAGE), StructType(binding), table.key)
-    with cached(screened.withColumn("fault", F.coalesce("fault", envelopes.violation(target)))) as screened:
-        sound = F.col("fault").isNull()
-        fields, outvoted, overflows = _assign_columns(
-            screened.where(sound), known, table.key, keep_clashes, max_columns
-        )
-        screened = _refuse(screened, envelopes.contradicts(outvoted), "column_conflict")
-        values = {
-            column: envelopes.field_value(name, envelopes.FIELD_TYPES[declared])
-            for column, (name, declared) in fields.items()
-        }
-        sets = {column: envelopes.declares(*field) for column, field in fields.items() if column not in table.key}
-        if overflows:
-            values[OVERFLOW] = envelopes.other_fields(fields.values())
-            sets[OVERFLOW] = F.isnotnull(OVERFLOW)
-
-        def upsert(loadable: DataFrame) -> None:
-            typed = (value.alias(column) for column, value in values.items())
-            rows = loadable.select(*typed, "field_names", "field_types", *POSITION)
-            table.upsert(rows, delivery, columns=list(values), order=["msg_offset", "msg_partition"], sets=sets)
-
-        if fields and (refused := _write_or_isolate(upsert, screened.where(sound))):
-            screened = _refuse(screened, F.xxhash64(*POSITION).isin(refused), "refused_by_table")
+    messages = conform(messages, ORDERED_MESSAGE)
+    arrival, deletes = arrival_order(messages), header(ACTION_HEADER).eqNullSafe("delete")
+    screened = envelopes.screen(messages, StructType(binding), table.key)
+    screened = screened.withColumns({"deletes": deletes, **{part: arrival[part] for part in _ARRIVAL}})
+    violation = F.when(~F.col("deletes"), envelopes.violation(target))
+    with scratch_scope(), cached(screened.withColumn("fault", F.coalesce("fault", violation))) as screened:
+        layout = _lay_out(_sound(screened), table, known, keep_clashes, max_columns)
+        if layout.columns:
+            screened = _write(screened, layout, table, target, delivery, keep_clashes)
         topics.publish(refused_letters(screened, error_topic), delivery)
 
 
@@ -109,9 +122,9 @@ def start_appending(
         versions = schemas(batch)
         names = [field.name for field in versions[-1].fields]
         letter = F.when(~sound, quarantine.decode_letter(error_topic)).alias("letter")
-        with cached(decode_frames(batch, versions).select(*POSITION, *names, letter)) as decoded:
+        with cached(decode_frames(batch, versions).select(*place_columns(batch), *names, letter)) as decoded:
             table.append(decoded.where(F.col("letter").isNull()).select(*names), delivery)
-            topics.publish(decoded.where(F.col("letter").isNotNull()).select(*POSITION, "letter.*"), delivery)
+            topics.publish(messages_in_place(decoded.where(F.isnotnull("letter")), F.col("letter")), delivery)
 
     return start(messages, write, schedule)
 
@@ -121,65 +134,106 @@ def start_inspection(letters: DataFrame, table: AppendTable | JdbcTable, schedul
     return start(quarantine.inspect(letters), table.append, schedule)
 
 
-def _refuse(screened: DataFrame, condition: Column, fault: str) -> DataFrame:
-    return screened.withColumn("fault", F.coalesce("fault", F.when(condition, fault)))
+def _sound(screened: DataFrame) -> DataFrame:
+    return screened.where(F.isnull("fault"))
 
 
-def _assign_columns(
-    loadable: DataFrame, known: StructType, key: Collection[str], keep_clashes: bool, max_columns: int
-) -> tuple[dict[str, tuple[str, str]], dict[str, str], bool]:
-    """The field name and type behind each column of a batch, in declared order.
+def _lay_out(
+    loadable: DataFrame, table: KeyedTable | JdbcTable, known: StructType, keep_clashes: bool, max_columns: int
+) -> _Layout:
+    """Decide which fields get columns. Only their names reach the driver; of two kinds, the first to arrive holds."""
+    shapes = loadable.groupBy("field_names", "field_types", "deletes").agg(
+        F.min(F.struct(*_ARRIVAL)).alias("since"), F.count("*").alias("messages")
+    )
+    declared = shapes.selectExpr("*", "size(field_names) AS width", "posexplode(arrays_zip(field_names, field_types))")
+    summary = {
+        "kind": "min(struct(since, col.field_types AS kind)).kind",
+        "is_disputed": "min(col.field_types) != max(col.field_types)",
+        "place": "max(pos)",
+        "messages": "sum(messages)",
+        "is_wanted": f"min(width) <= {max_columns}",
+        "deletes": "bool_or(deletes)",
+    }
+    fields = declared.groupBy(F.col("col.field_names").alias("name")).agg(
+        *(F.expr(f"{value} AS {name}") for name, value in summary.items())
+    )
+    if table.sparse.exists():
+        settled = table.sparse.catalog.read().select("name", F.lit(True).alias("is_sparse")).distinct()
+        fields = fields.join(settled, "name", "left").withColumn("is_wanted", F.expr("is_wanted AND isnull(is_sparse)"))
+    taken = {*known.names, *table.key}
+    ranking = F.col("name").isin(*taken).desc(), F.desc("is_wanted"), F.desc("messages"), "place", "name"
+    ranked = fields.orderBy(*ranking).take(len(taken) + max_columns + _FEW_FIELDS + 1)
+
+    wanted = [field for field in ranked if field.is_wanted and field.name not in taken]
+    for field in wanted:
+        is_worth_it = len(wanted) <= _FEW_FIELDS or field.messages >= _COMMON_SHARE * max(f.messages for f in ranked)
+        if is_worth_it and len(taken) < max_columns and table.takes_column(field.name, taken):
+            taken.add(field.name)
+    placed = sorted((field for field in ranked if field.name in taken), key=lambda field: (field.place, field.name))
+    columns = {f.name: kind_of(known[f.name].dataType) if f.name in known.names else f.kind for f in placed}
+    clashing = {f.name: columns[f.name] for f in placed if f.is_disputed or f.kind != columns[f.name]}
+    disputed = {name: kind for name, kind in clashing.items() if not keep_clashes or name in table.key}
+    has_sparse = len(placed) < len(ranked) or len(disputed) < len(clashing)
+    return _Layout(columns, disputed, has_sparse, any(field.deletes for field in ranked))
+
+
+def _write(
+    screened: DataFrame,
+    layout: _Layout,
+    table: KeyedTable | JdbcTable,
+    target: StructType,
+    delivery: str | None,
+    keep_clashes: bool,
+) -> DataFrame:
+    """Write the catalog, the columns and the cells, and return the messages with the faults found on the way.
 
-    A field normally gets its own name, and otherwise a derived one. Of two types for a new field,
-    the one that arrived first holds; the second result has those winners. The third says whether
-    some fields found no room.
+    The catalog goes first, so that a batch which is replayed after a stop is laid out as before.
     """
-    layouts = loadable.groupBy("field_names", "field_types").agg(F.min(arrival_order()).alias("since"))
-    is_new = ~F.col("name").isin([*known.names, *key])
-    most = 2 * (max_columns + len(known))
-    declared = (
-        layouts.select("since", F.posexplode(F.arrays_zip("field_names", "field_types")))
-        .groupBy(F.col("col.field_names").alias("name"), F.col("col.field_types").alias("kind"))
-        .agg(F.min("since").alias("since"), F.max("pos").alias("place"))
-        .orderBy(is_new, "since", "place", "name", "kind")
-        .take(most + 1)
+    conflict = F.when(envelopes.contradicts(layout.disputed), "column_conflict")
+    screened = screened.withColumn("fault", F.coalesce("fault", conflict))
+    kinds = {name: kind for name, kind in layout.columns.items() if kind != "other"}
+    values = {name: envelopes.field_value(name, type_of(kind)) for name, kind in kinds.items()}
+    sets = {name: envelopes.declares(name, kind) for name, kind in kinds.items() if name not in table.key}
+    key = [values[name].alias(neutral) for name, neutral in zip(table.key, table.sparse.key)]
+    deletes = F.col("deletes")
+    if layout.has_deletes:
+        values = {field.name: F.lit(None).cast(field.dataType) for field in target} | values
+        for name in values.keys() - set(table.key):
+            values[name], sets[name] = F.when(~deletes, values[name]), deletes | sets.get(name, F.lit(False))
+
+    def cells(messages: DataFrame) -> DataFrame:
+        updates = _sound(messages).where(~deletes)
+        return updates.select(*key, *_ARRIVAL, F.inline(envelopes.other_fields(kinds))).select("*", field_id())
+
+    if layout.has_sparse:
+        screened = _refuse(screened, _register(cells(screened), table, layout, keep_clashes))
+    options = {"columns": values, "order": _ARRIVAL, "sets": sets, "deleted": deletes if layout.has_deletes else None}
+    if (refused := table.upsert(_sound(screened), delivery, skip_refused=True, **options)) is not None:
+        screened = _refuse(screened, refused)
+    if layout.has_sparse or (layout.has_deletes and table.sparse.exists()):
+        deletions = _sound(screened).where(deletes).select(*key, *_ARRIVAL) if layout.has_deletes else None
+        table.sparse.write(cells(screened), delivery, _ARRIVAL, deletions)
+    return screened
+
+
+def _register(cells: DataFrame, table: KeyedTable | JdbcTable, layout: _Layout, keep_clashes: bool) -> DataFrame:
+    """Enter the fields of ``cells`` in the table's catalog, and return the messages with a cell that it cannot take."""
+    too_long = (table.is_too_long(F.col("text")) | table.is_too_long(F.concat_ws(":", "name", "kind"))).eqNullSafe(True)
+    declared = cells.where(~too_long).select("name", "kind", F.struct(*_ARRIVAL, "place").alias("since"))
+    table.sparse.register(declared, layout.columns, keep_clashes)
+    entered = table.sparse.catalog.read().select("field_id", F.lit(True).alias("is_entered"))
+    reason = F.when(too_long, "too_long").when(F.isnull("is_entered"), "column_conflict")
+    refused = lookup_small(cells, entered, ["field_id"]).where(reason.isNotNull())
+    return refused.groupBy(*_ARRIVAL).agg(F.min(reason).alias("reason"), F.lit(None).cast("string").alias("constraint"))
+
+
+def _refuse(screened: DataFrame, refused: DataFrame) -> DataFrame:
+    """Give the messages at the places of ``refused`` its ``reason`` as their fault, and note the ``constraint``."""
+    noted = F.concat(
+        F.coalesce("headers", F.array().cast(HEADERS)), make_headers({CONSTRAINT_HEADER: F.col("constraint")})
     )
-    types = {field.name: envelopes.declared_type(field.dataType) for field in known}
-    columns, outvoted, overflows = {}, {}, len(declared) > most
-    for name, kind, _, place in declared:
-        clashes = types.get(name, kind) != kind
-        if clashes and (not keep_clashes or name in key):
-            outvoted[name] = types[name]
-            continue
-        is_free = _PLAIN_NAME.fullmatch(name) and name.lower() not in map(str.lower, types)
-        column = name
-        if clashes or not (name in types or name in key or is_free):
-            checksum = zlib.crc32(f"{name}:{kind}".encode())
-            column = f"field_{re.sub('[^a-z0-9]+', '_', name.lower())[:40]}_{checksum:08x}"
-        if column in types or column in key or len(types) < max_columns:
-            types[column], columns[column] = kind, (place, name, kind)
-        else:
-            overflows = True
-    if len(declared) > most and not keep_clashes:
-        outvoted = {name: kind for column, (_, name, kind) in columns.items() if column == name}
-    return {column: columns[column][1:] for column in sorted(columns, key=columns.get)}, outvoted, overflows
-
-
-def _write_or_isolate(write: Callable[[DataFrame], None], messages: DataFrame) -> list[int]:
-    """Write what the table takes, and return the hashes of the positions that it refuses.
-
-    A database does not say which row it refuses, so a refused set is halved until one message is
-    left. Ordered upserts give the same table in any number of parts.
-    """
-    mark, refused, parts = F.xxhash64(*POSITION), [], [messages]
-    while parts:
-        try:
-            write(part := parts.pop())
-        except RefusedRows:
-            low, high = part.agg(F.min(mark), F.max(mark)).first()
-            if low == high:
-                refused.append(low)
-            else:
-                middle = (low + high) // 2
-                parts += [messages.where(mark.between(*ends)) for ends in ((low, middle), (middle + 1, high))]
-    return refused
+    changed = {
+        "fault": F.coalesce("fault", "reason"),
+        "headers": F.when(F.isnull("constraint"), F.col("headers")).otherwise(noted),
+    }
+    return lookup_small(screened, materialize(refused), _ARRIVAL).withColumns(changed).drop("reason", "constraint")

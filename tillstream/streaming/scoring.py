@@ -14,10 +14,9 @@ from tillstream.model import CLEAN_TOPIC, FLAG_THRESHOLD, KEY, PROCESSING_ERRORS
 from tillstream.operators import envelopes
 from tillstream.operators.avro_schema import spark_schema
 from tillstream.operators.frames import decode_frames, frame_schemas
-from tillstream.operators.joins import PUSHED_VALUES, any_of, lookup_small
 from tillstream.operators.quarantine import decode_letter
 from tillstream.operators.scoring import score
-from tillstream.sources.commits import CommitLog
+from tillstream.sources.commits import CommitLog, unread
 from tillstream.sources.registry import RegisteredSchema, SchemaRegistry
 from tillstream.sources.scratch import materialize
 from tillstream.sources.topics import Topics
@@ -58,28 +57,8 @@ def start_scoring(
     return start(messages, write, schedule)
 
 
-def unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The messages at or after the ``next_offset`` of their partition, and all of a partition that has none.
-
-    The positions become a filter that reaches the scan, which then skips what has been read. Only
-    beyond :data:`~tillstream.operators.joins.PUSHED_VALUES` partitions does it take a join.
-    """
-    positions = positions.select("topic", "msg_partition", "next_offset")
-    few = positions.take(PUSHED_VALUES + 1)
-    if len(few) > PUSHED_VALUES:
-        placed = lookup_small(messages, positions, ["topic", "msg_partition"])
-        return placed.where("next_offset IS NULL OR msg_offset >= next_offset").drop("next_offset")
-    for topic in sorted({row.topic for row in few}):
-        own = {partition: offset for name, partition, offset in few if name == topic}
-        ahead = [
-            F.expr(f"msg_partition = {partition}L AND msg_offset >= {offset}L") for partition, offset in own.items()
-        ]
-        messages = messages.where((F.col("topic") != topic) | ~F.col("msg_partition").isin(*own) | any_of(ahead))
-    return messages
-
-
 def start_scoring_from_commits(
-    messages: DataFrame,
+    source: DataFrame | str,
     registry: SchemaRegistry,
     topics: Topics,
     commits: CommitLog,
@@ -93,11 +72,13 @@ def start_scoring_from_commits(
 
     This takes over from a reader that kept its positions in a commit log, and keeps that log
     current for whoever watches the lag. Positions move only after the output is written.
+    ``source`` is a stream of frames, or the name of one of ``topics``, whose read deliveries are then skipped.
     """
-    schemas = frame_schemas(registry, subject)
+    schemas, positions = frame_schemas(registry, subject), materialize(commits.positions(reader))
+    messages = topics.stream(source, positions) if isinstance(source, str) else unread(source, positions)
 
     def write(batch: DataFrame, delivery: str) -> None:
         topics.publish(route_frames(batch, schemas(batch), threshold), delivery)
         commits.advance(reader, batch, delivery)
 
-    return start(unread(messages, materialize(commits.positions(reader))), write, schedule)
+    return start(messages, write, schedule)
