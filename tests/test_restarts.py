@@ -11,20 +11,24 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests import awkward, plain
 from tests.support import assert_same_rows, grouped, rows_of, without
 from tests.test_audits import reject_rates, timeouts
 from tests.test_flow import decoded_frames, loaded_table
+from tests.test_upgrades import upgraded_rows
 from tillstream.model import LOADED, conform
-from tillstream.plans import flow, monitors
+from tillstream.operators import joins
+from tillstream.plans import flow, monitors, transfers
+from tillstream.session import BUCKET_BYTES
 from tillstream.sources.commits import CommitLog
-from tillstream.sources.dataset import read_registry, stream_table
+from tillstream.sources.dataset import read_registry, stream_parquet, stream_table
 from tillstream.sources.files import Location
 from tillstream.sources.registry import SchemaRegistry
 from tillstream.sources.tables import AppendTable, KeyedTable
 from tillstream.sources.topics import FolderTopics
-from tillstream.streaming import alerting, casework, ingest, loading, routing, scoring, totals
+from tillstream.streaming import alerting, casework, ingest, loading, routing, scoring, totals, upgrading
 from tillstream.streaming.runner import Schedule
 
 LOG = "transaction_log"
@@ -35,14 +39,14 @@ class Rig:
 
     def __init__(self, spark, data, folder: Path):
         self.spark, self.data, self.folder = spark, data, folder
-        self.schedule = Schedule(str(folder / "checkpoint"))
+        self.schedule, self.compact_every = Schedule(str(folder / "checkpoint")), 16
         self.topics = FolderTopics(spark, str(folder / "topics"))
 
     def stream(self, table: str):
         return stream_table(self.spark, str(self.folder), table)
 
     def keyed(self, name: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, str(self.folder / name), key)
+        return KeyedTable(self.spark, str(self.folder / name), key, self.compact_every)
 
     def appended(self, name: str) -> AppendTable:
         return AppendTable(self.spark, str(self.folder / name))
@@ -160,14 +164,54 @@ def test_loading(rig):
     )
     messages = rig.data["clean_transactions"]
     assert_same_rows(rows_of(conform(table.read(), LOADED)), loaded_table(rig.data["processed_transactions"], messages))
-    assert len(table.schema()) == len(LOADED) + 3, "x under two types, and Amount, get columns of their own"
+    assert len(table.schema()) == len(LOADED) + 3, "x under two types, and Amount, are fields of their own"
     refused = [m for m in messages if plain.open_envelope(m["msg_value"], plain.LOADED_TYPES)[1]]
     assert_same_rows(
-        without(rows_of(rig.topics.read("dlq_database_errors")), "topic", "msg_time", "headers"),
+        without(rows_of(rig.topics.read("dlq_database_errors")), "topic", "msg_time", "headers", "msg_order"),
         without(refused, "topic", "msg_time"),
     )
 
 
+def test_loading_into_a_constrained_table(rig):
+    table = rig.keyed("table", "transaction_id")
+    table.create(transfers.CONSTRAINED)
+    rest = table, rig.topics, rig.schedule
+    rig.feed(
+        lambda: loading.start_loading(rig.stream("clean_transactions"), *rest, fixed_types=StructType.fromDDL("x int")),
+        "clean_transactions",
+        parts=2,
+    )
+    at_once = rig.data.run(transfers.load_constrained_table)
+    amounts = {row["transaction_id"]: row["stored_amount"] for row in at_once if row["outcome"] == "loaded"}
+    assert_same_rows(rows_of(table.read(fields=["amount"])), ({"transaction_id": k, "amount": a} for k, a in amounts.items()))
+    assert rig.topics.read("dlq_database_errors").count() == sum(row["outcome"] != "loaded" for row in at_once)
+
+
+def test_upgrading(rig):
+    registry = SchemaRegistry(rig.spark, str(rig.data.folder / "schema_versions.parquet"), str(rig.folder / "schemas"))
+    rest = registry, transfers.UPGRADED_SCHEMA, rig.topics, "new", rig.schedule
+    rig.feed(lambda: upgrading.start_upgrade(rig.stream("raw_transactions"), *rest), "raw_transactions", parts=2)
+    (schema,) = registry.versions("new-value")
+    assert sorted((*plain.arrival(m), m["msg_value"].hex().upper()) for m in rows_of(rig.topics.read("new"))) == sorted(
+        (*plain.arrival(row), f"{schema.schema_id:010X}{row['body_hex']}") for row in upgraded_rows(rig.data) if row["body_hex"]
+    )
+
+
+def test_a_reader_of_a_folder_topic_resumes_at_its_commits_under_a_new_checkpoint(rig):
+    registry, frames = read_registry(rig.spark, str(rig.data.folder)), rig.data.frame("raw_transactions")
+    commits = CommitLog(rig.data.frame("reader_offsets").limit(0), str(rig.folder / "commits"))
+    rig.topics.publish(frames)
+    rig.topics.publish(frames)
+    commits.advance("scoring", rig.topics.read("raw_transactions").where("msg_order < struct(1L, 17000L)"))
+    expected = frames.where("msg_offset >= 17000").count()
+    for checkpoint in "first", "first", "second":
+        schedule = Schedule(str(rig.folder / checkpoint))
+        scoring.start_scoring_from_commits("raw_transactions", registry, rig.topics, commits, schedule).awaitTermination()
+        assert rig.topics.read("clean_transactions", "dlq_processing_errors").count() == expected
+        rig.topics.publish(frames)
+        expected += frames.count()
+
+
 def test_stages_that_run_side_by_side_pass_on_what_arrives(rig):
     registry, table = read_registry(rig.spark, str(rig.data.folder)), rig.keyed("table", "transaction_id")
     first, second = (Schedule(str(rig.folder / name), "1 second") for name in ("scoring", "loading"))
@@ -232,19 +276,31 @@ def test_reject_rates(rig):
     assert_same_rows(rows_of(table.read()), reject_rates(rig.data))
 
 
+@pytest.fixture(params=["filters", "buckets"])
+def any_lookup(request, spark, rig, monkeypatch):
+    """Run a monitor as it is, and as if every batch and its state were huge."""
+    if request.param == "buckets":
+        monkeypatch.setattr(joins, "PUSHED_VALUES", 0)
+        monkeypatch.setattr(joins, "BROADCAST_HASHES", 0)
+        spark.conf.set(BUCKET_BYTES, "8000")
+        rig.compact_every = 1
+    yield
+    spark.conf.unset(BUCKET_BYTES)
+
+
 def test_corrected_totals(rig):
     current, table = rig.keyed("current", "transaction_id"), rig.keyed("totals", *totals.TOTALS_KEY)
     rig.feed(lambda: totals.start_corrected_totals(rig.stream(LOG), current, table, rig.schedule), LOG)
     assert_same_rows(rows_of(totals.merchant_totals(table)), rig.data.expected("stream_corrected_totals"))
 
 
-def test_alert_cases(rig):
+def test_alert_cases(rig, any_lookup):
     alerts, cases = rig.keyed("alerts", *casework.ALERT_KEY), rig.keyed("cases", *casework.CASE_KEY)
     rig.feed(lambda: casework.start_alert_cases(rig.stream(LOG), alerts, cases, rig.schedule), LOG)
     assert_same_rows(rows_of(cases.read()), rig.data.expected("stream_alert_cases"))
 
 
-def test_history_check(rig):
+def test_history_check(rig, any_lookup):
     output, payments = rig.appended("output"), rig.data.frame("processed_transactions")
     rig.feed(lambda: casework.start_history_check(rig.stream(LOG), payments, output, rig.schedule), LOG, parts=2)
     assert_same_rows(rows_of(output.read()), rig.data.expected("stream_history_check"))
@@ -324,6 +380,31 @@ def test_the_throttle_refuses_alerts_out_of_order(rig):
     assert len(decisions.root.children()) == 1
 
 
+def test_a_backlog_in_any_order_is_throttled_in_bounded_ranges_across_a_stop(rig):
+    class StoppingTopics(FolderTopics):
+        def publish(self, messages, delivery=None):
+            if delivery.endswith("-1"):
+                raise ConnectionError
+            super().publish(messages, delivery)
+
+    def work_off(topics: FolderTopics) -> None:
+        files = stream_parquet(rig.spark, str(rig.folder / f"{LOG}.parquet"), max_files=1)
+        throttle = casework.Throttle(decisions, rig.keyed("state", "user_id"), topics)
+        throttle.work_off(files, rig.appended("inbox"), rig.schedule.checkpoint, batch_alerts=300)
+
+    decisions, log = rig.appended("decisions"), rig.data[LOG]
+    for part in range(2):
+        awkward.write(rig.folder, LOG, log[::-1][part::2], f"part{part}")
+    with pytest.raises(ConnectionError):
+        work_off(StoppingTopics(rig.spark, rig.topics.root))
+    late = log[0] | {"id": -99, "user_id": "U-1", "amount": 2000.0, "logged_at": awkward.MARCH + timedelta(days=90)}
+    awkward.write(rig.folder, LOG, [late], "late")
+    work_off(rig.topics)
+    expected = [*throttled(log), {"id": -99, "user_id": "U-1", "notified": True, "notice_id": -99}]
+    assert_same_rows(rows_of(decisions.read().select(*expected[0])), expected)
+    assert len(decisions.root.children()) == 3
+
+
 def test_a_user_who_is_never_quiet_is_notified_once_an_hour(spark, tiny_groups):
     alerts = spark.range(400).select(F.lit("busy").alias("user_id"), "id", (F.col("id") * 7).alias("logged_us"))
     assert {

@@ -2,7 +2,7 @@
 
 Spark's ``from_avro`` needs an extra package, reads a column with a single schema and cannot
 tell how many bytes it used. These helpers loop over a record's few fields and let NumPy handle
-all rows of the batch at once. A field is a tuple of name, Avro type and null branch.
+all rows of the batch at once. A field is a tuple that starts with name, Avro type and null branch.
 """
 
 from __future__ import annotations
@@ -93,7 +93,7 @@ def decode(
     for schema_id in writers.keys() & set(np.unique(ids).tolist()):
         rows = np.flatnonzero(ids == schema_id)
         cursor = _Cursor(bodies.take(rows))
-        columns = {name: cursor.field(avro_type, null_branch) for name, avro_type, null_branch in writers[schema_id]}
+        columns = {name: cursor.field(kind, null_branch) for name, kind, null_branch, *_ in writers[schema_id]}
         columns["_unread"] = pa.array(cursor.end - cursor.position)
         arrays = [columns.get(field.name, pa.nulls(len(rows))).cast(field.type, safe=False) for field in result]
         parts.append(pa.StructArray.from_arrays(arrays, fields=list(result)))
@@ -136,7 +136,7 @@ def encode(records: pa.StructArray, fields: Sequence[Field]) -> pa.Array:
     """The Avro body of each record; null if the record or one of its required fields is null."""
     nothing = pa.scalar(b"", pa.large_binary())
     parts = []
-    for (_, avro_type, null_branch), values in zip(fields, records.flatten()):
+    for (_, avro_type, null_branch, *_), values in zip(fields, records.flatten()):
         if null_branch is not None:
             is_null = values.is_null().to_numpy(zero_copy_only=False)
             parts.append(_varints(np.where(is_null, null_branch, 1 - null_branch)))

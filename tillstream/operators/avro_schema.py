@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql.types import (
@@ -28,12 +28,45 @@ SPARK_TYPES = {
     "double": DoubleType(),
 }
 
+# The types, besides its own, as which a written value may be read.
+PROMOTIONS = {
+    "int": ("long", "float", "double"),
+    "long": ("float", "double"),
+    "float": ("double",),
+    "string": ("bytes",),
+    "bytes": ("string",),
+}
+
 
 class AvroField(NamedTuple):
     name: str
     type: str
     null_branch: int | None = None
     """For a union with null, which of its two branches is the null."""
+    default: str | None = None
+    """The JSON of the value for records whose writer lacked this field; None if there is no such value."""
+    aliases: tuple[str, ...] = ()
+
+    def written_as(self, writer: Sequence[AvroField]) -> AvroField | None:
+        """The field of a writer's schema that this one reads: that of the same name, or else of one of its aliases."""
+        by_name = {field.name: field for field in writer}
+        return next((by_name[name] for name in (self.name, *self.aliases) if name in by_name), None)
+
+    def can_read(self, written: AvroField) -> bool:
+        return self.type in (written.type, *PROMOTIONS.get(written.type, ()))
+
+    def default_value(self) -> object:
+        """The default as a value of the field's type. One that does not fit the type is an error."""
+        value = json.loads(self.default or "null")
+        if value is None and (self.default is None or self.null_branch is not None):
+            return None
+        if self.type in ("float", "double") and (type(value) in (int, float) or value in ("NaN", "Infinity", "-Infinity")):
+            return float(value)
+        if self.type in ("int", "long") and type(value) is int and value >> (31 if self.type == "int" else 63) in (0, -1):
+            return value
+        if (self.type, type(value)) in (("string", str), ("boolean", bool), ("bytes", str)):
+            return value.encode("latin-1") if self.type == "bytes" else value
+        raise ValueError(f"the default of field {self.name} is no {self.type}")
 
 
 def parse_fields(text: str) -> tuple[AvroField, ...]:
@@ -41,11 +74,11 @@ def parse_fields(text: str) -> tuple[AvroField, ...]:
     schema = json.loads(text)
     if not isinstance(schema, dict) or schema.get("type") != "record":
         raise ValueError(f"not an Avro record: {text}")
-    return tuple(_parse_field(field["name"], field["type"]) for field in schema["fields"])
+    return tuple(map(_parse_field, schema["fields"]))
 
 
-def _parse_field(name: str, declared: object) -> AvroField:
-    null_branch = None
+def _parse_field(field: dict) -> AvroField:
+    name, declared, null_branch = field["name"], field["type"], None
     if isinstance(declared, list) and len(declared) == 2 and "null" in declared:
         null_branch = declared.index("null")
         declared = declared[1 - null_branch]
@@ -53,7 +86,8 @@ def _parse_field(name: str, declared: object) -> AvroField:
         declared = declared.get("type")
     if not isinstance(declared, str) or declared not in SPARK_TYPES:
         raise ValueError(f"field {name} is neither a primitive nor a nullable primitive")
-    return AvroField(name, declared, null_branch)
+    default = json.dumps(field["default"]) if "default" in field else None
+    return AvroField(name, declared, null_branch, default, tuple(field.get("aliases", ())))
 
 
 def spark_schema(fields: Iterable[AvroField]) -> StructType:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tillstream.functions.common import as_column, once
 from tillstream.operators import avro_batches
-from tillstream.operators.avro_schema import spark_schema
+from tillstream.operators.avro_schema import SPARK_TYPES, AvroField
+from tillstream.operators.joins import any_of
 from tillstream.sources.registry import RegisteredSchema, SchemaRegistry
 
 # The helpers travel with the UDFs, so executors need not have this package installed.
@@ -40,15 +42,19 @@ def frame_schemas(registry: SchemaRegistry, subject: str) -> Callable[[DataFrame
 
 
 def encode_frame(rows: DataFrame, schema: RegisteredSchema) -> Column:
-    """Each row's frame; null if a required field is null. Optional fields that ``rows`` lacks are null."""
+    """Each row's frame; null if a required field is null. A field that ``rows`` lacks is its default, or null if optional."""
+
+    def value(field: AvroField) -> Column:
+        is_needed = field.null_branch is None and field.default is None
+        given = F.col(field.name) if field.name in rows.columns or is_needed else F.lit(field.default_value())
+        return given.cast(SPARK_TYPES[field.type]).alias(field.name)
+
+    return encode_record(F.struct(*map(value, schema.fields)), schema)
+
+
+def encode_record(record: Column, schema: RegisteredSchema) -> Column:
+    """The frame of a struct that has the fields of ``schema`` in their order and types."""
     fields = [tuple(field) for field in schema.fields]
-    present = set(rows.columns)
-    record = F.struct(
-        *(
-            (F.col(f.name) if f.name in present or not f.nullable else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in spark_schema(schema.fields)
-        )
-    )
 
     @F.arrow_udf(BinaryType())
     def encode_avro(records: pa.Array) -> pa.Array:
@@ -57,23 +63,39 @@ def encode_frame(rows: DataFrame, schema: RegisteredSchema) -> Column:
     return F.concat(F.lit(b"\0" + schema.schema_id.to_bytes(4, "big")), encode_avro(record))
 
 
-def decode_frames(messages: DataFrame, versions: Sequence[RegisteredSchema]) -> DataFrame:
-    """Decode each message under the schema that its own header names.
+def resolve_frames(
+    messages: DataFrame, versions: Sequence[RegisteredSchema], reader: Sequence[AvroField], strict: bool = True
+) -> DataFrame:
+    """Decode each message under the version that its header names, and read it as a ``record`` of ``reader``.
+
+    This follows Avro's rules. Fields match by name or alias, numbers widen, and written fields that
+    the reader lacks are dropped. A default fills only a field that the writer lacked, so a written null
+    stays null. Bytes after the last field are ignored.
 
-    Adds the fields of the last of ``versions``, matched by name, and ``fault``. For a message
-    that cannot be decoded the fields are null and ``fault`` is ``null_value``, ``bad_header``,
-    ``unknown_schema`` or ``bad_body``. Bytes after the last field are ignored.
+    Where that fails, ``record`` is null and ``fault`` is ``null_value``, ``bad_header``, ``unknown_schema``,
+    ``bad_body``, or ``incompatible`` for a sound frame. Unless ``strict``, a value that is missing is just null.
     """
-    schema_id = frame_schema_id()
+    schema_id, writers = frame_schema_id(), {version.schema_id: version.fields for version in versions}
+    values, failures = zip(*(_resolved(field, writers, schema_id, strict) for field in reader))
     fault = (
-        F.when(F.col("_sound"), F.lit(None))
+        F.when(F.col("_sound"), F.when(any_of([failure for own in failures for failure in own]), "incompatible"))
         .when(F.col("msg_value").isNull(), "null_value")
         .when(schema_id.isNull(), "bad_header")
-        .when(~schema_id.isin([version.schema_id for version in versions]), "unknown_schema")
+        .when(~schema_id.isin(*writers), "unknown_schema")
         .otherwise("bad_body")
     )
-    decoded = _decode(messages, schema_id, frame_body(), versions)
-    return decoded.withColumn("fault", fault).drop("_sound", "_unread")
+    judged = _decode(messages, schema_id, frame_body(), writers).withColumn("fault", fault)
+    return judged.withColumn("record", F.when(F.isnull("fault"), F.struct(*values))).drop("_sound", "_written")
+
+
+def decode_frames(messages: DataFrame, versions: Sequence[RegisteredSchema]) -> DataFrame:
+    """Add the fields of the last of ``versions`` as columns, and the ``fault`` of :func:`resolve_frames`.
+
+    An older frame gets the default of a field that it lacks, or null if the field has none.
+    """
+    reader = versions[-1].fields
+    resolved = resolve_frames(messages, versions, reader, strict=False).withColumnRenamed("record", "_record")
+    return resolved.withColumns({field.name: F.col("_record")[field.name] for field in reader}).drop("_record")
 
 
 def decode_bare(messages: DataFrame, schema: RegisteredSchema) -> DataFrame:
@@ -81,32 +103,60 @@ def decode_bare(messages: DataFrame, schema: RegisteredSchema) -> DataFrame:
 
     Nothing in such a value names its schema, so leftover bytes count as proof of a mismatch.
     """
-    decoded = _decode(messages, F.lit(schema.schema_id).cast("bigint"), F.col("msg_value"), [schema])
-    return decoded.where(F.col("_sound") & (F.col("_unread") == 0)).drop("_sound", "_unread")
-
-
-def _decode(messages: DataFrame, schema_id: Column, body: Column, versions: Sequence[RegisteredSchema]) -> DataFrame:
-    writers = {version.schema_id: [tuple(field) for field in version.fields] for version in versions}
-    types = {field.name: field.dataType for version in versions for field in spark_schema(version.fields)}
-    texts = [name for name, data_type in types.items() if data_type == StringType()]
-    result = StructType(
-        [StructField(name, BinaryType() if name in texts else data_type) for name, data_type in types.items()]
-        + [StructField("_unread", LongType())]
-    )
+    writers = {schema.schema_id: schema.fields}
+    decoded = _decode(messages, F.lit(schema.schema_id).cast("bigint"), F.col("msg_value"), writers)
+    whole = decoded.where(F.col("_sound") & (F.col("_written._unread") == 0))
+    fields = {field.name: _written(field).cast(SPARK_TYPES[field.type]) for field in schema.fields}
+    return whole.withColumns(fields).drop("_sound", "_written")
+
+
+def _slot(field: AvroField) -> str:
+    """Where a written value is kept. Versions may give a name different types, and names may differ only in case."""
+    return f"{field.type}_{field.name.encode().hex()}"
+
+
+def _written(field: AvroField) -> Column:
+    return F.col(f"_written.{_slot(field)}")
+
+
+def _resolved(
+    field: AvroField, writers: Mapping[int, Sequence[AvroField]], schema_id: Column, strict: bool
+) -> tuple[Column, list[Column]]:
+    """A reader's field from what each version wrote, and the conditions under which it cannot be read."""
+    sources, values, failures = defaultdict(list), [], []
+    for number, writer in writers.items():
+        written = field.written_as(writer)
+        sources[written and AvroField(*written[:3])].append(number)
+    for written, numbers in sources.items():
+        is_theirs = F.lit(True) if len(sources) == 1 else schema_id.isin(numbers)
+        if written is None:
+            value, fails = F.lit(field.default_value()), [F.lit(True)] if strict and field.default is None else []
+        elif not field.can_read(written):
+            value, fails = F.lit(None), [_written(written).isNotNull()]
+        else:
+            value, becomes_text = _written(written), (written.type, field.type) == ("bytes", "string")
+            fails = [~F.is_valid_utf8(value.cast("string"))] if becomes_text else []
+        if strict and written and written.null_branch is not None and field.null_branch is None:
+            fails.append(_written(written).isNull())
+        values.append(F.when(is_theirs, value.cast(SPARK_TYPES[field.type])))
+        failures += [is_theirs & failure for failure in fails]
+    return F.coalesce(*values).alias(field.name), failures
+
+
+def _decode(
+    messages: DataFrame, schema_id: Column, body: Column, writers: Mapping[int, Sequence[AvroField]]
+) -> DataFrame:
+    """Add ``_written``, with a slot for each field of each writer, and whether the body was ``_sound``."""
+    layouts = {number: [(_slot(f), f.type, f.null_branch) for f in writer] for number, writer in writers.items()}
+    slots = {_slot(field): field for writer in writers.values() for field in writer}
+    types = {slot: BinaryType() if field.type == "string" else SPARK_TYPES[field.type] for slot, field in slots.items()}
+    result = StructType([StructField(slot, kind) for slot, kind in (types | {"_unread": LongType()}).items()])
     arrow_result = to_arrow_type(result)
 
     @F.arrow_udf(result)
     def decode_avro(schema_ids: pa.Array, bodies: pa.Array) -> pa.Array:
-        return avro_batches.decode(schema_ids, bodies, writers, arrow_result)
-
-    record = F.col("_record")
-    sound = record.isNotNull()
-    for name in texts:
-        sound &= F.coalesce(F.is_valid_utf8(record[name].cast("string")), F.lit(True))
-    fields = {f.name: F.when(F.col("_sound"), record[f.name].cast(types[f.name])) for f in versions[-1].fields}
-    return (
-        messages.withColumn("_record", once(decode_avro(schema_id, body)))
-        .withColumn("_sound", once(sound))
-        .withColumns({**fields, "_unread": record["_unread"]})
-        .drop("_record")
-    )
+        return avro_batches.decode(schema_ids, bodies, layouts, arrow_result)
+
+    texts = [f"is_valid_utf8(string(_written.{slot})) IS NOT FALSE" for slot, f in slots.items() if f.type == "string"]
+    unsound = any_of([~F.expr(condition) for condition in ["_written IS NOT NULL", *texts]])
+    return messages.withColumn("_written", once(decode_avro(schema_id, body))).withColumn("_sound", once(~unsound))

@@ -1,7 +1,8 @@
-"""Filling other databases: a mirror, a migration, and a load into a table that has rules of its own."""
+"""Moving data: a mirror, a migration, a schema upgrade, and a load into a table with rules of its own."""
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tillstream.functions.messages import header
-from tillstream.model import DATABASE_ERRORS, KEY, MAX_LENGTH, POSITION, SCORE, SCORED, TRANSACTION, conform
+from tillstream.model import (
+    DATABASE_ERRORS,
+    KEY,
+    MAX_LENGTH,
+    POSITION,
+    PROCESSING_ERRORS,
+    SCORE,
+    SCORED,
+    TRANSACTION,
+    conform,
+)
 from tillstream.operators import envelopes, quarantine
+from tillstream.operators.frames import decode_frames, frame_body
 from tillstream.operators.joins import lookup
 from tillstream.plans.workspace import Workspace
 from tillstream.sources import dataset
-from tillstream.streaming import loading, moving
+from tillstream.streaming import loading, moving, upgrading
 
 MIRRORED_KEYS = {
     dataset.PAYMENTS: [KEY],
@@ -45,6 +57,26 @@ CONSTRAINED = StructType(
     ]
 )
 
+# The next schema of the payment frames: no card number, a renamed town, a currency, and longer installments.
+UPGRADED_TOPIC = "upgraded_transactions"
+UPGRADED_SCHEMA = json.dumps(
+    {
+        "type": "record",
+        "name": "Transaction",
+        "fields": [
+            {"name": "transaction_id", "type": "string"},
+            {"name": "user_id", "type": "string"},
+            {"name": "amount", "type": "double"},
+            {"name": "merchant", "type": "string"},
+            {"name": "city", "type": "string", "aliases": ["location"]},
+            {"name": "timestamp", "type": "string"},
+            {"name": "currency", "type": "string", "default": "USD"},
+            {"name": "channel", "type": ["string", "null"], "default": "unknown"},
+            {"name": "installments", "type": ["long", "null"], "default": 1},
+        ],
+    }
+)
+
 
 def mirror_database(spark: SparkSession, data_dir: str, prefix: str = "mirror-") -> DataFrame:
     """Copy four tables into new ones through topics of envelopes. One row per row of the copies."""
@@ -69,6 +101,24 @@ def migrate_live_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(table.read() if table.exists() else spark.range(0), SCORED)
 
 
+def upgrade_topic_schema(spark: SparkSession, data_dir: str, schema_text: str = UPGRADED_SCHEMA) -> DataFrame:
+    """Rewrite the raw topic under one new schema. One row per message, with its new fields and body if it has them."""
+    work = Workspace(spark, data_dir, "upgrade")
+    upgrading.start_upgrade(
+        work.stream(dataset.RAW), work.registry, schema_text, work.topics, UPGRADED_TOPIC, work.schedule("upgrade")
+    ).awaitTermination()
+    schema = work.registry.latest(f"{UPGRADED_TOPIC}-value")
+    upgraded = decode_frames(work.topics.read(UPGRADED_TOPIC), [schema]).select(
+        *POSITION,
+        F.lit("upgraded").alias("outcome"),
+        *(field.name for field in schema.fields),
+        F.hex(frame_body()).alias("body_hex"),
+    )
+    outcome = F.when(header(quarantine.REASON_HEADER) == "incompatible", "incompatible").otherwise("unsound")
+    refused = work.topics.read(PROCESSING_ERRORS).select(*POSITION, outcome.alias("outcome"))
+    return upgraded.unionByName(refused, allowMissingColumns=True)
+
+
 def load_constrained_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting envelopes into a table with constraints. One row per message, with what became of it."""
     work = Workspace(spark, data_dir, "constrained-load")
@@ -87,5 +137,5 @@ def load_constrained_table(spark: SparkSession, data_dir: str) -> DataFrame:
     named = sent.select(*POSITION, envelopes.field_value(KEY, StringType()).alias(KEY))
     judged = named.join(refused, list(POSITION), "left")
     outcome = F.when(F.isnull(KEY), "unusable").otherwise(F.coalesce("reason", F.lit("loaded")))
-    stored = table.read().select(KEY, F.col("amount").alias("stored_amount"))
+    stored = table.read(fields=["amount"]).withColumnRenamed("amount", "stored_amount")
     return lookup(judged, stored, [KEY]).select(*POSITION, KEY, outcome.alias("outcome"), "stored_amount")

@@ -66,16 +66,20 @@ class SchemaRegistry:
     def register(self, subject: str, text: str) -> RegisteredSchema:
         """The subject's first version with the same fields as ``text``, which is added if there is none.
 
-        Readers match the fields of all versions by name, so a new one must not give a name another type.
+        Readers match the fields of all versions by name or alias, so a new one may only widen their types.
         """
-        fields, known_types, last = parse_fields(text), {}, 0
+        fields, retyped, last = parse_fields(text), set(), 0
+        for field in fields:
+            field.default_value()
         for row in self._of(subject).coalesce(1).sortWithinPartitions("schema_version").toLocalIterator():
             (version,) = _schemas([row])
             if version.fields == fields:
                 return version
-            known_types, last = known_types | {field.name: field.type for field in version.fields}, version.version
-        if retyped := [field.name for field in fields if known_types.get(field.name, field.type) != field.type]:
-            raise ValueError(f"the schema changes the type of {', '.join(retyped)} in subject {subject}")
+            pairs = ((field, field.written_as(version.fields)) for field in fields)
+            retyped |= {field.name for field, written in pairs if written and not field.can_read(written)}
+            last = version.version
+        if retyped:
+            raise ValueError(f"the schema changes the type of {', '.join(sorted(retyped))} in subject {subject}")
         if self.additions is None:
             raise LookupError(f"the schema is new to subject {subject}, and the registry is read-only")
         same_text = F.max(F.when(F.col("schema_text") == text, F.col("schema_id")))
