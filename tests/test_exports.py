@@ -13,6 +13,7 @@ from tests import plain
 from tests.plain import SEVEN, SIX, pick
 from tests.support import assert_same_rows, grouped, rows_of, without
 from tests.test_plans import plan_of
+from tillstream.functions.messages import header
 from tillstream.plans import exports
 from tillstream.sources import dataset
 from tillstream.sources.exports import Cursor, IncrementalExport
@@ -171,3 +172,22 @@ def test_an_edit_is_published_again_and_nothing_else_is(spark, tmp_path):
     export.poll(table.withColumn("edited", F.when(F.col("id") == 1, F.timestamp_seconds(F.lit(20)))))
     assert sorted(int(message["msg_key"]) for message in rows_of(topics.read("rows"))) == [0, 1, 1, 2, 3]
     assert export.mark() == [20_000_000, 1]
+
+
+def test_a_row_that_appears_below_the_mark_is_published_once_while_its_gap_is_open(spark, topics, tmp_path):
+    def poll(number: int, topics_type: type = FolderTopics) -> None:
+        through = topics_type(spark, topics.root)
+        export = IncrementalExport(spark, through, "rows", str(tmp_path / "marks"), Cursor("id"), late_polls=2)
+        visible = [own for ids in arrivals[: number + 1] for own in ids]
+        export.poll(spark.range(1).select(F.explode(F.lit(visible)).alias("id")), {"poll": F.lit(number)})
+        assert export.mark() == [max(visible)]
+
+    arrivals = [[-70, 1, 63, 2**40], [-1, 2, 2**41], [64], [3, 2**40 + 1], []]
+    poll(0)
+    with pytest.raises(ConnectionError):
+        poll(1, FailingTopics)
+    for number in 2, 3, 4:
+        poll(number)
+    published = topics.read("rows").select(header("poll").cast("int"), F.col("msg_key").cast("string").cast("long"))
+    expected = [(number, own) for number, ids in enumerate(arrivals) for own in ids if own != 3]
+    assert sorted(map(tuple, published.collect())) == expected, "3 came after its gap had closed"

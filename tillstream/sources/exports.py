@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -13,8 +12,9 @@ from pyspark.sql import functions as F
 from tillstream.functions.json_values import json_object
 from tillstream.functions.messages import make_headers, message
 from tillstream.operators import envelopes
+from tillstream.operators.joins import lookup_small
 from tillstream.sources.dataset import FolderDatabase
-from tillstream.sources.files import Location, unique_name
+from tillstream.sources.files import Location, Notes, unique_name
 from tillstream.sources.jdbc import JdbcDatabase
 from tillstream.sources.topics import Topics
 
@@ -79,6 +79,11 @@ class IncrementalExport:
 
     The range about to be published is noted first. After a stop, the same range is delivered
     under the same name, so no row is skipped or sent twice even if the table has grown since.
+
+    A transaction that commits late makes a row visible below the mark. With ``late_polls``, the gaps
+    between published ids stay open for that many further polls, and a row that turns up in one is
+    published once. Each poll stores the ids that it took as bits of 64-bit words, so the gaps are the
+    bits that no recent poll has set, and the scan starts where the oldest of those polls began.
     """
 
     def __init__(
@@ -89,37 +94,74 @@ class IncrementalExport:
         marks: str | Location,
         cursor: Cursor,
         enveloped: bool = False,
+        late_polls: int = 0,
     ):
+        if late_polls and cursor.changed:
+            raise ValueError("only a cursor of ids has gaps; use ChangeCapture for late edits")
         self.topics, self.topic, self.cursor, self.enveloped = topics, topic, cursor, enveloped
-        self.marks = Location(spark, marks)
+        self.notes, self.late_polls = Notes(Location(spark, marks)), late_polls
+        self.taken = Location(spark, marks) / "_taken"
 
     def mark(self) -> Mark | None:
-        return self._state().get("mark")
+        return self.notes.read().get("mark")
 
     def start_at(self, mark: Mark) -> None:
         """Set the mark, unless one is stored already."""
-        if not self._state():
-            self._store(mark=list(mark))
+        if not self.notes.read():
+            self.notes.write(mark=list(mark))
 
     def poll(self, table: DataFrame, headers: Mapping[str, Column] | None = None) -> None:
-        if "until" in self._state():
-            self._publish_noted_range(table, headers)
-        mark = self.mark()
-        until = table.where(self.cursor.after(mark)).agg(F.max(self.cursor.place())).first()[0]
+        if "until" in (state := self.notes.read()):
+            state = self._publish(state, table, headers)
+        # Of each recent poll, the mark at which it began and the name of its delivery, if it had one.
+        mark, recent = state.get("mark"), state.get("recent", [])
+        floor, delivery = recent[0][0] if recent else mark, unique_name()
+        fresh = table.where(self.cursor.after(floor))
+        if self.late_polls or recent:
+            until = self._take_open_ids(fresh, delivery, [name for _, name in recent if name])
+        else:
+            until = fresh.agg(F.max(self.cursor.place())).first()[0]
         if until is not None:
-            self._store(mark=mark, until=list(until), delivery=unique_name())
-            self._publish_noted_range(table, headers)
-
-    def _publish_noted_range(self, table: DataFrame, headers: Mapping[str, Column] | None) -> None:
-        state = self._state()
-        rows = table.where(self.cursor.after(state["mark"]) & ~self.cursor.after(state["until"]))
-        self.topics.publish(row_messages(rows, self.topic, headers, self.enveloped), state["delivery"])
-        self._store(mark=state["until"])
-
-    def _state(self) -> dict:
-        names = self.marks.children()
-        return json.loads((self.marks / names[-1]).read_text()) if names else {}
-
-    def _store(self, **state: object) -> None:
-        number = int(max(self.marks.children(), default="0.json").removesuffix(".json")) + 1
-        self.marks.commit_text(f"{number:012d}.json", json.dumps(state))
+            state = {"mark": mark, "recent": recent, "floor": floor, "until": list(until), "delivery": delivery}
+            self.notes.write(**state)
+            self._publish(state, table, headers)
+        elif any(name for _, name in recent):
+            self.notes.write(mark=mark, recent=self._latest([*recent, [mark, None]]))
+
+    def _take_open_ids(self, fresh: DataFrame, delivery: str, earlier: Sequence[str]) -> Mark | None:
+        """Store the ids that no earlier delivery has taken, and return the highest."""
+        word, bit = self._bit()
+        visible = fresh.select(word, bit.alias("bits"), F.lit(0).cast("long").alias("taken"))
+        if earlier:
+            visible = visible.union(self._taken_by(*earlier).selectExpr("word", "0L", "bits"))
+        words = visible.groupBy("word").agg(F.expr("bit_or(bits) & ~bit_or(taken) AS bits"))
+        self.taken.commit(delivery, words.where("bits != 0"))
+        last = self._taken_by(delivery).agg(F.max(F.struct("word", "bits"))).first()[0]
+        return last and [64 * last.word + (last.bits % 2**64).bit_length() - 1]
+
+    def _publish(self, state: dict, table: DataFrame, headers: Mapping[str, Column] | None) -> dict:
+        mark, until, delivery = state["mark"], state["until"], state["delivery"]
+        rows = table.where(self.cursor.after(state.get("floor", mark)) & ~self.cursor.after(until))
+        if (self.taken / delivery).exists():
+            (word, bit), taken = self._bit(), self._taken_by(delivery).toDF("_word", "_bits")
+            rows = lookup_small(rows.withColumn("_word", word), taken, ["_word"], "inner")
+            rows, until = rows.where(bit.bitwiseAND(F.col("_bits")) != 0).drop(*taken.columns), _higher(mark, until)
+        self.topics.publish(row_messages(rows, self.topic, headers, self.enveloped), delivery)
+        state = {"mark": until, "recent": self._latest([*state.get("recent", []), [mark, delivery]])}
+        self.notes.write(**state)
+        return state
+
+    def _bit(self) -> tuple[Column, Column]:
+        number = F.col(self.cursor.id).cast("long")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+        return F.shiftright(number, 6).alias("word"), bit
+
+    def _taken_by(self, *deliveries: str) -> DataFrame:
+        return self.taken.spark.read.schema("word long, bits long").parquet(*(f"{self.taken}/{d}" for d in deliveries))
+
+    def _latest(self, polls: list) -> list:
+        return polls[-self.late_polls :] if self.late_polls else []
+
+
+def _higher(mark: Mark | None, other: Mark) -> Mark:
+    return other if mark is None or mark[-1] is None else max(mark, other)

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.model import CLEAN_TOPIC, RAW_TOPIC
 from tillstream.operators.records import drop_repeats
 from tillstream.operators.scoring import score
+from tillstream.sources.capture import ChangeCapture
 from tillstream.sources.dataset import FolderDatabase
-from tillstream.sources.exports import export_database, row_messages
+from tillstream.sources.exports import row_messages
 from tillstream.sources.files import Location
 from tillstream.sources.jdbc import JdbcDatabase, JdbcTable
 from tillstream.sources.registry import SchemaRegistry
@@ -24,6 +27,26 @@ from tillstream.streaming.runner import Schedule, start
 from tillstream.streaming.scoring import start_scoring
 
 _SNAPSHOT = "snapshot"
+_TABLES_AT_ONCE = 4
+
+
+def sync_table(
+    table: DataFrame,
+    copy: KeyedTable | JdbcTable,
+    topics: Topics,
+    topic: str,
+    progress: str | Location,
+    headers: Mapping[str, Column] | None = None,
+) -> None:
+    """Publish what has changed in ``table`` since the last call, and bring ``copy`` up to date from that topic alone.
+
+    Rows are told apart by the copy's key. A missing copy is created from the schema that the messages
+    carry, so it has the table's names, types and values. Deleted rows go, and an unchanged table
+    publishes nothing. Both steps keep their place in ``progress`` and go on from there after a stop.
+    """
+    ChangeCapture(table.sparkSession, topics, topic, f"{progress}/capture", copy.key).poll(table, headers)
+    schedule = Schedule(f"{progress}/loading")
+    start_loading(topics.stream(topic), copy, topics, schedule, fixed_types=StructType()).awaitTermination()
 
 
 def mirror(
@@ -33,25 +56,15 @@ def mirror(
     prefix: str,
     checkpoints: str | Location,
 ) -> None:
-    """Publish each table named in ``copies`` as envelopes, and upsert its topic into its copy by that copy's key.
+    """Run :func:`sync_table` for each table named in ``copies``, a few side by side, through the topic ``prefix + table``."""
 
-    A missing copy is created from the schema that the messages carry. Every run publishes the
-    tables anew, behind what the topics hold, so added and edited rows reach the copies; rows that
-    were deleted from the source stay. The loaders run side by side and resume where they stopped.
-    """
-    export_database(source, topics, prefix, list(copies), enveloped=True)
-    loaders = [
-        start_loading(
-            topics.stream(prefix + name), copy, topics, Schedule(f"{checkpoints}/{name}"), fixed_types=StructType()
-        )
-        for name, copy in copies.items()
-    ]
-    try:
-        for loader in loaders:
-            loader.awaitTermination()
-    finally:
-        for loader in loaders:
-            loader.stop()
+    def sync(name: str) -> None:
+        sync_table(source.read(name), copies[name], topics, prefix + name, f"{checkpoints}/{name}")
+
+    with ThreadPoolExecutor(_TABLES_AT_ONCE) as pool:
+        runs = [pool.submit(inheritable_thread_target(source.spark)(sync), name) for name in copies]
+    for run in runs:
+        run.result()
 
 
 def migrate(
