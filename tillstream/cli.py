@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillstream import model
+from tillstream.plans import erasure
 from tillstream.plans.catalog import jobs
 from tillstream.sources.dataset import FolderDatabase, stream_parquet
 from tillstream.sources.exports import Cursor, IncrementalExport, export_database
@@ -21,7 +22,7 @@ from tillstream.sources.registry import SchemaRegistry
 from tillstream.sources.synthetic import as_submissions, synthesize
 from tillstream.sources.tables import AppendTable, KeyedTable
 from tillstream.sources.topics import FolderTopics, KafkaTopics, Topics
-from tillstream.streaming import alerting, ingest, loading, moving, scoring
+from tillstream.streaming import alerting, ingest, loading, moving, scoring, upgrading
 from tillstream.streaming.runner import Schedule
 
 _KAFKA = "kafka://"
@@ -126,12 +127,14 @@ def _export(context: _Context) -> None:
     for table in database.tables():
         cursor = Cursor(options.id_column, options.changed_column or ())
         marks = f"{options.marks}/{table}"
-        export = IncrementalExport(context.spark, topics, options.prefix + table, marks, cursor, options.envelopes)
+        export = IncrementalExport(
+            context.spark, topics, options.prefix + table, marks, cursor, options.envelopes, options.late_polls
+        )
         export.poll(database.read(table))
 
 
 def _mirror(context: _Context) -> None:
-    """Copy tables into another database through topics of envelopes, each by a key of its own."""
+    """Keep copies of tables in another database, publishing only their inserts, updates and deletes."""
     options, keys = context.options, dict(copy.split("=") for copy in context.options.copy)
     copies = {name: context.table(key.split(","), options.into + name) for name, key in keys.items()}
     source = FolderDatabase(context.spark, options.dataset)
@@ -146,6 +149,27 @@ def _migrate(context: _Context) -> None:
     moving.migrate(stored, *streams, context.registry(), context.topics(), table, options.checkpoint)
 
 
+def _upgrade(context: _Context) -> StreamingQuery:
+    """Rewrite a topic of frames into another one, under one new schema."""
+    options, schema = context.options, Path(context.options.new_schema).read_text()
+    return upgrading.start_upgrade(
+        context.source(),
+        context.registry(),
+        schema,
+        context.topics(),
+        options.to_topic,
+        context.schedule(),
+        subject=f"{options.from_topic}-value",
+    )
+
+
+def _erase(context: _Context) -> None:
+    """Write a copy of a dataset without the payments of some users, and the list of what was removed."""
+    options, spark = context.options, context.spark
+    users = spark.read.text(options.users).toDF("user_id")
+    erasure.erase(users, erasure.holdings_of(spark, options.dataset), options.output)
+
+
 def _run(context: _Context) -> None:
     """Run a job over a dataset folder, and write or show its result."""
     options = context.options
@@ -199,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     alert.add_argument("--threshold", type=float, default=model.ALERT_THRESHOLD)
     load = stage(_load, model.CLEAN_TOPIC, table=True)
     load.add_argument("--key", nargs="+", default=[model.KEY], help="the fields of the payload that identify a row")
-    load.add_argument("--keep-clashes", action="store_true", help="give a retyped extra field a column of its own")
+    load.add_argument("--keep-clashes", action="store_true", help="load a retyped extra field as NAME:TYPE")
     stage(_append, model.RAW_TOPIC, registry=True, table=True)
     stage(_inspect, model.APPLICATION_ERRORS, table=True)
 
@@ -210,13 +234,14 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--envelopes", action="store_true", help="send each row with its schema, for 'load'")
     export.add_argument("--id-column", default="id")
     export.add_argument("--changed-column", action="append", help="a time column that also marks edited rows as new")
+    export.add_argument("--late-polls", type=int, default=0, help="for how many polls gaps between ids stay open")
 
     mirror = command(_mirror, topics=True, jdbc=True)
     mirror.add_argument("--dataset", required=True, help="the folder of Parquet tables to copy from")
     mirror.add_argument("--copy", nargs="+", required=True, metavar="TABLE=KEY[,KEY]")
     mirror.add_argument("--prefix", required=True, help="what precedes the table's name in its topic's")
     mirror.add_argument("--into", default="", help="what precedes the table's name in its copy's folder or name")
-    mirror.add_argument("--checkpoint", required=True, help="where the loaders keep their read positions")
+    mirror.add_argument("--checkpoint", required=True, help="where digests and read positions are kept")
 
     migrate = command(_migrate, topics=True, registry=True, jdbc=True)
     for source in "stored", "backlog", "submissions":
@@ -224,6 +249,15 @@ def _parser() -> argparse.ArgumentParser:
     migrate.add_argument("--table", required=True, help="the new table's folder, or with --jdbc its name")
     migrate.add_argument("--checkpoint", required=True, help="where the stages keep their read positions")
 
+    upgrade = stage(_upgrade, model.RAW_TOPIC, registry=True)
+    upgrade.add_argument("--new-schema", required=True, help="a file with the Avro schema")
+    upgrade.add_argument("--to-topic", required=True)
+
+    erase = command(_erase)
+    erase.add_argument("--dataset", required=True, help="a folder with one <table>.parquet for each table")
+    erase.add_argument("--users", required=True, help="a text file with one user id on each line")
+    erase.add_argument("--output", required=True, help="the folder for the copies")
+
     run = command(_run)
     run.formatter_class = argparse.RawDescriptionHelpFormatter
     run.epilog = "\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.plans import (
     delivery,
+    erasure,
     exports,
     flow,
     learning,
@@ -28,6 +29,7 @@ _MODULES = (
     exports,
     transfers,
     upkeep,
+    erasure,
     letters,
     delivery,
     quality,
