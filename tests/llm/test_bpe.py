@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 from tests.llm.conftest import odd_rows
 from tests.support import assert_same_rows, rows_of
-from tillstream.llm import bpe
-from tillstream.llm.pretokens import SPLIT_PATTERN, mark_pretokens, overlapping_chunks, stitch
+from tillstream.llm import bpe, pretokens
+from tillstream.llm.pretokens import SPLIT_PATTERN, chunked_marks, mark_pretokens, overlapping_chunks, stitch
 from tillstream.llm.vocabulary import Vocabulary, tokenizer_file
 
 PARTS = [*"as're1 \n\t.é²  \x85\x1c漢🙂", " ", "'s", "'ll", "the", "  ", "=" * 30, "ab" * 30, "<|endoftext|>"]
@@ -61,8 +61,24 @@ def test_stitched_chunks_have_the_boundaries_of_one_scan(text, size, overlap):
     assert pieces == regex.findall(SPLIT_PATTERN, text)
 
 
-def test_odd_rows_encode_in_chunks_and_decode_to_their_bytes(odd, nothing, vocabulary, library):
-    documents = bpe.encode_documents(odd, vocabulary, chunk_bytes=200, overlap_bytes=40)
+@settings(max_examples=300, deadline=None)
+@given(st.lists(TEXTS, max_size=5), st.integers(1, 20), st.integers(0, 24))
+def test_the_chunks_of_a_whole_batch_are_stitched_at_once(texts, size, overlap):
+    pieces = [piece.encode() for text in texts for piece in regex.findall(SPLIT_PATTERN, text)]
+    expected = [place == 0 for piece in pieces for place in range(len(piece))]
+    assert chunked_marks(pa.array(texts, pa.string()), size, overlap).tolist() == expected
+
+
+def test_an_overlap_without_a_shared_boundary_costs_only_its_two_chunks(monkeypatch):
+    text, scans = "word " * 150 + "x" * 600 + " word" * 20_000, []
+    monkeypatch.setattr(pretokens, "mark_pretokens", lambda chunks: scans.append(chunks) or mark_pretokens(chunks))
+    assert (chunked_marks(pa.array([text]), 1024, 64) == mark_pretokens(pa.array([text]))).all()
+    assert [len(scan) for scan in scans] == [99, 1] and len(scans[1][0].as_py()) == 2 * 1024 + 64
+
+
+@pytest.mark.parametrize("sizes", [{}, {"chunk_bytes": 70, "overlap_bytes": 40, "part_bytes": 200}])
+def test_odd_rows_encode_in_chunks_and_decode_to_their_bytes(odd, nothing, vocabulary, library, sizes):
+    documents = bpe.encode_documents(odd, vocabulary, **sizes)
     expected = (
         {"doc_id": doc_id, "ids": library.encode_ordinary(text or ""), "bytes": (text or "").encode()}
         for doc_id, text, *_ in odd_rows()
@@ -81,4 +97,4 @@ def test_a_much_repeated_long_row_keeps_every_copy(spark, vocabulary, library):
     rows = [(7, texts[0])] * 103 + [(None, texts[0])] * 2 + [(7, texts[1])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     expected = ({"doc_id": doc_id, "ids": library.encode_ordinary(text)} for doc_id, text in rows)
-    assert_same_rows(rows_of(bpe.encode_documents(docs, vocabulary, chunk_bytes=30, overlap_bytes=9)), expected)
+    assert_same_rows(rows_of(bpe.encode_documents(docs, vocabulary, part_bytes=30, overlap_bytes=9)), expected)

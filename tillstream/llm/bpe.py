@@ -1,8 +1,9 @@
 """Byte-level BPE encoding in overlapping chunks, and decoding.
 
-A long text is cut into overlapping chunks that tasks all over the cluster pre-tokenise. The
-chunks are stitched where their boundaries fall into step, and the pre-tokens are then encoded.
-A text that fits in one chunk has nothing to stitch, so it is encoded where it was read.
+Texts are cut into overlapping chunks, which are pre-tokenised side by side. The chunks are stitched
+where their boundaries fall into step, and the pre-tokens are then encoded. That happens where a text
+was read. Only a huge text is first cut into overlapping parts for tasks all over the cluster, and
+those are stitched in the same way.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from tillstream.llm import arrays
 from tillstream.llm.frames import for_texts, text_bytes, text_function
-from tillstream.llm.pretokens import mark_pretokens, overlapping_chunks, stitch
+from tillstream.llm.pretokens import chunked_marks, overlapping_chunks, stitch
 from tillstream.llm.vocabulary import Vocabulary
 
 # Encoding and decoding may run in two workers of the same task, so each takes small bites.
@@ -31,39 +32,47 @@ def encode_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     *,
-    chunk_bytes: int = 65_536,
-    overlap_bytes: int = 256,
+    chunk_bytes: int = 1024,
+    overlap_bytes: int = 64,
+    part_bytes: int = 1 << 20,
 ) -> DataFrame:
     """One row per row of ``docs``, repeats and null ids included: the id and the ``ids`` of its whole text.
 
-    A null text is empty and has no ids. The sizes of chunks and overlaps never change the result.
-    Other columns are ignored.
+    A null text is empty and has no ids. A text of more than ``part_bytes`` is shared among tasks.
+    No size changes the result. Other columns are ignored, and no rows give no rows.
     """
-    if chunk_bytes < 1 or overlap_bytes < 0:
+    if min(chunk_bytes, part_bytes) < 1 or overlap_bytes < 0:
         raise ValueError("chunks need a positive size")
     for_texts(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    fits = text_bytes("text") <= chunk_bytes
-    encode = text_function(lambda part: [arrays.lists_of(*vocabulary.encode(part))], "ids array<int>", _SLICE_BYTES)
-    single = texts.where(fits).select("id", encode("text")["ids"].alias("ids"))
+    fits = text_bytes("text") <= part_bytes
+
+    def encode(whole: pa.Array) -> list[pa.Array]:
+        return [vocabulary.encode_marked(*arrays.raw_bytes(whole), chunked_marks(whole, chunk_bytes, overlap_bytes))]
+
+    def packed_marks(parts: pa.Array) -> pa.Array:
+        marks = (chunked_marks(parts[row : row + 1], chunk_bytes, overlap_bytes) for row in range(len(parts)))
+        return pa.array([np.packbits(own).tobytes() for own in marks], pa.binary())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in enumerate(batch["text"].cast(pa.binary())):
-                starts, chunks = zip(*overlapping_chunks(text.as_py(), chunk_bytes, overlap_bytes))
+                starts, chunks = zip(*overlapping_chunks(text.as_py(), part_bytes, overlap_bytes))
                 owner = batch.select(["id", "version"]).take([row] * len(starts))
                 yield owner.append_column("start", pa.array(starts)).append_column("chunk", pa.array(chunks))
 
     def join(chunks: pa.Table) -> pa.Table:
         parts = chunks.select(["start", "chunk", "marks"]).sort_by("start").to_pydict().values()
         data, marks = stitch([(start, chunk, _unpack(bits, len(chunk))) for start, chunk, bits in zip(*parts)])
-        ids = vocabulary.encode_marked(data, marks)
-        return chunks.select(["id", "copies"])[:1].append_column("ids", arrays.lists_of(ids, [len(ids)]))
+        ids = vocabulary.encode_marked(data, np.array([0, len(data)]), marks)
+        return chunks.select(["id", "copies"])[:1].append_column("ids", ids)
 
+    encoded = text_function(encode, "ids array<int>", _SLICE_BYTES)("text")
+    single = texts.where(fits).select("id", encoded["ids"].alias("ids"))
     long = texts.where(~fits).select("id", F.xxhash64("text").alias("version"), "text")
     chunks = long.mapInArrow(cut, long.drop("text").schema.toNullable().add("start", "long").add("chunk", "binary"))
     counted = chunks.groupBy(*chunks.columns).agg(F.count("*").alias("copies"))
-    marked = _in_lots(counted.withColumn("marks", F.arrow_udf(_packed_marks, BinaryType())("chunk")))
+    marked = _in_lots(counted.withColumn("marks", F.arrow_udf(packed_marks, BinaryType())("chunk")))
     schema = StructType([texts.schema.toNullable()["id"]]).add("copies", "long").add("ids", ArrayType(IntegerType()))
     stitched = marked.groupBy("id", "version", "lot").applyInArrow(join, schema)
     repeated = stitched.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("id", "ids")
@@ -77,14 +86,6 @@ def _in_lots(rows: DataFrame) -> DataFrame:
     return lots.withColumn("copies", F.least(size, F.col("copies") - F.col("lot")))
 
 
-def _packed_marks(chunks: pa.Array) -> pa.Array:
-    packed, sizes = [], arrays.byte_lengths(chunks)
-    for part in arrays.slices(sizes, _SLICE_BYTES):
-        marks = np.split(mark_pretokens(chunks[part]), np.cumsum(sizes[part])[:-1])
-        packed += [np.packbits(own).tobytes() for own in marks]
-    return pa.array(packed, pa.binary())
-
-
 def _unpack(bits: bytes, count: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(bits, np.uint8), count=count).view(bool)
 

@@ -6,6 +6,7 @@ Positions are byte offsets into UTF-8, and a cut is recorded as a mark on the by
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -76,40 +77,80 @@ def mark_pretokens(texts: pa.Array) -> np.ndarray:
     return marks
 
 
-def overlapping_chunks(text: bytes, size: int, overlap: int) -> Iterator[tuple[int, bytes]]:
-    """Each chunk with its start. A chunk runs about ``overlap`` bytes into the next, and splits no character."""
+class Chunks(NamedTuple):
+    """Stretches of some texts' bytes, in order. A chunk that ``follows`` continues the text of the one before it."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    follows: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, offsets: np.ndarray, size: int, overlap: int) -> Chunks:
+        """Chunks of about ``size`` bytes that run ``overlap`` more into the next, and split no character."""
+        lengths = np.diff(offsets)
+        counts = np.maximum(-((overlap - lengths) // size), lengths > 0)
+        text, number = arrays.owners(counts), arrays.run_positions(np.zeros_like(counts), counts)
+        starts, limits = offsets[text] + number * size, offsets[text + 1]
+
+        def aligned(positions: np.ndarray) -> np.ndarray:
+            for _ in range(3):
+                positions = positions + ((positions < limits) & (data.take(positions, mode="clip") & 0xC0 == 0x80))
+            return positions
+
+        ends = aligned(np.minimum(starts + size + overlap, limits))
+        starts = np.where(number > 0, aligned(starts), starts)
+        return cls(*(part[starts < ends] for part in (starts, ends, number > 0)))
+
+    def marks(self, data: np.ndarray) -> np.ndarray:
+        """The marks of all chunks, end to end, each pre-tokenised as if it were a text of its own."""
+        edges = arrays.offsets_of(self.ends - self.starts)
+        return mark_pretokens(arrays.cut_bytes(_gather(data, self.starts, self.ends), edges))
+
+    def stitched(self, data: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """The true marks of the texts, from the chunks' ``own`` marks.
+
+        A chunk may begin inside a pre-token, and its last mark may be due to its end. But the pattern
+        never looks back, so a chunk is in step once it shares the last sure mark of the one before it.
+        Where an overlap is too short for that, the two are scanned again as one, and no other is.
+        """
+        starts, ends, follows = self
+        while True:
+            edges, marked = arrays.offsets_of(ends - starts), np.flatnonzero(own)
+            last_but_one = marked[np.maximum(np.searchsorted(marked, edges[1:]) - 2, 0)]
+            handover = np.where(follows, np.roll(starts + np.maximum(last_but_one - edges[:-1], 0), 1), starts)
+            entry = edges[:-1] + np.maximum(handover - starts, 0)
+            in_step = ~follows | ((handover >= np.maximum(starts, np.roll(handover, 1))) & own[entry])
+            if in_step.all():
+                return _gather(own, entry, entry + np.diff(handover, append=len(data)))
+            first = np.flatnonzero(in_step)
+            last = np.append(first[1:], len(starts)) - 1
+            starts, ends, follows, grown, sources = starts[first], ends[last], follows[first], last > first, edges[first]
+            sources[grown] = len(own) + arrays.offsets_of((ends - starts)[grown])[:-1]
+            again = Chunks(starts[grown], ends[grown], follows[grown]).marks(data)
+            own = _gather(np.concatenate([own, again]), sources, sources + ends - starts)
+
+
+def chunked_marks(texts: pa.Array, size: int, overlap: int) -> np.ndarray:
+    """:func:`mark_pretokens` by way of overlapping chunks, which are all scanned side by side and then stitched."""
+    data, offsets = arrays.raw_bytes(texts)
+    chunks = Chunks.of(data, offsets, size, overlap)
+    return chunks.stitched(data, chunks.marks(data))
 
-    def boundary(position: int) -> int:
-        while position < len(text) and text[position] & 0xC0 == 0x80:
-            position += 1
-        return position
 
-    start = 0
-    while start < len(text):
-        following = boundary(start + size)
-        yield start, text[start : boundary(following + overlap)]
-        start = following
+def overlapping_chunks(text: bytes, size: int, overlap: int) -> Iterator[tuple[int, bytes]]:
+    """The start and bytes of each of the :class:`Chunks` of one text, to be sent to different tasks."""
+    chunks = Chunks.of(np.frombuffer(text, np.uint8), np.array([0, len(text)]), size, overlap)
+    return ((start, text[start:end]) for start, end in dict(zip(chunks.starts.tolist(), chunks.ends.tolist())).items())
 
 
 def stitch(chunks: Sequence[tuple[int, bytes, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and the true marks of a text, from the start, bytes and own marks of its chunks in order.
-
-    A chunk may begin inside a pre-token, and its last mark may be due to its end. But the pattern
-    never looks back, so from the first mark that a chunk shares with the sure marks before it,
-    it is in step. If an overlap holds no such mark, the rest is scanned from the last sure one.
-    """
-    data = np.zeros(max(start + len(chunk) for start, chunk, _ in chunks), np.uint8)
+    """The bytes and the true marks of a text, from the start, bytes and own marks of its chunks in order."""
+    starts, ends = np.array([(start, start + len(chunk)) for start, chunk, _ in chunks]).T
+    data = np.zeros(ends[-1], np.uint8)
     for start, chunk, _ in chunks:
         data[start : start + len(chunk)] = np.frombuffer(chunk, np.uint8)
-    marks, sure = np.zeros(len(data), bool), 0
-    marks[0] = True
-    for start, _, own in chunks:
-        shared = np.flatnonzero(marks[start : sure + 1][: len(own)] & own[: max(sure + 1 - start, 0)])
-        if not len(shared):
-            marks[sure:] = mark_pretokens(arrays.cut_bytes(data, [sure, len(data)]))
-            break
-        marks[start + shared[0] : start + len(own)] = own[shared[0] :]
-        if start + len(own) == len(data):
-            break
-        sure = start + max(shared[0], *np.flatnonzero(own)[-2:-1], 0)
-    return data, marks
+    return data, Chunks(starts, ends, starts > 0).stitched(data, np.concatenate([own for *_, own in chunks]))
+
+
+def _gather(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return np.concatenate([values[:0], *(values[start:end] for start, end in zip(starts.tolist(), ends.tolist()))])

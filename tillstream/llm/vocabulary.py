@@ -82,10 +82,12 @@ class Vocabulary:
         per_text = arrays.run_sums(counts[numbers], np.diff(np.searchsorted(starts, offsets)))
         return arrays.lists_of(ids, counts).take(numbers).flatten().to_numpy(), per_text
 
-    def encode_marked(self, data: np.ndarray, marks: np.ndarray) -> pa.Array:
-        """The ids of one text whose pre-tokens start at ``marks``."""
-        numbers, pieces = arrays.numbered(arrays.cut_bytes(data, np.append(np.flatnonzero(marks), len(data))))
-        return arrays.lists_of(*self._encode_pieces(pieces)).take(numbers).flatten()
+    def encode_marked(self, data: np.ndarray, offsets: np.ndarray, marks: np.ndarray) -> pa.Array:
+        """The list of ids of each text between ``offsets``, whose pre-tokens start at ``marks``."""
+        starts = np.append(np.flatnonzero(marks), len(data))
+        numbers, pieces = arrays.numbered(arrays.cut_bytes(data, starts))
+        ids = arrays.lists_of(*self._encode_pieces(pieces)).take(numbers)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(starts, offsets)), ids.values)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The raw bytes of each list of ids, concatenated. A null list stays null, and an unknown id is an error."""
