@@ -6,6 +6,9 @@ import random
 
 import pytest
 
+from tillstream.llm.secrets import fit_secret_scanner
+from tillstream.llm.starter_findings import starter_findings
+
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Columns whose names the operators use themselves.
@@ -89,6 +92,11 @@ def corpus(spark, corpus_rows):
     return spark.createDataFrame(corpus_rows, DOCUMENT)
 
 
+@pytest.fixture(scope="session")
+def scanner(spark):
+    return fit_secret_scanner(starter_findings(spark))
+
+
 @pytest.fixture
 def labels(spark):
     """Verdicts on the first third of the corpus, with a null, a repeat and an unknown id."""

@@ -71,8 +71,8 @@ def test_every_twentieth_embedding_is_searched_for(spark, folder):
     assert_same(sorted(map(tuple, jobs.search_embeddings(spark, folder).collect())), expected)
 
 
-def test_only_the_planted_secret_is_masked(spark, folder, documents):
-    texts = {doc_id: row["text"] for doc_id, row in by_id(jobs.redact_secrets(spark, folder)).items()}
+def test_only_the_planted_secret_is_masked(spark, folder, documents, scanner):
+    texts = {doc_id: row["text"] for doc_id, row in by_id(jobs.redact_secrets(spark, folder, scanner)).items()}
     assert texts == {doc_id: text and text.replace(SECRET, MASK) for doc_id, text, *_ in documents}
 
 

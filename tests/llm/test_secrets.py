@@ -1,6 +1,6 @@
 """Secrets are masked and look-alikes are not. Every credential here is made up for the test."""
 
-import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import odd_rows
 from tests.support import rows_of
@@ -17,6 +17,11 @@ SECRETS = [
     ("lo mi\npassword=", "7be04c19a8d3f5621e", " tu"),
     ("push with ", "ghp_" + "x8Kq2LmZ7vRt4YbN1cWd9HsJ5fGp3AeU6oXi", "."),
     ("postgres://shop:", "Zq7vK2mXw9Lp", "@db.invalid/orders"),
+    ('password = "', "Xk9;v2,Lq8zPw4", '"'),
+    ('password = "', "correct horse battery staple", '"'),
+    ("DB_PASSWORD=", "Tr0ub4dor,3xQ9zz", ""),
+    ("Server=db;Password=", "p4;Wq9zX!k", ";User Id=shop;"),
+    ("passwd: '", "it\\'s 7Hq!zzW2", "', port: 1"),
 ]
 HARMLESS = [
     "fixed in commit 3fa91c07be52d84a6e10f7c93b2d58e4a07c61fb yesterday",
@@ -25,14 +30,10 @@ HARMLESS = [
     "password=xxxxxxxxxxxx",
     "UNGBERLICHKEITSCHENHEIT!! ONTIONERBLESHTHING!!",
     "see DefaultConnectionFactoryManager for more",
+    "https://docs.host.invalid/document/d/1BxiMVs0XRA5nFMdKvBdBZjgmUUqptlbs74OgvE2upms/edit",
 ]
 
 
-@pytest.fixture(scope="module")
-def scanner(spark):
-    return secrets.fit_secret_scanner(starter_findings(spark))
-
-
 def redacted(frame, scanner) -> list[dict]:
     return [row["of"] for row in rows_of(frame.select(secrets.redact(scanner, "text", "source").alias("of")))]
 
@@ -91,6 +92,51 @@ def test_held_out_findings(spark, scanner):
     assert sum(row["is_secret"] == (row["found"] > 0) for row in judged) >= 0.9 * len(judged)
 
 
+def test_precision_and_recall_on_findings_written_by_hand(spark, scanner):
+    leaks = [
+        ("export STRIPE_KEY=", "sk_live_" + "51HxT9aQm3Lw7ZpKd2Rn8VbYc", ""),
+        ("aws_secret_access_key = ", "kT4/pZ9qLw2+Vn8RbXc1Md7HsYe/3GfUa6Jo0QiW", ""),
+        ('{"client_secret": "', "n8Q~Lw2.Zk7vRt4YbN1c_Wd9HsJ5fGp3", '"}'),
+        ("Authorization: Bearer ", "d41c7f09ab3e48d2965fe07b1c8a2d34", ""),
+        ("smtp_password: ", "Gu7#kkP2!vz", "\nsmtp_port: 25"),
+        ("wifi_passphrase='", "purple engine sleeps twice", "'"),
+        ("amqp://worker:", "r4bb1tH0le77", "@queue.invalid:5672/"),
+        ("curl 'https://api.invalid/v1?token=", "Zm4Qp8Lr2Xt6Vw0Yb3Nd", "&page=2'"),
+        ("post it to https://hooks.talk.invalid/services/T0A/B1B/", "Hq7Zx2Lm9Vt4Rb8Kc1Wd5Ps3", ""),
+        ("<add pwd=\"", "Summer,2031;x", '" />'),
+        ("SECRET_KEY = '", "j#4k(z!8_w2@q^m6-v+0x9$r7t5y3u1i", "'"),
+        ("the bot uses ", "xoxb-" + "2048571936-Lq8zPw4Kd7Vn2Rt5", " now"),
+    ]
+    harmless = [
+        'password: "Please enter your password"',
+        "password = os.environ.get(NAME)",
+        "token: ${{ secrets.DEPLOY_TOKEN }}",
+        'api_key = "<paste-key-here>"',
+        '{"key": "customer billing address"}',
+        "integrity sha512-Zq7vK2mXw9Lp4Rt8YbN1cWd9HsJ5fGp3AeU6oXi==",
+        "https://video.invalid/embed/Lq8zPw4Kd7Vn2Rt5Yb3Nd/start",
+        "https://code.invalid/team/repo/blob/3fa91c07be52d84a6e10f7c93b2d58e4a07c61fb/README",
+        "trace 7d444840-9dc0-11d1-b245-5ffdce74fad2 failed",
+        "/usr/lib/python3/site-packages/setuptools/Version2",
+        "class AbstractSingletonProxyFactoryBean2 extends Base",
+        "password: ********",
+    ]
+    texts = [*map("".join, leaks), *harmless]
+    found = redacted(spark.createDataFrame([(text, "web") for text in texts], "text string, source string"), scanner)
+    missed = [value for (before, value, after), row in zip(leaks, found) if row["text"] != before + MASK + after]
+    alarms = [text for text, row in zip(harmless, found[len(leaks) :]) if row["text"] != text]
+    print(f"missed {missed}, false alarms {alarms}")
+    assert len(missed) <= 1 and len(alarms) <= 1
+
+
+def test_the_compiled_trees_vote_like_those_of_the_library(spark):
+    forest = secrets.fit_forest(starter_findings(spark, 20), trees=5)
+    scores = secrets.SecretScanner.of(forest).scores(F.array("measured"))[0]
+    judged = secrets.describe_findings(starter_findings(spark, 8, seed=5)).select(scores, "features").collect()
+    assert len({score for score, _ in judged}) > 3
+    assert all(score == sum(tree.predict(features) for tree in forest.trees) / 5 for score, features in judged)
+
+
 def test_odd_rows_stay_as_they_are(odd, nothing, scanner):
     assert [row["text"] for row in redacted(odd, scanner)] == [row[1] for row in odd_rows()]
     assert redacted(nothing, scanner) == []

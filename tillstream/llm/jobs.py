@@ -49,9 +49,9 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
-def redact_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+def redact_secrets(spark: SparkSession, data_dir: str, scanner: secrets.SecretScanner | None = None) -> DataFrame:
     """Every document with its credentials masked, and how many of its candidates were taken for secrets."""
-    scanner = secrets.fit_secret_scanner(starter_findings(spark))
+    scanner = scanner or secrets.fit_secret_scanner(starter_findings(spark))
     docs = read_table(spark, data_dir, DOCUMENTS)
     return docs.select("doc_id", F.inline(F.array(secrets.redact(scanner, "text", "source"))))
 

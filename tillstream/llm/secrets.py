@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,9 +36,12 @@ _COMMON_PAIRS = (
     "la le me nd ne ng nt on or os ou re se st te th ti to ue un"
 )
 
-_SECRET_WORD = "key|token|secret|password|passwd|passphrase|pwd|pass|auth|bearer|credentials?"
+_PASSWORD_WORD = "secret|password|passwd|passphrase|pwd|pass"
+_SECRET_WORD = f"key|token|{_PASSWORD_WORD}|auth|bearer|credentials?"
 _HARMLESS_WORD = r"sha\d*|md5|hash|digest|checksum|commit|revision|etag|integrity|uuid|\bid|_id|public|fingerprint"
 _EXAMPLE_WORD = "example|sample|dummy|placeholder|fake|replace"
+# Words that mark a quoted value as a sentence or a label, and not a passphrase.
+_SENTENCE_WORD = "a|an|and|are|at|be|enter|for|here|in|invalid|is|must|not|of|or|password|please|required|the|to|your?"
 # Openings that issuers put on their credentials.
 _ISSUER = "A[KS]IA[A-Z0-9]{16}$|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|hf_|npm_|eyJ|-----BEGIN"
 
@@ -47,15 +50,27 @@ _LEAD = r"""://[^\s:/@]{1,64}+:|[=:][ \t]{0,3}+["']?+"""
 # A PEM or OpenPGP private key: its label, and the headers before its body. JSON writes its line ends as escapes.
 _KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 _KEY_HEADER = r"(?:\s|\\[rn]){1,8}+(?:Proc-Type|DEK-Info|Version|Comment|Charset): [^\n\\]{0,200}+"
+# An assigned value runs to its closing quote. Without one it runs to white space, or to the next setting on the line.
+_VALUE = "|".join(
+    [
+        r'"(?!-----BEGIN )(?:[^"\\\n]|\\.){6,}+(?=")',
+        r"'(?!-----BEGIN )(?:[^'\\\n]|\\.){6,}+(?=')",
+        r"""["']?+(?!-----BEGIN )(?:[^\s"',;&]|[,;&](?![\s"']|\z|[A-Za-z_][\w ]{1,32}+[=:])){6,}+""",
+    ]
+)
+# Base64 holds slashes, but those after a host or port separate the segments of a link, which count one by one.
+_BLOB = r"(?<!\w\.)(?!/|\d{2,5}/)(?=[\w+/-]+?[0-9A-Z])[\w+/-]++={0,2}"
+_SEGMENT = r"(?=[\w+-]{16})(?=[\w+-]+?[0-9A-Z])[\w+-]++={0,2}"
 _CANDIDATE = "|".join(
     [
-        rf"""[=:](?<=(?i:{_SECRET_WORD})["']?[ \t]{{0,3}}[=:])[ \t]{{0,3}}+["']?+(?!-----BEGIN )[^\s"',;]{{6,}}+""",
+        rf"""[=:](?<=(?i:{_SECRET_WORD})["']?[ \t]{{0,3}}[=:])[ \t]{{0,3}}+(?:{_VALUE})""",
         r"://[^\s:/@]{1,64}+:[^\s/@]{3,}+(?=@)",
         rf"-----BEGIN {_KEY_LABEL}(?:{_KEY_HEADER}){{0,8}}+[\w+/=\s\\]{{16,}}+(?:-----END {_KEY_LABEL})?",
-        r"(?<![\w+/-])(?=[\w+/-]{16})(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|(?=[\w+/-]+?[0-9A-Z])[\w+/-]++={0,2})",
+        rf"(?<![\w+-])(?=[\w+/-]{{16}})(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|(?<!/){_BLOB}|{_SEGMENT})",
     ]
 )
-_CONTEXT_CHARS = 48
+_CONTEXT_CHARS = 64
+_PARTS = ("before", "candidate", "after", "path")
 
 
 def _features(finding: Column) -> dict[str, Column]:
@@ -86,6 +101,12 @@ def _features(finding: Column) -> dict[str, Column]:
         "config_path": path.rlike("env|conf|settings|deploy|secret|credential"),
         "assigned": before.rlike(rf"""(?:{_SECRET_WORD})["']?\s*(?:[=:]|\bis\b)?\s*["']?$|://[^\s:/@]+:$"""),
         "secret_word": before.rlike(_SECRET_WORD),
+        "password_word": before.rlike(rf"(?:{_PASSWORD_WORD})\W*$"),
+        "spaces": F.regexp_count(value, F.lit(" ")),
+        "symbols": share(value, r"[^\w\s]"),
+        "sentence": lower.contains(" ") & lower.rlike(rf"\b(?:{_SENTENCE_WORD})\b"),
+        "in_link": before.rlike(r"\w\.\w++(?::\d++)?/(?:\S*/)?$|//$"),
+        "hook_link": before.rlike(r"hooks?\b\S*/$"),
         "harmless_word": before.rlike(rf"(?:{_HARMLESS_WORD})(?:[ _]?key)?\W*$"),
         "example_word": F.concat_ws(" ", before, after).rlike(rf"(?<![.@])\b(?:{_EXAMPLE_WORD})\b(?!\.\w)"),
     }
@@ -99,6 +120,12 @@ class SecretScanner:
     trees: tuple
     threshold: float = 0.5
 
+    @classmethod
+    def of(cls, forest: RandomForestClassificationModel) -> SecretScanner:
+        nodes = re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", forest.toDebugString)
+        names = list(_features(F.col("finding")))
+        return cls(tuple(_tree(nodes, names) for _ in range(forest.getNumTrees)))
+
     def scores(self, features: Column) -> Column:
         """For each struct in an array of features, the share of trees that take it for a secret."""
 
@@ -112,30 +139,37 @@ class SecretScanner:
         return F.call_function("transform", features, F.expr(f"one -> {votes} / {len(self.trees)}"))
 
 
-def fit_secret_scanner(
-    findings: DataFrame, *, trees: int = 21, depth: int = 9, max_findings: int = 200_000, seed: int = 0
-) -> SecretScanner:
+def describe_findings(findings: DataFrame) -> DataFrame:
+    """Add what the forest knows of each finding: as a struct in ``measured``, and as a vector in ``features``."""
+    features = _features(F.col("finding"))
+    rows = findings.withColumn("finding", F.struct(*_PARTS)).withColumns(features)
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    return assembled.select(*findings.columns, F.struct(*features).alias("measured"), "features")
+
+
+def fit_forest(
+    findings: DataFrame, *, trees: int = 21, depth: int = 11, max_findings: int = 200_000, seed: int = 0
+) -> RandomForestClassificationModel | None:
     """Train on findings with ``before``, ``candidate``, ``after``, ``path`` and the verdict ``is_secret``.
 
     At most ``max_findings`` are used, chosen by hash. Rows without a candidate or a verdict are
-    left out. Unless both verdicts occur, there is nothing to learn and every candidate is a secret.
+    left out. Unless both verdicts occur, there is nothing to learn.
     """
-    parts = ["before", "candidate", "after", "path"]
-    judged = findings.where(F.col("candidate").isNotNull() & F.col("is_secret").isNotNull())
-    sample = materialize(judged.orderBy(F.xxhash64(F.lit(seed), *parts), "is_secret").limit(max_findings))
-    features = _features(F.col("finding"))
-    rows = sample.select(F.struct(*parts).alias("finding"), F.col("is_secret").cast("double").alias("label"))
-    examples = rows.select("label", *(feature.alias(name) for name, feature in features.items()))
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples).persist()
+    judged = findings.select(*_PARTS, F.col("is_secret").cast("double").alias("label")).dropna(subset=["candidate", "label"])
+    sample = materialize(judged.orderBy(F.xxhash64(F.lit(seed), *_PARTS), "label").limit(max_findings))
+    examples = describe_findings(sample).select("label", "features").persist()
     try:
         if examples.agg(F.min("label") < F.max("label")).first()[0] is not True:
-            return SecretScanner((1.0,))
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed)
-        description = forest.fit(examples).toDebugString
+            return None
+        return RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed).fit(examples)
     finally:
         examples.unpersist()
-    nodes = re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", description)
-    return SecretScanner(tuple(_tree(nodes, list(features)) for _ in range(trees)))
+
+
+def fit_secret_scanner(findings: DataFrame, **options) -> SecretScanner:
+    """The result of :func:`fit_forest`, compiled. If there was nothing to learn, every candidate is a secret."""
+    forest = fit_forest(findings, **options)
+    return SecretScanner.of(forest) if forest else SecretScanner((1.0,))
 
 
 def _tree(nodes: Iterator[re.Match], names: list[str]) -> tuple | float:
@@ -191,7 +225,7 @@ def _let(value: Column, body) -> Column:
 def redact(scanner: SecretScanner, text: Column | str, path: Column | str) -> Column:
     """A struct with the ``text`` in which :data:`MASK` replaces each secret, ``n_candidates`` and ``n_secrets``.
 
-    A text without secrets, null and empty ones included, stays as it is.
+    A text without secrets, null and empty ones included, stays as it is. One of any length is scanned whole.
     """
 
     def is_secret(found: Column) -> Column:

@@ -6,7 +6,6 @@ Every value is made up from a hash of the row's number; none is a real credentia
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.llm.secrets import DICTIONARY
 
 _ASSIGNED = ['token = "', "password=", "api_key: ", '"secret": "', "AUTH_TOKEN=", "Bearer ", "db://app:", "passwd: "]
+_QUOTED_PASSWORD = ['password = "', 'passphrase: "', '"secret": "', 'DB_PASS="', 'pwd="']
+_QUOTED_NAME = ['key = "', '"key": "', 'sort_key: "', 'token: "']
+_LINKS = ["see https://docs.site.org/file/d/", "http://cdn.shop.net/img/", "(www.tube.tv:8080/v/", "https://a.io/"]
+_HOOKS = ["https://hooks.chat.io/services/T01/B02/", "url: https://chat.net/api/webhooks/123/"]
 _PROSE = ["", "and then the ", "as was said. ", "see\n", "value: ", "the key point is that ", "passed on ", "x = "]
 _HARMLESS = ["commit ", "sha256: ", "checksum=", 'request_id = "', "etag: ", "public_key: ", "md5 ", "uuid "]
 _AFTER = ["", '"', " and so on", "\n", '", next', ". Then"]
@@ -21,6 +24,10 @@ _EXAMPLE_AFTER = ['" # example', " (dummy value)", " replace with your own", " i
 _LIVE_PATHS = ["", "web", "src/app.py", "news/today", ".env", "deploy/prod.yaml", "config/settings.py"]
 _TEST_PATHS = ["tests/test_login.py", "docs/setup.md", "examples/client.js", "spec/fixtures.rb"]
 _ISSUERS = ["ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "sk_live_", "sk-", "hf_", "npm_", "AIza"]
+_EVERYDAY_WORDS = (
+    "apple blue bridge candle dance eleven forest garden happy island jump kitchen lemon monkey north ocean "
+    "pencil quiet river stone tiger umbrella violet winter yellow zebra"
+).split()
 _SYLLABLES = (
     "an be ble ch ci de eau en er ge ha heit ing keit le lich ment nd on ou que re sch sh st th tion tre ung ver wh zu"
 ).split()
@@ -74,6 +81,10 @@ def starter_findings(spark: SparkSession, rows_per_kind: int = 300, seed: int =
     name = draw.either(
         draw.words("", 4), f"upper({draw.words('_', 3)})", f"{draw.words('/', 3)} || {draw.digits(1, 4)}"
     )
+    sign = ["!", "#", ",", ";", "&", "@", "*", ".", "%"]
+    typed = f"concat({draw.mixed(3, 9)}, {draw.one_of(sign)}, {draw.mixed(1, 6)}, {draw.one_of(['', *sign])}, {draw.mixed(3, 9)})"
+    phrase = f"lower(substring_index({draw.words(' ', 6, _EVERYDAY_WORDS)}, ' ', {draw.number(3, 6)}))"
+    sentence = f"{draw.one_of(['Enter your ', 'must be a ', 'Invalid ', 'the ', 'is not the '])} || {phrase}"
     anywhere, any_path = _ASSIGNED + _PROSE, _LIVE_PATHS + _TEST_PATHS
     # The verdict, the value, and what may stand before it, after it and in the path.
     kinds = [
@@ -85,6 +96,12 @@ def starter_findings(spark: SparkSession, rows_per_kind: int = 300, seed: int =
         (True, draw.mixed(8, 48), _ASSIGNED, _AFTER, any_path),
         (True, draw.mixed(28, 64), _PROSE, _AFTER, any_path),
         (True, weak, _ASSIGNED, _AFTER, _LIVE_PATHS),
+        (True, typed, _ASSIGNED + _QUOTED_PASSWORD, _AFTER, any_path),
+        (True, phrase, _QUOTED_PASSWORD, _AFTER, any_path),
+        (True, draw.mixed(20, 64), _HOOKS, _AFTER, any_path),
+        (False, draw.characters("A-Za-z0-9", 16, 48), _LINKS, _AFTER + ["/edit"], any_path),
+        (False, sentence, _QUOTED_PASSWORD + _QUOTED_NAME, _AFTER, any_path),
+        (False, phrase, _QUOTED_NAME, _AFTER, any_path),
         (False, weak, _ASSIGNED, _AFTER, _TEST_PATHS),
         (False, draw.either(weak, draw.mixed(8, 20)), _ASSIGNED, _EXAMPLE_AFTER, any_path),
         (False, draw.either(template, f"lower({draw.words('_', 2)})"), _ASSIGNED, _AFTER, any_path),
@@ -95,9 +112,12 @@ def starter_findings(spark: SparkSession, rows_per_kind: int = 300, seed: int =
         (False, f"upper({draw.words('', 7, _SYLLABLES)})", _PROSE, _AFTER, any_path),
         (False, name, anywhere, _AFTER, any_path),
     ]
-    numbers = spark.range(0, rows_per_kind, numPartitions=1)
-    findings = (
-        numbers.selectExpr(draw.one_of(before), value, draw.one_of(after), draw.one_of(paths), str(verdict))
+    rows = (
+        f"array({draw.one_of(before)}, {value}, {draw.one_of(after)}, {draw.one_of(paths)}, '{verdict}')"
         for verdict, value, before, after, paths in kinds
     )
-    return reduce(DataFrame.union, findings).toDF("before", "candidate", "after", "path", "is_secret")
+    # A lambda is interpreted. For so few rows, that is much quicker than compiling code for every kind.
+    drawn = f"explode(transform(array(id), id -> array({', '.join(rows)}))[0]) AS parts"
+    findings = spark.range(0, rows_per_kind, numPartitions=1).selectExpr(drawn)
+    parts = findings.selectExpr(*(f"parts[{place}]" for place in range(4)), "boolean(parts[4])")
+    return parts.toDF("before", "candidate", "after", "path", "is_secret")
