@@ -12,7 +12,7 @@ from tests.llm.conftest import odd_rows
 from tests.support import assert_same_rows, rows_of, without
 from tillstream.llm import recurrent
 from tillstream.llm.language_model import fit_language_model, score_documents
-from tillstream.llm.recurrent import END, Network
+from tillstream.llm.recurrent import END, RARE, Network, WordLayer
 
 
 def random_network(tokens: int = 9) -> Network:
@@ -40,6 +40,14 @@ def test_the_factored_softmax_is_a_distribution():
     assert sum(chances) == pytest.approx(1)
 
 
+def test_the_words_of_shared_tokens_form_a_distribution_too():
+    network, layer = random_network(5), WordLayer(np.array([0, 1, 2, 3, 3, 4, 4, 4]), np.arange(8), 3)
+    layer.vectors[:] = np.random.default_rng(1).normal(size=(8, 3))
+    pairs = itertools.product(range(8), repeat=2)
+    chances = [np.exp(network.log_likelihoods(np.array([*pair, END]), np.array([2]), layer))[0] for pair in pairs]
+    assert sum(chances) == pytest.approx(1)
+
+
 def test_the_state_is_carried_across_windows(monkeypatch):
     network, lengths = random_network(), np.array([40, 1, 7, 40])
     tokens = np.concatenate([[*np.random.default_rng(n).integers(1, 9, n - 1), END] for n in lengths]).astype(int)
@@ -62,7 +70,7 @@ def counted(training: list, rows: list) -> list[dict]:
 
 
 def test_odd_rows_are_counted_exactly_when_most_words_lie_beyond_the_head(odd):
-    model = fit_language_model(odd.where("doc_id % 2 = 1"), shortlist=8, head_words=20, warm_up_tokens=2000)
+    model = fit_language_model(odd.where("doc_id % 2 = 1"), max_words=8, head_words=20, warm_up_tokens=2000)
     scored = rows_of(score_documents(odd, model))
     training = [text for doc_id, text, *_ in odd_rows() if doc_id and doc_id > 0 and doc_id % 2]
     assert_same_rows(without(scored, "score"), counted(training, odd_rows()))
@@ -80,3 +88,39 @@ def test_held_out_texts_are_likelier_than_under_word_counts(corpus):
     scored = rows_of(score_documents(corpus.where("doc_id < 60 AND doc_id % 5 > 0"), model))
     gain = sum(row["score"] - row["unigram_score"] for row in scored) / sum(row["n_tokens"] for row in scored)
     assert gain > 0.15
+    assert model.coverage > 0.95
+
+
+def stepwise_score(model, counts: Counter, text: str) -> float:
+    """The log10 probability of a text, one word and one vector at a time."""
+
+    def chance(matrix: np.ndarray, bias: np.ndarray, rivals: np.ndarray, own: int) -> float:
+        odds = np.exp(matrix @ state + bias[:, 0])
+        return odds[own] / odds[rivals].sum()
+
+    network, layer, w = model.network, model.layer, model.network.named(model.network.weights)
+    numbers = dict(zip(model.head["word"].to_pylist(), model.numbers)) | {None: END}
+    rare_total = 1 + sum(count + 1 for word, count in counts.items() if numbers.get(word, RARE) == RARE)
+    state, token, score = np.zeros(network.width), END, 0.0
+    for word in [*plain.lower_words(text), None]:
+        fed, held = np.split(w.input @ w.embedding[token] + w.gate_bias[:, 0], 3), np.split(w.recurrent @ state, 3)
+        update, reset = (1 / (1 + np.exp(-fed[gate] - held[gate])) for gate in (0, 1))
+        state = update * state + (1 - update) * np.tanh(fed[2] + reset * held[2])
+        token = layer.token_of[number := numbers.get(word, RARE)]
+        score += math.log10(
+            chance(w.class_output, w.class_bias, slice(None), network.class_of[token])
+            * chance(w.token_output, w.token_bias, network.class_of == network.class_of[token], token)
+            * chance(layer.vectors, layer.bias, layer.token_of == token, number)
+            * ((counts[word] + 1) / rare_total if number == RARE else 1)
+        )
+    return score
+
+
+def test_scores_are_those_of_a_stepwise_network_however_the_rows_are_partitioned(corpus, corpus_rows):
+    sizes = {"subclasses": 200, "warm_up_tokens": 20_000, "shard_bytes": 22_000}
+    one, many = (fit_language_model(rows, **sizes) for rows in (corpus.coalesce(1), corpus.repartition(8)))
+    assert (one.network.weights == many.network.weights).all() and (one.layer.vectors == many.layer.vectors).all()
+    assert one.layer.vectors.std() > 0.01
+    counts = Counter(word for _, text, *_ in corpus_rows for word in plain.lower_words(text))
+    for row in rows_of(score_documents(corpus.where("doc_id < 30"), many)):
+        assert row["score"] == pytest.approx(stepwise_score(one, counts, corpus_rows[row["doc_id"]][1]), rel=1e-5)

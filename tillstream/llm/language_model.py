@@ -1,8 +1,8 @@
 """Score whole documents with a gated recurrent language model that is trained on the corpus.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per
-text. The network predicts the most frequent words itself and all others as one rare class.
-Within that class a word gets its add-one share of the corpus counts, so every text has a
+text. The network's factored softmax predicts each word of a large vocabulary, and all others as one
+rare class. Within that class a word gets its add-one share of the corpus counts, so every text has a
 probability. The counts stay in a table that grows with the corpus; only its bounded head is sent
 to the tasks, and the remaining words are looked up by a join.
 """
@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import lists_of, offsets_of, run_sums, split_words, text_slices
-from tillstream.llm.frames import for_texts, mean_vectors, text_function
-from tillstream.llm.recurrent import END, RARE, Adam, Network, train
+from tillstream.llm.frames import for_texts, text_function
+from tillstream.llm.recurrent import END, RARE, Adam, Network, WordLayer, train
+from tillstream.llm.scatter import scatter
 from tillstream.operators.joins import lookup
 from tillstream.sources.scratch import materialize
 
@@ -30,59 +31,94 @@ from tillstream.sources.scratch import materialize
 _END_WORD = ""
 # Longer words never enter the head, which bounds its size in bytes.
 _HEAD_WORD_BYTES = 64
-_WEIGHT_BLOCK = 1024
+# Changes of weights travel in blocks, as 16-bit multiples of a step. Whole numbers add up alike in any order.
+_WEIGHT_BLOCK, _WEIGHT_STEP = 1 << 16, 2.0**-11
+_LEAST_SHARDS, _SHARDS_PER_ROUND = 8, 12
 _TEXT_BATCH_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has every training ``word`` and its ``count``; ``head`` has the most frequent, in falling order."""
+    """``counts`` has every training ``word`` and its ``count``; ``head`` has the most frequent, in falling order.
+
+    ``numbers`` has the layer's number for each word of the head, and then that for any other word.
+    """
 
     counts: DataFrame
     head: pa.Table
+    numbers: np.ndarray
     network: Network
+    layer: WordLayer
     tokens: int
     distinct: int
     texts: int
 
+    @property
+    def listed(self) -> np.ndarray:
+        """The counts of the words that the network predicts itself."""
+        return self.head["count"].to_numpy()[self.numbers[:-1] != RARE]
+
+    @property
+    def coverage(self) -> float:
+        """The share of training tokens that the network predicts itself."""
+        return (self.listed.sum() + self.texts) / max(self.tokens, 1)
+
 
 def fit_language_model(
     docs: DataFrame,
     text_col: str = "text",
+    id_col: str = "doc_id",
     *,
     width: int = 16,
-    shortlist: int = 1024,
-    classes: int = 28,
+    max_words: int = 262_144,
+    min_count: int = 2,
+    classes: int = 36,
+    subclasses: int = 2048,
     window: int = 16,
     head_words: int = 400_000,
     warm_up_tokens: int = 500_000,
+    shard_bytes: int = 32 << 20,
+    max_rounds: int = 8,
     seed: int = 0,
 ) -> LanguageModel:
-    """Count and train on all of ``docs``. A null text is empty; no rows give a model that knows no word.
+    """Count and train on all of ``docs``, whole texts and repeats included. Partitioning does not change the model.
 
-    One task first trains on distinct texts of about ``warm_up_tokens`` tokens. Every task then
-    continues from those weights through all of its own texts, and the results are averaged by their
-    number of tokens. The weights therefore depend a little on partitioning; the counts do not.
+    One task first trains on distinct texts of about ``warm_up_tokens`` tokens. All rows are then dealt
+    into shards by a hash. In each of up to ``max_rounds`` rounds, a share of the shards is trained on
+    side by side, each in the order of that hash, and the results are averaged by their number of tokens.
+    A null text is empty, other columns are ignored, and no rows give a model that knows no word.
 
     :param width: the size of the word vectors and of the state.
-    :param shortlist: how many words the network tells apart, in at most ``classes`` classes.
+    :param max_words: the most words that the network predicts. Each must occur ``min_count`` times.
+    :param subclasses: into how many tokens the words are grouped, which in turn fall into ``classes``.
     :param window: the number of steps that a gradient flows back.
     :param head_words: the most words whose counts go to every task. It changes the plan, not the scores.
     """
     for_texts(docs.sparkSession)
-    texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    partial = texts.mapInArrow(_count_words, "word string, count long")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    partial = texts.select("text").mapInArrow(_count_words, "word string, count long")
     counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
-    head, tokens, distinct, ends = _summarize(counts, max(head_words, shortlist), shortlist)
-
-    listed = head["count"].to_numpy()[:shortlist]
-    network = Network(np.concatenate([[ends, tokens - ends - listed.sum()], listed]), width, classes, seed)
-    words = head["word"][:shortlist].combine_chunks()
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(max(tokens, 1))) < warm_up_tokens
-    warm_up = texts.where(drawn).distinct().repartition(1).sortWithinPartitions(F.xxhash64("text"))
-    network = _train_and_average(warm_up, network, words, streams=64, window=window, rate=0.01, passes=2)
-    network = _train_and_average(texts, network, words, streams=512, window=window, rate=0.003, passes=1)
-    return LanguageModel(counts, head, network, tokens, distinct, ends)
+    head, tokens, distinct, ends = _summarize(counts, max(head_words, max_words), max_words)
+
+    listed = head[:max_words].filter(pc.field("count") >= min_count)
+    order, token_of = _group_words(listed, subclasses)
+    numbers = np.full(len(head) + 1, RARE, np.int32)
+    numbers[order] = np.arange(len(order)) + 2
+    own = listed["count"].to_numpy()[order]
+    frequencies = np.concatenate([[ends, tokens - ends - own.sum()], own])
+    network = Network(np.bincount(token_of, frequencies), width, classes, seed)
+    model = LanguageModel(counts, head, numbers, network, WordLayer(token_of, frequencies, width), tokens, distinct, ends)
+
+    drawn = texts.select(F.lit(0).alias("key"), F.xxhash64(F.lit(seed), "text").alias("draw"), "text")
+    warm_up = drawn.where(F.pmod("draw", F.lit(max(tokens, 1))) < warm_up_tokens).distinct()
+    _train_round(warm_up, 1, model, streams=64, window=window, rate=0.01, passes=2)
+    dealt = scatter(texts, "id", "text", seed=seed, bucket_bytes=shard_bytes, row_bytes=16, least=_LEAST_SHARDS)
+    shards = (dealt.counts.agg(F.max("key")).first()[0] or 0) + 1
+    rounds = max(1, min(max_rounds, shards // _SHARDS_PER_ROUND))
+    for number in range(rounds):
+        part = dealt.rows.where(F.col("key") % rounds == number).selectExpr(f"key div {rounds} AS key", "draw", "record.text")
+        _train_round(part, -(-shards // rounds), model, streams=1024, window=window, rate=0.004, passes=1)
+    return model
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -90,24 +126,26 @@ def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
 
     Columns: the id, ``n_tokens``, ``n_known`` (tokens seen in training), ``score`` (the log10
     probability of the whole text) and ``unigram_score`` (the same under add-one counts alone).
-    A null or blank text is just its end token.
+    A null or blank text is just its end token, a text of any length is read whole, and no rows give no rows.
     """
     for_texts(docs.sparkSession)
-    head, network, ends = model.head, model.network, model.texts
-    shortlist = len(network.class_of) - 2
+    head, numbers, network, layer, ends = model.head, model.numbers, model.network, model.layer, model.texts
+    predicted = len(model.listed)
 
     def read(texts: pa.Array) -> list:
         words, counts = _words(texts)
         places = _places(words, head["word"])
         # Place -1, of a word beyond the head, finds the zero at the end.
         logs = np.append(np.log10(head["count"].to_numpy() + 1.0), 0.0)[places]
-        tokens = _token_numbers(places, counts, shortlist)
+        tokens, tail = _with_ends(numbers[places], counts), lists_of(words.filter(places < 0), run_sums(places < 0, counts))
+        counted, rare = run_sums(logs, counts), run_sums(logs * (places >= predicted), counts)
+        del words, places, logs
         return [
             counts + 1,
             run_sums(tokens == RARE, counts + 1),
-            run_sums(logs, counts) + math.log10(ends + 1),
-            run_sums(logs * (places >= shortlist), counts) + network.log_likelihoods(tokens, counts + 1) / math.log(10),
-            lists_of(words.filter(places < 0), run_sums(places < 0, counts)),
+            counted + math.log10(ends + 1),
+            rare + network.log_likelihoods(tokens, counts + 1, layer) / math.log(10),
+            tail,
         ]
 
     fields = "n_tokens long, n_rare long, head_log double, model_log double, tail array<string>"
@@ -119,7 +157,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
     # Whole numbers add up to the same total in any order.
     scaled_log = F.round(F.log10(F.col("count") + 1) * 2.0**30).cast("long")
     found = tail.groupBy("row").agg(F.count("*").alias("found"), (F.sum(scaled_log) / 2.0**30).alias("tail_log"))
-    listed = int(head["count"].to_numpy()[:shortlist].sum()) + shortlist + ends + (ends > 0)
+    listed = int(model.listed.sum()) + predicted + ends + (ends > 0)
     everything = model.tokens + model.distinct + 1
     joined = scored.withColumn("missing", F.size("tail") + int(ends == 0)).drop("tail").join(found, "row", "left")
     tail_log = F.coalesce("tail_log", F.lit(0.0))
@@ -167,39 +205,64 @@ def _summarize(counts: DataFrame, most: int, least: int) -> tuple[pa.Table, int,
     return head.sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks(), tokens, distinct, texts
 
 
-def _token_numbers(places: np.ndarray, counts: np.ndarray, shortlist: int) -> np.ndarray:
-    """The network's tokens for words at these ``places`` of the head, with an end after each text."""
-    tokens = np.where((places >= 0) & (places < shortlist), places + 2, RARE).astype(np.int32)
-    return np.insert(tokens, offsets_of(counts)[1:], END)
+def _group_words(listed: pa.Table, subclasses: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the words, which come by falling count, and the token of END, RARE and each word in that order.
+
+    Words of a similar rank are sorted by spelling, so that those of one stem or language come together.
+    Tokens then take equal shares of the counts to the power 0.75, which leaves frequent words alone in theirs.
+    """
+    band = np.log2(np.arange(len(listed)) + 1).astype(int) // 3
+    order = pc.sort_indices(listed.append_column("band", pa.array(band)), [("band", "ascending"), ("word", "ascending")])
+    masses = listed["count"].take(order).to_numpy() ** 0.75
+    shares = (np.cumsum(masses) - masses) / max(masses.sum(), 1)
+    runs = np.unique((shares * subclasses).astype(int), return_inverse=True)[1]
+    return order.to_numpy(), np.concatenate([[END, RARE], runs + 2])
+
+
+def _with_ends(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.insert(numbers, offsets_of(counts)[1:], END)
 
 
 def _places(words: pa.Array, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.index_in(words, value_set=known).fill_null(-1).to_numpy()
 
 
-def _train_and_average(
-    texts: DataFrame, start: Network, shortlist: pa.Array, *, streams: int, window: int, rate: float, passes: int
-) -> Network:
-    blocks = range(0, len(start.weights), _WEIGHT_BLOCK)
+def _train_round(
+    rows: DataFrame, shards: int, model: LanguageModel, *, streams: int, window: int, rate: float, passes: int
+) -> None:
+    """Train a copy of the model on the ``text`` of each ``key``, and move the model by their mean change."""
+    start, numbers = (model.network, model.layer), model.numbers
+    known = pa.concat_arrays(model.head["word"][: len(model.listed)].chunks or [pa.array([], pa.string())])
 
-    def tokens_of(texts: pa.Array) -> np.ndarray:
+    def numbers_of(texts: pa.Array) -> np.ndarray:
         words, counts = _words(texts)
-        return _token_numbers(_places(words, shortlist), counts, len(shortlist))
+        return _with_ends(numbers[_places(words, known)], counts)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = copy.deepcopy(start), 0
+    def run(shard: pa.Table) -> pa.Table:
+        words = np.concatenate([numbers_of(part) for part in text_slices(shard.sort_by("draw")["text"])])
+        network, layer = copy.deepcopy(start)
         optimizer = Adam(network.weights, rate)
-        for batch in filter(len, batches):
-            tokens = np.concatenate([tokens_of(part) for part in text_slices(batch["text"])])
-            seen += len(tokens)
-            for _ in range(passes):
-                train(network, optimizer, tokens, streams, window)
-        if seen:
-            vectors = [network.weights[first : first + _WEIGHT_BLOCK] for first in blocks]
-            yield pa.record_batch({"key": list(blocks), "weight": [seen] * len(blocks), "vector": vectors})
-
-    trained = copy.deepcopy(start)
-    means = mean_vectors(texts.mapInArrow(run, "key long, weight long, vector array<float>"), len(blocks))
-    for first, vector in means.items():
-        trained.weights[first : first + len(vector)] = vector
-    return trained
+        for _ in range(passes):
+            train(network, layer, optimizer, words, streams, window)
+        changes = (network.weights - start[0].weights, (layer.vectors - start[1].vectors).ravel())
+        steps = np.concatenate([np.rint(own / _WEIGHT_STEP).clip(-32767, 32767).astype("<i2") for own in changes])
+        firsts = range(0, len(steps), _WEIGHT_BLOCK)
+        blocks = [steps[first : first + _WEIGHT_BLOCK].tobytes() for first in firsts]
+        return pa.table({"first": firsts, "tokens": [len(words)] * len(firsts), "steps": blocks})
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, totals = {}, {}
+        for batch in batches:
+            for first, tokens, steps in zip(*batch.to_pydict().values()):
+                sums[first] = sums.get(first, 0) + np.frombuffer(steps, "<i2") * np.int64(tokens)
+                totals[first] = totals.get(first, 0) + tokens
+        for first, total in totals.items():
+            yield pa.record_batch({"first": [first], "steps": [np.rint(sums[first] / total).astype("<i2").tobytes()]})
+
+    keyed = rows.withColumn("key", F.col("key").cast("int")).repartitionById(shards, "key")
+    trained = keyed.groupBy("key").applyInArrow(run, "first long, tokens long, steps binary")
+    means = sorted(trained.repartition("first").mapInArrow(average, "first long, steps binary").collect())
+    if means:
+        change = np.frombuffer(b"".join(steps for _, steps in means), "<i2") * np.float32(_WEIGHT_STEP)
+        model.network.weights += change[: len(model.network.weights)]
+        model.layer.vectors += change[len(model.network.weights) :].reshape(model.layer.vectors.shape)

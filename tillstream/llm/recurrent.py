@@ -1,12 +1,17 @@
 """A gated recurrent network over token numbers, with a class-factored softmax, in NumPy.
 
+A word's probability is that of its class, times that of its token within the class, times that of
+the word within the token. A frequent word is a token of its own; others share one with similar words.
+
 Activations are laid out as ``[step, feature, stream]``, so that each step is a few contiguous
 matrix operations over many texts at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,13 +23,17 @@ END = 0
 RARE = 1
 
 _WINDOW_TOKENS = 16384
+# The words of this many steps are handled together, so that each token gets a matrix product worth making.
+_LOT_TOKENS = 1 << 18
+# States lie between -1 and 1, and output weights are kept so small that a score stays below this and cannot overflow.
+_LARGEST_SCORE = 64
 
 
 class Network:
     """P(token | state) = P(class | state) * P(token | class, state), after Mikolov et al. (2011).
 
-    ``counts`` are the corpus counts of the tokens, falling from token 2 on. They decide the
-    classes, which hold equal shares of the square roots of the counts, and the first output
+    ``counts`` are the corpus counts of the tokens. They decide the
+    classes, which are runs with equal shares of the square roots of the counts, and the first output
     biases, so that the untrained network is the unigram model. ``weights`` is one flat vector.
     """
 
@@ -61,15 +70,33 @@ class Network:
         parts = np.split(flat, np.cumsum([rows * columns for rows, columns in self.shapes.values()])[:-1])
         return SimpleNamespace(**{name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), parts)})
 
-    def log_likelihoods(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The natural log probability of each text; ``tokens`` holds them end to end, each closed by END.
+    def log_likelihoods(self, words: np.ndarray, lengths: np.ndarray, layer: WordLayer | None = None) -> np.ndarray:
+        """The natural log probability of each text; ``words`` holds them end to end, each closed by END.
+
+        Without a ``layer``, every word is a token.
+        """
+        totals = np.zeros(len(lengths))
+        layer = layer or WordLayer(np.arange(len(self.class_of)), np.ones(len(self.class_of)), self.width)
+
+        def windows() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for texts, logs, states, at in self._read(layer.token_of[words], lengths):
+                totals[texts] += logs
+                yield states, at
+
+        for hidden, at in layer.lots(windows(), words):
+            texts = np.searchsorted(offsets_of(lengths), at, "right") - 1
+            totals += np.bincount(texts, layer.predict(hidden, words[at]).logs, len(lengths))
+        return totals
+
+    def _read(self, tokens: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each window: its texts, their tokens' log probability, the states, and their positions or -1.
 
         The texts run side by side, longest first, and each window starts from the state in which
         the last one ended. Windows grow longer as texts finish.
         """
         order = np.argsort(-lengths, kind="stable")
         starts, lengths = offsets_of(lengths)[order], lengths[order]
-        named, totals = self.named(self.weights), np.zeros(len(order))
+        named = self.named(self.weights)
         state, done = np.zeros((self.width, len(order)), self.weights.dtype), 0
         while running := int(np.count_nonzero(lengths > done)):
             steps = np.arange(done, min(done + max(4, _WINDOW_TOKENS // running), lengths[0]))[:, None]
@@ -77,12 +104,12 @@ class Network:
             # Position -1 wraps round to the last END, so the first text starts like all others.
             states = self._forward(named, tokens[at - 1], state[:, :running]).states
             logs = self._predict(named, states, tokens[at])[0].reshape(at.shape)
-            totals[:running] += np.where(steps < lengths[:running], logs, 0).sum(0, dtype=np.float64)
+            inside = steps < lengths[:running]
+            yield order[:running], np.where(inside, logs, 0).sum(0, dtype=np.float64), states, np.where(inside, at, -1)
             state, done = states[-1], done + len(steps)
-        return totals[np.argsort(order)]
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of a window's mean loss, truncated at its start, and the state at its end."""
+        """The gradient of a window's mean loss, truncated at its start, and the state after each step."""
         flat, width = np.zeros_like(self.weights), self.width
         named, slope = self.named(self.weights), self.named(flat)
         trace = self._forward(named, inputs, state)
@@ -105,7 +132,7 @@ class Network:
         to_embedded, fed = named.input.T @ to_gates, inputs.ravel().astype(np.intp)
         for feature in range(width):
             slope.embedding[:, feature] = np.bincount(fed, to_embedded[:, feature].ravel(), len(self.class_of))
-        return flat / np.float32(inputs.size), trace.states[-1]
+        return flat / np.float32(inputs.size), trace.states
 
     def _forward(self, named: SimpleNamespace, inputs: np.ndarray, state: np.ndarray) -> SimpleNamespace:
         width, embedded = self.width, named.embedding.take(inputs, 0)
@@ -134,40 +161,134 @@ class Network:
     def _predict(
         self, named: SimpleNamespace, states: np.ndarray, targets: np.ndarray, slope: SimpleNamespace | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The log probability of each target; with ``slope``, also the gradients of the summed loss."""
-        hidden, targets = states.transpose(0, 2, 1).reshape(-1, self.width), targets.ravel()
-        classes, learning = self.class_of[targets], slope is not None
-        layer = (named.class_output, named.class_bias)
-        logs, back = _softmax(hidden, classes, layer, (slope.class_output, slope.class_bias) if learning else None)
-        order = np.argsort(classes, kind="stable")
-        edges = offsets_of(np.bincount(classes, minlength=len(self.bounds) - 1))
-        for first, last, low, high in zip(edges, edges[1:], self.bounds, self.bounds[1:]):
-            if high - low > 1 and last > first:
-                rows, layer = order[first:last], (named.token_output[low:high], named.token_bias[low:high])
-                slopes = (slope.token_output[low:high], slope.token_bias[low:high]) if learning else None
-                within, within_back = _softmax(hidden.take(rows, 0), targets[rows] - low, layer, slopes)
-                logs[rows] += within
-                if learning:
-                    back[rows] = back.take(rows, 0) + within_back
-        return logs, back.reshape(len(states), -1, self.width).transpose(0, 2, 1) if learning else None
+        """The log probability of each target; with ``slope``, instead the gradients of the summed loss."""
+        hidden, targets = _with_ones(states.transpose(0, 2, 1)).reshape(-1, self.width + 1), targets.ravel()
+        layers = [
+            ("class", self.class_of[targets], np.zeros(len(self.bounds) - 1, np.uint16)),
+            ("token", targets, self.class_of),
+        ]
+        logs, back = 0, 0
+        for name, chosen, group_of in layers:
+            weights = np.hstack([getattr(named, f"{name}_output"), getattr(named, f"{name}_bias")])
+            outcome = _softmax(hidden, chosen, weights, group_of, slope is not None, slope is not None)
+            logs = logs + outcome.logs
+            if slope is not None:
+                back = back + outcome.to_hidden
+                getattr(slope, f"{name}_output")[:], getattr(slope, f"{name}_bias")[:] = np.hsplit(outcome.slope, [-1])
+        if slope is None:
+            return logs, None
+        return logs, np.ascontiguousarray(back.reshape(len(states), -1, self.width).transpose(0, 2, 1))
+
+
+class WordLayer:
+    """P(word | token, state): a softmax over the words that share a token, each with a vector of its own.
+
+    Words are numbered so that ``token_of`` never falls. The biases are their shares of the ``counts``.
+    The layer learns from the network's states and sends no gradient back into them. That lets it
+    gather many windows and visit each token once for all of them, whatever the size of the vocabulary.
+    """
+
+    # The curvature that stands in for what is not known of a word, so that one sighting moves it little.
+    PRIOR = 4.0
+
+    def __init__(self, token_of: np.ndarray, counts: np.ndarray, width: int):
+        self.token_of, self.bounds = token_of.astype(np.uint16), offsets_of(np.bincount(token_of))
+        self.is_shared = np.diff(self.bounds)[token_of] > 1
+        self.bias = np.log((counts + 1) / np.bincount(token_of, counts + 1)[token_of]).astype(np.float32)[:, None]
+        self.vectors = np.zeros((len(token_of), width), np.float32)
+
+    def lots(
+        self, windows: Iterable[tuple[np.ndarray, np.ndarray]], words: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The states and positions of those ``words`` of many windows that are not alone in their token."""
+        held, steps = [], 0
+        for states, at in windows:
+            shared = self.is_shared[words[at]]
+            held.append((_with_ones(states.transpose(0, 2, 1)[shared]), at[shared]))
+            if (steps := steps + len(held[-1][1])) >= _LOT_TOKENS:
+                lot, held, steps = tuple(map(np.concatenate, zip(*held))), [], 0
+                yield lot
+        if steps:
+            yield tuple(map(np.concatenate, zip(*held)))
+
+    def predict(self, hidden: np.ndarray, words: np.ndarray, learning: bool = False) -> _Outcome:
+        return _softmax(hidden, words, np.hstack([self.vectors, self.bias]), self.token_of, learning, False)
+
+    def learn(self, hidden: np.ndarray, words: np.ndarray) -> None:
+        """One damped Newton step. A word's curvature is taken as its count times the second moments of the states."""
+        slope, surplus = np.hsplit(self.predict(hidden, words, learning=True).slope, [-1])
+        counts = np.bincount(words, minlength=len(slope)).astype(np.float32)[:, None] + np.maximum(surplus, 0)
+        moments, axes = np.linalg.eigh((hidden.T @ hidden)[:-1, :-1] / len(hidden))
+        slope = slope @ axes
+        slope /= 2 * counts * moments + self.PRIOR
+        self.vectors -= slope @ axes.T
+        _restrain(self.vectors)
+
+
+def _restrain(*outputs: np.ndarray) -> None:
+    for matrix in outputs:
+        np.clip(matrix, -_LARGEST_SCORE / matrix.shape[1], _LARGEST_SCORE / matrix.shape[1], out=matrix)
+
+
+class _Outcome(NamedTuple):
+    """The log probability of each target, or when learning the summed loss's gradients by weights and by states."""
+
+    logs: np.ndarray | int
+    slope: np.ndarray | None
+    to_hidden: np.ndarray | None
+
+
+def _with_ones(states: np.ndarray) -> np.ndarray:
+    """States with a last component of 1, which meets the biases."""
+    return np.concatenate([states, np.ones((*states.shape[:-1], 1), states.dtype)], -1)
 
 
 def _softmax(
-    hidden: np.ndarray, targets: np.ndarray, layer: tuple, slopes: tuple | None
-) -> tuple[np.ndarray, np.ndarray | None]:
-    (matrix, bias), picked = layer, (targets, np.arange(len(targets)))
-    scores = matrix @ hidden.T
-    scores += bias
-    scores -= scores.max(0)
-    chosen = scores[picked]
-    totals = np.exp(scores, out=scores).sum(0)
-    if slopes is None:
-        return chosen - np.log(totals), None
-    scores /= totals
-    scores[picked] -= 1
-    slopes[0][:] = scores @ hidden
-    slopes[1][:] = scores.sum(1, keepdims=True)
-    return chosen - np.log(totals), scores.T @ matrix
+    hidden: np.ndarray, targets: np.ndarray, weights: np.ndarray, group_of: np.ndarray, learning: bool, backwards: bool
+) -> _Outcome:
+    """A softmax for each target over the run of ``weights`` that shares its group. Each group is one product."""
+    groups = group_of[targets]
+    order, edges = np.argsort(groups, kind="stable"), offsets_of(np.bincount(groups)).tolist()
+    hidden, targets, bounds = hidden.take(order, 0), targets[order], offsets_of(np.bincount(group_of)).tolist()
+    totals, slope = np.empty(len(order), weights.dtype), np.zeros_like(weights) if learning else None
+    to_hidden, places = np.empty_like(hidden[:, 1:]) if backwards else None, np.arange(len(order))
+    exponentials = _exponentials_of(weights)
+    for first, last, low, high in zip(edges, edges[1:], bounds, bounds[1:]):
+        if last > first:
+            rows = slice(first, last)
+            odds = exponentials(slice(low, high), hidden[rows])
+            odds.sum(0, out=totals[rows])
+            if learning:
+                odds[targets[rows] - low, places[: last - first]] -= totals[rows]
+                np.matmul(odds, hidden[rows] / totals[rows, None], out=slope[low:high])
+            if backwards:
+                np.matmul(odds.T, weights[low:high, :-1], out=to_hidden[rows])
+    places[order] = places.copy()
+    if learning:
+        return _Outcome(0, slope, (to_hidden / totals[:, None]).take(places, 0) if backwards else None)
+    return _Outcome((np.einsum("ij,ij->i", weights.take(targets, 0), hidden) - np.log(totals))[places], None, None)
+
+
+def _exponentials_of(weights: np.ndarray) -> Callable[[slice, np.ndarray], np.ndarray]:
+    """The function ``exp(weights[rows] @ hidden.T)``.
+
+    Where NumPy has no vector code for it, ``exp`` takes most of a softmax's time. In single precision,
+    e^x is therefore (1 + t + t²/2)^256 with t = x/256, which is nine squarings and good to about five digits.
+    """
+    if weights.dtype != np.float32:
+        return lambda rows, hidden: np.exp(weights[rows] @ hidden.T)
+    scaled = weights * np.float32(0.5**0.5 / 256)
+    scaled[:, -1] += np.float32(0.5**0.5)
+
+    def exponentials(rows: slice, hidden: np.ndarray) -> np.ndarray:
+        powers = scaled[rows] @ hidden.T
+        np.square(powers, out=powers)
+        powers += 0.5
+        for _ in range(8):
+            np.square(powers, out=powers)
+        return powers
+
+    return exponentials
 
 
 class Adam:
@@ -185,15 +306,23 @@ class Adam:
         self.weights -= rate * self.mean / (np.sqrt(self.square) + 1e-5)
 
 
-def train(network: Network, optimizer: Adam, tokens: np.ndarray, streams: int, window: int) -> None:
+def train(network: Network, layer: WordLayer, optimizer: Adam, words: np.ndarray, streams: int, window: int) -> None:
     """One pass of truncated backpropagation: the state crosses from window to window, the gradient does not.
 
-    The tokens are read as a ring, from ``streams`` evenly spaced places at once.
+    The words are read as a ring, from ``streams`` evenly spaced places at once.
     """
-    streams = max(1, min(streams, len(tokens) // (4 * window)))
-    length = -(-len(tokens) // streams)
-    starts, state = np.arange(streams) * length, np.zeros((network.width, streams), np.float32)
-    for done in range(0, length, window):
-        at = starts + np.arange(done, min(done + window, length))[:, None]
-        gradient, state = network.gradient(tokens.take(at - 1, mode="wrap"), tokens.take(at, mode="wrap"), state)
-        optimizer.descend(gradient / max(1.0, float(np.linalg.norm(gradient))))
+    tokens, streams = layer.token_of[words], max(1, min(streams, len(words) // (4 * window)))
+    length, named = -(-len(words) // streams), network.named(network.weights)
+
+    def windows() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        starts, state = np.arange(streams) * length, np.zeros((network.width, streams), np.float32)
+        for done in range(0, length, window):
+            at = (starts + np.arange(done, min(done + window, length))[:, None]) % len(words)
+            gradient, states = network.gradient(tokens[at - 1], tokens[at], state)
+            optimizer.descend(gradient / max(1.0, float(np.sqrt(np.square(gradient).sum()))))
+            _restrain(named.class_output, named.token_output)
+            state = states[-1]
+            yield states, at
+
+    for hidden, at in layer.lots(windows(), words):
+        layer.learn(hidden, words[at])
