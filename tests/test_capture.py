@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from tests.support import reasons, rows_of
+from tillstream.cli import main
 from tillstream.functions.messages import header
 from tillstream.model import ACTION_HEADER
 from tillstream.operators import envelopes
@@ -34,7 +35,7 @@ COLUMNS = {
 def ledger(spark, *numbers: int):
     """The rows with these numbers, under ids from 0."""
     rows = spark.createDataFrame(list(enumerate(numbers)), "_id long, number int")
-    values = (f"CASE number WHEN 0 THEN CAST({a} AS {t}) WHEN 1 THEN CAST({b} AS {t}) END" for t, a, b in COLUMNS.values())
+    values = (f"get(array(CAST({a} AS {kind}), CAST({b} AS {kind})), number)" for kind, a, b in COLUMNS.values())
     return rows.selectExpr("_id", *values).toDF("_id", *COLUMNS)
 
 
@@ -60,6 +61,13 @@ def test_a_copy_has_the_names_types_and_values_of_its_source(spark, topics, data
     assert all(plain.open_envelope(message["msg_value"])[0] for message in rows_of(topics.read("ledger")))
 
 
+def test_a_database_is_mirrored_from_the_command_line(spark, database, tmp_path):
+    JdbcTable(database, "ledger", ["_id"]).upsert(ledger(spark, 0, 1, 2))
+    places = f"--topics {tmp_path}/topics --prefix db- --into {tmp_path}/ --checkpoint {tmp_path}/progress"
+    main(f"mirror --from-jdbc {database.url} --copy ledger=_id {places}".split())
+    assert_equal_tables(KeyedTable(spark, f"{tmp_path}/ledger", ["_id"]).read(), ledger(spark, 0, 1, 2))
+
+
 @pytest.mark.parametrize("stop_at", [1, 2], ids=["before_the_digests", "before_the_read_position"])
 def test_a_mirror_that_stops_midway_loses_and_repeats_nothing(spark, topics, tmp_path, stop_at):
     class StoppingTopics(FolderTopics):
@@ -95,6 +103,10 @@ def test_swapped_values_returning_keys_and_repeated_keys(spark, topics, tmp_path
 
 
 def test_a_value_that_does_not_fit_its_named_type_is_never_cut(spark):
+    def envelope(carrier: str, name: str, value: object) -> str:
+        field = {"field": "x", "type": carrier, "name": f"tillstream.{name}"}
+        return json.dumps({"schema": {"fields": [field]}, "payload": {"x": value}})
+
     cases = {
         ("string", "decimal(4,2)"): (["-12.30", "007", "0.100"], ["123", "0.001", "1e1", "", 1.5]),
         ("string", "decimal(2,3)"): (["a name that is no type is ignored"], []),
@@ -104,7 +116,7 @@ def test_a_value_that_does_not_fit_its_named_type_is_never_cut(spark):
         ("double", "float"): ([0.5, "NaN", "-Infinity"], [1e39]),
     }
     sent = [
-        (json.dumps({"schema": {"fields": [{"field": "x", "type": carrier, "name": f"tillstream.{name}"}]}, "payload": {"x": x}}), fault)
+        (envelope(carrier, name, x), fault)
         for (carrier, name), values in cases.items()
         for fault, own in zip((None, "bad_field"), values)
         for x in own

@@ -31,7 +31,8 @@ def person(record: dict | None) -> bytes:
 
 def removed(data, users: set[bytes]) -> dict[tuple[str, str], str]:
     def links(record: dict | None) -> set[tuple]:
-        return {(name, value) for name in ("transaction_id", "credit_card_num") if (value := plain.string_member(record, name))}
+        named = ((name, plain.string_member(record, name)) for name in ("transaction_id", "credit_card_num"))
+        return {(name, value) for name, value in named if value}
 
     rows, users, found = records(data), users - {b""}, {}
     theirs = {link for *_, record in rows if person(record) in users for link in links(record)}

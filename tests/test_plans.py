@@ -97,7 +97,7 @@ def test_committed_positions_reach_the_scan(spark, awkward_data):
 
 
 def test_resuming_a_folder_topic_skips_read_deliveries_and_filters_the_rest_at_the_scan(spark, topics):
-    messages = spark.range(0, 50_000, numPartitions=1).selectExpr("'t' AS topic", "0 AS msg_partition", "id AS msg_offset")
+    messages = spark.sql("SELECT 't' AS topic, 0 AS msg_partition, id AS msg_offset FROM range(0, 50000, 1, 1)")
     positions = spark.sql("VALUES ('t', 0L, 99990L) AS t(topic, msg_partition, next_offset)")
     topics.publish(messages, "read")
     assert "GreaterThanOrEqual(msg_offset,99990)" in plan_of(scoring.unread(topics.read("t"), positions), "formatted")

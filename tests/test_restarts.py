@@ -183,7 +183,8 @@ def test_loading_into_a_constrained_table(rig):
     )
     at_once = rig.data.run(transfers.load_constrained_table)
     amounts = {row["transaction_id"]: row["stored_amount"] for row in at_once if row["outcome"] == "loaded"}
-    assert_same_rows(rows_of(table.read(fields=["amount"])), ({"transaction_id": k, "amount": a} for k, a in amounts.items()))
+    expected = ({"transaction_id": key, "amount": amount} for key, amount in amounts.items())
+    assert_same_rows(rows_of(table.read(fields=["amount"])), expected)
     assert rig.topics.read("dlq_database_errors").count() == sum(row["outcome"] != "loaded" for row in at_once)
 
 
@@ -193,7 +194,9 @@ def test_upgrading(rig):
     rig.feed(lambda: upgrading.start_upgrade(rig.stream("raw_transactions"), *rest), "raw_transactions", parts=2)
     (schema,) = registry.versions("new-value")
     assert sorted((*plain.arrival(m), m["msg_value"].hex().upper()) for m in rows_of(rig.topics.read("new"))) == sorted(
-        (*plain.arrival(row), f"{schema.schema_id:010X}{row['body_hex']}") for row in upgraded_rows(rig.data) if row["body_hex"]
+        (*plain.arrival(row), f"{schema.schema_id:010X}{row['body_hex']}")
+        for row in upgraded_rows(rig.data)
+        if row["body_hex"]
     )
 
 
@@ -206,7 +209,8 @@ def test_a_reader_of_a_folder_topic_resumes_at_its_commits_under_a_new_checkpoin
     expected = frames.where("msg_offset >= 17000").count()
     for checkpoint in "first", "first", "second":
         schedule = Schedule(str(rig.folder / checkpoint))
-        scoring.start_scoring_from_commits("raw_transactions", registry, rig.topics, commits, schedule).awaitTermination()
+        query = scoring.start_scoring_from_commits("raw_transactions", registry, rig.topics, commits, schedule)
+        query.awaitTermination()
         assert rig.topics.read("clean_transactions", "dlq_processing_errors").count() == expected
         rig.topics.publish(frames)
         expected += frames.count()

@@ -78,7 +78,7 @@ def test_a_deleted_key_starts_anew(spark, topics, table):
     assert filled(table.read()) == {"b": {"new": 2.0}, "c": {"amount": 1.0, "rare": 1.0}}
 
 
-def test_a_batch_that_stopped_between_columns_and_cells_is_completed_by_its_replay(spark, topics, tmp_path, monkeypatch):
+def test_a_replay_completes_a_batch_that_stopped_between_columns_and_cells(spark, topics, tmp_path, monkeypatch):
     def stop(*arguments):
         raise ConnectionError
 

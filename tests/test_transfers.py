@@ -45,7 +45,8 @@ def test_later_writers_land_above_earlier_ones_and_a_stream_keeps_its_order(spar
     send("stream-2", 90)
     send("stream-3", 61)
     send("stream-1", 7, 60)
-    stored = topics.read("t").orderBy("msg_order").select("msg_offset", "msg_key", header(SOURCE_OFFSET_HEADER)).collect()
+    in_order = topics.read("t").orderBy("msg_order")
+    stored = in_order.select("msg_offset", "msg_key", header(SOURCE_OFFSET_HEADER)).collect()
     expected = ["first:0", "first:1", "early:99", "stream-1:7", "stream-0:50", "stream-1:60"]
     expected += ["other:3", "stream-3:61", "stream-2:90"]
     assert [key.decode() for _, key, _ in stored] == expected
@@ -58,7 +59,8 @@ def test_the_order_of_a_topic_reaches_the_table_through_a_stage_that_reads_it_ba
     payments = [{KEY: key, "amount": amount} for key, amount in (("a", 1.0), ("b", 1.0), ("a", 2.0), ("b", 2.0))]
     sent = envelope_batch(spark, *payments, {KEY: "a", "amount": 3.0}).withColumn("topic", F.lit("inbox"))
     for delivery, batch, offset in ("old", "< 2", 2**61), ("stream-0", "= 4", 2**60), ("stream-1", "IN (2, 3)", 2**60):
-        topics.publish(sent.where(f"msg_offset {batch}").withColumn("msg_offset", F.col("msg_offset") + offset), delivery)
+        part = sent.where(f"msg_offset {batch}")
+        topics.publish(part.withColumn("msg_offset", F.col("msg_offset") + offset), delivery)
     for number, epoch in enumerate([1, 0]):
         read = topics.read("inbox").where(F.col("msg_order.epoch") == epoch)
         topics.publish(messages_in_place(read, message(CLEAN_TOPIC, None, "msg_value")), f"stage-{number}")

@@ -6,9 +6,9 @@ from itertools import product
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests import awkward, plain
+from tests import plain
 from tests.support import assert_same_rows, rows_of
-from tillstream.model import PROCESSING_ERRORS
+from tillstream.model import MESSAGE, PROCESSING_ERRORS
 from tillstream.operators.frames import decode_frames
 from tillstream.plans import transfers
 from tillstream.sources.registry import RegisteredSchema, SchemaRegistry
@@ -36,7 +36,7 @@ def in_java(spark, frame: bytes, writer: RegisteredSchema, reader: RegisteredSch
 
 def messages(spark, frames: list[bytes]):
     rows = [("raw", 0, offset, b"\xff%d" % offset, frame) for offset, frame in enumerate(frames)]
-    return spark.createDataFrame(rows, "topic string, msg_partition long, msg_offset long, msg_key binary, msg_value binary")
+    return spark.createDataFrame(rows, MESSAGE[:5])
 
 
 @pytest.mark.parametrize(

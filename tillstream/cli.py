@@ -51,10 +51,10 @@ class _Context:
     def registry(self) -> SchemaRegistry:
         return SchemaRegistry(self.spark, self.options.known_schemas, self.options.schemas)
 
-    def database(self) -> JdbcDatabase:
-        path = self.options.jdbc_options
+    def database(self, option: str = "jdbc") -> JdbcDatabase:
+        url, path = getattr(self.options, option), getattr(self.options, f"{option}_options")
         properties = json.loads(Path(path).read_text()) if path else {}
-        return JdbcDatabase(self.spark, self.options.jdbc, properties, text_type=self.options.text_type)
+        return JdbcDatabase(self.spark, url, properties, text_type=self.options.text_type)
 
     def table(self, key: Sequence[str] = (), name: str | None = None) -> JdbcTable | KeyedTable | AppendTable:
         name = name or self.options.table
@@ -137,7 +137,7 @@ def _mirror(context: _Context) -> None:
     """Keep copies of tables in another database, publishing only their inserts, updates and deletes."""
     options, keys = context.options, dict(copy.split("=") for copy in context.options.copy)
     copies = {name: context.table(key.split(","), options.into + name) for name, key in keys.items()}
-    source = FolderDatabase(context.spark, options.dataset)
+    source = context.database("from_jdbc") if options.from_jdbc else FolderDatabase(context.spark, options.dataset)
     moving.mirror(source, copies, context.topics(), options.prefix, options.checkpoint)
 
 
@@ -237,7 +237,10 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--late-polls", type=int, default=0, help="for how many polls gaps between ids stay open")
 
     mirror = command(_mirror, topics=True, jdbc=True)
-    mirror.add_argument("--dataset", required=True, help="the folder of Parquet tables to copy from")
+    origin = mirror.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--dataset", help="the folder of Parquet tables to copy from")
+    origin.add_argument("--from-jdbc", help="the JDBC URL of the database to copy from")
+    mirror.add_argument("--from-jdbc-options", help="a JSON file with the JDBC options for that database")
     mirror.add_argument("--copy", nargs="+", required=True, metavar="TABLE=KEY[,KEY]")
     mirror.add_argument("--prefix", required=True, help="what precedes the table's name in its topic's")
     mirror.add_argument("--into", default="", help="what precedes the table's name in its copy's folder or name")

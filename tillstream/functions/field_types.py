@@ -76,7 +76,7 @@ def parsed_sql(text: str, kind: str) -> str:
 
 
 def kind_sql(entry: str) -> str:
-    """SQL for the kind of an ``entry`` of ``type`` and ``name``. A name that is not ours, or does not fit, is ignored."""
+    """SQL for the kind of an ``entry`` of ``type`` and ``name``. A name that is foreign or unfit is ignored."""
     pairs = tuple(f"{carrier}:{_KINDS[data_type]}" for data_type, carrier in _CARRIERS.items())
     precision, scale = _digits(f"{entry}.name")
     is_ours = f"{entry}.type || ':' || {entry}.name IN {pairs} OR {entry}.type = 'string' AND {scale} <= {precision}"

@@ -60,9 +60,11 @@ class AvroField(NamedTuple):
         value = json.loads(self.default or "null")
         if value is None and (self.default is None or self.null_branch is not None):
             return None
-        if self.type in ("float", "double") and (type(value) in (int, float) or value in ("NaN", "Infinity", "-Infinity")):
+        is_number = type(value) in (int, float) or value in ("NaN", "Infinity", "-Infinity")
+        if self.type in ("float", "double") and is_number:
             return float(value)
-        if self.type in ("int", "long") and type(value) is int and value >> (31 if self.type == "int" else 63) in (0, -1):
+        bits = {"int": 31, "long": 63}.get(self.type)
+        if bits and type(value) is int and -(1 << bits) <= value < 1 << bits:
             return value
         if (self.type, type(value)) in (("string", str), ("boolean", bool), ("bytes", str)):
             return value.encode("latin-1") if self.type == "bytes" else value

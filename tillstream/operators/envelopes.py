@@ -144,7 +144,7 @@ def violation(table: StructType) -> Column:
 
 
 def other_fields(kinds: Mapping[str, str]) -> Column:
-    """What an unwrapped message declares besides these fields: an array of ``name``, ``kind``, ``place`` and ``text``."""
+    """The ``name``, ``kind``, ``place`` and ``text`` of all that an unwrapped message declares besides these fields."""
     pairs = ", ".join(f"{_literal(name)}, '{kind}'" for name, kind in kinds.items())
     entry = "named_struct('name', name, 'kind', field_types[place], 'place', place, 'text', payload[name])"
     is_other = f"NOT map({pairs})[entry.name] <=> entry.kind"

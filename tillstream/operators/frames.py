@@ -42,7 +42,7 @@ def frame_schemas(registry: SchemaRegistry, subject: str) -> Callable[[DataFrame
 
 
 def encode_frame(rows: DataFrame, schema: RegisteredSchema) -> Column:
-    """Each row's frame; null if a required field is null. A field that ``rows`` lacks is its default, or null if optional."""
+    """Each row's frame; null if a required field is null. A field that ``rows`` lacks is its default, or null."""
 
     def value(field: AvroField) -> Column:
         is_needed = field.null_branch is None and field.default is None

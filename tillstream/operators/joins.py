@@ -77,7 +77,8 @@ class KeySieve:
     def exact(self, thinned: DataFrame) -> DataFrame:
         if self.values is not None and len(self.keys.columns) == 1:
             return thinned
-        return lookup(thinned, self.keys.distinct(), self.keys.columns, "left_semi").select(*map(named, thinned.columns))
+        matching = lookup(thinned, self.keys.distinct(), self.keys.columns, "left_semi")
+        return matching.select(*map(named, thinned.columns))
 
     def _hash(self) -> Column:
         return F.xxhash64(*(named(field.name).try_cast(field.dataType) for field in self.keys.schema))

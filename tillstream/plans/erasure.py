@@ -29,7 +29,7 @@ _MESSAGE_KEY = ("topic", *POSITION)
 
 
 class Holding(NamedTuple):
-    """A table that holds payments. ``key`` tells its rows apart; ``traced`` adds the user, id and card of their records."""
+    """A table with payments. ``key`` tells its rows apart; ``traced`` adds the user, id and card of their records."""
 
     rows: DataFrame
     key: Sequence[str]

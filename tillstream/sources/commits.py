@@ -30,7 +30,7 @@ def few_positions(positions: DataFrame) -> dict[str, dict[int, int]] | None:
 
 def is_ahead(positions: Mapping[int, int], shift: int = 0) -> Column:
     """Whether a message, whose offset is stored ``shift`` too low, is unread. As a filter it reaches the scan."""
-    ahead = [f"msg_partition = {partition}L AND msg_offset >= {offset - shift}L" for partition, offset in positions.items()]
+    ahead = [f"msg_partition = {number}L AND msg_offset >= {offset - shift}L" for number, offset in positions.items()]
     return ~F.col("msg_partition").isin(*positions) | any_of(list(map(F.expr, ahead)))
 
 

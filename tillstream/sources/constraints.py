@@ -144,7 +144,7 @@ class Constraints:
         return batch.rows.select(*refusal(reason)).where(F.isnotnull("reason"))
 
     def _offenders(self, batch: Upserts) -> DataFrame | None:
-        """One staging of the batch: the rows that surely break a rule, or else those that take another's unique value."""
+        """One staging of the batch: the rows that surely break a rule, or else those that take another's value."""
         involved = [*(rule.columns for rule in self.rules), *self.unique.values()]
         names = [name for name in self.columns if name in batch.key or any(name in own for own in involved)]
         sent = [name for name in names if name in batch.schema.names and name not in batch.key]
@@ -180,8 +180,8 @@ class Constraints:
         return f"CASE {' '.join(cases)} ELSE t.{quoted(name)} END" if cases else f"t.{quoted(name)}"
 
     def _rule_breakers(self, batch: Upserts, results: str) -> DataFrame:
-        """A row may only have inherited a bad value. It is to blame if it sets all that counts, or is its key's first."""
-        asked = (f'SELECT "#row", {n} AS "rule" FROM {results} WHERE {rule.broken}' for n, rule in enumerate(self.rules))
+        """A row may have inherited a bad value. It is to blame if it sets all that counts, or is its key's first."""
+        asked = (f'SELECT "#row", {n} AS "rule" FROM {results} WHERE {own.broken}' for n, own in enumerate(self.rules))
         breaking = batch.rows.join(materialize(self.database.query(" UNION ".join(asked)).toDF("row", "rule")), "row")
         firsts = breaking.groupBy(*batch.keys).agg(F.min(batch.rank).alias("first"))
         inherits = F.array(*(any_of([~flag for flag in _flags(batch, rule.columns)]) for rule in self.rules))
@@ -199,7 +199,8 @@ class Constraints:
             f"WHERE {' AND '.join(f'c.{name} IS NOT NULL' for name in columns)}"
         )
         key, value = F.struct(*batch.keys), F.struct(*values).alias("value")
-        held = materialize(held.select("row", value, F.when(F.isnotnull(batch.keys[0]), key).alias("holder")).distinct())
+        stored_key = F.when(F.isnotnull(batch.keys[0]), key)
+        held = materialize(held.select("row", value, stored_key.alias("holder")).distinct())
         sets = any_of(_flags(batch, self.unique[index])).alias("sets")
         rows = batch.rows.select("row", key.alias("key"), batch.rank.alias("rank"), sets)
         lasts = rows.groupBy("key").agg(F.max("rank").alias("last"))

@@ -58,7 +58,8 @@ class JdbcTable:
     def takes_column(self, name: str, others: Collection[str]) -> bool:
         """Whether a column can have exactly this name beside ``others``. Its order columns add two characters."""
         fits = len(name.encode()) + 2 <= (self.database.longest_name() or 128)
-        return fits and name.isprintable() and name.strip() == name and name.lower() not in ("", *map(str.lower, others))
+        is_free = name.lower() not in ("", *map(str.lower, others))
+        return fits and is_free and name.isprintable() and name.strip() == name
 
     def is_too_long(self, text: Column) -> Column:
         return self.database.is_too_long(text)
@@ -74,7 +75,7 @@ class JdbcTable:
         self._create_or_widen(rows.schema)
         with self.database.staged(rows) as staging:
             names = ", ".join(map(quoted, rows.columns))
-            values = ", ".join(f"CAST({quoted(field.name)} AS {self.database.sql_type(field)})" for field in rows.schema)
+            values = ", ".join(f"CAST({quoted(own.name)} AS {self.database.sql_type(own)})" for own in rows.schema)
             self.database.execute(f"INSERT INTO {quoted(self.name)} ({names}) SELECT {values} FROM {staging}")
 
     def upsert(
@@ -115,7 +116,8 @@ class JdbcTable:
             rest = replace(rest, rows=materialize(rows.join(found[-1], "row", "left_anti")))
         if not found:
             return None
-        reasons = reduce(DataFrame.union, found).groupBy("row").agg(F.min(F.struct("reason", "constraint")).alias("why"))
+        why = F.min(F.struct("reason", "constraint")).alias("why")
+        reasons = reduce(DataFrame.union, found).groupBy("row").agg(why)
         refused = batch.rows.join(reasons, "row").select(*batch.order, "why.*").distinct()
         return refused.toDF(*order, "reason", "constraint")
 
@@ -191,9 +193,8 @@ class JdbcTable:
             stored = f"t.{quoted(stamp)}"
             later[flag] = f"({stored} > {staged} OR ({stored} = {staged} AND {later.get(flag, '1 = 0')}))"
         found = f"SELECT 1 FROM {quoted(self.name)} t WHERE {batch.same_key(self.database)}"
-        self.database.execute(
-            *(f'UPDATE {staging} s SET "{flag}" = FALSE WHERE EXISTS ({found} AND {own})' for flag, own in later.items())
-        )
+        updates = (f'SET "{flag}" = FALSE WHERE EXISTS ({found} AND {own})' for flag, own in later.items())
+        self.database.execute(*(f"UPDATE {staging} s {update}" for update in updates))
 
     def _statements(self, batch: Upserts, staging: str, stamps: Mapping[str, tuple[str, str]], part: str) -> list[str]:
         names = [name for name in batch.schema.names if name not in self.key]
@@ -217,8 +218,8 @@ class JdbcTable:
             fresh[name] = f"{unless_unset} {columns[name].default} END" if columns[name].default else value
         # New rows go through a plain INSERT, because not every database checks constraints in a MERGE.
         insert = (
-            f"INSERT INTO {table} ({', '.join(map(quoted, fresh))}) SELECT {', '.join(fresh.values())} FROM {staging} s "
-            f"WHERE {part} AND {inserts} AND NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})"
+            f"INSERT INTO {table} ({', '.join(map(quoted, fresh))}) SELECT {', '.join(fresh.values())} "
+            f"FROM {staging} s WHERE {part} AND {inserts} AND NOT EXISTS (SELECT 1 FROM {table} t WHERE {same_key})"
         )
         merge = f"MERGE INTO {table} t USING {staging} s ON {same_key} WHEN MATCHED AND {part} THEN UPDATE SET "
         return [merge + ", ".join(updates), insert] if updates else [insert]
@@ -239,7 +240,8 @@ class JdbcTable:
 
     def _type_notes(self, added: Sequence[StructField], is_new: bool) -> list[str]:
         notes, has_notes = quoted(TYPE_NOTES), TYPE_NOTES in self.database.tables(hidden=True)
-        noted = [(self.name, field.name, kind) for field in added if (kind := field.dataType.simpleString()) in NOTED_TYPES]
+        kinds = {field.name: field.dataType.simpleString() for field in added}
+        noted = [(self.name, name, kind) for name, kind in kinds.items() if kind in NOTED_TYPES]
         inserts = [f"INSERT INTO {notes} VALUES ({', '.join(map(literal, note))})" for note in noted]
         if has_notes:
             return [f'DELETE FROM {notes} WHERE "table" = {literal(self.name)}'] * is_new + inserts

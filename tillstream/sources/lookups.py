@@ -34,7 +34,7 @@ _MOST_BUCKETS = 100_000
 
 
 class _Layout(NamedTuple):
-    """Rows lie in ``buckets`` by their leading key. ``crowds`` has the hash of each key that takes several, and how many."""
+    """Rows lie in ``buckets`` by their leading key. ``crowds`` has the hash and spread of keys that take several."""
 
     buckets: int
     crowds: list[tuple[int, int]]

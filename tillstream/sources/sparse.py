@@ -58,7 +58,7 @@ class SparseFields:
         self.catalog.upsert(added.select("field_id", "name", "kind", label, "since.*"))
 
     def write(self, cells: DataFrame, delivery: str | None, order: Sequence[str], deletions: DataFrame | None) -> None:
-        """Set each cell's ``text``, by :attr:`key` and ``field_id``. ``deletions`` clear all earlier cells of their key."""
+        """Set each cell's ``text``, by :attr:`key` and ``field_id``. ``deletions`` clear their key's earlier cells."""
         if deletions is not None:
             last = deletions.groupBy(*self.key).agg(F.max(F.struct(*order)).alias("at")).select(*self.key, "at.*")
             touched = cells.select(*self.cells.key)

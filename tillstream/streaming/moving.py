@@ -56,7 +56,7 @@ def mirror(
     prefix: str,
     checkpoints: str | Location,
 ) -> None:
-    """Run :func:`sync_table` for each table named in ``copies``, a few side by side, through the topic ``prefix + table``."""
+    """Run :func:`sync_table` for each table in ``copies``, a few at a time, through the topic ``prefix + table``."""
 
     def sync(name: str) -> None:
         sync_table(source.read(name), copies[name], topics, prefix + name, f"{checkpoints}/{name}")

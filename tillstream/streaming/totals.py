@@ -122,7 +122,7 @@ def start_corrected_totals(
 
     def write(batch: DataFrame, delivery: str) -> None:
         latest = current_versions(batch)
-        stored = current.read(matching=latest.select(KEY)) if current.exists() else latest.limit(0)
+        stored = current.read(matching=batch.select(KEY)) if current.exists() else latest.limit(0)
         paired = latest.join(stored.select(KEY, F.struct("id", "merchant", "amount").alias("old")), KEY, "left")
         with cached(paired.where(F.isnull("old") | (F.col("id") > F.col("old.id")))) as newer:
             replaced = newer.where(F.isnotnull("old")).select("old.*")
