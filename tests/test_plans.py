@@ -117,4 +117,6 @@ def test_a_small_upsert_does_not_shuffle_the_stored_rows(spark, tmp_path):
     table.replace(spark.range(1000).withColumn("value", F.lit("old")))
     table.upsert(spark.range(3).withColumn("value", F.lit("new")))
     plan = plan_of(table.read())
-    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 2
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+    scans = re.findall(r"-snapshot-.*\n(?:Pushed.*\n)?ReadSchema: (.*)", plan_of(table.read(), "formatted"))
+    assert sum("value" in columns for columns in scans) == 1

@@ -22,7 +22,6 @@ from tillstream.sources.sparse import SparseFields
 
 _DELETED = "_deleted"
 _SET_AT = "_set_at_"
-_LOWEST = f"{-(2**63)}L"
 _DEFINITION = "_definition.json"
 _FOLD = "fold"
 
@@ -40,10 +39,10 @@ def _declared_name(stored: str) -> str:
     return "" if stored == "%" else unquote(stored)
 
 
-def _stamp(generation: int, major: str = _LOWEST, minor: str = _LOWEST, tie: str = _LOWEST) -> str:
-    """When a value was set. Every write without an order of its own starts a new generation."""
-    parts = f"'major', bigint({major}), 'minor', bigint({minor}), 'tie', bigint({tie})"
-    return f"named_struct('generation', {generation}L, {parts})"
+def _stamp(generation: int, *order: str) -> str:
+    """When a value was set, as bytes that sort like these integers. Each write without an order starts a generation."""
+    digits = (f"lpad(hex(nvl(bigint({part}) ^ {-(2**63)}L, 0)), 16, '0')" for part in (generation, *order))
+    return f"unhex(concat({', '.join(digits)}))"
 
 
 def written_values(
@@ -220,7 +219,7 @@ class KeyedTable:
         :param delivery: names this write; a second write under the same name is ignored.
         :param columns: the columns to store, by default all but ``order``, or an expression for each name.
             Others keep their value.
-        :param order: up to three integer columns. The highest wins, also against earlier ordered
+        :param order: integer columns. The highest wins, also against earlier ordered
             upserts, so batch boundaries and replays make no difference. Without ``order`` the
             keys must be distinct, and the rows beat whatever is stored.
         :param sets: for columns that only some rows set, the condition under which a row does.
@@ -329,11 +328,25 @@ class KeyedTable:
                 keys = matching.toDF(*map(_stored_name, matching.columns))
                 rows = folders.matching(keys.select(*self._key[: len(keys.columns)]))
             return rows if len(current) == 1 else self._latest_values(rows)
-        # Only changed keys are regrouped. While they are few, the snapshot is not even shuffled.
-        snapshot, changes = self._scan(commits, current[:1]), self._scan(commits, current[1:])
-        changed_keys = changes.select(*self._key).distinct()
-        touched = snapshot.join(changed_keys, self._key, "left_semi").unionByName(changes)
-        return snapshot.join(changed_keys, self._key, "left_anti").unionByName(self._latest_values(touched))
+        changes = self._scan(commits, current[1:])
+        changes = changes if len(current) == 2 else self._latest_values(changes)
+        return self._overlaid(self._scan(commits, current[:1]), changes)
+
+    def _overlaid(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        """The snapshot's values are read once, and while the changed keys are few it is not even shuffled."""
+        present = snapshot.columns
+
+        def latest(name: str) -> str:
+            column, set_at = backticked(name), backticked(_SET_AT + name)
+            if name.startswith(_SET_AT):
+                return f"greatest(old.{column}, new.{column}) AS {column}"
+            if _SET_AT + name not in present:
+                return f"old.{column}"
+            return f"IF(new.{set_at} IS NULL OR new.{set_at} < old.{set_at}, old.{column}, new.{column}) AS {column}"
+
+        updated = snapshot.alias("old").join(changes.alias("new"), self._key, "left").selectExpr(*map(latest, present))
+        known = snapshot.select(*self._key).join(changes.select(*self._key), self._key, "left_semi")
+        return updated.unionByName(changes.join(known, self._key, "left_anti"))
 
     def _latest_values(self, rows: DataFrame) -> DataFrame:
         """One row per key. Partial aggregation shrinks a much-updated key before the shuffle."""
