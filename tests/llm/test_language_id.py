@@ -9,7 +9,7 @@ import pytest
 from tests.llm.conftest import odd_rows
 from tests.support import rows_of
 from tillstream.llm import language_id
-from tillstream.llm.language_id import UNDETERMINED, bundle, fit_language_profiles, identify
+from tillstream.llm.language_id import UNDETERMINED, bundle, fit_language_profiles, identify, keep_recognized
 
 
 def plain_bundle(text: str) -> np.ndarray:
@@ -40,6 +40,37 @@ def test_held_out_documents_and_an_unknown_script(spark, corpus):
         fit_language_profiles(corpus, max_languages=2)
 
 
+def test_prototypes_and_cosines_are_those_of_plain_bundles(corpus, corpus_rows):
+    sums, rows = {}, corpus.where("doc_id < 12")
+    for _, text, language, *_ in corpus_rows[:12]:
+        sums[language] = sums.get(language, 0) + plain_bundle(text) / (len(text.encode()) + 1) ** 0.5
+    for text, found in rows.select("text", identify(fit_language_profiles(rows, dimensions=64), "text")).collect():
+        own = plain_bundle(text)
+        score, language = max((own @ v / np.linalg.norm(own) / np.linalg.norm(v), name) for name, v in sums.items())
+        assert (found.language, found.score) == (language, pytest.approx(score, abs=1e-5))
+
+
+def test_unlearned_languages_in_a_learned_script_are_not_recognized(spark, sample_data):
+    documents = sample_data.frame("documents")
+    profiles = fit_language_profiles(documents)
+    foreign = [
+        "Ieri mattina siamo andati al mercato per comprare frutta e verdura, poi abbiamo preso un caffè in piazza.",
+        "Gisterochtend zijn we naar de markt gegaan om groente en fruit te kopen, daarna dronken we koffie.",
+        "Ontem de manhã fomos ao mercado comprar fruta e legumes, depois tomámos um café na praça perto da estação.",
+        "Kemarin pagi kami pergi ke pasar untuk membeli buah dan sayuran, lalu minum kopi di dekat stasiun.",
+        "Eilen aamulla menimme torille ostamaan hedelmiä ja vihanneksia, sitten joimme kahvia aseman lähellä.",
+    ]
+    texts = spark.createDataFrame([(text * times,) for text in foreign for times in (1, 20)], "text string")
+    kept = keep_recognized(documents.unionByName(texts, allowMissingColumns=True), profiles)
+    assert kept.where("doc_id IS NULL").collect() == [] and kept.count() >= 0.998 * documents.count()
+
+
+def test_a_flood_of_copies_of_junk_does_not_turn_clean_texts_away(spark, corpus):
+    flood = spark.range(300).selectExpr("-id - 1 AS doc_id", "repeat('ka ', 200) AS text", "'aa' AS lang")
+    docs = corpus.unionByName(flood, allowMissingColumns=True)
+    assert keep_recognized(docs, fit_language_profiles(docs)).where("doc_id % 5 > 0").count() >= 0.99 * 480
+
+
 def test_odd_rows_and_no_training_rows(odd, nothing):
     found = rows_of(odd.select(identify(fit_language_profiles(odd), "text").alias("of")).select("of.*"))
     lettered = [any(map(str.isalpha, text or "")) for _, text, *_ in odd_rows()]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from tillstream.llm import arrays
 from tillstream.llm.frames import for_texts, mean_vectors, text_function
+from tillstream.operators.joins import lookup_small
+from tillstream.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -36,7 +39,12 @@ class LanguageProfiles:
 
 
 def bundle(texts: pa.Array, rows: np.ndarray, weights: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
-    """Add each trigram vector of text i, times ``weights[i]``, to row ``rows[i]`` of a new matrix.
+    """Add each trigram vector of text i, times ``weights[i]``, to row ``rows[i]`` of a new matrix."""
+    return _counted_bundle(texts, rows, weights, dimensions, seed)[:, :-1]
+
+
+def _counted_bundle(texts: pa.Array, rows: np.ndarray, weights: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
+    """:func:`bundle`, with the weighted number of trigrams in one more column.
 
     Bundling is linear, so each distinct trigram is bound once and enters with its count. Signs
     are kept as bits, where multiplying is an exclusive or.
@@ -44,7 +52,7 @@ def bundle(texts: pa.Array, rows: np.ndarray, weights: np.ndarray, dimensions: i
     strings = [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
     points = np.frombuffer(f" {' '.join(strings)} ".encode("utf-32-le"), np.uint32)
     ends = np.cumsum([len(string) + 1 for string in strings])
-    sums = np.zeros((rows.max() + 1, dimensions))
+    sums = np.zeros((rows.max() + 1, dimensions + 1))
     for start in range(0, len(points) - 2, _CHARS_AT_ONCE):
         symbols, letters = _letters(points[start : start + _CHARS_AT_ONCE + 2], dimensions, seed)
         rotated = [np.roll(letters, place, 1) for place in (2, 1, 0)]
@@ -58,7 +66,8 @@ def bundle(texts: pa.Array, rows: np.ndarray, weights: np.ndarray, dimensions: i
             cells = rows[owner[here]] * len(part) + (numbers[here] - first)
             counts = np.bincount(cells, weights[owner[here]], len(sums) * len(part)).reshape(len(sums), -1)
             ones = counts.astype(np.float32) @ np.unpackbits(bound, 1).astype(np.float32)
-            sums += counts.sum(1, keepdims=True) - 2 * ones
+            sums += counts.sum(1, keepdims=True)
+            sums[:, :-1] -= 2 * ones
     return sums
 
 
@@ -102,9 +111,9 @@ def fit_language_profiles(
                 yield pa.record_batch({"key": list(sums), "vector": list(sums.values())})
 
     labelled = docs.select(F.col(text_col).cast("string"), F.col(language_col).cast("string")).toDF("text", "language")
-    partial = labelled.dropna().mapInArrow(bundles, "key string, vector array<double>")
+    sums = labelled.dropna().mapInArrow(bundles, "key string, vector array<double>")
     # A mean points the same way as the sum.
-    means = mean_vectors(partial.withColumn("weight", F.lit(1)), max_languages)
+    means = mean_vectors(sums.withColumn("weight", F.lit(1)), max_languages)
     prototypes = {language: mean / np.linalg.norm(mean) for language, mean in means.items() if mean.any()}
     return LanguageProfiles(tuple(prototypes), np.reshape(list(prototypes.values()), (-1, dimensions)), seed)
 
@@ -112,19 +121,51 @@ def fit_language_profiles(
 def identify(profiles: LanguageProfiles, text: Column | str) -> Column:
     """A struct with the ``language`` of a whole text and as ``score`` its cosine to that prototype, or 0 if negative.
 
-    A text that is null or has no letter is ``und`` with score 0. Ties go to the first language in sort order.
+    A text that is null or has no letter is ``und`` with score 0. Ties go to the first language in sort
+    order. A long text is bundled in stretches, which gives the same vector.
+    """
+    return text_function(lambda texts: _compare(profiles, texts)[:2], "language string, score double")(text)
+
+
+def keep_recognized(
+    docs: DataFrame,
+    profiles: LanguageProfiles,
+    text_col: str = "text",
+    language_col: str = "lang",
+    *,
+    least: float = 0.45,
+    leeway: float = 1.5,
+) -> DataFrame:
+    """The rows whose text is typical of a learned language, with that language where they declare none.
+
+    A cosine grows with a text's length and differs between languages, so no one threshold suits it.
+    How far a text's average trigram reaches along the prototype does not depend on its length. It
+    must be ``least`` of what is usual for the language, less ``leeway`` over the root of its letters,
+    which lets a text pass that is half in another learned language. Usual is the lower quartile of the
+    labelled texts, with copies counted once, so that neither they nor junk can raise the bar.
+
+    Null and letterless texts go, repeated rows share their fate, and all columns stay.
     """
-    names, dimensions = np.array([*profiles.languages, UNDETERMINED], object), profiles.prototypes.shape[1]
-
-    def compute(texts: pa.Array) -> list:
-        best, scores = np.full(len(texts), -1), np.zeros(len(texts))
-        parts = arrays.slices(arrays.byte_lengths(texts), _CHARS_AT_ONCE, _TEXTS_AT_ONCE)
-        for part in parts if profiles.languages else ():
-            rows = np.arange(part.stop - part.start)
-            vectors = bundle(texts[part], rows, np.ones(len(rows)), dimensions, profiles.seed)
-            lengths = np.linalg.norm(vectors, axis=1)
-            cosines = vectors @ profiles.prototypes.T / np.maximum(lengths, 1)[:, None]
-            best[part], scores[part] = np.where(lengths > 0, cosines.argmax(1), -1), cosines.max(1)
-        return [names[best], np.clip(scores, 0, 1).round(9)]
-
-    return text_function(compute, "language string, score double")(text)
+    compare = text_function(partial(_compare, profiles), "language string, score double, reach double, letters double")
+    found = materialize(docs.select(F.struct("*").alias("row"), compare(text_col).alias("of")).select("row", "of.*"))
+    found, declared = found.where("reach > 0"), F.col("row")[language_col]
+    labelled = found.where(declared.isNotNull()).select("language", "reach").distinct()
+    usual = labelled.groupBy("language").agg(F.exp(F.percentile(F.round(F.log("reach"), 2), 0.25)).alias("usual"))
+    is_typical = F.col("reach") >= F.col("usual") * (least - leeway / F.sqrt("letters"))
+    kept = lookup_small(found, materialize(usual), ["language"], "inner").where(is_typical)
+    return kept.select(F.inline(F.array(F.col("row").withField(language_col, F.coalesce(declared, "language")))))
+
+
+def _compare(profiles: LanguageProfiles, texts: pa.Array) -> list[np.ndarray]:
+    """The nearest language of each text, its cosine, the reach of its average trigram, and its number of letters."""
+    best, (scores, reach, letters) = np.full(len(texts), -1), np.zeros((3, len(texts)))
+    parts = arrays.slices(arrays.byte_lengths(texts), _CHARS_AT_ONCE, _TEXTS_AT_ONCE)
+    for part in parts if profiles.languages else ():
+        rows = np.arange(part.stop - part.start)
+        counted = _counted_bundle(texts[part], rows, np.ones(len(rows)), profiles.prototypes.shape[1], profiles.seed)
+        reaches, lengths = counted[:, :-1] @ profiles.prototypes.T, np.linalg.norm(counted[:, :-1], axis=1)
+        best[part], letters[part] = np.where(lengths > 0, reaches.argmax(1), -1), counted[:, -1]
+        scores[part] = reaches.max(1) / np.maximum(lengths, 1)
+        reach[part] = reaches.max(1) / np.maximum(letters[part], 1)
+    names = np.array([*profiles.languages, UNDETERMINED], object)
+    return [names[best], np.clip(scores, 0, 1).round(9), reach.round(9), letters]
