@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset that holds the quality
-labels. All but the last return the columns that they were given. No rows in give no rows out.
+labels. All but the last return the columns that they were given. Texts of any length are read whole,
+and no rows in give no rows out.
 """
 
 from __future__ import annotations
@@ -15,18 +16,18 @@ from tillstream.operators.joins import spread
 from tillstream.sources.dataset import read_table
 from tillstream.sources.scratch import materialize
 
-# Text in none of the learned languages stays below this cosine; chance alone gives about 0.02.
-MIN_LANGUAGE_SCORE = 0.07
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or resemble no language that the documents declare.
+    """Drop texts that are null, have no letter or are typical of no language that the documents declare.
 
-    A document's own ``lang`` may be null and stays as it is. If none declares one, all go.
+    A null ``lang`` becomes the language found. If no document declares one, there is nothing to hold
+    a text to, and only those without a letter go. Repeated rows share their fate.
     """
     docs = spread(docs)
     profiles = language_id.fit_language_profiles(docs)
-    return docs.where(language_id.identify(profiles, "text")["score"] >= MIN_LANGUAGE_SCORE)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language_id.keep_recognized(docs, profiles)
 
 
 def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,14 +42,20 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mask and count ``n_chars`` anew. Every row stays, and a null text stays null."""
+    """Replace credentials by a mask and count ``n_chars`` anew.
+
+    Every row stays, repeats included, and a null text stays null.
+    """
     scanner = secrets.fit_secret_scanner(starter_findings(spark))
     masked = docs.withColumn("text", secrets.redact(scanner, "text", "source")["text"])
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a training sequence, with its token ids. A null text is just the end token."""
+    """One row per piece of a training sequence, with its token ids.
+
+    A null text is just the end token, and a repeated row is packed as often as it occurs.
+    """
     return jobs.training_pieces(docs)
 
 
