@@ -64,7 +64,8 @@ def audit_of(conv_id: int | None, rows: list[tuple]) -> dict:
 
 
 def assert_audited(spark, rows: list[tuple], **sizes) -> None:
-    turns = spark.createDataFrame(rows, TURNS).selectExpr("*", *(f"1 AS {name}" for name in [*CLASHING, "span", "step"]))
+    extras = (f"1 AS {name}" for name in [*CLASHING, "span", "step"])
+    turns = spark.createDataFrame(rows, TURNS).selectExpr("*", *extras)
     expected = [audit_of(*group) for group in grouped(rows, lambda row: row[0]).items()]
     assert_same_rows(rows_of(audit_repairs(repair_conversations(turns, **sizes))), expected)
 
@@ -137,6 +138,6 @@ def test_fix_up_passes_reach_the_sequential_costs_and_stop_early_when_the_rank_c
 
 
 def test_a_conversation_of_one_repeated_row_is_spread_over_spans(spark):
-    rows = spark.range(3000).selectExpr("struct(1 AS id) AS conversation", "0L AS turn", "'user' AS role", "'A.' AS text")
+    rows = spark.sql("SELECT struct(1 AS id) AS conversation, 0L AS turn, 'user' AS role, 'A' AS text FROM range(3000)")
     sizes = [row["count"] for row in _in_spans(rows, None, 100, 1 << 20).groupBy("span").count().collect()]
     assert sum(sizes) == 3000 and max(sizes) <= 100

@@ -1,11 +1,13 @@
 """The co-trained classifier on documents whose labels it has not seen."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import odd_rows
 from tests.support import rows_of
-from tillstream.llm.cotraining import co_train, describe, fit_logistic, score_quality
+from tillstream.llm.cotraining import VIEWS, co_train, describe, fit_logistic, score_quality
 
 
 def test_the_regression_recovers_known_odds():
@@ -38,3 +40,38 @@ def test_without_both_labels_every_document_gets_the_prior(odd, nothing, labels)
     } == {(0.5, True)}
     empty = describe(nothing)
     assert score_quality(empty, co_train(empty, labels)).count() == 0
+
+
+@pytest.fixture(scope="module")
+def two_views(spark):
+    """3,000 made-up documents whose views are independent noisy signs of their quality, and labels for 30."""
+    chance, good = np.random.default_rng(3), np.arange(3000) % 2
+    views = {view: chance.normal(0.5 * good[:, None], 1, (3000, 50)) for view in VIEWS}
+    columns = {"doc_id": np.arange(3000), **{view: list(features) for view, features in views.items()}}
+    labels = spark.range(30).selectExpr("id AS doc_id", "id % 2 AS label")
+    return spark.createDataFrame(pa.table(columns)), labels, views, good
+
+
+def test_with_few_labels_the_exchange_beats_training_alone(two_views):
+    described, labels, _, good = two_views
+
+    def errors(rounds: int) -> int:
+        model = co_train(described.where("doc_id < 2000"), labels, rounds=rounds)
+        scored = score_quality(described.where("doc_id >= 2000"), model)
+        return sum(row["kept"] != good[row["doc_id"]] for row in rows_of(scored))
+
+    assert errors(3) < 0.6 * errors(0)
+
+
+def test_one_round_is_that_of_a_plain_version(two_views):
+    described, labels, views, good = two_views
+    drawn = [row.doc_id for row in labels.orderBy(F.xxhash64(F.lit(0), "doc_id")).collect()]
+    taught = [doc_id for place, doc_id in enumerate(drawn) if place % 4 != 3]
+    model = co_train(described, labels, rounds=1, per_round=100)
+    for teacher, pupil in VIEWS, VIEWS[::-1]:
+        odds = fit_logistic(views[teacher][taught], good[taught], np.ones(len(taught)))(views[teacher][30:])
+        handed = np.roll(np.argsort(odds), 50)[:100]
+        rows, marks = [*taught, *handed + 30], np.concatenate([good[taught], odds[handed] > 0])
+        plain = fit_logistic(views[pupil][rows], marks, np.repeat([1, 0.25], [len(taught), 100])).weights
+        # Calibration scales all weights alike.
+        assert model.views[pupil].weights == pytest.approx(plain * model.views[pupil].weights[0] / plain[0], rel=1e-4)

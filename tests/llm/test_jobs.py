@@ -2,8 +2,10 @@
 
 import hashlib
 import zlib
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import plain
@@ -131,9 +133,34 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder, tmp_path):
     assert by_id(corpus_pipeline.run(spark, folder)).keys() == kept[3].keys()
 
 
-@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values(), ids=dict(corpus_pipeline.STAGES))
-def test_a_stage_takes_odd_rows_and_no_rows(spark, folder, odd, nothing, stage):
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        # Null, blank and letterless texts.
+        ("language_id", [10, 11, 12, 15]),
+        # Texts of fewer than twenty words.
+        ("quality_rules", [*range(10, 19)]),
+        # Blank texts after the null one, two copies, a repeated row, and the copy of the text with id -5.
+        ("near_dedup", [11, 12, 23, 24, 22, 22]),
+        ("secret_scan", []),
+        ("packing", []),
+    ],
+)
+def test_a_stage_takes_odd_rows_and_no_rows(spark, folder, odd, nothing, name, dropped):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    # Each strange text declares a language of its own.
+    odd = odd.withColumn("lang", F.expr("IF(doc_id BETWEEN 10 AND 19, string(doc_id), lang)"))
     result = stage(spark, odd, folder)
-    assert result.columns == odd.columns or stage is corpus_pipeline.pack
-    assert {row["doc_id"] for row in rows_of(result)} <= {row[0] for row in odd_rows()}
+    assert result.columns == odd.columns or name == "packing"
+    kept = Counter(row["doc_id"] for row in rows_of(result) if name != "packing" or row["start"] == 0)
+    assert kept == Counter(row[0] for row in odd_rows()) - Counter(dropped)
     assert stage(spark, nothing, folder).count() == 0
+
+
+def test_missing_languages_are_filled_in_and_an_unlabelled_corpus_passes(spark, folder, corpus, corpus_rows):
+    def languages(declared: str) -> list[str | None]:
+        kept = corpus_pipeline.keep_known_languages(spark, corpus.withColumn("lang", F.expr(declared)), folder)
+        return [row["lang"] for row in rows_of(kept.where("doc_id % 5 > 0").orderBy("doc_id"))]
+
+    assert languages("IF(doc_id < 300, lang, NULL)") == [row[2] for row in corpus_rows if row[0] % 5]
+    assert languages("string(NULL)") == [None] * 480

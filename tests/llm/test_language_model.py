@@ -40,12 +40,13 @@ def test_the_factored_softmax_is_a_distribution():
     assert sum(chances) == pytest.approx(1)
 
 
-def test_the_words_of_shared_tokens_form_a_distribution_too():
+@pytest.mark.parametrize(("precision", "tolerance"), [(np.float64, 1e-6), (np.float32, 1e-4)])
+def test_the_words_of_shared_tokens_form_a_distribution_too(precision, tolerance):
     network, layer = random_network(5), WordLayer(np.array([0, 1, 2, 3, 3, 4, 4, 4]), np.arange(8), 3)
-    layer.vectors[:] = np.random.default_rng(1).normal(size=(8, 3))
+    layer.vectors = np.random.default_rng(1).normal(size=(8, 3)).astype(precision)
     pairs = itertools.product(range(8), repeat=2)
     chances = [np.exp(network.log_likelihoods(np.array([*pair, END]), np.array([2]), layer))[0] for pair in pairs]
-    assert sum(chances) == pytest.approx(1)
+    assert sum(chances) == pytest.approx(1, abs=tolerance)
 
 
 def test_the_state_is_carried_across_windows(monkeypatch):

@@ -1,4 +1,4 @@
-"""Web archives: exact round trips, and files written by hand. All pages are made up, and some are damaged on purpose."""
+"""Web archives: exact round trips, and files written by hand. All pages are made up, some damaged on purpose."""
 
 import base64
 import gzip
@@ -64,7 +64,8 @@ def test_any_bytes_come_back_from_segments_in_many_archives(spark, tmp_path):
     assert max(len(own) for origin, own in grouped(homes, lambda home: home[1]).items() if origin) > 5
     names = [fields["WARC-Record-ID"] for own in stored.values() for fields, _ in own]
     assert len(set(names)) == len(names)
-    found = warc.read_archives(spark, str(tmp_path / "crawl")).select("page", "url", "payload", "payload_digest", "fault")
+    records = warc.read_archives(spark, str(tmp_path / "crawl"))
+    found = records.select("page", "url", "payload", "payload_digest", "fault")
     assert {tuple(row.values()) for row in rows_of(found)} == {
         (str(n), f"http://a.example/{n}%20%0D%0AX:%20y", p, digest(p), None) for n, p in enumerate(payloads)
     }
@@ -130,12 +131,13 @@ def test_foreign_archives_are_reassembled_and_each_kind_of_damage_is_named(spark
     assert warc.list_captures(found).where("record_type = 'revisit'").first().fault == "missing_original"
 
 
-@pytest.mark.parametrize("body", [b"", b"3\r\nabc\r\n", b"-3\r\nabc\r\n0\r\n\r\n", b"F" * 16 + b"\r\nabc", b"3\r\nabcd\r\n"])
+@pytest.mark.parametrize("body", [b"", b"1\r\na\r\n", b"-1\r\na\r\n0\r\n\r\n", b"F" * 16 + b"\r\na", b"1\r\nab\r\n"])
 def test_broken_chunks_are_not_guessed_at(body):
     assert unchunk(body) is None
 
 
 def test_the_pages_of_a_dataset(sample_data):
     payloads = {page["page_id"]: page["html"].encode() for page in sample_data["pages"]}
-    found = {row["page_id"]: (row["payload_bytes"], row["payload_digest"]) for row in sample_data.run(jobs.archive_pages)}
+    listed = sample_data.run(jobs.archive_pages)
+    found = {row["page_id"]: (row["payload_bytes"], row["payload_digest"]) for row in listed}
     assert found == {page_id: (len(payload), digest(payload)) for page_id, payload in payloads.items()}

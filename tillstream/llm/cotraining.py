@@ -94,7 +94,8 @@ def describe(
 ) -> DataFrame:
     """The id and the two views of every row, in shared storage, so that the rounds never read a text again.
 
-    A null text is empty, a null origin is a value of its own, and other columns are ignored.
+    A null text is empty and a long one is read whole. A null origin is a value of its own, other
+    columns are ignored, and no rows give no rows.
     """
     for_texts(docs.sparkSession)
     measured = text_function(_measure, "content array<float>, layout array<float>", arrays.SLICE_BYTES // 2)(text_col)
@@ -149,6 +150,7 @@ def co_train(
     At most ``max_labelled`` labelled documents are used, chosen by hash, and a quarter of them only
     for calibration. In round r each view hands over up to r times ``per_round`` documents, split
     over the two classes like the labels, that it gives a probability of ``confidence`` or more.
+    Of equally confident documents, those with the smaller ids are handed over.
     Unless training sees both labels, every document scores the smoothed share of good labels.
     """
     sample = labelled_sample(described, labels, id_col, max_labelled, seed)

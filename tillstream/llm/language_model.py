@@ -107,7 +107,8 @@ def fit_language_model(
     own = listed["count"].to_numpy()[order]
     frequencies = np.concatenate([[ends, tokens - ends - own.sum()], own])
     network = Network(np.bincount(token_of, frequencies), width, classes, seed)
-    model = LanguageModel(counts, head, numbers, network, WordLayer(token_of, frequencies, width), tokens, distinct, ends)
+    layer = WordLayer(token_of, frequencies, width)
+    model = LanguageModel(counts, head, numbers, network, layer, tokens, distinct, ends)
 
     drawn = texts.select(F.lit(0).alias("key"), F.xxhash64(F.lit(seed), "text").alias("draw"), "text")
     warm_up = drawn.where(F.pmod("draw", F.lit(max(tokens, 1))) < warm_up_tokens).distinct()
@@ -116,7 +117,8 @@ def fit_language_model(
     shards = (dealt.counts.agg(F.max("key")).first()[0] or 0) + 1
     rounds = max(1, min(max_rounds, shards // _SHARDS_PER_ROUND))
     for number in range(rounds):
-        part = dealt.rows.where(F.col("key") % rounds == number).selectExpr(f"key div {rounds} AS key", "draw", "record.text")
+        part = dealt.rows.where(F.col("key") % rounds == number)
+        part = part.selectExpr(f"key div {rounds} AS key", "draw", "record.text")
         _train_round(part, -(-shards // rounds), model, streams=1024, window=window, rate=0.004, passes=1)
     return model
 
@@ -137,7 +139,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
         places = _places(words, head["word"])
         # Place -1, of a word beyond the head, finds the zero at the end.
         logs = np.append(np.log10(head["count"].to_numpy() + 1.0), 0.0)[places]
-        tokens, tail = _with_ends(numbers[places], counts), lists_of(words.filter(places < 0), run_sums(places < 0, counts))
+        tokens = _with_ends(numbers[places], counts)
+        tail = lists_of(words.filter(places < 0), run_sums(places < 0, counts))
         counted, rare = run_sums(logs, counts), run_sums(logs * (places >= predicted), counts)
         del words, places, logs
         return [
@@ -212,7 +215,7 @@ def _group_words(listed: pa.Table, subclasses: int) -> tuple[np.ndarray, np.ndar
     Tokens then take equal shares of the counts to the power 0.75, which leaves frequent words alone in theirs.
     """
     band = np.log2(np.arange(len(listed)) + 1).astype(int) // 3
-    order = pc.sort_indices(listed.append_column("band", pa.array(band)), [("band", "ascending"), ("word", "ascending")])
+    order = pc.sort_indices(listed.append_column("band", [band]), [("band", "ascending"), ("word", "ascending")])
     masses = listed["count"].take(order).to_numpy() ** 0.75
     shares = (np.cumsum(masses) - masses) / max(masses.sum(), 1)
     runs = np.unique((shares * subclasses).astype(int), return_inverse=True)[1]

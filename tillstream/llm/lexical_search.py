@@ -253,7 +253,7 @@ class _Page:
         return bounds.astype(np.int64) * _LEVEL
 
     def rescore_by_bound(self, block: _Block, best: np.ndarray) -> np.ndarray:
-        """Query, document and score of every pair that was rescored. All queries advance together, in doubling waves."""
+        """Query, document and score of every rescored pair. All queries advance together, in doubling waves."""
         bounds = self.bounds(block)
         query, document = np.nonzero(bounds >= _thresholds(best)[:, None])
         order = np.lexsort((-bounds[query, document], query))

@@ -102,7 +102,8 @@ def pack_documents(
     and the ``offset`` there; the sequence's ``context``, ``step_id`` and ``rank``; and ``ids`` as
     little-endian 32-bit numbers. Each group pads one sequence at most. A null text is just the end
     id, repeated rows and null ids are packed like any others, and other columns are ignored. The
-    result depends on the rows and the arguments, not on partitioning or retries.
+    result depends on the rows and the arguments, not on partitioning or retries. A text of any
+    length is encoded whole by one task, and no rows give no rows.
     """
     if not contexts or min(contexts) < 1 or ranks < 1:
         raise ValueError("contexts and ranks must be positive")

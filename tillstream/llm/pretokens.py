@@ -124,7 +124,8 @@ class Chunks(NamedTuple):
                 return _gather(own, entry, entry + np.diff(handover, append=len(data)))
             first = np.flatnonzero(in_step)
             last = np.append(first[1:], len(starts)) - 1
-            starts, ends, follows, grown, sources = starts[first], ends[last], follows[first], last > first, edges[first]
+            starts, ends, follows = starts[first], ends[last], follows[first]
+            grown, sources = last > first, edges[first]
             sources[grown] = len(own) + arrays.offsets_of((ends - starts)[grown])[:-1]
             again = Chunks(starts[grown], ends[grown], follows[grown]).marks(data)
             own = _gather(np.concatenate([own, again]), sources, sources + ends - starts)

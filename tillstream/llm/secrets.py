@@ -155,13 +155,15 @@ def fit_forest(
     At most ``max_findings`` are used, chosen by hash. Rows without a candidate or a verdict are
     left out. Unless both verdicts occur, there is nothing to learn.
     """
-    judged = findings.select(*_PARTS, F.col("is_secret").cast("double").alias("label")).dropna(subset=["candidate", "label"])
+    labelled = findings.select(*_PARTS, F.col("is_secret").cast("double").alias("label"))
+    judged = labelled.dropna(subset=["candidate", "label"])
     sample = materialize(judged.orderBy(F.xxhash64(F.lit(seed), *_PARTS), "label").limit(max_findings))
     examples = describe_findings(sample).select("label", "features").persist()
     try:
         if examples.agg(F.min("label") < F.max("label")).first()[0] is not True:
             return None
-        return RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed).fit(examples)
+        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed)
+        return forest.fit(examples)
     finally:
         examples.unpersist()
 

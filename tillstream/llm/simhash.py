@@ -68,7 +68,8 @@ def near_duplicate_groups(
 
     Fingerprints link if at most ``distance`` bits differ. Equal ones are indexed once, so a group
     of copies costs nothing extra. Null and blank texts have fingerprint 0 and link like any other.
-    Null ids name no component, repeated rows stay, and other columns are ignored.
+    Null ids name no component, repeated rows stay, and other columns are ignored. A text of any length
+    is hashed whole, and no rows give no rows.
     """
     prints = _prints(docs, F.col(id_col), text_col, shingle_words)
     groups = lookup(prints, _leaders(prints, distance, cell_size), ["fingerprint"], "inner")

@@ -82,7 +82,8 @@ def starter_findings(spark: SparkSession, rows_per_kind: int = 300, seed: int =
         draw.words("", 4), f"upper({draw.words('_', 3)})", f"{draw.words('/', 3)} || {draw.digits(1, 4)}"
     )
     sign = ["!", "#", ",", ";", "&", "@", "*", ".", "%"]
-    typed = f"concat({draw.mixed(3, 9)}, {draw.one_of(sign)}, {draw.mixed(1, 6)}, {draw.one_of(['', *sign])}, {draw.mixed(3, 9)})"
+    typed = "||".join([draw.mixed(3, 9), draw.one_of(sign), draw.mixed(1, 6), draw.one_of(["", *sign])])
+    typed += f"|| {draw.mixed(3, 9)}"
     phrase = f"lower(substring_index({draw.words(' ', 6, _EVERYDAY_WORDS)}, ' ', {draw.number(3, 6)}))"
     sentence = f"{draw.one_of(['Enter your ', 'must be a ', 'Invalid ', 'the ', 'is not the '])} || {phrase}"
     anywhere, any_path = _ASSIGNED + _PROSE, _LIVE_PATHS + _TEST_PATHS

@@ -87,7 +87,9 @@ class Path(NamedTuple):
     after: np.ndarray
 
 
-def backward_costs(codes: np.ndarray, lengths: np.ndarray, closing: np.ndarray, chunk_turns: int | None = None) -> Costs:
+def backward_costs(
+    codes: np.ndarray, lengths: np.ndarray, closing: np.ndarray, chunk_turns: int | None = None
+) -> Costs:
     """The costs of non-empty runs of ``codes`` that lie end to end, each with a ``closing`` vector.
 
     Every run is cut into chunks, by default about as many as each has turns, and all chunks are swept

@@ -143,7 +143,7 @@ def _cut(data: Column, size: int) -> Column:
 
 
 def _segments(rows: DataFrame, segment_bytes: int, chunk_bytes: int) -> DataFrame:
-    """One row per segment: its ``block`` and ``number``, and its record's ``total`` length, ``parts`` and ``digest``."""
+    """Each segment's ``block`` and ``number``, with its record's ``total`` length, ``parts`` and ``digest``."""
 
     def framed(piece: Column) -> Column:
         return F.concat(F.hex(F.length(piece)), F.lit("\r\n"), piece.cast("string"), F.lit("\r\n"))
@@ -242,7 +242,8 @@ def _reassembled(stored: DataFrame) -> DataFrame:
 def _decoded(records: DataFrame) -> DataFrame:
     def bodies(blocks: pa.Array, is_http: pa.Array) -> pa.Array:
         pairs = zip(blocks.to_pylist(), is_http.to_pylist())
-        return pa.array([warc_framing.http_content(block) if http and block else block for block, http in pairs], "binary")
+        contents = [warc_framing.http_content(block) if http and block else block for block, http in pairs]
+        return pa.array(contents, pa.binary())
 
     typed = records.withColumn("record_type", F.lower(_field("WARC-Type")))
     has_payload = F.isnull("fault") & ~F.col("record_type").eqNullSafe("revisit")

@@ -83,7 +83,7 @@ def http_content(message: bytes) -> bytes | None:
 
 
 def unchunk(body: bytes) -> bytes | None:
-    """The content of a body in chunked transfer coding, or None if it is broken. Extensions and trailers are skipped."""
+    """The content of a chunked body, or None if it is broken. Extensions and trailers are skipped."""
     pieces, position = [], 0
     while announced := _CHUNK_SIZE.match(body, position):
         start, size = announced.end(), int(announced[1], 16)
