@@ -126,11 +126,12 @@ def _code(fault: Column) -> Column:
 
 
 def _in_spans(rows: DataFrame, chunk_turns: int | None, span_turns: int, span_bytes: int) -> DataFrame:
-    """Add ``span``, whether the turn was ``seen`` in another place, and the ``context`` of a span that has neighbours."""
+    """Add ``span``, whether the turn was ``seen`` elsewhere, and the ``context`` of a span that has neighbours."""
     sizes = rows.groupBy("conversation").agg(F.count("*").alias("turns"), F.sum(text_bytes("text")).alias("bytes"))
     fitting = F.least(F.lit(span_turns), F.ceil(F.col("turns") * (span_bytes / (F.col("bytes") + 1))))
     oversized = materialize(sizes.where(F.col("turns") > fitting).select("conversation", fitting.alias("fitting")))
-    alone = {"span": F.lit(0).cast("long"), "seen": F.lit(False), "context": F.lit(None).cast(_CONTEXT)}
+    # Any number would do for a lone span. A constant is folded out of the windows' keys, which then shuffle anew.
+    alone = {"span": F.xxhash64("conversation"), "seen": F.lit(False), "context": F.lit(None).cast(_CONTEXT)}
     if oversized.isEmpty():
         return rows.withColumns(alone)
 
