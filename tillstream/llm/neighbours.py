@@ -1,16 +1,17 @@
 """Largest inner products by a block matrix join on 8-bit codes, with exact results.
 
-Queries and candidates are dealt into blocks, and each pair of blocks meets in one task. There
-the product of the codes gives every inner product to within a proven error. A candidate whose
-upper bound lies below the k-th best lower bound cannot win; the few others are recomputed from
-the original vectors. Heaps merge the winners of all tiles.
+Queries and candidates are dealt into blocks, and each pair of blocks meets in one task, which
+holds the queries and lets the candidates stream past in tiles. The product of the codes gives every
+inner product to within a proven error. A candidate whose upper bound lies below the k-th best lower
+bound cannot win; the few others are recomputed from the original vectors. Heaps merge the winners
+of all tiles. Long candidates come first, and a query is done once the rest is too short to win.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
-from itertools import groupby, islice
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -25,7 +26,10 @@ from tillstream.llm.arrays import offsets_of
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 4096
 # Products of two codes stay below 2^14, so single precision adds this many of them exactly.
 _EXACT_TERMS = 1024
+_STREAMED_BLOCKS = 4
 _BEST = pa.schema({"query_id": pa.int64(), "ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
+# A place in a ranking. An empty one has an infinite negated score.
+_ENTRY = np.dtype([("negated", np.float64), ("id", np.int64)])
 _BEST_DDL = "query_id long, ids array<long>, scores array<double>"
 
 
@@ -41,15 +45,15 @@ class Quantized(NamedTuple):
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray) -> Quantized:
-        peak = np.abs(vectors).max(1, keepdims=True)
+        peak = np.abs(vectors).max(1, keepdims=True).astype(np.float64)
         steps = vectors / peak * 127
         codes, scale = np.rint(steps), peak[:, 0] / 127
         length, error = (np.linalg.norm(part, axis=1) * scale for part in (steps, steps - codes))
         # The margin covers rounding in double precision.
         return cls(ids, vectors, codes.astype(np.int8), scale, length, error + 1e-9 * length)
 
-    def tiles(self, size: int) -> Iterator[Quantized]:
-        return (Quantized(*(part[at : at + size] for part in self)) for at in range(0, len(self.ids), size))
+    def take(self, rows: np.ndarray) -> Quantized:
+        return Quantized(*(part[rows] for part in self))
 
 
 def product_bounds(queries: Quantized, candidates: Quantized) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +75,7 @@ def nearest_neighbours(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     *,
-    block_values: int = 1 << 21,
+    block_values: int = 1 << 24,
 ) -> DataFrame:
     """Each query's ``k`` candidates of largest inner product: ``query_id``, ``rank`` from 1, the id and ``score``.
 
@@ -80,13 +84,17 @@ def nearest_neighbours(
     count as padded with zeros. Rows that share an id count once, with their best product. Other
     columns are ignored, and an empty side gives no rows.
 
-    :param block_values: about how many components a block holds. Each side is shuffled once per
-        block of the other, so make it as large as a task's memory allows.
+    :param block_values: about how many components of queries a task holds, at five to nine bytes each.
+        The candidates are shuffled once per such block, so make it as large as a task's memory allows.
     """
     sides = [_usable(rows, id_col, vector_col) for rows in (queries, candidates)]
     sizes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in sides]
     width = max(longest or 1 for _, longest in sizes)
-    across, down = (max(1, -(-count * width // block_values)) for count, _ in sizes)
+    (asked, _), (offered, _) = sizes
+    across = max(1, -(-asked * (width + 4 * k) // block_values))
+    # Candidates take no memory, so they are divided only to keep all cores busy and each task's sort small.
+    idle = -(-queries.sparkSession.sparkContext.defaultParallelism // across)
+    down = max(1, min(idle, offered // _TILE_CANDIDATES), -(-offered * width // (_STREAMED_BLOCKS * block_values)))
 
     def own_block(blocks: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
@@ -94,12 +102,17 @@ def nearest_neighbours(
     def every_block(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _search_blocks(_quantize(left, width), _quantize(right, width), k)
-
-    left = sides[0].select("id", "vector", own_block(across).alias("across"), every_block(down).alias("down"))
-    right = sides[1].select("id", "vector", every_block(across).alias("across"), own_block(down).alias("down"))
-    found = left.groupBy("across", "down").cogroup(right.groupBy("across", "down")).applyInArrow(search, _BEST_DDL)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(_runs(batches), lambda run: run["pair"][0].as_py()):
+            yield from _search_blocks(runs, width, k)
+
+    # A query has no length here, which sorts it ahead of all candidates.
+    length = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
+    left = sides[0].select("*", own_block(across).alias("across"), every_block(down).alias("down"))
+    right = sides[1].withColumns({"length": length, "across": every_block(across), "down": own_block(down)})
+    paired = left.unionByName(right, allowMissingColumns=True).withColumn("pair", F.expr(f"across * {down} + down"))
+    in_order = paired.repartitionById(across * down, "pair").sortWithinPartitions("pair", F.desc_nulls_first("length"))
+    found = in_order.select("pair", F.isnull("length").alias("is_query"), "id", "vector").mapInArrow(search, _BEST_DDL)
     by_query = found.repartition("query_id").sortWithinPartitions("query_id")
     best = by_query.mapInArrow(lambda batches: _merge_blocks(batches, k), _BEST_DDL)
     ranked = best.select("query_id", F.posexplode(F.arrays_zip("ids", "scores")))
@@ -114,11 +127,19 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return vectors.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
 
 
-def _quantize(block: pa.Table, width: int) -> Quantized:
-    lengths = pc.list_value_length(block["vector"]).to_numpy()
-    vectors = np.zeros((len(block), width))
-    vectors[np.arange(width) < lengths[:, None]] = pc.list_flatten(block["vector"]).to_numpy()
-    return Quantized.of(block["id"].to_numpy(), vectors)
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut wherever the pair of blocks or the side changes."""
+    for batch in batches:
+        kinds = 2 * batch["pair"].to_numpy().astype(np.int64) + batch["is_query"].to_numpy(zero_copy_only=False)
+        yield from (batch[first:end] for first, end in pairwise(np.flatnonzero(np.diff(kinds, prepend=-1, append=-1))))
+
+
+def _tiles(run: pa.RecordBatch, size: int, width: int) -> Iterator[Quantized]:
+    for tile in (run[first : first + size] for first in range(0, len(run), size)):
+        values = pc.list_flatten(tile["vector"]).to_numpy()
+        vectors = np.zeros((len(tile), width), values.dtype)
+        vectors[np.arange(width) < pc.list_value_length(tile["vector"]).to_numpy()[:, None]] = values
+        yield Quantized.of(tile["id"].to_numpy().copy(), vectors)
 
 
 def _merge(rankings: list[list[tuple[float, int]]], k: int) -> list[tuple[float, int]]:
@@ -127,26 +148,35 @@ def _merge(rankings: list[list[tuple[float, int]]], k: int) -> list[tuple[float,
     return list(islice((entry for entry in heapq.merge(*rankings) if not (entry[1] in seen or seen.add(entry[1]))), k))
 
 
-def _search_blocks(queries: Quantized, candidates: Quantized, k: int) -> pa.Table:
-    # Repeats of an id must not fill the k places that set the threshold.
-    first_of_id = np.zeros(len(candidates.ids), bool)
-    first_of_id[np.unique(candidates.ids, return_index=True)[1]] = True
-    rankings = []
-    for asking in queries.tiles(_TILE_QUERIES):
-        best = [[] for _ in asking.ids]
-        for number, offered in enumerate(candidates.tiles(_TILE_CANDIDATES)):
-            counted = first_of_id[number * _TILE_CANDIDATES :][:_TILE_CANDIDATES]
-            floor = np.array([-ranking[-1][0] if len(ranking) == k else -np.inf for ranking in best])
-            for row, ranking in _search_tile(asking, offered, counted, floor, k):
-                best[row] = _merge([best[row], ranking], k)
-        rankings += best
-    return _table(queries.ids.tolist(), rankings)
+def _search_blocks(runs: Iterable[pa.RecordBatch], width: int, k: int) -> Iterator[pa.RecordBatch]:
+    """The rankings of a block of queries, which comes first, among the candidates that follow."""
+    held = []
+    for run in runs:
+        if run["is_query"][0].as_py():
+            for asking in _tiles(run, _TILE_QUERIES, width):
+                held.append((asking, np.full((len(asking.ids), k), np.array((np.inf, 0), _ENTRY))))
+            continue
+        for offered in _tiles(run, _TILE_CANDIDATES, width):
+            # Repeats of an id must not fill the k places that set the threshold.
+            counted = np.zeros(len(offered.ids), bool)
+            counted[np.unique(offered.ids, return_index=True)[1]] = True
+            longest = (offered.length + offered.error).max()
+            for asking, best in held:
+                floor = -best["negated"][:, -1]
+                hopeful = np.flatnonzero(~((asking.length + asking.error) * longest < floor))
+                for row, ranking in _search_tile(asking.take(hopeful), offered, counted, floor[hopeful], k):
+                    merged = _merge([best[hopeful[row]].tolist(), ranking], k)
+                    best[hopeful[row], : len(merged)] = merged
+    for asking, best in held:
+        yield from _table(asking.ids.tolist(), [own[own["negated"] != np.inf].tolist() for own in best]).to_batches()
 
 
 def _search_tile(
     queries: Quantized, candidates: Quantized, counted: np.ndarray, floor: np.ndarray, k: int
 ) -> Iterator[tuple[int, list]]:
     """For each query with survivors, its row and their exact ranking. ``floor`` is the score to reach."""
+    if not len(floor):
+        return
     lower, upper = product_bounds(queries, candidates)
     others = queries.ids[:, None] != candidates.ids
     if len(candidates.ids) >= k:
@@ -155,7 +185,7 @@ def _search_tile(
     # Component by component, so that equal vectors get equal scores wherever they stand.
     scores = np.zeros(len(rows))
     for left, right in zip(queries.vectors.T, candidates.vectors.T):
-        scores += left[rows] * right[columns]
+        scores += left[rows].astype(np.float64) * right[columns]
     ids, edges = candidates.ids[columns], offsets_of(np.bincount(rows, minlength=len(queries.ids)))
     for row in np.flatnonzero(np.diff(edges)):
         own = slice(edges[row], edges[row + 1])
