@@ -273,18 +273,18 @@ def _exponentials_of(weights: np.ndarray) -> Callable[[slice, np.ndarray], np.nd
     """The function ``exp(weights[rows] @ hidden.T)``.
 
     Where NumPy has no vector code for it, ``exp`` takes most of a softmax's time. In single precision,
-    e^x is therefore (1 + t + t²/2)^256 with t = x/256, which is nine squarings and good to about five digits.
+    e^x is therefore (1 + t + t²/2)^512 with t = x/512, which is ten squarings and good to about five digits.
     """
     if weights.dtype != np.float32:
         return lambda rows, hidden: np.exp(weights[rows] @ hidden.T)
-    scaled = weights * np.float32(0.5**0.5 / 256)
+    scaled = weights * np.float32(0.5**0.5 / 512)
     scaled[:, -1] += np.float32(0.5**0.5)
 
     def exponentials(rows: slice, hidden: np.ndarray) -> np.ndarray:
         powers = scaled[rows] @ hidden.T
         np.square(powers, out=powers)
         powers += 0.5
-        for _ in range(8):
+        for _ in range(9):
             np.square(powers, out=powers)
         return powers
 
