@@ -4,7 +4,7 @@ import re
 
 from tests import plain
 from tests.plain import SEVEN, SIX, TABLE_TYPES, pick, position
-from tests.support import assert_same_rows, grouped, rows_of
+from tests.support import assert_same_rows, grouped, rows_of, without
 from tillstream.plans import letters
 from tillstream.sources.tables import KeyedTable
 from tillstream.sources.topics import FolderTopics
@@ -75,7 +75,8 @@ def test_a_second_replay_sends_nothing_and_the_rest_stay_unchanged(spark, awkwar
 
     stay = [place(row) for row in outcomes if row["outcome"] != "replayed"]
     kept = rows_of(topics.read("validation_errors", "dlq_application_errors"))
-    assert_same_rows(kept, (letter for letter in awkward_data["dead_letters"] if place(letter) in stay))
+    expected = (letter for letter in awkward_data["dead_letters"] if place(letter) in stay)
+    assert_same_rows(without(kept, "msg_order"), expected)
 
 
 def test_retry_sink_rejects(data):

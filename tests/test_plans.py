@@ -14,10 +14,11 @@ from tillstream.model import ALERT, RAW_SUBJECT
 from tillstream.operators.joins import last_per_key
 from tillstream.operators.ordered import Ordered, total
 from tillstream.plans import patterns, reports, upkeep
-from tillstream.sources.dataset import read_registry
+from tillstream.sources.dataset import read_registry, stream_table
 from tillstream.sources.scratch import materialize
 from tillstream.sources.tables import KeyedTable
 from tillstream.streaming import alerting, casework, ingest, scoring
+from tillstream.streaming.runner import Schedule, start
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -26,6 +27,10 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def last_scan(query) -> str:
+    return query._jsq.streamingQuery().lastExecution().sparkPlan().collectLeaves().last().metadata().toString()
+
+
 @pytest.mark.parametrize(
     ("table", "route", "python_steps"),
     [
@@ -96,7 +101,7 @@ def test_committed_positions_reach_the_scan(spark, awkward_data):
     assert "Join" not in plan and "GreaterThanOrEqual(msg_offset,77)" in plan
 
 
-def test_resuming_a_folder_topic_skips_read_deliveries_and_filters_the_rest_at_the_scan(spark, topics):
+def test_resuming_a_folder_topic_skips_read_deliveries_and_filters_the_rest_at_the_scan(spark, topics, tmp_path):
     messages = spark.sql("SELECT 't' AS topic, 0 AS msg_partition, id AS msg_offset FROM range(0, 50000, 1, 1)")
     positions = spark.sql("VALUES ('t', 0L, 99990L) AS t(topic, msg_partition, next_offset)")
     topics.publish(messages, "read")
@@ -111,6 +116,11 @@ def test_resuming_a_folder_topic_skips_read_deliveries_and_filters_the_rest_at_t
     result, most = measured(resumed)
     assert result == (15, sum(range(99_990, 100_005))) and most["scan"] <= 20_000
 
+    counts, schedule = [], Schedule(str(tmp_path / "checkpoint"))
+    query = start(topics.stream("t", positions), lambda batch, _: counts.append(batch.count()), schedule)
+    query.awaitTermination()
+    assert counts == [15] and "GreaterThanOrEqual(msg_offset,49990)" in last_scan(query)
+
 
 def test_a_small_upsert_does_not_shuffle_the_stored_rows(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
@@ -120,3 +130,10 @@ def test_a_small_upsert_does_not_shuffle_the_stored_rows(spark, tmp_path):
     assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
     scans = re.findall(r"-snapshot-.*\n(?:Pushed.*\n)?ReadSchema: (.*)", plan_of(table.read(), "formatted"))
     assert sum("value" in columns for columns in scans) == 1
+
+
+def test_a_micro_batch_is_published_in_one_job(spark, awkward_data, topics, tmp_path):
+    frames = stream_table(spark, str(awkward_data.folder), "raw_transactions")
+    query = start(frames, topics.publish, Schedule(str(tmp_path / "checkpoint")))
+    query.awaitTermination()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 1

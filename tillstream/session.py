@@ -27,6 +27,9 @@ SPLIT_GROUPS_ABOVE = "spark.tillstream.splitGroupsAbove"
 MAX_BATCH_BYTES = "spark.tillstream.maxBatchBytes"
 BUCKET_BYTES = "spark.tillstream.bucketBytes"
 
+# The property of its thread in which Spark names the stream whose micro-batch is being written.
+STREAM_ID = "sql.streaming.queryId"
+
 _BATCH_BYTES_PER_CORE = 128 << 20
 
 

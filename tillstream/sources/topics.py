@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 from itertools import count
 from typing import NamedTuple, Protocol
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.messages import arrival_order, make_headers
 from tillstream.model import HEADERS, MESSAGE, ORDER, ORDERED_MESSAGE, conform
-from tillstream.session import batch_limit, configure
+from tillstream.session import STREAM_ID, batch_limit, configure
 from tillstream.sources.commits import few_positions, is_ahead, unread
 from tillstream.sources.files import DELIVERY, Location, unique_name
 
@@ -27,6 +27,12 @@ SOURCE_OFFSET_HEADER = "tillstream.source.offset"
 _KAFKA_BATCH_MESSAGES = 10_000_000
 # A resumed read scans this many differently raised groups of deliveries apart, each with a filter of its own.
 _SEPARATE_SCANS = 8
+_BOUNDS = (
+    "min(msg_offset) AS lowest",
+    "max(msg_offset) AS highest",
+    "max(msg_partition) AS last_partition",
+    f"max({ORDER}.epoch) AS last_epoch",
+)
 
 
 class Topics(Protocol):
@@ -138,20 +144,23 @@ class FolderTopics:
             messages = messages.withColumns({"msg_partition": F.spark_partition_id(), "msg_offset": in_task})
         if "msg_time" not in messages.columns:
             messages = messages.withColumn("msg_time", F.current_timestamp())
-        messages, seen = conform(messages, ORDERED_MESSAGE), Observation()
-        bounds = {
-            "lowest": F.min("msg_offset"),
-            "highest": F.max("msg_offset"),
-            "last_partition": F.max("msg_partition"),
-            "last_epoch": F.max(f"{ORDER}.epoch"),
-        }
-
-        def label(topic: Location) -> str:
-            sent = _Delivery(name, **{field: value or 0 for field, value in seen.get.items()})
-            return str(_place(sent, stream and stream[1], list(map(_Delivery.parse, topic.children()))))
-
-        observed = messages.observe(seen, *(bound.alias(field) for field, bound in bounds.items()))
-        self.root.deliver(name, observed, ["topic"], label)
+        messages, seen = conform(messages, ORDERED_MESSAGE), None
+        # A micro-batch is measured while it is written. That is kept to the stream's own session, because
+        # Spark 4.1 cannot serialize a session that has observed, and MLlib models hold on to theirs.
+        if messages.sparkSession is not self.spark and self.spark.sparkContext.getLocalProperty(STREAM_ID):
+            seen = Observation()
+            messages = messages.observe(seen, *map(F.expr, _BOUNDS))
+
+        @cache
+        def as_sent(written: Location) -> _Delivery:
+            reader = self.spark.read.schema(ORDERED_MESSAGE)
+            bounds = seen.get if seen else reader.parquet(written.path).selectExpr(*_BOUNDS).first().asDict()
+            return _Delivery(name, **{field: value or 0 for field, value in bounds.items()})
+
+        def label(written: Location, topic: Location) -> str:
+            return str(_place(as_sent(written), stream and stream[1], list(map(_Delivery.parse, topic.children()))))
+
+        self.root.deliver(name, messages, ["topic"], label)
 
     def _messages(self, stored: DataFrame, topic: str, after: DataFrame | None, is_raised: bool) -> DataFrame:
         stored = stored.withColumns({"topic": F.lit(topic), "file": F.col("_metadata.file_path")})

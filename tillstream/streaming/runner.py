@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.session import configure
+from tillstream.session import STREAM_ID, configure
 from tillstream.sources.files import Location
 from tillstream.sources.scratch import scratch_scope
 
@@ -37,7 +37,7 @@ def start(stream: DataFrame, write: BatchWriter, schedule: Schedule, mode: str =
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            write(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
+            write(batch, f"{context.getLocalProperty(STREAM_ID)}-{batch_id}")
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     return (
