@@ -32,9 +32,9 @@ _LARGEST_SCORE = 64
 class Network:
     """P(token | state) = P(class | state) * P(token | class, state), after Mikolov et al. (2011).
 
-    ``counts`` are the corpus counts of the tokens. They decide the
-    classes, which are runs with equal shares of the square roots of the counts, and the first output
-    biases, so that the untrained network is the unigram model. ``weights`` is one flat vector.
+    ``counts`` are the corpus counts of the tokens. They decide the classes, which are runs with equal
+    shares of the square roots of the counts, and the first output biases, so that the untrained
+    network is the unigram model. ``weights`` is one flat vector.
     """
 
     def __init__(self, counts: np.ndarray, width: int, classes: int, seed: int):
