@@ -112,7 +112,7 @@ def find_stale_alerts(
     messages: DataFrame, versions: Sequence[RegisteredSchema], threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
     """Transactions whose last sound frame raises no alert although an earlier one did."""
-    sent = F.struct("msg_offset", "msg_partition", "amount", "msg_time")
+    sent = F.struct(arrival_order(messages).alias("arrival"), "amount", "msg_time")
     transactions = (
         decode_frames(messages, versions)
         .where(F.isnull("fault"))

@@ -219,7 +219,10 @@ class Constraints:
             patterns = {name: rf"(?i)(?<!\w){re.escape(quoted(name)[1:-1])}(?!\w)" for name in self.columns}
             return [name for name, pattern in patterns.items() if re.search(pattern, clause)]
 
-        return [_Rule(name, mentioned(clause), f"NOT ({clause})") for name, clause in self.database.checks(self.table)]
+        # Some catalogs also list NOT NULL as a check, and do not quote the column there.
+        required = {f"{name} IS NOT NULL" for name, column in self.columns.items() if not column.nullable}
+        checks = ((name, clause) for name, clause in self.database.checks(self.table) if clause not in required)
+        return [_Rule(name, mentioned(clause), f"NOT ({clause})") for name, clause in checks]
 
     def _foreign_keys(self) -> list[_Rule]:
         """Those into other tables. One into the table itself may be met by the batch, and is left to the write."""

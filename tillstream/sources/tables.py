@@ -157,9 +157,11 @@ class KeyedTable:
         return StructType([*self._columns(self._commits()), *self.sparse.fields()])
 
     def takes_column(self, name: str, others: Collection[str]) -> bool:
+        """Files take a column of any name."""
         return True
 
     def is_too_long(self, text: Column) -> Column:
+        """Files take a text of any length."""
         return F.lit(False)
 
     def forget_if_dropped(self) -> None:
@@ -219,9 +221,9 @@ class KeyedTable:
         :param delivery: names this write; a second write under the same name is ignored.
         :param columns: the columns to store, by default all but ``order``, or an expression for each name.
             Others keep their value.
-        :param order: integer columns. The highest wins, also against earlier ordered
-            upserts, so batch boundaries and replays make no difference. Without ``order`` the
-            keys must be distinct, and the rows beat whatever is stored.
+        :param order: integer columns. The highest wins, also against earlier ordered upserts, so batch
+            boundaries and replays make no difference. Without ``order`` the keys must be distinct,
+            and the rows beat whatever is stored.
         :param sets: for columns that only some rows set, the condition under which a row does.
         :param deleted: the condition under which a row removes its key instead.
         :param skip_refused: matters only to a database, since files refuse no row.
