@@ -12,7 +12,7 @@ from tests.llm.conftest import odd_rows
 from tests.support import assert_same_rows, rows_of, without
 from tillstream.llm import recurrent
 from tillstream.llm.language_model import fit_language_model, score_documents
-from tillstream.llm.recurrent import END, RARE, Network, WordLayer
+from tillstream.llm.recurrent import END, RARE, Contexts, Network, WordLayers, log_likelihoods
 
 
 def random_network(tokens: int = 9) -> Network:
@@ -21,40 +21,50 @@ def random_network(tokens: int = 9) -> Network:
     return network
 
 
+def random_layers(network: Network, token_of: np.ndarray, scale: float = 1.0, precision: type = np.float64):
+    layers = WordLayers(token_of, network.class_of, Contexts(len(token_of), network.width))
+    layers.outputs = [np.random.default_rng(1).normal(0, scale, own.shape).astype(precision) for own in layers.outputs]
+    return layers
+
+
 def test_the_gradient_is_that_of_the_log_likelihood():
     network, tokens = random_network(), np.array([3, 8, 1, END, 2, 7, 7, 5, END])
+    layers = random_layers(network, np.arange(9), scale=0)
     gradient, _ = network.gradient(np.roll(tokens, 1)[:, None], tokens[:, None], np.zeros((3, 1)))
     for place, slope in enumerate(gradient):
         losses = []
         for change in 1e-5, -2e-5, 1e-5:
             network.weights[place] += change
-            losses.append(-network.log_likelihoods(tokens, np.array([4, 5])).sum() / len(tokens))
+            losses.append(-log_likelihoods(network, layers, tokens, np.array([4, 5])).sum() / len(tokens))
         assert slope == pytest.approx((losses[0] - losses[1]) / 2e-5, abs=1e-6)
 
 
-def test_the_factored_softmax_is_a_distribution():
+@pytest.mark.parametrize(("precision", "tolerance"), [(np.float64, 1e-6), (np.float32, 1e-4)])
+def test_the_factored_softmax_is_a_distribution(precision, tolerance):
     network = random_network()
-    tokens = np.array([[*pair, END] for pair in itertools.product(range(9), repeat=2)])
-    # Scoring only the first two tokens of each gives all continuations of length two.
-    chances = [np.exp(network.log_likelihoods(row, np.array([2])))[0] for row in tokens]
-    assert sum(chances) == pytest.approx(1)
+    layers = random_layers(network, np.array([*range(7), 7, 7, 8, 8, 8]), precision=precision)
+    words = np.array([[*pair, END] for pair in itertools.product(range(12), repeat=2)])
+    # Scoring only the first two words of each gives all continuations of length two.
+    chances = [np.exp(log_likelihoods(network, layers, row, np.array([2])))[0] for row in words]
+    assert sum(chances) == pytest.approx(1, abs=tolerance)
 
 
-@pytest.mark.parametrize(("precision", "tolerance"), [(np.float64, 1e-6), (np.float32, 1e-4)])
-def test_the_words_of_shared_tokens_form_a_distribution_too(precision, tolerance):
-    network, layer = random_network(5), WordLayer(np.array([0, 1, 2, 3, 3, 4, 4, 4]), np.arange(8), 3)
-    layer.vectors = np.random.default_rng(1).normal(size=(8, 3)).astype(precision)
-    pairs = itertools.product(range(8), repeat=2)
-    chances = [np.exp(network.log_likelihoods(np.array([*pair, END]), np.array([2]), layer))[0] for pair in pairs]
-    assert sum(chances) == pytest.approx(1, abs=tolerance)
+def test_the_word_layers_recover_the_odds_of_words_that_follow_different_states():
+    chance, contexts = np.random.default_rng(2), Contexts(4, 3)
+    words = chance.choice([2, 3], 200_000, p=[0.25, 0.75])
+    contexts.add(chance.normal(np.outer(words == 3, [1, 0, -0.5])), words)
+    rows = WordLayers(np.array([0, 1, 2, 2]), np.arange(3), contexts).outputs[1]
+    assert rows[3] - rows[2] == pytest.approx([1, 0, -0.5, math.log(3) - 0.625], abs=0.25)
 
 
 def test_the_state_is_carried_across_windows(monkeypatch):
     network, lengths = random_network(), np.array([40, 1, 7, 40])
+    layers = random_layers(network, np.arange(9))
     tokens = np.concatenate([[*np.random.default_rng(n).integers(1, 9, n - 1), END] for n in lengths]).astype(int)
-    at_once = network.log_likelihoods(tokens, lengths)
-    monkeypatch.setattr(recurrent, "_WINDOW_TOKENS", 1)
-    assert network.log_likelihoods(tokens, lengths) == pytest.approx(at_once)
+    at_once = log_likelihoods(network, layers, tokens, lengths)
+    for name in "_WINDOW_TOKENS", "_LOT_TOKENS", "_PRODUCT_ROWS":
+        monkeypatch.setattr(recurrent, name, 1)
+    assert log_likelihoods(network, layers, tokens, lengths) == pytest.approx(at_once)
     assert at_once[0] == pytest.approx(at_once[3])
 
 
@@ -95,23 +105,26 @@ def test_held_out_texts_are_likelier_than_under_word_counts(corpus):
 def stepwise_score(model, counts: Counter, text: str) -> float:
     """The log10 probability of a text, one word and one vector at a time."""
 
-    def chance(matrix: np.ndarray, bias: np.ndarray, rivals: np.ndarray, own: int) -> float:
-        odds = np.exp(matrix @ state + bias[:, 0])
+    def chance(rows: np.ndarray, rivals: np.ndarray, own: int) -> float:
+        odds = np.exp(rows @ [*state, 1])
         return odds[own] / odds[rivals].sum()
 
-    network, layer, w = model.network, model.layer, model.network.named(model.network.weights)
+    def squashed(values: np.ndarray) -> np.ndarray:
+        return values / (1 + abs(values))
+
+    network, layer, w = model.network, model.layers, model.network.named(model.network.weights)
     numbers = dict(zip(model.head["word"].to_pylist(), model.numbers)) | {None: END}
     rare_total = 1 + sum(count + 1 for word, count in counts.items() if numbers.get(word, RARE) == RARE)
     state, token, score = np.zeros(network.width), END, 0.0
     for word in [*plain.lower_words(text), None]:
-        fed, held = np.split(w.input @ w.embedding[token] + w.gate_bias[:, 0], 3), np.split(w.recurrent @ state, 3)
-        update, reset = (1 / (1 + np.exp(-fed[gate] - held[gate])) for gate in (0, 1))
-        state = update * state + (1 - update) * np.tanh(fed[2] + reset * held[2])
+        fed, held = np.split(w.input[token], 3), np.split(w.recurrent @ state, 3)
+        update, reset = ((1 + squashed(2 * (fed[gate] + held[gate]))) / 2 for gate in (0, 1))
+        state = update * state + (1 - update) * squashed(fed[2] + reset * held[2])
         token = layer.token_of[number := numbers.get(word, RARE)]
         score += math.log10(
-            chance(w.class_output, w.class_bias, slice(None), network.class_of[token])
-            * chance(w.token_output, w.token_bias, network.class_of == network.class_of[token], token)
-            * chance(layer.vectors, layer.bias, layer.token_of == token, number)
+            chance(w.output, slice(None), network.class_of[token])
+            * chance(layer.outputs[0], network.class_of == network.class_of[token], token)
+            * chance(layer.outputs[1], layer.token_of == token, number)
             * ((counts[word] + 1) / rare_total if number == RARE else 1)
         )
     return score
@@ -120,8 +133,9 @@ def stepwise_score(model, counts: Counter, text: str) -> float:
 def test_scores_are_those_of_a_stepwise_network_however_the_rows_are_partitioned(corpus, corpus_rows):
     sizes = {"subclasses": 200, "warm_up_tokens": 20_000, "shard_bytes": 22_000}
     one, many = (fit_language_model(rows, **sizes) for rows in (corpus.coalesce(1), corpus.repartition(8)))
-    assert (one.network.weights == many.network.weights).all() and (one.layer.vectors == many.layer.vectors).all()
-    assert one.layer.vectors.std() > 0.01
+    assert (one.network.weights == many.network.weights).all()
+    assert all(map(np.array_equal, one.layers.outputs, many.layers.outputs))
+    assert one.layers.outputs[1][:, :-1].std() > 0.01
     counts = Counter(word for _, text, *_ in corpus_rows for word in plain.lower_words(text))
     for row in rows_of(score_documents(corpus.where("doc_id < 30"), many)):
         assert row["score"] == pytest.approx(stepwise_score(one, counts, corpus_rows[row["doc_id"]][1]), rel=1e-5)

@@ -13,6 +13,7 @@ import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import lists_of, offsets_of, run_sums, split_words, text_slices
 from tillstream.llm.frames import for_texts, text_function
-from tillstream.llm.recurrent import END, RARE, Adam, Network, WordLayer, train
+from tillstream.llm.recurrent import END, RARE, Adam, Contexts, Network, WordLayers, log_likelihoods, train
 from tillstream.llm.scatter import scatter
 from tillstream.operators.joins import lookup
 from tillstream.sources.scratch import materialize
@@ -31,8 +32,9 @@ from tillstream.sources.scratch import materialize
 _END_WORD = ""
 # Longer words never enter the head, which bounds its size in bytes.
 _HEAD_WORD_BYTES = 64
-# Changes of weights travel in blocks, as 16-bit multiples of a step. Whole numbers add up alike in any order.
-_WEIGHT_BLOCK, _WEIGHT_STEP = 1 << 16, 2.0**-11
+# What a task has learned travels in blocks of rows, as 16-bit multiples of a step, which add up alike in any order.
+_BLOCK_ROWS, _STEP = 4096, 2.0**-11
+_BLOCK = "first long, counts binary, steps binary"
 _LEAST_SHARDS, _SHARDS_PER_ROUND = 8, 12
 _TEXT_BATCH_BYTES = 16 << 20
 
@@ -41,14 +43,14 @@ _TEXT_BATCH_BYTES = 16 << 20
 class LanguageModel:
     """``counts`` has every training ``word`` and its ``count``; ``head`` has the most frequent, in falling order.
 
-    ``numbers`` has the layer's number for each word of the head, and then that for any other word.
+    ``numbers`` has the network's number for each word of the head, and then that for any other word.
     """
 
     counts: DataFrame
     head: pa.Table
     numbers: np.ndarray
     network: Network
-    layer: WordLayer
+    layers: WordLayers
     tokens: int
     distinct: int
     texts: int
@@ -86,6 +88,7 @@ def fit_language_model(
     One task first trains on distinct texts of about ``warm_up_tokens`` tokens. All rows are then dealt
     into shards by a hash. In each of up to ``max_rounds`` rounds, a share of the shards is trained on
     side by side, each in the order of that hash, and the results are averaged by their number of tokens.
+    The softmaxes within the classes are fitted last, to the states of all shards.
     A null text is empty, other columns are ignored, and no rows give a model that knows no word.
 
     :param width: the size of the word vectors and of the state.
@@ -96,8 +99,8 @@ def fit_language_model(
     """
     for_texts(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    partial = texts.select("text").mapInArrow(_count_words, "word string, count long")
-    counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    tallies = texts.select("text").mapInArrow(_count_words, "word string, count long")
+    counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")))
     head, tokens, distinct, ends = _summarize(counts, max(head_words, max_words), max_words)
 
     listed = head[:max_words].filter(pc.field("count") >= min_count)
@@ -107,20 +110,20 @@ def fit_language_model(
     own = listed["count"].to_numpy()[order]
     frequencies = np.concatenate([[ends, tokens - ends - own.sum()], own])
     network = Network(np.bincount(token_of, frequencies), width, classes, seed)
-    layer = WordLayer(token_of, frequencies, width)
-    model = LanguageModel(counts, head, numbers, network, layer, tokens, distinct, ends)
+    train_round = partial(_train_round, network, token_of, numbers, listed["word"].combine_chunks(), window=window)
 
     drawn = texts.select(F.lit(0).alias("key"), F.xxhash64(F.lit(seed), "text").alias("draw"), "text")
     warm_up = drawn.where(F.pmod("draw", F.lit(max(tokens, 1))) < warm_up_tokens).distinct()
-    _train_round(warm_up, 1, model, streams=64, window=window, rate=0.01, passes=2)
+    train_round(warm_up, 1, streams=64, rate=0.02, passes=2)
     dealt = scatter(texts, "id", "text", seed=seed, bucket_bytes=shard_bytes, row_bytes=16, least=_LEAST_SHARDS)
     shards = (dealt.counts.agg(F.max("key")).first()[0] or 0) + 1
-    rounds = max(1, min(max_rounds, shards // _SHARDS_PER_ROUND))
+    rounds, contexts = max(1, min(max_rounds, shards // _SHARDS_PER_ROUND)), Contexts(len(token_of), width)
     for number in range(rounds):
         part = dealt.rows.where(F.col("key") % rounds == number)
         part = part.selectExpr(f"key div {rounds} AS key", "draw", "record.text")
-        _train_round(part, -(-shards // rounds), model, streams=1024, window=window, rate=0.004, passes=1)
-    return model
+        contexts.merge(train_round(part, -(-shards // rounds), streams=1000, rate=0.004 / (number + 1), passes=1))
+    layers = WordLayers(token_of, network.class_of, contexts)
+    return LanguageModel(counts, head, numbers, network, layers, tokens, distinct, ends)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -131,7 +134,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
     A null or blank text is just its end token, a text of any length is read whole, and no rows give no rows.
     """
     for_texts(docs.sparkSession)
-    head, numbers, network, layer, ends = model.head, model.numbers, model.network, model.layer, model.texts
+    head, numbers, network, layers, ends = model.head, model.numbers, model.network, model.layers, model.texts
     predicted = len(model.listed)
 
     def read(texts: pa.Array) -> list:
@@ -147,7 +150,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
             counts + 1,
             run_sums(tokens == RARE, counts + 1),
             counted + math.log10(ends + 1),
-            rare + network.log_likelihoods(tokens, counts + 1, layer) / math.log(10),
+            rare + log_likelihoods(network, layers, tokens, counts + 1) / math.log(10),
             tail,
         ]
 
@@ -219,7 +222,7 @@ def _group_words(listed: pa.Table, subclasses: int) -> tuple[np.ndarray, np.ndar
     masses = listed["count"].take(order).to_numpy() ** 0.75
     shares = (np.cumsum(masses) - masses) / max(masses.sum(), 1)
     runs = np.unique((shares * subclasses).astype(int), return_inverse=True)[1]
-    return order.to_numpy(), np.concatenate([[END, RARE], runs + 2])
+    return order.to_numpy(), np.concatenate([[END, RARE], runs + 2]).astype(np.uint16)
 
 
 def _with_ends(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -231,41 +234,64 @@ def _places(words: pa.Array, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _train_round(
-    rows: DataFrame, shards: int, model: LanguageModel, *, streams: int, window: int, rate: float, passes: int
-) -> None:
-    """Train a copy of the model on the ``text`` of each ``key``, and move the model by their mean change."""
-    start, numbers = (model.network, model.layer), model.numbers
-    known = pa.concat_arrays(model.head["word"][: len(model.listed)].chunks or [pa.array([], pa.string())])
+    start: Network,
+    token_of: np.ndarray,
+    numbers: np.ndarray,
+    known: pa.Array,
+    rows: DataFrame,
+    shards: int,
+    *,
+    streams: int,
+    window: int,
+    rate: float,
+    passes: int,
+) -> Contexts:
+    """Train a copy of the network on the ``text`` of each ``key``, and move the network by their mean change."""
+    width, weight_rows = start.width, -(-len(start.weights) // start.width)
 
     def numbers_of(texts: pa.Array) -> np.ndarray:
         words, counts = _words(texts)
         return _with_ends(numbers[_places(words, known)], counts)
 
     def run(shard: pa.Table) -> pa.Table:
-        words = np.concatenate([numbers_of(part) for part in text_slices(shard.sort_by("draw")["text"])])
-        network, layer = copy.deepcopy(start)
+        words = np.concatenate([numbers_of(part) for part in text_slices(shard.sort_by("draw")["text"], 8 << 20)])
+        network = copy.deepcopy(start)
         optimizer = Adam(network.weights, rate)
         for _ in range(passes):
-            train(network, layer, optimizer, words, streams, window)
-        changes = (network.weights - start[0].weights, (layer.vectors - start[1].vectors).ravel())
-        steps = np.concatenate([np.rint(own / _WEIGHT_STEP).clip(-32767, 32767).astype("<i2") for own in changes])
-        firsts = range(0, len(steps), _WEIGHT_BLOCK)
-        blocks = [steps[first : first + _WEIGHT_BLOCK].tobytes() for first in firsts]
-        return pa.table({"first": firsts, "tokens": [len(words)] * len(firsts), "steps": blocks})
-
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, totals = {}, {}
-        for batch in batches:
-            for first, tokens, steps in zip(*batch.to_pydict().values()):
-                sums[first] = sums.get(first, 0) + np.frombuffer(steps, "<i2") * np.int64(tokens)
-                totals[first] = totals.get(first, 0) + tokens
-        for first, total in totals.items():
-            yield pa.record_batch({"first": [first], "steps": [np.rint(sums[first] / total).astype("<i2").tobytes()]})
+            seen = train(network, optimizer, words, token_of, streams, window)
+        change, total = np.resize(network.weights - start.weights, (weight_rows, width)), seen.counts.sum()
+        seen.sums /= np.maximum(seen.counts, 1)[:, None]
+        means = np.vstack([seen.sums, seen.products / total, change], dtype=np.float32)
+        return _in_blocks(means, np.append(seen.counts, [total] * (width + weight_rows)))
 
     keyed = rows.withColumn("key", F.col("key").cast("int")).repartitionById(shards, "key")
-    trained = keyed.groupBy("key").applyInArrow(run, "first long, tokens long, steps binary")
-    means = sorted(trained.repartition("first").mapInArrow(average, "first long, steps binary").collect())
-    if means:
-        change = np.frombuffer(b"".join(steps for _, steps in means), "<i2") * np.float32(_WEIGHT_STEP)
-        model.network.weights += change[: len(model.network.weights)]
-        model.layer.vectors += change[len(model.network.weights) :].reshape(model.layer.vectors.shape)
+    blocks = keyed.groupBy("key").applyInArrow(run, _BLOCK).repartition("first").mapInArrow(_average, _BLOCK).collect()
+    contexts = Contexts(len(token_of), width)
+    if blocks:
+        _, counts, steps = zip(*sorted(blocks))
+        counts, steps = np.frombuffer(b"".join(counts), "<i8"), np.frombuffer(b"".join(steps), "<i2").reshape(-1, width)
+        means, products, change = np.split(steps * np.float32(_STEP), [len(token_of), len(token_of) + width])
+        contexts.counts += counts[: len(means)]
+        contexts.sums += means * contexts.counts[:, None]
+        contexts.products += products * counts[-1]
+        start.weights += change.ravel()[: len(start.weights)]
+    return contexts
+
+
+def _in_blocks(means: np.ndarray, counts: np.ndarray) -> pa.Table:
+    steps, firsts = np.rint(means / _STEP).clip(-32767, 32767).astype("<i2"), range(0, len(means), _BLOCK_ROWS)
+    parts = ([own[first : first + _BLOCK_ROWS].tobytes() for first in firsts] for own in (counts.astype("<i8"), steps))
+    return pa.table([firsts, *parts], ["first", "counts", "steps"])
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of each row of each block over all shards, weighted by its counts."""
+    sums, totals = {}, {}
+    for batch in batches:
+        for first, counts, steps in zip(*batch.to_pydict().values()):
+            counts = np.frombuffer(counts, "<i8")[:, None]
+            sums[first] = sums.get(first, 0) + np.frombuffer(steps, "<i2").reshape(len(counts), -1) * counts
+            totals[first] = totals.get(first, 0) + counts
+    for first, counts in totals.items():
+        steps = np.rint(sums[first] / np.maximum(counts, 1)).astype("<i2")
+        yield pa.record_batch({"first": [first], "counts": [counts.tobytes()], "steps": [steps.tobytes()]})

@@ -1,17 +1,18 @@
-"""A gated recurrent network over token numbers, with a class-factored softmax, in NumPy.
+"""A gated recurrent network with a class-factored softmax, in NumPy.
 
 A word's probability is that of its class, times that of its token within the class, times that of
 the word within the token. A frequent word is a token of its own; others share one with similar words.
+:class:`Network` has the recurrence and the first factor, and learns by truncated backpropagation.
+:class:`WordLayers` has the other two, which are fitted to the states that the network went through.
 
 Activations are laid out as ``[step, feature, stream]``, so that each step is a few contiguous
-matrix operations over many texts at once.
+matrix operations over many texts at once. Every output row ends with its bias.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from types import SimpleNamespace
-from typing import NamedTuple
 
 import numpy as np
 
@@ -23,18 +24,18 @@ END = 0
 RARE = 1
 
 _WINDOW_TOKENS = 16384
-# The words of this many steps are handled together, so that each token gets a matrix product worth making.
-_LOT_TOKENS = 1 << 18
+# So many steps are sorted by token at once that each token gets a product worth making. A product stays in cache.
+_LOT_TOKENS, _PRODUCT_ROWS = 1 << 18, 2048
 # States lie between -1 and 1, and output weights are kept so small that a score stays below this and cannot overflow.
-_LARGEST_SCORE = 64
+_LARGEST_SCORE = 40
 
 
 class Network:
-    """P(token | state) = P(class | state) * P(token | class, state), after Mikolov et al. (2011).
+    """The recurrence, and P(class | state), after Mikolov et al. (2011).
 
     ``counts`` are the corpus counts of the tokens. They decide the classes, which are runs with equal
     shares of the square roots of the counts, and the first output biases, so that the untrained
-    network is the unigram model. ``weights`` is one flat vector.
+    network is the unigram model. ``weights`` is one flat vector. Gates squash by x / (1 + |x|).
     """
 
     def __init__(self, counts: np.ndarray, width: int, classes: int, seed: int):
@@ -42,102 +43,73 @@ class Network:
         roots = np.sqrt(counts[2:])
         bins = ((np.cumsum(roots) - roots) / max(roots.sum(), 1) * (classes - 2)).astype(int)
         _, starts, class_of = np.unique(np.concatenate([[-2, -1], bins]), return_index=True, return_inverse=True)
-        self.width, self.class_of, self.bounds = width, class_of.astype(np.uint16), np.append(starts, len(counts))
+        self.width, self.class_of = width, class_of.astype(np.uint16)
+        # A token's row of the input holds what it adds to the update gates, the reset gates and the proposal.
         self.shapes = {
-            "embedding": (len(counts), width),
-            "input": (3 * width, width),
+            "input": (len(counts), 3 * width),
             "recurrent": (3 * width, width),
-            "gate_bias": (3 * width, 1),
-            "class_output": (len(starts), width),
-            "class_bias": (len(starts), 1),
-            "token_output": (len(counts), width),
-            "token_bias": (len(counts), 1),
+            "output": (len(starts), width + 1),
         }
         self.weights = np.zeros(sum(rows * columns for rows, columns in self.shapes.values()), np.float32)
         random, named = np.random.default_rng(seed), self.named(self.weights)
-        for matrix, scale in (named.embedding, 0.3), (named.input, width**-0.5), (named.recurrent, 0.5 * width**-0.5):
+        for matrix, scale in (named.input, 0.3), (named.recurrent, 0.5 * width**-0.5), (named.output, 0.01):
             matrix[:] = random.normal(0, scale, matrix.shape)
-        for matrix in named.class_output, named.token_output:
-            matrix[:] = random.normal(0, 0.01, matrix.shape)
+        named.output[:, -1] = np.log(np.add.reduceat(counts, starts) / counts.sum() * len(starts))
         # The update gates start out remembering for anything from a few tokens to a few dozen.
-        named.gate_bias[:width, 0] = np.linspace(0, 3, width)
-        class_counts = np.add.reduceat(counts, starts)
-        named.class_bias[:, 0] = np.log(class_counts / counts.sum())
-        named.token_bias[:, 0] = np.log(counts / class_counts[class_of])
+        named.input[:, :width] += np.linspace(0, 3, width) ** 2
 
     def named(self, flat: np.ndarray) -> SimpleNamespace:
         """The matrices of a weight or gradient vector, as views."""
         parts = np.split(flat, np.cumsum([rows * columns for rows, columns in self.shapes.values()])[:-1])
         return SimpleNamespace(**{name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), parts)})
 
-    def log_likelihoods(self, words: np.ndarray, lengths: np.ndarray, layer: WordLayer | None = None) -> np.ndarray:
-        """The natural log probability of each text; ``words`` holds them end to end, each closed by END.
-
-        Without a ``layer``, every word is a token.
-        """
-        totals = np.zeros(len(lengths))
-        layer = layer or WordLayer(np.arange(len(self.class_of)), np.ones(len(self.class_of)), self.width)
-
-        def windows() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for texts, logs, states, at in self._read(layer.token_of[words], lengths):
-                totals[texts] += logs
-                yield states, at
-
-        for hidden, at in layer.lots(windows(), words):
-            texts = np.searchsorted(offsets_of(lengths), at, "right") - 1
-            totals += np.bincount(texts, layer.predict(hidden, words[at]).logs, len(lengths))
-        return totals
-
-    def _read(self, tokens: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each window: its texts, their tokens' log probability, the states, and their positions or -1.
+    def read(self, tokens: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each window's states, and the position that each predicts or -1. Texts lie end to end, each closed by END.
 
         The texts run side by side, longest first, and each window starts from the state in which
         the last one ended. Windows grow longer as texts finish.
         """
         order = np.argsort(-lengths, kind="stable")
-        starts, lengths = offsets_of(lengths)[order], lengths[order]
-        named = self.named(self.weights)
+        starts, lengths, named = offsets_of(lengths)[order], lengths[order], self.named(self.weights)
         state, done = np.zeros((self.width, len(order)), self.weights.dtype), 0
         while running := int(np.count_nonzero(lengths > done)):
             steps = np.arange(done, min(done + max(4, _WINDOW_TOKENS // running), lengths[0]))[:, None]
             at = np.minimum(starts[:running] + steps, len(tokens) - 1)
             # Position -1 wraps round to the last END, so the first text starts like all others.
             states = self._forward(named, tokens[at - 1], state[:, :running]).states
-            logs = self._predict(named, states, tokens[at])[0].reshape(at.shape)
-            inside = steps < lengths[:running]
-            yield order[:running], np.where(inside, logs, 0).sum(0, dtype=np.float64), states, np.where(inside, at, -1)
+            yield states, np.where(steps < lengths[:running], at, -1)
             state, done = states[-1], done + len(steps)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of a window's mean loss, truncated at its start, and the state after each step."""
+        """The gradient of a window's mean loss on the classes, truncated at its start, and each step's state."""
         flat, width = np.zeros_like(self.weights), self.width
         named, slope = self.named(self.weights), self.named(flat)
-        trace = self._forward(named, inputs, state)
-        from_output = self._predict(named, trace.states, targets, slope)[1]
-        to_gates, from_later = np.empty_like(trace.gates), 0
+        trace, classes = self._forward(named, inputs, state), self.class_of[targets]
+        exponentials, hidden = _exponentials_of(named.output), np.ones((width + 1, state.shape[1]), flat.dtype)
+        to_gates, from_later, streams = np.empty_like(trace.gates), 0, np.arange(state.shape[1])
         for step in reversed(range(len(inputs))):
+            hidden[:-1] = trace.states[step]
+            errors = exponentials(slice(None), hidden.T)
+            errors *= 1 / errors.sum(0)
+            errors[classes[step], streams] -= 1
+            slope.output += errors @ hidden.T
             (update, reset, proposal), before = trace.gates[step].reshape(3, width, -1), trace.before[step]
-            to_state, to_gate = from_output[step] + from_later, to_gates[step]
+            to_state, to_gate = named.output[:, :-1].T @ errors + from_later, to_gates[step]
             to_kept = to_state * update
-            to_new = to_state - to_kept
-            to_proposal = to_new * (1 - proposal * proposal)
-            to_gate[:width] = to_new * update * (before - proposal)
-            to_gate[2 * width :] = to_proposal * reset
-            to_gate[width : 2 * width] = to_gate[2 * width :] * trace.recalled[step] * (1 - reset)
+            to_proposal = (to_state - to_kept) * np.square(1 - np.abs(proposal))
+            np.multiply(to_state, before - proposal, out=to_gate[:width])
+            np.multiply(to_proposal, trace.recalled[step], out=to_gate[width : 2 * width])
+            to_gate[: 2 * width] *= np.square(1 - np.abs(2 * trace.gates[step, : 2 * width] - 1))
+            np.multiply(to_proposal, reset, out=to_gate[2 * width :])
             from_later = (to_kept + named.recurrent.T @ to_gate) * trace.carry[step]
             slope.recurrent += to_gate @ before.T
             to_gate[2 * width :] = to_proposal
-        slope.input += (to_gates @ trace.embedded).sum(0)
-        slope.gate_bias += to_gates.sum(0).sum(1, keepdims=True)
-        to_embedded, fed = named.input.T @ to_gates, inputs.ravel().astype(np.intp)
-        for feature in range(width):
-            slope.embedding[:, feature] = np.bincount(fed, to_embedded[:, feature].ravel(), len(self.class_of))
+        fed = inputs.ravel().astype(np.intp)
+        slope.input.T[:] = [np.bincount(fed, to_gates[:, gate].ravel(), len(slope.input)) for gate in range(3 * width)]
         return flat / np.float32(inputs.size), trace.states
 
     def _forward(self, named: SimpleNamespace, inputs: np.ndarray, state: np.ndarray) -> SimpleNamespace:
-        width, embedded = self.width, named.embedding.take(inputs, 0)
-        gates = named.input @ embedded.transpose(0, 2, 1)
-        gates += named.gate_bias
+        width, gates = self.width, named.input.take(inputs, 0).transpose(0, 2, 1).copy()
         carry = (inputs != END).astype(gates.dtype)
         before, states, recalled = *np.empty((2, len(inputs), *state.shape), gates.dtype), []
         for step, gate in enumerate(gates):
@@ -145,135 +117,112 @@ class Network:
             mixed = named.recurrent @ previous
             switches, proposal = gate[: 2 * width], gate[2 * width :]
             switches += mixed[: 2 * width]
-            # The logistic function by way of tanh, which cannot overflow.
-            switches *= 0.5
-            np.tanh(switches, out=switches)
-            switches *= 0.5
+            switches /= 1 + np.abs(switches + switches)
             switches += 0.5
             recalled.append(mixed[2 * width :])
             proposal += switches[width:] * recalled[-1]
-            np.tanh(proposal, out=proposal)
+            proposal /= 1 + np.abs(proposal)
             state = np.add(proposal, switches[:width] * (previous - proposal), out=states[step])
-        return SimpleNamespace(
-            embedded=embedded, gates=gates, carry=carry, before=before, states=states, recalled=recalled
-        )
-
-    def _predict(
-        self, named: SimpleNamespace, states: np.ndarray, targets: np.ndarray, slope: SimpleNamespace | None = None
-    ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The log probability of each target; with ``slope``, instead the gradients of the summed loss."""
-        hidden, targets = _with_ones(states.transpose(0, 2, 1)).reshape(-1, self.width + 1), targets.ravel()
-        layers = [
-            ("class", self.class_of[targets], np.zeros(len(self.bounds) - 1, np.uint16)),
-            ("token", targets, self.class_of),
-        ]
-        logs, back = 0, 0
-        for name, chosen, group_of in layers:
-            weights = np.hstack([getattr(named, f"{name}_output"), getattr(named, f"{name}_bias")])
-            outcome = _softmax(hidden, chosen, weights, group_of, slope is not None, slope is not None)
-            logs = logs + outcome.logs
-            if slope is not None:
-                back = back + outcome.to_hidden
-                getattr(slope, f"{name}_output")[:], getattr(slope, f"{name}_bias")[:] = np.hsplit(outcome.slope, [-1])
-        if slope is None:
-            return logs, None
-        return logs, np.ascontiguousarray(back.reshape(len(states), -1, self.width).transpose(0, 2, 1))
-
-
-class WordLayer:
-    """P(word | token, state): a softmax over the words that share a token, each with a vector of its own.
-
-    Words are numbered so that ``token_of`` never falls. The biases are their shares of the ``counts``.
-    The layer learns from the network's states and sends no gradient back into them. That lets it
-    gather many windows and visit each token once for all of them, whatever the size of the vocabulary.
+        return SimpleNamespace(gates=gates, carry=carry, before=before, states=states, recalled=recalled)
+
+
+class Contexts:
+    """The states that came before each word: their ``counts`` and ``sums``, and the sum of all their outer products."""
+
+    def __init__(self, words: int, width: int):
+        self.counts, self.sums = np.zeros(words, np.int64), np.zeros((words, width))
+        self.products = np.zeros((width, width))
+
+    def add(self, hidden: np.ndarray, words: np.ndarray) -> None:
+        """``hidden`` has a row for each of the ``words``."""
+        words, width = words.astype(np.intp), hidden.shape[1]
+        cells = words[:, None] * width + np.arange(width)
+        np.add.at(self.counts, words, 1)
+        np.add.at(self.sums.reshape(-1), cells.ravel(), hidden.astype(np.float64).ravel())
+        self.products += hidden.T @ hidden
+
+    def merge(self, other: Contexts) -> None:
+        self.counts += other.counts
+        self.sums += other.sums
+        self.products += other.products
+
+
+class WordLayers:
+    """P(token | class, state) and P(word | token, state), as softmaxes with a row for every token and every word.
+
+    Words are numbered so that ``token_of`` never falls. The rows are those of a linear discriminant:
+    they follow in closed form from the mean state before each word. Those means add up over any number
+    of tasks, so even a word that each task meets only once is learned from all its occurrences.
     """
 
-    # The curvature that stands in for what is not known of a word, so that one sighting moves it little.
-    PRIOR = 4.0
-
-    def __init__(self, token_of: np.ndarray, counts: np.ndarray, width: int):
-        self.token_of, self.bounds = token_of.astype(np.uint16), offsets_of(np.bincount(token_of))
-        self.is_shared = np.diff(self.bounds)[token_of] > 1
-        self.bias = np.log((counts + 1) / np.bincount(token_of, counts + 1)[token_of]).astype(np.float32)[:, None]
-        self.vectors = np.zeros((len(token_of), width), np.float32)
-
-    def lots(
-        self, windows: Iterable[tuple[np.ndarray, np.ndarray]], words: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The states and positions of those ``words`` of many windows that are not alone in their token."""
-        held, steps = [], 0
-        for states, at in windows:
-            shared = self.is_shared[words[at]]
-            held.append((_with_ones(states.transpose(0, 2, 1)[shared]), at[shared]))
-            if (steps := steps + len(held[-1][1])) >= _LOT_TOKENS:
-                lot, held, steps = tuple(map(np.concatenate, zip(*held))), [], 0
-                yield lot
-        if steps:
-            yield tuple(map(np.concatenate, zip(*held)))
-
-    def predict(self, hidden: np.ndarray, words: np.ndarray, learning: bool = False) -> _Outcome:
-        return _softmax(hidden, words, np.hstack([self.vectors, self.bias]), self.token_of, learning, False)
-
-    def learn(self, hidden: np.ndarray, words: np.ndarray) -> None:
-        """One damped Newton step. A word's curvature is taken as its count times the second moments of the states."""
-        slope, surplus = np.hsplit(self.predict(hidden, words, learning=True).slope, [-1])
-        counts = np.bincount(words, minlength=len(slope)).astype(np.float32)[:, None] + np.maximum(surplus, 0)
-        moments, axes = np.linalg.eigh((hidden.T @ hidden)[:-1, :-1] / len(hidden))
-        slope = slope @ axes
-        slope /= 2 * counts * moments + self.PRIOR
-        self.vectors -= slope @ axes.T
-        _restrain(self.vectors)
-
-
-def _restrain(*outputs: np.ndarray) -> None:
-    for matrix in outputs:
-        np.clip(matrix, -_LARGEST_SCORE / matrix.shape[1], _LARGEST_SCORE / matrix.shape[1], out=matrix)
-
-
-class _Outcome(NamedTuple):
-    """The log probability of each target, or when learning the summed loss's gradients by weights and by states."""
-
-    logs: np.ndarray | int
-    slope: np.ndarray | None
-    to_hidden: np.ndarray | None
-
-
-def _with_ones(states: np.ndarray) -> np.ndarray:
-    """States with a last component of 1, which meets the biases."""
-    return np.concatenate([states, np.ones((*states.shape[:-1], 1), states.dtype)], -1)
-
-
-def _softmax(
-    hidden: np.ndarray, targets: np.ndarray, weights: np.ndarray, group_of: np.ndarray, learning: bool, backwards: bool
-) -> _Outcome:
-    """A softmax for each target over the run of ``weights`` that shares its group. Each group is one product."""
-    groups = group_of[targets]
-    order, edges = np.argsort(groups, kind="stable"), offsets_of(np.bincount(groups)).tolist()
-    hidden, targets, bounds = hidden.take(order, 0), targets[order], offsets_of(np.bincount(group_of)).tolist()
-    totals, slope = np.empty(len(order), weights.dtype), np.zeros_like(weights) if learning else None
-    to_hidden, places = np.empty_like(hidden[:, 1:]) if backwards else None, np.arange(len(order))
-    exponentials = _exponentials_of(weights)
-    for first, last, low, high in zip(edges, edges[1:], bounds, bounds[1:]):
-        if last > first:
-            rows = slice(first, last)
-            odds = exponentials(slice(low, high), hidden[rows])
-            odds.sum(0, out=totals[rows])
-            if learning:
-                odds[targets[rows] - low, places[: last - first]] -= totals[rows]
-                np.matmul(odds, hidden[rows] / totals[rows, None], out=slope[low:high])
-            if backwards:
-                np.matmul(odds.T, weights[low:high, :-1], out=to_hidden[rows])
-    places[order] = places.copy()
-    if learning:
-        return _Outcome(0, slope, (to_hidden / totals[:, None]).take(places, 0) if backwards else None)
-    return _Outcome((np.einsum("ij,ij->i", weights.take(targets, 0), hidden) - np.log(totals))[places], None, None)
+    # A mean is drawn towards that of its group by this many sightings, and variances are raised by this much.
+    PRIOR, RIDGE = 16.0, 0.03
+
+    def __init__(self, token_of: np.ndarray, class_of: np.ndarray, contexts: Contexts):
+        total = max(contexts.counts.sum(), 1)
+        mean = contexts.sums.sum(0) / total
+        precision = np.linalg.inv(contexts.products / total - np.outer(mean, mean) + self.RIDGE * np.eye(len(mean)))
+        self.token_of, self.outputs = token_of.astype(np.uint16), []
+        counts, sums = contexts.counts + 1.0, contexts.sums + mean
+        for group_of in token_of, class_of:
+            sizes = np.bincount(group_of)
+            group_counts, group_sums = (np.add.reduceat(own, offsets_of(sizes)[:-1]) for own in (counts, sums))
+            centre = (group_sums / group_counts[:, None]).astype(np.float32)[group_of]
+            apart = np.divide(sums, counts[:, None], dtype=np.float32) - centre
+            apart *= (counts / (counts + self.PRIOR))[:, None]
+            rows = _restrained(apart @ precision.astype(np.float32))
+            bias = np.log(counts / (group_counts / sizes)[group_of]) - np.einsum("ij,ij->i", rows, centre + apart / 2)
+            self.outputs.insert(0, np.column_stack([rows, bias]).astype(np.float32))
+            counts, sums = group_counts, group_sums
+
+
+def log_likelihoods(network: Network, layers: WordLayers, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The natural log probability of each text; ``words`` holds them end to end, each closed by END."""
+    outputs = [network.named(network.weights).output, *layers.outputs]
+    groups = [np.zeros(len(outputs[0]), np.uint16), network.class_of, layers.token_of]
+    factors = [(_exponentials_of(rows), offsets_of(np.bincount(own)).tolist()) for rows, own in zip(outputs, groups)]
+    upper = outputs[0][network.class_of] + outputs[1]
+    tokens, logs = layers.token_of[words], np.zeros(len(words) + 1, network.weights.dtype)
+    for hidden, at in _lots(network.read(tokens, lengths)):
+        order = np.argsort(tokens[at], kind="stable")
+        hidden, at = hidden.take(order, 0), at[order]
+        own = tokens[at]
+        scores = np.einsum("ij,ij->i", upper.take(own, 0) + outputs[2].take(words[at], 0), hidden)
+        for (exponentials, bounds), group in zip(factors, (np.zeros_like(own), network.class_of[own], own)):
+            edges, totals = offsets_of(np.bincount(group)).tolist(), np.empty_like(scores)
+            for first, last, low, high in zip(edges, edges[1:], bounds, bounds[1:]):
+                for start in range(first, last, _PRODUCT_ROWS):
+                    rows = slice(start, min(start + _PRODUCT_ROWS, last))
+                    exponentials(slice(low, high), hidden[rows]).sum(0, out=totals[rows])
+            scores -= np.log(totals)
+        logs[at] = scores
+    return np.add.reduceat(logs[: lengths.sum()], offsets_of(lengths)[:-1], dtype=np.float64)
+
+
+def _lots(windows: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The states of many windows as rows that end with a 1 for the biases, and their positions."""
+    held, steps = [], 0
+    for states, at in windows:
+        rows = np.ones((*at.shape, states.shape[1] + 1), states.dtype)
+        rows[:, :, :-1] = states.transpose(0, 2, 1)
+        held.append((rows.reshape(at.size, -1), at.ravel()))
+        if (steps := steps + at.size) >= _LOT_TOKENS:
+            lot, held, steps = tuple(map(np.concatenate, zip(*held))), [], 0
+            yield lot
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _restrained(rows: np.ndarray) -> np.ndarray:
+    return np.clip(rows, -_LARGEST_SCORE / rows.shape[1], _LARGEST_SCORE / rows.shape[1], out=rows)
 
 
 def _exponentials_of(weights: np.ndarray) -> Callable[[slice, np.ndarray], np.ndarray]:
     """The function ``exp(weights[rows] @ hidden.T)``.
 
     Where NumPy has no vector code for it, ``exp`` takes most of a softmax's time. In single precision,
-    e^x is therefore (1 + t + t²/2)^512 with t = x/512, which is ten squarings and good to about five digits.
+    e^x is therefore (1 + t + t²/2)^512 with t = x/512, which is ten squarings. Biases are set so that
+    scores lie around zero, where that is good to about five digits.
     """
     if weights.dtype != np.float32:
         return lambda rows, hidden: np.exp(weights[rows] @ hidden.T)
@@ -282,10 +231,10 @@ def _exponentials_of(weights: np.ndarray) -> Callable[[slice, np.ndarray], np.nd
 
     def exponentials(rows: slice, hidden: np.ndarray) -> np.ndarray:
         powers = scaled[rows] @ hidden.T
-        np.square(powers, out=powers)
+        np.square(powers, powers)
         powers += 0.5
         for _ in range(9):
-            np.square(powers, out=powers)
+            np.square(powers, powers)
         return powers
 
     return exponentials
@@ -306,23 +255,22 @@ class Adam:
         self.weights -= rate * self.mean / (np.sqrt(self.square) + 1e-5)
 
 
-def train(network: Network, layer: WordLayer, optimizer: Adam, words: np.ndarray, streams: int, window: int) -> None:
+def train(
+    network: Network, optimizer: Adam, words: np.ndarray, token_of: np.ndarray, streams: int, window: int
+) -> Contexts:
     """One pass of truncated backpropagation: the state crosses from window to window, the gradient does not.
 
     The words are read as a ring, from ``streams`` evenly spaced places at once.
     """
-    tokens, streams = layer.token_of[words], max(1, min(streams, len(words) // (4 * window)))
-    length, named = -(-len(words) // streams), network.named(network.weights)
-
-    def windows() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        starts, state = np.arange(streams) * length, np.zeros((network.width, streams), np.float32)
-        for done in range(0, length, window):
-            at = (starts + np.arange(done, min(done + window, length))[:, None]) % len(words)
-            gradient, states = network.gradient(tokens[at - 1], tokens[at], state)
-            optimizer.descend(gradient / max(1.0, float(np.sqrt(np.square(gradient).sum()))))
-            _restrain(named.class_output, named.token_output)
-            state = states[-1]
-            yield states, at
-
-    for hidden, at in layer.lots(windows(), words):
-        layer.learn(hidden, words[at])
+    tokens, streams = token_of[words], max(1, min(streams, len(words) // (4 * window)))
+    length, output = -(-len(words) // streams), network.named(network.weights).output
+    starts, state = np.arange(streams) * length, np.zeros((network.width, streams), np.float32)
+    contexts = Contexts(len(token_of), network.width)
+    for done in range(0, length, window):
+        at = (starts + np.arange(done, min(done + window, length))[:, None]) % len(words)
+        gradient, states = network.gradient(tokens[at - 1], tokens[at], state)
+        optimizer.descend(gradient / max(1.0, float(np.sqrt(np.square(gradient).sum()))))
+        _restrained(output[:, :-1])
+        contexts.add(states.transpose(0, 2, 1).reshape(-1, network.width), words[at].ravel())
+        state = states[-1]
+    return contexts
