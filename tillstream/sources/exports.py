@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.common import named
 from tillstream.functions.json_values import json_object
 from tillstream.functions.messages import make_headers, message
 from tillstream.operators import envelopes
@@ -26,7 +27,7 @@ def row_messages(
 ) -> DataFrame:
     """Each row as a JSON object, or ``enveloped`` with its schema for the loader, keyed by its first column."""
     value = envelopes.wrap(rows.schema) if enveloped else json_object("*")
-    made = message(topic, rows.columns[0], value, make_headers(headers) if headers else None)
+    made = message(topic, named(rows.columns[0]), value, make_headers(headers) if headers else None)
     return rows.select(F.inline(F.array(made)))
 
 
