@@ -16,6 +16,7 @@ from tillstream.sources.dataset import FolderDatabase
 from tillstream.sources.jdbc import JdbcTable
 from tillstream.sources.tables import KeyedTable
 from tillstream.sources.topics import FolderTopics
+from tillstream.streaming import loading
 from tillstream.streaming.moving import mirror, sync_table
 
 # Each column's type, and its value in two rows. A third row is all null.
@@ -68,25 +69,21 @@ def test_a_database_is_mirrored_from_the_command_line(spark, database, tmp_path)
     assert_equal_tables(KeyedTable(spark, f"{tmp_path}/ledger", ["_id"]).read(), ledger(spark, 0, 1, 2))
 
 
-@pytest.mark.parametrize("stop_at", [1, 2], ids=["before_the_digests", "before_the_read_position"])
-def test_a_mirror_that_stops_midway_loses_and_repeats_nothing(spark, topics, tmp_path, stop_at):
-    class StoppingTopics(FolderTopics):
-        calls = 0
+@pytest.mark.parametrize("step", [(FolderTopics, "publish"), (loading, "load_envelopes")], ids=lambda step: step[1])
+def test_a_mirror_that_stops_after_a_step_loses_and_repeats_nothing(spark, topics, tmp_path, monkeypatch, step):
+    def do_and_stop(*arguments, original=getattr(*step), **options):
+        original(*arguments, **options)
+        raise ConnectionError("stopped")
 
-        def publish(self, messages, delivery=None):
-            super().publish(messages, delivery)
-            self.calls += 1
-            if self.calls == stop_at:
-                raise ConnectionError("stopped")
-
-    def run(through, *numbers: int) -> None:
+    def run(*numbers: int) -> None:
         ledger(spark, *numbers).write.parquet(f"{tmp_path}/source/ledger.parquet", mode="overwrite")
-        mirror(FolderDatabase(spark, f"{tmp_path}/source"), {"ledger": copy}, through, "", f"{tmp_path}/progress")
+        mirror(FolderDatabase(spark, f"{tmp_path}/source"), {"ledger": copy}, topics, "", f"{tmp_path}/progress")
 
     copy = KeyedTable(spark, f"{tmp_path}/copy", ["_id"])
-    with pytest.raises(Exception, match="stopped"):
-        run(StoppingTopics(spark, topics.root), 0, 1)
-    run(topics, 1)
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(*step, do_and_stop)
+        run(0, 1)
+    run(1)
     assert_equal_tables(copy.read(), ledger(spark, 1))
     assert actions(topics) == [(0, 0, "insert"), (0, 1, "insert"), (1, 0, "update"), (1, 1, "delete")]
 

@@ -51,6 +51,7 @@ class _Layout(NamedTuple):
     disputed: dict[str, str]
     has_sparse: bool
     has_deletes: bool
+    has_faults: bool
 
 
 def refused_letters(screened: DataFrame, error_topic: str = DATABASE_ERRORS) -> DataFrame:
@@ -92,10 +93,10 @@ def load_envelopes(
     screened = screened.withColumns({"deletes": deletes, **{part: arrival[part] for part in _ARRIVAL}})
     violation = F.when(~F.col("deletes"), envelopes.violation(target))
     with scratch_scope(), cached(screened.withColumn("fault", F.coalesce("fault", violation))) as screened:
-        layout = _lay_out(_sound(screened), table, known, keep_clashes, max_columns)
-        if layout.columns:
-            screened = _write(screened, layout, table, target, delivery, keep_clashes)
-        topics.publish(refused_letters(screened, error_topic), delivery)
+        layout = _lay_out(screened, table, known, keep_clashes, max_columns)
+        judged = _write(screened, layout, table, target, delivery, keep_clashes) if layout.columns else screened
+        if layout.has_faults or judged is not screened:
+            topics.publish(refused_letters(judged, error_topic), delivery)
 
 
 def start_loading(
@@ -139,10 +140,12 @@ def _sound(screened: DataFrame) -> DataFrame:
 
 
 def _lay_out(
-    loadable: DataFrame, table: KeyedTable | JdbcTable, known: StructType, keep_clashes: bool, max_columns: int
+    screened: DataFrame, table: KeyedTable | JdbcTable, known: StructType, keep_clashes: bool, max_columns: int
 ) -> _Layout:
     """Decide which fields get columns. Only their names reach the driver; of two kinds, the first to arrive holds."""
-    shapes = loadable.groupBy("field_names", "field_types", "deletes").agg(
+    # A faulty message counts as declaring one field without a name, so that the same pass shows whether there is any.
+    names, kinds = (F.expr(f"IF(fault IS NULL, {own}, array(NULL)) AS {own}") for own in ("field_names", "field_types"))
+    shapes = screened.groupBy(names, kinds, "deletes").agg(
         F.min(F.struct(*_ARRIVAL)).alias("since"), F.count("*").alias("messages")
     )
     declared = shapes.selectExpr("*", "size(field_names) AS width", "posexplode(arrays_zip(field_names, field_types))")
@@ -161,8 +164,9 @@ def _lay_out(
         settled = table.sparse.catalog.read().select("name", F.lit(True).alias("is_sparse")).distinct()
         fields = fields.join(settled, "name", "left").withColumn("is_wanted", F.expr("is_wanted AND isnull(is_sparse)"))
     taken = {*known.names, *table.key}
-    ranking = F.col("name").isin(*taken).desc(), F.desc("is_wanted"), F.desc("messages"), "place", "name"
-    ranked = fields.orderBy(*ranking).take(len(taken) + max_columns + _FEW_FIELDS + 1)
+    ranking = F.col("name").isin(*taken).desc_nulls_first(), F.desc("is_wanted"), F.desc("messages"), "place", "name"
+    found = fields.orderBy(*ranking).take(len(taken) + max_columns + _FEW_FIELDS + 2)
+    ranked = [field for field in found if field.name is not None]
 
     wanted = [field for field in ranked if field.is_wanted and field.name not in taken]
     for field in wanted:
@@ -174,7 +178,7 @@ def _lay_out(
     clashing = {f.name: columns[f.name] for f in placed if f.is_disputed or f.kind != columns[f.name]}
     disputed = {name: kind for name, kind in clashing.items() if not keep_clashes or name in table.key}
     has_sparse = len(placed) < len(ranked) or len(disputed) < len(clashing)
-    return _Layout(columns, disputed, has_sparse, any(field.deletes for field in ranked))
+    return _Layout(columns, disputed, has_sparse, any(field.deletes for field in ranked), len(ranked) < len(found))
 
 
 def _write(
@@ -185,12 +189,13 @@ def _write(
     delivery: str | None,
     keep_clashes: bool,
 ) -> DataFrame:
-    """Write the catalog, the columns and the cells, and return the messages with the faults found on the way.
+    """Write the catalog, the columns and the cells, and return ``screened``, or a copy with the faults found.
 
     The catalog goes first, so that a batch which is replayed after a stop is laid out as before.
     """
-    conflict = F.when(envelopes.contradicts(layout.disputed), "column_conflict")
-    screened = screened.withColumn("fault", F.coalesce("fault", conflict))
+    if layout.disputed:
+        conflict = F.when(envelopes.contradicts(layout.disputed), "column_conflict")
+        screened = screened.withColumn("fault", F.coalesce("fault", conflict))
     kinds = {name: kind for name, kind in layout.columns.items() if kind != "other"}
     values = {name: envelopes.field_value(name, type_of(kind)) for name, kind in kinds.items()}
     sets = {name: envelopes.declares(name, kind) for name, kind in kinds.items() if name not in table.key}
@@ -229,6 +234,8 @@ def _register(cells: DataFrame, table: KeyedTable | JdbcTable, layout: _Layout,
 
 def _refuse(screened: DataFrame, refused: DataFrame) -> DataFrame:
     """Give the messages at the places of ``refused`` its ``reason`` as their fault, and note the ``constraint``."""
+    if (refused := materialize(refused)).isEmpty():
+        return screened
     noted = F.concat(
         F.coalesce("headers", F.array().cast(HEADERS)), make_headers({CONSTRAINT_HEADER: F.col("constraint")})
     )
@@ -236,4 +243,4 @@ def _refuse(screened: DataFrame, refused: DataFrame) -> DataFrame:
         "fault": F.coalesce("fault", "reason"),
         "headers": F.when(F.isnull("constraint"), F.col("headers")).otherwise(noted),
     }
-    return lookup_small(screened, materialize(refused), _ARRIVAL).withColumns(changed).drop("reason", "constraint")
+    return lookup_small(screened, refused, _ARRIVAL).withColumns(changed).drop("reason", "constraint")
