@@ -11,14 +11,15 @@ ROWS = 600_000
 
 
 def measured(rows: DataFrame) -> tuple[tuple, dict[str, int]]:
-    """The count and sum of ``n``, and the most rows that one scan and one shuffle handled for them."""
-    totals, most = rows.selectExpr("count(*)", "sum(n)"), {"scan": 0, "shuffle": 0}
+    """The count and sum of ``n``, and the most rows and files that one scan or shuffle handled for them."""
+    totals, most = rows.selectExpr("count(*)", "sum(n)"), {"scan": 0, "files": 0, "shuffle": 0}
     result, nodes = tuple(totals.collect()[0]), [totals._jdf.queryExecution().executedPlan().executedPlan()]
     for node in nodes:
         name, children = node.getClass().getSimpleName(), node.children()
         nodes += [node.plan()] if name.endswith("QueryStageExec") else map(children.apply, range(children.size()))
         if name == "FileSourceScanExec":
             most["scan"] = max(most["scan"], node.metrics().apply("numOutputRows").value())
+            most["files"] = max(most["files"], node.metrics().apply("numFiles").value())
         if name == "ShuffleExchangeExec":
             most["shuffle"] = max(most["shuffle"], node.metrics().apply("shuffleRecordsWritten").value())
     return result, most
@@ -58,3 +59,13 @@ def test_a_few_keys_read_one_page_each_and_a_crowd_is_spread_over_buckets(spark,
     assert table.read(matching=spark.sql("SELECT 'hot' AS User")).count() == ROWS // 3
     sizes = spark.read.parquet(str(table.root / table.root.children()[1])).groupBy("_bucket").count().collect()
     assert len(sizes) > 10 and max(row["count"] for row in sizes) < ROWS / 5
+
+
+@pytest.mark.parametrize("pushed_values", [joins.PUSHED_VALUES, 0], ids=["filter", "broadcast"])
+def test_only_the_buckets_of_the_keys_are_opened(spark, table, monkeypatch, pushed_values):
+    monkeypatch.setattr(joins, "PUSHED_VALUES", pushed_values)
+    users = spark.range(1, 9, 3).selectExpr("md5(string(id)) AS User")
+    result, most = measured(table.read(matching=users))
+    assert result == (3, 4) and most["files"] <= 3
+    assert table.read(matching=users.union(spark.sql("VALUES ('hot'), (NULL)"))).count() == 3 + ROWS // 3
+    assert table.read(matching=spark.sql("SELECT string(NULL) AS User")).count() == 0

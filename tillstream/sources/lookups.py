@@ -1,7 +1,8 @@
 """Stored rows that batches of keys are looked up in, again and again, without ever shuffling the rows.
 
 How depends on the batch. A few keys become a filter that skips nearly all pages. Up to a million are
-broadcast as hashes. Any more are shuffled to the buckets in which a large folder is already laid out.
+broadcast as hashes. Either way only the buckets that can hold them are opened, which is one for
+each ordinary key however large the folder grows. Any more keys are shuffled to the buckets.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ PLACEMENT = ("_slot", "_bucket")
 _LAYOUT = "_layout.json"
 # The most buckets that Spark allows a table. Beyond that they grow larger.
 _MOST_BUCKETS = 100_000
+# Spark ends the name of a bucket's file with its number. As a filter, this skips files unopened.
+_BUCKET_OF_FILE = "int(substring_index(substring_index(_metadata.file_name, '_', -1), '.', 1))"
 
 
 class _Layout(NamedTuple):
@@ -50,6 +53,11 @@ class _Layout(NamedTuple):
         slotted = spread.withColumn("_salt", salt).withColumn("_slot", F.xxhash64("_lead", "_salt"))
         return slotted.withColumn("_bucket", F.pmod(F.hash("_slot"), F.lit(self.buckets)))
 
+    def homes(self, keys: DataFrame) -> DataFrame:
+        """Every :data:`PLACEMENT` at which rows with a value of the first column of ``keys`` can lie."""
+        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_spread") - 1))
+        return self.placed(keys.select(keys.columns[0]).dropna().distinct(), keys.columns[0], every_salt)
+
 
 class LookupFolders(NamedTuple):
     """Parquet folders with the columns of ``schema``, each sorted by the same key."""
@@ -62,29 +70,43 @@ class LookupFolders(NamedTuple):
         sieve = KeySieve(conform(keys, StructType([self.schema[name] for name in keys.columns])))
         parts, plain = [], []
         for folder in self.folders:
-            if sieve.hashes is None and (folder / _LAYOUT).exists():
+            if (folder / _LAYOUT).exists():
                 layout = _Layout(*json.loads((folder / _LAYOUT).read_text()))
-                parts.append(self._from_buckets(folder, layout, sieve).drop(*PLACEMENT))
+                read = self._joined if sieve.values is None and sieve.hashes is None else self._pruned
+                parts.append(read(folder, layout, sieve).drop(*PLACEMENT))
             else:
                 plain.append(folder)
         if plain:
             parts.append(sieve.thin(plain[0].spark.read.schema(self.schema).parquet(*map(str, plain))))
         return sieve.exact(reduce(DataFrame.unionByName, parts))
 
-    def _from_buckets(self, folder: Location, layout: _Layout, sieve: KeySieve) -> DataFrame:
-        spark, lead = folder.spark, sieve.keys.columns[0]
-        schema = StructType([*self.schema]).add("_slot", "long").add("_bucket", "integer")
-        leads = sieve.keys.select(lead).dropna().distinct()
-        if sieve.values is not None:
-            # Every bucket spans the whole range of keys, so each is asked only for its own.
-            homes = defaultdict(list)
-            for row in layout.placed(leads, lead, F.lit(0).cast("long")).collect():
-                homes[row["_bucket"] if row["_spread"] == 1 else None].append(row[lead])
-            asked = [is_among(lead, homes.pop(None, []))]
-            asked += [(F.col("_bucket") == bucket) & is_among(lead, values) for bucket, values in homes.items()]
-            return spark.read.schema(schema).parquet(folder.path).where(any_of(asked))
-        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_spread") - 1))
-        slots = layout.placed(leads, lead, every_salt).select("_slot").repartition(layout.buckets, "_slot")
+    def _placed_schema(self) -> StructType:
+        return StructType([*self.schema]).add("_slot", "long").add("_bucket", "integer")
+
+    def _pruned(self, folder: Location, layout: _Layout, sieve: KeySieve) -> DataFrame:
+        """Sift only the buckets that the keys fall into. Their numbers reach the driver, and are bounded."""
+        lead, homes = sieve.keys.columns[0], layout.homes(sieve.keys)
+
+        def scan(buckets: set[int]) -> DataFrame:
+            rows = folder.spark.read.schema(self._placed_schema()).parquet(folder.path)
+            is_wanted = f"{_BUCKET_OF_FILE} IN ({', '.join(map(str, buckets))})" if buckets else "FALSE"
+            return rows.where(is_wanted) if len(buckets) < layout.buckets else rows
+
+        if sieve.values is None:
+            return sieve.thin(scan({bucket for (bucket,) in homes.select("_bucket").distinct().collect()}))
+        # Every bucket spans the whole range of keys, so each is asked only for its own.
+        found, own = homes.collect(), defaultdict(list)
+        for row in found:
+            if row["_salt"] == 0:
+                own[row["_bucket"] if row["_spread"] == 1 else None].append(row[lead])
+        asked = [is_among(lead, own.pop(None, []))]
+        asked += [(F.col("_bucket") == bucket) & is_among(lead, values) for bucket, values in own.items()]
+        return scan({row["_bucket"] for row in found}).where(any_of(asked))
+
+    def _joined(self, folder: Location, layout: _Layout, sieve: KeySieve) -> DataFrame:
+        """Shuffle the keys to the buckets."""
+        spark, schema = folder.spark, self._placed_schema()
+        slots = layout.homes(sieve.keys).select("_slot").repartition(layout.buckets, "_slot")
         with _table_name(spark) as name:
             columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
             location = folder.qualified().replace("\\", "\\\\").replace("'", "\\'")
