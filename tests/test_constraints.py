@@ -85,3 +85,48 @@ def test_what_only_a_trigger_refuses_is_found_inside_the_database(spark, databas
     sent = [(1, 1), (2, 0), (3, 3), (4, 4), (4, -4), (4, -4)]
     assert load(spark, database, topics, *({"ID": key, "N": n} for key, n in sent)) == [(1, 1), (3, 3), (4, 4)]
     assert reasons(topics) == dict.fromkeys([1, 4, 5], "refused_by_table") and calls["staged"] == 2
+
+
+def test_deletes_of_rows_that_another_table_needs_are_refused_all_at_once(spark, database, topics, calls):
+    database.execute(
+        "CREATE TABLE T (ID INT PRIMARY KEY, N INT)",
+        "CREATE TABLE CASES (ID INT CONSTRAINT OPEN_CASE REFERENCES T)",
+        f"INSERT INTO T VALUES {', '.join(f'({number}, 0)' for number in range(100))}",
+        "INSERT INTO CASES SELECT ID FROM T WHERE ID < 50",
+    )
+    stored = load(spark, database, topics, *({"ID": number, DELETE: True} for number in range(101)), {"ID": 0, "N": 1})
+    assert stored == [(0, 1), *((number, 0) for number in range(1, 50))]
+    assert broken(topics) == dict.fromkeys(range(1, 50), "OPEN_CASE") and not calls["failed"]
+
+
+TREE = "CREATE TABLE T (ID INT PRIMARY KEY, UP INT CONSTRAINT TREE REFERENCES T, N INT)"
+
+
+def test_a_whole_chain_falls_with_its_missing_root_and_a_sound_one_loads_in_any_order(spark, database, topics, calls):
+    database.execute(TREE, "INSERT INTO T VALUES (0, NULL, 0)")
+    sound = [*((number, number - 1) for number in range(40, 0, -1)), (50, 51), (51, 50)]
+    doomed = [(number, number - 1) for number in range(101, 141)]
+    stored = load(spark, database, topics, *({"ID": key, "UP": up} for key, up in doomed + sound))
+    assert stored == [(0, None, 0), *sorted((key, up, None) for key, up in sound)]
+    assert broken(topics) == dict.fromkeys(range(40), "TREE") and calls == {"staged": 3}
+
+
+def test_parents_come_and_go_in_the_batch_of_their_children(spark, database, topics, calls):
+    links = {1: "NULL", 2: 1, 3: 2, 4: 3, 10: "NULL", 11: 10, 20: "NULL", 21: 20, 30: "NULL", 40: "NULL"}
+    database.execute(TREE, *(f"INSERT INTO T VALUES ({key}, {up}, NULL)" for key, up in links.items()))
+    outcomes = [
+        *(({"ID": key, DELETE: True}, "TREE") for key in (3, 2, 1)),
+        ({"ID": 12}, None),
+        ({"ID": 11, "UP": 12}, None),
+        ({"ID": 10, DELETE: True}, None),
+        *(({"ID": key, DELETE: True}, None) for key in (21, 20, 30)),
+        ({"ID": 31, "UP": 30}, "TREE"),
+        ({"ID": 41, "UP": 40}, None),
+        ({"ID": 40, DELETE: True}, "TREE"),
+        ({"ID": 4, "UP": 99}, "TREE"),
+        ({"ID": 4, "N": 7}, None),
+    ]
+    stored = load(spark, database, topics, *(sent for sent, _ in outcomes))
+    assert {key: up for key, up, _ in stored} == {1: None, 2: 1, 3: 2, 4: 3, 11: 12, 12: None, 40: None, 41: 40}
+    assert (4, 3, 7) in stored and not calls["failed"]
+    assert broken(topics) == {offset: name for offset, (_, name) in enumerate(outcomes) if name}

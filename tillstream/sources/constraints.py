@@ -8,8 +8,7 @@ constraint names its offenders. The work does not depend on how many there are.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
@@ -22,6 +21,7 @@ from tillstream.functions.amounts import is_finite
 from tillstream.operators.joins import any_of, lookup
 from tillstream.operators.ordered import Ordered, nearest
 from tillstream.sources.database import JdbcDatabase, quoted
+from tillstream.sources.references import ForeignKey, Hierarchy, final_deletes, foreign_keys, still_referenced
 from tillstream.sources.scratch import materialize
 
 REFUSED = "refused_by_table"
@@ -71,6 +71,10 @@ class Upserts:
         """The column that says whether a row sets the column ``name``."""
         return f"sets_{self.schema.names.index(name)}"
 
+    def flags(self, names: Iterable[str]) -> list[Column]:
+        """The :meth:`flag` of each of these columns that the batch carries besides its key."""
+        return [F.col(self.flag(name)) for name in names if name in self.schema.names and name not in self.key]
+
     @property
     def keys(self) -> list[str]:
         return list(map(self.value, self.key))
@@ -108,7 +112,10 @@ class Constraints:
 
     def __init__(self, database: JdbcDatabase, table: str, key: Sequence[str]):
         self.database, self.table, self.columns = database, table, database.columns(table)
-        self.rules = [*self._checks(), *self._foreign_keys()]
+        own, inbound = foreign_keys(database, table), foreign_keys(database, table, inbound=True)
+        self.rules = [*self._checks(), *(_needs_parent(link) for link in own if not link.is_recursive)]
+        self.recursive = [link for link in own if link.is_recursive]
+        self.inbound = [link for link in inbound if link.restricts_deletes and not link.is_recursive]
         # An index that covers the key holds by itself, since an upsert leaves one row per key.
         self.unique = {name: own for name, own in database.unique_indexes(table).items() if not {*key} <= {*own}}
 
@@ -122,7 +129,9 @@ class Constraints:
         while True:
             if refused is not None:
                 found, batch = [*found, refused], batch.without(refused)
-            if not (self.rules or self.unique) or (refused := self._offenders(batch)) is None:
+            if not (self.rules or self.unique or self.recursive or self.inbound):
+                return found
+            if (refused := self._offenders(batch)) is None:
                 return found
 
     def _misfits(self, batch: Upserts) -> DataFrame:
@@ -144,8 +153,9 @@ class Constraints:
         return batch.rows.select(*refusal(reason)).where(F.isnotnull("reason"))
 
     def _offenders(self, batch: Upserts) -> DataFrame | None:
-        """One staging of the batch: the rows that surely break a rule, or else those that take another's value."""
+        """One staging of the batch, which gives the first of its :meth:`_suspects` that has any rows."""
         involved = [*(rule.columns for rule in self.rules), *self.unique.values()]
+        involved += [[*link.pairs, *link.pairs.values()] for link in self.recursive]
         names = [name for name in self.columns if name in batch.key or any(name in own for own in involved)]
         sent = [name for name in names if name in batch.schema.names and name not in batch.key]
         own = {f"held_{batch.value(n)}": F.when(F.col(batch.flag(n)), F.struct(batch.value(n))) for n in sent}
@@ -163,11 +173,20 @@ class Constraints:
             listed = ", ".join(f"{self._resulting_value(batch, name)} AS {quoted(name)}" for name in names)
             joined = f"{staging} s LEFT JOIN {quoted(self.table)} t ON {batch.same_key(self.database)}"
             results = f'(SELECT s."row" AS "#row", {listed} FROM {joined}) c'
-            refused = _stored(self._rule_breakers(batch, results)) if self.rules else None
-            if refused is None and self.unique:
-                losers = (self._latecomers(batch, results, name) for name in self.unique)
-                refused = _stored(reduce(DataFrame.union, losers))
-        return refused
+            return next((own for own in map(_stored, self._suspects(batch, results)) if own is not None), None)
+
+    def _suspects(self, batch: Upserts, results: str) -> Iterator[DataFrame]:
+        """Refusals by kind, the surest first. Later kinds take it that the other rows will be written."""
+        if self.rules:
+            yield self._rule_breakers(batch, results)
+        deletes = final_deletes(batch) if self.inbound or self.recursive else None
+        for link in self.inbound if deletes is not None else []:
+            yield still_referenced(self.database, link, batch, deletes).select(*refusal(REFUSED, link.name))
+        for link in self.recursive:
+            for rows in Hierarchy(self.database, link, batch, results).offenders(deletes):
+                yield rows.select(*refusal(REFUSED, link.name))
+        if self.unique:
+            yield reduce(DataFrame.union, (self._latecomers(batch, results, name) for name in self.unique))
 
     def _resulting_value(self, batch: Upserts, name: str) -> str:
         if name in batch.key:
@@ -184,7 +203,7 @@ class Constraints:
         asked = (f'SELECT "#row", {n} AS "rule" FROM {results} WHERE {own.broken}' for n, own in enumerate(self.rules))
         breaking = batch.rows.join(materialize(self.database.query(" UNION ".join(asked)).toDF("row", "rule")), "row")
         firsts = breaking.groupBy(*batch.keys).agg(F.min(batch.rank).alias("first"))
-        inherits = F.array(*(any_of([~flag for flag in _flags(batch, rule.columns)]) for rule in self.rules))
+        inherits = F.array(*(any_of([~flag for flag in batch.flags(rule.columns)]) for rule in self.rules))
         blamed = lookup(breaking, firsts, batch.keys).where(~inherits[F.col("rule")] | (batch.rank == F.col("first")))
         return blamed.select(*refusal(REFUSED, F.lit([rule.name for rule in self.rules])[F.col("rule")]))
 
@@ -201,7 +220,7 @@ class Constraints:
         key, value = F.struct(*batch.keys), F.struct(*values).alias("value")
         stored_key = F.when(F.isnotnull(batch.keys[0]), key)
         held = materialize(held.select("row", value, stored_key.alias("holder")).distinct())
-        sets = any_of(_flags(batch, self.unique[index])).alias("sets")
+        sets = any_of(batch.flags(self.unique[index])).alias("sets")
         rows = batch.rows.select("row", key.alias("key"), batch.rank.alias("rank"), sets)
         lasts = rows.groupBy("key").agg(F.max("rank").alias("last"))
         claims = rows.join(held, "row")
@@ -224,22 +243,11 @@ class Constraints:
         checks = ((name, clause) for name, clause in self.database.checks(self.table) if clause not in required)
         return [_Rule(name, mentioned(clause), f"NOT ({clause})") for name, clause in checks]
 
-    def _foreign_keys(self) -> list[_Rule]:
-        """Those into other tables. One into the table itself may be met by the batch, and is left to the write."""
-        asked = ("FK_NAME", "PKTABLE_SCHEM", "PKTABLE_NAME", "FKCOLUMN_NAME", "PKCOLUMN_NAME")
-        links, rules = defaultdict(dict), []
-        for name, schema, parent, own, theirs in self.database.metadata("getImportedKeys", self.table, [], *asked):
-            if parent != self.table:
-                links[name, ".".join(quoted(part) for part in (schema, parent) if part)][own] = theirs
-        for (name, parent), pairs in links.items():
-            filled = " AND ".join(f"c.{quoted(own)} IS NOT NULL" for own in pairs)
-            same = " AND ".join(f"p.{quoted(theirs)} = c.{quoted(own)}" for own, theirs in pairs.items())
-            rules.append(_Rule(name, list(pairs), f"{filled} AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE {same})"))
-        return rules
-
-
-def _flags(batch: Upserts, names: Sequence[str]) -> list[Column]:
-    return [F.col(batch.flag(name)) for name in names if name in batch.schema.names and name not in batch.key]
+
+def _needs_parent(link: ForeignKey) -> _Rule:
+    filled = " AND ".join(f"c.{quoted(own)} IS NOT NULL" for own in link.pairs)
+    found = f"SELECT 1 FROM {link.parent} p WHERE {link.matches('c', 'p')}"
+    return _Rule(link.name, list(link.pairs), f"{filled} AND NOT EXISTS ({found})")
 
 
 def _stored(refused: DataFrame) -> DataFrame | None:

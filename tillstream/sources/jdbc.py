@@ -17,6 +17,7 @@ from pyspark.sql.types import DataType, LongType, StringType, StructField, Struc
 from tillstream.operators.joins import any_of, lookup, narrowed
 from tillstream.sources.constraints import REFUSED, Constraints, Upserts, refusal
 from tillstream.sources.database import NOTED_TYPES, TYPE_NOTES, JdbcDatabase, literal, quoted
+from tillstream.sources.references import foreign_keys
 from tillstream.sources.scratch import materialize
 from tillstream.sources.sparse import SparseFields
 from tillstream.sources.tables import RefusedRows, widen, written_values
@@ -200,11 +201,13 @@ class JdbcTable:
         names = [name for name in batch.schema.names if name not in self.key]
         values = {name: (batch.staged_value(self.database, name), batch.flag(name)) for name in names}
         matched = f"MERGE INTO {quoted(self.name)} t USING {staging} s ON {batch.same_key(self.database)} WHEN MATCHED"
-        return [
-            f'{matched} AND {part} AND s."sets_row" AND s."deleted" THEN DELETE',
-            *self._merges(batch, staging, values, part, 's."sets_row" AND NOT s."deleted"'),
-            *(self._ledger()._merges(batch, staging, stamps, part, _ALL_ROWS) if stamps else []),
-        ]
+        goes = 's."sets_row" AND s."deleted"'
+        writes = self._merges(batch, staging, values, f"{part} AND NOT ({goes})", 's."sets_row"')
+        changes = [f"{matched} AND {part} AND {goes} THEN DELETE", *writes]
+        # Deletes go first to free unique values. But where rows refer to each other, parents come first and go last.
+        if any(link.is_recursive for link in foreign_keys(self.database, self.name)):
+            changes.reverse()
+        return [*changes, *(self._ledger()._merges(batch, staging, stamps, part, _ALL_ROWS) if stamps else [])]
 
     def _merges(
         self, batch: Upserts, staging: str, values: Mapping[str, tuple[str, str]], part: str, inserts: str
