@@ -3,8 +3,10 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.support import assert_same_rows, grouped, rows_of, without
+from tillstream.llm import sharding
 from tillstream.llm.frames import rows_before
 from tillstream.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 
@@ -61,3 +63,12 @@ def test_a_much_repeated_row_is_spread_like_any_other(spark):
     first = order(docs)
     assert all(120 < first[start : start + 500].count(None) < 215 for start in range(0, 3000, 500))
     assert first == order(docs.repartition(5))
+
+
+@pytest.mark.parametrize("extra", ["repeat('x', 10000)", "array(named_struct('image', binary(repeat('x', 10000))))"])
+def test_a_wide_extra_column_does_not_overfill_the_buckets(spark, monkeypatch, extra):
+    counted = []
+    monkeypatch.setattr(sharding, "rows_before", lambda counts: counted.append(counts) or rows_before(counts))
+    docs = spark.range(1000).selectExpr("id AS doc_id", "'short' AS text", f"{extra} AS extra")
+    assert_even_and_gapless(rows_of(shuffle_into_shards(docs, 2, bucket_bytes=1_000_000).drop("extra")), 2)
+    assert max(row["count"] for row in counted[0].collect()) * 10_000 < 1_400_000

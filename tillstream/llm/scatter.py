@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.frames import text_bytes
@@ -25,9 +25,17 @@ class Scattered(NamedTuple):
 
 
 def scatter(
-    docs: DataFrame, id_col: str, text_col: str, *, seed: int, bucket_bytes: int, row_bytes: int, least: int = 1
+    docs: DataFrame,
+    id_col: str,
+    text_col: str,
+    *,
+    seed: int,
+    bucket_bytes: int,
+    row_bytes: int,
+    least: int = 1,
+    width: Column | None = None,
 ) -> Scattered:
-    """Give each row one of at least ``least`` buckets. A row is taken to need its text and ``row_bytes``.
+    """Give each row one of at least ``least`` buckets. It is taken to need ``row_bytes`` and its ``width`` or text.
 
     The hash covers id and text, so copies of a text fall apart by their ids. Where rows that are
     equal in both would crowd a bucket, each is drawn again by its number among them. One pass over
@@ -35,7 +43,7 @@ def scatter(
     """
     rows = docs.select(
         F.xxhash64(F.lit(seed), id_col, text_col).alias("draw"),
-        (text_bytes(text_col) + row_bytes).alias("bytes"),
+        ((text_bytes(text_col) if width is None else width) + row_bytes).alias("bytes"),
         F.struct("*").alias("record"),
     )
     census = materialize(rows.groupBy("draw").agg(F.count("*").alias("count"), F.sum("bytes").alias("bytes")))

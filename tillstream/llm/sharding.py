@@ -10,13 +10,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tillstream.llm.frames import for_texts, rows_before
 from tillstream.llm.scatter import scatter
 
 _PLACE = [StructField("shard", IntegerType()), StructField("slot", LongType())]
-# What a record is taken to need in memory besides its text.
+# What a record is taken to need in memory besides its values.
 _ROW_BYTES = 128
 
 
@@ -42,13 +43,15 @@ def shuffle_into_shards(
     The result depends on the rows and the arguments, not on partitioning or retries. Copies of a
     text scatter like any other rows. Null ids and texts are fine. Rows that are equal in both id and
     text each get a slot, and may trade places. With fewer rows than shards, the last shards stay empty.
+    Buckets are sized by all columns, so a very long text or a wide extra column only makes more of them.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
     for_texts(docs.sparkSession)
     docs = docs.drop("shard", "slot")
+    width = F.octet_length(F.struct("*").cast("string")).cast("long")
     scattered, counts, total = scatter(
-        docs, id_col, text_col, seed=seed, bucket_bytes=bucket_bytes, row_bytes=_ROW_BYTES, least=shards
+        docs, id_col, text_col, seed=seed, bucket_bytes=bucket_bytes, row_bytes=_ROW_BYTES, least=shards, width=width
     )
     starts = rows_before(counts)
     size, larger = divmod(total, shards)
