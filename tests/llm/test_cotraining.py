@@ -1,5 +1,7 @@
 """The co-trained classifier on documents whose labels it has not seen."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.conftest import odd_rows
 from tests.support import rows_of
-from tillstream.llm.cotraining import VIEWS, co_train, describe, fit_logistic, score_quality
+from tillstream.llm.cotraining import VIEWS, co_train, describe, fit_logistic, score_quality, word_odds
 
 
 def test_the_regression_recovers_known_odds():
@@ -75,3 +77,28 @@ def test_one_round_is_that_of_a_plain_version(two_views):
         plain = fit_logistic(views[pupil][rows], marks, np.repeat([1, 0.25], [len(taught), 100])).weights
         # Calibration scales all weights alike.
         assert model.views[pupil].weights == pytest.approx(plain * model.views[pupil].weights[0] / plain[0], rel=1e-4)
+
+
+def test_the_odds_of_a_word_are_its_smoothed_share_of_good_documents():
+    words, good, weights = [[0, 1], [0], [], [1, 2], [0, 2]], [1, 1, 1, 0, 0], [1, 0.25, 1, 1, 0.25]
+    found = word_odds(pa.chunked_array([words]), np.array(good), np.array(weights))
+    prior = (2.25 + 1) / (3.5 + 2)
+    for word in range(4):
+        users = [(label, weight) for own, label, weight in zip(words, good, weights) if word in own]
+        share = (sum(label * weight for label, weight in users) + 8 * prior) / (sum(w for _, w in users) + 8)
+        assert found[word] == pytest.approx(math.log(share / (1 - share) * (1 - prior) / prior), abs=1e-6)
+
+
+def test_each_view_learns_what_only_it_can_see(spark):
+    """The made-up junk differs in its choice of words, and comes from large sites that no label covers."""
+    chance, rows = np.random.default_rng(4), []
+    vocabulary = ["".join(word) for word in chance.choice(list("abcdefghijklmnop"), (3000, 6))]
+    for number in range(1600):
+        good = number % 2
+        text = " ".join(vocabulary[place] for place in chance.integers(0, 2000, 40) + 1000 * good)
+        rows.append((number, text, f"site-{good}-{number // (8 if good else 200)}", "aa"))
+    described = describe(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"))
+    model = co_train(described, spark.range(1000).selectExpr("id AS doc_id", "id % 2 AS label"), rounds=1)
+    scored = rows_of(score_quality(described.where("doc_id >= 1000"), model))
+    for name in "content_score", "page_score":
+        assert np.mean([(row[name] > 0.5) == row["doc_id"] % 2 for row in scored]) > 0.97, name

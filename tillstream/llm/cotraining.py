@@ -1,8 +1,9 @@
 """A quality classifier that learns from few labels by co-training (Blum and Mitchell, 1998).
 
-One logistic regression sees only a document's words. The other sees only what is known about its
-page: where it came from, its declared language and its layout. In each round both read all
-unlabelled documents, and each hands its most confident verdicts to the other as training labels.
+One classifier sees only a document's words: which ones it uses, how they end and how they repeat.
+The other sees only what is known about its page: where it came from, what the pages of that origin
+are like, its declared language and its layout. In each round both read all unlabelled documents,
+and each hands its most confident verdicts to the other as training labels.
 In the end each view is calibrated on labels that neither has trained on, and the two are combined.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import repeat
 
 import numpy as np
@@ -22,35 +23,52 @@ from pyspark.sql import functions as F
 
 from tillstream.llm import arrays
 from tillstream.llm.arrays import is_repeat, numbered, owners, pair_numbers, run_sums
-from tillstream.llm.frames import for_texts, labelled_sample, text_function
-from tillstream.operators.joins import top_per_key
+from tillstream.llm.frames import for_texts, labelled_sample, text_bytes, text_function
+from tillstream.operators.joins import lookup, lookup_small, top_per_key
 from tillstream.sources.scratch import materialize
 
 VIEWS = ("content", "page")
+# The sparse part of the content view: the hash buckets of a document's distinct words.
+WORDS = "words"
 
-_WORD_BUCKETS, _ENDING_BUCKETS, _ORIGIN_BUCKETS = 64, 32, 32
+_WORD_BUCKETS, _ENDING_BUCKETS, _ORIGIN_BUCKETS = 1 << 18, 32, 32
 _KINDS = arrays.byte_kinds(
     b"\n", b" \t\r\v\f", b".?", b",;:", b"!#$%&*<>|~^={}[]\\", string.digits.encode(), string.ascii_uppercase.encode()
 )
 _CALIBRATION_SHARE = 4
 _PSEUDO_WEIGHT = 0.25
 _HEATS = 256
+# A word's share of good documents is drawn towards that of all words, as if by this many more documents.
+_WORD_PRIOR = 8
+_WORD_FOLDS = 4
 
 
 @dataclass(frozen=True)
 class Linear:
-    """Log odds as ``features . weights + bias``."""
+    """Log odds as ``features . weights + bias``, plus the mean of ``word_weights`` over a document's words."""
 
     weights: np.ndarray
     bias: float
+    word_weights: np.ndarray | None = None
 
-    def __call__(self, features: np.ndarray) -> np.ndarray:
-        return features @ self.weights + self.bias
+    def __call__(self, features: np.ndarray, words: pa.ChunkedArray | None = None) -> np.ndarray:
+        odds = features @ self.weights + self.bias
+        return odds if self.word_weights is None else odds + _mean_weight(self.word_weights, words)
 
     def column(self, features: str) -> Column:
-        """The same for a non-empty array column, as an expression that Spark compiles."""
+        """The same for a non-empty array column, as an expression that Spark compiles, and for :data:`WORDS`."""
+
+        def by_words(words: pa.Array) -> pa.Array:
+            return pa.array(_mean_weight(self.word_weights, words))
+
         terms = (f"{features}[{place}] * {weight!r}D" for place, weight in enumerate(self.weights.tolist()))
-        return F.expr(" + ".join([f"{float(self.bias)!r}D", *terms])) if self.weights.size else F.lit(self.bias)
+        odds = F.expr(" + ".join([f"{float(self.bias)!r}D", *terms]))
+        return odds if self.word_weights is None else odds + F.arrow_udf(by_words, "double")(WORDS)
+
+
+def _mean_weight(weights: np.ndarray, words: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    counts = pc.list_value_length(words).to_numpy()
+    return run_sums(weights[pc.list_flatten(words).to_numpy()], counts) / np.maximum(counts, 1)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -80,6 +98,30 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray,
     return Linear(point[:-1] / spread, float(point[-1] - point[:-1] @ (centre / spread)))
 
 
+def word_odds(words: pa.ChunkedArray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """By how much each bucket of words moves the log odds of the documents that use it; zero if none does."""
+    buckets, counts = pc.list_flatten(words).to_numpy(), pc.list_value_length(words).to_numpy()
+
+    def lift(own: np.ndarray) -> np.ndarray:
+        share = (own.sum() + 1) / (weights.sum() + 2)
+        return np.log1p(np.bincount(buckets, np.repeat(own, counts), _WORD_BUCKETS) / (_WORD_PRIOR * share))
+
+    return (lift(weights * labels) - lift(weights * (1 - labels))).astype(np.float32)
+
+
+def fit_with_words(features: np.ndarray, words: pa.ChunkedArray, labels: np.ndarray, weights: np.ndarray) -> Linear:
+    """:func:`fit_logistic` with the mean :func:`word_odds` of each document as one more feature.
+
+    A rare word would give away the label of its own document, so each fold is judged by the odds of the others.
+    """
+    folds, evidence = np.arange(len(labels)) % _WORD_FOLDS, np.zeros(len(labels))
+    for fold in range(_WORD_FOLDS):
+        own = folds == fold
+        evidence[own] = _mean_weight(word_odds(words, labels, weights * ~own), words)[own]
+    model = fit_logistic(np.column_stack([features, evidence]), labels, weights)
+    return Linear(model.weights[:-1], model.bias, word_odds(words, labels, weights) * float(model.weights[-1]))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """The calibrated classifier of each view, the weights that combine their log odds, and each round's exchange."""
@@ -94,16 +136,34 @@ def describe(
 ) -> DataFrame:
     """The id and the two views of every row, in shared storage, so that the rounds never read a text again.
 
+    The page view includes statistics of all documents that share the first of ``origin_cols``.
     A null text is empty and a long one is read whole. A null origin is a value of its own, other
     columns are ignored, and no rows give no rows.
     """
     for_texts(docs.sparkSession)
-    measured = text_function(_measure, "content array<float>, layout array<float>", arrays.SLICE_BYTES // 2)(text_col)
+    fields = f"content array<float>, layout array<float>, {WORDS} array<int>"
+    measured = text_function(_measure, fields, arrays.SLICE_BYTES // 2)(text_col)
     buckets = F.array(*(F.pmod(F.xxhash64(F.lit(name), name), F.lit(_ORIGIN_BUCKETS)) for name in origin_cols))
-    rows = docs.select(F.col(id_col).alias("id"), measured.alias("of"), buckets.cast("array<int>").alias("origins"))
+    site = F.xxhash64(F.lit(0), *origin_cols[:1]).alias("site")
+    rows = docs.select(
+        F.col(id_col).alias("id"), measured.alias("of"), buckets.cast("array<int>").alias("origins"), site
+    )
+    rows = lookup_small(rows, materialize(_site_statistics(docs, site, text_col)), ["site"])
     origin = F.array(*(F.array_contains("origins", bucket).cast("float") for bucket in range(_ORIGIN_BUCKETS)))
-    return materialize(
-        rows.select(F.col("id").alias(id_col), "of.content", F.concat("of.layout", origin).alias("page"))
+    oddness = F.abs(F.col("of.layout")[0] - F.col("size")) / (F.col("variety") + 0.1)
+    among = F.array(F.log("pages"), "size", "variety", "distinct", F.log1p(oddness)).cast("array<float>")
+    page = F.concat("of.layout", origin, among).alias("page")
+    return materialize(rows.select(F.col("id").alias(id_col), "of.content", page, f"of.{WORDS}"), compression="zstd")
+
+
+def _site_statistics(docs: DataFrame, site: Column, text_col: str) -> DataFrame:
+    """Each site's ``pages``, the mean ``size`` and ``variety`` of their log lengths, and their ``distinct`` share."""
+    size = F.log1p(text_bytes(text_col))
+    return docs.groupBy(site).agg(
+        F.count("*").alias("pages"),
+        F.avg(size).alias("size"),
+        F.stddev_pop(size).alias("variety"),
+        F.least(F.approx_count_distinct(text_col) / F.count("*"), F.lit(1.0)).alias("distinct"),
     )
 
 
@@ -112,6 +172,7 @@ def _measure(texts: pa.Array) -> list[pa.Array]:
     numbers, distinct = numbered(words)
     data, offsets = arrays.raw_bytes(distinct)
     hashes = np.fromiter(map(xxhash.xxh32_intdigest, distinct.cast(pa.binary()).to_pylist(), repeat(0)), np.int64)
+    hashes %= _WORD_BUCKETS
     text_of_word, per_word = owners(counts), np.maximum(counts, 1)
 
     def shares(bucket_of_word: np.ndarray, buckets: int) -> np.ndarray:
@@ -124,14 +185,17 @@ def _measure(texts: pa.Array) -> list[pa.Array]:
         is_repeat(own_words), is_repeat(own_pairs), np.diff(own_words, prepend=-1) == 0, np.diff(offsets)[numbers] > 5
     ]
     content = [
-        shares(hashes, _WORD_BUCKETS),
         shares(data[offsets[1:] - 1] % 37, _ENDING_BUCKETS),
         *(run_sums(flags, counts) / per_word for flags in wording),
     ]
     kinds, size = arrays.count_kinds(texts, _KINDS), arrays.byte_lengths(texts) + 1.0
     layout = [np.log(size), np.log1p(kinds[0]), np.log(size / (kinds[0] + 1)), *np.sqrt(kinds[:-1] / size)]
     views = (np.column_stack(view).astype(np.float32) for view in (content, layout))
-    return [arrays.lists_of(view.ravel(), np.full(len(view), view.shape[1])) for view in views]
+    text_of_bucket, used = np.divmod(numbered(text_of_word * _WORD_BUCKETS + hashes[numbers])[1], _WORD_BUCKETS)
+    return [
+        *(arrays.lists_of(view.ravel(), np.full(len(view), view.shape[1])) for view in views),
+        arrays.lists_of(used.astype(np.int32), np.bincount(text_of_bucket, minlength=len(texts))),
+    ]
 
 
 def co_train(
@@ -143,18 +207,19 @@ def co_train(
     per_round: int = 300,
     confidence: float = 0.9,
     max_labelled: int = 20_000,
+    max_words: int = 5_000_000,
     seed: int = 0,
 ) -> QualityModel:
     """Train on the result of :func:`describe` and on ``labels``: the id and ``label``, 1 for good and 0 for junk.
 
-    At most ``max_labelled`` labelled documents are used, chosen by hash, and a quarter of them only
-    for calibration. In round r each view hands over up to r times ``per_round`` documents, split
-    over the two classes like the labels, that it gives a probability of ``confidence`` or more.
+    At most ``max_labelled`` labelled documents are used, chosen by hash, and no more of them than it
+    takes to reach ``max_words`` entries in :data:`WORDS`. A quarter serves only for calibration.
+    In round r each view hands over up to r times ``per_round`` documents, split over the two
+    classes like the labels, that it gives a probability of ``confidence`` or more.
     Of equally confident documents, those with the smaller ids are handed over.
     Unless training sees both labels, every document scores the smoothed share of good labels.
     """
-    sample = labelled_sample(described, labels, id_col, max_labelled, seed)
-    known = sample.orderBy(F.xxhash64(F.lit(seed), id_col), *VIEWS).limit(max_labelled).toArrow()
+    known = _training_sample(described, labels, id_col, max_labelled, max_words, seed)
     marks = known["label"].to_numpy().astype(float)
     good = (marks.sum() + 1) / (len(marks) + 2)
     spare = np.arange(len(marks)) % _CALIBRATION_SHARE == _CALIBRATION_SHARE - 1
@@ -163,23 +228,57 @@ def co_train(
         return QualityModel(dict.fromkeys(VIEWS, constant), Linear(np.full(2, 0.5), 0.0))
 
     def fit(view: str, pseudo: pa.Table) -> Linear:
-        rows = pa.concat_tables([known.filter(~spare).select([view, "label"]), pseudo], promote_options="permissive")
+        rows = pa.concat_tables([known.filter(~spare), pseudo], promote_options="permissive")
         weights = np.where(np.arange(len(rows)) < np.count_nonzero(~spare), 1.0, _PSEUDO_WEIGHT)
+        if view == "content" and WORDS in rows.column_names:
+            return fit_with_words(_matrix(rows[view]), rows[WORDS], rows["label"].to_numpy(), weights)
         return fit_logistic(_matrix(rows[view]), rows["label"].to_numpy(), weights)
 
-    models = {view: fit(view, known.select([view, "label"])[:0]) for view in VIEWS}
-    labelled = labels.where(F.col("label").isNotNull()).select(id_col)
-    unlabelled, exchanged = materialize(described.join(labelled, id_col, "left_anti")), []
+    models, exchanged = {view: fit(view, known[:0]) for view in VIEWS}, []
+    labelled = labels.where(F.col("label").isNotNull()).select(F.col(id_col).alias("id"))
     for number in range(1, rounds + 1):
         quota = [max(1, round(number * per_round * share)) for share in (1 - good, good)]
-        handed = _most_confident(unlabelled, models, id_col, quota, confidence)
-        models = {view: fit(view, handed.filter(pc.field("teacher") != view).select([view, "label"])) for view in VIEWS}
+        chosen = _most_confident(described, labelled, models, id_col, quota, confidence)
+        handed = _with_features(described, id_col, chosen, ["teacher", "label", "place"])
+        models = {view: fit(view, handed.filter(pc.field("teacher") != view)) for view in VIEWS}
         exchanged.append(len(handed))
 
-    judges = spare if len(np.unique(marks[spare])) == 2 else ~spare
-    views = {view: _calibrated(models[view], _matrix(known[view])[judges], marks[judges]) for view in VIEWS}
-    odds = np.column_stack([views[view](_matrix(known[view])[judges]) for view in VIEWS])
-    return QualityModel(views, fit_logistic(odds, _smoothed(marks[judges]), np.ones(len(odds)), 0.1), tuple(exchanged))
+    judges = known.filter(spare if len(np.unique(marks[spare])) == 2 else ~spare)
+    views = {view: _calibrated(models[view], judges, view) for view in VIEWS}
+    odds = np.column_stack([_odds(views[view], judges, view) for view in VIEWS])
+    combination = fit_logistic(odds, _smoothed(judges["label"].to_numpy()), np.ones(len(odds)), 0.1)
+    return QualityModel(views, combination, tuple(exchanged))
+
+
+def _identity(id_col: str) -> Column:
+    """Tells apart rows that share an id, or have none."""
+    return F.xxhash64(id_col, *VIEWS).alias("identity")
+
+
+def _with_features(described: DataFrame, id_col: str, chosen: DataFrame, order: Sequence[str]) -> pa.Table:
+    """A bounded choice of rows, each with its ``identity``, in their ``order`` and with their features.
+
+    Rows are chosen without their features, so that those are never sorted or shuffled for the whole corpus.
+    """
+    features = described.select(_identity(id_col), *VIEWS, *({WORDS} & set(described.columns)))
+    rows = features.join(F.broadcast(chosen), "identity").dropDuplicates(list(order)).toArrow()
+    return rows.sort_by([(name, "ascending") for name in order])
+
+
+def _training_sample(
+    described: DataFrame, labels: DataFrame, id_col: str, most: int, most_words: int, seed: int
+) -> pa.Table:
+    size = F.size(WORDS) if WORDS in described.columns else F.lit(0)
+    sized = described.select(id_col, _identity(id_col), size.alias("size"))
+    order = F.xxhash64(F.lit(seed), id_col), "identity"
+    drawn = labelled_sample(sized, labels, id_col, most, seed).orderBy(*order).limit(most).toArrow()
+    count = np.count_nonzero(arrays.offsets_of(drawn["size"].to_numpy())[:-1] < most_words)
+    chosen = drawn.select(["identity", "label"])[:count].append_column("place", pa.array(np.arange(count)))
+    return _with_features(described, id_col, described.sparkSession.createDataFrame(chosen), ["place"])
+
+
+def _odds(model: Linear, rows: pa.Table, view: str) -> np.ndarray:
+    return model(_matrix(rows[view]), rows[WORDS] if WORDS in rows.column_names else None)
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
@@ -187,20 +286,22 @@ def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
 
 
 def _most_confident(
-    rows: DataFrame, models: dict[str, Linear], id_col: str, quota: list[int], confidence: float
-) -> pa.Table:
-    """Both views of the documents that each ``teacher`` view is surest of, at most ``quota[label]`` per ``label``."""
+    rows: DataFrame, labelled: DataFrame, models: dict[str, Linear], id_col: str, quota: list[int], confidence: float
+) -> DataFrame:
+    """The unlabelled documents that each ``teacher`` view is surest of, at most ``quota[label]`` per ``label``."""
     verdicts = [
         F.struct(F.lit(view).alias("teacher"), model.column(view).alias("odds")) for view, model in models.items()
     ]
-    judged = rows.select(F.col(id_col).alias("id"), *VIEWS, F.inline(F.array(*verdicts)))
-    sure = judged.where(F.abs("odds") >= float(np.log(confidence / (1 - confidence))))
+    judged = rows.select(F.col(id_col).alias("id"), _identity(id_col), F.inline(F.array(*verdicts)))
+    # Spark would push an anti join below the scoring, where it shuffles the features. It leaves an outer join here.
+    marked = lookup(judged, labelled.distinct().withColumn("is_labelled", F.lit(True)), ["id"])
+    sure = marked.where(F.isnull("is_labelled") & (F.abs("odds") >= float(np.log(confidence / (1 - confidence)))))
     best = sure.withColumns({"label": (F.col("odds") > 0).cast("int"), "heat": F.spark_partition_id() % _HEATS})
     # Each task's best go to one of several heats first, so that no task has to read those of all.
     for key in ["teacher", "label", "heat"], ["teacher", "label"]:
-        best = top_per_key(best, key, [F.abs("odds").desc(), F.col("id")], max(quota), "place")
-    chosen = best.where(F.col("place") <= F.get(F.lit(quota), F.col("label"))).toArrow()
-    return chosen.sort_by([(name, "ascending") for name in ("teacher", "label", "place")])
+        best = top_per_key(best, key, [F.abs("odds").desc(), F.col("id"), F.col("identity")], max(quota), "place")
+    chosen = best.where(F.col("place") <= F.get(F.lit(quota), F.col("label")))
+    return chosen.select("identity", "teacher", "label", "place")
 
 
 def _smoothed(labels: np.ndarray) -> np.ndarray:
@@ -209,10 +310,13 @@ def _smoothed(labels: np.ndarray) -> np.ndarray:
     return np.where(labels > 0, (good + 1) / (good + 2), 1 / (junk + 2))
 
 
-def _calibrated(model: Linear, features: np.ndarray, labels: np.ndarray) -> Linear:
-    """``model`` followed by Platt scaling, which is linear again."""
-    scaling = fit_logistic(model(features)[:, None], _smoothed(labels), np.ones(len(labels)), 0.01)
-    return Linear(model.weights * scaling.weights[0], model.bias * scaling.weights[0] + scaling.bias)
+def _calibrated(model: Linear, rows: pa.Table, view: str) -> Linear:
+    """``model`` followed by Platt scaling on the labelled ``rows``, which is linear again."""
+    targets = _smoothed(rows["label"].to_numpy())
+    scaling = fit_logistic(_odds(model, rows, view)[:, None], targets, np.ones(len(rows)), 0.01)
+    factor = float(scaling.weights[0])
+    scaled = Linear(model.weights * factor, model.bias * factor + scaling.bias)
+    return scaled if model.word_weights is None else replace(scaled, word_weights=model.word_weights * factor)
 
 
 def score_quality(
