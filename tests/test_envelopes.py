@@ -66,3 +66,14 @@ def test_every_small_corruption_is_judged_like_plain_json(spark):
         fields, fault = plain.open_envelope(row["msg_value"])
         assert row["fault"] == fault, row
         assert all(plain.same(row[name], fields[name][1] if fields else None) for name in TYPES), row
+
+
+def test_a_declaration_is_judged_by_its_json_types_and_not_by_its_text(spark):
+    names = ["7", "-1.5", "1e999", "true", "false", "null", "[]", "{}"]
+    names += [json.dumps(name) for name in [*names, "Infinity", "a", "", "a\n1"]]
+    flags = ["true", "false", "1", "null", '"true"', '"tru\\u0065"']
+    shape = '{"schema":{"fields":[{"type":"string","optional":true,"field":"first"},%s]},"payload":{}}'
+    entries = [f'{{"type":"string","optional":{flag},"field":{name}}}' for name in names for flag in flags]
+    values = [(shape % entry).encode() for entry in [*entries, "null", "7", "{}"]]
+    for row in rows_of(envelopes.unwrap(messages_of(spark, values)).select("msg_value", "fault")):
+        assert row["fault"] == plain.open_envelope(row["msg_value"])[1], row
