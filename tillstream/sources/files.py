@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DELIVERY = "delivery"
+# A task reads whole row groups. Small ones let Spark share a file among tasks, however large its writer made it.
+SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20}
 
 _STAGING = "_staging"
 # The streams of one application take turns at naming and moving their finished folders.

@@ -24,6 +24,7 @@ from tillstream.model import (
 from tillstream.operators import envelopes, quarantine
 from tillstream.operators.frames import decode_frames, frame_schemas
 from tillstream.operators.joins import lookup_small
+from tillstream.sources.files import SMALL_ROW_GROUPS
 from tillstream.sources.jdbc import JdbcTable
 from tillstream.sources.registry import SchemaRegistry
 from tillstream.sources.scratch import materialize, scratch_scope
@@ -92,7 +93,10 @@ def load_envelopes(
     screened = envelopes.screen(messages, StructType(binding), table.key)
     screened = screened.withColumns({"deletes": deletes, **{part: arrival[part] for part in _ARRIVAL}})
     violation = F.when(~F.col("deletes"), envelopes.violation(target))
-    with scratch_scope(), cached(screened.withColumn("fault", F.coalesce("fault", violation))) as screened:
+    with scratch_scope():
+        # Unwrapped, a batch is some ten times the size of its files. In a cache, every later step would read
+        # all of that, in the tasks of the first. Files are compressed, split anew and read by column.
+        screened = materialize(screened.withColumn("fault", F.coalesce("fault", violation)), **SMALL_ROW_GROUPS)
         layout = _lay_out(screened, table, known, keep_clashes, max_columns)
         judged = _write(screened, layout, table, target, delivery, keep_clashes) if layout.columns else screened
         if layout.has_faults or judged is not screened:
