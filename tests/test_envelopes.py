@@ -6,7 +6,7 @@ The messages are made up for the test, and most of them are corrupted on purpose
 import json
 
 from tests import plain
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, without
 from tillstream.model import ENVELOPE_TYPES
 from tillstream.operators import envelopes
 
@@ -77,3 +77,25 @@ def test_a_declaration_is_judged_by_its_json_types_and_not_by_its_text(spark):
     values = [(shape % entry).encode() for entry in [*entries, "null", "7", "{}"]]
     for row in rows_of(envelopes.unwrap(messages_of(spark, values)).select("msg_value", "fault")):
         assert row["fault"] == plain.open_envelope(row["msg_value"])[1], row
+
+
+def test_a_common_schema_is_read_once_and_changes_no_result(spark):
+    whole = OPENING + AS_WRITTEN[0].encode() + b"}"
+    zeros = ['{"id":"a","amount":%s}' % text for text in ("-0.0", "-0", " -0.00 ", "-0e0")]
+    plainly_sound = [OPENING + text.encode() + b"}" for text in AS_WRITTEN[1:]]
+    values = plainly_sound + [OPENING + text.encode() + b"}" for text in NEAR_MISSES + zeros]
+    for text in whole, OPENING + b' {"id": "\\u00e9", "amount": -1.5e3, "ok": null, "small": -10, "large": 20} }':
+        for place in range(len(OPENING), len(text) + 1):
+            for byte in (b"", b'"', b"0", b" ", b"}", b",", b"\\", b"\n", b"\xff"):
+                values += [text[:place] + byte + text[place + 1 :], text[:place] + byte + text[place:]]
+    day = b'{"schema":{"fields":[{"type":"string","name":"tillstream.date","field":"a.b"}]},"payload":{"a.b":"%s"}}'
+    twice = b'{"schema":{"fields":[{"type":"string","field":"a"},{"type":"int32","field":"a"}]},"payload":%s}'
+    values += [day % b"2024-02-29", day % b"2025-02-29", None, *[twice % b'{"a":"x","a":1}'] * 2]
+    messages = messages_of(spark, values)
+    heads = envelopes.common_heads(messages)
+    assert sorted(len(head.fields) for head in heads) == [1, len(FIELDS)]
+
+    unwrapped = envelopes.unwrap(messages, heads)
+    rows = rows_of(envelopes.restore_heads(envelopes.strip_heads(unwrapped, heads), heads))
+    assert {*plainly_sound, day % b"2024-02-29"} <= {row["msg_value"] for row in rows if row["head"] is not None}
+    assert_same_rows(without(rows, "head"), rows_of(envelopes.unwrap(messages)))

@@ -3,13 +3,15 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tillstream.model import KEY
+from tests.support import envelope_batch
+from tillstream.model import DATABASE_ERRORS, KEY
 from tillstream.sources.dataset import FolderDatabase
 from tillstream.sources.tables import KeyedTable
-from tillstream.streaming import moving
+from tillstream.streaming import loading, moving
 
 ROWS = 5000
 
@@ -53,3 +55,20 @@ def test_a_mirror_reads_its_batch_from_compressed_files_and_leaves_none(spark, t
     assert batch["cached"] == 0
     assert 0 < batch["files"] < batch["messages"] / 2
     assert set(shared.glob("*")) == before
+
+
+def test_messages_that_share_a_schema_keep_their_order_and_are_refused_with_all_their_bytes(spark, topics, tmp_path):
+    records = [{KEY: key, "amount": 1.0, "note": "first"} for key in "ab"]
+    records += [{KEY: key, "amount": 2.0} for key in "ac"] + [{KEY: key, "amount": 3.0, "note": 7} for key in "bd"]
+    batch, table = envelope_batch(spark, *records), KeyedTable(spark, str(tmp_path / "table"), [KEY])
+    loading.load_envelopes(batch, table, topics)
+    assert sorted(map(tuple, table.read().collect())) == [("a", 2.0, "first"), ("b", 1.0, "first"), ("c", 2.0, None)]
+    refused = topics.read(DATABASE_ERRORS).select("msg_offset", "msg_value")
+    assert sorted(refused.collect()) == sorted(batch.where("msg_offset >= 4").select(*refused.columns).collect())
+
+
+def test_a_large_file_of_a_topic_can_be_shared_among_tasks(spark, topics):
+    value = F.concat(*(F.sha2(F.concat_ws("/", "id", F.lit(part)), 512) for part in range(8)))
+    topics.publish(spark.range(0, 30_000, 1, 1).select(F.lit("large").alias("topic"), value.alias("msg_value")))
+    (file,) = Path(topics.root.path).rglob("*.parquet")
+    assert pq.read_metadata(file).num_row_groups >= 3

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +57,33 @@ _PAYLOAD = r"""IF(string(msg_value) RLIKE r':\s*-0(?:\.0+)?\s*[,}]',
         '-0.0', text)),
     parts.texts)"""
 
+_PAYLOAD_NAME = '"payload":'
+# Bounds on the heads that are read once per batch. Messages with any other head are read in full.
+_MOST_HEADS, _LONGEST_HEAD = 8, 16_384
+
+# The JSON values that are sound for a type beyond doubt. A negative zero is left to the full reading.
+_PLAIN_VALUES = {
+    "string": r'"(?:[^"\\]++|\\.)*+"',
+    "boolean": "true|false",
+    "int32": r"-?\d{1,9}+",
+    "int64": r"-?\d{1,18}+",
+    "double": r'(?!-0(?:\.0+)?[\s,}])-?\d[\d.eE+-]*+|"(?:NaN|-?Infinity)"',
+}
+
+
+class _Field(NamedTuple):
+    name: str
+    type: str
+    kind: str
+    is_optional: bool
+
+
+class Head(NamedTuple):
+    """The ``text`` of a sound envelope up to its payload, and the ``fields`` that it declares."""
+
+    text: bytes
+    fields: list[_Field]
+
 
 def wrap(schema: StructType, name: str = "record", required: Collection[str] = ()) -> Column:
     """The envelope of each row. It declares the columns of ``schema``; null fields are left out."""
@@ -88,35 +117,80 @@ def trusted_payload(schema: StructType, value: str = "msg_value") -> Column:
     return F.from_json(F.col(value).cast("string"), envelope)["payload"]
 
 
-def unwrap(messages: DataFrame) -> DataFrame:
+def common_heads(messages: DataFrame) -> list[Head]:
+    """The few heads that most of a batch's envelopes start with, for :func:`unwrap`. Only those reach the driver."""
+    start = F.substring_index(F.col("msg_value").cast("string"), _PAYLOAD_NAME, 1).cast("binary")
+    starts = messages.select(once(start).alias("start")).where(F.length("start") <= _LONGEST_HEAD)
+    common = starts.groupBy("start").count().where("count > 1").orderBy(F.desc("count"), "start").limit(_MOST_HEADS)
+    # With an empty payload, a sound head can fail only for the fields that it requires.
+    emptied = common.select("start", F.concat("start", F.lit(_PAYLOAD_NAME.encode() + b"{}}")).alias("msg_value"))
+    sound = _judged(emptied, F.col("msg_value")).where("fault IS NULL OR fault = 'bad_field'")
+    optional = "transform(parts.entries, entry -> to_json(entry.optional) <=> 'true')"
+    found = sound.selectExpr("start", "parts.declared.field", "parts.declared.type", "kinds", optional).collect()
+    heads = []
+    for text, names, types, *more in found:
+        if text.rstrip().endswith(b",") and len(set(names)) == len(names) > 0 and set(types) <= set(_PLAIN_VALUES):
+            heads.append(Head(bytes(text) + _PAYLOAD_NAME.encode(), list(map(_Field, names, types, *more))))
+    return heads
+
+
+def unwrap(messages: DataFrame, heads: Sequence[Head] = ()) -> DataFrame:
     """Read each message by the schema that it carries itself, so any number of schemas can be mixed.
 
     Adds ``fault``, which is ``null_value``, ``not_json``, ``not_envelope`` or ``bad_field``, or null
     for a sound envelope. A sound one also gets the declared ``field_names``, their kinds in ``field_types``,
     and its ``payload`` as a map of texts, from which :func:`field_value` takes typed values.
-    """
-    parsed = js.with_document(spread(messages), "msg_value").select(
-        *messages.columns, F.isnotnull("document").alias("is_json"), once(F.expr(_ENVELOPE_PARTS)).alias("parts")
-    )
-    judged = parsed.withColumn("kinds", once(F.expr(_KINDS))).withColumn("fault", once(F.expr(_FAULT)))
-    return judged.selectExpr(
-        *messages.columns,
-        "fault",
-        "IF(fault IS NULL, parts.declared.field, NULL) AS field_names",
-        "IF(fault IS NULL, kinds, NULL) AS field_types",
-        f"IF(fault IS NULL, {_PAYLOAD}, NULL) AS payload",
-    )
 
-
-def screen(messages: DataFrame, table: StructType, key: Sequence[str] = (KEY,)) -> DataFrame:
+    ``heads`` change none of these. Most of an envelope is its schema, so of a message that starts with
+    one of them and plainly fits it, only the payload is parsed, and ``head`` has the number of that one.
+    """
+    read = {
+        "fault": "fault",
+        "field_names": "IF(fault IS NULL, parts.declared.field, NULL)",
+        "field_types": "IF(fault IS NULL, kinds, NULL)",
+        "payload": f"IF(fault IS NULL, {_PAYLOAD}, NULL)",
+    }
+    rows, value = spread(messages), F.col("msg_value")
+    if heads:
+        rows, value = _with_plain_payload(rows, heads), F.when(F.isnull("head"), value)
+        known = {"fault": "NULL", **_declared_by(heads), "payload": "plain_payload"}
+        read = {name: f"IF(head IS NULL, {text}, {known[name]})" for name, text in read.items()} | {"head": "head"}
+    return _judged(rows, value).selectExpr(*messages.columns, *(f"{text} AS {name}" for name, text in read.items()))
+
+
+def screen(
+    messages: DataFrame, table: StructType, key: Sequence[str] = (KEY,), heads: Sequence[Head] = ()
+) -> DataFrame:
     """:func:`unwrap`, with two more faults for envelopes that a keyed table cannot take.
 
     ``column_conflict`` declares a column of ``table`` with another type; ``null_key`` lacks a part of the key.
     """
-    conflict = contradicts({field.name: kind_of(field.dataType) for field in table})
-    keyless = any_of([_lacks(name) for name in key])
-    fault = F.coalesce("fault", F.when(conflict, "column_conflict").when(keyless, "null_key"))
-    return unwrap(messages).withColumn("fault", once(fault))
+    kinds = {field.name: kind_of(field.dataType) for field in table}
+    conflict = contradicts(kinds)
+    if heads:
+        clashes = [str(any(kinds.get(f.name, f.kind) != f.kind for f in head.fields)) for head in heads]
+        conflict = F.coalesce(F.expr(_by_head(clashes)), conflict)
+    # In a step of its own this is compiled, which Spark cannot do for the lambda in the conflict.
+    checked = unwrap(messages, heads).withColumn("is_keyless", once(any_of([_lacks(name) for name in key])))
+    fault = F.coalesce("fault", F.when(conflict, "column_conflict").when(F.col("is_keyless"), "null_key"))
+    return checked.withColumn("fault", once(fault)).drop("is_keyless")
+
+
+def strip_heads(unwrapped: DataFrame, heads: Sequence[Head]) -> DataFrame:
+    """Messages that were unwrapped with ``heads``, for storing: without all that the number of their head tells."""
+    if not heads:
+        return unwrapped
+    kept = {"msg_value": _after_head(heads)} | dict.fromkeys(_declared_by(heads), "NULL")
+    return unwrapped.withColumns({name: F.expr(f"IF(head IS NULL, {name}, {text})") for name, text in kept.items()})
+
+
+def restore_heads(stripped: DataFrame, heads: Sequence[Head]) -> DataFrame:
+    """Undo :func:`strip_heads`."""
+    if not heads:
+        return stripped
+    whole = {"msg_value": _by_head([f"concat(X'{head.text.hex()}', msg_value)" for head in heads])}
+    whole |= _declared_by(heads)
+    return stripped.withColumns({name: F.expr(f"IF(head IS NULL, {name}, {text})") for name, text in whole.items()})
 
 
 def contradicts(types: Mapping[str, str]) -> Column:
@@ -166,6 +240,66 @@ def field_values(schema: StructType) -> list[Column]:
     return [field_value(field.name, field.dataType).alias(field.name) for field in schema]
 
 
+def _judged(rows: DataFrame, value: Column) -> DataFrame:
+    """Add the ``parts``, ``kinds`` and ``fault`` of the envelope in ``value``."""
+    parsed = js.with_document(rows, value).select(
+        *rows.columns, F.isnotnull("document").alias("is_json"), once(F.expr(_ENVELOPE_PARTS)).alias("parts")
+    )
+    return parsed.withColumn("kinds", once(F.expr(_KINDS))).withColumn("fault", once(F.expr(_FAULT)))
+
+
+def _with_plain_payload(messages: DataFrame, heads: Sequence[Head]) -> DataFrame:
+    """Add ``plain_payload`` and the number of the ``head``, which is null unless the message is sure to be sound.
+
+    A pattern vouches for the types of the members, and the JSON parser for all the rest.
+    """
+
+    def fits(field: _Field) -> str:
+        text = f"plain_payload[{_literal(field.name)}]"
+        return f"({text} IS NULL OR {field_types.fits_sql(_literal(field.kind), text)}) <=> TRUE"
+
+    starts = (f"WHEN startswith(binary(msg_value), X'{head.text.hex()}') THEN {n}" for n, head in enumerate(heads))
+    is_plain = _by_head([f"rest RLIKE {_literal(_plain_pattern(head.fields))}" for head in heads])
+    # The parser stops at the end of the payload. The pattern has seen that only the last brace follows.
+    texts = f"IF({is_plain}, try_variant_get(try_parse_json(rest), '$', 'map<string,string>'), NULL)"
+    checks = (["TRUE", *(fits(field) for field in head.fields if field.kind != field.type)] for head in heads)
+    all_fit = _by_head([f"array_min(array({', '.join(own)}))" for own in checks])
+    return (
+        messages.withColumn("head", once(F.expr(f"CASE {' '.join(starts)} END")))
+        .withColumn("rest", once(js.utf8_text(F.expr(_after_head(heads)))))
+        .withColumn("plain_payload", once(F.expr(texts)))
+        .withColumn("head", once(F.expr(f"IF(plain_payload IS NOT NULL AND {all_fit}, head, NULL)")))
+        .drop("rest")
+    )
+
+
+def _plain_pattern(fields: Sequence[_Field]) -> str:
+    """For what follows a head: an object of only these fields, in their order, and the end of the envelope."""
+    space, members = r"[ \t\r\n]*+", []
+    for field in fields:
+        quoted = json.dumps(field.name, ensure_ascii=False)
+        name = re.sub(r"[^A-Za-z0-9_]", lambda found: rf"\x{{{ord(found[0]):x}}}", quoted)
+        null, times = ("|null", "?+") if field.is_optional else ("", "")
+        members.append(rf"(?:{name}:{space}(?:{_PLAIN_VALUES[field.type]}{null}){space}(?:,{space}|(?=\}}))){times}")
+    return rf"\A{space}\{{{space}{''.join(members)}\}}{space}\}}{space}\z"
+
+
+def _declared_by(heads: Sequence[Head]) -> dict[str, str]:
+    def listed(part: str) -> str:
+        return _by_head([f"array({', '.join(_literal(getattr(f, part)) for f in head.fields)})" for head in heads])
+
+    return {"field_names": listed("name"), "field_types": listed("kind")}
+
+
+def _after_head(heads: Sequence[Head]) -> str:
+    return f"substr(binary(msg_value), {_by_head([str(len(head.text) + 1) for head in heads])})"
+
+
+def _by_head(choices: Sequence[str]) -> str:
+    """SQL that takes the choice with the number in ``head``."""
+    return f"CASE head {' '.join(f'WHEN {number} THEN {choice}' for number, choice in enumerate(choices))} END"
+
+
 def _lacks(name: str) -> Column:
     return F.expr(f"NOT array_contains(field_names, {_literal(name)}) OR payload[{_literal(name)}] IS NULL")
 

@@ -10,6 +10,8 @@ DEFAULTS = {
     # The rows of a hot key compress well, so its partition looks smaller than the work in it.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # A full micro-batch makes several tasks per core. With about one each, most cores would wait for the last few.
+    "spark.sql.files.maxPartitionBytes": "32m",
     # Write the few outputs of a routed batch side by side instead of sorting the batch first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A repeated JSON member is legal; the last one counts.

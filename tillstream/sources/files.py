@@ -133,7 +133,7 @@ class Location:
         with TemporaryFolder(self / _STAGING) as staging:
             named = rows.withColumn(DELIVERY, F.lit(name))
             written = staging / "rows"
-            named.write.partitionBy(*partition_by, DELIVERY).parquet(written.path)
+            named.write.options(**SMALL_ROW_GROUPS).partitionBy(*partition_by, DELIVERY).parquet(written.path)
             with _DELIVERING:
                 written._merge_into(self, len(partition_by), label and partial(label, written))
 

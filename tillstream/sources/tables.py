@@ -22,6 +22,7 @@ from tillstream.sources.sparse import SparseFields
 
 _DELETED = "_deleted"
 _SET_AT = "_set_at_"
+_TOGETHER = "_together"
 _DEFINITION = "_definition.json"
 _FOLD = "fold"
 
@@ -246,7 +247,10 @@ class KeyedTable:
         self.sparse.refuse_columns([_declared_name(name) for name in values if name not in (*stored.names, _DELETED)])
         # Every folder has all columns so far, and one row per key.
         schema = widen(stored, changes.schema)
-        changes = conform(self._latest_values(changes) if order else changes, schema)
+        if order:
+            always_set = [name for name in values if name not in self._key and _SET_AT + name not in flags]
+            changes = self._latest_together(changes, always_set)
+        changes = conform(changes, schema)
         self._commit(commits, changes, "changes" if commits else "snapshot", delivery, in_order=bool(order))
         self._fold_if_due(commits)
 
@@ -350,6 +354,14 @@ class KeyedTable:
         known = snapshot.select(*self._key).join(changes.select(*self._key), self._key, "left_semi")
         return updated.unionByName(changes.join(known, self._key, "left_anti"))
 
+    def _latest_together(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """:meth:`_latest_values`, where every row sets the columns ``names``, which travel under one stamp."""
+        stamps = [_SET_AT + name for name in names]
+        packed = {_TOGETHER: F.struct(*map(named, names)), _SET_AT + _TOGETHER: named(stamps[0])}
+        latest = self._latest_values(rows.withColumns(packed).drop(*names, *stamps))
+        unpacked = {name: F.col(_TOGETHER)[name] for name in names} | dict.fromkeys(stamps, F.col(_SET_AT + _TOGETHER))
+        return latest.withColumns(unpacked).drop(*packed)
+
     def _latest_values(self, rows: DataFrame) -> DataFrame:
         """One row per key. Partial aggregation shrinks a much-updated key before the shuffle."""
         present = rows.columns

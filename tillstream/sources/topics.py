@@ -72,7 +72,9 @@ class _Delivery(NamedTuple):
     def column(cls, field: str) -> Column:
         """A number of the delivery that holds a row's ``file``. As a filter, it skips whole folders unopened."""
         folder = F.substring_index(F.substring_index("file", "/", -2), "/", 1)
-        return F.split_part(folder, F.lit("~"), F.lit(cls._fields.index(field) + 1)).try_cast("bigint")
+        # This runs for every message, and ``split_part`` would compile a pattern each time.
+        padded, place = F.concat(folder, F.lit("~" * len(cls._fields))), cls._fields.index(field) + 1
+        return F.substring_index(F.substring_index(padded, "~", place), "~", -1).try_cast("bigint")
 
     def __str__(self) -> str:
         return f"{DELIVERY}=" + "~".join(map(str, self))

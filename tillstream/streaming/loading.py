@@ -45,11 +45,13 @@ class _Layout(NamedTuple):
     """Where the fields of a batch go.
 
     ``columns`` has the kind of each declared field that has or gets a column, and ``disputed`` those
-    of them that some message declares otherwise. The flags say whether there is anything else.
+    of them that some message declares otherwise. Every sound message declares the ``universal`` ones
+    with that kind. The flags say whether there is anything else.
     """
 
     columns: dict[str, str]
     disputed: dict[str, str]
+    universal: set[str]
     has_sparse: bool
     has_deletes: bool
     has_faults: bool
@@ -90,13 +92,15 @@ def load_envelopes(
     binding = [field for field in known if not keep_clashes or field.name in (*fixed_types.names, *table.key)]
     messages = conform(messages, ORDERED_MESSAGE)
     arrival, deletes = arrival_order(messages), header(ACTION_HEADER).eqNullSafe("delete")
-    screened = envelopes.screen(messages, StructType(binding), table.key)
+    heads = envelopes.common_heads(messages)
+    screened = envelopes.screen(messages, StructType(binding), table.key, heads)
     screened = screened.withColumns({"deletes": deletes, **{part: arrival[part] for part in _ARRIVAL}})
     violation = F.when(~F.col("deletes"), envelopes.violation(target))
     with scratch_scope():
         # Unwrapped, a batch is some ten times the size of its files. In a cache, every later step would read
         # all of that, in the tasks of the first. Files are compressed, split anew and read by column.
-        screened = materialize(screened.withColumn("fault", F.coalesce("fault", violation)), **SMALL_ROW_GROUPS)
+        stripped = envelopes.strip_heads(screened.withColumn("fault", F.coalesce("fault", violation)), heads)
+        screened = envelopes.restore_heads(materialize(stripped, **SMALL_ROW_GROUPS), heads)
         layout = _lay_out(screened, table, known, keep_clashes, max_columns)
         judged = _write(screened, layout, table, target, delivery, keep_clashes) if layout.columns else screened
         if layout.has_faults or judged is not screened:
@@ -158,6 +162,7 @@ def _lay_out(
         "is_disputed": "min(col.field_types) != max(col.field_types)",
         "place": "max(pos)",
         "messages": "sum(messages)",
+        "declarers": "sum(IF(array_position(field_names, col.field_names) = pos + 1, messages, 0))",
         "is_wanted": f"min(width) <= {max_columns}",
         "deletes": "bool_or(deletes)",
     }
@@ -182,7 +187,11 @@ def _lay_out(
     clashing = {f.name: columns[f.name] for f in placed if f.is_disputed or f.kind != columns[f.name]}
     disputed = {name: kind for name, kind in clashing.items() if not keep_clashes or name in table.key}
     has_sparse = len(placed) < len(ranked) or len(disputed) < len(clashing)
-    return _Layout(columns, disputed, has_sparse, any(field.deletes for field in ranked), len(ranked) < len(found))
+    # Every sound message declares the key.
+    sound = max((field.declarers for field in ranked), default=0)
+    universal = {field.name for field in placed if field.declarers == sound and field.name not in clashing}
+    has_deletes = any(field.deletes for field in ranked)
+    return _Layout(columns, disputed, universal, has_sparse, has_deletes, len(ranked) < len(found))
 
 
 def _write(
@@ -209,6 +218,7 @@ def _write(
         values = {field.name: F.lit(None).cast(field.dataType) for field in target} | values
         for name in values.keys() - set(table.key):
             values[name], sets[name] = F.when(~deletes, values[name]), deletes | sets.get(name, F.lit(False))
+    sets = {name: condition for name, condition in sets.items() if name not in layout.universal}
 
     def cells(messages: DataFrame) -> DataFrame:
         updates = _sound(messages).where(~deletes)
