@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import envelope_batch
 from tillstream.model import DATABASE_ERRORS, KEY
+from tillstream.plans import flow
 from tillstream.sources.dataset import FolderDatabase
 from tillstream.sources.tables import KeyedTable
 from tillstream.streaming import loading, moving
@@ -72,3 +73,8 @@ def test_a_large_file_of_a_topic_can_be_shared_among_tasks(spark, topics):
     topics.publish(spark.range(0, 30_000, 1, 1).select(F.lit("large").alias("topic"), value.alias("msg_value")))
     (file,) = Path(topics.root.path).rglob("*.parquet")
     assert pq.read_metadata(file).num_row_groups >= 3
+
+
+def test_scored_frames_reach_the_table_without_a_cached_batch(awkward_data, batches):
+    assert awkward_data.run(flow.score_raw_into_table)
+    assert batches and all(batch["cached"] == 0 and batch["files"] > 0 for batch in batches)
