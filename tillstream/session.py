@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -28,6 +30,7 @@ DEFAULTS = {
 SPLIT_GROUPS_ABOVE = "spark.tillstream.splitGroupsAbove"
 MAX_BATCH_BYTES = "spark.tillstream.maxBatchBytes"
 BUCKET_BYTES = "spark.tillstream.bucketBytes"
+MERGE_BYTES = "spark.tillstream.mergeBytes"
 
 # The property of its thread in which Spark names the stream whose micro-batch is being written.
 STREAM_ID = "sql.streaming.queryId"
@@ -59,6 +62,19 @@ def bucket_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKET_BYTES, str(128 << 20)))
 
 
+def merge_tasks(spark: SparkSession, size: int) -> int:
+    """How many tasks merge files of ``size`` bytes: enough for each to take a bounded share, and for every core."""
+    share = int(spark.conf.get(MERGE_BYTES, str(32 << 20)))
+    return max(-(-size // share), spark.sparkContext.defaultParallelism)
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether the session would broadcast files of ``size`` bytes in a join."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit).groups()
+    return size <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def batch_limit(spark: SparkSession, max_files: int | None = None) -> dict[str, object]:
     """The option that cuts a file stream's backlog into micro-batches: by bytes, unless ``max_files`` is given."""
     if max_files:

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from tillstream.functions.common import backticked, named
 from tillstream.model import conform
-from tillstream.session import configure
+from tillstream.session import configure, fits_broadcast, merge_tasks
 from tillstream.sources.files import DELIVERY, Location, unique_name
 from tillstream.sources.lookups import PLACEMENT, SMALL_PAGES, LookupFolders, write_for_lookups
 from tillstream.sources.sparse import SparseFields
@@ -257,7 +257,7 @@ class KeyedTable:
     def compact(self) -> None:
         """Fold all changes into a new snapshot that is laid out for lookups."""
         commits = self._commits()
-        size = sum((self.root / str(commit)).size() for commit in _current(commits))
+        size = self._size(_current(commits))
         self._commit(commits, self._merged(commits), "snapshot", None, in_order=True, folded_size=size)
 
     def superseded(self) -> list[str]:
@@ -314,7 +314,7 @@ class KeyedTable:
                 break
             run, size = [older.pop(), *run], size + own
         if older:
-            folded = self._latest_values(self._scan(commits, run))
+            folded = self._latest_values(self._dealt(self._scan(commits, run), size))
             self._commit(commits, folded, f"{_FOLD}{run[0].covers_from}", None, in_order=True, folded_size=size)
         else:
             self.compact()
@@ -322,6 +322,16 @@ class KeyedTable:
     def _scan(self, commits: list[_Commit], folders: list[_Commit]) -> DataFrame:
         return self.spark.read.schema(self._stored_schema(commits)).parquet(*(f"{self.root}/{c}" for c in folders))
 
+    def _size(self, folders: list[_Commit]) -> int:
+        return sum((self.root / str(commit)).size() for commit in folders)
+
+    def _dealt(self, rows: DataFrame, size: int) -> DataFrame:
+        """Stored ``rows``, shuffled by key for a merge of ``size`` bytes in all.
+
+        Adaptive execution never adds to the session's partitions, so each of those would grow with the table.
+        """
+        return rows.repartition(merge_tasks(self.spark, size), *self._key)
+
     def _merged(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:
         current = _current(commits)
         if not current:
@@ -334,23 +344,33 @@ class KeyedTable:
                 keys = matching.toDF(*map(_stored_name, matching.columns))
                 rows = folders.matching(keys.select(*self._key[: len(keys.columns)]))
             return rows if len(current) == 1 else self._latest_values(rows)
-        changes = self._scan(commits, current[1:])
-        changes = changes if len(current) == 2 else self._latest_values(changes)
-        return self._overlaid(self._scan(commits, current[:1]), changes)
-
-    def _overlaid(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """The snapshot's values are read once, and while the changed keys are few it is not even shuffled."""
+        snapshot, changes = self._scan(commits, current[:1]), self._scan(commits, current[1:])
+        changed = self._size(current[1:])
+        are_few = fits_broadcast(self.spark, changed)
+        if not are_few:
+            size = self._size(current[:1]) + changed
+            snapshot, changes = self._dealt(snapshot, size), self._dealt(changes, size)
+        return self._overlaid(snapshot, changes if len(current) == 2 else self._latest_values(changes), are_few)
+
+    def _overlaid(self, snapshot: DataFrame, changes: DataFrame, are_few: bool) -> DataFrame:
+        """The snapshot's values are read once, and while the changes ``are_few`` it is not even shuffled."""
         present = snapshot.columns
 
         def latest(name: str) -> str:
             column, set_at = backticked(name), backticked(_SET_AT + name)
+            if name in self._key:
+                return column
             if name.startswith(_SET_AT):
                 return f"greatest(old.{column}, new.{column}) AS {column}"
             if _SET_AT + name not in present:
                 return f"old.{column}"
             return f"IF(new.{set_at} IS NULL OR new.{set_at} < old.{set_at}, old.{column}, new.{column}) AS {column}"
 
-        updated = snapshot.alias("old").join(changes.alias("new"), self._key, "left").selectExpr(*map(latest, present))
+        joined = snapshot.alias("old").join(changes.alias("new"), self._key, "left" if are_few else "full")
+        updated = joined.selectExpr(*map(latest, present))
+        if not are_few:
+            return updated
+        # A full join cannot use a broadcast, so the new keys are found apart.
         known = snapshot.select(*self._key).join(changes.select(*self._key), self._key, "left_semi")
         return updated.unionByName(changes.join(known, self._key, "left_anti"))
 
